@@ -1,0 +1,61 @@
+"""Finding and replacing runs in an array of lines. Positions count from 1; null means absent."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lakeshift.functions.text import trimmed
+
+
+def cleaned(raw_lines: Column) -> Column:
+    """Trimmed, without null elements, and empty instead of null."""
+    return F.coalesce(F.transform(F.array_compact(raw_lines), trimmed), F.array())
+
+
+def joined(lines: Column) -> Column:
+    return F.array_join(lines, "\n")
+
+
+def position(lines: Column, line: Column | str | bool) -> Column:
+    """Where the first element equal to ``line`` is."""
+    found = F.array_position(lines, line).cast("int")
+    return F.when(found > 0, found)
+
+
+def position_of_start(lines: Column, start: str) -> Column:
+    """Where the first line that starts so is."""
+    return position(F.transform(lines, lambda line: line.startswith(start)), True)
+
+
+def position_of_start_after(lines: Column, start: str, at: Column) -> Column:
+    """Where the first line after position ``at`` that starts so is."""
+    return at + position_of_start(after(lines, at), start)
+
+
+def first_matching(lines: Column, pattern: str) -> Column:
+    """The first line in which the pattern is found."""
+    return F.get(F.filter(lines, lambda line: line.rlike(pattern)), 0)
+
+
+def before(lines: Column, at: Column) -> Column:
+    return F.slice(lines, 1, at - 1)
+
+
+def after(lines: Column, at: Column) -> Column:
+    return F.slice(lines, at + 1, F.array_size(lines))
+
+
+def until(lines: Column, line: str) -> Column:
+    """The lines before the first one equal to ``line``; all of them if there is none."""
+    return F.coalesce(before(lines, position(lines, line)), lines)
+
+
+def leading_run(lines: Column, pattern: str) -> Column:
+    """The unbroken run of lines, from the first, in which the pattern is found."""
+    first_other = position(F.transform(lines, lambda line: line.rlike(pattern)), False)
+    return F.coalesce(before(lines, first_other), lines)
+
+
+def splice(lines: Column, first: Column, last: Column, replacement: Column | None = None) -> Column:
+    """Replace the lines from ``first`` through ``last``. A null argument changes nothing."""
+    middle = [] if replacement is None else [replacement]
+    return F.coalesce(F.concat(before(lines, first), *middle, after(lines, last)), lines)
