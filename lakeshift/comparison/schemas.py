@@ -27,28 +27,21 @@ def compare_fingerprints(catalog: Catalog) -> DataFrame:
     )
 
 
-def _columns_by_name(column_lines: Column) -> Column:
-    """(column_name, position, type) for each column line."""
-
-    def described(line: Column, index: Column) -> Column:
-        name, kind = ddl.column_name(line), ddl.column_type(line)
-        return F.struct(name.alias("column_name"), (index + 1).alias("position"), kind.alias("type"))
-
-    return F.transform(column_lines, described)
-
-
 def compare_columns(catalog: Catalog) -> DataFrame:
     """The columns, partition columns included, in which native twins differ."""
 
     def side(env: str) -> DataFrame:
-        lines = F.col("lines")
-        listed = F.concat(ddl.column_lines(lines), ddl.partition_column_lines(lines))
-        return catalog.tables(env, NATIVE_KINDS).select(*TABLE_NAME, listed.alias(env))
+        text = F.col("ddl")
+        lines = F.concat(ddl.column_lines(text), ddl.partition_column_lines(text))
+        return catalog.tables(env, NATIVE_KINDS).select(*TABLE_NAME, lines.alias(env))
 
     # Most twins agree line for line, and only the others are taken apart.
     drifted = side(LEFT).join(side(RIGHT), TABLE_NAME).where(F.col(LEFT) != F.col(RIGHT))
     sides = drifted.select(*TABLE_NAME, F.posexplode(F.array(LEFT, RIGHT)).alias("side", "listed"))
-    columns = sides.select(*TABLE_NAME, "side", F.inline(_columns_by_name(F.col("listed"))))
+    listed = F.arrays_zip(ddl.column_names(F.col("listed")), ddl.column_types(F.col("listed")))
+    columns = sides.select(*TABLE_NAME, "side", F.posexplode(listed))
+    columns = columns.select(*TABLE_NAME, "side", F.col("pos") + 1, "col.*")
+    columns = columns.toDF(*TABLE_NAME, "side", "position", "column_name", "type")
 
     def first_on(index: int) -> Column:
         return F.min(F.when(F.col("side") == index, F.struct("position", "type")))

@@ -1,18 +1,20 @@
 """Repairs for definitions that an old warehouse prints but a new one can't replay.
 
-Each repair is an edit that leaves a healthy definition alone, so repairing twice changes nothing.
-Further repairs can be passed to :func:`apply_repairs` next to the built-in ones.
+A repair is a function from definition text to definition text that leaves a healthy one alone, so
+repairing twice changes nothing. Further ones can be passed to :func:`apply_repairs`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl, formats
-from lakeshift.functions import lines as L
-from lakeshift.functions.edits import Edit, replace_clause
-from lakeshift.functions.text import fill, first_fit, holds, null_if_empty
+from lakeshift.functions import ddl_text as T
+from lakeshift.functions.edits import substitute, verbatim
+from lakeshift.functions.text import fill, holds, notes
+
+Repair = Callable[[Column], Column]
 
 TEXT_SERDE = "org.apache.hadoop.hive.serde2.lazy.LazySimpleSerDe"
 
@@ -23,85 +25,73 @@ RETIRED_SERDES = {
 }
 
 
-def spell_form_feed(lines: Column) -> Column:
+def spell_form_feed(text: Column) -> Column:
     r"""A form feed is printed as ``\f``, which is read back as a plain ``f``."""
-    printed, octal = (rf"FIELDS TERMINATED BY '\{code}'" for code in ("f", "014"))
-    respelled = F.transform(lines, lambda line: F.when(line == printed, octal).otherwise(line))
-    return F.when(F.array_contains(lines, printed), respelled).otherwise(lines)
+    return F.regexp_replace(text, rf"{T.FLAGS}(\nFIELDS TERMINATED BY ')\\f'$", r"$1\\014'")
 
 
-def _store_as(lines: Column, class_stem: str, first: Column, short_name: str) -> Column:
-    """Collapse the lines from ``first`` through the output format, if both formats have the stem."""
-    reads = ddl.clause_value(lines, ddl.INPUT_FORMAT).endswith(f"{class_stem}InputFormat")
-    writes = ddl.clause_value(lines, ddl.OUTPUT_FORMAT).endswith(f"{class_stem}OutputFormat")
-    last = L.position(lines, ddl.OUTPUT_FORMAT) + 1
-    collapsed = L.splice(lines, first, last, F.lit([f"STORED AS {short_name}"]))
-    return F.when(reads & writes & (first < last), collapsed).otherwise(lines)
+def _both_formats(class_stem: str) -> str:
+    """The pattern for an input and an output format clause that both name classes of one family."""
+    reads = rf"{T.line(ddl.INPUT_FORMAT)}\n.*{class_stem}InputFormat'?$"
+    return rf"{reads}{T.GAP}{T.line(ddl.OUTPUT_FORMAT)}\n.*{class_stem}OutputFormat'?$"
 
 
-def undelimit_orc(lines: Column) -> Column:
+def undelimit_orc(text: Column) -> Column:
     """A delimited row format would give an ORC table the text serde."""
-    return _store_as(lines, "Orc", L.position(lines, ddl.DELIMITED), "ORC")
+    return substitute(text, T.line(ddl.DELIMITED) + T.GAP + _both_formats("Orc"), "\nSTORED AS ORC")
 
 
-def undelimit_rc(lines: Column) -> Column:
-    return _store_as(lines, "RCFile", L.position(lines, ddl.DELIMITED), "RCFile")
+def undelimit_rc(text: Column) -> Column:
+    pattern = T.line(ddl.DELIMITED) + T.GAP + _both_formats("RCFile")
+    return substitute(text, pattern, "\nSTORED AS RCFile")
 
 
-def restore_parquet_serde(lines: Column) -> Column:
+def restore_parquet_serde(text: Column) -> Column:
     """Parquet files can be read only with the Parquet serde, whatever the definition names."""
-    serde_ending, _ = formats.FILE_FORMATS["PARQUET"]
-    healthy = holds(ddl.clause_value(lines, ddl.SERDE).endswith(serde_ending))
-    first = F.coalesce(L.position_of_start(lines, "ROW FORMAT"), L.position(lines, ddl.INPUT_FORMAT))
-    return F.when(healthy, lines).otherwise(_store_as(lines, "MapredParquet", first, "PARQUET"))
+    serde_ending, input_ending = formats.FILE_FORMATS["PARQUET"]
+    is_healthy = holds(ddl.clause_value(text, ddl.SERDE).endswith(serde_ending))
+    pattern = rf"(?:\nROW FORMAT{T.GAP})?{_both_formats('MapredParquet')}"
+    restored = substitute(text, pattern, "\nSTORED AS PARQUET")
+    return F.when(text.contains(input_ending) & ~is_healthy, restored).otherwise(text)
 
 
-def move_delimiters_to_serde(lines: Column) -> Column:
+def move_delimiters_to_serde(text: Column) -> Column:
     """A delimited row format can't have serde properties, so its delimiters join those."""
-    first = L.position(lines, ddl.DELIMITED)
-    last = L.position_of_start_after(lines, "WITH SERDEPROPERTIES", first)
 
     def delimiter(what: str, key: str) -> Column:
-        pattern = rf"(?s)^{what} TERMINATED BY ('.*?')(?: |\z)"
-        quoted = null_if_empty(F.regexp_extract(L.first_matching(lines, pattern), pattern, 1))
+        quoted = verbatim(T.find(text, rf"\n{what} TERMINATED BY ('.*?')(?: |$)"))
         return fill("'{key}'={quoted},", key=key, quoted=quoted)
 
-    clause = F.array(
-        F.lit(ddl.SERDE),
-        F.lit(f"'{TEXT_SERDE}'"),
-        F.get(lines, last - 1),
-        delimiter("FIELDS", "field.delim"),
-        delimiter("LINES", "line.delim"),
-    )
-    moved = L.splice(lines, first, last, F.array_compact(clause))
-    return F.when(last.isNotNull(), moved).otherwise(lines)
+    opening = F.lit(f"\n{ddl.SERDE}\n'{TEXT_SERDE}'$1")
+    lines = F.concat_ws("\n", opening, delimiter("FIELDS", "field.delim"), delimiter("LINES", "line.delim"))
+    pattern = rf"{T.line(ddl.DELIMITED)}{T.GAP}(\nWITH SERDEPROPERTIES.*)"
+    return F.when(T.has(text, pattern), substitute(text, pattern, lines)).otherwise(text)
 
 
-def quote_struct_fields(lines: Column) -> Column:
+def quote_struct_fields(text: Column) -> Column:
     """Back-quote the field names of struct columns, since they may be reserved words.
 
     A line with a comment is left alone: text that looks like a field may be part of it.
     """
 
     def quoted(line: Column) -> Column:
-        is_bare_struct = line.rlike("(?i)struct") & line.rlike(r"\A[^ ]* [^ ]*\z")
         fixed = F.regexp_replace(line, "([<,])(?!`[^<,:]*`:)([^<,:]+):", "$1`$2`:")
-        return F.when(is_bare_struct, fixed).otherwise(line)
+        return F.when(T.has(line, "^(?=.*(?i:struct))[^ ]* [^ ]*$"), fixed).otherwise(line)
 
-    columns = ddl.column_lines(lines)
-    edited = L.splice(lines, F.lit(2), F.array_size(columns) + 1, F.transform(columns, quoted))
-    return F.when(L.joined(lines).rlike("(?i)struct"), edited).otherwise(lines)
+    columns = F.array_join(F.transform(F.split(ddl.column_lines(text), "\n"), quoted), "\n")
+    edited = substitute(text, f"({ddl.FIRST_LINE}){ddl.COLUMN_RUN}", fill("$1{c}", c=verbatim(columns)))
+    return F.when(text.contains("<"), edited).otherwise(text)
 
 
-def replace_serdes(replacements: Mapping[str, str] = RETIRED_SERDES) -> Edit:
-    def edit(lines: Column) -> Column:
+def replace_serdes(replacements: Mapping[str, str] = RETIRED_SERDES) -> Repair:
+    def repair(text: Column) -> Column:
         if not replacements:
-            return lines
-        serde = ddl.clause_value(lines, ddl.SERDE)
-        new_line = first_fit(*((serde == old, f"'{new}'") for old, new in replacements.items()))
-        return replace_clause(ddl.SERDE, ddl.SERDE, new_line)(lines)
+            return text
+        new_names = F.map_from_arrays(F.lit(list(replacements)), F.lit(list(replacements.values())))
+        new_name = verbatim(F.try_element_at(new_names, ddl.clause_value(text, ddl.SERDE)))
+        return substitute(text, T.clause(ddl.SERDE), fill("\n{k}\n'{v}'", k=ddl.SERDE, v=new_name))
 
-    return edit
+    return repair
 
 
 # Repairs by the name under which they are reported, in the order in which they apply.
@@ -116,20 +106,20 @@ LINE_REPAIRS = {"STRUCT_ESCAPE": quote_struct_fields, "LEGACY_SERDE": replace_se
 ALL_REPAIRS = STORAGE_REPAIRS | LINE_REPAIRS
 
 
-def apply_repairs(tables: DataFrame, repairs: Mapping[str, Edit] = ALL_REPAIRS) -> DataFrame:
-    """Repair ``lines``, and add ``repairs``: the names of those that changed something."""
-    versions = ["lines", *(f"_after_{name}" for name in repairs)]
-    applied = []
-    for (name, edit), old, new in zip(repairs.items(), versions, versions[1:]):
-        tables = tables.withColumn(new, edit(F.col(old)))
-        applied.append(F.when(F.col(new) != F.col(old), name))
-    names = F.array_compact(F.array(*applied).cast("array<string>"))
-    return tables.withColumns({"lines": F.col(versions[-1]), "repairs": names}).drop(*versions[1:])
+def apply_repairs(tables: DataFrame, repairs: Mapping[str, Repair] = ALL_REPAIRS) -> DataFrame:
+    """Repair ``ddl``, and add ``repairs``: the names of those that changed something."""
+    versions = ["ddl", *(f"_after_{name}" for name in repairs)]
+    applied = {}
+    for (name, repair), old, new in zip(repairs.items(), versions, versions[1:]):
+        tables = tables.withColumn(new, repair(F.col(old)))
+        applied[name] = F.col(new) != F.col(old)
+    outcome = {"ddl": F.col(versions[-1]), "repairs": notes(**applied)}
+    return tables.withColumns(outcome).drop(*versions[1:])
 
 
-def changed_by_repairs(tables: DataFrame, repairs: Mapping[str, Edit]) -> DataFrame:
+def changed_by_repairs(tables: DataFrame, repairs: Mapping[str, Repair]) -> DataFrame:
     """As :func:`apply_repairs`, but only the tables that needed one."""
     # A filter would be pushed below the repairs, with a copy of each one nested into the next.
-    outcome = F.when(F.size("repairs") > 0, F.array(F.struct("lines", "repairs")))
-    others = [name for name in tables.columns if name != "lines"]
+    outcome = F.when(F.size("repairs") > 0, F.array(F.struct("ddl", "repairs")))
+    others = [name for name in tables.columns if name != "ddl"]
     return apply_repairs(tables, repairs).select(*others, F.inline(outcome))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeshift.definitions.repairs import ALL_REPAIRS, apply_repairs
 from lakeshift.functions import ddl, edits, formats, properties
-from lakeshift.functions import lines as L
-from lakeshift.functions.text import first_fit
+from lakeshift.functions import ddl_text as T
+from lakeshift.functions.text import first_fit, notes
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import has_partition_columns
 from lakeshift.vocabulary import SHADOW_PREFIX, TRANSFER_PREFIX, Kind, Prop
@@ -40,11 +40,6 @@ def flag(condition: Column) -> Column:
     return F.when(condition, "true")
 
 
-def notes(**conditions: Column) -> Column:
-    """The names of those conditions that hold."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
-
-
 def repaired(tables: DataFrame, settings: Settings) -> DataFrame:
     return apply_repairs(tables, ALL_REPAIRS if settings.repair_definitions else {})
 
@@ -59,11 +54,11 @@ def source_owns_data() -> Column:
     return (F.col("kind") != Kind.EXTERNAL) | F.col("is_purging")
 
 
-def iceberg_obstacle(lines: Column) -> Column:
+def iceberg_obstacle(text: Column) -> Column:
     """Why a definition can't be rewritten for Iceberg; null if it can."""
     return first_fit(
-        (L.position_of_start(lines, ddl.STORED_BY).isNotNull(), "HAS_STORAGE_HANDLER"),
-        (ddl.clause_value(lines, ddl.SERDE).isNull(), "NO_SERDE"),
+        (text.contains(f"\n{ddl.STORED_BY}"), "HAS_STORAGE_HANDLER"),
+        (~T.has(text, T.clause(ddl.SERDE)), "NO_SERDE"),
     )
 
 
@@ -101,48 +96,48 @@ def define_targets(
     markers: Mapping[str, Column | str] | None = None,
     sealed: bool = False,
 ) -> DataFrame:
-    """Rewrite the ``lines`` of native tables for the target.
+    """Rewrite the ``ddl`` of native tables for the target.
 
     ``location`` is the new folder: None keeps the clause as written, and a null value drops it in
-    favour of the database's default. Adds the whole ``definition``, its parts ``head``,
-    ``kept_properties`` and ``set_properties``, and ``changes``, the edits worth reporting.
+    favour of the database's default. Adds the whole ``definition``, its parts ``head`` and
+    ``properties``, the ``markers`` among those, and ``changes``: the edits worth reporting.
     """
-    lines, kind = F.col("lines"), F.col("kind")
+    text, kind = F.col("ddl"), F.col("kind")
     artificial = edits.has_artificial_buckets(F.col("buckets"), settings.bucket_threshold)
-    loses_buckets = (kind == Kind.ACID) & artificial & F.array_contains(lines, ddl.CLUSTERED_BY)
+    loses_buckets = (kind == Kind.ACID) & artificial & T.has(text, ddl.BUCKET_CLAUSE)
     converted = external & (kind != Kind.EXTERNAL)
-    steps = [
-        edits.declare(F.col("tbl_name"), external, settings.create_if_not_exists),
-        *edits.only_where(loses_buckets, edits.drop_buckets),
-    ]
+    head = edits.declare(ddl.head(text), F.col("tbl_name"), external, settings.create_if_not_exists)
+    head = edits.drop_buckets(head, loses_buckets)
     new_values = {**target_markers(settings, external, owns_data), **(markers or {})}
     changes = {
         "CONVERTED_TO_EXTERNAL": converted,
         "BUCKETS_REMOVED": loses_buckets,
         "PURGE_WITHHELD": (converted | F.col("is_purging")) & ~owns_data,
     }
-    not_transactional = converted
-
     if location is not None:
-        steps += edits.move_to(location)
-        steps += edits.only_where(location.isNull(), edits.drop_clause(ddl.LOCATION))
+        head = edits.move_to(head, location)
         changes["LOCATION_STRIPPED"] = location.isNull()
     if settings.to_iceberg:
-        convertible = iceberg_obstacle(lines).isNull()
-        steps += edits.only_where(convertible, *edits.store_by_iceberg())
+        convertible = iceberg_obstacle(text).isNull()
+        head = edits.store_by_iceberg(head, convertible)
         new_values |= {key: F.when(convertible, v) for key, v in _iceberg_markers(settings).items()}
         changes["NOT_CONVERTED_TO_ICEBERG"] = ~convertible
-        not_transactional = external
     if sealed:
-        before, after = F.col("fingerprint"), ddl.fingerprint(F.col("head"))
-        new_values[Prop.SCHEMA_SEAL] = F.when(before != after, schema_seal(before, after))
-
-    always = [*STALE_KEYS, Prop.PURGE, *([Prop.BUCKETING_VERSION] if settings.legacy_target else [])]
-    removed = F.concat(
-        properties.key_list(always), properties.key_list(TRANSACTIONAL_KEYS, not_transactional)
+        before = F.col("fingerprint")
+        new_values[Prop.SCHEMA_SEAL] = schema_seal(before, ddl.fingerprint(F.col("head")))
+
+    stale = [*STALE_KEYS, Prop.PURGE, *([Prop.BUCKETING_VERSION] if settings.legacy_target else [])]
+    inherited = F.when(
+        external if settings.to_iceberg else converted,
+        properties.listed(text, without=[*stale, *TRANSACTIONAL_KEYS]),
+    ).otherwise(properties.listed(text, without=stale))
+    parts = {"head": head, "inherited": inherited, "changes": notes(**changes)}
+    return (
+        tables.withColumns(parts)
+        .withColumn("markers", properties.of(new_values))
+        .withColumn("properties", properties.first_of_each_key(F.concat("markers", "inherited")))
+        .withColumn("definition", F.concat("head", properties.as_clause(F.col("properties"))))
     )
-    tables = edits.apply_edits(tables, "head", ddl.head(lines), *steps)
-    return _with_properties(tables, removed, new_values).withColumn("changes", notes(**changes))
 
 
 def _iceberg_markers(settings: Settings) -> dict[str, Column | str]:
@@ -154,39 +149,29 @@ def _iceberg_markers(settings: Settings) -> dict[str, Column | str]:
     }
 
 
-def _with_properties(
-    tables: DataFrame, removed: Column, new_values: Mapping[str, Column | str]
-) -> DataFrame:
-    """Add set_properties, kept_properties and, with the column ``head``, the whole definition."""
-    gone = F.concat(removed, properties.lower_keys(F.col("set_properties")))
-    clause = properties.as_clause(F.concat("kept_properties", "set_properties"))
-    return (
-        tables.withColumn("set_properties", properties.of(new_values))
-        .withColumn("kept_properties", properties.parse(F.col("lines"), without=gone))
-        .withColumn("definition", F.concat("head", clause))
-    )
-
-
 def working_name(role: str) -> Column:
     prefix, _ = WORKING_ROLES[role]
     return F.concat(F.lit(prefix), "tbl_name")
 
 
 def define_working_tables(tables: DataFrame, folder: Column) -> DataFrame:
-    """Prepare plain external tables over ``folder``; :func:`working_head` and
-    :func:`working_definition` then give them for either role."""
+    """Add what the transfer and the shadow table share: both are plain tables over ``folder``."""
     own_keys = [key for _, own in WORKING_ROLES.values() for key in own]
-    removed = properties.key_list([*STALE_KEYS, *TRANSACTIONAL_KEYS, *own_keys])
-    lines = F.col("lines")
-    tables = edits.apply_edits(tables, "working_lines", ddl.head(lines), *edits.move_to(folder))
-    return tables.withColumn("working_properties", properties.parse(lines, without=removed))
+    text = F.col("ddl")
+    inherited = properties.listed(text, without=[*STALE_KEYS, *TRANSACTIONAL_KEYS, *own_keys])
+    return tables.withColumns(
+        {
+            "working_head": edits.move_to(ddl.head(text), folder),
+            "working_properties": properties.first_of_each_key(inherited),
+        }
+    )
 
 
 def working_head(role: str) -> Column:
-    return edits.declare(working_name(role), if_not_exists=True)(F.col("working_lines"))
+    return edits.declare(F.col("working_head"), working_name(role), if_not_exists=True)
 
 
 def working_definition(role: str) -> Column:
     _, own = WORKING_ROLES[role]
-    entries = F.concat("working_properties", properties.of(own))
-    return F.concat(working_head(role), properties.as_clause(entries))
+    pairs = F.concat(properties.of(own), "working_properties")
+    return F.concat(working_head(role), properties.as_clause(pairs))

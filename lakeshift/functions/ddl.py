@@ -1,4 +1,4 @@
-"""Facts about a table, read from the trimmed lines that SHOW CREATE TABLE prints for it.
+"""Facts about a table, read from its definition text (see :mod:`lakeshift.functions.ddl_text`).
 
 Clauses are recognised as whole lines, so a keyword inside a comment never counts. Where a clause
 comes twice, the first counts.
@@ -7,7 +7,7 @@ comes twice, the first counts.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeshift.functions import lines as L
+from lakeshift.functions import ddl_text as T
 from lakeshift.functions import properties
 from lakeshift.functions.paths import read_location
 from lakeshift.functions.text import first_fit, trimmed
@@ -24,87 +24,80 @@ INPUT_FORMAT = "STORED AS INPUTFORMAT"
 OUTPUT_FORMAT = "OUTPUTFORMAT"
 STORED_BY = "STORED BY"
 
-_CREATE_TABLE = "^CREATE (?:EXTERNAL )?TABLE"
-_BUCKETS = r"^INTO (\d+) BUCKETS\z"
-_COLUMN_START = "^`([^`]+)` "
-_COLUMN_TYPE = r"(?s)^`[^`]+` (.*?)(?: COMMENT '.*|.)\z"
+FIRST_LINE = r"\A\n.*"
+BUCKET_LINE = r"\nINTO (\d+) BUCKETS$"
+BUCKET_CLAUSE = T.line(CLUSTERED_BY) + T.GAP + BUCKET_LINE
+# The repetitions are possessive, which keeps thousands of lines from overflowing the stack.
+COLUMN_RUN = r"((?:\n`[^`\n]+` .*)*+)"
+# Up to the value of the serde property in which Spark repeats a table's location.
+BEFORE_SERDE_PATH = rf"{T.line(SERDE_PROPERTIES)}(?:\n(?!'path'=|TBLPROPERTIES \($).*)*+\n'path'="
 
 
-def clause_value(lines: Column, clause: str) -> Column:
-    """The line after a clause's keyword line, without quotes."""
-    return F.replace(F.get(lines, L.position(lines, clause)), F.lit("'"))
+def clause_value(text: Column, keyword: str) -> Column:
+    """The line after a keyword line, without quotes."""
+    return F.replace(T.find(text, T.clause(keyword)), F.lit("'"))
 
 
-def location(lines: Column) -> Column:
-    return read_location(clause_value(lines, LOCATION))
+def location(text: Column) -> Column:
+    return read_location(clause_value(text, LOCATION))
 
 
-def kind(lines: Column, table_location: Column) -> Column:
+def kind(text: Column, table_location: Column) -> Column:
     """One of :class:`Kind`. A table without a location lives behind a connector."""
-    first = F.get(lines, 0)
+    is_external = text.startswith("\nCREATE EXTERNAL TABLE")
     return first_fit(
-        (first.startswith("CREATE VIEW"), Kind.VIEW),
-        (first.isNull() | ~first.rlike(_CREATE_TABLE), Kind.OTHER),
+        (text.startswith("\nCREATE VIEW"), Kind.VIEW),
+        (~is_external & ~text.startswith("\nCREATE TABLE"), Kind.OTHER),
         (table_location.isNull(), Kind.NON_NATIVE),
-        (first.startswith("CREATE EXTERNAL"), Kind.EXTERNAL),
-        (properties.is_true(lines, Prop.TRANSACTIONAL), Kind.ACID),
+        (is_external, Kind.EXTERNAL),
+        (properties.is_true(text, Prop.TRANSACTIONAL), Kind.ACID),
         otherwise=Kind.MANAGED,
     )
 
 
-def declared_name(lines: Column) -> Column:
+def declared_name(first_line: Column) -> Column:
     """The table's name as its first line gives it, without database and quotes."""
-    first = F.get(lines, 0)
-    qualified = F.replace(F.regexp_extract(first, f"{_CREATE_TABLE}([^(]*)", 1), F.lit("`"))
-    return F.when(first.rlike(_CREATE_TABLE), trimmed(F.substring_index(qualified, ".", -1)))
+    qualified = F.replace(T.find(first_line, r"\ACREATE (?:EXTERNAL )?TABLE([^(]*)"), F.lit("`"))
+    return trimmed(F.substring_index(qualified, ".", -1))
 
 
-def head(lines: Column) -> Column:
+def head(text: Column) -> Column:
     """Everything before the table properties."""
-    return L.until(lines, properties.CLAUSE)
+    return T.remove_all(text, T.line(properties.CLAUSE) + T.REST)
 
 
-def fingerprint(lines: Column) -> Column:
+def fingerprint(text: Column) -> Column:
     """SHA-1 of the structure: all but the name, location and properties. Null without lines."""
-    structure = L.until(L.after(head(lines), F.lit(1)), LOCATION)
-    return F.when(F.array_size(lines) > 0, F.sha1(F.array_join(structure, "")))
+    structure = T.find(text, rf"{FIRST_LINE}((?:\n(?!LOCATION$|TBLPROPERTIES \($).*)*+)")
+    return F.sha1(T.unescaped(F.replace(structure, F.lit("\n"))))
 
 
-def column_lines(lines: Column) -> Column:
-    return L.leading_run(L.after(lines, F.lit(1)), _COLUMN_START)
+def column_lines(text: Column) -> Column:
+    """The part of the text that lists the columns."""
+    return F.regexp_extract(text, T.FLAGS + FIRST_LINE + COLUMN_RUN, 1)
 
 
-def partition_column_lines(lines: Column) -> Column:
-    run = L.leading_run(L.after(lines, L.position(lines, PARTITIONED_BY)), _COLUMN_START)
-    return F.coalesce(run, F.array())
+def partition_column_lines(text: Column) -> Column:
+    return F.regexp_extract(text, T.FLAGS + T.line(PARTITIONED_BY) + COLUMN_RUN, 1)
 
 
-def column_name(line: Column) -> Column:
-    return F.regexp_extract(line, _COLUMN_START, 1)
+def column_names(lines: Column) -> Column:
+    return T.find_all(lines, r"\n`([^`]+)` ")
 
 
-def column_type(line: Column) -> Column:
-    return F.regexp_extract(line, _COLUMN_TYPE, 1)
+def column_types(lines: Column) -> Column:
+    """A type ends before its comment, or else before the comma or parenthesis that ends its line."""
+    return T.find_all(lines, r"\n`[^`]+` (.*?)(?: COMMENT '.*|.)$")
 
 
-def partition_columns(lines: Column) -> Column:
-    return F.transform(partition_column_lines(lines), column_name)
+def partition_columns(text: Column) -> Column:
+    return column_names(partition_column_lines(text))
 
 
-def bucket_line(lines: Column) -> Column:
-    return L.first_matching(lines, _BUCKETS)
-
-
-def buckets(lines: Column) -> Column:
+def buckets(text: Column) -> Column:
     """The number of buckets; 0 for a table without any."""
-    return F.coalesce(F.regexp_extract(bucket_line(lines), _BUCKETS, 1).try_cast("int"), F.lit(0))
-
-
-def serde_path_position(lines: Column) -> Column:
-    """Where the serde property ``path`` is, in which Spark repeats a table's location."""
-    return L.position_of_start_after(head(lines), "'path'=", L.position(lines, SERDE_PROPERTIES))
+    return F.coalesce(T.find(text, BUCKET_LINE).try_cast("int"), F.lit(0))
 
 
-def serde_path(lines: Column) -> Column:
-    line = F.get(lines, serde_path_position(lines) - 1)
-    return F.regexp_extract(line, "(?s)^'path'=[^']*'(.*)'", 1)
+def serde_path(text: Column) -> Column:
+    return T.unescaped(T.find(text, rf"{BEFORE_SERDE_PATH}.*?'(.*)'"))

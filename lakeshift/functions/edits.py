@@ -1,77 +1,61 @@
-"""Single edits to the lines of a definition. An edit that doesn't apply changes nothing.
+"""Single edits to a definition text. An edit that doesn't apply changes nothing.
 
-Each edit reads its input several times. Chain them with :func:`apply_edits`, which gives each its
-own projection; nested calls would multiply the size of the expression.
+Each reads its input once, so edits can be nested to any depth without repeating any work.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl, formats
-from lakeshift.functions import lines as L
+from lakeshift.functions import ddl_text as T
 from lakeshift.functions.text import fill
 
-Edit = Callable[[Column], Column]
-
-
-def apply_edits(tables: DataFrame, into: str, lines: Column, *edits: Edit) -> DataFrame:
-    """Add the column ``into``: ``lines`` after the edits, in order."""
-    tables = tables.withColumn(into, lines)
-    for edit in edits:
-        tables = tables.withColumn(into, edit(F.col(into)))
-    return tables
 
+def substitute(
+    text: Column, pattern: str, replacement: Column | str, when: Column | None = None
+) -> Column:
+    """Replace the first match, where ``when`` holds and the replacement isn't null."""
+    # Taking the rest of the text into the match keeps later matches from being replaced too.
+    if isinstance(replacement, str):
+        whole = F.lit(replacement + "${rest}")
+    else:
+        whole = F.concat(replacement, F.lit("${rest}"))
+    chosen = F.coalesce(whole if when is None else F.when(when, whole), F.lit("$0"))
+    return F.regexp_replace(text, f"{T.FLAGS}{pattern}(?<rest>{T.REST})", chosen)
 
-def only_where(condition: Column, *edits: Edit) -> list[Edit]:
-    """The same edits, for the tables where the condition holds."""
 
-    def guarded(edit: Edit) -> Edit:
-        return lambda lines: F.when(condition, edit(lines)).otherwise(lines)
+def verbatim(value: Column) -> Column:
+    """The value as part of a replacement, in which dollar signs and backslashes are special."""
+    return F.regexp_replace(value, r"[\\$]", r"\\$0")
 
-    return [guarded(edit) for edit in edits]
 
-
-def declare(name: Column, external: Column | bool = True, if_not_exists: bool = False) -> Edit:
+def declare(
+    text: Column, name: Column, external: Column | None = None, if_not_exists: bool = False
+) -> Column:
     """Print the first line anew, without a database; scripts choose that with USE."""
-    first_line = fill(
-        "CREATE {form} {guard}`{name}`(",
-        form=F.when(F.lit(external), "EXTERNAL TABLE").otherwise("TABLE"),
+    form = "EXTERNAL TABLE"
+    return fill(
+        "\nCREATE {form} {guard}`{name}`({rest}",
+        form=form if external is None else F.when(external, form).otherwise("TABLE"),
         guard="IF NOT EXISTS " if if_not_exists else "",
         name=name,
+        rest=T.remove_all(text, ddl.FIRST_LINE),
     )
-    return lambda lines: F.concat(F.array(first_line), L.after(lines, F.lit(1)))
-
-
-def replace_clause(clause: str, *new_lines: Column | str) -> Edit:
-    """Put ``new_lines`` in place of a keyword line and the line after it, unless one is null."""
-
-    def edit(lines: Column) -> Column:
-        at = L.position(lines, clause)
-        if not new_lines:
-            return L.splice(lines, at, at + 1)
-        new = [F.lit(line) for line in new_lines]
-        return L.splice(lines, at, at + 1, F.when(F.concat(*new).isNotNull(), F.array(*new)))
-
-    return edit
-
 
-def drop_clause(clause: str) -> Edit:
-    return replace_clause(clause)
 
+def move_to(text: Column, location: Column) -> Column:
+    """Point the LOCATION clause, and the serde's copy of it, at a folder.
 
-def move_to(location: Column) -> list[Edit]:
-    """Point the LOCATION clause, and the serde's copy of it, at a folder, unless that is null."""
+    A null folder drops the clause, which leaves the choice to the table's database.
+    """
+    quoted = fill("'{folder}'", folder=verbatim(location))
+    new_clause = F.coalesce(fill("\n{key}\n{quoted}", key=ddl.LOCATION, quoted=quoted), F.lit(""))
+    text = substitute(text, T.clause(ddl.LOCATION), new_clause)
+    return substitute(text, f"({ddl.BEFORE_SERDE_PATH}).*'", fill("$1{quoted}", quoted=quoted))
 
-    def move_serde_path(lines: Column) -> Column:
-        at = ddl.serde_path_position(lines)
-        closing = F.regexp_extract(F.get(lines, at - 1), r"[,)]?\z", 0)
-        line = fill("'path'='{folder}'{closing}", folder=location, closing=closing)
-        return L.splice(lines, at, at, F.when(location.isNotNull(), F.array(line)))
 
-    quoted = fill("'{folder}'", folder=location)
-    return [replace_clause(ddl.LOCATION, ddl.LOCATION, quoted), move_serde_path]
+def drop_location(text: Column, when: Column | None = None) -> Column:
+    return substitute(text, T.clause(ddl.LOCATION), "", when)
 
 
 def has_artificial_buckets(buckets: Column, threshold: int) -> Column:
@@ -79,17 +63,14 @@ def has_artificial_buckets(buckets: Column, threshold: int) -> Column:
     return buckets.between(1, threshold)
 
 
-def drop_buckets(lines: Column) -> Column:
+def drop_buckets(text: Column, when: Column | None = None) -> Column:
     """Remove the bucket clause, sort order included."""
-    first = L.position(lines, ddl.CLUSTERED_BY)
-    rest = L.after(lines, first)
-    return L.splice(lines, first, first + L.position(rest, ddl.bucket_line(rest)))
+    return substitute(text, ddl.BUCKET_CLAUSE, "", when)
 
 
-def store_by_iceberg() -> list[Edit]:
+def store_by_iceberg(text: Column, when: Column | None = None) -> Column:
     """Hand the storage over to Iceberg, which names no serde and no input or output format."""
-    return [
-        replace_clause(ddl.SERDE, formats.ICEBERG_CLAUSE),
-        drop_clause(ddl.INPUT_FORMAT),
-        drop_clause(ddl.OUTPUT_FORMAT),
-    ]
+    text = substitute(text, T.clause(ddl.SERDE), f"\n{formats.ICEBERG_CLAUSE}", when)
+    for keyword in (ddl.INPUT_FORMAT, ddl.OUTPUT_FORMAT):
+        text = substitute(text, T.clause(keyword), "", when)
+    return text

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl
+from lakeshift.functions import ddl_text as T
 from lakeshift.functions.text import first_fit, holds
 from lakeshift.vocabulary import TARGET_FILE_BYTES
 
@@ -61,9 +62,9 @@ def target_file_bytes(family: Column) -> Column:
     return factor.cast("bigint") * TARGET_FILE_BYTES
 
 
-def is_iceberg(lines: Column) -> Column:
-    by_handler = ddl.clause_value(lines, ddl.STORED_BY).endswith("HiveIcebergStorageHandler")
-    return F.array_contains(lines, ICEBERG_CLAUSE) | holds(by_handler)
+def is_iceberg(text: Column) -> Column:
+    by_handler = ddl.clause_value(text, ddl.STORED_BY).endswith("HiveIcebergStorageHandler")
+    return T.has(text, T.line(ICEBERG_CLAUSE)) | holds(by_handler)
 
 
 def iceberg_write_format(source_format: Column) -> Column:

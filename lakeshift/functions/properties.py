@@ -1,7 +1,7 @@
-"""Table properties: reading them from a definition, changing them, and printing them again.
+"""Table properties: reading them from a definition text, changing them, and printing them again.
 
-A property list is an ``array<struct<key, value>>``. Unlike a map it keeps the printed order and
-spelling. Keys match ignoring case, and the first of a key wins.
+A property list is an array of printed pairs, ``'key'='value'``. Unlike a map it keeps their order
+and spelling. Keys match ignoring case, and the first of a key wins.
 """
 
 import re
@@ -10,81 +10,72 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeshift.functions import lines as L
-from lakeshift.functions.text import fill, holds
+from lakeshift.functions import ddl_text as T
+from lakeshift.functions.text import fill, holds, null_if_empty
 
 CLAUSE = "TBLPROPERTIES ("
-_VALUE = r"'='(.*)'[,)]?\z"
-_ANY_PROPERTY = rf"(?s)^'(.*?){_VALUE}"
 
 
-def _clause_lines(lines: Column) -> Column:
-    return L.after(lines, L.position(lines, CLAUSE))
+def _any_key(keys: Iterable[str]) -> str:
+    return f"(?iu:{'|'.join(map(re.escape, keys))})'='"
 
 
-def _entry(key: Column, text: Column) -> Column:
-    return F.named_struct(F.lit("key"), key, F.lit("value"), text)
+def _first_value(text: Column, key: str) -> Column:
+    return T.find(text, rf"{T.line(CLAUSE)}{T.GAP}\n'{_any_key([key])}(.*)'[,)]?$")
 
 
-def value(lines: Column, key: str) -> Column:
+def value(text: Column, key: str) -> Column:
     """The value of one property of a definition; null if it has none of that key."""
-    pattern = rf"(?is)^'{re.escape(key)}{_VALUE}"
-    return F.regexp_extract(L.first_matching(_clause_lines(lines), pattern), pattern, 1)
+    return T.unescaped(_first_value(text, key))
 
 
-def is_true(lines: Column, key: str) -> Column:
+def is_true(text: Column, key: str) -> Column:
     """Whether a definition has the property with the value ``true`` in any case. Never null."""
-    return holds(value(lines, key).rlike(r"(?i)\Atrue\z"))
+    return holds(T.has(_first_value(text, key), "(?i)^true$"))
 
 
-def parse(lines: Column, without: Column | None = None) -> Column:
-    """The property list of a definition, without the lower-case keys in ``without``."""
-    entries = F.transform(
-        F.filter(_clause_lines(lines), lambda line: line.rlike(_ANY_PROPERTY)),
-        lambda line: _entry(*(F.regexp_extract(line, _ANY_PROPERTY, group) for group in (1, 2))),
-    )
-    none = F.array().cast("array<struct<key: string, value: string>>")
-    unwanted = (F.array() if without is None else without).cast("array<string>")
+def listed(text: Column, without: Iterable[str] = ()) -> Column:
+    """The pairs of a definition, repeats included, except those with one of some keys."""
+    unwanted = f"(?!{_any_key(without)})" if without else ""
+    lines = F.regexp_extract(text, f"{T.FLAGS}{T.line(CLAUSE)}({T.REST})", 1)
+    return T.find_all(lines, rf"\n('{unwanted}.*?'='.*')[,)]?$")
 
-    def state(kept: Column, taken: Column) -> Column:
-        return F.named_struct(F.lit("kept"), kept, F.lit("taken"), taken)
 
-    def keep_if_new(so_far: Column, entry: Column) -> Column:
-        key, taken = F.lower(entry["key"]), so_far["taken"]
-        with_entry = state(F.array_append(so_far["kept"], entry), F.array_append(taken, key))
-        return F.when(F.array_contains(taken, key), so_far).otherwise(with_entry)
+def of(values: Mapping[str, Column | str]) -> Column:
+    """A list of the given values, with a null element for each that is null in a row."""
 
-    return F.coalesce(F.aggregate(entries, state(none, unwanted), keep_if_new)["kept"], none)
+    def pair(key: str, text: Column | str) -> Column:
+        if isinstance(text, str):
+            return F.lit(f"'{key}'='{text}'")
+        return F.concat(F.lit(f"'{key}'='"), text, F.lit("'"))
 
+    return F.array(*(pair(key, text) for key, text in values.items()))
 
-def of(values: Mapping[str, Column | str]) -> Column:
-    """A property list of the given values, leaving out those that are null for a row."""
-    entries = F.array(*(_entry(F.lit(key), F.lit(text)) for key, text in values.items()))
-    return F.filter(entries, lambda entry: entry["value"].isNotNull())
 
+def key_of(pair: Column) -> Column:
+    return F.substr(F.substring_index(pair, "'='", 1), F.lit(2))
 
-def lower_keys(entries: Column) -> Column:
-    return F.transform(entries["key"], F.lower)
 
+def value_of(pair: Column) -> Column:
+    return T.unescaped(F.regexp_extract(pair, "(?s)^'.*?'='(.*)'", 1))
 
-def key_list(keys: Iterable[str], when: Column | bool = True) -> Column:
-    """Keys for :func:`parse` to leave out, in the rows where the condition holds."""
-    return F.when(F.lit(when), F.lit([key.lower() for key in keys])).otherwise(F.array())
 
+def first_of_each_key(pairs: Column) -> Column:
+    """The list without null elements and without the later pairs of a key."""
 
-def _printed(entry: Column) -> Column:
-    return fill("'{key}'='{value}'", key=entry["key"], value=entry["value"])
+    def state(kept: Column, keys: Column) -> Column:
+        return F.named_struct(F.lit("kept"), kept, F.lit("keys"), keys)
 
+    def add_if_new(so_far: Column, pair: Column) -> Column:
+        key, keys = F.lower(F.substring_index(pair, "'='", 1)), so_far["keys"]
+        with_pair = state(F.array_append(so_far["kept"], pair), F.array_append(keys, key))
+        return F.when(~F.array_contains(keys, key), with_pair).otherwise(so_far)
 
-def as_pairs(entries: Column) -> Column:
-    """``'a'='1','b'='2'``, as an ALTER statement takes them."""
-    return F.array_join(F.transform(entries, _printed), ",")
+    none = F.array().cast("array<string>")
+    return F.aggregate(pairs, state(none, none), add_if_new)["kept"]
 
 
-def as_clause(entries: Column) -> Column:
-    """The lines of a valid TBLPROPERTIES clause; none for an empty list."""
-    last = F.array_size(entries) - 1
-    body = F.transform(
-        entries, lambda entry, i: F.concat(_printed(entry), F.when(i < last, ",").otherwise(")"))
-    )
-    return F.when(last >= 0, F.array_prepend(body, CLAUSE)).otherwise(F.array())
+def as_clause(pairs: Column) -> Column:
+    """The definition text of a valid TBLPROPERTIES clause; empty for an empty list."""
+    body = null_if_empty(F.array_join(pairs, ",\n"))
+    return F.coalesce(fill("\n{opening}\n{body})", opening=CLAUSE, body=body), F.lit(""))

@@ -6,7 +6,7 @@ Any null argument gives a null statement, which plans leave out.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeshift.functions import partitions, properties
+from lakeshift.functions import partitions
 from lakeshift.functions.text import fill, is_blank, null_if_empty
 
 
@@ -53,8 +53,8 @@ def set_owner(table: Column, owner: Column) -> Column:
     return fill("ALTER TABLE {table} SET OWNER USER {owner}", table=table, owner=owner)
 
 
-def set_properties(table: Column, entries: Column) -> Column:
-    pairs = null_if_empty(properties.as_pairs(entries))
+def set_properties(table: Column, properties: Column) -> Column:
+    pairs = null_if_empty(F.array_join(properties, ","))
     return fill("ALTER TABLE {table} SET TBLPROPERTIES ({pairs})", table=table, pairs=pairs)
 
 

@@ -38,6 +38,12 @@ def first_fit(*cases: tuple[Column, Column | str | None], otherwise=None) -> Col
     return chosen.otherwise(otherwise)
 
 
+def notes(**conditions: Column) -> Column:
+    """The names of those conditions that hold, as an array."""
+    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    return F.array_except(names.cast("array<string>"), F.lit([None]))
+
+
 def fill(template: str, **values: Column | str) -> Column:
     """Fill a ``{name}`` template. Names without a value are columns; any null gives null."""
     parts = []

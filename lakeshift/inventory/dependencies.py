@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.functions import lines as L
+from lakeshift.functions import ddl_text as T
 from lakeshift.functions.text import first_fit
 from lakeshift.operators.graph import connected_components, dependency_waves
 from lakeshift.operators.joins import lookup
@@ -17,15 +17,15 @@ READ_NAME = ["read_db", "read_tbl"]
 _READ = r"(?i)\b(?:FROM|JOIN)\s+`([^`]+)`\.`([^`]+)`"
 
 
-def names_read(lines: Column) -> Column:
+def names_read(text: Column) -> Column:
     """The distinct (read_db, read_tbl) that a view's definition names after FROM or JOIN."""
-    parts = (F.regexp_extract_all(L.joined(lines), F.lit(_READ), group) for group in (1, 2))
+    parts = (F.regexp_extract_all(T.statement(text), F.lit(_READ), group) for group in (1, 2))
     names = F.array_distinct(F.arrays_zip(*parts))
     return names.cast("array<struct<read_db: string, read_tbl: string>>")
 
 
 def _source_tables(catalog: Catalog) -> DataFrame:
-    reads = F.when(F.col("kind") == Kind.VIEW, names_read(F.col("lines"))).alias("reads")
+    reads = F.when(F.col("kind") == Kind.VIEW, names_read(F.col("ddl"))).alias("reads")
     return materialize(catalog.tables(LEFT).select("tbl_id", *TABLE_NAME, "kind", "location", reads))
 
 

@@ -57,7 +57,7 @@ def avro_schema_relocation(
     spark: SparkSession, data_dir: str, *, new_namespace: str = site.TARGET_NAMESPACE
 ) -> DataFrame:
     """Tables that keep their Avro schema in a file, and where the target needs that file."""
-    url = paths.read_location(properties.value(F.col("lines"), Prop.AVRO_SCHEMA_URL))
+    url = paths.read_location(properties.value(F.col("ddl"), Prop.AVRO_SCHEMA_URL))
     tables = Catalog.from_parquet(spark, data_dir).candidates(kinds=()).withColumn("source_url", url)
     source = F.col("source_url")
     target = paths.replace_namespace(source, new_namespace)

@@ -11,22 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.operators.sizing import is_broadcastable
+
 # The sketch that finds hot keys reports at most this many; any other key has under 0.4% of the rows.
 _MAX_HOT_KEYS = 256
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` is computed from fits the session's broadcast threshold.
-
-    That bounds the size of a frame which filters, aggregates or decorates its inputs. A source of
-    unknown size never fits.
-    """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return sum(sizes) <= threshold
-
-
 def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """Over how many tasks to spread each key that has more than one task's share of the rows."""
     tasks = rows.sparkSession._jconf.numShufflePartitions()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions.paths import leading_pieces, piece_count
-from lakeshift.operators.joins import is_broadcastable, lookup
+from lakeshift.operators.joins import lookup
+from lakeshift.operators.sizing import is_broadcastable
 from lakeshift.workspace import materialize
 
 

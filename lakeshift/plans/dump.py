@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lakeshift.functions import ddl, edits, statements
+from lakeshift.functions import edits, statements
 from lakeshift.inventory.selection import select_tables
 from lakeshift.plans import plan as P
 from lakeshift.settings import Settings
@@ -18,14 +18,10 @@ def plan_dump(catalog: Catalog, settings: Settings) -> P.Plan:
     A partition whose location isn't known has no statement, and a null ``new_location``.
     """
     kind, name = F.col("kind"), F.col("tbl_name")
-    tables = edits.apply_edits(
-        P.decide(select_tables(catalog, settings.selection), settings, Action.DUMP),
-        "definition",
-        F.col("lines"),
-        *edits.only_where(kind.isin(*NATIVE_KINDS), edits.declare(name, kind == Kind.EXTERNAL)),
-        *edits.only_where(kind == Kind.ACID, edits.drop_clause(ddl.LOCATION)),
-    )
-    tables = P.record(tables, definition=F.col("definition"))
+    declared = edits.declare(F.col("ddl"), name, external=kind == Kind.EXTERNAL)
+    replayable = F.when(kind.isin(*NATIVE_KINDS), edits.drop_location(declared, kind == Kind.ACID))
+    tables = P.decide(select_tables(catalog, settings.selection), settings, Action.DUMP)
+    tables = P.record(tables, definition=F.coalesce(replayable, "ddl"))
     ready = tables.where(P.is_ready())
     owners = ready.where(kind.isin(*PLAIN_KINDS)).select("tbl_id", *TABLE_NAME, "target_db")
     partitions = catalog.partitions_of(owners).withColumnRenamed("location", "new_location")

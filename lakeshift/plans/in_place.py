@@ -39,12 +39,12 @@ def plan_acid_in_place(catalog: Catalog, settings: Settings) -> P.Plan:
         Action.RECREATE,
         refusal=F.when(exceeds(count, limits.acid), "TOO_MANY_PARTITIONS"),
         done_before=F.when(
-            ~is_blank(properties.value(F.col("lines"), Prop.ACID_IN_PLACE)), "DONE_BEFORE"
+            ~is_blank(properties.value(F.col("ddl"), Prop.ACID_IN_PLACE)), "DONE_BEFORE"
         ),
     )
     tables, load_facts = with_load_facts(tables, settings)
     tables = define_targets(
-        repaired(tables.withColumn("lines", F.when(by_query, F.col("lines"))), settings),
+        repaired(tables.withColumn("ddl", F.when(by_query, F.col("ddl"))), settings),
         settings,
         external=F.lit(True),
         owns_data=owns_data,
@@ -89,7 +89,7 @@ def plan_iceberg_conversion(catalog: Catalog, settings: Settings) -> P.Plan:
             (F.col("kind") != Kind.EXTERNAL, "NOT_EXTERNAL"),
             (~file_format.isin(*formats.ICEBERG_FILE_FORMATS), "BAD_FORMAT"),
         ),
-        done_before=F.when(formats.is_iceberg(F.col("lines")), "ALREADY_ICEBERG"),
+        done_before=F.when(formats.is_iceberg(F.col("ddl")), "ALREADY_ICEBERG"),
     )
     new_values = {
         Prop.FORMAT_VERSION: str(settings.iceberg_version),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeshift import site
 from lakeshift.definitions.rewriting import arrives_external, working_name
-from lakeshift.functions import lines as L
+from lakeshift.functions import ddl_text as T
 from lakeshift.functions import statements
 from lakeshift.functions.text import first_fit, holds
 from lakeshift.locations.warehouses import unusable_plans
@@ -22,7 +22,7 @@ from lakeshift.plans.reports import write_plan
 from lakeshift.plans.run import plan_migration, run_migration
 from lakeshift.settings import Selection, Settings, StorageMethod, Strategy
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
-from lakeshift.sources.scripts import write_scripts
+from lakeshift.sources.scripts import seq_without_gaps, write_scripts
 from lakeshift.vocabulary import NATIVE_KINDS, Action, Kind
 from lakeshift.workspace import Output, concurrently
 
@@ -219,7 +219,7 @@ def view_migration(
         "action",
         "phase",
         drop_statement=F.when(F.col("drops_twin"), statements.drop_view(F.col("tbl_name"))),
-        create_statement=L.joined(F.col("definition")),
+        create_statement=T.statement(F.col("definition")),
         reference_count=F.col("reference_count").cast("bigint"),
         missing_on_target=F.size("missing").cast("bigint"),
     )
@@ -246,7 +246,8 @@ def database_migration(
             lambda: output.table("unusable_plans", unusable_plans(catalog)),
         ],
     )
-    return script.select("db_name", "step", "seq", F.col("sql_text").alias("statement"))
+    seq = seq_without_gaps().alias("seq")
+    return script.select("db_name", "step", seq, F.col("sql_text").alias("statement"))
 
 
 def sql_migration_plan(
@@ -283,7 +284,7 @@ def staged_migration_plan(
     return plan.statements.join(folders, TABLE_NAME).select(
         *TABLE_NAME,
         step,
-        "seq",
+        seq_without_gaps().alias("seq"),
         "env",
         object_name.alias("object_name"),
         object_location.alias("object_location"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.definitions.rewriting import schema_seal
-from lakeshift.functions import lines as L
+from lakeshift.functions import ddl_text as T
 from lakeshift.functions import properties, statements
 from lakeshift.functions.text import first_fit, holds
 from lakeshift.locations.warehouses import target_database
@@ -91,8 +91,8 @@ def decide(
                 "phase": phase,
                 "selected": F.col("skip_reason").isNull(),
                 "target_db": target_database(settings),
-                # Edits of null lines cost nothing, so only ready tables pay for their rewrite.
-                "lines": F.when(reason.isNull(), F.col("lines")),
+                # Edits of a null text cost nothing, so only ready tables pay for their rewrite.
+                "ddl": F.when(reason.isNull(), F.col("ddl")),
             }
         )
     )
@@ -110,7 +110,7 @@ def record(tables: DataFrame, *always: str, issues: Column | None = None, **plan
 
 
 def create_step(env: str = RIGHT, when: Column | None = None) -> Step:
-    return Step("CREATE_TARGET", env, L.joined(F.col("definition")), when)
+    return Step("CREATE_TARGET", env, T.statement(F.col("definition")), when)
 
 
 def disown_and_drop_twin(when: Column) -> list[Step]:

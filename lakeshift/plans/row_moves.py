@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.definitions import rewriting
-from lakeshift.definitions.rewriting import notes, working_definition, working_name
-from lakeshift.functions import lines as L
+from lakeshift.definitions.rewriting import working_definition, working_name
+from lakeshift.functions import ddl_text as T
 from lakeshift.functions import paths, properties, statements
-from lakeshift.functions.text import first_fit, holds
+from lakeshift.functions.text import first_fit, holds, notes
 from lakeshift.inventory.selection import select_tables
 from lakeshift.inventory.storage import exceeds
 from lakeshift.locations.translation import place_tables
@@ -93,7 +93,7 @@ def _define(tables: DataFrame, settings: Settings) -> DataFrame:
             "needs_transfer": needs_transfer,
             "working_dir": working_folder(settings),
             "sets_purge": external & rewriting.source_owns_data() & settings.may_own_data,
-            "lines": F.when(needs_shadow, F.col("lines")),
+            "ddl": F.when(needs_shadow, F.col("ddl")),
         }
     )
     reads_in_place = F.col("needs_shadow") & ~F.col("needs_transfer")
@@ -116,7 +116,7 @@ def _define(tables: DataFrame, settings: Settings) -> DataFrame:
         )
         edited = F.when(F.col("needs_shadow"), F.concat("repairs", "changes")).otherwise(F.array())
         issues = F.concat(edited, issues)
-        names = ("definition", "shadow_location", "working_lines", "working_properties")
+        names = ("definition", "shadow_location", "working_head", "working_properties")
         planned |= {name: F.col(name) for name in names}
 
     always = ["route", "needs_transfer", "needs_shadow", *load_facts]
@@ -136,10 +136,10 @@ def _steps(settings: Settings) -> list[Step]:
         discover = statements.discover_partitions(shadow)
         before += [
             Step("DROP_TRANSFER", LEFT, statements.drop_table(transfer), transfers),
-            Step("CREATE_TRANSFER", LEFT, L.joined(working_definition("TRANSFER")), transfers),
+            Step("CREATE_TRANSFER", LEFT, T.statement(working_definition("TRANSFER")), transfers),
             *load_steps("LOAD_TRANSFER", LEFT, name, transfer, settings, transfers),
             Step("DROP_SHADOW", RIGHT, statements.drop_table(shadow), shadows),
-            Step("CREATE_SHADOW", RIGHT, L.joined(working_definition("SHADOW")), shadows),
+            Step("CREATE_SHADOW", RIGHT, T.statement(working_definition("SHADOW")), shadows),
             Step("REPAIR_SHADOW", RIGHT, discover, shadows & has_partition_columns()),
         ]
         after += [P.create_step(), *load_steps("LOAD_TARGET", RIGHT, shadow, name, settings, shadows)]

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.definitions.rewriting import define_targets, notes, repaired
+from lakeshift.definitions.rewriting import define_targets, repaired
 from lakeshift.functions import statements
-from lakeshift.functions.text import first_fit
+from lakeshift.functions.text import first_fit, notes
 from lakeshift.inventory.selection import select_tables, skip_reason
 from lakeshift.locations.copy_plans import exact_moves
 from lakeshift.locations.translation import as_external, place_tables, translate
@@ -98,11 +98,11 @@ def _refusal(settings: Settings) -> Column:
 
 
 def _define(tables: DataFrame, settings: Settings) -> DataFrame:
-    kind, action, lines = F.col("kind"), F.col("action"), F.col("lines")
+    kind, action, text = F.col("kind"), F.col("action"), F.col("ddl")
     creates, is_native = action.isin(Action.CREATE, Action.REPLACE), kind.isin(*NATIVE_KINDS)
     owns_data = (kind == Kind.MANAGED) & (settings.may_own_data and not settings.sync)
     tables = tables.withColumns(
-        {"as_printed": F.when(creates & ~is_native, lines), "lines": F.when(creates & is_native, lines)}
+        {"as_printed": F.when(creates & ~is_native, text), "ddl": F.when(creates & is_native, text)}
     )
     tables = define_targets(
         repaired(tables, settings),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from lakeshift.definitions.rewriting import define_targets, flag, notes, repaired
+from lakeshift.definitions.rewriting import define_targets, flag, repaired
 from lakeshift.functions import ddl, edits, properties, statements
-from lakeshift.functions.text import first_fit, holds
+from lakeshift.functions.text import first_fit, holds, notes
 from lakeshift.inventory.selection import select_tables
 from lakeshift.locations.translation import place_tables
 from lakeshift.plans import plan as P
@@ -42,7 +42,7 @@ def plan_shared_storage(catalog: Catalog, settings: Settings) -> P.Plan:
     creates = F.col("action").isin(Action.CREATE, Action.REPLACE)
     owns_data = F.lit(settings.may_own_data and not linked)
     discovers = F.col("is_partitioned") if linked else has_partition_columns()
-    tables = repaired(tables.withColumn("lines", F.when(creates, F.col("lines"))), settings)
+    tables = repaired(tables.withColumn("ddl", F.when(creates, F.col("ddl"))), settings)
     tables = define_targets(tables, settings, external=F.lit(True), owns_data=owns_data, sealed=True)
     issues = F.concat("repairs", "changes", notes(STANDARD_PARTITIONS_ONLY=discovers))
     tables = P.record(
@@ -78,18 +78,18 @@ def plan_convert_linked(catalog: Catalog, settings: Settings) -> P.Plan:
         otherwise=Action.ALTER_LOCATION,
     )
     recreates, alters = (F.col("action") == a for a in (Action.RECREATE, Action.ALTER_LOCATION))
-    twin_lines, new_location = F.col("twin_lines"), F.col("target_location")
+    twin_ddl, new_location = F.col("twin_ddl"), F.col("target_location")
     was_managed = first_fit(
         (recreates, F.col("kind") == Kind.MANAGED),
-        otherwise=properties.is_true(twin_lines, Prop.LEGACY_MANAGED),
+        otherwise=properties.is_true(twin_ddl, Prop.LEGACY_MANAGED),
     )
     tables = P.decide(tables, settings, action, refusal).withColumns(
         {
             "was_linked": has_native_twin & holds(F.col("location") == F.col("twin_location")),
             "moves_from": F.when(alters, F.col("twin_location")).otherwise(F.col("location")),
             "sets_purge": was_managed & settings.may_own_data,
-            "lines": F.when(recreates, F.col("lines")),
-            "twin_lines": F.when(alters, twin_lines),
+            "ddl": F.when(recreates, F.col("ddl")),
+            "twin_ddl": F.when(alters, twin_ddl),
         }
     )
     tables = repaired(place_tables(tables, catalog, settings, "moves_from"), settings)
@@ -99,10 +99,8 @@ def plan_convert_linked(catalog: Catalog, settings: Settings) -> P.Plan:
     )
 
     purge = properties.of({Prop.PURGE: flag(owns_data)})
-    kept = properties.parse(twin_lines, without=properties.lower_keys(purge))
-    tables = edits.apply_edits(tables, "twin_head", ddl.head(twin_lines), *edits.move_to(new_location))
-    tables = tables.withColumn("twin_properties", F.concat(kept, purge))
-    altered = F.concat("twin_head", properties.as_clause(F.col("twin_properties")))
+    pairs = properties.first_of_each_key(F.concat(purge, properties.listed(twin_ddl)))
+    altered = F.concat(edits.move_to(ddl.head(twin_ddl), new_location), properties.as_clause(pairs))
     tables = P.record(
         tables,
         "was_linked",

@@ -8,9 +8,9 @@ REWRITE   The old table is set aside, and a new one is loaded from it by a query
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.definitions.rewriting import define_targets, flag, notes, repaired, source_owns_data
+from lakeshift.definitions.rewriting import define_targets, flag, repaired, source_owns_data
 from lakeshift.functions import paths, properties, statements
-from lakeshift.functions.text import first_fit, holds
+from lakeshift.functions.text import first_fit, holds, notes
 from lakeshift.inventory.selection import select_tables
 from lakeshift.inventory.storage import exceeds
 from lakeshift.locations.copy_plans import exact_moves
@@ -46,12 +46,12 @@ def _placed_tables(catalog: Catalog, settings: Settings) -> DataFrame:
     tables = select_tables(
         catalog, settings.selection, counted=rewrites, measured=rewrites and settings.auto_tune
     )
-    lines = F.col("lines")
+    text = F.col("ddl")
     tables = tables.withColumns(
         {
             "table_type": F.when(_is_external(settings), EXTERNAL_TABLE).otherwise(F.col("table_type")),
-            "migrated_on": properties.value(lines, Prop.STORAGE_MIGRATED),
-            "translated": properties.value(lines, Prop.TRANSLATED_TO_EXTERNAL).isNotNull(),
+            "migrated_on": properties.value(text, Prop.STORAGE_MIGRATED),
+            "translated": properties.value(text, Prop.TRANSLATED_TO_EXTERNAL).isNotNull(),
         }
     )
     placed = translate_aligned(with_homes(tables, catalog, settings), catalog, settings)

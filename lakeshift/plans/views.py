@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.definitions.rewriting import notes
 from lakeshift.functions import statements
-from lakeshift.functions.text import first_fit
+from lakeshift.functions.text import first_fit, notes
 from lakeshift.inventory.dependencies import READ_NAME, names_read, view_waves
 from lakeshift.inventory.selection import select_tables
 from lakeshift.operators.joins import lookup
@@ -30,8 +29,8 @@ def plan_views(catalog: Catalog, settings: Settings) -> P.Plan:
         "kind",
         "owner_name",
         "skip_reason",
-        F.when(is_selected, F.col("lines")).alias("lines"),
-        F.when(is_selected, names_read(F.col("lines"))).alias("reads"),
+        F.when(is_selected, F.col("ddl")).alias("ddl"),
+        F.when(is_selected, names_read(F.col("ddl"))).alias("reads"),
     )
     tables = materialize(tables)
     missing = _missing_reads(tables.where(is_selected), catalog)
@@ -49,7 +48,7 @@ def plan_views(catalog: Catalog, settings: Settings) -> P.Plan:
         "missing",
         issues=notes(AS_PRINTED=F.lit(True), READS_MISSING_TABLE=F.size("missing") > 0),
         drops_twin=P.has_twin(),
-        definition=F.col("lines"),
+        definition=F.col("ddl"),
     )
     drop = Step("DROP_TARGET", RIGHT, statements.drop_view(F.col("tbl_name")), F.col("drops_twin"))
     script = statements_for(tables.where(P.is_ready()), [drop, P.create_step()])

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl, formats, paths, properties
-from lakeshift.functions import lines as L
+from lakeshift.functions import ddl_text as T
 from lakeshift.operators.joins import lookup
+from lakeshift.operators.sizing import is_broadcastable, on_all_cores
 from lakeshift.sources.schemas import read_table
 from lakeshift.vocabulary import (
     EXTERNAL_TABLE,
@@ -34,20 +35,20 @@ def is_remnant(tbl_name: Column) -> Column:
 
 @cache
 def _definition_stages() -> tuple[dict[str, Column], Column, dict[str, Column]]:
-    lines, location, kind = F.col("lines"), F.col("location"), F.col("kind")
-    serde, input_format = (ddl.clause_value(lines, c) for c in (ddl.SERDE, ddl.INPUT_FORMAT))
+    text, location, kind = F.col("ddl"), F.col("location"), F.col("kind")
+    serde, input_format = (ddl.clause_value(text, c) for c in (ddl.SERDE, ddl.INPUT_FORMAT))
     is_external = kind == Kind.EXTERNAL
-    basics = {"lines": L.cleaned(F.col("ddl_lines")), "location": ddl.location(lines)}
+    basics = {"ddl": T.from_lines(F.col("ddl_lines")), "location": ddl.location(text)}
     # Catalyst copies a projected expression into every filter that uses it. It can't look into a
     # generator, so passing the basics through one has each definition parsed only once.
-    fence = F.inline(F.array(F.struct(lines, location, ddl.kind(lines, location).alias("kind"))))
+    fence = F.inline(F.array(F.struct(text, location, ddl.kind(text, location).alias("kind"))))
     details = {
         "table_type": F.when(is_external, EXTERNAL_TABLE).otherwise(MANAGED_TABLE),
-        "is_purging": is_external & properties.is_true(lines, Prop.PURGE),
-        "partition_columns": ddl.partition_columns(lines),
-        "buckets": ddl.buckets(lines),
-        "fingerprint": ddl.fingerprint(lines),
-        "seal": properties.value(lines, Prop.SCHEMA_SEAL),
+        "is_purging": is_external & properties.is_true(text, Prop.PURGE),
+        "partition_columns": ddl.partition_columns(text),
+        "buckets": ddl.buckets(text),
+        "fingerprint": ddl.fingerprint(text),
+        "seal": properties.value(text, Prop.SCHEMA_SEAL),
         "file_format": formats.file_format(serde, input_format),
         "serde_type": formats.serde_family(serde, input_format),
     }
@@ -57,7 +58,7 @@ def _definition_stages() -> tuple[dict[str, Column], Column, dict[str, Column]]:
 def parse_definitions(tables: DataFrame) -> DataFrame:
     """Replace ``ddl_lines`` by what they say about each table.
 
-    Adds lines, location, kind, table_type, is_purging, partition_columns, buckets, fingerprint,
+    Adds ddl, location, kind, table_type, is_purging, partition_columns, buckets, fingerprint,
     seal, file_format and serde_type. After the first three, only what a job uses is computed.
     """
     basics, fence, details = _definition_stages()
@@ -109,7 +110,8 @@ class Catalog:
 
     @cached_property
     def _parsed_tables(self) -> DataFrame:
-        return parse_definitions(self.named_tables.drop("tbl_type", "sd_id", "created_at"))
+        tables = self.named_tables.drop("tbl_type", "sd_id", "created_at")
+        return parse_definitions(on_all_cores(tables, "tbl_id"))
 
     def tables(self, env: str | None = None, kinds: Sequence[Kind] = ()) -> DataFrame:
         """Tables and views with the columns of :func:`parse_definitions`."""
@@ -140,6 +142,8 @@ class Catalog:
     def partitions(self) -> DataFrame:
         """(part_id, tbl_id, part_name, location); the location is null where it isn't known."""
         stored = self.raw("meta_partitions")
+        if is_broadcastable(self.raw("meta_sds")):
+            stored = on_all_cores(stored, "part_id")
         located = lookup(stored, self.raw("meta_sds"), ["sd_id"], spread_by="part_id", how="left")
         location = paths.read_location(F.col("location_uri"))
         return located.select("part_id", "tbl_id", "part_name", location.alias("location"))

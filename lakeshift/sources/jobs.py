@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.functions import lines as L
 from lakeshift.sources import metastore, snapshots
 from lakeshift.sources.catalog import Catalog
 from lakeshift.sources.schemas import read_table
@@ -84,7 +83,7 @@ def snapshot_save(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return entries.groupBy(*snapshots.ENTRY_KEY).agg(
         F.max("owner_name").alias("owner_name"),
         F.max("line_count").alias("line_count"),
-        F.max(L.joined(F.col("ddl_lines"))).alias("definition_text"),
+        F.max(F.array_join("ddl_lines", "\n")).alias("definition_text"),
         F.sum("partition_count").alias("partition_count"),
         F.sum("unset_partitions").alias("unset_partitions"),
     )

@@ -8,7 +8,7 @@ table's own no partition name.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshift.functions.statements import use
@@ -16,8 +16,6 @@ from lakeshift.functions.text import fill
 from lakeshift.sources.text_groups import write_text_groups
 from lakeshift.vocabulary import LEFT
 
-_STEP_TYPE = "array<struct<step: string, env: string, is_cleanup: boolean, sql_text: string>>"
-
 
 @dataclass(frozen=True)
 class Step:
@@ -31,20 +29,34 @@ class Step:
 
 
 def statements_for(objects: DataFrame, steps: Sequence[Step], first_seq: int = 1) -> DataFrame:
-    """The statements of the steps that apply to each database, table or partition, in order."""
-    listed = F.arrays_zip(
-        F.lit([step.name for step in steps]),
-        F.lit([step.env for step in steps]),
-        F.lit([step.is_cleanup for step in steps]),
-        F.array(*(s.sql if s.when is None else F.when(s.when, s.sql) for s in steps)),
-    ).cast(_STEP_TYPE)
-    due = F.filter(listed, lambda step: step["sql_text"].isNotNull())
+    """The statements of the steps that apply to each database, table or partition.
+
+    ``seq`` is the step's place in the list, so it has gaps where steps don't apply.
+    """
+    texts = F.array(*(s.sql if s.when is None else F.when(s.when, s.sql) for s in steps))
     names = ["db_name", "tbl_name", "part_name"]
-    absent = {name: F.lit(None).cast("string") for name in names if name not in objects.columns}
-    rows = objects.withColumns(absent).select(*names, "target_db", F.posexplode(due))
-    use_db = F.when(F.col("col.env") == LEFT, F.col("db_name")).otherwise(F.col("target_db"))
-    seq = F.col("pos") + first_seq
-    return rows.select(*names, seq.alias("seq"), "col.*", use_db.alias("use_db"))
+    absent = F.lit(None).cast("string")
+    given = [name if name in objects.columns else absent.alias(name) for name in names]
+    rows = objects.select(*given, "target_db", F.posexplode(texts).alias("index", "sql_text"))
+
+    def of_step(attribute: str) -> Column:
+        return F.get(F.lit([getattr(step, attribute) for step in steps]), "index")
+
+    env = of_step("env")
+    return rows.where(F.isnotnull("sql_text")).select(
+        *names,
+        (F.col("index") + first_seq).alias("seq"),
+        of_step("name").alias("step"),
+        env.alias("env"),
+        of_step("is_cleanup").alias("is_cleanup"),
+        "sql_text",
+        F.when(env == LEFT, F.col("db_name")).otherwise(F.col("target_db")).alias("use_db"),
+    )
+
+
+def seq_without_gaps() -> Column:
+    """A statement's number among the few of its own database, table or partition."""
+    return F.row_number().over(Window.partitionBy("db_name", "tbl_name", "part_name").orderBy("seq"))
 
 
 def script_kind() -> Column:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshift.functions import lines as L
-from lakeshift.functions.text import fill, holds
+from lakeshift.functions.text import fill, holds, trimmed
 from lakeshift.sources.catalog import Catalog
 from lakeshift.vocabulary import NOT_SET
 
@@ -85,7 +84,7 @@ def to_documents(catalog: Catalog, partitions_per_document: int = 10_000) -> Dat
         *ENTRY_KEY,
         F.lit(True).alias("exists"),
         F.col("owner_name").alias("owner"),
-        L.cleaned(F.col("ddl_lines")).alias("definition"),
+        F.transform(F.array_compact("ddl_lines"), trimmed).alias("definition"),
     )
     chunk = [*ENTRY_KEY, "id_range"]
     # A JSON object holds a key only once, so a repeated partition name goes to another document.
