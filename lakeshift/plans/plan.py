@@ -116,7 +116,8 @@ def create_step(env: str = RIGHT, when: Column | None = None) -> Step:
 def disown_and_drop_twin(when: Column) -> list[Step]:
     """Drop the target's table without its files, which may be the source's."""
     name = F.col("tbl_name")
-    make_external = statements.set_properties(name, properties.of({Prop.EXTERNAL: "TRUE"}))
+    plain_external = properties.of({Prop.EXTERNAL: "TRUE", Prop.PURGE: "false"})
+    make_external = statements.set_properties(name, plain_external)
     unset_purge = statements.unset_property(name, Prop.PURGE)
     return [
         Step("MAKE_EXTERNAL", RIGHT, make_external, when & (F.col("twin_kind") == Kind.MANAGED)),

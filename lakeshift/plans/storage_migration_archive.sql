@@ -12,5 +12,5 @@ SELECT db_name, tbl_name,
     if(status = 'READY', parts, NULL) AS partitions_readded,
     if(status = 'READY', odd, NULL) AS odd_partitions
 FROM aligned JOIN facts USING (tbl_id)
-WHERE part_name IS NULL
+WHERE part_name IS NULL AND plain
     AND tbl_id NOT IN (SELECT tbl_id FROM props WHERE lower_key = 'migration.storage_migrated')

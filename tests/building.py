@@ -88,6 +88,12 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return sorted(map(tuple, (rows.select(*names) if names else rows).collect()), key=repr)
 
 
+def data_files(folder: Path, pattern: str = "part-*") -> dict[str, int]:
+    """The visible files at any depth that match, with the time at which each was written."""
+    paths = (path for path in folder.rglob(pattern) if not path.name.startswith("."))
+    return {str(path): path.stat().st_mtime_ns for path in paths}
+
+
 def text_of(folder: Path) -> str:
     """A written text: its part files in name order."""
     return "".join(path.read_bytes().decode() for path in sorted(folder.glob("part-*")))
