@@ -1,8 +1,8 @@
 """Replacing a catalog table by a rewritten one of the same name.
 
-The original is marked and renamed, its successor is created and filled from it, and the successor
-is marked only when the row counts agree. Each step shows in the catalog, so a run that was stopped
-anywhere is finished by starting it again, and the rows are in a whole table at all times.
+The original is counted, marked and renamed; its successor is created and filled from it, and is
+marked only when it has as many rows as were counted. Each step shows in the catalog, so a run that
+was stopped anywhere is finished by starting it again.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,10 +10,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import SparkSession
 
 from lakeshift import filesystem
-from lakeshift.errors import Refused
+from lakeshift.errors import CopyMismatch, Refused
 from lakeshift.movement import catalog_tables as tables
 from lakeshift.movement.catalog_tables import TableFacts
-from lakeshift.movement.file_tables import FileTable, require_same_count
+from lakeshift.movement.file_tables import FileTable
 from lakeshift.movement.layout import Layout
 from lakeshift.vocabulary import ARCHIVE_SUFFIX, MOVED_SUFFIX, Prop
 
@@ -80,15 +80,26 @@ def _succeed(
         if spark.catalog.tableExists(archive):
             raise Refused(f"the name {archive} is taken")
         _require_free(spark, location, tables.describe(spark, name), name)
-        tables.set_properties(spark, name, {Prop.SET_ASIDE_FOR: name})
+        count = str(spark.table(name).count())
+        tables.set_properties(spark, name, {Prop.SET_ASIDE_FOR: name, Prop.SET_ASIDE_ROWS: count})
         spark.sql(f"ALTER TABLE {name} RENAME TO {archive}")
+
+    original = tables.describe(spark, archive)
+    expected = int(original.properties[Prop.SET_ASIDE_ROWS])
+    # A rename moves a managed table's folder, and some catalogs leave its partitions pointing to
+    # the old one. That is also why the rows were counted before the rename.
+    moved_partitions = original.partition_by and not original.is_external
+    if moved_partitions and expected and spark.table(archive).isEmpty():
+        spark.sql(f"MSCK REPAIR TABLE {archive} SYNC PARTITIONS")
     if not spark.catalog.tableExists(name):
-        original = tables.describe(spark, archive)
         _require_free(spark, location, original, archive)
         create(original)
+
     # The successor has the original's partitions, so its rows can stay as they are read.
     tables.overwrite(spark.table(archive), name, Layout.AS_READ)
-    require_same_count(spark.table(archive), spark.table(name), name)
+    found = spark.table(name).count()
+    if found != expected:
+        raise CopyMismatch(f"{name} holds {found} rows instead of {expected}; {archive} is kept")
     tables.set_properties(spark, name, marks)
 
 

@@ -95,3 +95,4 @@ class Prop(StrEnum):
     SHADOW_TABLE = "migration.shadow_table"
     SCHEMA_SEAL = "migration.schema_seal"
     SET_ASIDE_FOR = "migration.set_aside_for"
+    SET_ASIDE_ROWS = "migration.set_aside_rows"

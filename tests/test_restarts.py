@@ -45,7 +45,7 @@ def finishes(spark, action, stop_before: int) -> bool:
     return True
 
 
-@pytest.mark.parametrize("stop_before", range(6))
+@pytest.mark.parametrize("stop_before", range(7))
 def test_a_downgrade_ends_in_the_same_table_wherever_it_stopped(spark, rows, database, tmp_path, stop_before):
     name = f"{database}.t"
     rows.write.format("orc").partitionBy("k").bucketBy(2, "id").saveAsTable(name)
@@ -53,8 +53,8 @@ def test_a_downgrade_ends_in_the_same_table_wherever_it_stopped(spark, rows, dat
     def downgrade():
         succession.downgrade_in_place(spark, name, f"{tmp_path}/new")
 
-    assert finishes(spark, downgrade, stop_before) == (stop_before == 5)
-    if stop_before < 5:
+    assert finishes(spark, downgrade, stop_before) == (stop_before == 6)
+    if stop_before < 6:
         downgrade()
     facts = catalog_tables.describe(spark, name)
     assert (facts.is_external, facts.buckets, facts.provider) == (True, 0, "orc")
