@@ -5,6 +5,7 @@ repairing twice changes nothing. Further ones can be passed to :func:`apply_repa
 """
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,15 +107,23 @@ LINE_REPAIRS = {"STRUCT_ESCAPE": quote_struct_fields, "LEGACY_SERDE": replace_se
 ALL_REPAIRS = STORAGE_REPAIRS | LINE_REPAIRS
 
 
+@cache
+def _stages(repairs: tuple[tuple[str, Repair], ...]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The text after each repair as a column of its own, and the columns of the outcome."""
+    versions, applied, text = {}, {}, F.col("ddl")
+    for name, repair in repairs:
+        before, text = text, F.col(f"_after_{name}")
+        versions[f"_after_{name}"] = repair(before)
+        applied[name] = text != before
+    return versions, {"ddl": text, "repairs": notes(**applied)}
+
+
 def apply_repairs(tables: DataFrame, repairs: Mapping[str, Repair] = ALL_REPAIRS) -> DataFrame:
     """Repair ``ddl``, and add ``repairs``: the names of those that changed something."""
-    versions = ["ddl", *(f"_after_{name}" for name in repairs)]
-    applied = {}
-    for (name, repair), old, new in zip(repairs.items(), versions, versions[1:]):
-        tables = tables.withColumn(new, repair(F.col(old)))
-        applied[name] = F.col(new) != F.col(old)
-    outcome = {"ddl": F.col(versions[-1]), "repairs": notes(**applied)}
-    return tables.withColumns(outcome).drop(*versions[1:])
+    versions, outcome = _stages(tuple(repairs.items()))
+    for name, text in versions.items():
+        tables = tables.withColumn(name, text)
+    return tables.withColumns(outcome).drop(*versions)
 
 
 def changed_by_repairs(tables: DataFrame, repairs: Mapping[str, Repair]) -> DataFrame:

@@ -20,7 +20,9 @@ from lakeshift.workspace import materialize
 
 # Statistic: the logarithm of a typical value, by which it is centred and scaled.
 _TYPICAL_LOGS = {"file_count": 4.0, "data_size": 20.0, "partition_count": 3.0}
-_FILE_FORMATS = ("ORC", "PARQUET", "AVRO", "TEXT")
+_FILE_FORMATS = ["ORC", "PARQUET", "AVRO", "TEXT"]
+_STRATEGIES = [strategy.value for strategy in Strategy]
+_SPARE_SLOTS = 3
 
 # No migration takes e**30 ms, some 340 years; the cap keeps a wild extrapolation finite.
 _LONGEST_LOG = 30.0
@@ -34,27 +36,37 @@ class Forecast:
     quality: DataFrame
 
 
-def _one_hot(value: Column, known: list[str], spare_slots: int = 3) -> Column:
-    """An array with a single 1. Null and unknown values share the spare slots by their hash."""
-    position = F.array_position(F.lit(known), value)
-    slot = F.when(position > 0, position).otherwise(-F.pmod(F.hash(value), F.lit(spare_slots)))
-    slots = F.sequence(F.lit(1 - spare_slots), F.lit(len(known)))
-    return F.transform(slots, lambda each: (each == slot).cast("double"))
+def _slot(value: Column, known: list[str]) -> Column:
+    """A category's place among its indicators. Unknown values share the spare ones by their hash."""
+    position = F.array_position(F.lit(known), value).cast("int")
+    spare = F.pmod(F.hash(value), F.lit(_SPARE_SLOTS)) + len(known)
+    return F.when(position > 0, position - 1).otherwise(spare)
+
+
+def _indicators(slot: Column, known: list[str], weight: Column) -> Column:
+    """Zeros, but for the weight in the slot."""
+    zero, last = F.lit(0.0), len(known) + _SPARE_SLOTS - 1
+    return F.concat(F.array_repeat(zero, slot), F.array(weight), F.array_repeat(zero, last - slot))
 
 
 def features() -> Column:
-    """Logarithms of the statistics and their squares, once for all and once for each strategy."""
-    terms = [F.lit(1.0)]
+    """Logarithms of the statistics and their squares, the format, and the strategy.
+
+    Only some strategies move data, so each also has its own slope for the size.
+    """
+    logs, terms = {}, []
     for name, typical in _TYPICAL_LOGS.items():
         value = F.col("tbl_stats")[name]
-        scaled = F.coalesce(F.log1p(F.when(value >= 0, value)) / typical - 1, F.lit(0.0))
-        terms += [scaled, scaled * scaled, value.isNull().cast("double")]
-    shared = F.array(*terms)
-    strategies = _one_hot(F.col("strategy"), [strategy.value for strategy in Strategy])
-    zeros = F.array_repeat(F.lit(0.0), len(terms))
-    own = F.flatten(F.transform(strategies, lambda hot: F.when(hot > 0, shared).otherwise(zeros)))
-    formats = _one_hot(F.col("tbl_stats.file_format"), list(_FILE_FORMATS))
-    return array_to_vector(F.concat(shared, own, formats))
+        logs[name] = F.coalesce(F.log1p(F.when(value >= 0, value)) / typical - 1, F.lit(0.0))
+        terms += [logs[name], logs[name] ** 2, value.isNull().cast("double")]
+    strategy = _slot(F.col("strategy"), _STRATEGIES)
+    file_format = _slot(F.col("tbl_stats.file_format"), _FILE_FORMATS)
+    categories = [
+        _indicators(strategy, _STRATEGIES, F.lit(1.0)),
+        _indicators(strategy, _STRATEGIES, logs["data_size"]),
+        _indicators(file_format, _FILE_FORMATS, F.lit(1.0)),
+    ]
+    return array_to_vector(F.concat(F.array(*terms), *categories))
 
 
 def _split(records: DataFrame, usable: Column, label: Column, cutoff: datetime):
@@ -71,7 +83,7 @@ def _split(records: DataFrame, usable: Column, label: Column, cutoff: datetime):
 
 def _fit_and_reload(training: DataFrame, family: str, model_dir: str):
     """Predictions come from the saved model, so they are those that its later users get."""
-    estimator = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3)
+    estimator = GeneralizedLinearRegression(family=family, regParam=1e-3, maxIter=6)
     estimator.fit(training).save(model_dir)
     return GeneralizedLinearRegressionModel.load(model_dir)
 

@@ -14,7 +14,7 @@ from lakeshift.operators.joins import lookup
 from lakeshift.operators.prefixes import join_enclosing
 from lakeshift.sources.catalog import Catalog
 from lakeshift.vocabulary import LEFT, NATIVE_KINDS, TARGET_FILE_BYTES
-from lakeshift.workspace import materialize
+from lakeshift.workspace import materialize, materialize_all
 
 # Schemes of the stores whose listings can be trusted for statistics.
 MEASURABLE_SCHEMES = ("hdfs", "ofs", "s3", "s3a", "s3n", "wasb", "adls", "gf", "viewfs")
@@ -134,10 +134,14 @@ def census(files: DataFrame) -> DataFrame:
 
 def unclaimed_folders(catalog: Catalog) -> DataFrame:
     """Folders with files that lie under no table and no partition of either side."""
-    table_locations = catalog.tables(kinds=NATIVE_KINDS).select("location")
-    partitions = catalog.partitions_of(catalog.named_tables.select("tbl_id"))
-    claims = table_locations.union(partitions.select("location")).dropna().distinct()
-    folders = materialize(folder_totals(catalog.files))
+    native_location = F.when(F.col("kind").isin(*NATIVE_KINDS), F.col("location"))
+    tables = materialize(catalog.tables().select("tbl_id", native_location.alias("location")))
+    # Most partitions lie in their table's folder, and add nothing to its claim.
+    covered = holds(paths.is_under(F.col("location"), F.col("table_location")))
+    claims = catalog.folders_of(tables).where(F.col("part_id").isNull() | ~covered)
+    claims, folders = materialize_all(
+        claims.select("location").dropna().distinct(), folder_totals(catalog.files)
+    )
     claimed = join_enclosing(
         folders.select("dir_path"), "dir_path", claims, "location", spread_by="dir_path"
     )

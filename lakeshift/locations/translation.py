@@ -22,7 +22,7 @@ def as_external(tables: DataFrame) -> DataFrame:
 
 
 def map_paths(folders: DataFrame, location_map: DataFrame, location: str = "location") -> DataFrame:
-    """Add path, matched_prefix and mapped_path to rows with a location and a ``table_type``.
+    """Add path, matched_prefix and mapped_path to tables or partitions with a ``table_type``.
 
     The longest prefix of any type decides. If it has no target for the row's type, the path stays
     unmapped (null) and shorter prefixes aren't tried; that is how a user exempts a subtree.
@@ -34,16 +34,13 @@ def map_paths(folders: DataFrame, location_map: DataFrame, location: str = "loca
     targets = location_map.groupBy(F.col("source_prefix").alias("matched_prefix")).agg(
         target_for(EXTERNAL_TABLE).alias("_external"), target_for(MANAGED_TABLE).alias("_managed")
     )
-    identity = [name for name in ("tbl_id", "part_id") if name in folders.columns]
-    rows = folders.withColumns(
-        {"path": paths.path(F.col(location)), "_identity": F.xxhash64(location, *identity)}
-    )
-    matched = join_longest_prefix(rows, "path", targets, "matched_prefix", spread_by="_identity")
+    rows = folders.withColumn("path", paths.path(F.col(location)))
+    key = [name for name in ("part_id", "tbl_id") if name in folders.columns]
+    matched = join_longest_prefix(rows, "path", targets, "matched_prefix", key=key)
     is_external = F.col("table_type") == EXTERNAL_TABLE
     target = F.when(is_external, F.col("_external")).otherwise(F.col("_managed"))
-    rest = F.substr("path", F.length("matched_prefix") + 1)
-    mapped = matched.withColumn("mapped_path", F.concat(target, rest))
-    return mapped.drop("_external", "_managed", "_identity")
+    mapped = F.concat(target, F.substr("path", F.length("matched_prefix") + 1))
+    return matched.select(*rows.columns, "matched_prefix", mapped.alias("mapped_path"))
 
 
 def translate_relative(

@@ -13,6 +13,8 @@ from pyspark.sql.types import StringType
 
 from lakeshift.functions.partitions import as_partition_value
 from lakeshift.operators.joins import lookup
+from lakeshift.operators.sizing import input_bytes
+from lakeshift.vocabulary import TARGET_FILE_BYTES
 
 
 class Layout(StrEnum):
@@ -40,9 +42,13 @@ def with_partition_values(rows: DataFrame, partition_by: Sequence[str]) -> DataF
 def arrange(rows: DataFrame, partition_by: Sequence[str], layout: Layout) -> DataFrame:
     """The rows, ready to be written into these partitions."""
     rows = with_partition_values(rows, partition_by)
-    if partition_by and layout == Layout.BALANCED:
-        return rows.hint("rebalance", *columns(partition_by))
-    return rows
+    if not partition_by or layout == Layout.AS_READ:
+        return rows
+    keys = columns(partition_by)
+    # Rebalancing would have a single task write all the files of a small table, one by one.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = input_bytes(rows) < TARGET_FILE_BYTES // 4
+    return rows.repartition(cores, *keys) if is_small else rows.hint("rebalance", *keys)
 
 
 def row_hash(rows: DataFrame) -> Column:

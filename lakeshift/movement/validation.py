@@ -35,8 +35,8 @@ def join_partitions(
 def in_partitions(rows: DataFrame, partitions: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The rows that lie in one of the partitions."""
     key = partition_key(partition_by).alias("_partition")
-    keyed = rows.select("*", key, row_hash(rows).alias("_hash"))
-    kept = lookup(keyed, partitions.select(key), ["_partition"], spread_by="_hash", how="left_semi")
+    keyed, wanted = rows.select("*", key), partitions.select(key)
+    kept = lookup(keyed, wanted, ["_partition"], spread_by=row_hash(rows), how="left_semi")
     return kept.select(columns(rows.columns))
 
 

@@ -28,12 +28,17 @@ def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
 
 
 def lookup(
-    rows: DataFrame, entries: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    entries: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """Join ``rows`` to ``entries``, which has few rows for each key.
 
     Entries of a checked size are broadcast. Otherwise one pass finds the hot keys of ``rows``;
-    their rows are salted by the column ``spread_by``, which should vary within a key, and their
+    their rows are salted by ``spread_by``, which should vary within a key, and their
     entries are repeated once per salt. ``how`` is inner, left, left_semi or left_anti.
     """
     on = list(on)

@@ -4,7 +4,9 @@
 a handful of ancestors, though, and listing them turns the condition into a hash join.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshift.functions.paths import leading_pieces, piece_count
@@ -15,12 +17,9 @@ from lakeshift.workspace import materialize
 
 def _with_ancestors(rows: DataFrame, path: str, ancestor: str) -> DataFrame:
     """One row for the path itself and one for each folder above it."""
-    depths = F.explode(F.sequence(F.lit(1), piece_count(F.col(path))))
-    return (
-        rows.withColumn("_depth", depths)
-        .withColumn(ancestor, leading_pieces(F.col(path), F.col("_depth")))
-        .drop("_depth")
-    )
+    text = F.col(path)
+    deep = rows.select("*", F.explode(F.sequence(F.lit(1), piece_count(text))).alias("_depth"))
+    return deep.select(*rows.columns, leading_pieces(text, F.col("_depth")).alias(ancestor))
 
 
 def _enclosing_pairs(rows: DataFrame, path: str, folders: DataFrame, folder: str) -> DataFrame:
@@ -41,44 +40,28 @@ def join_enclosing(
 
 
 def join_longest_prefix(
-    rows: DataFrame, path: str, prefixes: DataFrame, prefix: str, *, spread_by: str
+    rows: DataFrame, path: str, prefixes: DataFrame, prefix: str, *, key: Sequence[str]
 ) -> DataFrame:
     """Give each row the columns of the longest prefix that its path is under, or nulls.
 
-    ``prefixes`` has one row per prefix.
+    ``key`` identifies a row of ``rows``, and ``prefixes`` has one row per prefix.
     """
-    prefixes = prefixes.select(prefix, F.struct("*").alias("_match"))
-    longest = F.max_by("_match", F.length(F.col("_match")[prefix])).alias("_match")
-
-    if is_broadcastable(prefixes):
-        nodes = _with_ancestors(prefixes.select(prefix), prefix, "_node").select("_node")
-        tree = (
-            _with_ancestors(nodes, "_node", prefix)
-            .join(F.broadcast(prefixes), prefix, "left")
-            .groupBy("_node")
-            .agg(longest)
+    entries = prefixes.select(prefix, F.struct("*").alias("_match"))
+    length = F.length(f"_match.{prefix}")
+    if is_broadcastable(entries):
+        # Depth 0 matches nothing, and keeps a row without any match.
+        text, depth = F.col(path), F.col("_depth")
+        depths = F.sequence(F.lit(0), F.coalesce(piece_count(text), F.lit(0)))
+        ancestor = F.when(depth > 0, leading_pieces(text, depth))
+        matched = (
+            rows.select("*", F.explode(depths).alias("_depth"))
+            .join(F.broadcast(entries), ancestor == F.col(prefix), "left")
+            .where((depth == 0) | F.isnotnull("_match"))
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(depth.desc())))
+            .where("_rank = 1")
         )
-        matched = _walk_down(rows, path, tree, nodes)
     else:
-        matches = _enclosing_pairs(rows, path, prefixes, prefix).groupBy(path).agg(longest)
-        matched = lookup(rows, materialize(matches), [path], spread_by=spread_by, how="left")
+        pairs = _enclosing_pairs(rows, path, entries, prefix)
+        matches = materialize(pairs.groupBy(path).agg(F.max_by("_match", length).alias("_match")))
+        matched = lookup(rows, matches, [path], spread_by=F.xxhash64(*key), how="left")
     return matched.select(*rows.columns, "_match.*")
-
-
-def _walk_down(rows: DataFrame, path: str, tree: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Find where each path leaves the folder tree of the prefixes, without a shuffle.
-
-    Exactly one ancestor of a path is in the tree (or is the root) while the next one is not, and
-    each node of the tree already knows the longest prefix at or above it.
-    """
-    text, depth = F.col(path), F.col("_depth")
-    pieces = F.coalesce(piece_count(text), F.lit(0))
-    return (
-        rows.withColumn("_pieces", pieces)
-        .withColumn("_depth", F.explode(F.sequence(F.lit(0), "_pieces")))
-        .withColumn("_node", F.when(depth > 0, leading_pieces(text, depth)))
-        .join(F.broadcast(tree.withColumn("_in_tree", F.lit(True))), "_node", "left")
-        .where((depth == 0) | F.col("_in_tree"))
-        .withColumn("_node", F.when(depth < F.col("_pieces"), leading_pieces(text, depth + 1)))
-        .join(F.broadcast(nodes), "_node", "left_anti")
-    )

@@ -22,8 +22,16 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def cores_if_small(rows: DataFrame) -> int | None:
+    """The number of cores, if the input is so small that Spark would leave most of them idle.
+
+    Spark sizes tasks by bytes. That is too coarse for work that is costly per row or per file.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores if input_bytes(rows) < cores * _BYTES_PER_CORE else None
+
+
 def on_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores before costly work. A large one isn't shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = input_bytes(rows) < cores * _BYTES_PER_CORE
-    return rows.repartition(cores, *unique_key) if is_small else rows
+    cores = cores_if_small(rows)
+    return rows.repartition(cores, *unique_key) if cores else rows

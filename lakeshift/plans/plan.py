@@ -1,6 +1,7 @@
 """What every planner returns, and the steps of planning that all of them share."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +51,17 @@ class Plan:
     moves: DataFrame | None = None
 
 
+@cache
 def is_ready() -> Column:
     return holds(F.col("phase") == Phase.CALCULATED_SQL)
 
 
+@cache
 def has_twin() -> Column:
     return F.col("twin_id").isNotNull()
 
 
+@cache
 def twin_is_alike() -> Column:
     """Whether the twin has the source's structure, or is what an earlier run made of it."""
     own, other = F.col("fingerprint"), F.col("twin_fingerprint")

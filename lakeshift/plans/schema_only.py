@@ -12,7 +12,7 @@ from lakeshift.locations.translation import as_external, place_tables, translate
 from lakeshift.operators.joins import lookup
 from lakeshift.plans import plan as P
 from lakeshift.settings import Settings
-from lakeshift.sources.catalog import TABLE_NAME, Catalog
+from lakeshift.sources.catalog import TABLE_NAME, Catalog, has_partition_columns
 from lakeshift.sources.scripts import Step, statements_for
 from lakeshift.vocabulary import LEFT, NATIVE_KINDS, PLAIN_KINDS, RIGHT, Action, Kind
 from lakeshift.workspace import materialize
@@ -24,9 +24,8 @@ def plan_schema_only(catalog: Catalog, settings: Settings) -> P.Plan:
     A managed table becomes an external one that owns its data. A sync keeps a standby in step:
     its tables never own data, and no drop of its deletes a file.
     """
-    tables = select_tables(catalog, settings.selection, counted=True)
-    tables = place_tables(tables, catalog, settings)
-    tables = tables.join(_unplaceable_partitions(catalog, settings), "tbl_id", "left")
+    tables = place_tables(select_tables(catalog, settings.selection), catalog, settings)
+    tables = _with_partition_facts(tables, catalog, settings)
     tables = _pair_for_sync(tables, catalog, settings) if settings.sync else catalog.with_twins(tables)
     tables = _define(P.decide(tables, settings, _action(settings), _refusal(settings)), settings)
 
@@ -45,16 +44,18 @@ def plan_schema_only(catalog: Catalog, settings: Settings) -> P.Plan:
     return P.Plan(tables, script, partitions, moves)
 
 
-def _unplaceable_partitions(catalog: Catalog, settings: Settings) -> DataFrame:
-    """(tbl_id, partition_fault) for tables with a partition that can get no new location."""
+def _with_partition_facts(tables: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
+    """Add ``partition_count``, and a ``partition_fault`` if one of them can get no location."""
+    partitions, needed, fault = catalog.partitions, "location", "UNKNOWN_LOCATION"
     if settings.align_locations:
-        tables = place_tables(catalog.tables(LEFT, PLAIN_KINDS), catalog, settings)
-        tables = tables.select("tbl_id", *TABLE_NAME, "table_type", "location", "home")
-        placed = translate(catalog.partitions_of(materialize(tables)), catalog, settings)
-        faulty, fault = placed.where(F.col("new_location").isNull()), "UNTRANSLATABLE"
-    else:
-        faulty, fault = catalog.partitions.where(F.col("location").isNull()), "UNKNOWN_LOCATION"
-    return faulty.select("tbl_id").distinct().withColumn("partition_fault", F.lit(fault))
+        owners = materialize(tables.select("tbl_id", *TABLE_NAME, "table_type", "location", "home"))
+        partitions = translate(catalog.partitions_of(owners), catalog, settings)
+        needed, fault = "new_location", "UNTRANSLATABLE"
+    facts = partitions.groupBy("tbl_id").agg(
+        F.count("*").alias("partition_count"),
+        F.when(F.count(needed) < F.count("*"), fault).alias("partition_fault"),
+    )
+    return tables.drop("partition_count").join(facts, "tbl_id", "left").fillna(0, "partition_count")
 
 
 def _pair_for_sync(tables: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
@@ -77,11 +78,12 @@ def _action(settings: Settings) -> Column:
         return F.when(stays, Action.LEAVE).otherwise(Action.CREATE)
     # A transactional table can't be parted from its files, so a sync never drops one.
     twin_is_acid = F.col("twin_kind") == Kind.ACID
+    is_partitioned = (F.col("partition_count") > 0) | has_partition_columns()
     return first_fit(
         (~P.has_twin(), Action.CREATE),
         (twin_is_acid, Action.LEAVE),
         (F.col("tbl_id").isNull(), Action.DROP),
-        (P.twin_is_alike() & F.col("is_partitioned"), Action.AMEND_PARTS),
+        (P.twin_is_alike() & is_partitioned, Action.AMEND_PARTS),
         (P.twin_is_alike() | F.col("twin_purging"), Action.LEAVE),
         otherwise=Action.REPLACE,
     )

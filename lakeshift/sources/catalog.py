@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeshift.functions import ddl, formats, paths, properties
 from lakeshift.functions import ddl_text as T
 from lakeshift.operators.joins import lookup
-from lakeshift.operators.sizing import is_broadcastable, on_all_cores
+from lakeshift.operators.sizing import on_all_cores
 from lakeshift.sources.schemas import read_table
 from lakeshift.vocabulary import (
     EXTERNAL_TABLE,
@@ -142,8 +142,6 @@ class Catalog:
     def partitions(self) -> DataFrame:
         """(part_id, tbl_id, part_name, location); the location is null where it isn't known."""
         stored = self.raw("meta_partitions")
-        if is_broadcastable(self.raw("meta_sds")):
-            stored = on_all_cores(stored, "part_id")
         located = lookup(stored, self.raw("meta_sds"), ["sd_id"], spread_by="part_id", how="left")
         location = paths.read_location(F.col("location_uri"))
         return located.select("part_id", "tbl_id", "part_name", location.alias("location"))
@@ -151,7 +149,8 @@ class Catalog:
     def partitions_of(self, tables: DataFrame) -> DataFrame:
         """The partitions of some tables, with their columns; ``location`` as ``table_location``."""
         owners = tables.withColumnRenamed("location", "table_location")
-        return lookup(self.partitions, owners, ["tbl_id"], spread_by="part_id")
+        partitions = on_all_cores(self.partitions, "part_id")
+        return lookup(partitions, owners, ["tbl_id"], spread_by="part_id")
 
     def folders_of(self, tables: DataFrame) -> DataFrame:
         """As :meth:`partitions_of`, plus a row with a null ``part_name`` for each table itself."""

@@ -5,7 +5,7 @@ what its database is called on that side. A database's own statements have no ta
 table's own no partition name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,22 +35,21 @@ def statements_for(objects: DataFrame, steps: Sequence[Step], first_seq: int = 1
     """
     texts = F.array(*(s.sql if s.when is None else F.when(s.when, s.sql) for s in steps))
     names = ["db_name", "tbl_name", "part_name"]
-    absent = F.lit(None).cast("string")
-    given = [name if name in objects.columns else absent.alias(name) for name in names]
-    rows = objects.select(*given, "target_db", F.posexplode(texts).alias("index", "sql_text"))
-
-    def of_step(attribute: str) -> Column:
-        return F.get(F.lit([getattr(step, attribute) for step in steps]), "index")
-
-    env = of_step("env")
-    return rows.where(F.isnotnull("sql_text")).select(
-        *names,
-        (F.col("index") + first_seq).alias("seq"),
-        of_step("name").alias("step"),
-        env.alias("env"),
-        of_step("is_cleanup").alias("is_cleanup"),
-        "sql_text",
-        F.when(env == LEFT, F.col("db_name")).otherwise(F.col("target_db")).alias("use_db"),
+    given = [name for name in names if name in objects.columns]
+    rows = objects.select(*given, "target_db", F.posexplode(texts)).where("col IS NOT NULL")
+
+    def of_step(values: Iterable[str]) -> str:
+        return f"array({', '.join(values)})[pos]"
+
+    env = of_step(f"'{step.env}'" for step in steps)
+    return rows.selectExpr(
+        *(name if name in given else f"string(NULL) AS {name}" for name in names),
+        f"pos + {first_seq} AS seq",
+        of_step(f"'{step.name}'" for step in steps) + " AS step",
+        f"{env} AS env",
+        of_step(str(step.is_cleanup) for step in steps) + " AS is_cleanup",
+        "col AS sql_text",
+        f"if({env} = '{LEFT}', db_name, target_db) AS use_db",
     )
 
 

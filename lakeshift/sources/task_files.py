@@ -10,7 +10,7 @@ import os
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyarrow import fs
@@ -21,6 +21,9 @@ _BLOCK_BYTES = 8 * 1024 * 1024
 # Hadoop's scheme: Arrow's name for the same store.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
+# The characters that Hive and Spark escape in the value of a partition folder.
+_SPECIAL_IN_FOLDERS = re.compile(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]")
+
 
 class Stores:
     """The file systems that one task has opened."""
@@ -91,17 +94,19 @@ class Stores:
             raise
 
 
-def write_line_groups(root: str, file_name: str, lines: Iterable[tuple[str, str]]) -> None:
-    """Write each run of (folder, line) pairs as one file on a mounted file system.
+def write_line_groups(root: str, keys: Sequence[str], file_name: str, records: Iterable[tuple]):
+    """Write each run of (*key values, line) records as one file on a mounted file system.
 
     A file gets its name only when it is complete, so a repeated task replaces it with its equal.
     """
-    for folder, group in itertools.groupby(lines, key=lambda pair: pair[0]):
-        os.makedirs(f"{root}/{folder}", exist_ok=True)
-        draft = f"{root}/{folder}/.{uuid.uuid4().hex}.writing"
+    for values, group in itertools.groupby(records, key=lambda record: record[:-1]):
+        escaped = (_SPECIAL_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", v) for v in values)
+        folder = os.path.join(root, *map("{}={}".format, keys, escaped))
+        os.makedirs(folder, exist_ok=True)
+        draft = f"{folder}/.{uuid.uuid4().hex}.writing"
         with open(draft, "w", encoding="utf-8", newline="") as stream:
-            stream.writelines(f"{line}\n" for _, line in group)
-        os.replace(draft, f"{root}/{folder}/{file_name}")
+            stream.writelines(f"{record[-1]}\n" for record in group)
+        os.replace(draft, f"{folder}/{file_name}")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

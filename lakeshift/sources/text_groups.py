@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift import filesystem
-from lakeshift.functions.text import fill, null_if_empty
+from lakeshift.operators.sizing import cores_if_small
 from lakeshift.sources.task_files import write_line_groups
-from lakeshift.vocabulary import DEFAULT_PARTITION
 
 
 def write_text_groups(
@@ -22,7 +21,9 @@ def write_text_groups(
     """
     spark = rows.sparkSession
     keys = [*group, *order]
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    cores = cores_if_small(rows)
+    sliced = rows.repartitionByRange(cores, *keys) if cores else rows.repartitionByRange(*keys)
+    ordered = sliced.sortWithinPartitions(*keys)
     location = filesystem.qualified(spark, folder)
     if not location.startswith("file:"):
         ordered.select(*group, line).write.partitionBy(*group).text(location)
@@ -35,23 +36,10 @@ def write_text_groups(
     root = location.removeprefix("file:")
 
     def write(batches):
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        write_line_groups(root, f"part-{TaskContext.get().partitionId():05d}.txt", pairs)
+        records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
+        write_line_groups(root, group, f"part-{TaskContext.get().partitionId():05d}.txt", records)
         return iter(())
 
-    subfolder = F.concat_ws("/", *(fill("{k}={v}", k=key, v=_folder_name(key)) for key in group))
-    lines = ordered.select(subfolder.alias("folder"), line.alias("line"))
+    lines = ordered.select(*(F.col(key).cast("string") for key in group), line.alias("_line"))
     lines.mapInArrow(write, "unused boolean").write.format("noop").mode("append").save()
     filesystem.publish_text(spark, f"{location}/_SUCCESS", "")
-
-
-def _folder_name(key: str) -> Column:
-    """A value with its special characters escaped, so that Spark reads it back as a partition."""
-    text = F.col(key).cast("string")
-    special = r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]"
-
-    def escaped(char: Column) -> Column:
-        return F.when(char.rlike(special), F.format_string("%%%02X", F.ascii(char))).otherwise(char)
-
-    name = F.when(text.rlike(special), F.array_join(F.transform(F.split(text, ""), escaped), ""))
-    return F.coalesce(name, null_if_empty(text), F.lit(DEFAULT_PARTITION))

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ from lakeshift.functions.text import first_fit
 from lakeshift.history.records import ATTEMPT, RECENCY, final_records
 from lakeshift.locations.translation import as_external, translate_relative
 from lakeshift.movement.file_tables import FileTable
-from lakeshift.movement.layout import columns, row_hash, with_partition_values
+from lakeshift.movement.layout import with_partition_values
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.prefixes import join_enclosing
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.streaming.upserts import UpsertTable
 from lakeshift.vocabulary import NATIVE_KINDS, PLAIN_KINDS
-from lakeshift.workspace import materialize
+from lakeshift.workspace import concurrently, materialize
 
 _SECONDS_PER_DAY = 86_400
 
@@ -91,14 +92,14 @@ def register_partitions(
             (is_new & F.col("location").isNull(), "UNKNOWN_LOCATION"),
         )
         set_aside = arrived.select("part_id", "tbl_id", "part_name", reason.alias("reason"))
-        quarantine.upsert(set_aside.dropna(subset="reason"), batch_id)
-
         followed = arrived.where(reason.isNull() & F.col("origin").isNotNull())
         location = F.when(is_new, F.col("new_location")).otherwise(F.col("location"))
         entries = translate_relative(as_external(followed), catalog, settings).select(
             *TABLE_NAME, "part_name", "origin", location.alias("target_location")
         )
-        registry.upsert(entries, batch_id)
+        changes = {registry: entries, quarantine: set_aside.dropna(subset="reason")}
+        upserts = [partial(table.upsert, rows, batch_id) for table, rows in changes.items()]
+        concurrently(batch.sparkSession, upserts)
 
     return Stream(_in_batches(partitions, handle, folder), registry.read)
 
@@ -114,16 +115,13 @@ def _tables_by_origin(catalog: Catalog) -> DataFrame:
     return catalog.named_tables.select("tbl_id", *TABLE_NAME).join(followed, "tbl_id", "left")
 
 
-def copy_arrivals(rows: DataFrame, target: FileTable, folder: str, writers: int = 0) -> Stream:
+def copy_arrivals(rows: DataFrame, target: FileTable, folder: str) -> Stream:
     """Append arriving rows to ``target``, whose file log lets each batch count exactly once.
 
-    With ``writers``, each partition's rows of a batch are gathered into that many files. Without,
-    nothing is shuffled and each input split writes files of its own.
+    Nothing is shuffled: each input split writes its own files, so no partition is too hot.
     """
     spark = rows.sparkSession
     rows = with_partition_values(rows, target.partition_by)
-    if writers:
-        rows = rows.repartition(*columns(target.partition_by), F.pmod(row_hash(rows), F.lit(writers)))
     writer = (
         rows.writeStream.format(target.file_format)
         .partitionBy(*target.partition_by)

@@ -87,6 +87,11 @@ def concurrently(
             stopped.set()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """As :func:`materialize`, for several independent frames at once."""
+    return concurrently(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 class Output:
     """The results of one job. A result that is already there is never overwritten.
 

@@ -72,7 +72,7 @@ def test_prefix_joins_equal_brute_force(either_spark, prefix_count):
     pairs = join_enclosing(rows, "path", folders, "prefix", spread_by="id")
     assert tuples(pairs, "id", "prefix") == sorted(((i, p) for i in under for p in under[i]), key=repr)
 
-    longest = join_longest_prefix(rows, "path", folders, "prefix", spread_by="id")
+    longest = join_longest_prefix(rows, "path", folders, "prefix", key=["id"])
     best = {i: max(found, key=len, default=None) for i, found in under.items()}
     expected = ((i, p, None if p is None else len(p)) for i, p in best.items())
     assert tuples(longest, "id", "prefix", "size") == sorted(expected, key=repr)
