@@ -1,12 +1,14 @@
 """Single edits to a definition text. An edit that doesn't apply changes nothing.
 
-Each reads its input once, so edits can be nested to any depth without repeating any work.
+An edit reads its input once, so edits can be nested to any depth without repeating any work.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeshift.functions import ddl, formats
+from lakeshift.functions import ddl, formats, properties
 from lakeshift.functions import ddl_text as T
 from lakeshift.functions.text import fill
 
@@ -58,6 +60,17 @@ def drop_location(text: Column, when: Column | None = None) -> Column:
     return substitute(text, T.clause(ddl.LOCATION), "", when)
 
 
+def set_properties(
+    text: Column, values: Mapping[str, Column | str], without: Iterable[str] = ()
+) -> Column:
+    """Set some properties in place of any with their keys, and remove others.
+
+    This edit reads its input twice, so it should be the innermost one.
+    """
+    pairs = F.concat(properties.of(values), properties.listed(text, without))
+    return F.concat(ddl.head(text), properties.as_clause(properties.first_of_each_key(pairs)))
+
+
 def has_artificial_buckets(buckets: Column, threshold: int) -> Column:
     """Old warehouses forced buckets on transactional tables; so few of them were never meant."""
     return buckets.between(1, threshold)

@@ -12,7 +12,8 @@ from lakeshift.functions import partitions, paths
 from lakeshift.functions.text import fill, first_fit, holds
 from lakeshift.inventory.selection import select_tables
 from lakeshift.inventory.storage import folder_totals
-from lakeshift.locations.translation import as_external, translate_relative
+from lakeshift.locations.translation import as_external, translate_aligned, translate_relative
+from lakeshift.locations.warehouses import with_homes
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.numbering import number_rows
 from lakeshift.operators.prefixes import join_enclosing
@@ -29,7 +30,7 @@ def _selected(catalog: Catalog, settings: Settings) -> DataFrame:
     selection = settings.selection
     tables = select_tables(catalog.narrowed(selection.databases), selection)
     chosen = tables.where(F.col("skip_reason").isNull())
-    return as_external(chosen.select("tbl_id", *TABLE_NAME, "location"))
+    return as_external(chosen.select("tbl_id", "db_id", *TABLE_NAME, "location"))
 
 
 def moving_folders(catalog: Catalog, settings: Settings) -> DataFrame:
@@ -172,6 +173,14 @@ def exact_moves(tables: DataFrame, moved_partitions: DataFrame) -> DataFrame:
     return moves.where(F.col("source_dir") != F.col("final_dir")).distinct()
 
 
+def aligned_moves(catalog: Catalog, settings: Settings) -> DataFrame:
+    """:func:`exact_moves` for the selected tables, as external tables in their database's home."""
+    tables = translate_aligned(with_homes(_selected(catalog, settings), catalog, settings), catalog, settings)
+    facts = ["tbl_id", *TABLE_NAME, "table_type", "location", "home"]
+    tables = materialize(tables.select(*facts, F.col("new_location").alias("target_location")))
+    return exact_moves(tables, translate_aligned(catalog.partitions_of(tables), catalog, settings))
+
+
 def find_collisions(folders: DataFrame) -> DataFrame:
     """New locations that would receive the data of more than one folder."""
     return (

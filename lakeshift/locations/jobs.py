@@ -241,6 +241,17 @@ def copy_plan_two_hop(
     return plan.select(*moves.columns, "job_no", "job_sources")
 
 
+def copy_plan_aligned(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT, output_dir: str | None = None
+) -> DataFrame:
+    """The folder copies, renames included, that bring plain tables to their aligned locations.
+
+    Writes ``copy_plan``, in the form that :mod:`lakeshift.movement.file_copy` carries out.
+    """
+    moves = copy_plans.aligned_moves(Catalog.from_parquet(spark, data_dir), settings)
+    return Output(spark, "copy_plan_aligned", output_dir).table("copy_plan", moves)
+
+
 def copy_plan_volumes(
     spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT
 ) -> DataFrame:

@@ -21,10 +21,11 @@ from lakeshift.plans.plan import Plan, is_ready
 from lakeshift.plans.reports import write_plan
 from lakeshift.plans.run import plan_migration, run_migration
 from lakeshift.settings import Selection, Settings, StorageMethod, Strategy
+from lakeshift.sources import snapshots
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.sources.scripts import seq_without_gaps, write_scripts
 from lakeshift.vocabulary import NATIVE_KINDS, Action, Kind
-from lakeshift.workspace import Output, concurrently
+from lakeshift.workspace import Output, concurrently, materialize
 
 
 def _for_native_tables(strategy: Strategy, **options) -> Settings:
@@ -92,14 +93,28 @@ def schema_only_migration(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Recreate a legacy cluster's tables and partitions on the target, without moving data."""
-    return _dry_run(spark, data_dir, settings, output_dir).tables.select(
-        *TABLE_NAME,
-        "action",
-        "phase",
-        "target_location",
-        "sets_purge",
-        _if_ready(F.col("partition_count")).alias("partitions_added"),
-    )
+    return _schema_only_outcome(_dry_run(spark, data_dir, settings, output_dir))
+
+
+def _schema_only_outcome(plan: Plan) -> DataFrame:
+    added = _if_ready(F.col("partition_count")).alias("partitions_added")
+    return plan.tables.select(*TABLE_NAME, "action", "phase", "target_location", "sets_purge", added)
+
+
+def snapshot_replay(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = SCHEMA_ONLY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rehearse a schema-only migration offline, from each database's latest saved snapshot."""
+    catalog = Catalog.from_parquet(spark, data_dir)
+    documents = snapshots.parse_documents(catalog.raw("saved_snapshots")).drop("doc_text")
+    entries = snapshots.latest_per_database(materialize(snapshots.flatten(documents)))
+    plan = plan_migration(catalog.replacing(**snapshots.as_metastore(entries)), settings)
+    write_plan(plan, Output(spark, "snapshot_replay", output_dir))
+    return _schema_only_outcome(plan)
 
 
 def schema_only_sync(

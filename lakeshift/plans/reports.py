@@ -2,17 +2,20 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.messages import explain
 from lakeshift.plans.plan import Plan
+from lakeshift.settings import ONE_CLUSTER, Settings
 from lakeshift.sources.catalog import TABLE_NAME
+from lakeshift.sources.schemas import as_declared
 from lakeshift.sources.scripts import write_scripts
-from lakeshift.vocabulary import Action, Phase
+from lakeshift.vocabulary import LEFT, RIGHT, Action, Phase
 from lakeshift.workspace import Output, concurrently
 
 _DETAILS = ("route", "target_location", "partition_count", "file_count", "data_size")
+_FINDING_TYPE = "struct<env: string, severity: string, message: string>"
 
 
 def table_report(tables: DataFrame) -> DataFrame:
@@ -42,6 +45,33 @@ def database_report(tables: DataFrame) -> DataFrame:
     )
 
 
+def progress_records(report: DataFrame, settings: Settings) -> DataFrame:
+    """A table report as rows of the progress log, which :mod:`lakeshift.history` reads."""
+    run = F.lit(settings.run_marker)
+    env = LEFT if settings.strategy in ONE_CLUSTER else RIGHT
+
+    def finding(severity: str, message: Column) -> Column:
+        return F.struct(F.lit(env), F.lit(severity), message).cast(_FINDING_TYPE)
+
+    issues = F.transform("issues", lambda code: finding("ISSUE", explain(code)))
+    error = F.when(F.col("phase") == Phase.ERROR, finding("ERROR", F.col("message")))
+    statistics = ["file_format", "file_count", "data_size", "partition_count"]
+    known = (F.col(name) if name in report.columns else F.lit(None) for name in statistics)
+    records = report.withColumns(
+        {
+            "record_id": F.xxhash64(run, *TABLE_NAME),
+            "run_id": F.xxhash64(run),
+            "recorded_at": F.lit(f"{settings.run_time}Z").cast("timestamp"),
+            "strategy": F.lit(settings.strategy),
+            "phase_state": F.coalesce("phase", F.lit(Phase.INIT)),
+            "remove_reason": F.when(F.col("action") == Action.SKIP, F.col("reason")),
+            "tbl_stats": F.struct(*known),
+            "issues": F.array_compact(F.array_append(issues, error)),
+        }
+    )
+    return as_declared(records, "run_records")
+
+
 def write_plan(plan: Plan, output: Output, *further: Callable[[], object]) -> None:
     """Write ``scripts``, the reports ``tables``, ``skipped`` and ``refused``, and any ``copy_plan``.
 

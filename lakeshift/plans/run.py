@@ -13,7 +13,7 @@ from lakeshift.plans.execution import Connect, execute_statements
 from lakeshift.plans.in_place import plan_acid_in_place, plan_iceberg_conversion
 from lakeshift.plans.merging import METADATA_ONLY, write_merged_catalog
 from lakeshift.plans.plan import Plan, is_ready
-from lakeshift.plans.reports import database_report, table_report, write_plan
+from lakeshift.plans.reports import database_report, progress_records, table_report, write_plan
 from lakeshift.plans.row_moves import plan_row_moves
 from lakeshift.plans.schema_only import plan_schema_only
 from lakeshift.plans.shared_storage import plan_convert_linked, plan_shared_storage
@@ -105,20 +105,27 @@ def run_migration(
     # The plan is on record before anything is changed.
     write_plan(plan, output)
 
-    tables = plan.tables
+    report = table_report(plan.tables)
     if settings.execute:
-        if connect is None:
-            write_merged_catalog(catalog.flipped() if settings.flip else catalog, plan, settings, output)
-        else:
-            clean_up = not settings.keep_working_tables
-            failures = execute_statements(plan.statements, connect, settings.connections, clean_up)
-            tables = _with_failures(tables, output.table("failed_statements", failures))
-        tables = tables.withColumn("phase", F.when(is_ready(), Phase.PROCESSED).otherwise(F.col("phase")))
-        tables = output.table("results", table_report(tables))
-
-    output.table("databases", database_report(tables))
-    failed = tables.where((F.col("phase") == Phase.ERROR) & (F.col("reason") != "UP_TO_DATE"))
-    return RunResult(table_report(tables), output.folder, failed.count())
+        report = output.table("results", table_report(_execute(catalog, plan, settings, output, connect)))
+    summaries = {"databases": database_report(report), "run_records.parquet": progress_records(report, settings)}
+    output.tables(**summaries)
+    failed = report.where((F.col("phase") == Phase.ERROR) & (F.col("reason") != "UP_TO_DATE"))
+    return RunResult(report, output.folder, failed.count())
+
+
+def _execute(
+    catalog: Catalog, plan: Plan, settings: Settings, output: Output, connect: Connect | None
+) -> DataFrame:
+    """Apply the plan, and return its tables with the phase in which each has ended."""
+    tables = plan.tables
+    if connect is None:
+        write_merged_catalog(catalog, plan, settings, output)
+    else:
+        clean_up = not settings.keep_working_tables
+        failures = execute_statements(plan.statements, connect, settings.connections, clean_up)
+        tables = _with_failures(tables, output.table("failed_statements", failures))
+    return tables.withColumn("phase", F.when(is_ready(), Phase.PROCESSED).otherwise(F.col("phase")))
 
 
 def _with_failures(tables: DataFrame, failures: DataFrame) -> DataFrame:

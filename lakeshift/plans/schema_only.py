@@ -134,7 +134,10 @@ def _partitions_to_add(ready: DataFrame, catalog: Catalog, settings: Settings) -
     owners = ready.where(F.col("kind").isin(*PLAIN_KINDS)).select(*facts, kept_twin)
     partitions = catalog.partitions_of(as_external(owners))
     if settings.sync or settings.create_if_not_exists:
-        present = catalog.partition_names.select(F.col("tbl_id").alias("twin_id"), "part_name")
-        partitions = partitions.join(present, ["twin_id", "part_name"], "left_anti")
+        present = catalog.partition_names.select("tbl_id", "part_name").toDF("holder", "held")
+        # Tables without a twin are keyed by their own id, or they would all share a null key.
+        same_table = (F.coalesce("twin_id", "tbl_id") == F.col("holder")) & P.has_twin()
+        is_there = same_table & (F.col("part_name") == F.col("held"))
+        partitions = partitions.join(present, is_there, "left_anti")
     placed = translate(partitions, catalog, settings)
     return placed.select(*facts, "table_location", "part_name", "new_location")

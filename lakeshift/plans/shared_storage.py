@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from lakeshift.definitions.rewriting import define_targets, flag, repaired
-from lakeshift.functions import ddl, edits, properties, statements
+from lakeshift.functions import edits, properties, statements
 from lakeshift.functions.text import first_fit, holds, notes
 from lakeshift.inventory.selection import select_tables
 from lakeshift.locations.translation import place_tables
@@ -98,9 +98,8 @@ def plan_convert_linked(catalog: Catalog, settings: Settings) -> P.Plan:
         tables, settings, external=F.lit(True), owns_data=owns_data, location=new_location, sealed=True
     )
 
-    purge = properties.of({Prop.PURGE: flag(owns_data)})
-    pairs = properties.first_of_each_key(F.concat(purge, properties.listed(twin_ddl)))
-    altered = F.concat(edits.move_to(ddl.head(twin_ddl), new_location), properties.as_clause(pairs))
+    purge = {Prop.PURGE: flag(owns_data)}
+    altered = edits.move_to(edits.set_properties(twin_ddl, purge), new_location)
     tables = P.record(
         tables,
         "was_linked",
@@ -119,6 +118,6 @@ def plan_convert_linked(catalog: Catalog, settings: Settings) -> P.Plan:
         _discovery_step(),
         Step("SET_LOCATION", RIGHT, statements.set_location(name, new_location), alters),
         # Only now, when the table no longer points at the source's files, may it own any.
-        Step("SET_PURGE", RIGHT, statements.set_properties(name, purge), alters),
+        Step("SET_PURGE", RIGHT, statements.set_properties(name, properties.of(purge)), alters),
     ]
     return P.Plan(tables, statements_for(tables.where(P.is_ready()), steps))

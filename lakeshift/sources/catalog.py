@@ -93,6 +93,11 @@ class Catalog:
             return self
         return self.replacing(meta_dbs=self.databases().where(F.col("db_name").isin(*databases)))
 
+    def restricted_to(self, names: DataFrame) -> "Catalog":
+        """Only the tables, on both sides, whose db_name and tbl_name are listed."""
+        listed = self.named_tables.join(names, TABLE_NAME, "left_semi")
+        return self.replacing(meta_tbls=listed.select(self.raw("meta_tbls").columns))
+
     def flipped(self) -> "Catalog":
         """The same catalog with its sides swapped."""
         other_side = F.when(F.col("env") == LEFT, RIGHT).otherwise(LEFT)

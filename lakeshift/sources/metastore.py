@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators.joins import lookup
 from lakeshift.sources.catalog import Catalog
-from lakeshift.sources.schemas import SCHEMAS
+from lakeshift.sources.definition_dump import assemble_definitions, read_dump
+from lakeshift.sources.schemas import as_declared
 from lakeshift.vocabulary import LEFT, NOT_SET
+from lakeshift.workspace import materialize_all
 
 
 def table_locations(catalog: Catalog) -> DataFrame:
@@ -91,15 +94,26 @@ class JdbcMetastore:
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    #: The folder with the cluster's definitions; see :mod:`lakeshift.sources.definition_dump`.
+    definition_dump: str | None = None
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """One of the four metastore tables, read in ranges of its key.
+        """One of the four metastore tables. Columns that the database lacks are null.
 
-        Columns that the database lacks are null; definitions come from a dump. Ids become even on
-        LEFT and odd on RIGHT, so that the two sides' tables can be united.
+        Ids become even on LEFT and odd on RIGHT, so that the two sides' tables can be united.
         """
         table, columns = HIVE_METASTORE[name]
-        key = next(iter(columns.values()))
+        stored = self._read_in_ranges(spark, table, key=next(iter(columns.values())))
+        known = {ours: theirs for ours, theirs in columns.items() if theirs in stored.columns}
+        rows = stored.select(*known.values(), F.lit(self.env)).toDF(*known, "env")
+        if name == "meta_tbls" and self.definition_dump:
+            definitions = assemble_definitions(read_dump(spark, self.definition_dump))
+            rows = rows.join(definitions, "tbl_id", "left")
+        parity = 0 if self.env == LEFT else 1
+        ids = {column: F.col(column) * 2 + parity for column in known if column.endswith("_id")}
+        return as_declared(rows.withColumns(ids), name)
+
+    def _read_in_ranges(self, spark: SparkSession, table: str, key: str) -> DataFrame:
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         quoted_table, quoted_key = (f"{quote}{text}{quote}" for text in (table, key))
 
@@ -109,18 +123,21 @@ class JdbcMetastore:
 
         bounds = f"SELECT MIN({quoted_key}) AS lo, MAX({quoted_key}) AS hi FROM {quoted_table}"
         low, high = load(query=bounds).first()
-        rows = load(
+        return load(
             dbtable=quoted_table,
             partitionColumn=key,
             lowerBound=int(low or 0),
             upperBound=int(high or 0) + 1,
             numPartitions=self.connections,
         )
-        values = {ours: F.col(theirs) for ours, theirs in columns.items() if theirs in rows.columns}
-        parity = 0 if self.env == LEFT else 1
-        values |= {c: value * 2 + parity for c, value in values.items() if c.endswith("_id")}
-        values["env"] = F.lit(self.env)
-        schema = spark.createDataFrame([], SCHEMAS[name]).schema
-        return rows.select(
-            *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
-        )
+
+
+def read_metastores(spark: SparkSession, *sides: JdbcMetastore) -> dict[str, DataFrame]:
+    """The clusters' metastore tables, for :meth:`Catalog.replacing`.
+
+    Each is read once and written down, so jobs neither load the database again nor see it change.
+    """
+    united = (
+        reduce(DataFrame.union, (side.read(spark, name) for side in sides)) for name in HIVE_METASTORE
+    )
+    return dict(zip(HIVE_METASTORE, materialize_all(*united)))

@@ -2,7 +2,9 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 SCHEMAS = {
     "meta_dbs": """
@@ -31,6 +33,16 @@ SCHEMAS = {
 }
 
 
+def as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with exactly the columns of an input table; those that they lack are null."""
+
+    def declared(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(declared, StructType.fromDDL(SCHEMAS[name])))
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

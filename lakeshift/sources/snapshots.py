@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshift.functions import ddl, ddl_text
 from lakeshift.functions.text import fill, holds, trimmed
+from lakeshift.operators.joins import lookup
 from lakeshift.sources.catalog import Catalog
+from lakeshift.sources.catalog_changes import with_new_ids
+from lakeshift.sources.schemas import as_declared
 from lakeshift.vocabulary import NOT_SET
+from lakeshift.workspace import materialize_all
 
 DOCUMENT_SCHEMA = """databases map<string, struct<
     tables: map<string, struct<
@@ -114,3 +119,33 @@ def write_snapshot(catalog: Catalog, folder: str, partitions_per_document: int =
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The flattened entries of a written snapshot. A table may have several; one of them exists."""
     return flatten(spark.read.schema(DOCUMENT_SCHEMA).option("mode", "FAILFAST").json(folder))
+
+
+def latest_per_database(entries: DataFrame) -> DataFrame:
+    """Each database's entries from the last snapshot that has any. Snapshots are never mixed."""
+    newest = F.max_by("snapshot_id", F.struct("saved_at", "snapshot_id")).alias("snapshot_id")
+    chosen = entries.groupBy("db_name").agg(newest)
+    return lookup(entries, chosen, chosen.columns, spread_by="tbl_name", how="left_semi")
+
+
+def as_metastore(entries: DataFrame) -> dict[str, DataFrame]:
+    """The four metastore tables that flattened entries describe, for :meth:`Catalog.replacing`."""
+    new_id = F.col("new_id")
+    # Ids are shared with the storage descriptors: even ones are tables', odd ones partitions'.
+    tables = with_new_ids(entries.where("table_exists").select(*ENTRY_KEY, "owner_name", "ddl_lines"))
+    tables = tables.withColumns({"tbl_id": new_id * 2, "sd_id": new_id * 2})
+    databases = tables.groupBy("env", "db_name").agg(F.min("tbl_id").alias("db_id"))
+    owners = tables.select(*ENTRY_KEY, "tbl_id")
+    partitions = with_new_ids(lookup(entry_partitions(entries), owners, ENTRY_KEY, spread_by="part_name"))
+    partitions = partitions.withColumns({"part_id": new_id * 2 + 1, "sd_id": new_id * 2 + 1})
+
+    table_location = ddl.location(ddl_text.from_lines(F.col("ddl_lines")))
+    descriptors = tables.select("sd_id", table_location).union(partitions.select("sd_id", "location"))
+    described = {
+        "meta_dbs": databases,
+        "meta_tbls": lookup(tables, databases, ["env", "db_name"], spread_by="tbl_id"),
+        "meta_partitions": partitions,
+        "meta_sds": descriptors.toDF("sd_id", "location_uri"),
+    }
+    stored = materialize_all(*(as_declared(rows, name) for name, rows in described.items()))
+    return dict(zip(described, stored))

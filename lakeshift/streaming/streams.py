@@ -24,6 +24,16 @@ from lakeshift.workspace import concurrently, materialize
 
 _SECONDS_PER_DAY = 86_400
 
+# Schemas of the tables that the streams keep.
+_ATTEMPTS = """run_id bigint, db_name string, tbl_name string, recorded_at timestamp,
+    record_id bigint, phase_state string"""
+_REGISTRY = """db_name string, tbl_name string, part_name string, origin string,
+    target_location string"""
+_QUARANTINE = "part_id bigint, tbl_id bigint, part_name string, reason string"
+_DAILY_TOTALS = """db_name string, tbl_name string, write_day date, file_count bigint,
+    data_size bigint, last_write timestamp"""
+_FILE_NAMES = "dir_path string, file_name string"
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -41,6 +51,11 @@ def _in_batches(rows: DataFrame, handle: Callable, folder: str) -> DataStreamWri
     return rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
 
 
+def _upsert_all(changes: dict[UpsertTable, DataFrame], batch_id: int) -> None:
+    spark = next(iter(changes.values())).sparkSession
+    concurrently(spark, [partial(table.upsert, rows, batch_id) for table, rows in changes.items()])
+
+
 def follow_attempts(records: DataFrame, folder: str) -> Stream:
     """Keep each attempt's final record so far in the table ``attempts``.
 
@@ -50,8 +65,7 @@ def follow_attempts(records: DataFrame, folder: str) -> Stream:
     attempts = UpsertTable(
         records.sparkSession,
         f"{folder}/attempts",
-        """run_id bigint, db_name string, tbl_name string, recorded_at timestamp, record_id bigint,
-        phase_state string""",
+        _ATTEMPTS,
         merge=lambda rows: final_records(rows, "phase_state"),
     )
     changes = records.select(*ATTEMPT, *RECENCY, "phase_state")
@@ -60,8 +74,7 @@ def follow_attempts(records: DataFrame, folder: str) -> Stream:
 
 def quarantined_partitions(catalog: Catalog, folder: str) -> UpsertTable:
     """The partitions that :func:`register_partitions` set aside: NO_TABLE or UNKNOWN_LOCATION."""
-    schema = "part_id bigint, tbl_id bigint, part_name string, reason string"
-    return UpsertTable(catalog.spark, f"{folder}/quarantine", schema, lambda rows: rows.distinct())
+    return UpsertTable(catalog.spark, f"{folder}/quarantine", _QUARANTINE, DataFrame.distinct)
 
 
 def register_partitions(
@@ -78,8 +91,7 @@ def register_partitions(
         best = rows.groupBy(*TABLE_NAME, "part_name").agg(F.max(rank).alias("best"))
         return best.select(*TABLE_NAME, "part_name", "best.origin", "best.target_location")
 
-    schema = "db_name string, tbl_name string, part_name string, origin string, target_location string"
-    registry = UpsertTable(catalog.spark, f"{folder}/registry", schema, existing_first)
+    registry = UpsertTable(catalog.spark, f"{folder}/registry", _REGISTRY, existing_first)
     quarantine = quarantined_partitions(catalog, folder)
     tables = materialize(_tables_by_origin(catalog))
 
@@ -97,9 +109,7 @@ def register_partitions(
         entries = translate_relative(as_external(followed), catalog, settings).select(
             *TABLE_NAME, "part_name", "origin", location.alias("target_location")
         )
-        changes = {registry: entries, quarantine: set_aside.dropna(subset="reason")}
-        upserts = [partial(table.upsert, rows, batch_id) for table, rows in changes.items()]
-        concurrently(batch.sparkSession, upserts)
+        _upsert_all({registry: entries, quarantine: set_aside.dropna(subset="reason")}, batch_id)
 
     return Stream(_in_batches(partitions, handle, folder), registry.read)
 
@@ -133,33 +143,32 @@ def copy_arrivals(rows: DataFrame, target: FileTable, folder: str) -> Stream:
 def count_late_writes(files: DataFrame, catalog: Catalog, freeze: datetime, folder: str) -> Stream:
     """Keep ``daily_totals`` of the files that source tables got from the freeze on.
 
-    To count a file only once, the stream remembers those since the freeze, and no others.
+    A file may be listed again at any later time, so ``counted_files`` remembers those since the
+    freeze. That is a written table rather than stream state, which would grow in executor memory.
     """
-    day = [*TABLE_NAME, "write_day"]
+    spark, name = catalog.spark, ["dir_path", "file_name"]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*day).agg(
+        return rows.groupBy(*TABLE_NAME, "write_day").agg(
             F.sum("file_count").alias("file_count"),
             F.sum("data_size").alias("data_size"),
             F.max("last_write").alias("last_write"),
         )
 
-    schema = """db_name string, tbl_name string, write_day date, file_count bigint,
-        data_size bigint, last_write timestamp"""
-    totals = UpsertTable(catalog.spark, f"{folder}/daily_totals", schema, add_up)
+    totals = UpsertTable(spark, f"{folder}/daily_totals", _DAILY_TOTALS, add_up)
+    counted = UpsertTable(spark, f"{folder}/counted_files", _FILE_NAMES, lambda rows: rows)
     tables = materialize(catalog.candidates().select(*TABLE_NAME, "location"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / _SECONDS_PER_DAY).cast("int"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = F.floor(F.unix_seconds("modified_at") / _SECONDS_PER_DAY).cast("int")
-        folders = batch.groupBy("dir_path", F.date_from_unix_date(days).alias("write_day")).agg(
+        new = materialize(batch.distinct().join(counted.read(before=batch_id), name, "left_anti"))
+        folders = new.groupBy("dir_path", utc_day.alias("write_day")).agg(
             F.count("*").alias("file_count"),
             F.sum("size_bytes").alias("data_size"),
             F.max("modified_at").alias("last_write"),
         )
-        # A batch that comes out of a state store must be computed exactly once, and in full.
-        folders = materialize(folders)
         inside = join_enclosing(folders, "dir_path", tables, "location", spread_by="dir_path")
-        totals.upsert(inside.drop("dir_path", "location"), batch_id)
+        _upsert_all({totals: inside.drop("dir_path", "location"), counted: new.select(name)}, batch_id)
 
     late = files.where(F.col("modified_at") >= F.lit(freeze)).drop("crc")
-    return Stream(_in_batches(late.dropDuplicates(["dir_path", "file_name"]), handle, folder), totals.read)
+    return Stream(_in_batches(late, handle, folder), totals.read)

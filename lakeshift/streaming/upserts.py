@@ -37,6 +37,7 @@ class UpsertTable:
         self._merge, self._fold_every = merge, fold_every
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge a batch's changes in, in place of any that the same batch has left before."""
         earlier = self._current_versions(before=batch_id)
         folds = len(earlier) >= self._fold_every
         rows = self._stored(earlier).unionByName(changes) if folds else changes
@@ -45,8 +46,9 @@ class UpsertTable:
         self._merge(rows).write.parquet(path)
         filesystem.publish_text(self._spark, f"{self._folder}/_commits/{path.rpartition('/')[2]}", "")
 
-    def read(self) -> DataFrame:
-        versions = self._current_versions()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch."""
+        versions = self._current_versions(before)
         return self._merge(self._stored(versions)) if len(versions) > 1 else self._stored(versions)
 
     def _stored(self, versions: list[_Version]) -> DataFrame:

@@ -2,19 +2,22 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 
 from lakeshift import cli
 from lakeshift.errors import InvalidSettings
+from lakeshift.history.records import issue_summary, worklist
 from lakeshift.plans import jobs
 from lakeshift.plans.run import plan_migration, run_migration
+from lakeshift.sources import snapshots
 from lakeshift.sources.catalog import METASTORE_TABLES, Catalog
 from lakeshift.sources.schemas import read_table
 from lakeshift.vocabulary import LEFT, RIGHT
 from tests.awkward import awkward_warehouse
-from tests.building import Warehouse, tuples
+from tests.building import NOON, Warehouse, definition, tuples
 from tests.comparing import assert_same_rows
 
 
@@ -112,6 +115,48 @@ def test_a_failing_database_stops_its_tables(spark, tmp_path):
     assert "bad" not in log.read_text() and log.read_text().count("ADD IF NOT EXISTS") == 2
 
 
+def test_a_failed_run_can_be_resumed_from_its_own_records(spark, tmp_path):
+    warehouse = Warehouse()
+    for name in ("bad", "good"):
+        warehouse.table(name)
+    catalog = warehouse.catalog(spark, tmp_path)
+    settings = replace(jobs.TO_ICEBERG, execute=True, connections=1)
+    run_migration(catalog, settings, f"{tmp_path}/o", recording(f"{tmp_path}/log", "bad"))
+
+    records = read_table(spark, f"{tmp_path}/o", "run_records")
+    assert tuples(issue_summary(records), "error_count") == [(1,)]
+    left = worklist(catalog.candidates(), records).where("next_action != 'DONE'")
+    assert tuples(plan_migration(catalog.restricted_to(left), settings).tables, "tbl_name") == [("bad",)]
+
+
+def test_a_saved_catalog_gives_the_same_plan_offline(spark, tmp_path):
+    catalog = awkward_warehouse(7).catalog(spark, tmp_path)
+    snapshots.write_snapshot(catalog, f"{tmp_path}/snapshot", partitions_per_document=50)
+    entries = snapshots.read_snapshot(spark, f"{tmp_path}/snapshot")
+    offline = catalog.replacing(**snapshots.as_metastore(entries))
+    found, expected = (
+        plan_migration(source, jobs.DUMP).statements.dropna(subset="tbl_name") for source in (offline, catalog)
+    )
+    assert_same_rows(found, expected)
+
+
+def test_a_replay_takes_each_databases_latest_whole_snapshot(spark, tmp_path):
+    def document(database: str, table: str, on_target: bool = False) -> str:
+        source = {"exists": True, "definition": definition(table, "/t"), "partitions": {"dt=1": "/p"}}
+        sides = {"environments": {LEFT: source, RIGHT: source | {"exists": on_target}}}
+        return json.dumps({"databases": {database: {"tables": {table: sides}}}})
+
+    warehouse = Warehouse()
+    # The last document is deliberately cut off.
+    texts = [document("a", "old"), document("b", "t", True), document("a", "new"), document("a", "x")[:-1]]
+    for day, text in enumerate(texts):
+        warehouse.add("saved_snapshots", snapshot_id=-day, saved_at=NOON + timedelta(day), doc_text=text)
+    assert tuples(jobs.snapshot_replay(spark, warehouse.write(tmp_path))) == [
+        ("a", "new", "CREATE", "CALCULATED_SQL", "hdfs://newlake/t", False, 1),
+        ("b", "t", "LEAVE", "ERROR", None, None, None),
+    ]
+
+
 def test_rows_cannot_be_moved_without_connections(spark):
     with pytest.raises(InvalidSettings, match="needs connections"):
         run_migration(Catalog.from_parquet(spark, "/nowhere"), replace(jobs.HYBRID, execute=True))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.sources import jobs, metastore, snapshots
-from lakeshift.sources.catalog import METASTORE_TABLES, Catalog
+from lakeshift.sources.catalog import Catalog
 from lakeshift.sources.definition_dump import assemble_definitions, read_dump
 from lakeshift.sources.listing import list_files
 from lakeshift.sources.text_groups import write_text_groups
@@ -50,13 +50,15 @@ def test_a_metastore_database_is_read_over_jdbc(spark, tmp_path):
         for statement in setup:
             database.createStatement().execute(statement)
 
-    left, right = (metastore.JdbcMetastore(env, url, connections=3) for env in ("LEFT", "RIGHT"))
-    catalog = Catalog(spark, lambda name: left.read(spark, name).union(right.read(spark, name)))
+    (tmp_path / "dump.json").write_text('{"tbl_id": 1, "position": 0, "line": "CREATE VIEW t"}')
+    left = metastore.JdbcMetastore("LEFT", url, connections=3, definition_dump=f"{tmp_path}/dump.json")
+    stored = metastore.read_metastores(spark, left, metastore.JdbcMetastore("RIGHT", url))
+    catalog = Catalog(spark, stored.get)
     assert tuples(metastore.partition_locations(catalog), "env", "part_name", "partition_location") == [
         (env, *partition) for env in ("LEFT", "RIGHT") for partition in (("dt=1", "/t/dt=1"), ("dt=2", None))
     ]
     assert catalog.raw("meta_tbls").select(F.unix_seconds("created_at")).first()[0] == 60
-    assert [left.read(spark, name).count() for name in METASTORE_TABLES] == [1, 1, 2, 3]
+    assert tuples(catalog.tables(), "env", "kind") == [("LEFT", "VIEW"), ("RIGHT", "OTHER")]
 
 
 def test_definitions_are_assembled_from_a_shuffled_dump(spark, tmp_path):
