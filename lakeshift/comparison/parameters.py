@@ -67,7 +67,9 @@ def merge_parameters(catalog: Catalog, settings: Settings) -> DataFrame:
         .where((F.col("env") == RIGHT) | ~stays_behind)
         .groupBy("db_name", "prop_key")
         .agg(last_on(RIGHT).alias("old_value"), last_on(LEFT).alias("carried"))
-        .select("db_name", key, change.alias("change"), old, F.coalesce(carried, old).alias("new_value"))
+        .select(
+            "db_name", key, change.alias("change"), old, F.coalesce(carried, old).alias("new_value")
+        )
     )
 
 

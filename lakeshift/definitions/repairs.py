@@ -64,7 +64,9 @@ def move_delimiters_to_serde(text: Column) -> Column:
         return fill("'{key}'={quoted},", key=key, quoted=quoted)
 
     opening = F.lit(f"\n{ddl.SERDE}\n'{TEXT_SERDE}'$1")
-    lines = F.concat_ws("\n", opening, delimiter("FIELDS", "field.delim"), delimiter("LINES", "line.delim"))
+    lines = F.concat_ws(
+        "\n", opening, delimiter("FIELDS", "field.delim"), delimiter("LINES", "line.delim")
+    )
     pattern = rf"{T.line(ddl.DELIMITED)}{T.GAP}(\nWITH SERDEPROPERTIES.*)"
     return F.when(T.has(text, pattern), substitute(text, pattern, lines)).otherwise(text)
 
@@ -80,7 +82,9 @@ def quote_struct_fields(text: Column) -> Column:
         return F.when(T.has(line, "^(?=.*(?i:struct))[^ ]* [^ ]*$"), fixed).otherwise(line)
 
     columns = F.array_join(F.transform(F.split(ddl.column_lines(text), "\n"), quoted), "\n")
-    edited = substitute(text, f"({ddl.FIRST_LINE}){ddl.COLUMN_RUN}", fill("$1{c}", c=verbatim(columns)))
+    edited = substitute(
+        text, f"({ddl.FIRST_LINE}){ddl.COLUMN_RUN}", fill("$1{c}", c=verbatim(columns))
+    )
     return F.when(text.contains("<"), edited).otherwise(text)
 
 

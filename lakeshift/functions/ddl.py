@@ -86,7 +86,7 @@ def column_names(lines: Column) -> Column:
 
 
 def column_types(lines: Column) -> Column:
-    """A type ends before its comment, or else before the comma or parenthesis that ends its line."""
+    """A type ends before its comment, or else before its line's closing comma or parenthesis."""
     return T.find_all(lines, r"\n`[^`]+` (.*?)(?: COMMENT '.*|.)$")
 
 

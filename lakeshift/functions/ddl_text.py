@@ -33,7 +33,9 @@ def clause(keyword: str) -> str:
 
 def from_lines(lines: Column) -> Column:
     """The definition text of printed lines. Null lines are dropped; no lines give an empty text."""
-    safe = F.transform(lines, lambda each: F.replace(trimmed(each), F.lit("\n"), F.lit(_INNER_BREAK)))
+    safe = F.transform(
+        lines, lambda each: F.replace(trimmed(each), F.lit("\n"), F.lit(_INNER_BREAK))
+    )
     return F.concat_ws("\n", F.lit(""), safe)
 
 

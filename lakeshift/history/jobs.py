@@ -16,7 +16,9 @@ from lakeshift.workspace import Output, materialize
 TRAINING_CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
 
 
-def execution_scripts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def execution_scripts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The prepared statements in the order in which they are to be run.
 
     Writes ``scripts``, one per purpose (execute or clean up), side, database and run.
@@ -53,22 +55,32 @@ def run_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.issue_summary(read_table(spark, data_dir, "run_records"))
 
 
-def resume_worklist(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def resume_worklist(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Whether each table is done, must be cleaned up and retried, or is still to run.
 
     Writes ``worklist``, and ``next_run`` with the tables that aren't done.
     """
     tables = Catalog.from_parquet(spark, data_dir).candidates().select(TABLE_NAME)
     output = Output(spark, "resume_worklist", output_dir)
-    work = output.table("worklist", records.worklist(tables, read_table(spark, data_dir, "run_records")))
-    output.table("next_run", work.where(F.col("next_action") != "DONE").select(*TABLE_NAME, "next_action"))
+    work = output.table(
+        "worklist", records.worklist(tables, read_table(spark, data_dir, "run_records"))
+    )
+    output.table(
+        "next_run", work.where(F.col("next_action") != "DONE").select(*TABLE_NAME, "next_action")
+    )
     return work
 
 
 def copy_duration_model(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = TRAINING_CUTOFF,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Predicted and actual time of the tables after the cutoff. Writes ``model`` and ``quality``."""
+    """Predicted and actual time per table after the cutoff. Writes ``model`` and ``quality``."""
     output = Output(spark, "copy_duration_model", output_dir)
     log = read_table(spark, data_dir, "run_records")
     forecast = models.forecast_durations(log, cutoff, output.path("model"))
@@ -77,9 +89,13 @@ def copy_duration_model(
 
 
 def failure_risk_model(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = TRAINING_CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = TRAINING_CUTOFF,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Estimated risk and outcome of the tables after the cutoff. Writes ``model`` and ``quality``."""
+    """Estimated risk and outcome per table after the cutoff. Writes ``model`` and ``quality``."""
     output = Output(spark, "failure_risk_model", output_dir)
     log = read_table(spark, data_dir, "run_records")
     forecast = models.forecast_failures(log, cutoff, output.path("model"))

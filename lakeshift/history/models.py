@@ -37,7 +37,7 @@ class Forecast:
 
 
 def _slot(value: Column, known: list[str]) -> Column:
-    """A category's place among its indicators. Unknown values share the spare ones by their hash."""
+    """A category's place among its indicators. Unknown values share the spare ones by hash."""
     position = F.array_position(F.lit(known), value).cast("int")
     spare = F.pmod(F.hash(value), F.lit(_SPARE_SLOTS)) + len(known)
     return F.when(position > 0, position - 1).otherwise(spare)
@@ -71,11 +71,17 @@ def features() -> Column:
 
 def _split(records: DataFrame, usable: Column, label: Column, cutoff: datetime):
     """The usable final records before the cutoff, and those from it on."""
-    finals = final_records(records, "phase_state", "strategy", "tbl_stats", "stage_ms").where(usable)
+    finals = final_records(
+        records, "phase_state", "strategy", "tbl_stats", "stage_ms"
+    ).where(usable)
     is_past = F.col("recorded_at") < F.lit(cutoff)
     examples = materialize(
         finals.select(
-            "record_id", "recorded_at", "stage_ms", label.alias("label"), features().alias("features")
+            "record_id",
+            "recorded_at",
+            "stage_ms",
+            label.alias("label"),
+            features().alias("features"),
         )
     )
     return examples.where(is_past), examples.where(~is_past)
@@ -134,7 +140,9 @@ def forecast_failures(records: DataFrame, cutoff: datetime, model_dir: str) -> F
     area = BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(scored)
     has_both_outcomes = F.min("label") < F.max("label")
     return Forecast(
-        scored.select("record_id", (F.col("label") > 0).alias("failed"), F.col("prediction").alias("risk")),
+        scored.select(
+            "record_id", (F.col("label") > 0).alias("failed"), F.col("prediction").alias("risk")
+        ),
         scored.agg(
             F.lit(count).alias("training_records"),
             F.count("*").alias("scored_records"),

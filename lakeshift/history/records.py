@@ -73,7 +73,10 @@ def issue_summary(records: DataFrame) -> DataFrame:
     counts = (
         listed.where(severity.isin("ISSUE", "ERROR") & ~is_blank(message))
         .groupingSets([[*group, "tbl_name"], [*group, "message"]], *group, "tbl_name", "message")
-        .agg(F.count_if(severity == "ISSUE").alias("issues"), F.count_if(severity == "ERROR").alias("errors"))
+        .agg(
+            F.count_if(severity == "ISSUE").alias("issues"),
+            F.count_if(severity == "ERROR").alias("errors"),
+        )
     )
     by_table, issues, errors = message.isNull(), F.col("issues"), F.col("errors")
     rank = F.struct((-issues - errors).alias("rarity"), message)

@@ -26,7 +26,9 @@ def names_read(text: Column) -> Column:
 
 def _source_tables(catalog: Catalog) -> DataFrame:
     reads = F.when(F.col("kind") == Kind.VIEW, names_read(F.col("ddl"))).alias("reads")
-    return materialize(catalog.tables(LEFT).select("tbl_id", *TABLE_NAME, "kind", "location", reads))
+    return materialize(
+        catalog.tables(LEFT).select("tbl_id", *TABLE_NAME, "kind", "location", reads)
+    )
 
 
 def _resolved_reads(tables: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def file_size_quantiles(catalog: Catalog, accuracy: int = 1000) -> DataFrame:
 
 
 def census(files: DataFrame) -> DataFrame:
-    """Estimated folders, files and distinct contents per namespace, in one pass over the listing."""
+    """Estimated folders, files and distinct contents per namespace, in a single pass."""
 
     def distinct(value: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))

@@ -1 +1 @@
-"""Where every table and partition lives afterwards, and which folders are copied to get it there."""
+"""Where every table and partition lives afterwards, and the folder copies that get it there."""

@@ -87,7 +87,9 @@ def with_jobs(plan: DataFrame, per: Sequence[str] = ("db_name",)) -> DataFrame:
     """Add ``job_no``, counted in target order within ``per``, and the job's ``job_sources``."""
     job = [*per, "target_dir"]
     jobs = plan.groupBy(*job).agg(F.count_distinct("source_dir").alias("job_sources"))
-    return lookup(plan, number_rows(jobs, per, ["target_dir"], "job_no"), job, spread_by="source_dir")
+    return lookup(
+        plan, number_rows(jobs, per, ["target_dir"], "job_no"), job, spread_by="source_dir"
+    )
 
 
 def summarize_jobs(plan: DataFrame) -> DataFrame:
@@ -118,7 +120,9 @@ def job_volumes(plan: DataFrame, files: DataFrame) -> DataFrame:
         folder_totals(files), "dir_path", folders, "source_dir", spread_by="dir_path"
     )
     sums = ["file_count", "data_size", "small_file_count"]
-    totals = [*(F.sum(name).alias(name) for name in sums), F.max("largest_file").alias("largest_file")]
+    totals = [
+        *(F.sum(name).alias(name) for name in sums), F.max("largest_file").alias("largest_file")
+    ]
     per_source = inside.groupBy("source_dir").agg(*totals)
     volumes = lookup(outermost, per_source, ["source_dir"], spread_by="db_name")
     jobs = sources.groupBy(*JOB).agg(F.count("*").alias("source_count"))
@@ -146,7 +150,9 @@ def two_hop_moves(catalog: Catalog, settings: Settings) -> DataFrame:
     staged = fill("{root}/{db_name}.db/{tbl_name}", root=staging_root(settings))
 
     def hop(env: str, source: Column, final: Column) -> Column:
-        return F.struct(F.lit(env).alias("env"), source.alias("source_dir"), final.alias("final_dir"))
+        return F.struct(
+            F.lit(env).alias("env"), source.alias("source_dir"), final.alias("final_dir")
+        )
 
     hops = F.array(hop(LEFT, F.col("location"), staged), hop(RIGHT, staged, F.col("new_location")))
     moves = translate_relative(tables, catalog, settings).select(*TABLE_NAME, F.inline(hops))
@@ -175,7 +181,9 @@ def exact_moves(tables: DataFrame, moved_partitions: DataFrame) -> DataFrame:
 
 def aligned_moves(catalog: Catalog, settings: Settings) -> DataFrame:
     """:func:`exact_moves` for the selected tables, as external tables in their database's home."""
-    tables = translate_aligned(with_homes(_selected(catalog, settings), catalog, settings), catalog, settings)
+    tables = translate_aligned(
+        with_homes(_selected(catalog, settings), catalog, settings), catalog, settings
+    )
     facts = ["tbl_id", *TABLE_NAME, "table_type", "location", "home"]
     tables = materialize(tables.select(*facts, F.col("new_location").alias("target_location")))
     return exact_moves(tables, translate_aligned(catalog.partitions_of(tables), catalog, settings))

@@ -58,7 +58,9 @@ def avro_schema_relocation(
 ) -> DataFrame:
     """Tables that keep their Avro schema in a file, and where the target needs that file."""
     url = paths.read_location(properties.value(F.col("ddl"), Prop.AVRO_SCHEMA_URL))
-    tables = Catalog.from_parquet(spark, data_dir).candidates(kinds=()).withColumn("source_url", url)
+    tables = Catalog.from_parquet(spark, data_dir).candidates(kinds=()).withColumn(
+        "source_url", url
+    )
     source = F.col("source_url")
     target = paths.replace_namespace(source, new_namespace)
     return tables.where(source.isNotNull()).select(
@@ -71,7 +73,11 @@ def avro_schema_relocation(
 
 
 def warehouse_resolution(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DIRECT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Where each source database's external and managed tables belong.
 
@@ -102,7 +108,11 @@ def source_locations(
 
 
 def location_map_build(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DIRECT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The user's location map, completed with the mappings that the warehouse plans imply.
 
@@ -129,14 +139,22 @@ def translate_locations_relative(
     """
     catalog = Catalog.from_parquet(spark, data_dir).narrowed(settings.selection.databases)
     tables = catalog.candidates().select("tbl_id", *TABLE_NAME, "table_type", "location")
-    moved = translation.translate_relative(catalog.folders_of(materialize(tables)), catalog, settings)
+    moved = translation.translate_relative(
+        catalog.folders_of(materialize(tables)), catalog, settings
+    )
     target_db = warehouses.target_database(settings).alias("target_db")
-    moved = moved.select(*TABLE_NAME, "part_name", target_db, "matched_prefix", "rule", "new_location")
+    moved = moved.select(
+        *TABLE_NAME, "part_name", target_db, "matched_prefix", "rule", "new_location"
+    )
     return Output(spark, "translate_locations_relative", output_dir).table("translations", moved)
 
 
 def translate_locations_aligned(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DIRECT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """New locations by the location map, or else below the database's warehouse folders.
 
@@ -179,7 +197,11 @@ def nonstandard_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_plan(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DIRECT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The fewest folder copies that move all tables: which source goes into which target folder.
 
@@ -191,7 +213,9 @@ def copy_plan(
     # One pass yields both results: rejected partitions keep their names, all other rows fold.
     names = (F.when(rejected, F.col(c)).alias(c) for c in ("tbl_name", "part_name", "location"))
     folded = copy_plans.fold_moves(folders)
-    folded = materialize(folded.select(*copy_plans.JOB, "source_dir", *names, "rejection").distinct())
+    folded = materialize(
+        folded.select(*copy_plans.JOB, "source_dir", *names, "rejection").distinct()
+    )
     moves = copy_plans.distinct_moves(folded)
     plan = materialize(copy_plans.with_jobs(copy_plans.settle_conflicts(moves)))
 
@@ -210,7 +234,11 @@ def copy_plan(
 
 
 def copy_jobs_consolidated(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DIRECT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Few large copy jobs over the folders that hold the tables.
 
@@ -226,7 +254,11 @@ def copy_jobs_consolidated(
 
 
 def copy_plan_two_hop(
-    spark: SparkSession, data_dir: str, *, settings: Settings = STAGED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = STAGED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Folder copies through staging storage, for clusters that can't see each other.
 
@@ -242,7 +274,11 @@ def copy_plan_two_hop(
 
 
 def copy_plan_aligned(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DIRECT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The folder copies, renames included, that bring plain tables to their aligned locations.
 

@@ -58,7 +58,7 @@ MESSAGES = {
     "BUCKETS_REMOVED": "Its few buckets count as artificial and were removed.",
     "PURGE_WITHHELD": "The source owns its data, but the new table doesn't.",
     "LOCATION_STRIPPED": "The new table takes its database's default location.",
-    "NOT_CONVERTED_TO_ICEBERG": "It keeps its storage clauses; they can't be rewritten for Iceberg.",
+    "NOT_CONVERTED_TO_ICEBERG": "Its storage clauses can't be rewritten for Iceberg, and stay.",
     "AS_PRINTED": "The definition is unchanged. What it refers to must exist on the target.",
     "STANDARD_PARTITIONS_ONLY": "Only partitions in standard folders of the table are discovered.",
     "TARGET_SHARES_FOLDER": "The table to be replaced lies in the source's folder. Check it first.",

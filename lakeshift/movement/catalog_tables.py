@@ -73,7 +73,9 @@ def create_external(
     spark: SparkSession, name: str, table: FileTable, properties: Mapping[str, str] | None = None
 ) -> None:
     """Define a table over a folder that it doesn't own. No partition is registered."""
-    clauses = [f"CREATE TABLE {name} ({table.schema.toNullable().toDDL()}) USING {table.file_format}"]
+    clauses = [
+        f"CREATE TABLE {name} ({table.schema.toNullable().toDDL()}) USING {table.file_format}"
+    ]
     if table.options:
         clauses.append(f"OPTIONS ({property_list(table.options)})")
     if table.partition_by:
@@ -105,7 +107,9 @@ def attach(spark: SparkSession, name: str, table: FileTable, partitions: DataFra
     """
     create_external(spark, name, table)
     for batch in _partition_batches(partitions):
-        clauses = (f"{_spec(row, table.partition_by)} LOCATION {literal(row.location)}" for row in batch)
+        clauses = (
+            f"{_spec(row, table.partition_by)} LOCATION {literal(row.location)}" for row in batch
+        )
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
     return spark.table(name)
 
@@ -162,7 +166,9 @@ def overwrite_partitions(rows: DataFrame, name: str, layout: Layout = Layout.BAL
         _insert(rows, name, layout, overwrite=True)
 
 
-def create_bucketed(rows: DataFrame, name: str, buckets: int, bucket_by: Sequence[str]) -> DataFrame:
+def create_bucketed(
+    rows: DataFrame, name: str, buckets: int, bucket_by: Sequence[str]
+) -> DataFrame:
     """Write a new table that declares its buckets, and return it as read back.
 
     Rows are gathered by bucket, so a task writes few files. A bucket may have many files, so a

@@ -56,7 +56,9 @@ class TextTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the table, whose folder must not exist yet."""
-        escapes = [("\\", r"\\"), (self.separator, f"\\{self.separator}"), ("\n", r"\n"), ("\r", r"\r")]
+        escapes = [
+            ("\\", r"\\"), (self.separator, f"\\{self.separator}"), ("\n", r"\n"), ("\r", r"\r")
+        ]
         fields = [
             F.coalesce(_replace_all(_as_text(value, field.dataType), *escapes), F.lit(NULL_MARKER))
             for value, field in zip(columns(self.schema.names), self.schema)
@@ -96,7 +98,7 @@ def copy_text_table(
     compression: str = "gzip",
     quarantine: str | None = None,
 ) -> TextTable:
-    """Copy a text table. Malformed records go to the folder ``quarantine``, or else stop the copy."""
+    """Copy a text table. Malformed records go to the folder ``quarantine``, or else stop it."""
     target = replace(source, location=location, compression=compression)
     if quarantine is None:
         target.create(source.read(spark))

@@ -24,7 +24,9 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 
 def require_same_columns(source: StructType, target: StructType, name: str) -> None:
     """Refuse a target with other column names or types. Order and nullability don't matter."""
-    have, want = ({f"{f.name} {f.dataType.simpleString()}" for f in side} for side in (source, target))
+    have, want = (
+        {f"{f.name} {f.dataType.simpleString()}" for f in side} for side in (source, target)
+    )
     if have != want:
         raise Refused(f"{name} lacks {sorted(have - want)} and expects {sorted(want - have)}")
 

@@ -30,7 +30,9 @@ def flat_payload(rows: DataFrame) -> DataFrame:
     )
 
 
-def totals(rows: DataFrame, keys: Sequence[Column | str], count: str, **measures: Column) -> DataFrame:
+def totals(
+    rows: DataFrame, keys: Sequence[Column | str], count: str, **measures: Column
+) -> DataFrame:
     """Per group: the number of rows under the name ``count``, and further named aggregates."""
     named = (measure.alias(name) for name, measure in measures.items())
     return rows.groupBy(*keys).agg(F.count("*").alias(count), *named)
@@ -44,7 +46,11 @@ def _stored(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, i
 
 
 def copy_two_hop(
-    spark: SparkSession, data_dir: str, *, keep_working_copy: bool = False, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keep_working_copy: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Move the payload table through ``staging`` into ``target``, and return its rows flat."""
     output = Output(spark, "copy_two_hop", output_dir)
@@ -94,7 +100,9 @@ def copy_partitions_sorted(
     folder = Output(spark, "copy_partitions_sorted", output_dir).path("target")
     target = FileTable(folder, orders.schema, ("order_year",))
     copies.copy_in_few_files(orders, target, size, file_bytes)
-    years = totals(target.read(spark), ["order_year"], "row_count", price_total=F.sum("o_totalprice"))
+    years = totals(
+        target.read(spark), ["order_year"], "row_count", price_total=F.sum("o_totalprice")
+    )
     return join_partitions(years, target.files(spark), ["order_year"])
 
 
@@ -157,13 +165,17 @@ def copy_bucketed_table(
     )
 
 
-def copy_validation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def copy_validation(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Whether each partition of the payload's copy holds exactly the source's rows.
 
     Writes ``verdicts`` and ``differing_rows``.
     """
     output = Output(spark, "copy_validation", output_dir)
-    source, target = (read_table(spark, data_dir, f"payload_{side}") for side in ("source", "target"))
+    source, target = (
+        read_table(spark, data_dir, f"payload_{side}") for side in ("source", "target")
+    )
     keys = PAYLOAD_PARTITIONS
     verdicts = output.table("verdicts", validation.compare_partitions(source, target, keys))
     rows = output.table("differing_rows", validation.differing_rows(source, target, keys, verdicts))

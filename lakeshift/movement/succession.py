@@ -103,7 +103,9 @@ def _succeed(
     tables.set_properties(spark, name, marks)
 
 
-def _require_free(spark: SparkSession, location: str, original: TableFacts | None, name: str) -> None:
+def _require_free(
+    spark: SparkSession, location: str, original: TableFacts | None, name: str
+) -> None:
     if original is None:
         raise Refused(f"there is no table {name}")
     new, old = (filesystem.qualified(spark, uri) + "/" for uri in (location, original.location))

@@ -47,12 +47,18 @@ def _signed(source: DataFrame, target: DataFrame, partition_by: Sequence[str]) -
     return with_partition_values(both, partition_by)
 
 
-def compare_partitions(source: DataFrame, target: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Each partition's source_rows, target_rows and verdict: EQUAL, DIFFERENT, MISSING, OUTDATED."""
+def compare_partitions(
+    source: DataFrame, target: DataFrame, partition_by: Sequence[str]
+) -> DataFrame:
+    """Each partition's two row counts and its verdict: EQUAL, DIFFERENT, MISSING or OUTDATED."""
     # Spark's hash skips nulls, and so confuses a null list with an empty one; JSON doesn't.
-    text = F.to_json(F.struct(*columns(source.columns)), {**EXACT_TIMES, "ignoreNullFields": "false"})
+    text = F.to_json(
+        F.struct(*columns(source.columns)), {**EXACT_TIMES, "ignoreNullFields": "false"}
+    )
     sign = F.col("_sign")
-    digests = [F.sum(F.xxhash64(F.lit(seed), "_text").cast("decimal(20,0)") * sign) for seed in (1, 2)]
+    digests = [
+        F.sum(F.xxhash64(F.lit(seed), "_text").cast("decimal(20,0)") * sign) for seed in (1, 2)
+    ]
     source_rows, target_rows = F.count_if(sign > 0), F.count_if(sign < 0)
     verdict = first_fit(
         (target_rows == 0, "MISSING"),
@@ -64,7 +70,11 @@ def compare_partitions(source: DataFrame, target: DataFrame, partition_by: Seque
         _signed(source, target, partition_by)
         .withColumn("_text", text)
         .groupBy(partition_key(partition_by).alias("_partition"))
-        .agg(source_rows.alias("source_rows"), target_rows.alias("target_rows"), verdict.alias("verdict"))
+        .agg(
+            source_rows.alias("source_rows"),
+            target_rows.alias("target_rows"),
+            verdict.alias("verdict"),
+        )
         .select("_partition.*", "source_rows", "target_rows", "verdict")
         .drop("_table")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators.sizing import is_broadcastable
 
-# The sketch that finds hot keys reports at most this many; any other key has under 0.4% of the rows.
+# At most this many hot keys are looked for; any other key has under 0.4% of the rows.
 _MAX_HOT_KEYS = 256
 
 

@@ -57,7 +57,9 @@ def join_longest_prefix(
             rows.select("*", F.explode(depths).alias("_depth"))
             .join(F.broadcast(entries), ancestor == F.col(prefix), "left")
             .where((depth == 0) | F.isnotnull("_match"))
-            .withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(depth.desc())))
+            .withColumn(
+                "_rank", F.row_number().over(Window.partitionBy(*key).orderBy(depth.desc()))
+            )
             .where("_rank = 1")
         )
     else:

@@ -44,7 +44,9 @@ def database_statements(catalog: Catalog, settings: Settings) -> DataFrame:
             continue
         new = paths.read_location(F.col(uri))
         if aligned:
-            new = paths.on_namespace(under_target_name(F.col(home), settings), settings.target_namespace)
+            new = paths.on_namespace(
+                under_target_name(F.col(home), settings), settings.target_namespace
+            )
         differs = ~paths.read_location(F.col("present")[uri]).eqNullSafe(new)
         steps.append(Step(step, env, statements.set_database_location(name, new, managed), differs))
     if settings.transfer_ownership and not settings.legacy_target:

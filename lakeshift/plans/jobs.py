@@ -46,14 +46,18 @@ BY_PACKAGE = _for_native_tables(Strategy.EXPORT_IMPORT)
 HYBRID = _for_native_tables(Strategy.HYBRID, legacy_source=True)
 RELOCATE = _for_native_tables(Strategy.STORAGE_MIGRATION, target_namespace=site.NEW_STORAGE)
 REWRITE = _for_native_tables(
-    Strategy.STORAGE_MIGRATION, target_namespace=site.NEW_STORAGE, storage_method=StorageMethod.REWRITE
+    Strategy.STORAGE_MIGRATION,
+    target_namespace=site.NEW_STORAGE,
+    storage_method=StorageMethod.REWRITE,
 )
 ARCHIVE = site.preset(
     strategy=Strategy.STORAGE_MIGRATION,
     target_namespace=site.NEW_STORAGE,
     storage_method=StorageMethod.ARCHIVE,
 )
-ACID_IN_PLACE = site.preset(strategy=Strategy.ACID_IN_PLACE, selection=Selection(kinds=(Kind.ACID,)))
+ACID_IN_PLACE = site.preset(
+    strategy=Strategy.ACID_IN_PLACE, selection=Selection(kinds=(Kind.ACID,))
+)
 TO_ICEBERG = _for_native_tables(Strategy.ICEBERG_CONVERSION)
 FULL_MOVE = _for_native_tables(
     Strategy.HYBRID,
@@ -98,7 +102,9 @@ def schema_only_migration(
 
 def _schema_only_outcome(plan: Plan) -> DataFrame:
     added = _if_ready(F.col("partition_count")).alias("partitions_added")
-    return plan.tables.select(*TABLE_NAME, "action", "phase", "target_location", "sets_purge", added)
+    return plan.tables.select(
+        *TABLE_NAME, "action", "phase", "target_location", "sets_purge", added
+    )
 
 
 def snapshot_replay(
@@ -148,7 +154,11 @@ def schema_only_sync(
 
 
 def linked_migration(
-    spark: SparkSession, data_dir: str, *, settings: Settings = LINKED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = LINKED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Let the target read the source's data in place, so it can be tried without owning any."""
     return _selected(
@@ -163,7 +173,11 @@ def linked_migration(
 
 
 def common_storage_migration(
-    spark: SparkSession, data_dir: str, *, settings: Settings = COMMON, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = COMMON,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Hand tables and the ownership of their data to a new cluster on the same storage."""
     return _selected(
@@ -204,7 +218,9 @@ def catalog_dump(
     """
     plan = plan_migration(Catalog.from_parquet(spark, data_dir), settings)
     output = Output(spark, "catalog_dump", output_dir)
-    left_out = plan.partitions.where(F.col("new_location").isNull()).select(*TABLE_NAME, "part_name")
+    left_out = plan.partitions.where(F.col("new_location").isNull()).select(
+        *TABLE_NAME, "part_name"
+    )
     write_plan(plan, output, lambda: output.table("partitions_left_out", left_out))
 
     rows = plan.statements.select(*TABLE_NAME, "part_name", "sql_text", "step")
@@ -266,7 +282,11 @@ def database_migration(
 
 
 def sql_migration_plan(
-    spark: SparkSession, data_dir: str, *, settings: Settings = BY_QUERY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = BY_QUERY,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Move rows by query: a shadow over the source's files, a new table, a load and a clean-up."""
     shadow = _if_ready(working_name("SHADOW"))
@@ -282,7 +302,11 @@ def sql_migration_plan(
 
 
 def staged_migration_plan(
-    spark: SparkSession, data_dir: str, *, settings: Settings = STAGED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = STAGED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The steps that carry each table through staging storage, with the table each one acts on."""
     plan = _dry_run(spark, data_dir, settings, output_dir)
@@ -326,7 +350,11 @@ def export_import_plan(
 
 
 def hybrid_migration_plan(
-    spark: SparkSession, data_dir: str, *, settings: Settings = HYBRID, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = HYBRID,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Choose for each table how its rows leave a legacy cluster, and its working tables."""
     return _selected(
@@ -340,7 +368,11 @@ def hybrid_migration_plan(
 
 
 def storage_migration_relocate(
-    spark: SparkSession, data_dir: str, *, settings: Settings = RELOCATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = RELOCATE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Repoint every table and partition at its copy on new storage. Also writes ``copy_plan``."""
     plan = _dry_run(spark, data_dir, settings, output_dir)
@@ -358,7 +390,11 @@ def storage_migration_relocate(
 
 
 def storage_migration_archive(
-    spark: SparkSession, data_dir: str, *, settings: Settings = ARCHIVE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = ARCHIVE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Move tables by file copy, keeping each old one to fall back on. Also writes ``copy_plan``."""
     return _selected(
@@ -372,7 +408,11 @@ def storage_migration_archive(
 
 
 def storage_migration_rewrite_plan(
-    spark: SparkSession, data_dir: str, *, settings: Settings = REWRITE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = REWRITE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Move tables to new storage by rewriting their rows, passing over those moved before."""
     return _selected(

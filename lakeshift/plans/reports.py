@@ -73,7 +73,7 @@ def progress_records(report: DataFrame, settings: Settings) -> DataFrame:
 
 
 def write_plan(plan: Plan, output: Output, *further: Callable[[], object]) -> None:
-    """Write ``scripts``, the reports ``tables``, ``skipped`` and ``refused``, and any ``copy_plan``.
+    """Write ``scripts``, ``tables``, ``skipped``, ``refused`` and any ``copy_plan``.
 
     The ``further`` writes run alongside.
     """

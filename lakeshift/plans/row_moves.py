@@ -61,7 +61,7 @@ def _versions_differ(settings: Settings) -> bool:
 
 
 def _replaces_twin(settings: Settings) -> Column:
-    """A sync drops a twin that can't be loaded in place: a transactional one, or before an import."""
+    """A sync drops a transactional twin, and any twin that is in the way of an import."""
     must_go = (F.col("twin_kind") == Kind.ACID) | (F.col("route") == EXPORT_IMPORT)
     return P.has_twin() & holds(must_go) & settings.sync
 
@@ -99,7 +99,9 @@ def _define(tables: DataFrame, settings: Settings) -> DataFrame:
     reads_in_place = F.col("needs_shadow") & ~F.col("needs_transfer")
     issues = notes(
         STANDARD_PARTITIONS_ONLY=reads_in_place & F.col("is_partitioned"),
-        TARGET_SHARES_FOLDER=P.has_twin() & paths.is_under(F.col("location"), F.col("twin_location")),
+        TARGET_SHARES_FOLDER=P.has_twin() & paths.is_under(
+            F.col("location"), F.col("twin_location")
+        ),
         OUTSIDE_HOME=F.col("outside_home") if settings.align_locations else F.lit(False),
     )
     planned = {name: F.col(name) for name in ("target_location", "working_dir", "sets_purge")}
@@ -142,9 +144,13 @@ def _steps(settings: Settings) -> list[Step]:
             Step("CREATE_SHADOW", RIGHT, T.statement(working_definition("SHADOW")), shadows),
             Step("REPAIR_SHADOW", RIGHT, discover, shadows & has_partition_columns()),
         ]
-        after += [P.create_step(), *load_steps("LOAD_TARGET", RIGHT, shadow, name, settings, shadows)]
+        after += [
+            P.create_step(), *load_steps("LOAD_TARGET", RIGHT, shadow, name, settings, shadows)
+        ]
         cleanup += [
-            Step("CLEAN_TRANSFER", LEFT, statements.drop_table(transfer), transfers, is_cleanup=True),
+            Step(
+                "CLEAN_TRANSFER", LEFT, statements.drop_table(transfer), transfers, is_cleanup=True
+            ),
             Step("CLEAN_SHADOW", RIGHT, statements.drop_table(shadow), shadows, is_cleanup=True),
         ]
     drop = P.disown_and_drop_twin(F.col("drops_twin")) if settings.sync else []
@@ -153,9 +159,13 @@ def _steps(settings: Settings) -> list[Step]:
 
 def package_steps(settings: Settings, source: Column, env: str, **markers: str) -> list[Step]:
     """Export ``source`` on LEFT, import it on ``env`` under the table's name, and mark it."""
-    name, folder, packaged = F.col("tbl_name"), F.col("working_dir"), F.col("route") == EXPORT_IMPORT
+    name, folder, packaged = F.col("tbl_name"), F.col("working_dir"), F.col(
+        "route"
+    ) == EXPORT_IMPORT
     external = rewriting.arrives_external(settings)
-    marks = properties.of(rewriting.target_markers(settings, external, F.col("sets_purge")) | markers)
+    marks = properties.of(
+        rewriting.target_markers(settings, external, F.col("sets_purge")) | markers
+    )
     restore = statements.import_table(name, folder, external, F.col("target_location"))
     return [
         Step("EXPORT", LEFT, statements.export_table(source, folder), packaged),

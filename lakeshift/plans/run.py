@@ -107,8 +107,13 @@ def run_migration(
 
     report = table_report(plan.tables)
     if settings.execute:
-        report = output.table("results", table_report(_execute(catalog, plan, settings, output, connect)))
-    summaries = {"databases": database_report(report), "run_records.parquet": progress_records(report, settings)}
+        report = output.table(
+            "results", table_report(_execute(catalog, plan, settings, output, connect))
+        )
+    summaries = {
+        "databases": database_report(report),
+        "run_records.parquet": progress_records(report, settings),
+    }
     output.tables(**summaries)
     failed = report.where((F.col("phase") == Phase.ERROR) & (F.col("reason") != "UP_TO_DATE"))
     return RunResult(report, output.folder, failed.count())

@@ -26,7 +26,9 @@ def plan_schema_only(catalog: Catalog, settings: Settings) -> P.Plan:
     """
     tables = place_tables(select_tables(catalog, settings.selection), catalog, settings)
     tables = _with_partition_facts(tables, catalog, settings)
-    tables = _pair_for_sync(tables, catalog, settings) if settings.sync else catalog.with_twins(tables)
+    tables = _pair_for_sync(
+        tables, catalog, settings
+    ) if settings.sync else catalog.with_twins(tables)
     tables = _define(P.decide(tables, settings, _action(settings), _refusal(settings)), settings)
 
     ready = tables.where(P.is_ready())

@@ -43,7 +43,9 @@ def plan_shared_storage(catalog: Catalog, settings: Settings) -> P.Plan:
     owns_data = F.lit(settings.may_own_data and not linked)
     discovers = F.col("is_partitioned") if linked else has_partition_columns()
     tables = repaired(tables.withColumn("ddl", F.when(creates, F.col("ddl"))), settings)
-    tables = define_targets(tables, settings, external=F.lit(True), owns_data=owns_data, sealed=True)
+    tables = define_targets(
+        tables, settings, external=F.lit(True), owns_data=owns_data, sealed=True
+    )
     issues = F.concat("repairs", "changes", notes(STANDARD_PARTITIONS_ONLY=discovers))
     tables = P.record(
         tables,
@@ -95,7 +97,12 @@ def plan_convert_linked(catalog: Catalog, settings: Settings) -> P.Plan:
     tables = repaired(place_tables(tables, catalog, settings, "moves_from"), settings)
     owns_data = F.col("sets_purge")
     tables = define_targets(
-        tables, settings, external=F.lit(True), owns_data=owns_data, location=new_location, sealed=True
+        tables,
+        settings,
+        external=F.lit(True),
+        owns_data=owns_data,
+        location=new_location,
+        sealed=True,
     )
 
     purge = {Prop.PURGE: flag(owns_data)}
@@ -103,7 +110,9 @@ def plan_convert_linked(catalog: Catalog, settings: Settings) -> P.Plan:
     tables = P.record(
         tables,
         "was_linked",
-        issues=F.when(recreates, F.concat("repairs", "changes", F.lit(["STANDARD_PARTITIONS_ONLY"]))),
+        issues=F.when(
+            recreates, F.concat("repairs", "changes", F.lit(["STANDARD_PARTITIONS_ONLY"]))
+        ),
         target_location=new_location,
         sets_purge=owns_data,
         discovers_partitions=recreates,

@@ -49,7 +49,9 @@ def _placed_tables(catalog: Catalog, settings: Settings) -> DataFrame:
     text = F.col("ddl")
     tables = tables.withColumns(
         {
-            "table_type": F.when(_is_external(settings), EXTERNAL_TABLE).otherwise(F.col("table_type")),
+            "table_type": F.when(_is_external(settings), EXTERNAL_TABLE).otherwise(
+                F.col("table_type")
+            ),
             "migrated_on": properties.value(text, Prop.STORAGE_MIGRATED),
             "translated": properties.value(text, Prop.TRANSLATED_TO_EXTERNAL).isNotNull(),
         }
@@ -91,7 +93,9 @@ def _file_copy_plan(
     tables: DataFrame, partitions: DataFrame, table_steps: list[Step], partition_step: Step
 ) -> P.Plan:
     ready = tables.where(P.is_ready())
-    accepted = lookup(partitions, ready.select("tbl_id", "target_db"), ["tbl_id"], spread_by="part_name")
+    accepted = lookup(
+        partitions, ready.select("tbl_id", "target_db"), ["tbl_id"], spread_by="part_name"
+    )
     script = statements_for(ready, table_steps).union(statements_for(accepted, [partition_step]))
     return P.Plan(tables, script, accepted, exact_moves(ready, accepted))
 
@@ -103,7 +107,8 @@ def _plan_relocation(catalog: Catalog, settings: Settings) -> P.Plan:
         OUTSIDE_HOME=F.col("outside_home") | (F.col("partitions_outside") > 0),
     )
     refusal = first_fit(
-        (F.col("untranslatable") > 0, "UNTRANSLATABLE"), (F.lit(settings.strict), F.get(oddities, 0))
+        (F.col("untranslatable") > 0, "UNTRANSLATABLE"),
+        (F.lit(settings.strict), F.get(oddities, 0)),
     )
     done_before = _moved_before(settings, by_location=False)
     tables = P.decide(tables, settings, Action.ALTER_LOCATION, refusal, done_before)
@@ -129,13 +134,17 @@ def _plan_archiving(catalog: Catalog, settings: Settings) -> P.Plan:
     )
     tables = P.decide(tables, settings, Action.RECREATE, refusal, _moved_before(settings))
     odd = F.col("odd_partitions")
-    tables = _define_successors(tables, settings, [], notes(ODD_PARTITIONS=odd > 0), odd_partitions=odd)
+    tables = _define_successors(
+        tables, settings, [], notes(ODD_PARTITIONS=odd > 0), odd_partitions=odd
+    )
 
     name = F.col("tbl_name")
     # Renaming a managed table would move its folder from under the file copy.
     is_managed = flag(F.col("kind") == Kind.MANAGED)
     pin = properties.of({Prop.EXTERNAL: F.upper(is_managed), Prop.PURGE: is_managed})
-    steps = [Step("PIN_FOLDER", LEFT, statements.set_properties(name, pin)), *_succession_steps(settings)]
+    steps = [
+        Step("PIN_FOLDER", LEFT, statements.set_properties(name, pin)), *_succession_steps(settings)
+    ]
     add = statements.add_partition(name, F.col("part_name"), F.col("new_location"))
     return _file_copy_plan(tables, partitions, steps, Step("ADD_PARTITION", LEFT, add))
 

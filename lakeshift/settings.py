@@ -44,7 +44,9 @@ class LoadStyle(StrEnum):
 
 
 ROW_MOVING = (Strategy.SQL, Strategy.EXPORT_IMPORT, Strategy.HYBRID)
-RELOCATING = (Strategy.SCHEMA_ONLY, Strategy.CONVERT_LINKED, Strategy.STORAGE_MIGRATION, *ROW_MOVING)
+RELOCATING = (
+    Strategy.SCHEMA_ONLY, Strategy.CONVERT_LINKED, Strategy.STORAGE_MIGRATION, *ROW_MOVING
+)
 ONE_CLUSTER = (
     Strategy.STORAGE_MIGRATION,
     Strategy.ACID_IN_PLACE,
@@ -55,7 +57,7 @@ ONE_CLUSTER = (
 
 @dataclass(frozen=True)
 class Selection:
-    """Which tables take part. Patterns are Java regular expressions; a limit of 0 or less is off."""
+    """Which tables take part. Patterns are Java regular expressions; a limit below 1 is off."""
 
     #: Only these databases are looked at; all of them if empty.
     databases: tuple[str, ...] = ()

@@ -26,7 +26,13 @@ def metastore_partition_locations(
     """Every partition's location next to its table's, exactly as the metastore holds them."""
     catalog = Catalog.from_parquet(spark, data_dir).narrowed(databases)
     return metastore.partition_locations(catalog).select(
-        "env", "db_name", "tbl_name", "part_name", "tbl_type", "table_location", "partition_location"
+        "env",
+        "db_name",
+        "tbl_name",
+        "part_name",
+        "tbl_type",
+        "table_location",
+        "partition_location",
     )
 
 
@@ -44,7 +50,9 @@ def single_table_partitions(
     return metastore.partitions_of_table(catalog, env, database, table, names_only)
 
 
-def snapshot_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def snapshot_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Flatten saved snapshots into one row per table and side, and one per broken document.
 
     Writes ``tables``, ``partitions``, and ``quarantine`` with the text of the broken documents.
@@ -75,7 +83,9 @@ def snapshot_load(spark: SparkSession, data_dir: str, *, output_dir: str | None
     )
 
 
-def snapshot_save(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def snapshot_save(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Save both catalogs as a JSON ``snapshot``, and describe each table as read back from it."""
     folder = Output(spark, "snapshot_save", output_dir).path("snapshot")
     snapshots.write_snapshot(Catalog.from_parquet(spark, data_dir), folder)

@@ -17,7 +17,9 @@ from lakeshift.workspace import materialize_all
 
 def table_locations(catalog: Catalog) -> DataFrame:
     """Every table that has a storage descriptor, with that location exactly as stored."""
-    tables = catalog.named_tables.select("tbl_id", "env", "db_name", "tbl_name", "tbl_type", "sd_id")
+    tables = catalog.named_tables.select(
+        "tbl_id", "env", "db_name", "tbl_name", "tbl_type", "sd_id"
+    )
     located = lookup(tables, catalog.raw("meta_sds"), ["sd_id"], spread_by="tbl_id")
     return located.drop("sd_id").withColumnRenamed("location_uri", "table_location")
 
@@ -138,6 +140,7 @@ def read_metastores(spark: SparkSession, *sides: JdbcMetastore) -> dict[str, Dat
     Each is read once and written down, so jobs neither load the database again nor see it change.
     """
     united = (
-        reduce(DataFrame.union, (side.read(spark, name) for side in sides)) for name in HIVE_METASTORE
+        reduce(DataFrame.union, (side.read(spark, name) for side in sides))
+        for name in HIVE_METASTORE
     )
     return dict(zip(HIVE_METASTORE, materialize_all(*united)))

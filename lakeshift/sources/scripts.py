@@ -19,7 +19,7 @@ from lakeshift.vocabulary import LEFT
 
 @dataclass(frozen=True)
 class Step:
-    """A statement for the side ``env``. It is left out where it is null or ``when`` doesn't hold."""
+    """A statement for the side ``env``, left out where it is null or ``when`` doesn't hold."""
 
     name: str
     env: str
@@ -55,7 +55,9 @@ def statements_for(objects: DataFrame, steps: Sequence[Step], first_seq: int = 1
 
 def seq_without_gaps() -> Column:
     """A statement's number among the few of its own database, table or partition."""
-    return F.row_number().over(Window.partitionBy("db_name", "tbl_name", "part_name").orderBy("seq"))
+    return F.row_number().over(
+        Window.partitionBy("db_name", "tbl_name", "part_name").orderBy("seq")
+    )
 
 
 def script_kind() -> Column:

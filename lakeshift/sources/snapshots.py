@@ -97,7 +97,9 @@ def to_documents(catalog: Catalog, partitions_per_document: int = 10_000) -> Dat
     pair = F.struct("part_name", F.coalesce("location", F.lit(NOT_SET)))
     partition_entries = (
         catalog.partitions_of(tables.select("tbl_id", *ENTRY_KEY))
-        .withColumn("id_range", F.col("part_id") - F.pmod("part_id", F.lit(partitions_per_document)))
+        .withColumn(
+            "id_range", F.col("part_id") - F.pmod("part_id", F.lit(partitions_per_document))
+        )
         .repartition(*chunk)
         .withColumn("repeat", repeat)
         .groupBy(*chunk, "repeat")
@@ -108,7 +110,9 @@ def to_documents(catalog: Catalog, partitions_per_document: int = 10_000) -> Dat
     table_name = F.col("tbl_name").alias("name")
     side = F.struct(table_name, "exists", "owner", "definition", "partitions")
     table = F.struct(table_name, F.create_map("env", side).alias("environments"))
-    database = F.struct(F.col("db_name").alias("name"), F.create_map("tbl_name", table).alias("tables"))
+    database = F.struct(
+        F.col("db_name").alias("name"), F.create_map("tbl_name", table).alias("tables")
+    )
     return entries.select(F.create_map("db_name", database).alias("databases"))
 
 
@@ -132,15 +136,21 @@ def as_metastore(entries: DataFrame) -> dict[str, DataFrame]:
     """The four metastore tables that flattened entries describe, for :meth:`Catalog.replacing`."""
     new_id = F.col("new_id")
     # Ids are shared with the storage descriptors: even ones are tables', odd ones partitions'.
-    tables = with_new_ids(entries.where("table_exists").select(*ENTRY_KEY, "owner_name", "ddl_lines"))
+    tables = with_new_ids(
+        entries.where("table_exists").select(*ENTRY_KEY, "owner_name", "ddl_lines")
+    )
     tables = tables.withColumns({"tbl_id": new_id * 2, "sd_id": new_id * 2})
     databases = tables.groupBy("env", "db_name").agg(F.min("tbl_id").alias("db_id"))
     owners = tables.select(*ENTRY_KEY, "tbl_id")
-    partitions = with_new_ids(lookup(entry_partitions(entries), owners, ENTRY_KEY, spread_by="part_name"))
+    partitions = with_new_ids(
+        lookup(entry_partitions(entries), owners, ENTRY_KEY, spread_by="part_name")
+    )
     partitions = partitions.withColumns({"part_id": new_id * 2 + 1, "sd_id": new_id * 2 + 1})
 
     table_location = ddl.location(ddl_text.from_lines(F.col("ddl_lines")))
-    descriptors = tables.select("sd_id", table_location).union(partitions.select("sd_id", "location"))
+    descriptors = tables.select("sd_id", table_location).union(
+        partitions.select("sd_id", "location")
+    )
     described = {
         "meta_dbs": databases,
         "meta_tbls": lookup(tables, databases, ["env", "db_name"], spread_by="tbl_id"),

@@ -33,7 +33,9 @@ class Stores:
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The store and path of a location. Percent signs are part of the name, as in Hadoop."""
-        scheme, authority, path = re.fullmatch(r"(?s)(?:([\w+.-]+):(?://([^/]*))?)?(.*)", uri).groups()
+        scheme, authority, path = re.fullmatch(
+            r"(?s)(?:([\w+.-]+):(?://([^/]*))?)?(.*)", uri
+        ).groups()
         if scheme in (None, "file"):
             return fs.LocalFileSystem(), path
         root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
@@ -100,7 +102,9 @@ def write_line_groups(root: str, keys: Sequence[str], file_name: str, records: I
     A file gets its name only when it is complete, so a repeated task replaces it with its equal.
     """
     for values, group in itertools.groupby(records, key=lambda record: record[:-1]):
-        escaped = (_SPECIAL_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", v) for v in values)
+        escaped = (
+            _SPECIAL_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", v) for v in values
+        )
         folder = os.path.join(root, *map("{}={}".format, keys, escaped))
         os.makedirs(folder, exist_ok=True)
         draft = f"{folder}/.{uuid.uuid4().hex}.writing"

@@ -30,7 +30,7 @@ def write_text_groups(
         return
 
     # On a mounted file system, Hadoop starts a process for each file and folder that it creates.
-    # With thousands of small texts that is nearly all of the run time, so tasks write them directly.
+    # With thousands of small texts that is most of the run time, so tasks write them directly.
     if filesystem.exists(spark, location):
         raise FileExistsError(folder)
     root = location.removeprefix("file:")

@@ -32,7 +32,11 @@ def stream_run_progress(
 
 
 def stream_partition_sync(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DIRECT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Register partitions for the standby as they appear on the source, each exactly once."""
     folder = Output(spark, "stream_partition_sync", output_dir).folder

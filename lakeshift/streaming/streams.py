@@ -48,7 +48,9 @@ class Stream:
 
 
 def _in_batches(rows: DataFrame, handle: Callable, folder: str) -> DataStreamWriter:
-    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+    return rows.writeStream.foreachBatch(handle).option(
+        "checkpointLocation", f"{folder}/checkpoint"
+    )
 
 
 def _upsert_all(changes: dict[UpsertTable, DataFrame], batch_id: int) -> None:
@@ -158,7 +160,9 @@ def count_late_writes(files: DataFrame, catalog: Catalog, freeze: datetime, fold
     totals = UpsertTable(spark, f"{folder}/daily_totals", _DAILY_TOTALS, add_up)
     counted = UpsertTable(spark, f"{folder}/counted_files", _FILE_NAMES, lambda rows: rows)
     tables = materialize(catalog.candidates().select(*TABLE_NAME, "location"))
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / _SECONDS_PER_DAY).cast("int"))
+    utc_day = F.date_from_unix_date(
+        F.floor(F.unix_seconds("modified_at") / _SECONDS_PER_DAY).cast("int")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = materialize(batch.distinct().join(counted.read(before=batch_id), name, "left_anti"))
@@ -168,7 +172,9 @@ def count_late_writes(files: DataFrame, catalog: Catalog, freeze: datetime, fold
             F.max("modified_at").alias("last_write"),
         )
         inside = join_enclosing(folders, "dir_path", tables, "location", spread_by="dir_path")
-        _upsert_all({totals: inside.drop("dir_path", "location"), counted: new.select(name)}, batch_id)
+        _upsert_all(
+            {totals: inside.drop("dir_path", "location"), counted: new.select(name)}, batch_id
+        )
 
     late = files.where(F.col("modified_at") >= F.lit(freeze)).drop("crc")
     return Stream(_in_batches(late, handle, folder), totals.read)

@@ -44,7 +44,9 @@ class UpsertTable:
         label = f"{batch_id:012d}-{'whole' if folds else 'changes'}"
         path = filesystem.unique_child(self._folder, label)
         self._merge(rows).write.parquet(path)
-        filesystem.publish_text(self._spark, f"{self._folder}/_commits/{path.rpartition('/')[2]}", "")
+        filesystem.publish_text(
+            self._spark, f"{self._folder}/_commits/{path.rpartition('/')[2]}", ""
+        )
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""

@@ -73,12 +73,16 @@ PROPERTIES = [
     ("avro.schema.url", "schemas/v=2/t.avsc"),
     ("avro.schema.url", "hdfs://nn:8020/t.avsc/"),
 ]
-PARAMETERS = [None, "", "{}", "a=b", "{a=b, 'a'=\"c\", d=e=f, g=, repl.x=1, COMMENT=c}", " {a=c,z=1} "]
+PARAMETERS = [
+    None, "", "{}", "a=b", "{a=b, 'a'=\"c\", d=e=f, g=, repl.x=1, COMMENT=c}", " {a=c,z=1} "
+]
 DEPOTS = [None, "", "__HIVE_DEFAULT_PARTITION__", "007", "7", "a/b=c: 50%", "it's+", "NULL"]
 NOTES = [None, "", " ", "NULL", r"\N", "\\", "a\\\fb\\n", "\r\n", 'say "x"', r"\0\1", "倉庫 😀"]
 ROUTES = [None, {"origin": None, "hops": None}, {"origin": "", "hops": 0}]
 MARKS = [None, [], [None], [""], ["a", None, "b"], ["b", None, "a"]]
-PHASES = ["INIT", "CALCULATED_SQL", "APPLYING_SQL", "PROCESSED", "ERROR", "RETRY_SKIPPED_PAST_SUCCESS"]
+PHASES = [
+    "INIT", "CALCULATED_SQL", "APPLYING_SQL", "PROCESSED", "ERROR", "RETRY_SKIPPED_PAST_SUCCESS"
+]
 FREEZE = datetime(2024, 10, 1, tzinfo=UTC)
 
 
@@ -137,7 +141,9 @@ def _add_databases(random: Random, warehouse: Warehouse) -> None:
     sides = [("LEFT", [*DATABASES, "no_tables"]), ("RIGHT", [*DATABASES[:4], "right_only"])]
     for env, names in sides:
         for name in names:
-            uris = [None, "NOT_SET", "hdfs://h", f" hdfs://newlake/lake/external/{name}.db/ ", "/x/y"]
+            uris = [
+                None, "NOT_SET", "hdfs://h", f" hdfs://newlake/lake/external/{name}.db/ ", "/x/y"
+            ]
             warehouse.database(
                 name,
                 env,
@@ -168,9 +174,13 @@ def _add_pair(random: Random, warehouse: Warehouse, db: str, name: str, folders:
         "stored": random.choice(STORAGES),
     }
     for env in random.choice([["LEFT"]] * 4 + [["LEFT", "RIGHT"]] * 4 + [["RIGHT"]]):
-        kind = random.choice(["EXTERNAL"] * 5 + ["MANAGED", "MANAGED", "ACID", "ACID", "VIEW", "VIEW", ""])
+        kind = random.choice(
+            ["EXTERNAL"] * 5 + ["MANAGED", "MANAGED", "ACID", "ACID", "VIEW", "VIEW", ""]
+        )
         location = f"{random.choice(NAMESPACES)}{random.choice(ROOTS)}/{db}.db/{name}"
-        location = random.choice([location] * 9 + [folders[0], folders[-1], f"{folders[-1]}/in", None])
+        location = random.choice(
+            [location] * 9 + [folders[0], folders[-1], f"{folders[-1]}/in", None]
+        )
         if kind == "VIEW":
             lines = [f"CREATE VIEW `{name}` AS SELECT valid_from `no`.`table`"]
             for _ in range(random.randint(0, 3)):
@@ -180,10 +190,14 @@ def _add_pair(random: Random, warehouse: Warehouse, db: str, name: str, folders:
             printed = location and location + random.choice(["", "", "/"])
             lines = definition(f"{db}`.`{name}", printed, kind, properties=properties, **shape)
         else:
-            lines = random.choice([None, [], [None], ["FAILED: no"], ["CREATE MATERIALIZED VIEW v"]])
+            lines = random.choice(
+                [None, [], [None], ["FAILED: no"], ["CREATE MATERIALIZED VIEW v"]]
+            )
         if lines and random.random() < 0.3:
             lines = [None, *(line and f"\t {line} \r" for line in lines), None]
-        tbl_id = warehouse.printed(name, lines, env, db, random.choice([None, "ann", "Ann"]), location)
+        tbl_id = warehouse.printed(
+            name, lines, env, db, random.choice([None, "ann", "Ann"]), location
+        )
         if location:
             folders.append(location)
             _add_contents(random, warehouse, tbl_id, name, location, shape["partition_by"])
@@ -197,7 +211,9 @@ def _add_contents(random: Random, warehouse: Warehouse, tbl_id, name, location,
     for value in random.sample(values, random.randint(0, 3)) if keys else []:
         part_name = "/".join(f"{key}={value}" for key in keys)
         usual = f"{location}/{part_name}"
-        odd = [None, "NOT_SET", f"{location}/odd", f"/{part_name}", f"s3a://b/alt/{name}/{part_name}"]
+        odd = [
+            None, "NOT_SET", f"{location}/odd", f"/{part_name}", f"s3a://b/alt/{name}/{part_name}"
+        ]
         folder = random.choice([usual] * 12 + [f" {usual}// ", *odd])
         if random.random() < 0.85:
             warehouse.partition(tbl_id, part_name, folder)
@@ -251,11 +267,15 @@ def _add_history(random: Random, warehouse: Warehouse) -> None:
             sql_text=random.choice([None, " \n", "\t-- note", "USE x", "SELECT\n1 "]),
         )
 
-    side = {"exists": True, "owner": "ann", "definition": ["a", None], "partitions": {"a": "NOT_SET"}}
+    side = {
+        "exists": True, "owner": "ann", "definition": ["a", None], "partitions": {"a": "NOT_SET"}
+    }
     tables = {"t": {"environments": {"LEFT": side, "RIGHT": {}}}, "u": {}}
     whole = json.dumps({"databases": {"d": {"tables": tables}, "e": {}}}, indent=1)
     documents = [None, "", "null", "[]", "{}", '{"databases": []}', '{"databases": {}}', whole]
-    documents += [whole[:-1], whole[:60], f"{whole} x", f"{whole},{whole}", f"[{whole}]", f"{whole}]}}"]
+    documents += [
+        whole[:-1], whole[:60], f"{whole} x", f"{whole},{whole}", f"[{whole}]", f"{whole}]}}"
+    ]
     documents += [whole.replace('"', "'"), f"\n {whole}\n"]
     for number, text in enumerate(documents):
         warehouse.add("saved_snapshots", snapshot_id=number, saved_at=FREEZE, doc_text=text)

@@ -24,7 +24,9 @@ _HIVE = "org.apache.hadoop.hive"
 
 def storage(serde: str | None, reader: str, writer: str, *between: str) -> list[str]:
     opening = ["ROW FORMAT SERDE", f"'{_HIVE}.{serde}'"] if serde else []
-    formats = ["STORED AS INPUTFORMAT", f"'{_HIVE}.{reader}'", "OUTPUTFORMAT", f"'{_HIVE}.{writer}'"]
+    formats = [
+        "STORED AS INPUTFORMAT", f"'{_HIVE}.{reader}'", "OUTPUTFORMAT", f"'{_HIVE}.{writer}'"
+    ]
     return [*opening, *between, *formats]
 
 

@@ -37,7 +37,9 @@ def test_lines_survive_the_way_to_a_text_and_back(spark):
 def test_the_first_of_a_repeated_clause_counts(spark):
     lines = ["CREATE TABLE `t`(", "LOCATION", "'/first'", "LOCATION", "'/second'"]
     assert on_lines(spark, ddl.location, lines) == ["/first"]
-    assert on_lines(spark, lambda text: ddl.location(edits.drop_location(text)), lines) == ["/second"]
+    assert on_lines(
+        spark, lambda text: ddl.location(edits.drop_location(text)), lines
+    ) == ["/second"]
 
 
 def test_a_definition_may_have_very_many_lines(spark):
@@ -78,11 +80,15 @@ def test_serde_replacements_are_a_parameter(spark, tmp_path):
     warehouse = Warehouse()
     warehouse.table("t")
     replacements = {ORC[1].strip("'"): "org.example.Outer$Inner"}
-    found = jobs.struct_and_serde_repairs(spark, warehouse.write(tmp_path), serde_replacements=replacements)
+    found = jobs.struct_and_serde_repairs(
+        spark, warehouse.write(tmp_path), serde_replacements=replacements
+    )
     assert tuples(found, "line_no", "new_line") == [(5, "'org.example.Outer$Inner'")]
 
 
-@pytest.mark.parametrize(("threshold", "removed"), [(2, [True, False]), (-1, [False, False]), (6, [True, True])])
+@pytest.mark.parametrize(
+    ("threshold", "removed"), [(2, [True, False]), (-1, [False, False]), (6, [True, True])]
+)
 def test_the_bucket_threshold_is_a_parameter(spark, tmp_path, threshold, removed):
     warehouse = Warehouse()
     for buckets in (2, 6):

@@ -6,18 +6,26 @@ from pyspark.sql import functions as F
 from lakeshift.functions import partitions, paths, statements
 from tests.building import evaluate
 
-LOCATIONS = ["hdfs://nn_1:10020/a/b/c", "abfs://box@store/a", "hdfs:///a/b", "ofs://vault", "/a/b", None]
+LOCATIONS = [
+    "hdfs://nn_1:10020/a/b/c", "abfs://box@store/a", "hdfs:///a/b", "ofs://vault", "/a/b", None
+]
 
 
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (paths.namespace, ["hdfs://nn_1:10020", "abfs://box@store", "hdfs://", "ofs://vault", None]),
+        (
+            paths.namespace,
+            ["hdfs://nn_1:10020", "abfs://box@store", "hdfs://", "ofs://vault", None],
+        ),
         (paths.protocol, ["hdfs://", "abfs://", "hdfs://", "ofs://", None]),
         (paths.path, ["/a/b/c", "/a", "/a/b", "", "/a/b"]),
         (paths.first_segment, ["a", "a", "a", None, "a"]),
         (paths.last_segment, ["c", "a", "b", None, "b"]),
-        (paths.parent, ["hdfs://nn_1:10020/a/b", "abfs://box@store", "hdfs:///a", "ofs://vault", "/a"]),
+        (
+            paths.parent,
+            ["hdfs://nn_1:10020/a/b", "abfs://box@store", "hdfs:///a", "ofs://vault", "/a"],
+        ),
         (
             lambda x: paths.reduced_by(x, 9),
             ["hdfs://nn_1:10020", "abfs://box@store", "hdfs://", "ofs://vault", ""],
@@ -54,7 +62,9 @@ def test_only_whole_segments_take_the_new_database_name(spark):
 def test_partition_names_survive_the_way_to_a_spec_and_back(spark):
     names = ["a=1", "a=x=y/b=", "a=10%3A30 h/b=süd", "a=it's,`x`/b=$1\\", "a=line\nbreak"]
     spec = partitions.to_spec(F.col("x"))
-    assert evaluate(spark, spec, names[:2] + ["bare"]) == ["`a`='1'", "`a`='x=y',`b`=''", "`bare`=''"]
+    assert evaluate(spark, spec, names[:2] + ["bare"]) == [
+        "`a`='1'", "`a`='x=y',`b`=''", "`bare`=''"
+    ]
     assert evaluate(spark, partitions.from_spec(spec), names) == names
 
 

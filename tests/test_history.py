@@ -18,10 +18,14 @@ def add_record(warehouse: Warehouse, number: int, days: int = 0, **values) -> No
 
 def test_scripts_are_written_apart_by_purpose_side_database_and_run(spark, tmp_path):
     warehouse = Warehouse()
-    statements = [(False, "t", "B\nb"), (False, None, "A"), (True, "t", "-- then"), (True, "t", "C")]
+    statements = [
+        (False, "t", "B\nb"), (False, None, "A"), (True, "t", "-- then"), (True, "t", "C")
+    ]
     for number, (is_cleanup, table, text) in enumerate(statements):
         row = {"is_cleanup": is_cleanup, "tbl_name": table, "sql_text": text}
-        warehouse.add("run_statements", statement_id=number, run_id=7, env="LEFT", db_name="db", seq=1, **row)
+        warehouse.add(
+            "run_statements", statement_id=number, run_id=7, env="LEFT", db_name="db", seq=1, **row
+        )
     jobs.execution_scripts(spark, warehouse.write(tmp_path), output_dir=f"{tmp_path}/o")
     execute, cleanup = (
         text_of(tmp_path / f"o/scripts/script={kind}/env=LEFT/db_name=db/run_id=7")
@@ -36,8 +40,12 @@ def test_a_run_passes_only_if_all_its_databases_do(spark, tmp_path):
     add_record(warehouse, 2, db_name="z")
     add_record(warehouse, 3, run_id=2, phase_state="INIT", remove_reason="too large")
     jobs.run_report(spark, warehouse.write(tmp_path), output_dir=f"{tmp_path}/o")
-    assert tuples(spark.read.parquet(f"{tmp_path}/o/run_totals")) == [(1, 2, 2, 4, False), (2, 1, 1, 0, True)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/o/skipped_tables")) == [(2, "db", "t3", "too large")]
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/o/run_totals")
+    ) == [(1, 2, 2, 4, False), (2, 1, 1, 0, True)]
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/o/skipped_tables")
+    ) == [(2, "db", "t3", "too large")]
     assert spark.read.parquet(f"{tmp_path}/o/phase_counts").count() == 3
 
 
@@ -53,7 +61,9 @@ def test_unfinished_tables_are_the_next_runs_input(spark, tmp_path):
 
 
 def test_durations_are_predicted_far_better_than_by_the_mean(spark, data_root, tmp_path):
-    found = jobs.copy_duration_model(spark, f"{data_root}/sf0.01", output_dir=str(tmp_path)).collect()
+    found = jobs.copy_duration_model(
+        spark, f"{data_root}/sf0.01", output_dir=str(tmp_path)
+    ).collect()
     errors = [math.log1p(row.predicted_ms) - math.log1p(row.actual_ms) for row in found]
     quality = spark.read.parquet(f"{tmp_path}/quality").first()
     assert quality.rmse == pytest.approx(math.sqrt(sum(error**2 for error in errors) / len(errors)))
@@ -63,16 +73,22 @@ def test_durations_are_predicted_far_better_than_by_the_mean(spark, data_root, t
 
 def test_failures_rank_above_successes(spark, data_root, tmp_path):
     found = jobs.failure_risk_model(spark, f"{data_root}/sf0.1", output_dir=str(tmp_path)).collect()
-    failed, passed = ([row.risk for row in found if row.failed == outcome] for outcome in (True, False))
+    failed, passed = (
+        [row.risk for row in found if row.failed == outcome] for outcome in (True, False)
+    )
     area = sum((f > p) + (f == p) / 2 for f in failed for p in passed) / len(failed) / len(passed)
     assert area >= 0.78 and all(0 <= row.risk <= 1 for row in found)
-    assert spark.read.parquet(f"{tmp_path}/quality").first().area_under_roc == pytest.approx(area, abs=0.01)
+    assert spark.read.parquet(f"{tmp_path}/quality").first().area_under_roc == pytest.approx(
+        area, abs=0.01
+    )
 
 
 def odd_log(held_out_seed: int, phases: list[str]) -> Warehouse:
     """The same tables every time; only the outcomes from the cutoff on follow the seed."""
     tables, warehouse = Random(0), Warehouse()
-    statistics = [None, {}, {"data_size": -1}, {"data_size": 2**62, "file_format": "new"}, {"file_count": 9}]
+    statistics = [
+        None, {}, {"data_size": -1}, {"data_size": 2**62, "file_format": "new"}, {"file_count": 9}
+    ]
     for number in range(60):
         days = -1 if number < 40 else 0
         outcomes = Random(number if days else number + held_out_seed)
@@ -97,7 +113,13 @@ def odd_log(held_out_seed: int, phases: list[str]) -> Warehouse:
 )
 def test_held_out_outcomes_influence_no_prediction(spark, tmp_path, job, prediction, phases):
     first, second = (
-        dict(tuples(job(spark, odd_log(seed, phases).write(tmp_path / str(seed))), "record_id", prediction))
+        dict(
+            tuples(
+                job(spark, odd_log(seed, phases).write(tmp_path / str(seed))),
+                "record_id",
+                prediction,
+            )
+        )
         for seed in (100, 200)
     )
     assert set(first) == set(range(40, 60))

@@ -21,7 +21,9 @@ def test_a_copy_plan_comes_with_lists_rejections_and_conflicts(spark, tmp_path):
     out = tmp_path / "out"
     jobs.copy_plan(spark, warehouse.write(tmp_path), output_dir=str(out))
 
-    assert text_of(out / "plans/db_name=db") == "1\thdfs://newlake/w\t/w/a\n1\thdfs://newlake/w\t/w/b\n"
+    assert text_of(
+        out / "plans/db_name=db"
+    ) == "1\thdfs://newlake/w\t/w/a\n1\thdfs://newlake/w\t/w/b\n"
     assert text_of(out / "source_lists/db_name=db/job_no=1") == "/w/a\n/w/b\n"
     assert tuples(spark.read.parquet(f"{out}/rejected_partitions"), "part_name", "rejection") == [
         ("dt=3", "UNKNOWN_LOCATION"),
@@ -36,7 +38,9 @@ def test_each_cluster_gets_its_own_two_hop_plan(spark, tmp_path):
     warehouse = Warehouse()
     warehouse.table("t", location="/w/t")
     settings = replace(jobs.STAGED, staging_storage="gs://s", run_marker="r9")
-    jobs.copy_plan_two_hop(spark, warehouse.write(tmp_path), settings=settings, output_dir=f"{tmp_path}/o")
+    jobs.copy_plan_two_hop(
+        spark, warehouse.write(tmp_path), settings=settings, output_dir=f"{tmp_path}/o"
+    )
     push, pull = (text_of(tmp_path / f"o/plans/env={env}/db_name=db") for env in ("LEFT", "RIGHT"))
     assert push == "1\tgs://s/working/r9/db.db\t/w/t\n"
     assert pull == "1\thdfs://newlake/w\tgs://s/working/r9/db.db/t\n"
@@ -53,10 +57,16 @@ def test_the_environments_directories_serve_when_the_global_ones_are_incomplete(
         jobs.warehouse_resolution(spark, data_dir, settings=incomplete)
 
     settings = replace(incomplete, environment_warehouse=Directories("e/", "/m"))
-    found = jobs.warehouse_resolution(spark, data_dir, settings=settings, output_dir=f"{tmp_path}/o")
-    assert tuples(found, "origin", "external_home", "managed_home") == [("ENVIRONMENT", "/e/db.db", "/m/db.db")]
+    found = jobs.warehouse_resolution(
+        spark, data_dir, settings=settings, output_dir=f"{tmp_path}/o"
+    )
+    assert tuples(
+        found, "origin", "external_home", "managed_home"
+    ) == [("ENVIRONMENT", "/e/db.db", "/m/db.db")]
     unusable = spark.read.parquet(f"{tmp_path}/o/unusable_plans")
-    assert tuples(unusable, "db_name", "plan_problem") == [("db", "SAME_DIRECTORY"), ("gone", "NO_DATABASE")]
+    assert tuples(unusable, "db_name", "plan_problem") == [
+        ("db", "SAME_DIRECTORY"), ("gone", "NO_DATABASE")
+    ]
 
 
 def test_a_rename_goes_before_the_prefix(spark, tmp_path):
@@ -86,8 +96,12 @@ def test_base_folders_consolidate_by_level_and_may_be_contested(spark, tmp_path)
         warehouse.table(name, db=name, location=f"/shared/zone/{name}")
         warehouse.add("warehouse_plans", db_name=name, external_dir="/e", managed_dir="/m")
     data_dir = warehouse.write(tmp_path)
-    assert set(tuples(jobs.source_locations(spark, data_dir, level=2), "source_dir")) == {("/shared",)}
+    assert set(
+        tuples(jobs.source_locations(spark, data_dir, level=2), "source_dir")
+    ) == {("/shared",)}
 
     jobs.location_map_build(spark, data_dir, output_dir=f"{tmp_path}/o")
     contested = spark.read.parquet(f"{tmp_path}/o/contested_prefixes")
-    assert tuples(contested, "source_prefix", "db_name") == [("/shared/zone", "a"), ("/shared/zone", "b")]
+    assert tuples(contested, "source_prefix", "db_name") == [
+        ("/shared/zone", "a"), ("/shared/zone", "b")
+    ]

@@ -53,7 +53,9 @@ def test_overwriting_replaces_every_row(session, source, target):
     assert_same_rows(session.table(target), with_partition_values(source, KEYS))
 
 
-def test_overwriting_partitions_leaves_the_others_untouched(session, source, older, target, tmp_path):
+def test_overwriting_partitions_leaves_the_others_untouched(
+    session, source, older, target, tmp_path
+):
     untouched = data_files(tmp_path, "depot=gone*/*")
     for _ in range(2):
         catalog_tables.overwrite_partitions(source, target)
@@ -73,7 +75,9 @@ def test_a_target_with_other_columns_is_refused_untouched(source, target, tmp_pa
     before = data_files(tmp_path)
     loads = [catalog_tables.append, catalog_tables.overwrite, catalog_tables.overwrite_partitions]
     for load in [*loads, refresh_table]:
-        for rows in (source.drop("note"), source.withColumn("pieces", F.col("pieces").cast("bigint"))):
+        for rows in (
+            source.drop("note"), source.withColumn("pieces", F.col("pieces").cast("bigint"))
+        ):
             with pytest.raises(Refused):
                 load(rows, target)
     assert data_files(tmp_path) == before
@@ -84,7 +88,9 @@ def test_a_refresh_touches_only_what_differs(session, source, target, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(catalog_tables, "drop_partitions", lambda *_: 1 / 0)
         refresh_table(source, target)
-    assert Counter(row.action for row in refresh_table(source, target).collect()) == {"KEEP": 6, "DROP": 1}
+    assert Counter(row.action for row in refresh_table(source, target).collect()) == {
+        "KEEP": 6, "DROP": 1
+    }
     assert_same_rows(session.table(target), with_partition_values(source, KEYS))
     assert kept and data_files(tmp_path, "depot=it*/*") == kept
     assert not data_files(tmp_path, "depot=gone*/*")
@@ -113,7 +119,9 @@ def test_validation_sees_the_slightest_differences(spark):
     right = frame(spark, sides[1] + [one] + [other] * 3, schema)
 
     verdicts = compare_partitions(left, right, ["p"])
-    assert tuples(verdicts, "p", "verdict") == [(p, "DIFFERENT" if p else "EQUAL") for p in range(6)]
+    assert tuples(verdicts, "p", "verdict") == [
+        (p, "DIFFERENT" if p else "EQUAL") for p in range(6)
+    ]
     repeats = differing_rows(left, right, ["p"], verdicts).where("row.p = 5")
     assert tuples(repeats, "row.x", "side", "surplus") == [("a", "SOURCE", 2), ("b", "TARGET", 2)]
 
@@ -135,12 +143,16 @@ def test_an_unreadable_record_stops_a_conversion(session, source, tmp_path):
         copies.convert_format(session, legacy, f"{tmp_path}/new")
 
 
-@pytest.mark.parametrize(("separator", "compression", "ending"), [("\f", "gzip", ".gz"), (".", "none", ".txt")])
+@pytest.mark.parametrize(
+    ("separator", "compression", "ending"), [("\f", "gzip", ".gz"), (".", "none", ".txt")]
+)
 def test_text_keeps_awkward_values(session, source, tmp_path, separator, compression, ending):
     rows = source.drop("route", "marks").withColumn("raw", F.col("note").cast("binary"))
     legacy = TextTable(f"{tmp_path}/old", rows.schema, separator)
     legacy.create(rows)
-    assert_same_rows(copy_text_table(session, legacy, f"{tmp_path}/new", compression).read(session), rows)
+    assert_same_rows(
+        copy_text_table(session, legacy, f"{tmp_path}/new", compression).read(session), rows
+    )
     assert {Path(name).suffix for name in data_files(tmp_path / "new")} == {ending}
 
 
@@ -157,7 +169,9 @@ def test_malformed_text_is_quarantined_or_stops_the_copy(spark, tmp_path):
     assert {line for (line,) in spark.read.text(f"{tmp_path}/bad").collect()} == set(malformed)
 
 
-def test_staging_cleans_up_only_its_own_copy_and_only_after_success(session, source, tmp_path, monkeypatch):
+def test_staging_cleans_up_only_its_own_copy_and_only_after_success(
+    session, source, tmp_path, monkeypatch
+):
     folder = tmp_path / "stage" / "r" / "db" / "t"
     (folder / "transfer-of-a-stopped-run").mkdir(parents=True)
 
@@ -191,7 +205,9 @@ def test_a_package_imports_after_it_was_moved(session, source, tmp_path, keys, c
     assert_same_rows(table.read(session), with_partition_values(rows, keys))
 
 
-@pytest.mark.parametrize("lost", ["manifest.json", "data/depot=7/*.parquet", "partitions/*.parquet"])
+@pytest.mark.parametrize(
+    "lost", ["manifest.json", "data/depot=7/*.parquet", "partitions/*.parquet"]
+)
 def test_an_incomplete_package_is_refused(session, source, tmp_path, lost):
     packages.export_package(source, f"{tmp_path}/package", KEYS)
     for path in (tmp_path / "package").glob(lost):
@@ -204,11 +220,17 @@ def test_an_incomplete_package_is_refused(session, source, tmp_path, lost):
 def test_an_attached_table_is_its_listed_folders_and_owns_none(spark, tmp_path):
     for number, folder in enumerate(["t/k=a", "far away/x", "t/nulls", "t/k=unlisted"]):
         frame(spark, [(number,)], "n int").write.parquet(f"{tmp_path}/{folder}")
-    listed = [("a", f"{tmp_path}/t/k=a"), ("it's\\", f"{tmp_path}/far away/x"), (None, f"{tmp_path}/t/nulls")]
+    listed = [
+        ("a", f"{tmp_path}/t/k=a"),
+        ("it's\\", f"{tmp_path}/far away/x"),
+        (None, f"{tmp_path}/t/nulls"),
+    ]
     table = FileTable(f"{tmp_path}/t", frame(spark, [], "n int, k string").schema, ("k",))
     database, before = catalog_tables.new_database(spark, str(tmp_path)), data_files(tmp_path)
 
-    rows = catalog_tables.attach(spark, f"{database}.t", table, frame(spark, listed, "k string, location string"))
+    rows = catalog_tables.attach(
+        spark, f"{database}.t", table, frame(spark, listed, "k string, location string")
+    )
     assert tuples(rows) == [(0, "a"), (1, "it's\\"), (2, None)]
     catalog_tables.detach(spark, f"{database}.t")
     assert not spark.catalog.tableExists(f"{database}.t") and data_files(tmp_path) == before
@@ -222,11 +244,15 @@ def test_an_attached_table_is_its_listed_folders_and_owns_none(spark, tmp_path):
 def lopsided(spark):
     """Rows that hardly compress. The partition ``hot`` has nine tenths of them."""
     key = F.when(F.col("id") >= 2000, "hot").when(F.col("id") >= 1000, "cold")
-    return spark.range(0, 20_000, 1, 7).select("id", F.sha1(F.col("id").cast("string")).alias("v"), key.alias("k"))
+    return spark.range(0, 20_000, 1, 7).select(
+        "id", F.sha1(F.col("id").cast("string")).alias("v"), key.alias("k")
+    )
 
 
 @pytest.mark.parametrize("misjudged_by", [1, 8])
-def test_partitions_get_few_files_even_if_their_size_was_misjudged(spark, lopsided, tmp_path, misjudged_by):
+def test_partitions_get_few_files_even_if_their_size_was_misjudged(
+    spark, lopsided, tmp_path, misjudged_by
+):
     target, file_bytes = FileTable(f"{tmp_path}/t", lopsided.schema, ("k",)), 150_000
     copies.copy_in_few_files(lopsided, target, 900_000 * misjudged_by, file_bytes)
     assert_same_rows(target.read(spark), lopsided)
@@ -235,8 +261,12 @@ def test_partitions_get_few_files_even_if_their_size_was_misjudged(spark, lopsid
     assert 1 < files["hot"].file_count <= math.ceil(2 * files["hot"].byte_count / file_bytes)
 
 
-@pytest.mark.parametrize(("source_bytes", "ratio", "files"), [(10, -1, 1), (899, 1, 1), (1500, 4, 4)])
-def test_partitions_are_spread_by_their_ratio(spark, lopsided, tmp_path, source_bytes, ratio, files):
+@pytest.mark.parametrize(
+    ("source_bytes", "ratio", "files"), [(10, -1, 1), (899, 1, 1), (1500, 4, 4)]
+)
+def test_partitions_are_spread_by_their_ratio(
+    spark, lopsided, tmp_path, source_bytes, ratio, files
+):
     target = FileTable(f"{tmp_path}/t", lopsided.schema, ("k",))
     assert copies.copy_spread(lopsided, target, source_bytes, file_bytes=100) == ratio
     assert_same_rows(target.read(spark), lopsided)

@@ -43,8 +43,12 @@ def test_only_inputs_of_a_known_small_size_are_broadcast(spark, shuffling_spark)
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(shuffling_spark, how):
     rows = skewed(shuffling_spark)
-    entries = frame(shuffling_spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key bigint, v string")
-    assert_same_rows(lookup(rows, entries, ["key"], spread_by="id", how=how), rows.join(entries, "key", how))
+    entries = frame(
+        shuffling_spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key bigint, v string"
+    )
+    assert_same_rows(
+        lookup(rows, entries, ["key"], spread_by="id", how=how), rows.join(entries, "key", how)
+    )
 
 
 def test_a_hot_key_is_spread_over_tasks(unmerged_spark):
@@ -57,7 +61,10 @@ def test_a_hot_key_is_spread_over_tasks(unmerged_spark):
 def random_paths(random: Random, count: int) -> list[str]:
     segments = ["a", "ab", "b", "ä", ""]
     starts = ["/", "/", "", "s3://x/"]
-    return [random.choice(starts) + "/".join(random.choices(segments, k=random.randint(0, 5))) for _ in range(count)]
+    return [
+        random.choice(starts) + "/".join(random.choices(segments, k=random.randint(0, 5)))
+        for _ in range(count)
+    ]
 
 
 @pytest.mark.parametrize("prefix_count", [0, 12, 60])
@@ -67,10 +74,15 @@ def test_prefix_joins_equal_brute_force(either_spark, prefix_count):
     prefixes = set(random_paths(random, prefix_count))
     rows = frame(either_spark, paths, "id bigint, path string")
     folders = frame(either_spark, [(p, len(p)) for p in prefixes], "prefix string, size int")
-    under = {i: [p for p in prefixes if path is not None and f"{path}/".startswith(f"{p}/")] for i, path in paths}
+    under = {
+        i: [p for p in prefixes if path is not None and f"{path}/".startswith(f"{p}/")]
+        for i, path in paths
+    }
 
     pairs = join_enclosing(rows, "path", folders, "prefix", spread_by="id")
-    assert tuples(pairs, "id", "prefix") == sorted(((i, p) for i in under for p in under[i]), key=repr)
+    assert tuples(pairs, "id", "prefix") == sorted(
+        ((i, p) for i in under for p in under[i]), key=repr
+    )
 
     longest = join_longest_prefix(rows, "path", folders, "prefix", key=["id"])
     best = {i: max(found, key=len, default=None) for i, found in under.items()}
@@ -80,8 +92,13 @@ def test_prefix_joins_equal_brute_force(either_spark, prefix_count):
 
 def test_rows_are_numbered_across_slices(unmerged_spark):
     random = Random(1)
-    rows = [(random.choice(["hot", "hot", "a", str(i)]), random.choice([None, "x", "ä"]), i) for i in range(900)]
-    numbered = number_rows(frame(unmerged_spark, rows, "g string, o string, i int"), ["g"], ["o", "i"], "n")
+    rows = [
+        (random.choice(["hot", "hot", "a", str(i)]), random.choice([None, "x", "ä"]), i)
+        for i in range(900)
+    ]
+    numbered = number_rows(
+        frame(unmerged_spark, rows, "g string, o string, i int"), ["g"], ["o", "i"], "n"
+    )
 
     seen, expected = Counter(), []
     for row in sorted(rows, key=lambda row: (row[1] or "", row[2])):
@@ -109,7 +126,9 @@ def test_components_equal_brute_force(either_spark, passes):
         groups |= dict.fromkeys(merged, merged)
 
     found = graph.connected_components(frame(either_spark, edges, "a int, b int"))
-    assert dict(found.collect()) == {n: min(group) for n, group in groups.items() if min(group) != n}
+    assert dict(found.collect()) == {
+        n: min(group) for n, group in groups.items() if min(group) != n
+    }
     assert len(passes) <= 12
 
 

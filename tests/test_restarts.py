@@ -46,7 +46,9 @@ def finishes(spark, action, stop_before: int) -> bool:
 
 
 @pytest.mark.parametrize("stop_before", range(7))
-def test_a_downgrade_ends_in_the_same_table_wherever_it_stopped(spark, rows, database, tmp_path, stop_before):
+def test_a_downgrade_ends_in_the_same_table_wherever_it_stopped(
+    spark, rows, database, tmp_path, stop_before
+):
     name = f"{database}.t"
     rows.write.format("orc").partitionBy("k").bucketBy(2, "id").saveAsTable(name)
 
@@ -126,7 +128,9 @@ def test_a_stopped_migration_goes_on_without_copying_finished_tables(spark, rows
     assert finished and not (tmp_path / "waiting").exists()
 
     phases = migrate(execute=True)
-    assert phases == {"done": "RETRY_SKIPPED_PAST_SUCCESS", "begun": "PROCESSED", "waiting": "PROCESSED"}
+    assert phases == {
+        "done": "RETRY_SKIPPED_PAST_SUCCESS", "begun": "PROCESSED", "waiting": "PROCESSED"
+    }
     assert data_files(tmp_path / "done") == finished
     for table in tables:
         assert_same_rows(table.target(str(tmp_path), rows).read(spark), rows)
@@ -150,15 +154,26 @@ def test_one_tables_failure_does_not_stop_the_others(spark, rows, tmp_path):
 
 
 def test_a_rerun_copies_only_missing_and_differing_files(spark, tmp_path):
-    contents = {"a/empty": b"", "a/k=50%25 x/f.gz": b"not really compressed", "a/same": b"1", "a/flip": b"12"}
+    contents = {
+        "a/empty": b"",
+        "a/k=50%25 x/f.gz": b"not really compressed",
+        "a/same": b"1",
+        "a/flip": b"12",
+    }
     for name, content in contents.items():
         (tmp_path / "old" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "old" / name).write_bytes(content)
-    plan = frame(spark, [(f"file:{tmp_path}/old/a", f"{tmp_path}/new")], "source_dir string, target_dir string")
+    plan = frame(
+        spark,
+        [(f"file:{tmp_path}/old/a", f"{tmp_path}/new")],
+        "source_dir string, target_dir string",
+    )
     files = file_copy.planned_files(plan)
 
     def statuses(record) -> dict[str, str]:
-        return {row.target_path.removeprefix(f"{tmp_path}/new/"): row.status for row in record.collect()}
+        return {
+            row.target_path.removeprefix(f"{tmp_path}/new/"): row.status for row in record.collect()
+        }
 
     assert statuses(file_copy.copy_files(files)) == dict.fromkeys(contents, "COPIED")
     (tmp_path / "new/a/empty").unlink()
@@ -168,7 +183,9 @@ def test_a_rerun_copies_only_missing_and_differing_files(spark, tmp_path):
     again = statuses(file_copy.copy_files(files))
     assert again == dict.fromkeys(contents, "SKIPPED") | dict.fromkeys(damage, "COPIED")
     copied = [path for path in (tmp_path / "new").rglob("*") if path.is_file()]
-    assert {str(path.relative_to(tmp_path / "new")): path.read_bytes() for path in copied} == contents
+    assert {
+        str(path.relative_to(tmp_path / "new")): path.read_bytes() for path in copied
+    } == contents
 
 
 def test_colliding_and_vanished_files_fail_alone(spark, tmp_path):
@@ -176,7 +193,9 @@ def test_colliding_and_vanished_files_fail_alone(spark, tmp_path):
         (tmp_path / name).write_text(name)
     moves = [("a", "both"), ("b", "both"), ("vanished", "x"), ("c", "fine")]
     listed = [(f"{tmp_path}/{source}", f"{tmp_path}/new/{target}", 1) for source, target in moves]
-    record = file_copy.copy_files(frame(spark, listed, "source_path string, target_path string, size_bytes bigint"))
+    record = file_copy.copy_files(
+        frame(spark, listed, "source_path string, target_path string, size_bytes bigint")
+    )
     assert tuples(record, "status") == [("COPIED",), *[("FAILED",)] * 3]
     assert [path.name for path in (tmp_path / "new").iterdir()] == ["fine"]
 

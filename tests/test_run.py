@@ -69,7 +69,9 @@ def test_linked_tables_can_be_converted_in_the_merged_copy(spark, tmp_path):
     warehouse.table("parts", location="hdfs://oldlake/parts", partitions=["dt=1"])
     catalog = warehouse.catalog(spark, tmp_path)
 
-    for preset, lake, owned in ((jobs.LINKED, "oldlake", False), (jobs.CONVERT_LINKED, "newlake", True)):
+    for preset, lake, owned in (
+        (jobs.LINKED, "oldlake", False), (jobs.CONVERT_LINKED, "newlake", True)
+    ):
         result = run_migration(catalog, replace(preset, execute=True), f"{tmp_path}/{lake}")
         assert result.passed and set(tuples(result.tables, "phase")) == {("PROCESSED",)}
         catalog = merged_catalog(catalog, tmp_path / lake)
@@ -92,7 +94,9 @@ def test_a_failing_statement_stops_its_own_table_only(spark, tmp_path):
 
     assert result.failed_tables == 1
     assert tuples(result.tables, "tbl_name", "phase") == [("bad", "ERROR"), ("good", "PROCESSED")]
-    assert tuples(spark.read.parquet(f"{tmp_path}/o/failed_statements"), "step") == [("CREATE_TARGET",)]
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/o/failed_statements"), "step"
+    ) == [("CREATE_TARGET",)]
     sent = log.read_text().splitlines()
     assert sent[:2] == ["RIGHT CREATE DATABASE IF NOT EXISTS db", "LEFT USE db"]
     assert [sql for sql in sent if "bad" in sql][-1].endswith("IF NOT EXISTS `mig_shadow_bad`(")
@@ -111,7 +115,9 @@ def test_a_failing_database_stops_its_tables(spark, tmp_path):
     settings = replace(jobs.SCHEMA_ONLY, execute=True, connections=2)
     catalog = warehouse.catalog(spark, tmp_path)
     result = run_migration(catalog, settings, f"{tmp_path}/o", recording(str(log), "EXISTS bad"))
-    assert tuples(result.tables, "db_name", "reason") == [("bad", "STATEMENT_FAILED"), ("good", None)]
+    assert tuples(result.tables, "db_name", "reason") == [
+        ("bad", "STATEMENT_FAILED"), ("good", None)
+    ]
     assert "bad" not in log.read_text() and log.read_text().count("ADD IF NOT EXISTS") == 2
 
 
@@ -126,7 +132,9 @@ def test_a_failed_run_can_be_resumed_from_its_own_records(spark, tmp_path):
     records = read_table(spark, f"{tmp_path}/o", "run_records")
     assert tuples(issue_summary(records), "error_count") == [(1,)]
     left = worklist(catalog.candidates(), records).where("next_action != 'DONE'")
-    assert tuples(plan_migration(catalog.restricted_to(left), settings).tables, "tbl_name") == [("bad",)]
+    assert tuples(
+        plan_migration(catalog.restricted_to(left), settings).tables, "tbl_name"
+    ) == [("bad",)]
 
 
 def test_a_saved_catalog_gives_the_same_plan_offline(spark, tmp_path):
@@ -135,22 +143,32 @@ def test_a_saved_catalog_gives_the_same_plan_offline(spark, tmp_path):
     entries = snapshots.read_snapshot(spark, f"{tmp_path}/snapshot")
     offline = catalog.replacing(**snapshots.as_metastore(entries))
     found, expected = (
-        plan_migration(source, jobs.DUMP).statements.dropna(subset="tbl_name") for source in (offline, catalog)
+        plan_migration(source, jobs.DUMP).statements.dropna(subset="tbl_name")
+        for source in (offline, catalog)
     )
     assert_same_rows(found, expected)
 
 
 def test_a_replay_takes_each_databases_latest_whole_snapshot(spark, tmp_path):
     def document(database: str, table: str, on_target: bool = False) -> str:
-        source = {"exists": True, "definition": definition(table, "/t"), "partitions": {"dt=1": "/p"}}
+        source = {
+            "exists": True, "definition": definition(table, "/t"), "partitions": {"dt=1": "/p"}
+        }
         sides = {"environments": {LEFT: source, RIGHT: source | {"exists": on_target}}}
         return json.dumps({"databases": {database: {"tables": {table: sides}}}})
 
     warehouse = Warehouse()
     # The last document is deliberately cut off.
-    texts = [document("a", "old"), document("b", "t", True), document("a", "new"), document("a", "x")[:-1]]
+    texts = [
+        document("a", "old"),
+        document("b", "t", True),
+        document("a", "new"),
+        document("a", "x")[:-1],
+    ]
     for day, text in enumerate(texts):
-        warehouse.add("saved_snapshots", snapshot_id=-day, saved_at=NOON + timedelta(day), doc_text=text)
+        warehouse.add(
+            "saved_snapshots", snapshot_id=-day, saved_at=NOON + timedelta(day), doc_text=text
+        )
     assert tuples(jobs.snapshot_replay(spark, warehouse.write(tmp_path))) == [
         ("a", "new", "CREATE", "CALCULATED_SQL", "hdfs://newlake/t", False, 1),
         ("b", "t", "LEAVE", "ERROR", None, None, None),
@@ -162,11 +180,17 @@ def test_rows_cannot_be_moved_without_connections(spark):
         run_migration(Catalog.from_parquet(spark, "/nowhere"), replace(jobs.HYBRID, execute=True))
 
 
-def test_the_configured_run_decides_like_its_strategy_and_signals_failures(spark, data_root, tmp_path):
+def test_the_configured_run_decides_like_its_strategy_and_signals_failures(
+    spark, data_root, tmp_path
+):
     data_dir = f"{data_root}/sf0.001"
     found = jobs.configured_migration_run(spark, data_dir, output_dir=str(tmp_path / "o"))
-    decided = found.where("action != 'SKIP'").fillna({"reason": "READY"}).withColumnRenamed("reason", "status")
-    assert_same_rows(decided, jobs.hybrid_migration_plan(spark, data_dir).drop("needs_transfer", "needs_shadow"))
+    decided = found.where("action != 'SKIP'").fillna({"reason": "READY"}).withColumnRenamed(
+        "reason", "status"
+    )
+    assert_same_rows(
+        decided, jobs.hybrid_migration_plan(spark, data_dir).drop("needs_transfer", "needs_shadow")
+    )
     assert set(tuples(found, "run_passed")) == {(False,)}
     summary = spark.read.parquet(f"{tmp_path}/o/databases").groupBy().sum("table_count", "failed")
     assert tuples(summary) == [(found.count(), found.where("phase = 'ERROR'").count())]
@@ -188,6 +212,8 @@ def test_the_command_line_tells_how_a_run_went(spark, tmp_path, capsys):
     assert migrate("b", strategy="COMMON") == cli.TABLES_FAILED
     assert migrate("c", strategy="COMMON", selection={"include_tables": "new"}) == cli.PASSED
 
-    assert cli.main(["job", "table_classification", data_dir, f"{tmp_path}/d"], spark.newSession()) == 0
+    assert cli.main(
+        ["job", "table_classification", data_dir, f"{tmp_path}/d"], spark.newSession()
+    ) == 0
     assert spark.read.parquet(f"{tmp_path}/d/result").count() == 3
     assert cli.main(["jobs"]) == 0 and "copy_plan" in capsys.readouterr().out

@@ -38,8 +38,10 @@ def test_a_metastore_database_is_read_over_jdbc(spark, tmp_path):
     url = "jdbc:derby:memory:metastore"
     setup = [
         'CREATE TABLE DBS (DB_ID BIGINT, NAME VARCHAR(9), "DESC" VARCHAR(9))',
-        "CREATE TABLE TBLS (TBL_ID BIGINT, DB_ID BIGINT, TBL_NAME VARCHAR(9), SD_ID BIGINT, CREATE_TIME INT)",
-        "CREATE TABLE PARTITIONS (PART_ID BIGINT, TBL_ID BIGINT, PART_NAME VARCHAR(9), SD_ID BIGINT)",
+        "CREATE TABLE TBLS (TBL_ID BIGINT, DB_ID BIGINT, TBL_NAME VARCHAR(9), SD_ID BIGINT, "
+        "CREATE_TIME INT)",
+        "CREATE TABLE PARTITIONS (PART_ID BIGINT, TBL_ID BIGINT, PART_NAME VARCHAR(9), "
+        "SD_ID BIGINT)",
         "CREATE TABLE SDS (SD_ID BIGINT, LOCATION VARCHAR(9))",
         "INSERT INTO DBS VALUES (1, 'db', NULL)",
         "INSERT INTO TBLS VALUES (1, 1, 't', 1, 60)",
@@ -51,11 +53,16 @@ def test_a_metastore_database_is_read_over_jdbc(spark, tmp_path):
             database.createStatement().execute(statement)
 
     (tmp_path / "dump.json").write_text('{"tbl_id": 1, "position": 0, "line": "CREATE VIEW t"}')
-    left = metastore.JdbcMetastore("LEFT", url, connections=3, definition_dump=f"{tmp_path}/dump.json")
+    left = metastore.JdbcMetastore(
+        "LEFT", url, connections=3, definition_dump=f"{tmp_path}/dump.json"
+    )
     stored = metastore.read_metastores(spark, left, metastore.JdbcMetastore("RIGHT", url))
     catalog = Catalog(spark, stored.get)
-    assert tuples(metastore.partition_locations(catalog), "env", "part_name", "partition_location") == [
-        (env, *partition) for env in ("LEFT", "RIGHT") for partition in (("dt=1", "/t/dt=1"), ("dt=2", None))
+    located = metastore.partition_locations(catalog)
+    assert tuples(located, "env", "part_name", "partition_location") == [
+        (env, *partition)
+        for env in ("LEFT", "RIGHT")
+        for partition in (("dt=1", "/t/dt=1"), ("dt=2", None))
     ]
     assert catalog.raw("meta_tbls").select(F.unix_seconds("created_at")).first()[0] == 60
     assert tuples(catalog.tables(), "env", "kind") == [("LEFT", "VIEW"), ("RIGHT", "OTHER")]
@@ -82,7 +89,9 @@ def test_a_large_table_is_split_over_bounded_documents(spark, tmp_path):
     names = [f'dt="{n}\\ä' for n in range(100)] + ["dt=twice"] * 2
     warehouse.table("t", location="/t", partitions=names)
     folder = tmp_path / "snapshot"
-    snapshots.write_snapshot(warehouse.catalog(spark, tmp_path), str(folder), partitions_per_document=16)
+    snapshots.write_snapshot(
+        warehouse.catalog(spark, tmp_path), str(folder), partitions_per_document=16
+    )
 
     entries = snapshots.read_snapshot(spark, str(folder))
     assert entries.select(F.max(F.size("partitions"))).first()[0] <= 16
@@ -108,11 +117,15 @@ def test_real_folders_are_listed_at_any_depth(spark, tmp_path):
     for name, size in sizes.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(b"x" * size)
-    roots = frame(spark, [(f"file:{tmp_path}/{name}",) for name in ("a", "a/b", "gone")], "root string")
+    roots = frame(
+        spark, [(f"file:{tmp_path}/{name}",) for name in ("a", "a/b", "gone")], "root string"
+    )
 
     def listed(**options) -> dict[str, int]:
         rows = list_files(roots, **options).collect()
-        names = [f"{row.dir_path}/{row.file_name}".removeprefix(f"file:{tmp_path}/") for row in rows]
+        names = [
+            f"{row.dir_path}/{row.file_name}".removeprefix(f"file:{tmp_path}/") for row in rows
+        ]
         assert len(set(names)) == len(names)
         return dict(zip(names, (row.size_bytes for row in rows)))
 

@@ -49,14 +49,22 @@ def test_partitions_without_a_table_or_location_are_quarantined(spark, tmp_path)
     warehouse.partition(-1, "dt=2", "/x")
     data_dir, output = warehouse.write(tmp_path), f"{tmp_path}/o"
     assert jobs.stream_partition_sync(spark, data_dir, output_dir=output).isEmpty()
-    quarantine = streams.quarantined_partitions(Catalog.from_parquet(spark, data_dir), output).read()
-    assert tuples(quarantine, "part_name", "reason") == [("dt=1", "UNKNOWN_LOCATION"), ("dt=2", "NO_TABLE")]
+    quarantine = streams.quarantined_partitions(
+        Catalog.from_parquet(spark, data_dir), output
+    ).read()
+    assert tuples(quarantine, "part_name", "reason") == [
+        ("dt=1", "UNKNOWN_LOCATION"), ("dt=2", "NO_TABLE")
+    ]
 
 
 def test_upserts_count_once_through_replays_folds_and_torn_writes(spark, tmp_path):
     schema = "k string, n bigint"
     table = UpsertTable(
-        spark, str(tmp_path), schema, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), fold_every=2
+        spark,
+        str(tmp_path),
+        schema,
+        lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")),
+        fold_every=2,
     )
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1, 2, 2, 3):

@@ -5,7 +5,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from lakeshift.errors import InvalidSettings
-from lakeshift.workspace import Output, concurrently, discard_intermediates, materialize, shared_folder
+from lakeshift.workspace import (
+    Output,
+    concurrently,
+    discard_intermediates,
+    materialize,
+    shared_folder,
+)
 
 
 def session_without_folder(master: str):
