@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.functions.conditions import first_fit
 from lakeshift.functions.statements import set_database_property
-from lakeshift.functions.text import fill, first_fit, matches_whole, trimmed
+from lakeshift.functions.text import fill, matches_whole, trimmed
 from lakeshift.inventory.selection import check_patterns
 from lakeshift.locations.warehouses import target_database
 from lakeshift.settings import Settings

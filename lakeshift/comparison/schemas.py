@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl
-from lakeshift.functions.text import first_fit
+from lakeshift.functions.conditions import first_fit
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.vocabulary import LEFT, NATIVE_KINDS, RIGHT
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl, formats
 from lakeshift.functions import ddl_text as T
+from lakeshift.functions.conditions import holds, notes
 from lakeshift.functions.edits import substitute, verbatim
-from lakeshift.functions.text import fill, holds, notes
+from lakeshift.functions.text import fill
 
 Repair = Callable[[Column], Column]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeshift.definitions.repairs import ALL_REPAIRS, apply_repairs
 from lakeshift.functions import ddl, edits, formats, properties
 from lakeshift.functions import ddl_text as T
-from lakeshift.functions.text import first_fit, notes
+from lakeshift.functions.conditions import first_fit, notes
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import has_partition_columns
 from lakeshift.vocabulary import SHADOW_PREFIX, TRANSFER_PREFIX, Kind, Prop
@@ -103,8 +103,9 @@ def define_targets(
     ``properties``, the ``markers`` among those, and ``changes``: the edits worth reporting.
     """
     text, kind = F.col("ddl"), F.col("kind")
-    artificial = edits.has_artificial_buckets(F.col("buckets"), settings.bucket_threshold)
-    loses_buckets = (kind == Kind.ACID) & artificial & T.has(text, ddl.BUCKET_CLAUSE)
+    # Old warehouses forced buckets on transactional tables; very few of them were never meant.
+    artificial = (kind == Kind.ACID) & (F.col("buckets") <= settings.bucket_threshold)
+    loses_buckets = artificial & T.has(text, ddl.BUCKET_CLAUSE)
     converted = external & (kind != Kind.EXTERNAL)
     head = edits.declare(ddl.head(text), F.col("tbl_name"), external, settings.create_if_not_exists)
     head = edits.drop_buckets(head, loses_buckets)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl_text as T
 from lakeshift.functions import properties
+from lakeshift.functions.conditions import first_fit
 from lakeshift.functions.paths import read_location
-from lakeshift.functions.text import first_fit, trimmed
+from lakeshift.functions.text import trimmed
 from lakeshift.vocabulary import Kind, Prop
 
 # Lines that open a clause.

@@ -71,11 +71,6 @@ def set_properties(
     return F.concat(ddl.head(text), properties.as_clause(properties.first_of_each_key(pairs)))
 
 
-def has_artificial_buckets(buckets: Column, threshold: int) -> Column:
-    """Old warehouses forced buckets on transactional tables; so few of them were never meant."""
-    return buckets.between(1, threshold)
-
-
 def drop_buckets(text: Column, when: Column | None = None) -> Column:
     """Remove the bucket clause, sort order included."""
     return substitute(text, ddl.BUCKET_CLAUSE, "", when)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl
 from lakeshift.functions import ddl_text as T
-from lakeshift.functions.text import first_fit, holds
+from lakeshift.functions.conditions import first_fit, holds
 from lakeshift.vocabulary import TARGET_FILE_BYTES
 
 UNKNOWN = "UNKNOWN"

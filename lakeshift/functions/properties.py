@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl_text as T
-from lakeshift.functions.text import fill, holds, null_if_empty
+from lakeshift.functions.conditions import holds
+from lakeshift.functions.text import fill, null_if_empty
 
 CLAUSE = "TBLPROPERTIES ("
 

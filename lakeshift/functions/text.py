@@ -24,26 +24,6 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def holds(condition: Column) -> Column:
-    """The condition, with null read as false."""
-    return condition.eqNullSafe(True)
-
-
-def first_fit(*cases: tuple[Column, Column | str | None], otherwise=None) -> Column:
-    """The value of the first (condition, value) pair whose condition holds."""
-    (condition, value), *others = cases
-    chosen = F.when(condition, value)
-    for condition, value in others:
-        chosen = chosen.when(condition, value)
-    return chosen.otherwise(otherwise)
-
-
-def notes(**conditions: Column) -> Column:
-    """The names of those conditions that hold, as an array."""
-    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    return F.array_except(names.cast("array<string>"), F.lit([None]))
-
-
 def fill(template: str, **values: Column | str) -> Column:
     """Fill a ``{name}`` template. Names without a value are columns; any null gives null."""
     parts = []

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.functions.text import first_fit, is_blank
+from lakeshift.functions.conditions import first_fit
+from lakeshift.functions.text import is_blank
 from lakeshift.sources.catalog import TABLE_NAME
 from lakeshift.vocabulary import Phase
 

@@ -5,8 +5,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.errors import InvalidSettings
-from lakeshift.functions.text import first_fit, matches_whole
-from lakeshift.inventory.storage import MEASURES, exceeds, measure_tables
+from lakeshift.functions.conditions import first_fit
+from lakeshift.functions.numbers import exceeds
+from lakeshift.functions.text import matches_whole
+from lakeshift.inventory.storage import MEASURES, measure_tables
 from lakeshift.settings import Selection
 from lakeshift.sources.catalog import Catalog, is_remnant
 from lakeshift.vocabulary import LEFT, MIB, NATIVE_KINDS, PLAIN_KINDS, Kind

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions import paths
-from lakeshift.functions.text import holds
+from lakeshift.functions.conditions import holds
+from lakeshift.functions.numbers import floor_divide
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.prefixes import join_enclosing
 from lakeshift.sources.catalog import Catalog
@@ -25,11 +26,6 @@ MEASURES = ("dir_count", "file_count", "data_size")
 _SKETCH_BITS = 14
 
 
-def floor_divide(total: Column, parts: Column | int) -> Column:
-    """Whole-number division that stays exact beyond 2**53; null for zero parts."""
-    return F.call_function("div", total, F.nullif(F.lit(parts), F.lit(0)))
-
-
 def folder_totals(files: DataFrame, small_below: int = TARGET_FILE_BYTES // 2) -> DataFrame:
     """Totals of the files directly in each folder, each file once however often it is listed."""
     distinct = files.select("dir_path", "file_name", "size_bytes", "modified_at").distinct()
@@ -146,8 +142,3 @@ def unclaimed_folders(catalog: Catalog) -> DataFrame:
         folders.select("dir_path"), "dir_path", claims, "location", spread_by="dir_path"
     )
     return folders.join(claimed, "dir_path", "left_anti")
-
-
-def exceeds(value: Column, limit: int) -> Column:
-    """Whether the value is above a limit. A null value passes; a limit of 0 or less is off."""
-    return holds(value > limit) if limit > 0 else F.lit(False)

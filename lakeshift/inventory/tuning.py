@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions.formats import target_file_bytes
-from lakeshift.inventory.storage import floor_divide
+from lakeshift.functions.numbers import floor_divide
 
 # A warehouse allows this many dynamic partitions per statement unless it is told otherwise.
 DEFAULT_PARTITION_ALLOWANCE = 1000

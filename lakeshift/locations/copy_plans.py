@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions import partitions, paths
-from lakeshift.functions.text import fill, first_fit, holds
+from lakeshift.functions.conditions import first_fit, holds
+from lakeshift.functions.text import fill
 from lakeshift.inventory.selection import select_tables
 from lakeshift.inventory.storage import folder_totals
 from lakeshift.locations.translation import as_external, translate_aligned, translate_relative

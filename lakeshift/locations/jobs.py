@@ -14,9 +14,7 @@ from lakeshift.sources.schemas import read_table
 from lakeshift.vocabulary import LEFT, NATIVE_KINDS, TRANSFER_PREFIX, Prop
 from lakeshift.workspace import Output, concurrently, materialize
 
-DIRECT = site.preset()
 PREFIXED = site.preset(database_prefix="dr_")
-STAGED = site.preset(staging_storage=site.STAGING_STORAGE)
 
 
 def location_parts(
@@ -76,7 +74,7 @@ def warehouse_resolution(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = DIRECT,
+    settings: Settings = site.DIRECT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Where each source database's external and managed tables belong.
@@ -111,7 +109,7 @@ def location_map_build(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = DIRECT,
+    settings: Settings = site.DIRECT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The user's location map, completed with the mappings that the warehouse plans imply.
@@ -153,7 +151,7 @@ def translate_locations_aligned(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = DIRECT,
+    settings: Settings = site.DIRECT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """New locations by the location map, or else below the database's warehouse folders.
@@ -200,7 +198,7 @@ def copy_plan(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = DIRECT,
+    settings: Settings = site.DIRECT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The fewest folder copies that move all tables: which source goes into which target folder.
@@ -237,7 +235,7 @@ def copy_jobs_consolidated(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = DIRECT,
+    settings: Settings = site.DIRECT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Few large copy jobs over the folders that hold the tables.
@@ -257,7 +255,7 @@ def copy_plan_two_hop(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = STAGED,
+    settings: Settings = site.STAGED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Folder copies through staging storage, for clusters that can't see each other.
@@ -277,7 +275,7 @@ def copy_plan_aligned(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = DIRECT,
+    settings: Settings = site.DIRECT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The folder copies, renames included, that bring plain tables to their aligned locations.
@@ -289,7 +287,7 @@ def copy_plan_aligned(
 
 
 def copy_plan_volumes(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT
+    spark: SparkSession, data_dir: str, *, settings: Settings = site.DIRECT
 ) -> DataFrame:
     """Files and bytes of each job of :func:`copy_plan`, for scheduling the transfers."""
     catalog = Catalog.from_parquet(spark, data_dir)
@@ -299,7 +297,7 @@ def copy_plan_volumes(
 
 
 def target_collisions(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DIRECT
+    spark: SparkSession, data_dir: str, *, settings: Settings = site.DIRECT
 ) -> DataFrame:
     """Target folders in which the data of different source folders would be mixed."""
     catalog = Catalog.from_parquet(spark, data_dir)

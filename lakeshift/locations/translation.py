@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions import paths
-from lakeshift.functions.text import first_fit
+from lakeshift.functions.conditions import first_fit
 from lakeshift.locations.warehouses import target_database, under_target_name, with_homes
 from lakeshift.operators.prefixes import join_longest_prefix
 from lakeshift.settings import Settings

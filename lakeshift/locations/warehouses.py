@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lakeshift.errors import InvalidSettings
 from lakeshift.functions import paths
-from lakeshift.functions.text import fill, first_fit, is_blank, trimmed
+from lakeshift.functions.conditions import first_fit
+from lakeshift.functions.text import fill, is_blank, trimmed
 from lakeshift.operators.joins import lookup
 from lakeshift.settings import Settings, Warehouse
 from lakeshift.sources.catalog import Catalog

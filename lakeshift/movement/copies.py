@@ -7,14 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.movement.file_tables import FileTable
-from lakeshift.movement.layout import Layout, deal, with_partition_values
-from lakeshift.movement.validation import in_partitions, partition_key
+from lakeshift.movement.layout import Layout, columns, deal, with_partition_values
+from lakeshift.movement.partitions import in_partitions, partition_key
 from lakeshift.vocabulary import TARGET_FILE_BYTES
 from lakeshift.workspace import materialize
 
+_TASKS_PER_FILE = 3
+
 
 def _task_count(spark: SparkSession, files: float) -> int:
-    return max(spark.sparkContext.defaultParallelism, math.ceil(files))
+    """More tasks than files, so that hashing seldom gives one task two large files to write."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(files * _TASKS_PER_FILE))
 
 
 def _group_sizes(rows: DataFrame, group: Column) -> tuple[DataFrame, int]:
@@ -71,9 +74,8 @@ def copy_spread(
     """
     rows = with_partition_values(rows, target.partition_by)
     partition = partition_key(target.partition_by)
-    # A table smaller than one file has the lowest ratio whatever its partitions are.
-    partitions = rows.select(partition).distinct().count() if source_bytes >= file_bytes else 1
-    ratio = source_bytes // max(partitions, 1) // file_bytes - 1
+    partitions = max(rows.select(columns(target.partition_by)).distinct().count(), 1)
+    ratio = source_bytes // partitions // file_bytes - 1
     pieces = max(ratio, 1)
     tasks = _task_count(rows.sparkSession, partitions * pieces)
     target.create(deal(rows, partition, pieces, tasks), Layout.AS_READ)

@@ -1,14 +1,12 @@
 """Ready-made copies of the site's business tables. Each describes its target as read back."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.movement import catalog_tables, copies, packages, validation
 from lakeshift.movement.file_tables import FileTable
+from lakeshift.movement.partitions import join_partitions, totals
 from lakeshift.movement.staging import copy_through_staging
-from lakeshift.movement.validation import join_partitions
 from lakeshift.site import PAYLOAD_PARTITIONS
 from lakeshift.sources.schemas import read_table, table_path
 from lakeshift.vocabulary import TARGET_FILE_BYTES
@@ -30,14 +28,6 @@ def flat_payload(rows: DataFrame) -> DataFrame:
     )
 
 
-def totals(
-    rows: DataFrame, keys: Sequence[Column | str], count: str, **measures: Column
-) -> DataFrame:
-    """Per group: the number of rows under the name ``count``, and further named aggregates."""
-    named = (measure.alias(name) for name, measure in measures.items())
-    return rows.groupBy(*keys).agg(F.count("*").alias(count), *named)
-
-
 def _stored(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, int]:
     """A table of the data folder, and the bytes of its files."""
     rows = read_table(spark, data_dir, name)

@@ -7,39 +7,17 @@ partitions that really differ are ever compared row by row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.functions.text import first_fit
+from lakeshift.functions.conditions import first_fit
 from lakeshift.movement import catalog_tables
 from lakeshift.movement.file_tables import EXACT_TIMES, require_same_columns
-from lakeshift.movement.layout import columns, row_hash, with_partition_values
-from lakeshift.operators.joins import lookup
+from lakeshift.movement.layout import columns, with_partition_values
+from lakeshift.movement.partitions import in_partitions, join_partitions, partition_key
 from lakeshift.workspace import materialize
 
 
-def partition_key(partition_by: Sequence[str]) -> Column:
-    """The partition values as one value, in which null equals null. Never null itself."""
-    return F.struct(F.lit(0).alias("_table"), *columns(partition_by))
-
-
-def join_partitions(
-    left: DataFrame, right: DataFrame, partition_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Add the columns of ``right`` to ``left``, where both have one row per partition."""
-    key = partition_key(partition_by)
-    keyed = right.withColumn("_partition", key).drop(*partition_by)
-    return left.withColumn("_partition", key).join(keyed, "_partition", how).drop("_partition")
-
-
-def in_partitions(rows: DataFrame, partitions: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The rows that lie in one of the partitions."""
-    key = partition_key(partition_by).alias("_partition")
-    keyed, wanted = rows.select("*", key), partitions.select(key)
-    kept = lookup(keyed, wanted, ["_partition"], spread_by=row_hash(rows), how="left_semi")
-    return kept.select(columns(rows.columns))
-
-
 def _signed(source: DataFrame, target: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Both tables' rows, with ``_sign`` 1 for the source's and -1 for the target's."""
     require_same_columns(source.schema, target.schema, "the target")

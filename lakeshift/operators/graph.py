@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.functions.text import holds
+from lakeshift.functions.conditions import holds
 from lakeshift.operators.joins import lookup
 from lakeshift.workspace import materialize
 

@@ -5,10 +5,11 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from lakeshift.definitions.rewriting import define_targets, repaired
-from lakeshift.functions import edits, formats, properties, statements
-from lakeshift.functions.text import first_fit, is_blank
+from lakeshift.functions import formats, properties, statements
+from lakeshift.functions.conditions import first_fit
+from lakeshift.functions.numbers import exceeds
+from lakeshift.functions.text import is_blank
 from lakeshift.inventory.selection import select_tables
-from lakeshift.inventory.storage import exceeds
 from lakeshift.plans import plan as P
 from lakeshift.plans.loads import load_steps, with_load_facts, working_folder
 from lakeshift.plans.row_moves import EXPORT_IMPORT, SQL, package_steps
@@ -51,14 +52,13 @@ def plan_acid_in_place(catalog: Catalog, settings: Settings) -> P.Plan:
         location=default_folder,
         markers=marker,
     )
-    artificial = edits.has_artificial_buckets(F.col("buckets"), settings.bucket_threshold)
     tables = P.record(
         tables,
         "route",
         "buckets",
         *load_facts,
         issues=F.when(by_query, F.concat("repairs", "changes")),
-        drops_buckets=by_query & artificial,
+        drops_buckets=by_query & F.array_contains("changes", "BUCKETS_REMOVED"),
         target_location=default_folder,
         working_dir=working_folder(settings),
         sets_purge=owns_data,

@@ -11,7 +11,7 @@ from lakeshift import site
 from lakeshift.definitions.rewriting import arrives_external, working_name
 from lakeshift.functions import ddl_text as T
 from lakeshift.functions import statements
-from lakeshift.functions.text import first_fit, holds
+from lakeshift.functions.conditions import first_fit, holds
 from lakeshift.locations.warehouses import unusable_plans
 from lakeshift.operators.numbering import number_rows
 from lakeshift.plans.databases import database_statements

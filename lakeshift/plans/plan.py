@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeshift.definitions.rewriting import schema_seal
 from lakeshift.functions import ddl_text as T
 from lakeshift.functions import properties, statements
-from lakeshift.functions.text import first_fit, holds
+from lakeshift.functions.conditions import first_fit, holds
 from lakeshift.locations.warehouses import target_database
 from lakeshift.settings import Settings
 from lakeshift.sources.scripts import Step

@@ -15,9 +15,9 @@ from lakeshift.definitions import rewriting
 from lakeshift.definitions.rewriting import working_definition, working_name
 from lakeshift.functions import ddl_text as T
 from lakeshift.functions import paths, properties, statements
-from lakeshift.functions.text import first_fit, holds, notes
+from lakeshift.functions.conditions import first_fit, holds, notes
+from lakeshift.functions.numbers import exceeds
 from lakeshift.inventory.selection import select_tables
-from lakeshift.inventory.storage import exceeds
 from lakeshift.locations.translation import place_tables
 from lakeshift.plans import plan as P
 from lakeshift.plans.loads import load_steps, with_load_facts, working_folder

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.definitions.rewriting import define_targets, repaired
 from lakeshift.functions import statements
-from lakeshift.functions.text import first_fit, notes
+from lakeshift.functions.conditions import first_fit, notes
 from lakeshift.inventory.selection import select_tables, skip_reason
 from lakeshift.locations.copy_plans import exact_moves
 from lakeshift.locations.translation import as_external, place_tables, translate

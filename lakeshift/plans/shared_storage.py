@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.definitions.rewriting import define_targets, flag, repaired
 from lakeshift.functions import edits, properties, statements
-from lakeshift.functions.text import first_fit, holds, notes
+from lakeshift.functions.conditions import first_fit, holds, notes
 from lakeshift.inventory.selection import select_tables
 from lakeshift.locations.translation import place_tables
 from lakeshift.plans import plan as P

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from lakeshift.definitions.rewriting import define_targets, flag, repaired, source_owns_data
 from lakeshift.functions import paths, properties, statements
-from lakeshift.functions.text import first_fit, holds, notes
+from lakeshift.functions.conditions import first_fit, holds, notes
+from lakeshift.functions.numbers import exceeds
 from lakeshift.inventory.selection import select_tables
-from lakeshift.inventory.storage import exceeds
 from lakeshift.locations.copy_plans import exact_moves
 from lakeshift.locations.translation import translate_aligned
 from lakeshift.locations.warehouses import with_homes

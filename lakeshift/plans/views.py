@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions import statements
-from lakeshift.functions.text import first_fit, notes
+from lakeshift.functions.conditions import first_fit, notes
 from lakeshift.inventory.dependencies import READ_NAME, names_read, view_waves
 from lakeshift.inventory.selection import select_tables
 from lakeshift.operators.joins import lookup

@@ -9,6 +9,9 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Plans here have many expressions and stages; describing and compiling them again takes time.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Property keys need no locale rules, and loading those takes seconds in every JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a call site for each column expression triples the time it takes to build a plan.

@@ -19,3 +19,8 @@ def preset(**options) -> Settings:
         "run_marker": "run1",
     }
     return Settings(**(defaults | options))
+
+
+# For clusters that can read each other's storage, and for those that can't.
+DIRECT = preset()
+STAGED = preset(staging_storage=STAGING_STORAGE)

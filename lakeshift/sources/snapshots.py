@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.functions import ddl, ddl_text
-from lakeshift.functions.text import fill, holds, trimmed
+from lakeshift.functions.conditions import holds
+from lakeshift.functions.text import fill, trimmed
 from lakeshift.operators.joins import lookup
 from lakeshift.sources.catalog import Catalog
 from lakeshift.sources.catalog_changes import with_new_ids

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from lakeshift import site
 from lakeshift.history.records import phase_counts
 from lakeshift.movement.file_tables import FileTable
-from lakeshift.movement.jobs import totals
+from lakeshift.movement.partitions import totals
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import Catalog
 from lakeshift.sources.schemas import stream_table
 from lakeshift.streaming import streams
 from lakeshift.workspace import Output
 
-DIRECT = site.preset()
 FREEZE = datetime(2024, 10, 1, tzinfo=UTC)
 
 
@@ -35,7 +34,7 @@ def stream_partition_sync(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = DIRECT,
+    settings: Settings = site.DIRECT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Register partitions for the standby as they appear on the source, each exactly once."""

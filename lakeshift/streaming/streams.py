@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeshift.functions.text import first_fit
+from lakeshift.functions.conditions import first_fit
 from lakeshift.history.records import ATTEMPT, RECENCY, final_records
 from lakeshift.locations.translation import as_external, translate_relative
 from lakeshift.movement.file_tables import FileTable

@@ -1,41 +1,68 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from lakeshift.session import build_session
+from tests.awkward import awkward_warehouse
 
-# Tests run many small queries, for which compiling code costs more than it saves.
-SMALL_QUERIES = {
+LOCAL = {
     "spark.master": "local[*]",
     "spark.default.parallelism": "2",
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.shuffle.partitions": "2",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
+# On a handful of rows, compiling and re-planning cost more than they save.
+TINY_INPUTS = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.adaptive.enabled": "false",
+}
+
+# A small Spark job keeps only one core busy. Tests that need nothing but these fixtures and a
+# folder of their own share no changing state, so they run side by side.
+SHAREABLE = {"spark", "compiling_spark", "shuffling_spark", "data_root", "awkward_dir"}
+
+
+def session_like(spark, settings: dict):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def compiling_spark(tmp_path_factory):
+    """A session as in production: with generated code and adaptive plans."""
     folders = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session(SMALL_QUERIES | folders)
+    session = build_session(LOCAL | folders)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def shuffling_spark(spark):
+def spark(compiling_spark):
+    return session_like(compiling_spark, TINY_INPUTS)
+
+
+@pytest.fixture(scope="session")
+def shuffling_spark(compiling_spark):
     """A session in which nothing is small enough to broadcast, and whose clock isn't on UTC."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    return session
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    return session_like(compiling_spark, TINY_INPUTS | settings)
 
 
 @pytest.fixture(params=["spark", "shuffling_spark"])
@@ -47,3 +74,56 @@ def either_spark(request):
 def data_root() -> str:
     """The folder that holds the sample data at the scales sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(compiling_spark, tmp_path_factory) -> str:
+    return awkward_warehouse(1).write(tmp_path_factory.mktemp("awkward"))
+
+
+def _parameters(test) -> dict:
+    """The arguments that a test gets from its own ``parametrize`` marks."""
+    marks = [mark.args[0] for mark in test.iter_markers("parametrize")]
+    names = [name for given in marks for name in ([given] if isinstance(given, str) else given)]
+    return {name: test.callspec.params[name] for name in names}
+
+
+def _fixtures(test) -> set[str]:
+    return set(inspect.signature(test.function).parameters) - set(_parameters(test))
+
+
+def _can_share(test) -> bool:
+    return set() < _fixtures(test) - {"tmp_path"} <= SHAREABLE
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request, tmp_path_factory) -> dict:
+    """The outcomes of all selected tests that can share the session."""
+
+    def value(name: str):
+        return request.getfixturevalue(name) if name in SHAREABLE else tmp_path_factory.mktemp("t")
+
+    own = [test for test in request.session.items if test.path.parent == Path(__file__).parent]
+    calls = {
+        test: {name: value(name) for name in _fixtures(test)} for test in filter(_can_share, own)
+    }
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            test: pool.submit(test.function, **_parameters(test), **fixtures)
+            for test, fixtures in calls.items()
+        }
+
+
+@pytest.fixture(autouse=True)
+def outcome(request):
+    """What this test did when it ran side by side with others; None if it runs alone."""
+    test = request.node
+    return request.getfixturevalue("side_by_side")[test] if _can_share(test) else None
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Report a test that has run side by side, instead of running it again."""
+    if pyfuncitem.funcargs["outcome"] is None:
+        return None
+    pyfuncitem.funcargs["outcome"].result()
+    return True

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshift import site
 from lakeshift.definitions import jobs
 from lakeshift.definitions.repairs import apply_repairs
 from lakeshift.functions import ddl, ddl_text, edits, properties
@@ -93,7 +94,7 @@ def test_the_bucket_threshold_is_a_parameter(spark, tmp_path, threshold, removed
     warehouse = Warehouse()
     for buckets in (2, 6):
         warehouse.table(f"t{buckets}", kind="ACID", buckets=buckets)
-    settings = replace(jobs.DIRECT, bucket_threshold=threshold)
+    settings = replace(site.DIRECT, bucket_threshold=threshold)
     found = jobs.acid_downgrade_definitions(spark, warehouse.write(tmp_path), settings=settings)
     assert tuples(found, "tbl_name", "buckets_removed") == list(zip(["t2", "t6"], removed))
 
@@ -102,7 +103,7 @@ def test_a_legacy_target_gets_no_newer_properties(spark, tmp_path):
     warehouse = Warehouse()
     warehouse.table("m", kind="MANAGED", partition_by=["dt"])
     warehouse.table("x", properties={"bucketing_version": "2", "kept": "1"})
-    settings = replace(jobs.DIRECT, legacy_source=True, legacy_target=True, run_time="then")
+    settings = replace(site.DIRECT, legacy_source=True, legacy_target=True, run_time="then")
     found = jobs.target_table_properties(spark, warehouse.write(tmp_path), settings=settings)
     assert tuples(found, "tbl_name", "prop_key", "prop_value") == [
         ("m", "migration.converted", "true"),

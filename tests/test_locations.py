@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from lakeshift import site
 from lakeshift.errors import InvalidSettings
 from lakeshift.locations import jobs
 from lakeshift.settings import Selection
@@ -37,7 +38,7 @@ def test_a_copy_plan_comes_with_lists_rejections_and_conflicts(spark, tmp_path):
 def test_each_cluster_gets_its_own_two_hop_plan(spark, tmp_path):
     warehouse = Warehouse()
     warehouse.table("t", location="/w/t")
-    settings = replace(jobs.STAGED, staging_storage="gs://s", run_marker="r9")
+    settings = replace(site.STAGED, staging_storage="gs://s", run_marker="r9")
     jobs.copy_plan_two_hop(
         spark, warehouse.write(tmp_path), settings=settings, output_dir=f"{tmp_path}/o"
     )
@@ -52,7 +53,7 @@ def test_the_environments_directories_serve_when_the_global_ones_are_incomplete(
     warehouse.add("warehouse_plans", db_name="db", external_dir="/a", managed_dir="a/")
     warehouse.add("warehouse_plans", db_name="gone", external_dir="/a", managed_dir="/b")
     data_dir = warehouse.write(tmp_path)
-    incomplete = replace(jobs.DIRECT, warehouse=Directories("/global", " "))
+    incomplete = replace(site.DIRECT, warehouse=Directories("/global", " "))
     with pytest.raises(InvalidSettings, match="no warehouse directories for db"):
         jobs.warehouse_resolution(spark, data_dir, settings=incomplete)
 

@@ -60,7 +60,7 @@ def test_a_downgrade_ends_in_the_same_table_wherever_it_stopped(
         downgrade()
     facts = catalog_tables.describe(spark, name)
     assert (facts.is_external, facts.buckets, facts.provider) == (True, 0, "orc")
-    assert [table.name for table in spark.catalog.listTables(database)] == ["t"]
+    assert tuples(spark.sql(f"SHOW TABLES IN {database}"), "tableName") == [("t",)]
     assert_same_rows(spark.table(name), rows)
     with pytest.raises(Refused, match="downgraded before"):
         downgrade()
@@ -104,7 +104,7 @@ def test_a_storage_migration_is_finished_by_a_restart(spark, rows, database, tmp
     assert_same_rows(spark.table(f"{name}_storage_migration"), rows)
     assert data_files(tmp_path / "old") == original
     succession.drop_migrated_original(spark, name)
-    assert [table.name for table in spark.catalog.listTables(database)] == ["t"]
+    assert tuples(spark.sql(f"SHOW TABLES IN {database}"), "tableName") == [("t",)]
 
 
 def test_a_stopped_migration_goes_on_without_copying_finished_tables(spark, rows, tmp_path):
