@@ -23,6 +23,10 @@ def create_database(database: Column, comment: Column) -> Column:
     return fill("CREATE DATABASE IF NOT EXISTS {db}{clause}", db=database, clause=clause)
 
 
+def drop_database(database: Column) -> Column:
+    return fill("DROP DATABASE IF EXISTS {db} CASCADE", db=database)
+
+
 def set_database_location(database: Column, location: Column, managed: bool = False) -> Column:
     keyword = "MANAGEDLOCATION" if managed else "LOCATION"
     return fill('ALTER DATABASE {db} SET {what} "{to}"', db=database, what=keyword, to=location)

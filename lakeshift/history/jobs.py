@@ -42,12 +42,13 @@ def run_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     log = read_table(spark, data_dir, "run_records")
     attempts = materialize(records.final_records(log, "phase_state", "remove_reason", "tbl_stats"))
     summary = records.database_summary(attempts)
-    return Output(spark, "run_report", output_dir).tables(
-        summary=summary,
-        phase_counts=records.phase_counts(attempts),
-        skipped_tables=attempts.select(*records.ATTEMPT, "remove_reason").dropna(),
-        run_totals=records.run_totals(summary),
-    )["summary"]
+    reports = {
+        "summary": summary,
+        "phase_counts": records.phase_counts(attempts),
+        "skipped_tables": attempts.select(*records.ATTEMPT, "remove_reason").dropna(),
+        "run_totals": records.run_totals(summary),
+    }
+    return Output(spark, "run_report", output_dir).tables(reports)["summary"]
 
 
 def run_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:

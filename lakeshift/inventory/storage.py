@@ -13,6 +13,7 @@ from lakeshift.functions.conditions import holds
 from lakeshift.functions.numbers import floor_divide
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.prefixes import join_enclosing
+from lakeshift.operators.sizing import on_all_cores
 from lakeshift.sources.catalog import Catalog
 from lakeshift.vocabulary import LEFT, NATIVE_KINDS, TARGET_FILE_BYTES
 from lakeshift.workspace import materialize, materialize_all
@@ -20,7 +21,8 @@ from lakeshift.workspace import materialize, materialize_all
 # Schemes of the stores whose listings can be trusted for statistics.
 MEASURABLE_SCHEMES = ("hdfs", "ofs", "s3", "s3a", "s3n", "wasb", "adls", "gf", "viewfs")
 
-MEASURES = ("dir_count", "file_count", "data_size")
+_SUMS = ("file_count", "data_size")
+MEASURES = ("dir_count", *_SUMS)
 
 # With 2**14 registers, distinct counts have a standard error below 1%.
 _SKETCH_BITS = 14
@@ -46,15 +48,11 @@ def measure_tables(
     They are 0 for an empty table, and null on a store whose scheme isn't listed (None lists all).
     ``tables`` is computed in full, so it should have only the columns that are needed.
     """
-    tables = materialize(tables)
+    tables, folders = materialize_all(tables, folder_totals(files).select("dir_path", *_SUMS))
     locations = tables.select("location").distinct()
-    inside = join_enclosing(
-        folder_totals(files), "dir_path", locations, "location", spread_by="dir_path"
-    )
+    inside = join_enclosing(folders, "dir_path", locations, "location", spread_by="dir_path")
     totals = inside.groupBy("location").agg(
-        F.count("*").alias("dir_count"),
-        F.sum("file_count").alias("file_count"),
-        F.sum("data_size").alias("data_size"),
+        F.count("*").alias("dir_count"), *(F.sum(name).alias(name) for name in _SUMS)
     )
     trusted = F.lit(True) if schemes is None else paths.scheme(F.col("location")).isin(*schemes)
     measured = lookup(tables, totals, ["location"], spread_by="tbl_id", how="left")
@@ -100,8 +98,10 @@ def file_size_quantiles(catalog: Catalog, accuracy: int = 1000) -> DataFrame:
 
     The rank of each is off by at most ``1 / accuracy``; the file count is exact.
     """
-    locations = catalog.tables(LEFT, NATIVE_KINDS).select("db_name", "location").distinct()
+    tables = catalog.tables(LEFT, NATIVE_KINDS)
+    locations = materialize(tables.select("db_name", "location").distinct())
     files = catalog.files.select("dir_path", "file_name", "size_bytes")
+    files = on_all_cores(files, "dir_path", "file_name")
     owned = join_enclosing(files, "dir_path", locations, "location", spread_by="file_name")
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     sizes = F.percentile_approx("size_bytes", list(shares.values()), accuracy)

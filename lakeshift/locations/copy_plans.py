@@ -22,7 +22,7 @@ from lakeshift.settings import Settings
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.sources.text_groups import write_text_groups
 from lakeshift.vocabulary import LEFT, RIGHT
-from lakeshift.workspace import materialize
+from lakeshift.workspace import materialize, materialize_all
 
 JOB = ["db_name", "target_dir"]
 
@@ -114,16 +114,13 @@ def summarize_jobs(plan: DataFrame) -> DataFrame:
 
 def job_volumes(plan: DataFrame, files: DataFrame) -> DataFrame:
     """The files and bytes of each job. A folder under several of its sources counts once."""
-    sources = materialize(plan.select(*JOB, "source_dir"))
+    sources, listed = materialize_all(plan.select(*JOB, "source_dir"), folder_totals(files))
     outermost = sources.join(_nested_sources(sources), [*JOB, "source_dir"], "left_anti")
     folders = sources.select("source_dir").distinct()
-    inside = join_enclosing(
-        folder_totals(files), "dir_path", folders, "source_dir", spread_by="dir_path"
-    )
+    inside = join_enclosing(listed, "dir_path", folders, "source_dir", spread_by="dir_path")
     sums = ["file_count", "data_size", "small_file_count"]
-    totals = [
-        *(F.sum(name).alias(name) for name in sums), F.max("largest_file").alias("largest_file")
-    ]
+    totals = [F.sum(name).alias(name) for name in sums]
+    totals.append(F.max("largest_file").alias("largest_file"))
     per_source = inside.groupBy("source_dir").agg(*totals)
     volumes = lookup(outermost, per_source, ["source_dir"], spread_by="db_name")
     jobs = sources.groupBy(*JOB).agg(F.count("*").alias("source_count"))
@@ -211,12 +208,7 @@ def write_plans(plan: DataFrame, folder: str, per: Sequence[str] = ("db_name",))
     write_text_groups(plan, folder, group=per, order=["job_no", "source_dir"], line=line)
 
 
-def write_source_lists(plan: DataFrame, folder: str) -> None:
-    """A sorted list of sources, as a copy tool reads it, for each job that has several."""
-    write_text_groups(
-        plan.where(F.col("job_sources") > 1),
-        folder,
-        group=["db_name", "job_no"],
-        order=["source_dir"],
-        line=F.col("source_dir"),
-    )
+def write_source_lists(plan: DataFrame, folder: str, job: str = "job_no") -> None:
+    """A sorted list of each job's sources, as a copy tool reads it."""
+    line = F.col("source_dir")
+    write_text_groups(plan, folder, group=["db_name", job], order=["source_dir"], line=line)

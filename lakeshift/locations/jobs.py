@@ -56,9 +56,8 @@ def avro_schema_relocation(
 ) -> DataFrame:
     """Tables that keep their Avro schema in a file, and where the target needs that file."""
     url = paths.read_location(properties.value(F.col("ddl"), Prop.AVRO_SCHEMA_URL))
-    tables = Catalog.from_parquet(spark, data_dir).candidates(kinds=()).withColumn(
-        "source_url", url
-    )
+    catalog = Catalog.from_parquet(spark, data_dir)
+    tables = catalog.candidates(kinds=()).withColumn("source_url", url)
     source = F.col("source_url")
     target = paths.replace_namespace(source, new_namespace)
     return tables.where(source.isNotNull()).select(
@@ -118,10 +117,11 @@ def location_map_build(
     """
     catalog = Catalog.from_parquet(spark, data_dir)
     proposals = materialize(map_building.propose_mappings(catalog, settings))
-    return Output(spark, "location_map_build", output_dir).tables(
-        location_map=map_building.merge_mappings(catalog.raw("location_map"), proposals),
-        contested_prefixes=map_building.contested_prefixes(proposals),
-    )["location_map"]
+    results = {
+        "location_map": map_building.merge_mappings(catalog.raw("location_map"), proposals),
+        "contested_prefixes": map_building.contested_prefixes(proposals),
+    }
+    return Output(spark, "location_map_build", output_dir).tables(results)["location_map"]
 
 
 def translate_locations_relative(
@@ -218,12 +218,13 @@ def copy_plan(
     plan = materialize(copy_plans.with_jobs(copy_plans.settle_conflicts(moves)))
 
     output = Output(spark, "copy_plan", output_dir)
+    listed = plan.where(F.col("job_sources") > 1)
     rejections = folded.where(rejected).drop("source_dir", "target_dir")
     concurrently(
         spark,
         [
             lambda: copy_plans.write_plans(plan, output.path("plans")),
-            lambda: copy_plans.write_source_lists(plan, output.path("source_lists")),
+            lambda: copy_plans.write_source_lists(listed, output.path("source_lists")),
             lambda: output.table("rejected_partitions", rejections),
             lambda: output.table("lost_targets", copy_plans.lost_targets(moves, plan)),
         ],
@@ -240,15 +241,18 @@ def copy_jobs_consolidated(
 ) -> DataFrame:
     """Few large copy jobs over the folders that hold the tables.
 
-    Writes ``sources``, the numbered jobs with all their sources, and the texts ``source_lists``.
+    Writes ``jobs``, and the texts ``source_lists`` by ``job_id`` for those with several sources.
     """
     folders = copy_plans.moving_folders(Catalog.from_parquet(spark, data_dir), settings)
     moves = copy_plans.distinct_moves(copy_plans.fold_moves(folders, consolidate=True))
     output = Output(spark, "copy_jobs_consolidated", output_dir)
-    plan = copy_plans.with_jobs(materialize(copy_plans.settle_conflicts(moves)))
-    plan = output.table("sources", plan)
-    copy_plans.write_source_lists(plan, output.path("source_lists"))
-    return copy_plans.summarize_jobs(plan)
+    plan = materialize(copy_plans.settle_conflicts(moves))
+    jobs = copy_plans.summarize_jobs(plan).withColumn("job_id", F.md5("target_dir"))
+    jobs = output.table("jobs", jobs)
+    several = jobs.where(F.col("source_count") > 1)
+    listed = lookup(plan, several, copy_plans.JOB, spread_by="source_dir")
+    copy_plans.write_source_lists(listed, output.path("source_lists"), job="job_id")
+    return jobs.drop("job_id")
 
 
 def copy_plan_two_hop(

@@ -8,7 +8,7 @@ from lakeshift.locations.warehouses import resolve_warehouses
 from lakeshift.operators.joins import lookup
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
-from lakeshift.vocabulary import EXTERNAL_TABLE, LEFT, MANAGED_TABLE, NATIVE_KINDS
+from lakeshift.vocabulary import EXTERNAL_TABLE, LEFT, NATIVE_KINDS
 from lakeshift.workspace import materialize
 
 BASE_FOLDER = ["db_name", "table_type", "source_dir"]
@@ -49,9 +49,7 @@ def propose_mappings(catalog: Catalog, settings: Settings, level: int = 1) -> Da
     )
     is_external = F.col("table_type") == EXTERNAL_TABLE
     home = F.when(is_external, F.col("external_home")).otherwise(F.col("managed_home"))
-    types = F.when(is_external, F.lit([EXTERNAL_TABLE])).otherwise(
-        F.lit([MANAGED_TABLE, EXTERNAL_TABLE])
-    )
+    types = F.array_distinct(F.array("table_type", F.lit(EXTERNAL_TABLE)))
     proposals = (
         lookup(prefixes, homes, ["db_name"], spread_by="source_prefix")
         .where(~paths.is_under(F.col("source_prefix"), home))

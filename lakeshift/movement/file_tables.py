@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshift.errors import CopyMismatch, Refused
+from lakeshift.functions.partitions import value_in_folder
 from lakeshift.movement.layout import Layout, arrange, columns
 
 # Whatever the session says, a record or file that can't be read must stop a copy.
@@ -19,8 +20,6 @@ EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def require_same_columns(source: StructType, target: StructType, name: str) -> None:
     """Refuse a target with other column names or types. Order and nullability don't matter."""
@@ -67,10 +66,12 @@ class FileTable:
 
     def files(self, spark: SparkSession) -> DataFrame:
         """file_count and byte_count of each partition, from a listing. No file is opened."""
-        keys = [self.schema[name] for name in self.partition_by]
-        schema = StructType([*StructType.fromDDL(_LISTING_SCHEMA), *keys])
-        listing = spark.read.format("binaryFile").schema(schema).load(self.location)
-        return listing.groupBy(columns(self.partition_by)).agg(
+        listing = spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
+        keys = (
+            value_in_folder(F.col("path"), name).cast(self.schema[name].dataType).alias(name)
+            for name in self.partition_by
+        )
+        return listing.groupBy(*keys).agg(
             F.count("*").alias("file_count"), F.sum("length").alias("byte_count")
         )
 

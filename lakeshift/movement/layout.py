@@ -66,9 +66,7 @@ def deal(rows: DataFrame, group: Column, pieces: DataFrame | int, tasks: int) ->
     if isinstance(pieces, int):
         counted = hashed.withColumn("_pieces", F.lit(pieces))
     else:
-        wanted = pieces.groupBy(F.hash("group").alias("_group")).agg(
-            F.max("pieces").alias("_pieces")
-        )
+        wanted = pieces.groupBy(F.hash("group")).max("pieces").toDF("_group", "_pieces")
         counted = lookup(hashed, wanted, ["_group"], spread_by="_hash", how="left")
     piece = F.pmod("_hash", F.greatest("_pieces", F.lit(1)))
     task = F.pmod(F.col("_group") + piece, F.lit(tasks)).cast("int")

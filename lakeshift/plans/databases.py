@@ -1,10 +1,11 @@
-"""The statements that prepare a database before its tables arrive."""
+"""The statements that prepare a database before its tables arrive, or remove it again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.comparison.parameters import merge_parameters, upsert_statements
 from lakeshift.functions import paths, statements
+from lakeshift.inventory.hazards import find_purge_hazards
 from lakeshift.locations.warehouses import resolve_warehouses, target_database, under_target_name
 from lakeshift.settings import ONE_CLUSTER, RELOCATING, Settings, Strategy
 from lakeshift.sources.catalog import Catalog
@@ -57,5 +58,30 @@ def database_statements(catalog: Catalog, settings: Settings) -> DataFrame:
     if settings.copy_database_parameters and env == RIGHT:
         merged = merge_parameters(catalog, settings)
         script = script.union(upsert_statements(merged, settings, first_seq=len(steps) + 1))
+    return _matching(script, settings)
+
+
+def plan_reset(catalog: Catalog, settings: Settings) -> DataFrame:
+    """For a fresh start: the ``statement`` that drops each selected database from the target.
+
+    It is withheld while the database has ``hazardous_tables``: tables that own a folder in which
+    the source has data, as a linked table may.
+    """
+    sources = catalog.narrowed(settings.selection.databases).databases(LEFT)
+    names = _matching(sources, settings).select(target_database(settings).alias("db_name"))
+    hazards = find_purge_hazards(catalog).where(
+        (F.col("env") == RIGHT) & (F.col("other_side_victims") > 0)
+    )
+    counts = hazards.groupBy("db_name").agg(F.count("*").alias("hazardous_tables"))
+    drop = F.when(F.col("hazardous_tables") == 0, statements.drop_database(F.col("db_name")))
+    return (
+        names.join(catalog.databases(RIGHT), "db_name", "left_semi")
+        .join(counts, "db_name", "left")
+        .fillna(0)
+        .withColumn("statement", drop)
+    )
+
+
+def _matching(rows: DataFrame, settings: Settings) -> DataFrame:
     pattern = settings.selection.database_pattern
-    return script.where(F.col("db_name").rlike(pattern)) if pattern else script
+    return rows.where(F.col("db_name").rlike(pattern)) if pattern else rows

@@ -14,12 +14,12 @@ from lakeshift.functions import statements
 from lakeshift.functions.conditions import first_fit, holds
 from lakeshift.locations.warehouses import unusable_plans
 from lakeshift.operators.numbering import number_rows
-from lakeshift.plans.databases import database_statements
+from lakeshift.plans.databases import database_statements, plan_reset
 from lakeshift.plans.loads import load_statement
 from lakeshift.plans.merging import write_merged_catalog
 from lakeshift.plans.plan import Plan, is_ready
 from lakeshift.plans.reports import write_plan
-from lakeshift.plans.run import plan_migration, run_migration
+from lakeshift.plans.run import in_scope, plan_migration, run_migration
 from lakeshift.settings import Selection, Settings, StorageMethod, Strategy
 from lakeshift.sources import snapshots
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
@@ -218,9 +218,7 @@ def catalog_dump(
     """
     plan = plan_migration(Catalog.from_parquet(spark, data_dir), settings)
     output = Output(spark, "catalog_dump", output_dir)
-    left_out = plan.partitions.where(F.col("new_location").isNull()).select(
-        *TABLE_NAME, "part_name"
-    )
+    left_out = plan.partitions.where(F.isnull("new_location")).select(*TABLE_NAME, "part_name")
     write_plan(plan, output, lambda: output.table("partitions_left_out", left_out))
 
     rows = plan.statements.select(*TABLE_NAME, "part_name", "sql_text", "step")
@@ -269,7 +267,7 @@ def database_migration(
     """
     catalog = Catalog.from_parquet(spark, data_dir)
     output = Output(spark, "database_migration", output_dir)
-    script = output.table("statements", database_statements(catalog, settings))
+    script = output.table("statements", database_statements(in_scope(catalog, settings), settings))
     concurrently(
         spark,
         [
@@ -281,6 +279,14 @@ def database_migration(
     return script.select("db_name", "step", seq, F.col("sql_text").alias("statement"))
 
 
+def target_reset_plan(
+    spark: SparkSession, data_dir: str, *, settings: Settings = site.DIRECT
+) -> DataFrame:
+    """The drops that clear the target after a trial, except those that would delete source data."""
+    catalog = Catalog.from_parquet(spark, data_dir)
+    return plan_reset(catalog.flipped() if settings.flip else catalog, settings)
+
+
 def sql_migration_plan(
     spark: SparkSession,
     data_dir: str,

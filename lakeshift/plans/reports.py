@@ -59,9 +59,9 @@ def progress_records(report: DataFrame, settings: Settings) -> DataFrame:
     known = (F.col(name) if name in report.columns else F.lit(None) for name in statistics)
     records = report.withColumns(
         {
-            "record_id": F.xxhash64(run, *TABLE_NAME),
+            "record_id": F.xxhash64(run, *TABLE_NAME, "phase"),
             "run_id": F.xxhash64(run),
-            "recorded_at": F.lit(f"{settings.run_time}Z").cast("timestamp"),
+            "recorded_at": F.lit(settings.started_at),
             "strategy": F.lit(settings.strategy),
             "phase_state": F.coalesce("phase", F.lit(Phase.INIT)),
             "remove_reason": F.when(F.col("action") == Action.SKIP, F.col("reason")),
@@ -88,6 +88,6 @@ def write_plan(plan: Plan, output: Output, *further: Callable[[], object]) -> No
         tables["copy_plan"] = plan.moves
     writes = [
         lambda: write_scripts(plan.statements, output.path("scripts")),
-        lambda: output.tables(**tables),
+        lambda: output.tables(tables),
     ]
     concurrently(output.spark, [*writes, *further])

@@ -159,9 +159,8 @@ def _steps(settings: Settings) -> list[Step]:
 
 def package_steps(settings: Settings, source: Column, env: str, **markers: str) -> list[Step]:
     """Export ``source`` on LEFT, import it on ``env`` under the table's name, and mark it."""
-    name, folder, packaged = F.col("tbl_name"), F.col("working_dir"), F.col(
-        "route"
-    ) == EXPORT_IMPORT
+    name, folder = F.col("tbl_name"), F.col("working_dir")
+    packaged = F.col("route") == EXPORT_IMPORT
     external = rewriting.arrives_external(settings)
     marks = properties.of(
         rewriting.target_markers(settings, external, F.col("sets_purge")) | markers

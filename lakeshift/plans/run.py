@@ -53,7 +53,7 @@ class RunResult:
         return self.failed_tables == 0
 
 
-def _in_scope(catalog: Catalog, settings: Settings) -> Catalog:
+def in_scope(catalog: Catalog, settings: Settings) -> Catalog:
     """The selected databases with the source on LEFT."""
     catalog = catalog.flipped() if settings.flip else catalog
     chosen = settings.selection.databases
@@ -79,7 +79,7 @@ def _under_source_names(catalog: Catalog, settings: Settings) -> Catalog:
 
 def plan_migration(catalog: Catalog, settings: Settings) -> Plan:
     """Decide about every table, and prepare the statements for databases, tables and partitions."""
-    catalog = _in_scope(catalog, settings)
+    catalog = in_scope(catalog, settings)
     plan = PLANNERS[settings.strategy](_under_source_names(catalog, settings), settings)
     script = database_statements(catalog, settings).unionByName(plan.statements, True)
     if settings.flip:
@@ -107,14 +107,13 @@ def run_migration(
 
     report = table_report(plan.tables)
     if settings.execute:
-        report = output.table(
-            "results", table_report(_execute(catalog, plan, settings, output, connect))
-        )
+        ended = _execute(catalog, plan, settings, output, connect)
+        report = output.table("results", table_report(ended))
     summaries = {
         "databases": database_report(report),
         "run_records.parquet": progress_records(report, settings),
     }
-    output.tables(**summaries)
+    output.tables(summaries)
     failed = report.where((F.col("phase") == Phase.ERROR) & (F.col("reason") != "UP_TO_DATE"))
     return RunResult(report, output.folder, failed.count())
 

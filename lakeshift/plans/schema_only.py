@@ -22,13 +22,14 @@ def plan_schema_only(catalog: Catalog, settings: Settings) -> P.Plan:
     """Define each table at its new location and register its partitions there.
 
     A managed table becomes an external one that owns its data. A sync keeps a standby in step:
-    its tables never own data, and no drop of its deletes a file.
+    its tables never own data, and it drops tables without their files.
     """
     tables = place_tables(select_tables(catalog, settings.selection), catalog, settings)
     tables = _with_partition_facts(tables, catalog, settings)
-    tables = _pair_for_sync(
-        tables, catalog, settings
-    ) if settings.sync else catalog.with_twins(tables)
+    if settings.sync:
+        tables = _pair_for_sync(tables, catalog, settings)
+    else:
+        tables = catalog.with_twins(tables)
     tables = _define(P.decide(tables, settings, _action(settings), _refusal(settings)), settings)
 
     ready = tables.where(P.is_ready())

@@ -2,12 +2,12 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, is_dataclass
 from datetime import UTC, datetime
-from enum import StrEnum
+from enum import EnumType, StrEnum
 
 from lakeshift.errors import InvalidSettings
-from lakeshift.vocabulary import PLAIN_KINDS, Kind
+from lakeshift.vocabulary import NATIVE_KINDS, PLAIN_KINDS, Kind
 
 
 class Strategy(StrEnum):
@@ -53,6 +53,27 @@ ONE_CLUSTER = (
     Strategy.ICEBERG_CONVERSION,
     Strategy.DUMP,
 )
+_TWO_CLUSTERS = set(Strategy) - set(ONE_CLUSTER)
+
+# Options that only some strategies can honour.
+_SUPPORTED_BY = {
+    "sync": {Strategy.SCHEMA_ONLY, Strategy.LINKED, Strategy.COMMON, *ROW_MOVING},
+    "downgrade_acid": {Strategy.ACID_IN_PLACE, Strategy.STORAGE_MIGRATION, *ROW_MOVING},
+    "to_iceberg": {Strategy.SQL, Strategy.STORAGE_MIGRATION},
+    "staging_storage": {Strategy.SCHEMA_ONLY, *ROW_MOVING},
+    "database_prefix": _TWO_CLUSTERS,
+    "database_rename": _TWO_CLUSTERS,
+    "legacy_source": {Strategy.DUMP, *_TWO_CLUSTERS},
+    "execute": set(Strategy) - {Strategy.DUMP},
+}
+
+# The kinds of table that a strategy can handle, where those aren't just the native ones.
+_HANDLED_KINDS = {
+    Strategy.VIEWS: {Kind.VIEW},
+    Strategy.ACID_IN_PLACE: {Kind.ACID},
+    Strategy.SCHEMA_ONLY: {*NATIVE_KINDS, Kind.NON_NATIVE},
+    Strategy.DUMP: set(Kind) - {Kind.OTHER},
+}
 
 
 @dataclass(frozen=True)
@@ -111,7 +132,7 @@ class Settings:
     connections: int = 10
     #: Migrate from RIGHT to LEFT, as when failing back.
     flip: bool = False
-    #: Recorded in the marker properties of new tables.
+    #: In UTC. It is recorded in the marker properties of new tables.
     run_time: str = field(default_factory=lambda: _now("%Y-%m-%d %H:%M:%S"))
     #: Keeps this run's folders on staging storage apart from other runs'.
     run_marker: str = field(default_factory=lambda: _now("%Y%m%d_%H%M%S"))
@@ -173,10 +194,14 @@ class Settings:
     strict: bool = True
 
     def __post_init__(self):
-        problems = list(self._problems())
+        problems = [*_unfit_for_strategy(self), *_malformed(self)]
         if problems:
             raise InvalidSettings("; ".join(problems))
 
+    @property
+    def started_at(self) -> datetime:
+        return datetime.fromisoformat(self.run_time).replace(tzinfo=UTC)
+
     @property
     def may_own_data(self) -> bool:
         return not (self.read_only or self.no_purge or self.legacy_target)
@@ -186,72 +211,68 @@ class Settings:
         is_storage_migration = self.strategy == Strategy.STORAGE_MIGRATION
         return is_storage_migration and self.storage_method == StorageMethod.REWRITE
 
-    def _problems(self) -> Iterator[str]:
-        strategy, kinds = self.strategy, set(self.selection.kinds)
-        if strategy in RELOCATING and not self.target_namespace:
-            yield f"{strategy} needs a target_namespace"
-        for name in ("target_namespace", "staging_storage"):
-            uri = getattr(self, name)
-            if uri and not re.fullmatch(r"[A-Za-z][\w+.-]*://(\S*[^\s/])?", uri):
-                yield f"{name} must read scheme://authority, without a closing slash"
-
-        supported_by = {
-            "sync": (Strategy.SCHEMA_ONLY, Strategy.LINKED, Strategy.COMMON, *ROW_MOVING),
-            "downgrade_acid": (*ROW_MOVING, Strategy.ACID_IN_PLACE, Strategy.STORAGE_MIGRATION),
-            "to_iceberg": (Strategy.SQL, Strategy.STORAGE_MIGRATION),
-            "staging_storage": (Strategy.SCHEMA_ONLY, *ROW_MOVING),
-            "database_prefix": set(Strategy) - set(ONE_CLUSTER),
-            "database_rename": set(Strategy) - set(ONE_CLUSTER),
-            "legacy_source": set(Strategy) - set(ONE_CLUSTER) | {Strategy.DUMP},
-            "execute": set(Strategy) - {Strategy.DUMP},
-        }
-        for name, strategies in supported_by.items():
-            if getattr(self, name) and strategy not in strategies:
-                yield f"{name} doesn't apply to {strategy}"
-        changes_files = self.downgrade_acid or self.to_iceberg
-        if strategy == Strategy.STORAGE_MIGRATION and changes_files and not self.rewrites_storage:
-            yield "a file copy can't downgrade or convert tables; use storage_method REWRITE"
-
-        handled = {
-            Strategy.VIEWS: {Kind.VIEW},
-            Strategy.ACID_IN_PLACE: {Kind.ACID},
-            Strategy.SCHEMA_ONLY: {*PLAIN_KINDS, Kind.ACID, Kind.NON_NATIVE},
-            Strategy.DUMP: set(Kind) - {Kind.OTHER},
-        }.get(strategy, {*PLAIN_KINDS, Kind.ACID})
-        if not kinds or not kinds <= handled:
-            yield f"{strategy} takes some of the kinds {', '.join(sorted(handled))}"
-
-        if self.legacy_target and not self.legacy_source:
-            yield "tables can't move from a current cluster to a legacy one"
-        if self.database_rename and len(self.selection.databases) != 1:
-            yield "database_rename needs exactly one selected database"
-        if self.iceberg_version not in (1, 2):
-            yield "iceberg_version must be 1 or 2"
-        for pair in (self.warehouse, self.environment_warehouse):
-            if pair.is_complete and pair.external_dir.strip("/ ") == pair.managed_dir.strip("/ "):
-                yield "the external and the managed warehouse directory must differ"
-
     @classmethod
-    def from_dict(cls, options: Mapping) -> "Settings":
+    def from_dict(cls, options: Mapping, defaults: "Settings | None" = None) -> "Settings":
         """Settings from parsed JSON, with nested objects for the nested option groups."""
-        return _build(cls, options)
-
-
-def _build(group: type, options: Mapping):
+        return _build(cls, options, defaults)
+
+
+def _unfit_for_strategy(settings: Settings) -> Iterator[str]:
+    strategy, kinds = settings.strategy, set(settings.selection.kinds)
+    if strategy in RELOCATING and not settings.target_namespace:
+        yield f"{strategy} needs a target_namespace"
+    for name, strategies in _SUPPORTED_BY.items():
+        if getattr(settings, name) and strategy not in strategies:
+            yield f"{name} doesn't apply to {strategy}"
+    changes_files = settings.downgrade_acid or settings.to_iceberg
+    if strategy == Strategy.STORAGE_MIGRATION and changes_files and not settings.rewrites_storage:
+        yield "a file copy can't downgrade or convert tables; use storage_method REWRITE"
+    handled = _HANDLED_KINDS.get(strategy, set(NATIVE_KINDS))
+    if not kinds or not kinds <= handled:
+        yield f"{strategy} takes some of the kinds {', '.join(sorted(handled))}"
+
+
+def _malformed(settings: Settings) -> Iterator[str]:
+    for name in ("target_namespace", "staging_storage"):
+        uri = getattr(settings, name)
+        if uri and not re.fullmatch(r"[A-Za-z][\w+.-]*://(\S*[^\s/])?", uri):
+            yield f"{name} must read scheme://authority, without a closing slash"
+    try:
+        datetime.fromisoformat(settings.run_time)
+    except ValueError:
+        yield "run_time must read like 2025-01-31 23:59:00"
+    if settings.legacy_target and not settings.legacy_source:
+        yield "tables can't move from a current cluster to a legacy one"
+    if settings.database_rename and len(settings.selection.databases) != 1:
+        yield "database_rename needs exactly one selected database"
+    if settings.iceberg_version not in (1, 2):
+        yield "iceberg_version must be 1 or 2"
+    if settings.connections < 1:
+        yield "connections must be at least 1"
+    for pair in (settings.warehouse, settings.environment_warehouse):
+        if pair.is_complete and pair.external_dir.strip("/ ") == pair.managed_dir.strip("/ "):
+            yield "the external and the managed warehouse directory must differ"
+
+
+def _build(group: type, options: Mapping, defaults=None):
     declared = {option.name: option.type for option in fields(group)}
     unknown = sorted(set(options) - set(declared))
     if unknown:
         raise InvalidSettings(f"unknown options: {', '.join(unknown)}")
-    return group(**{name: _convert(name, declared[name], given) for name, given in options.items()})
+    values = dict(vars(defaults)) if defaults else {}
+    for name, given in options.items():
+        if is_dataclass(declared[name]) and isinstance(given, Mapping):
+            values[name] = _build(declared[name], given, values.get(name))
+        else:
+            values[name] = _convert(name, declared[name], given)
+    return group(**values)
 
 
 def _convert(name: str, declared, given):
     container = getattr(declared, "__origin__", declared)
-    if declared in (Selection, Warehouse, PartitionLimits) and isinstance(given, Mapping):
-        return _build(declared, given)
     if container is tuple and isinstance(given, list):
         return tuple(_convert(name, declared.__args__[0], item) for item in given)
-    if declared in (Strategy, StorageMethod, LoadStyle, Kind) and given in list(declared):
+    if isinstance(declared, EnumType) and given in list(declared):
         return declared(given)
     if isinstance(given, container):
         return given

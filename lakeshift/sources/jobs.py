@@ -61,11 +61,12 @@ def snapshot_load(
     is_broken = F.col("databases").isNull()
     parsed = materialize(parsed.withColumn("doc_text", F.when(is_broken, F.col("doc_text"))))
     entries = snapshots.flatten(parsed.select("snapshot_id", "databases"))
-    written = Output(spark, "snapshot_load", output_dir).tables(
-        tables=snapshots.with_counts(entries).drop("partitions"),
-        partitions=snapshots.entry_partitions(entries, "snapshot_id"),
-        quarantine=parsed.where(is_broken).drop("databases"),
-    )
+    results = {
+        "tables": snapshots.with_counts(entries).drop("partitions"),
+        "partitions": snapshots.entry_partitions(entries, "snapshot_id"),
+        "quarantine": parsed.where(is_broken).drop("databases"),
+    }
+    written = Output(spark, "snapshot_load", output_dir).tables(results)
     loaded = written["tables"].withColumn("rejected", F.lit(False))
     broken = written["quarantine"].withColumn("rejected", F.lit(True))
     return loaded.unionByName(broken, allowMissingColumns=True).select(

@@ -7,6 +7,7 @@ from lakeshift.functions import ddl, ddl_text
 from lakeshift.functions.conditions import holds
 from lakeshift.functions.text import fill, trimmed
 from lakeshift.operators.joins import lookup
+from lakeshift.operators.sizing import on_all_cores
 from lakeshift.sources.catalog import Catalog
 from lakeshift.sources.catalog_changes import with_new_ids
 from lakeshift.sources.schemas import as_declared
@@ -40,6 +41,7 @@ def parse_documents(saved: DataFrame) -> DataFrame:
     # A flaw may be a mere field of an unexpected type, which leaves the document whole.
     well_formed = F.col("flaw").isNull() | F.try_parse_json("flaw").isNotNull()
     whole = F.col("ended") & (F.array_size("documents") == 1) & well_formed
+    saved = on_all_cores(saved, "snapshot_id")
     opened = saved.select("*", F.inline(F.array(F.from_json(envelope, envelope_type, options))))
     databases = F.when(whole, F.get("documents", 0)["databases"])
     return opened.select(*saved.columns, databases.alias("databases"))
@@ -86,7 +88,7 @@ def to_documents(catalog: Catalog, partitions_per_document: int = 10_000) -> Dat
     Partition ids are unique, so a range of them bounds the size of a document without a count.
     """
     tables = catalog.named_tables
-    own_entries = tables.select(
+    own_entries = on_all_cores(tables, "tbl_id").select(
         *ENTRY_KEY,
         F.lit(True).alias("exists"),
         F.col("owner_name").alias("owner"),

@@ -12,9 +12,12 @@ from pathlib import Path
 _TERMS = Path(__file__).parent / "sources" / "catalog_terms.sql"
 
 
-def stated_result(job: Callable) -> str | None:
-    """One query over the input tables that gives the job's result; None if the job has none."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def stated_result(job: Callable, name: str | None = None) -> str | None:
+    """One query over the input tables that gives the job's result; None if the job has none.
+
+    A statement that gives only some of the columns has a ``name`` of its own.
+    """
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     if not path.exists():
         return None
     query, terms = path.read_text("utf-8"), _TERMS.read_text("utf-8")

@@ -48,9 +48,8 @@ class Stream:
 
 
 def _in_batches(rows: DataFrame, handle: Callable, folder: str) -> DataStreamWriter:
-    return rows.writeStream.foreachBatch(handle).option(
-        "checkpointLocation", f"{folder}/checkpoint"
-    )
+    writer = rows.writeStream.foreachBatch(handle)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def _upsert_all(changes: dict[UpsertTable, DataFrame], batch_id: int) -> None:

@@ -4,11 +4,10 @@ Both lie on storage that all executors share, so losing an executor loses neithe
 """
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
 from threading import Event
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshift.errors import InvalidSettings
 from lakeshift.filesystem import OwnFolder, unique_child
 
-T = TypeVar("T")
-
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -63,7 +60,7 @@ def discard_intermediates(spark: SparkSession) -> None:
     _scratch(spark, shared_folder(spark)).remove()
 
 
-def concurrently(
+def concurrently[T](
     spark: SparkSession, actions: Sequence[Callable[[], T]], threads: int = 8
 ) -> list[T]:
     """Run independent Spark actions side by side, so that small ones share the cluster.
@@ -109,7 +106,7 @@ class Output:
         """Write a Parquet table and return it as read back."""
         return _write_and_read(rows, self.path(name), partition_by)
 
-    def tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
+    def tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several Parquet tables at once and return them, by name, as read back."""
         writes = [partial(self.table, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))

@@ -38,9 +38,8 @@ def test_lines_survive_the_way_to_a_text_and_back(spark):
 def test_the_first_of_a_repeated_clause_counts(spark):
     lines = ["CREATE TABLE `t`(", "LOCATION", "'/first'", "LOCATION", "'/second'"]
     assert on_lines(spark, ddl.location, lines) == ["/first"]
-    assert on_lines(
-        spark, lambda text: ddl.location(edits.drop_location(text)), lines
-    ) == ["/second"]
+    outcome = on_lines(spark, lambda text: ddl.location(edits.drop_location(text)), lines)
+    assert outcome == ["/second"]
 
 
 def test_a_definition_may_have_very_many_lines(spark):
@@ -103,14 +102,14 @@ def test_a_legacy_target_gets_no_newer_properties(spark, tmp_path):
     warehouse = Warehouse()
     warehouse.table("m", kind="MANAGED", partition_by=["dt"])
     warehouse.table("x", properties={"bucketing_version": "2", "kept": "1"})
-    settings = replace(site.DIRECT, legacy_source=True, legacy_target=True, run_time="then")
+    settings = replace(site.DIRECT, legacy_source=True, legacy_target=True, run_time="2030-01-02")
     found = jobs.target_table_properties(spark, warehouse.write(tmp_path), settings=settings)
     assert tuples(found, "tbl_name", "prop_key", "prop_value") == [
         ("m", "migration.converted", "true"),
         ("m", "migration.legacy_managed", "true"),
-        ("m", "migration.metadata_stage", "then"),
+        ("m", "migration.metadata_stage", "2030-01-02"),
         ("x", "kept", "1"),
-        ("x", "migration.metadata_stage", "then"),
+        ("x", "migration.metadata_stage", "2030-01-02"),
     ]
 
 

@@ -40,12 +40,10 @@ def test_a_run_passes_only_if_all_its_databases_do(spark, tmp_path):
     add_record(warehouse, 2, db_name="z")
     add_record(warehouse, 3, run_id=2, phase_state="INIT", remove_reason="too large")
     jobs.run_report(spark, warehouse.write(tmp_path), output_dir=f"{tmp_path}/o")
-    assert tuples(
-        spark.read.parquet(f"{tmp_path}/o/run_totals")
-    ) == [(1, 2, 2, 4, False), (2, 1, 1, 0, True)]
-    assert tuples(
-        spark.read.parquet(f"{tmp_path}/o/skipped_tables")
-    ) == [(2, "db", "t3", "too large")]
+    outcome = tuples(spark.read.parquet(f"{tmp_path}/o/run_totals"))
+    assert outcome == [(1, 2, 2, 4, False), (2, 1, 1, 0, True)]
+    outcome = tuples(spark.read.parquet(f"{tmp_path}/o/skipped_tables"))
+    assert outcome == [(2, "db", "t3", "too large")]
     assert spark.read.parquet(f"{tmp_path}/o/phase_counts").count() == 3
 
 

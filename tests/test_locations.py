@@ -22,9 +22,8 @@ def test_a_copy_plan_comes_with_lists_rejections_and_conflicts(spark, tmp_path):
     out = tmp_path / "out"
     jobs.copy_plan(spark, warehouse.write(tmp_path), output_dir=str(out))
 
-    assert text_of(
-        out / "plans/db_name=db"
-    ) == "1\thdfs://newlake/w\t/w/a\n1\thdfs://newlake/w\t/w/b\n"
+    outcome = text_of(out / "plans/db_name=db")
+    assert outcome == "1\thdfs://newlake/w\t/w/a\n1\thdfs://newlake/w\t/w/b\n"
     assert text_of(out / "source_lists/db_name=db/job_no=1") == "/w/a\n/w/b\n"
     assert tuples(spark.read.parquet(f"{out}/rejected_partitions"), "part_name", "rejection") == [
         ("dt=3", "UNKNOWN_LOCATION"),
@@ -61,9 +60,8 @@ def test_the_environments_directories_serve_when_the_global_ones_are_incomplete(
     found = jobs.warehouse_resolution(
         spark, data_dir, settings=settings, output_dir=f"{tmp_path}/o"
     )
-    assert tuples(
-        found, "origin", "external_home", "managed_home"
-    ) == [("ENVIRONMENT", "/e/db.db", "/m/db.db")]
+    outcome = tuples(found, "origin", "external_home", "managed_home")
+    assert outcome == [("ENVIRONMENT", "/e/db.db", "/m/db.db")]
     unusable = spark.read.parquet(f"{tmp_path}/o/unusable_plans")
     assert tuples(unusable, "db_name", "plan_problem") == [
         ("db", "SAME_DIRECTORY"), ("gone", "NO_DATABASE")
@@ -97,9 +95,8 @@ def test_base_folders_consolidate_by_level_and_may_be_contested(spark, tmp_path)
         warehouse.table(name, db=name, location=f"/shared/zone/{name}")
         warehouse.add("warehouse_plans", db_name=name, external_dir="/e", managed_dir="/m")
     data_dir = warehouse.write(tmp_path)
-    assert set(
-        tuples(jobs.source_locations(spark, data_dir, level=2), "source_dir")
-    ) == {("/shared",)}
+    outcome = set(tuples(jobs.source_locations(spark, data_dir, level=2), "source_dir"))
+    assert outcome == {("/shared",)}
 
     jobs.location_map_build(spark, data_dir, output_dir=f"{tmp_path}/o")
     contested = spark.read.parquet(f"{tmp_path}/o/contested_prefixes")

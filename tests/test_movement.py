@@ -14,6 +14,7 @@ from lakeshift.movement.delimited import TextTable, copy_text_table
 from lakeshift.movement.file_tables import FileTable
 from lakeshift.movement.layout import Layout, with_partition_values
 from lakeshift.movement.validation import compare_partitions, differing_rows, refresh_table
+from lakeshift.specification import stated_result
 from tests.awkward import older_copy, payload_rows
 from tests.building import PAYLOAD_SCHEMA, data_files, frame, tuples
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -291,6 +292,12 @@ def test_only_small_files_are_compacted(spark, lopsided, tmp_path, file_bytes, c
     assert source.size(spark)[0] == 24 and (target.size(spark)[0] == 3) == compacted
 
 
+def test_an_empty_table_has_no_files(spark, lopsided, tmp_path):
+    source = FileTable(f"{tmp_path}/old", lopsided.schema, ("k",))
+    source.create(lopsided.where("false"))
+    assert copies.copy_compacting(spark, source, f"{tmp_path}/new").size(spark) == (0, 0)
+
+
 def test_a_bucketed_copy_declares_its_buckets(spark, lopsided, tmp_path):
     name = f"{catalog_tables.new_database(spark, str(tmp_path))}.t"
     assert_same_rows(catalog_tables.create_bucketed(lopsided, name, 4, ["k"]), lopsided)
@@ -300,35 +307,15 @@ def test_a_bucketed_copy_declares_its_buckets(spark, lopsided, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "open_columns", "sql"),
+    ("job", "statement", "open_columns"),
     [
-        (
-            jobs.copy_partitions_sorted,
-            ["byte_count"],
-            """SELECT year(o_orderdate)::INT AS order_year, count(*) AS row_count,
-            sum(o_totalprice) AS price_total, 1::BIGINT AS file_count FROM orders GROUP BY 1""",
-        ),
-        (
-            jobs.copy_partitions_spread,
-            ["source_bytes"],
-            """SELECT l_returnflag, l_linestatus, count(*) AS row_count,
-            sum(l_quantity) AS quantity_total, -1::BIGINT AS ratio, 1::BIGINT AS file_count
-            FROM lineitem GROUP BY 1, 2""",
-        ),
-        (
-            jobs.copy_clustered_unpartitioned,
-            [],
-            """SELECT ts::DATE AS event_day, count(*) AS row_count, sum(value) AS value_total,
-            1::BIGINT AS files_holding FROM events GROUP BY 1""",
-        ),
-        (
-            jobs.copy_bucketed_table,
-            ["bucket_no"],
-            """SELECT o_custkey, count(*) AS row_count, 1::BIGINT AS buckets_holding
-            FROM orders GROUP BY 1""",
-        ),
+        (jobs.copy_partitions_sorted, "orders_per_year", ["byte_count"]),
+        (jobs.copy_partitions_spread, "line_items_per_status", ["source_bytes"]),
+        (jobs.copy_clustered_unpartitioned, "events_per_day", []),
+        (jobs.copy_bucketed_table, "orders_per_customer", ["bucket_no"]),
     ],
 )
-def test_ready_made_copies_hold_their_sources_rows(spark, data_root, job, open_columns, sql):
+def test_ready_made_copies_hold_their_sources_rows(spark, data_root, job, statement, open_columns):
     data_dir = f"{data_root}/sf0.001"
-    assert_matches_sql(job(spark, data_dir).drop(*open_columns), sql, data_dir)
+    found = job(spark, data_dir).drop(*open_columns)
+    assert_matches_sql(found, stated_result(job, statement), data_dir)

@@ -94,9 +94,8 @@ def test_a_failing_statement_stops_its_own_table_only(spark, tmp_path):
 
     assert result.failed_tables == 1
     assert tuples(result.tables, "tbl_name", "phase") == [("bad", "ERROR"), ("good", "PROCESSED")]
-    assert tuples(
-        spark.read.parquet(f"{tmp_path}/o/failed_statements"), "step"
-    ) == [("CREATE_TARGET",)]
+    outcome = tuples(spark.read.parquet(f"{tmp_path}/o/failed_statements"), "step")
+    assert outcome == [("CREATE_TARGET",)]
     sent = log.read_text().splitlines()
     assert sent[:2] == ["RIGHT CREATE DATABASE IF NOT EXISTS db", "LEFT USE db"]
     assert [sql for sql in sent if "bad" in sql][-1].endswith("IF NOT EXISTS `mig_shadow_bad`(")
@@ -132,9 +131,8 @@ def test_a_failed_run_can_be_resumed_from_its_own_records(spark, tmp_path):
     records = read_table(spark, f"{tmp_path}/o", "run_records")
     assert tuples(issue_summary(records), "error_count") == [(1,)]
     left = worklist(catalog.candidates(), records).where("next_action != 'DONE'")
-    assert tuples(
-        plan_migration(catalog.restricted_to(left), settings).tables, "tbl_name"
-    ) == [("bad",)]
+    outcome = tuples(plan_migration(catalog.restricted_to(left), settings).tables, "tbl_name")
+    assert outcome == [("bad",)]
 
 
 def test_a_saved_catalog_gives_the_same_plan_offline(spark, tmp_path):
@@ -207,13 +205,14 @@ def test_the_command_line_tells_how_a_run_went(spark, tmp_path, capsys):
         arguments = ["migrate", data_dir, str(tmp_path / output), "--settings", str(settings)]
         return cli.main(arguments, spark.newSession())
 
-    assert migrate("a", strategy="SQL") == cli.NOT_STARTED
+    assert migrate("a", strategy="SQL") == cli.STOPPED
     assert "needs a target_namespace" in capsys.readouterr().err and not (tmp_path / "a").exists()
     assert migrate("b", strategy="COMMON") == cli.TABLES_FAILED
     assert migrate("c", strategy="COMMON", selection={"include_tables": "new"}) == cli.PASSED
 
-    assert cli.main(
+    outcome = cli.main(
         ["job", "table_classification", data_dir, f"{tmp_path}/d"], spark.newSession()
-    ) == 0
+    )
+    assert outcome == 0
     assert spark.read.parquet(f"{tmp_path}/d/result").count() == 3
     assert cli.main(["jobs"]) == 0 and "copy_plan" in capsys.readouterr().out

@@ -16,6 +16,13 @@ def test_settings_are_read_from_nested_json():
     assert not settings.execute
 
 
+def test_options_can_be_laid_over_other_settings():
+    base = Settings(strategy=Strategy.LINKED, selection=Selection(kinds=(Kind.ACID,)))
+    settings = Settings.from_dict({"selection": {"databases": ["db"]}}, base)
+    assert settings.strategy is Strategy.LINKED
+    assert settings.selection == Selection(databases=("db",), kinds=(Kind.ACID,))
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [
@@ -31,6 +38,7 @@ def test_settings_are_read_from_nested_json():
         ({"strategy": "SQL", "selection": {"kinds": ["VIEW"]}}, "takes some of the kinds"),
         ({"warehouse": {"external_dir": "/a/", "managed_dir": "/a"}}, "must differ"),
         ({"iceberg_version": 7}, "1 or 2"),
+        ({"run_time": "yesterday"}, "run_time must read"),
         ({"sink": True}, "unknown options: sink"),
         ({"strategy": "FAST"}, "no valid value for strategy"),
         ({"execute": "false"}, "no valid value for execute"),
