@@ -8,6 +8,7 @@ from lakeshift.errors import InvalidSettings
 from lakeshift.functions import partitions, paths, properties
 from lakeshift.locations import copy_plans, map_building, translation, warehouses
 from lakeshift.operators.joins import lookup
+from lakeshift.operators.sizing import on_all_cores
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.sources.schemas import read_table
@@ -22,7 +23,7 @@ def location_parts(
 ) -> DataFrame:
     """Every stored location taken apart, and rebuilt in the forms that a migration needs."""
     location = F.col("location")
-    stored = read_table(spark, data_dir, "meta_sds")
+    stored = on_all_cores(read_table(spark, data_dir, "meta_sds"), "sd_id")
     return stored.withColumn("location", paths.read_location(F.col("location_uri"))).select(
         "sd_id",
         paths.namespace(location).alias("namespace_uri"),

@@ -42,7 +42,7 @@ def propose_mappings(catalog: Catalog, settings: Settings, level: int = 1) -> Da
     homes = resolve_warehouses(catalog, settings).where(F.col("plan_problem").isNull())
     homes = homes.select("db_name", "external_home", "managed_home")
     prefixes = (
-        base_folders(catalog, level)
+        materialize(base_folders(catalog, level))
         .select("db_name", "table_type", paths.path(F.col("source_dir")).alias("source_prefix"))
         .where(F.col("source_prefix") != "")
         .distinct()

@@ -12,12 +12,13 @@ from lakeshift.movement.partitions import in_partitions, partition_key
 from lakeshift.vocabulary import TARGET_FILE_BYTES
 from lakeshift.workspace import materialize
 
+# Empty tasks cost little, and with enough of them hashing seldom gives one task two large files.
 _TASKS_PER_FILE = 3
+_FEWEST_TASKS = 47
 
 
-def _task_count(spark: SparkSession, files: float) -> int:
-    """More tasks than files, so that hashing seldom gives one task two large files to write."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(files * _TASKS_PER_FILE))
+def _task_count(files: float) -> int:
+    return max(_FEWEST_TASKS, math.ceil(files * _TASKS_PER_FILE))
 
 
 def _group_sizes(rows: DataFrame, group: Column) -> tuple[DataFrame, int]:
@@ -42,7 +43,7 @@ def copy_in_few_files(
     rows = with_partition_values(rows, target.partition_by)
     partition = partition_key(target.partition_by)
     files = source_bytes / file_bytes
-    tasks = _task_count(spark, files)
+    tasks = _task_count(files)
     if files < 2:
         target.create(deal(rows, partition, 1, tasks), Layout.AS_READ)
         return
@@ -77,7 +78,7 @@ def copy_spread(
     partitions = max(rows.select(columns(target.partition_by)).distinct().count(), 1)
     ratio = source_bytes // partitions // file_bytes - 1
     pieces = max(ratio, 1)
-    tasks = _task_count(rows.sparkSession, partitions * pieces)
+    tasks = _task_count(partitions * pieces)
     target.create(deal(rows, partition, pieces, tasks), Layout.AS_READ)
     return ratio
 
@@ -92,7 +93,7 @@ def copy_clustered(
     """
     sizes, total = _group_sizes(rows, cluster)
     pieces = _pieces(sizes, F.ceil(F.col("count") / rows_per_file))
-    dealt = deal(rows, cluster, pieces, _task_count(rows.sparkSession, total / rows_per_file))
+    dealt = deal(rows, cluster, pieces, _task_count(total / rows_per_file))
     target.create(dealt.sortWithinPartitions(cluster), Layout.AS_READ)
 
 

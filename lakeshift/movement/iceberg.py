@@ -1,0 +1,31 @@
+"""Converting a table to Iceberg in place, on a session that has Iceberg's Spark runtime."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+from lakeshift.errors import CopyMismatch, Refused
+from lakeshift.movement.catalog_tables import describe, literal
+from lakeshift.vocabulary import Prop
+
+_SESSION_CATALOG = "org.apache.iceberg.spark.SparkSessionCatalog"
+
+
+def convert_in_place(
+    spark: SparkSession, name: str, version: int = 2, properties: Mapping[str, str] | None = None
+) -> None:
+    """Have Iceberg take over an external table's files. The old definition stays as a backup."""
+    if spark.conf.get("spark.sql.catalog.spark_catalog", None) != _SESSION_CATALOG:
+        raise Refused(f"set spark.sql.catalog.spark_catalog to {_SESSION_CATALOG} first")
+    facts = describe(spark, name)
+    if not (facts and facts.is_external):
+        raise Refused(f"{name} is no external table")
+
+    expected = spark.table(name).count()
+    values = {Prop.FORMAT_VERSION: str(version), **(properties or {})}
+    pairs = ", ".join(literal(text) for pair in values.items() for text in pair)
+    spark.sql(f"CALL spark_catalog.system.migrate({literal(name)}, map({pairs}))")
+    spark.catalog.refreshTable(name)
+    found = spark.table(name).count()
+    if found != expected:
+        raise CopyMismatch(f"{name} holds {found} rows instead of {expected}")

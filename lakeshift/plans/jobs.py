@@ -219,12 +219,17 @@ def catalog_dump(
     plan = plan_migration(Catalog.from_parquet(spark, data_dir), settings)
     output = Output(spark, "catalog_dump", output_dir)
     left_out = plan.partitions.where(F.isnull("new_location")).select(*TABLE_NAME, "part_name")
-    write_plan(plan, output, lambda: output.table("partitions_left_out", left_out))
-
     rows = plan.statements.select(*TABLE_NAME, "part_name", "sql_text", "step")
+    adds, *_ = concurrently(
+        spark,
+        [
+            lambda: number_rows(rows.dropna(), TABLE_NAME, ["part_name"], "number"),
+            lambda: write_plan(plan, output),
+            lambda: output.table("partitions_left_out", left_out),
+        ],
+    )
     opening = F.posexplode(F.array(statements.use(F.col("db_name")), "sql_text"))
     own = rows.where(F.col("step") == "CREATE_TARGET").select(*TABLE_NAME, opening)
-    adds = number_rows(rows.dropna(subset="part_name"), TABLE_NAME, ["part_name"], "number")
     return (
         own.select(*TABLE_NAME, F.col("pos") + 1, "col")
         .union(adds.select(*TABLE_NAME, F.col("number") + 2, "sql_text"))

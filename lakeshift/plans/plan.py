@@ -87,18 +87,18 @@ def decide(
         (reason.isNotNull(), Phase.ERROR),
         otherwise=Phase.CALCULATED_SQL,
     )
+    outcome = {
+        "phase": phase,
+        "selected": F.col("skip_reason").isNull(),
+        "target_db": target_database(settings),
+    }
+    if "ddl" in tables.columns:
+        # Edits of a null text cost nothing, so only ready tables pay for their rewrite.
+        outcome["ddl"] = F.when(reason.isNull(), F.col("ddl"))
     return (
         tables.withColumn("action", F.when(skipped_for.isNull(), action).otherwise(Action.SKIP))
         .withColumn("reason", F.coalesce(skipped_for, F.lit(refusal)))
-        .withColumns(
-            {
-                "phase": phase,
-                "selected": F.col("skip_reason").isNull(),
-                "target_db": target_database(settings),
-                # Edits of a null text cost nothing, so only ready tables pay for their rewrite.
-                "ddl": F.when(reason.isNull(), F.col("ddl")),
-            }
-        )
+        .withColumns(outcome)
     )
 
 

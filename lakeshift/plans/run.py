@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.errors import InvalidSettings
+from lakeshift.inventory.selection import check_selection
 from lakeshift.operators.joins import lookup
 from lakeshift.plans.databases import database_statements
 from lakeshift.plans.dump import plan_dump
@@ -22,7 +23,7 @@ from lakeshift.plans.views import plan_views
 from lakeshift.settings import Settings, Strategy
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.vocabulary import LEFT, RIGHT, Phase
-from lakeshift.workspace import Output
+from lakeshift.workspace import Output, concurrently, materialize
 
 PLANNERS = {
     Strategy.SCHEMA_ONLY: plan_schema_only,
@@ -80,8 +81,15 @@ def _under_source_names(catalog: Catalog, settings: Settings) -> Catalog:
 def plan_migration(catalog: Catalog, settings: Settings) -> Plan:
     """Decide about every table, and prepare the statements for databases, tables and partitions."""
     catalog = in_scope(catalog, settings)
-    plan = PLANNERS[settings.strategy](_under_source_names(catalog, settings), settings)
-    script = database_statements(catalog, settings).unionByName(plan.statements, True)
+    check_selection(catalog.spark, settings.selection)
+    plan, databases = concurrently(
+        catalog.spark,
+        [
+            lambda: PLANNERS[settings.strategy](_under_source_names(catalog, settings), settings),
+            lambda: materialize(database_statements(catalog, settings)),
+        ],
+    )
+    script = databases.unionByName(plan.statements, allowMissingColumns=True)
     if settings.flip:
         script = script.withColumn("env", F.when(F.col("env") == LEFT, RIGHT).otherwise(LEFT))
     return replace(plan, statements=script)

@@ -25,6 +25,21 @@ from lakeshift.sources.scripts import Step, statements_for
 from lakeshift.vocabulary import EXTERNAL_TABLE, LEFT, MOVED_SUFFIX, Action, Kind, Prop
 from lakeshift.workspace import materialize
 
+# What planning a file copy needs to know about a table.
+_COPY_FACTS = (
+    "tbl_id",
+    *TABLE_NAME,
+    "kind",
+    "owner_name",
+    "skip_reason",
+    "migrated_on",
+    "table_type",
+    "location",
+    "home",
+    "target_location",
+    "outside_home",
+)
+
 
 def plan_storage_migration(catalog: Catalog, settings: Settings) -> P.Plan:
     planners = {
@@ -60,9 +75,11 @@ def _placed_tables(catalog: Catalog, settings: Settings) -> DataFrame:
     return placed.withColumnRenamed("new_location", "target_location")
 
 
-def _placed_folders(catalog: Catalog, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _placed_folders(
+    catalog: Catalog, settings: Settings, *details: str
+) -> tuple[DataFrame, DataFrame]:
     """The tables with what their partitions say about a file copy, and those partitions."""
-    tables = materialize(_placed_tables(catalog, settings).drop("fingerprint", "partition_count"))
+    tables = materialize(_placed_tables(catalog, settings).select(*_COPY_FACTS, *details))
     wanted = tables.where(F.col("skip_reason").isNull() & F.col("migrated_on").isNull())
     facts = ["tbl_id", *TABLE_NAME, "location", "target_location"]
     partitions = catalog.partitions_of(wanted.select(*facts, "table_type", "home"))
@@ -126,7 +143,8 @@ def _plan_relocation(catalog: Catalog, settings: Settings) -> P.Plan:
 
 
 def _plan_archiving(catalog: Catalog, settings: Settings) -> P.Plan:
-    tables, partitions = _placed_folders(catalog, settings)
+    details = ("ddl", "buckets", "partition_columns", "is_purging", "translated")
+    tables, partitions = _placed_folders(catalog, settings, *details)
     refusal = first_fit(
         (F.col("kind") == Kind.ACID, "ACID_FILES"),
         (~holds(paths.last_segment(F.col("location")) == F.col("tbl_name")), "NAME_MISMATCH"),

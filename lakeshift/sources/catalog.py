@@ -34,38 +34,48 @@ def is_remnant(tbl_name: Column) -> Column:
 
 
 @cache
-def _definition_stages() -> tuple[dict[str, Column], Column, dict[str, Column]]:
-    text, location, kind = F.col("ddl"), F.col("location"), F.col("kind")
-    serde, input_format = (ddl.clause_value(text, c) for c in (ddl.SERDE, ddl.INPUT_FORMAT))
-    is_external = kind == Kind.EXTERNAL
-    basics = {"ddl": T.from_lines(F.col("ddl_lines")), "location": ddl.location(text)}
+def _basics() -> tuple[dict[str, Column], Column]:
+    text, location = F.col("ddl"), F.col("location")
+    stages = {"ddl": T.from_lines(F.col("ddl_lines")), "location": ddl.location(text)}
     # Catalyst copies a projected expression into every filter that uses it. It can't look into a
     # generator, so passing the basics through one has each definition parsed only once.
-    fence = F.inline(F.array(F.struct(text, location, ddl.kind(text, location).alias("kind"))))
-    details = {
+    kind = ddl.kind(text, location).alias("kind")
+    return stages, F.inline(F.array(F.struct(text, location, kind)))
+
+
+@cache
+def _details() -> tuple[dict[str, Column], dict[str, Column]]:
+    text, classes = F.col("ddl"), (F.col("serde"), F.col("input_format"))
+    is_external = F.col("kind") == Kind.EXTERNAL
+    clauses = {
         "table_type": F.when(is_external, EXTERNAL_TABLE).otherwise(MANAGED_TABLE),
         "is_purging": is_external & properties.is_true(text, Prop.PURGE),
         "partition_columns": ddl.partition_columns(text),
         "buckets": ddl.buckets(text),
         "fingerprint": ddl.fingerprint(text),
         "seal": properties.value(text, Prop.SCHEMA_SEAL),
-        "file_format": formats.file_format(serde, input_format),
-        "serde_type": formats.serde_family(serde, input_format),
+        "serde": ddl.clause_value(text, ddl.SERDE),
+        "input_format": ddl.clause_value(text, ddl.INPUT_FORMAT),
     }
-    return basics, fence, details
+    storage = {
+        "file_format": formats.file_format(*classes),
+        "serde_type": formats.serde_family(*classes),
+    }
+    return clauses, storage
 
 
 def parse_definitions(tables: DataFrame) -> DataFrame:
     """Replace ``ddl_lines`` by what they say about each table.
 
-    Adds ddl, location, kind, table_type, is_purging, partition_columns, buckets, fingerprint,
-    seal, file_format and serde_type. After the first three, only what a job uses is computed.
+    ddl (the definition text), location and kind are always computed. So are, where a job uses them:
+    table_type, is_purging, partition_columns, buckets, fingerprint, seal, serde, input_format,
+    file_format and serde_type.
     """
-    basics, fence, details = _definition_stages()
+    (stages, fence), (clauses, storage) = _basics(), _details()
     others = [name for name in tables.columns if name != "ddl_lines"]
-    for name, value in basics.items():
+    for name, value in stages.items():
         tables = tables.withColumn(name, value)
-    return tables.select(*others, fence).withColumns(details)
+    return tables.select(*others, fence).withColumns(clauses).withColumns(storage)
 
 
 class Catalog:
@@ -153,14 +163,13 @@ class Catalog:
 
     def partitions_of(self, tables: DataFrame) -> DataFrame:
         """The partitions of some tables, with their columns; ``location`` as ``table_location``."""
-        owners = tables.withColumnRenamed("location", "table_location")
-        partitions = on_all_cores(self.partitions, "part_id")
-        return lookup(partitions, owners, ["tbl_id"], spread_by="part_id")
+        return _with_owners(on_all_cores(self.partitions, "part_id"), tables)
 
     def folders_of(self, tables: DataFrame) -> DataFrame:
         """As :meth:`partitions_of`, plus a row with a null ``part_name`` for each table itself."""
         own = tables.withColumn("table_location", F.col("location"))
-        return self.partitions_of(tables).unionByName(own, allowMissingColumns=True)
+        folders = _with_owners(self.partitions, tables).unionByName(own, allowMissingColumns=True)
+        return on_all_cores(folders, "part_id", "tbl_id")
 
     def with_partition_counts(self, tables: DataFrame) -> DataFrame:
         """Add ``partition_count`` and ``is_partitioned``."""
@@ -176,5 +185,10 @@ class Catalog:
         return self.raw("storage_files")
 
 
+def _with_owners(partitions: DataFrame, tables: DataFrame) -> DataFrame:
+    owners = tables.withColumnRenamed("location", "table_location")
+    return lookup(partitions, owners, ["tbl_id"], spread_by="part_id")
+
+
 def has_partition_columns() -> Column:
     return F.array_size("partition_columns") > 0

@@ -39,9 +39,9 @@ def partitions_of_table(
     wanted = catalog.narrowed([database]).named_tables.where(
         (F.col("env") == env) & (F.col("tbl_name") == table)
     )
-    own = lookup(
-        catalog.raw("meta_partitions"), wanted, ["tbl_id"], spread_by="part_id", how="left_semi"
-    )
+    # A name stands for one table. As a literal, its id lets the scan skip other tables' row groups.
+    ids = [row.tbl_id for row in wanted.select("tbl_id").collect()]
+    own = catalog.raw("meta_partitions").where(F.col("tbl_id").isin(ids))
     if names_only:
         return own.select("part_name", F.lit(NOT_SET).alias("partition_location"))
     location = F.coalesce("location", F.lit(NOT_SET)).alias("partition_location")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.errors import CopyMismatch, Refused
-from lakeshift.movement import catalog_tables, copies, jobs, packages, staging
+from lakeshift.movement import catalog_tables, copies, iceberg, jobs, packages, staging
 from lakeshift.movement.delimited import TextTable, copy_text_table
 from lakeshift.movement.file_tables import FileTable
 from lakeshift.movement.layout import Layout, with_partition_values
@@ -298,6 +298,11 @@ def test_an_empty_table_has_no_files(spark, lopsided, tmp_path):
     assert copies.copy_compacting(spark, source, f"{tmp_path}/new").size(spark) == (0, 0)
 
 
+def test_an_iceberg_conversion_needs_the_iceberg_runtime(spark):
+    with pytest.raises(Refused, match="SparkSessionCatalog"):
+        iceberg.convert_in_place(spark, "db.t")
+
+
 def test_a_bucketed_copy_declares_its_buckets(spark, lopsided, tmp_path):
     name = f"{catalog_tables.new_database(spark, str(tmp_path))}.t"
     assert_same_rows(catalog_tables.create_bucketed(lopsided, name, 4, ["k"]), lopsided)
