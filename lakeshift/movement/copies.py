@@ -53,16 +53,14 @@ def copy_in_few_files(
     target.create(deal(rows, partition, estimate, tasks), Layout.AS_READ)
 
     count, size = F.col("file_count"), F.col("byte_count")
-    scattered = materialize(
-        target.files(spark).where((count > 1) & (size * 2 <= count * file_bytes))
-    )
+    too_small = (count > 1) & (size * 2 <= count * file_bytes)
+    scattered = materialize(target.files(spark).where(too_small))
     if not scattered.isEmpty():
         measured = _pieces(scattered.withColumn("group", partition), F.floor(size / file_bytes))
-        again = deal(
-            in_partitions(rows, scattered, target.partition_by), partition, measured, tasks
-        )
-        writer = target.writer(again, Layout.AS_READ).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save()
+        again = in_partitions(rows, scattered, target.partition_by)
+        writer = target.writer(deal(again, partition, measured, tasks), Layout.AS_READ)
+        # This replaces only folders that were written a moment ago.
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
 
 
 def copy_spread(

@@ -1,7 +1,6 @@
 """Which task writes which rows, and so how many files each partition gets.
 
-Rows are dealt out by a hash of their values, never at random, so a task that is run again gets the
-same rows.
+Rows are dealt out by a hash, never at random, so a task that is run again gets the same rows.
 """
 
 from collections.abc import Sequence
@@ -13,8 +12,7 @@ from pyspark.sql.types import StringType
 
 from lakeshift.functions.partitions import as_partition_value
 from lakeshift.operators.joins import lookup
-from lakeshift.operators.sizing import input_bytes
-from lakeshift.vocabulary import TARGET_FILE_BYTES
+from lakeshift.operators.sizing import tasks_if_small
 
 
 class Layout(StrEnum):
@@ -46,9 +44,8 @@ def arrange(rows: DataFrame, partition_by: Sequence[str], layout: Layout) -> Dat
         return rows
     keys = columns(partition_by)
     # Rebalancing would have a single task write all the files of a small table, one by one.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = input_bytes(rows) < TARGET_FILE_BYTES // 4
-    return rows.repartition(cores, *keys) if is_small else rows.hint("rebalance", *keys)
+    tasks = tasks_if_small(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.hint("rebalance", *keys)
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -62,7 +59,9 @@ def deal(rows: DataFrame, group: Column, pieces: DataFrame | int, tasks: int) ->
 
     ``pieces`` is one count for all groups, or (group, pieces) for those that need more than one.
     """
-    hashed = rows.select("*", F.hash(group).alias("_group"), row_hash(rows).alias("_hash"))
+    # The input split goes into the hash, so that even a mass of equal rows is spread.
+    spread = F.xxhash64(row_hash(rows), F.spark_partition_id())
+    hashed = rows.select("*", F.hash(group).alias("_group"), spread.alias("_hash"))
     if isinstance(pieces, int):
         counted = hashed.withColumn("_pieces", F.lit(pieces))
     else:

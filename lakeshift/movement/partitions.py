@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lakeshift.movement.layout import columns, row_hash
 from lakeshift.operators.joins import lookup
 
+_MOST_LITERAL_PARTITIONS = 1000
+
 
 def partition_key(partition_by: Sequence[str]) -> Column:
     """The partition values as one value, in which null equals null. Never null itself."""
@@ -24,13 +26,24 @@ def join_partitions(
 
 
 def in_partitions(rows: DataFrame, partitions: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The rows that lie in one of the partitions."""
+    """The rows that lie in one of the partitions, which should be a written table."""
     key = partition_key(partition_by).alias("_partition")
-    keyed, wanted = rows.select("*", key), partitions.select(key)
+    keyed = rows.where(_pruning_filter(partitions, partition_by)).select("*", key)
+    wanted = partitions.select(key)
     kept = lookup(keyed, wanted, ["_partition"], spread_by=row_hash(rows), how="left_semi")
     return kept.select(columns(rows.columns))
 
 
+def _pruning_filter(partitions: DataFrame, partition_by: Sequence[str]) -> Column:
+    """For few partitions, a filter by their values that lets a scan skip most other folders."""
+    possible = F.lit(True)
+    if partition_by and partitions.count() <= _MOST_LITERAL_PARTITIONS:
+        listed = partitions.select([column.cast("string") for column in columns(partition_by)])
+        for column, values in zip(columns(partition_by), map(set, zip(*listed.collect()))):
+            possible &= column.isNull() | column.cast("string").isin(values - {None})
+    return possible
+
+
 def totals(
     rows: DataFrame, keys: Sequence[Column | str], count: str, **measures: Column
 ) -> DataFrame:

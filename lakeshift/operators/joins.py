@@ -34,19 +34,21 @@ def lookup(
     *,
     spread_by: Column | str,
     how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``entries``, which has few rows for each key.
 
     Entries of a checked size are broadcast. Otherwise one pass finds the hot keys of ``rows``;
     their rows are salted by ``spread_by``, which should vary within a key, and their
     entries are repeated once per salt. ``how`` is inner, left, left_semi or left_anti.
+    ``keys_like`` has the keys of ``rows`` and is cheaper to read in that pass.
     """
     on = list(on)
     if is_broadcastable(entries):
         return rows.join(F.broadcast(entries), on, how)
 
     key = F.xxhash64(*on)
-    hot = _hot_keys(rows, key)
+    hot = _hot_keys(rows if keys_like is None else keys_like, key)
     if not hot:
         return rows.join(entries, on, how)
 

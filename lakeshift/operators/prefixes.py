@@ -47,23 +47,22 @@ def join_longest_prefix(
     ``key`` identifies a row of ``rows``, and ``prefixes`` has one row per prefix.
     """
     entries = prefixes.select(prefix, F.struct("*").alias("_match"))
-    length = F.length(f"_match.{prefix}")
     if is_broadcastable(entries):
         # Depth 0 matches nothing, and keeps a row without any match.
         text, depth = F.col(path), F.col("_depth")
         depths = F.sequence(F.lit(0), F.coalesce(piece_count(text), F.lit(0)))
         ancestor = F.when(depth > 0, leading_pieces(text, depth))
+        own_matches = Window.partitionBy(*key).orderBy(depth.desc())
         matched = (
             rows.select("*", F.explode(depths).alias("_depth"))
             .join(F.broadcast(entries), ancestor == F.col(prefix), "left")
             .where((depth == 0) | F.isnotnull("_match"))
-            .withColumn(
-                "_rank", F.row_number().over(Window.partitionBy(*key).orderBy(depth.desc()))
-            )
+            .withColumn("_rank", F.row_number().over(own_matches))
             .where("_rank = 1")
         )
     else:
         pairs = _enclosing_pairs(rows, path, entries, prefix)
-        matches = materialize(pairs.groupBy(path).agg(F.max_by("_match", length).alias("_match")))
+        longest = F.max_by("_match", F.length(prefix)).alias("_match")
+        matches = materialize(pairs.groupBy(path).agg(longest))
         matched = lookup(rows, matches, [path], spread_by=F.xxhash64(*key), how="left")
     return matched.select(*rows.columns, "_match.*")

@@ -1,11 +1,12 @@
 """Choices that depend on how large an input is, made from file sizes without reading a row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from lakeshift.vocabulary import MIB
+from lakeshift.vocabulary import MIB, TARGET_FILE_BYTES
 
 # Below this much compressed input per core, Parquet has too few row groups to keep all cores busy.
 _BYTES_PER_CORE = 8 * MIB
+_FEWEST_BYTES_PER_TASK = 32 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -22,16 +23,18 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def cores_if_small(rows: DataFrame) -> int | None:
-    """The number of cores, if the input is so small that Spark would leave most of them idle.
+def tasks_if_small(rows: DataFrame) -> int | None:
+    """How many tasks should share an input that is too small for Spark to split; else None.
 
     Spark sizes tasks by bytes. That is too coarse for work that is costly per row or per file.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if input_bytes(rows) < cores * _BYTES_PER_CORE else None
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    if size >= min(cores * _BYTES_PER_CORE, TARGET_FILE_BYTES):
+        return None
+    return min(cores, size // _FEWEST_BYTES_PER_TASK + 1)
 
 
-def on_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a small input out to all cores before costly work. A large one isn't shuffled."""
-    cores = cores_if_small(rows)
-    return rows.repartition(cores, *unique_key) if cores else rows
+def on_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Deal a small input out to the cores before costly work. A large one isn't shuffled."""
+    tasks = tasks_if_small(rows)
+    return rows.repartition(tasks, *key) if tasks else rows

@@ -163,14 +163,19 @@ class Catalog:
 
     def partitions_of(self, tables: DataFrame) -> DataFrame:
         """The partitions of some tables, with their columns; ``location`` as ``table_location``."""
-        return _with_owners(on_all_cores(self.partitions, "part_id"), tables)
+        return self._with_owners(on_all_cores(self.partitions, "part_id"), tables)
 
     def folders_of(self, tables: DataFrame) -> DataFrame:
         """As :meth:`partitions_of`, plus a row with a null ``part_name`` for each table itself."""
         own = tables.withColumn("table_location", F.col("location"))
-        folders = _with_owners(self.partitions, tables).unionByName(own, allowMissingColumns=True)
+        partitions = self._with_owners(self.partitions, tables)
+        folders = partitions.unionByName(own, allowMissingColumns=True)
         return on_all_cores(folders, "part_id", "tbl_id")
 
+    def _with_owners(self, partitions: DataFrame, tables: DataFrame) -> DataFrame:
+        owners, names = tables.withColumnRenamed("location", "table_location"), self.partition_names
+        return lookup(partitions, owners, ["tbl_id"], spread_by="part_id", keys_like=names)
+
     def with_partition_counts(self, tables: DataFrame) -> DataFrame:
         """Add ``partition_count`` and ``is_partitioned``."""
         counts = self.partition_names.groupBy("tbl_id").agg(F.count("*").alias("partition_count"))
@@ -185,10 +190,5 @@ class Catalog:
         return self.raw("storage_files")
 
 
-def _with_owners(partitions: DataFrame, tables: DataFrame) -> DataFrame:
-    owners = tables.withColumnRenamed("location", "table_location")
-    return lookup(partitions, owners, ["tbl_id"], spread_by="part_id")
-
-
 def has_partition_columns() -> Column:
     return F.array_size("partition_columns") > 0

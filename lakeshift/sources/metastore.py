@@ -29,7 +29,8 @@ def partition_locations(catalog: Catalog) -> DataFrame:
     stored = catalog.raw("meta_partitions").drop("created_at")
     located = lookup(stored, catalog.raw("meta_sds"), ["sd_id"], spread_by="part_id")
     located = located.drop("sd_id").withColumnRenamed("location_uri", "partition_location")
-    return lookup(located, table_locations(catalog), ["tbl_id"], spread_by="part_id")
+    tables = table_locations(catalog)
+    return lookup(located, tables, ["tbl_id"], spread_by="part_id", keys_like=stored)
 
 
 def partitions_of_table(

@@ -16,6 +16,8 @@ from datetime import UTC, datetime
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from lakeshift.vocabulary import DEFAULT_PARTITION
+
 _BLOCK_BYTES = 8 * 1024 * 1024
 
 # Hadoop's scheme: Arrow's name for the same store.
@@ -96,16 +98,18 @@ class Stores:
             raise
 
 
+def _partition_folder(key: str, value: str | None) -> str:
+    escaped = _SPECIAL_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value or "")
+    return f"{key}={escaped or DEFAULT_PARTITION}"
+
+
 def write_line_groups(root: str, keys: Sequence[str], file_name: str, records: Iterable[tuple]):
     """Write each run of (*key values, line) records as one file on a mounted file system.
 
     A file gets its name only when it is complete, so a repeated task replaces it with its equal.
     """
     for values, group in itertools.groupby(records, key=lambda record: record[:-1]):
-        escaped = (
-            _SPECIAL_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", v) for v in values
-        )
-        folder = os.path.join(root, *map("{}={}".format, keys, escaped))
+        folder = os.path.join(root, *map(_partition_folder, keys, values))
         os.makedirs(folder, exist_ok=True)
         draft = f"{folder}/.{uuid.uuid4().hex}.writing"
         with open(draft, "w", encoding="utf-8", newline="") as stream:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift import filesystem
-from lakeshift.operators.sizing import cores_if_small
+from lakeshift.operators.sizing import tasks_if_small
 from lakeshift.sources.task_files import write_line_groups
 
 
@@ -21,8 +21,8 @@ def write_text_groups(
     """
     spark = rows.sparkSession
     keys = [*group, *order]
-    cores = cores_if_small(rows)
-    sliced = rows.repartitionByRange(cores, *keys) if cores else rows.repartitionByRange(*keys)
+    tasks = tasks_if_small(rows)
+    sliced = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
     ordered = sliced.sortWithinPartitions(*keys)
     location = filesystem.qualified(spark, folder)
     if not location.startswith("file:"):

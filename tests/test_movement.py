@@ -13,6 +13,7 @@ from lakeshift.movement import catalog_tables, copies, iceberg, jobs, packages,
 from lakeshift.movement.delimited import TextTable, copy_text_table
 from lakeshift.movement.file_tables import FileTable
 from lakeshift.movement.layout import Layout, with_partition_values
+from lakeshift.movement.partitions import in_partitions
 from lakeshift.movement.validation import compare_partitions, differing_rows, refresh_table
 from lakeshift.specification import stated_result
 from tests.awkward import older_copy, payload_rows
@@ -292,6 +293,22 @@ def test_only_small_files_are_compacted(spark, lopsided, tmp_path, file_bytes, c
     assert source.size(spark)[0] == 24 and (target.size(spark)[0] == 3) == compacted
 
 
+def test_equal_rows_are_spread_too(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 40).select(F.lit("hot").alias("k"), F.lit(1).alias("v"))
+    target = FileTable(f"{tmp_path}/t", rows.schema, ("k",))
+    copies.copy_spread(rows, target, source_bytes=500, file_bytes=100)
+    assert target.size(spark)[0] == 4 and target.read(spark).count() == 4000
+
+
+def test_picking_a_few_partitions_reads_no_other_folder(spark, tmp_path):
+    rows = frame(spark, [(1, "007"), (2, "7"), (3, None)], "n int, k string")
+    stored = FileTable(str(tmp_path / "t"), rows.schema, ("k",)).create(rows)
+    # The unwanted partition is deliberately damaged, so that reading it would fail.
+    next((tmp_path / "t" / "k=7").glob("part-*")).write_text("damaged")
+    wanted = frame(spark, [("007",), (None,)], "k string")
+    assert tuples(in_partitions(stored, wanted, ["k"])) == [(1, "007"), (3, None)]
+
+
 def test_an_empty_table_has_no_files(spark, lopsided, tmp_path):
     source = FileTable(f"{tmp_path}/old", lopsided.schema, ("k",))
     source.create(lopsided.where("false"))

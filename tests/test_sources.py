@@ -139,7 +139,7 @@ def test_a_large_text_is_written_by_several_tasks_in_order(spark, tmp_path, stor
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("fs.viewfs.mounttable.texts.link./mount", f"file://{tmp_path}")
     folder = f"{tmp_path}/out" if store == "mounted" else "viewfs://texts/mount/out"
-    rows = [("hot", n) for n in range(900)] + [("a/b=c%", 1), ("007", 2)]
+    rows = [("hot", n) for n in range(9000)] + [("a/b=c%", 1), ("007", 2)]
     Random(1).shuffle(rows)
 
     lines = frame(session, rows, "name string, n int")
@@ -147,6 +147,6 @@ def test_a_large_text_is_written_by_several_tasks_in_order(spark, tmp_path, stor
 
     hot = tmp_path / "out" / "name=hot"
     assert len(list(hot.glob("part-*"))) > 1
-    assert text_of(hot) == "".join(f"{n}\n" for n in range(900))
+    assert text_of(hot) == "".join(f"{n}\n" for n in range(9000))
     read_back = spark.read.schema("value string, name string").text(f"{tmp_path}/out")
     assert tuples(read_back.where("name != 'hot'")) == [("1", "a/b=c%"), ("2", "007")]
