@@ -50,7 +50,7 @@ def measure_tables(
     """
     tables, folders = materialize_all(tables, folder_totals(files).select("dir_path", *_SUMS))
     locations = tables.select("location").distinct()
-    inside = join_enclosing(folders, "dir_path", locations, "location", spread_by="dir_path")
+    inside = join_enclosing(folders, "dir_path", locations, "location")
     totals = inside.groupBy("location").agg(
         F.count("*").alias("dir_count"), *(F.sum(name).alias(name) for name in _SUMS)
     )
@@ -138,7 +138,5 @@ def unclaimed_folders(catalog: Catalog) -> DataFrame:
     claims, folders = materialize_all(
         claims.select("location").dropna().distinct(), folder_totals(catalog.files)
     )
-    claimed = join_enclosing(
-        folders.select("dir_path"), "dir_path", claims, "location", spread_by="dir_path"
-    )
+    claimed = join_enclosing(folders.select("dir_path"), "dir_path", claims, "location")
     return folders.join(claimed, "dir_path", "left_anti")

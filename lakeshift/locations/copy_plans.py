@@ -117,7 +117,7 @@ def job_volumes(plan: DataFrame, files: DataFrame) -> DataFrame:
     sources, listed = materialize_all(plan.select(*JOB, "source_dir"), folder_totals(files))
     outermost = sources.join(_nested_sources(sources), [*JOB, "source_dir"], "left_anti")
     folders = sources.select("source_dir").distinct()
-    inside = join_enclosing(listed, "dir_path", folders, "source_dir", spread_by="dir_path")
+    inside = join_enclosing(listed, "dir_path", folders, "source_dir")
     sums = ["file_count", "data_size", "small_file_count"]
     totals = [F.sum(name).alias(name) for name in sums]
     totals.append(F.max("largest_file").alias("largest_file"))

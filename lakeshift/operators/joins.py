@@ -13,18 +13,11 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators.sizing import is_broadcastable
 
-# At most this many hot keys are looked for; any other key has under 0.4% of the rows.
-_MAX_HOT_KEYS = 256
+# At most this many frequent keys are looked for; any other key has under 0.4% of the rows.
+_MOST_FREQUENT_KEYS = 256
 
-
-def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """Over how many tasks to spread each key that has more than one task's share of the rows."""
-    tasks = rows.sparkSession._jconf.numShufflePartitions()
-    frequent = F.call_function("approx_top_k", key, F.lit(min(tasks, _MAX_HOT_KEYS)))
-    total, counts = rows.agg(F.count("*"), frequent).first()
-    ways = {item: math.ceil(count * tasks / total) for item, count in counts or []}
-    # A few pieces per task, since hashing puts some pieces of a key into the same task.
-    return {item: 4 * share for item, share in ways.items() if share > 1}
+# Hashing puts some pieces of a key into the same task, which hurts less if the pieces are small.
+_PIECES_PER_TASK = 4
 
 
 def lookup(
@@ -35,25 +28,56 @@ def lookup(
     spread_by: Column | str,
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    mostly_misses: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``entries``, which has few rows for each key.
 
     Entries of a checked size are broadcast. Otherwise one pass finds the hot keys of ``rows``;
-    their rows are salted by ``spread_by``, which should vary within a key, and their
-    entries are repeated once per salt. ``how`` is inner, left, left_semi or left_anti.
-    ``keys_like`` has the keys of ``rows`` and is cheaper to read in that pass.
+    their rows are salted by ``spread_by``, which should vary within a key, and their entries are
+    repeated once per salt. ``how`` is inner, left, left_semi or left_anti.
+
+    Two hints save work and never change the result. ``keys_like`` has the keys of ``rows`` and is
+    cheaper to read. ``mostly_misses`` says that an inner join finds no entry for most frequent
+    keys; their rows are then dropped before the shuffle.
     """
     on = list(on)
     if is_broadcastable(entries):
         return rows.join(F.broadcast(entries), on, how)
 
     key = F.xxhash64(*on)
-    hot = _hot_keys(rows if keys_like is None else keys_like, key)
-    if not hot:
-        return rows.join(entries, on, how)
+    shares = _frequent_keys(rows if keys_like is None else keys_like, key)
+    if mostly_misses and how == "inner":
+        rows, shares = _without_misses(rows, entries, key, shares)
 
-    spread = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    ways = F.coalesce(F.try_element_at(spread, key), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
-    repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    tasks = rows.sparkSession._jconf.numShufflePartitions()
+    pieces = {
+        item: _PIECES_PER_TASK * math.ceil(share * tasks)
+        for item, share in shares.items()
+        if share * tasks > 1
+    }
+    if not pieces:
+        return rows.join(entries, on, how)
+    hot = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
+    salts = F.coalesce(F.try_element_at(hot, key), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _frequent_keys(rows: DataFrame, key: Column) -> dict[int, float]:
+    """The most frequent keys with their share of the rows, from a sketch of bounded size."""
+    sketch = F.call_function("approx_top_k", key, F.lit(_MOST_FREQUENT_KEYS))
+    total, counts = rows.agg(F.count("*"), sketch).first()
+    return {item: count / total for item, count in counts or []}
+
+
+def _without_misses(
+    rows: DataFrame, entries: DataFrame, key: Column, shares: dict[int, float]
+) -> tuple[DataFrame, dict[int, float]]:
+    """The rows without the frequent keys that have no entry, and the others' shares among them."""
+    present = entries.where(key.isin(set(shares))).select(key).distinct()
+    matched = {item for (item,) in present.collect()}
+    missed = set(shares) - matched
+    # The sketch's shares are a little high, so what they leave over may come out as nothing.
+    remaining = max(1 - sum(shares[item] for item in missed), 0.1)
+    return rows.where(~key.isin(missed)), {item: shares[item] / remaining for item in matched}

@@ -22,20 +22,26 @@ def _with_ancestors(rows: DataFrame, path: str, ancestor: str) -> DataFrame:
     return deep.select(*rows.columns, leading_pieces(text, F.col("_depth")).alias(ancestor))
 
 
-def _enclosing_pairs(rows: DataFrame, path: str, folders: DataFrame, folder: str) -> DataFrame:
-    """Each distinct path with each folder that it is under."""
-    paths = materialize(rows.select(path).distinct())
-    return lookup(_with_ancestors(paths, path, folder), folders, [folder], spread_by=path)
+def _match_ancestors(
+    rows: DataFrame, path: str, folders: DataFrame, folder: str, spread_by: str
+) -> DataFrame:
+    # Most ancestors are the few top folders that all paths share, and those are rarely wanted.
+    ancestors = _with_ancestors(rows, path, folder)
+    return lookup(ancestors, folders, [folder], spread_by=spread_by, mostly_misses=True)
 
 
 def join_enclosing(
-    rows: DataFrame, path: str, folders: DataFrame, folder: str, *, spread_by: str
+    rows: DataFrame, path: str, folders: DataFrame, folder: str, *, spread_by: str | None = None
 ) -> DataFrame:
-    """Pair each row with every row of ``folders`` whose ``folder`` its ``path`` is under."""
-    if is_broadcastable(folders):
-        return _with_ancestors(rows, path, folder).join(F.broadcast(folders), folder)
-    # Only bare paths are multiplied by their depth; whole rows are shuffled once.
-    pairs = materialize(_enclosing_pairs(rows, path, folders, folder))
+    """Pair each row with every row of ``folders`` whose ``folder`` its ``path`` is under.
+
+    If many rows may share a path, ``spread_by`` names a column in which they differ.
+    """
+    if spread_by is None or is_broadcastable(folders):
+        return _match_ancestors(rows, path, folders, folder, spread_by or path)
+    # Only distinct paths are multiplied by their depth; whole rows are shuffled once.
+    paths = materialize(rows.select(path).distinct())
+    pairs = materialize(_match_ancestors(paths, path, folders, folder, path))
     return lookup(rows, pairs, [path], spread_by=spread_by)
 
 
@@ -61,8 +67,10 @@ def join_longest_prefix(
             .where("_rank = 1")
         )
     else:
-        pairs = _enclosing_pairs(rows, path, entries, prefix)
-        longest = F.max_by("_match", F.length(prefix)).alias("_match")
-        matches = materialize(pairs.groupBy(path).agg(longest))
-        matched = lookup(rows, matches, [path], spread_by=F.xxhash64(*key), how="left")
+        # Only keys and paths are multiplied by their depth; whole rows are shuffled once.
+        keyed = rows.withColumn("_key", F.struct(*key))
+        paths = materialize(keyed.select("_key", path))
+        pairs = _match_ancestors(paths, path, entries, prefix, "_key")
+        longest = pairs.groupBy("_key").agg(F.max_by("_match", F.length(prefix)).alias("_match"))
+        matched = keyed.join(longest, "_key", "left")
     return matched.select(*rows.columns, "_match.*")

@@ -170,7 +170,7 @@ def count_late_writes(files: DataFrame, catalog: Catalog, freeze: datetime, fold
             F.sum("size_bytes").alias("data_size"),
             F.max("modified_at").alias("last_write"),
         )
-        inside = join_enclosing(folders, "dir_path", tables, "location", spread_by="dir_path")
+        inside = join_enclosing(folders, "dir_path", tables, "location")
         _upsert_all(
             {totals: inside.drop("dir_path", "location"), counted: new.select(name)}, batch_id
         )

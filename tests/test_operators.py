@@ -83,6 +83,7 @@ def test_prefix_joins_equal_brute_force(either_spark, prefix_count):
     assert tuples(pairs, "id", "prefix") == sorted(
         ((i, p) for i in under for p in under[i]), key=repr
     )
+    assert_same_rows(join_enclosing(rows, "path", folders, "prefix"), pairs)
 
     longest = join_longest_prefix(rows, "path", folders, "prefix", key=["id"])
     best = {i: max(found, key=len, default=None) for i, found in under.items()}
