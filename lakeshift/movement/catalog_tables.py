@@ -6,7 +6,6 @@ table owns its files. Nothing here deletes a path.
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
 
@@ -18,8 +17,6 @@ from lakeshift.filesystem import unique_child
 from lakeshift.movement.file_tables import FileTable, require_same_columns
 from lakeshift.movement.layout import Layout, arrange, columns, quoted
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
 # A catalog is changed by statements; this many partitions go into one.
 _PARTITIONS_PER_STATEMENT = 500
 
@@ -130,40 +127,32 @@ def drop_partitions(name: str, partitions: DataFrame) -> None:
         partitions.sparkSession.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
-@contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
-    """An insert takes its overwrite mode from the session only."""
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
-
-
-def _insert(rows: DataFrame, name: str, layout: Layout, overwrite: bool) -> None:
+def _insert(rows: DataFrame, name: str, layout: Layout, overwrite_mode: str | None) -> None:
     spark = rows.sparkSession
     target = spark.table(name)
     require_same_columns(rows.schema, target.schema, name)
     arranged = arrange(rows, describe(spark, name).partition_by, layout)
-    arranged.select(columns(target.columns)).write.insertInto(name, overwrite=overwrite)
+    into = f"INTO {name}"
+    if overwrite_mode:
+        into = f"OVERWRITE {name} WITH (partitionOverwriteMode = '{overwrite_mode}')"
+    spark.sql(
+        f"INSERT {into} SELECT * FROM {{rows}}", rows=arranged.select(columns(target.columns))
+    )
 
 
 def append(rows: DataFrame, name: str, layout: Layout = Layout.BALANCED) -> None:
     """Add rows in new files. Like the two overwrites, this first refuses other columns or types."""
-    _insert(rows, name, layout, overwrite=False)
+    _insert(rows, name, layout, overwrite_mode=None)
 
 
 def overwrite(rows: DataFrame, name: str, layout: Layout = Layout.BALANCED) -> None:
     """Replace all rows of the table."""
-    with _overwrite_mode(rows.sparkSession, "static"):
-        _insert(rows, name, layout, overwrite=True)
+    _insert(rows, name, layout, overwrite_mode="static")
 
 
 def overwrite_partitions(rows: DataFrame, name: str, layout: Layout = Layout.BALANCED) -> None:
     """Replace each partition that ``rows`` has rows for, and leave all others untouched."""
-    with _overwrite_mode(rows.sparkSession, "dynamic"):
-        _insert(rows, name, layout, overwrite=True)
+    _insert(rows, name, layout, overwrite_mode="dynamic")
 
 
 def create_bucketed(

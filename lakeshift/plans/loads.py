@@ -43,6 +43,9 @@ def load_statement(source: Column, target: Column, settings: Settings) -> Column
         # A hash of the row, unlike a random number, sends a row to the same writer on a retry.
         salt = F.when(F.col("ratio") > 1, F.format_string("pmod(hash(*), %d),", "ratio"))
         spread_by = F.concat(F.coalesce(salt, F.lit("")), spread_by)
+    if settings.to_iceberg:
+        # Iceberg sorts rows into partitions itself, and takes no PARTITION clause.
+        columns = F.when(F.array_contains("issues", "NOT_CONVERTED_TO_ICEBERG"), columns)
     return statements.load(source, target, columns, spread_by)
 
 

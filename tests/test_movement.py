@@ -50,7 +50,6 @@ def test_overwriting_replaces_every_row(session, source, target):
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for _ in range(2):
         catalog_tables.overwrite(source.select(source.columns[::-1]), target)
-    assert session.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "dynamic"
     session.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert_same_rows(session.table(target), with_partition_values(source, KEYS))
 

@@ -28,13 +28,13 @@ def database(spark, tmp_path) -> str:
 
 
 def finishes(spark, action, stop_before: int) -> bool:
-    """Run the action, but stop it before its n-th statement that changes the catalog."""
+    """Run the action, but stop it before its n-th statement that changes anything."""
     run_sql, changes = spark.sql, count()
 
-    def sql(text, *arguments):
+    def sql(text, **frames):
         if not text.startswith("DESCRIBE") and next(changes) == stop_before:
             raise Stopped
-        return run_sql(text, *arguments)
+        return run_sql(text, **frames)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(spark, "sql", sql)
@@ -45,7 +45,7 @@ def finishes(spark, action, stop_before: int) -> bool:
     return True
 
 
-@pytest.mark.parametrize("stop_before", range(7))
+@pytest.mark.parametrize("stop_before", range(8))
 def test_a_downgrade_ends_in_the_same_table_wherever_it_stopped(
     spark, rows, database, tmp_path, stop_before
 ):
@@ -55,8 +55,8 @@ def test_a_downgrade_ends_in_the_same_table_wherever_it_stopped(
     def downgrade():
         succession.downgrade_in_place(spark, name, f"{tmp_path}/new")
 
-    assert finishes(spark, downgrade, stop_before) == (stop_before == 6)
-    if stop_before < 6:
+    assert finishes(spark, downgrade, stop_before) == (stop_before == 7)
+    if stop_before < 7:
         downgrade()
     facts = catalog_tables.describe(spark, name)
     assert (facts.is_external, facts.buckets, facts.provider) == (True, 0, "orc")
@@ -81,7 +81,7 @@ def test_an_unrelated_table_is_never_taken_for_the_archive(spark, rows, database
         succession.downgrade_in_place(spark, f"{database}.t", f"{tmp_path}/new")
 
 
-@pytest.mark.parametrize("stop_before", [2, 3])
+@pytest.mark.parametrize("stop_before", [2, 3, 4])
 def test_a_storage_migration_is_finished_by_a_restart(spark, rows, database, tmp_path, stop_before):
     name = f"{database}.t"
     rows.write.partitionBy("k").saveAsTable(name, path=f"{tmp_path}/old")

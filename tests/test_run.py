@@ -1,7 +1,9 @@
 """Whole runs: executing, merging into a copy of the catalog, and the command line."""
 
 import json
-from dataclasses import replace
+import re
+from contextlib import suppress
+from dataclasses import fields, replace
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -11,7 +13,9 @@ from lakeshift import cli
 from lakeshift.errors import InvalidSettings
 from lakeshift.history.records import issue_summary, worklist
 from lakeshift.plans import jobs
+from lakeshift.plans.merging import METADATA_ONLY
 from lakeshift.plans.run import plan_migration, run_migration
+from lakeshift.settings import Settings
 from lakeshift.sources import snapshots
 from lakeshift.sources.catalog import METASTORE_TABLES, Catalog
 from lakeshift.sources.schemas import read_table
@@ -173,6 +177,35 @@ def test_a_replay_takes_each_databases_latest_whole_snapshot(spark, tmp_path):
     ]
 
 
+def test_views_are_sent_wave_by_wave(spark, tmp_path):
+    warehouse = Warehouse()
+    for name, reads in {"a": ["db.b"], "b": ["db.c"], "c": []}.items():
+        warehouse.view(name, *reads)
+    settings = replace(jobs.VIEWS, order_views=True, execute=True, connections=2)
+    connect = recording(f"{tmp_path}/log", rejected="nothing")
+    assert run_migration(warehouse.catalog(spark, tmp_path), settings, connect=connect).passed
+    assert re.findall(r"VIEW `db`.`(\w)`", (tmp_path / "log").read_text()) == ["c", "b", "a"]
+
+
+SWITCHES = [option.name for option in fields(Settings) if option.default is False]
+
+
+@pytest.mark.parametrize(
+    "preset",
+    [jobs.SCHEMA_ONLY, jobs.COMMON, jobs.BY_QUERY, jobs.HYBRID, jobs.REWRITE, jobs.ACID_IN_PLACE],
+    ids=lambda preset: preset.strategy.value,
+)
+def test_all_options_that_a_strategy_accepts_work_together(spark, awkward_dir, tmp_path, preset):
+    settings = replace(preset, connections=1)
+    for switch in SWITCHES:
+        with suppress(InvalidSettings):
+            settings = replace(settings, **{switch: True})
+    connect = None if preset.strategy in METADATA_ONLY else recording(f"{tmp_path}/log", "nothing")
+    tables = run_migration(Catalog.from_parquet(spark, awkward_dir), settings, None, connect).tables
+    assert not tables.where("phase = 'PROCESSED'").isEmpty()
+    assert tables.where("reason IS NOT NULL AND message IS NULL").isEmpty()
+
+
 def test_rows_cannot_be_moved_without_connections(spark):
     with pytest.raises(InvalidSettings, match="needs connections"):
         run_migration(Catalog.from_parquet(spark, "/nowhere"), replace(jobs.HYBRID, execute=True))
