@@ -9,7 +9,8 @@ WITH listed AS (
 )
 SELECT db_name, tbl_name, name AS column_name,
     CASE WHEN r.place IS NULL THEN 'MISSING_ON_RIGHT' WHEN l.place IS NULL THEN 'EXTRA_ON_RIGHT'
-        WHEN l.type <> r.type THEN 'TYPE_CHANGED' WHEN l.place <> r.place THEN 'MOVED' END AS change,
+        WHEN l.type <> r.type THEN 'TYPE_CHANGED' WHEN l.place <> r.place THEN 'MOVED' END
+            AS change,
     l.type AS left_type, r.type AS right_type, l.place AS left_position, r.place AS right_position
 FROM (FROM pairs JOIN listed ON tbl_id = source_id) l
 FULL JOIN (FROM pairs JOIN listed ON tbl_id = twin_id) r USING (db_name, tbl_name, name)

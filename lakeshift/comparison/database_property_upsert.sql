@@ -3,7 +3,8 @@ WITH texts AS (
     FROM meta_dbs WHERE trim(params_text, e' \t\r\n') LIKE '{%}'
         AND db_name IN (SELECT db_name FROM meta_dbs WHERE env = 'LEFT')
 ), halves AS (
-    SELECT env, db_name, place, [trim(trim(h, e' \t\r\n'), '''"') FOR h IN string_split(piece, '=')] AS half
+    SELECT env, db_name, place, [trim(trim(h, e' \t\r\n'), '''"') FOR h IN string_split(piece, '=')]
+        AS half
     FROM (SELECT *, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM texts)
 ), parameters AS (
     SELECT env, db_name, half[1] AS prop_key, arg_max(half[2], place) AS value

@@ -4,7 +4,8 @@ SELECT db_name, tbl_name,
         e'\n') AS head_text,
     removed AS buckets_removed,
     array_to_string(list_sort(list_distinct(
-        [k FOR k IN map_keys(prop) IF NOT list_contains(['transactional', 'transactional_properties',
+        [k FOR k IN map_keys(prop) IF NOT list_contains(['transactional',
+            'transactional_properties',
             'bucketing_version', 'column_stats_accurate', 'numfiles', 'numrows', 'rawdatasize',
             'totalsize', 'discover.partitions', 'transient_lastddltime', 'external',
             'last_modified_by', 'last_modified_time'], k)]

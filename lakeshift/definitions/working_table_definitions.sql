@@ -1,5 +1,7 @@
-SELECT db_name, tbl_name, working_role, 'mig_' || lower(working_role) || '_' || tbl_name AS working_name,
-    array_to_string([CASE i WHEN 1 THEN 'CREATE EXTERNAL TABLE IF NOT EXISTS `' || working_name || '`('
+SELECT db_name, tbl_name, working_role, 'mig_' || lower(working_role) || '_' || tbl_name
+    AS working_name,
+    array_to_string([CASE i WHEN 1 THEN 'CREATE EXTERNAL TABLE IF NOT EXISTS `' || working_name
+        || '`('
         WHEN location_at + 1 THEN folder WHEN path_at THEN '''path''=' || folder || l[-1]
         ELSE l END FOR l, i IN head], e'\n') AS head_text,
     working_role = 'TRANSFER' AS sets_purge

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeshift.functions.text import trimmed
 
 # Stands for a line feed inside a line. Unicode reserves this code point for such internal use.
-_INNER_BREAK = "￿"
+_INNER_BREAK = "\uffff"
 
 # Only a line feed ends a line: "." stops there, and "$" matches there.
 FLAGS = "(?md)"

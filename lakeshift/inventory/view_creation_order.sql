@@ -3,7 +3,8 @@ WITH RECURSIVE resolved AS (
     FROM view_reads r LEFT JOIN source_tables t ON t.db_name = read_db AND t.tbl_name = read_tbl
 ), reach(tbl_id, reached) AS (
     SELECT tbl_id, tbl_id FROM source_tables WHERE kind = 'VIEW'
-    UNION SELECT reach.tbl_id, needs FROM reach JOIN resolved e ON e.tbl_id = reached AND kind = 'VIEW'
+    UNION SELECT reach.tbl_id, needs FROM reach JOIN resolved e ON e.tbl_id = reached
+        AND kind = 'VIEW'
 ), judged AS (
     SELECT tbl_id,
         CASE WHEN bool_or(reached IN (SELECT e.tbl_id FROM resolved e

@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT *, 'hdfs://newlake' || coalesce(
-        external_path, if(in_table, concat_ws('/', external_home, tbl_name, part_name), NULL)) AS final_dir
+        external_path, if(in_table, concat_ws('/', external_home, tbl_name, part_name), NULL))
+            AS final_dir
     FROM mapped JOIN homes USING (db_name) WHERE candidate AND plain
 )
 SELECT DISTINCT f.db_name, f.location AS source_dir, f.final_dir

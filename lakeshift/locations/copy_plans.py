@@ -68,6 +68,14 @@ def distinct_moves(folded: DataFrame) -> DataFrame:
     return folded.where(F.col("rejection").isNull()).select(*JOB, "source_dir").distinct()
 
 
+def moves_and_rejections(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct moves and the rejected partitions, from a single pass over the folders."""
+    rejected = F.isnotnull("rejection")
+    names = (F.when(rejected, F.col(c)).alias(c) for c in ("tbl_name", "part_name", "location"))
+    both = materialize(folded.select(*JOB, "source_dir", *names, "rejection").distinct())
+    return distinct_moves(both), both.where(rejected).drop("source_dir", "target_dir")
+
+
 def settle_conflicts(moves: DataFrame) -> DataFrame:
     """One target per source folder: the smallest of its ``target_count`` targets."""
     return moves.groupBy("db_name", "source_dir").agg(
@@ -179,9 +187,8 @@ def exact_moves(tables: DataFrame, moved_partitions: DataFrame) -> DataFrame:
 
 def aligned_moves(catalog: Catalog, settings: Settings) -> DataFrame:
     """:func:`exact_moves` for the selected tables, as external tables in their database's home."""
-    tables = translate_aligned(
-        with_homes(_selected(catalog, settings), catalog, settings), catalog, settings
-    )
+    tables = with_homes(_selected(catalog, settings), catalog, settings)
+    tables = translate_aligned(tables, catalog, settings)
     facts = ["tbl_id", *TABLE_NAME, "table_type", "location", "home"]
     tables = materialize(tables.select(*facts, F.col("new_location").alias("target_location")))
     return exact_moves(tables, translate_aligned(catalog.partitions_of(tables), catalog, settings))

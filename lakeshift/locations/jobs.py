@@ -55,7 +55,10 @@ def partition_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_schema_relocation(
     spark: SparkSession, data_dir: str, *, new_namespace: str = site.TARGET_NAMESPACE
 ) -> DataFrame:
-    """Tables that keep their Avro schema in a file, and where the target needs that file."""
+    """Tables that keep their Avro schema in a file, and where the target needs that file.
+
+    :func:`~lakeshift.movement.file_copy.copy_files` can copy the distinct pairs of URLs.
+    """
     url = paths.read_location(properties.value(F.col("ddl"), Prop.AVRO_SCHEMA_URL))
     catalog = Catalog.from_parquet(spark, data_dir)
     tables = catalog.candidates(kinds=()).withColumn("source_url", url)
@@ -208,19 +211,11 @@ def copy_plan(
     ``lost_targets``.
     """
     folders = copy_plans.moving_folders(Catalog.from_parquet(spark, data_dir), settings)
-    rejected = F.col("rejection").isNotNull()
-    # One pass yields both results: rejected partitions keep their names, all other rows fold.
-    names = (F.when(rejected, F.col(c)).alias(c) for c in ("tbl_name", "part_name", "location"))
-    folded = copy_plans.fold_moves(folders)
-    folded = materialize(
-        folded.select(*copy_plans.JOB, "source_dir", *names, "rejection").distinct()
-    )
-    moves = copy_plans.distinct_moves(folded)
+    moves, rejections = copy_plans.moves_and_rejections(copy_plans.fold_moves(folders))
     plan = materialize(copy_plans.with_jobs(copy_plans.settle_conflicts(moves)))
 
     output = Output(spark, "copy_plan", output_dir)
     listed = plan.where(F.col("job_sources") > 1)
-    rejections = folded.where(rejected).drop("source_dir", "target_dir")
     concurrently(
         spark,
         [

@@ -1,5 +1,6 @@
 WITH parts AS (
-    SELECT sd_id, nullif(nullif(rtrim(trim(location_uri, e' \t\r\n'), '/'), ''), 'NOT_SET') AS location,
+    SELECT sd_id, nullif(nullif(rtrim(trim(location_uri, e' \t\r\n'), '/'), ''), 'NOT_SET')
+        AS location,
         regexp_extract(location, '^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*') AS namespace,
         location[length(namespace) + 1:] AS path,
         [s FOR s IN string_split(path, '/') IF s <> ''] AS segments,

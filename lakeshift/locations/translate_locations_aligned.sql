@@ -1,2 +1,3 @@
-SELECT db_name, tbl_name, part_name, rule, 'hdfs://newlake' || new_path AS new_location, outside_home
+SELECT db_name, tbl_name, part_name, rule, 'hdfs://newlake' || new_path AS new_location,
+    outside_home
 FROM aligned

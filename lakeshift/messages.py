@@ -31,6 +31,7 @@ MESSAGES = {
     "EXISTS": "The target has a table of this name. Drop it, or turn sync on.",
     "UP_TO_DATE": "The target's table has the same structure, and there are no partitions to add.",
     "TARGET_PURGES": "The target's table differs but owns its data, so it isn't replaced.",
+    "TARGET_IS_LINKED": "Loading the target's table would overwrite the source's own files.",
     "MISSING": "The target has no native table of this name to convert.",
     "INELIGIBLE": "Two clusters can't share the files of a transactional table.",
     "TOO_MANY_PARTITIONS": "It has more partitions than this way of copying is trusted with.",
@@ -61,7 +62,7 @@ MESSAGES = {
     "NOT_CONVERTED_TO_ICEBERG": "Its storage clauses can't be rewritten for Iceberg, and stay.",
     "AS_PRINTED": "The definition is unchanged. What it refers to must exist on the target.",
     "STANDARD_PARTITIONS_ONLY": "Only partitions in standard folders of the table are discovered.",
-    "TARGET_SHARES_FOLDER": "The table to be replaced lies in the source's folder. Check it first.",
+    "TARGET_SHARES_FOLDER": "The target's old or new folder holds the source's. Check it first.",
     "READS_MISSING_TABLE": "It reads a table that the target doesn't have.",
 }
 

@@ -6,7 +6,7 @@ SELECT db_name, tbl_name,
         AS new_location,
     action = 'RECREATE' AND twin_purging AS unset_purge_first,
     (CASE action WHEN 'RECREATE' THEN kind = 'MANAGED'
-        WHEN 'ALTER_LOCATION' THEN lower(twin_prop['migration.legacy_managed']) = 'true' END) IS TRUE
-        AS sets_purge
+        WHEN 'ALTER_LOCATION' THEN lower(twin_prop['migration.legacy_managed']) = 'true'
+        END) IS TRUE AS sets_purge
 FROM candidates JOIN mapped_tables own USING (tbl_id)
 LEFT JOIN mapped_tables twin ON twin.tbl_id = twin_id

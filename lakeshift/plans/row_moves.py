@@ -24,7 +24,7 @@ from lakeshift.plans.loads import load_steps, with_load_facts, working_folder
 from lakeshift.settings import Settings, Strategy
 from lakeshift.sources.catalog import Catalog, has_partition_columns
 from lakeshift.sources.scripts import Step, statements_for
-from lakeshift.vocabulary import LEFT, RIGHT, Action, Kind
+from lakeshift.vocabulary import LEFT, RIGHT, Action, Kind, Prop
 
 EXPORT_IMPORT, SQL, ACID = "EXPORT_IMPORT", "SQL", "ACID"
 
@@ -39,9 +39,7 @@ def plan_row_moves(catalog: Catalog, settings: Settings) -> P.Plan:
     blocked = P.has_twin() & ~replaces & (not (settings.sync and settings.create_if_not_exists))
     action = first_fit((replaces, Action.REPLACE), (blocked, Action.LEAVE), otherwise=Action.CREATE)
     tables = _define(P.decide(tables, settings, action, _refusal(settings)), settings)
-
-    steps = _steps(settings)
-    return P.Plan(tables, statements_for(tables.where(P.is_ready()), steps))
+    return P.Plan(tables, statements_for(tables.where(P.is_ready()), _steps(settings)))
 
 
 def _route(settings: Settings) -> Column:
@@ -66,6 +64,10 @@ def _replaces_twin(settings: Settings) -> Column:
     return P.has_twin() & holds(must_go) & settings.sync
 
 
+def _holds_source(folder: str) -> Column:
+    return paths.is_under(F.col("location"), F.col(folder))
+
+
 def _refusal(settings: Settings) -> Column:
     limits, count = settings.limits, F.col("partition_count")
     exported, is_acid = F.col("route") == EXPORT_IMPORT, F.col("kind") == Kind.ACID
@@ -76,6 +78,7 @@ def _refusal(settings: Settings) -> Column:
     )
     return first_fit(
         (F.col("action") == Action.LEAVE, "EXISTS"),
+        ((F.col("action") == Action.CREATE) & _holds_source("twin_location"), "TARGET_IS_LINKED"),
         (exported & is_acid & _versions_differ(settings), "ACID_ACROSS_VERSIONS"),
         (too_many, "TOO_MANY_PARTITIONS"),
     )
@@ -99,9 +102,7 @@ def _define(tables: DataFrame, settings: Settings) -> DataFrame:
     reads_in_place = F.col("needs_shadow") & ~F.col("needs_transfer")
     issues = notes(
         STANDARD_PARTITIONS_ONLY=reads_in_place & F.col("is_partitioned"),
-        TARGET_SHARES_FOLDER=P.has_twin() & paths.is_under(
-            F.col("location"), F.col("twin_location")
-        ),
+        TARGET_SHARES_FOLDER=_holds_source("twin_location") | _holds_source("target_location"),
         OUTSIDE_HOME=F.col("outside_home") if settings.align_locations else F.lit(False),
     )
     planned = {name: F.col(name) for name in ("target_location", "working_dir", "sets_purge")}
@@ -126,35 +127,44 @@ def _define(tables: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _steps(settings: Settings) -> list[Step]:
-    """The steps of all routes that the strategy can take; a table gets those of its own."""
-    before, after, cleanup = [], [], []
+    """The steps of all routes that the strategy can take; a table gets those of its own.
+
+    A twin is dropped only when the rows that replace it are ready to be read.
+    """
+    prepare, finish, cleanup = [], [], []
     if settings.strategy != Strategy.SQL:
         export, *imports = package_steps(settings, F.col("tbl_name"), RIGHT)
-        before.append(export)
-        after += imports
+        prepare.append(export)
+        finish += imports
     if settings.strategy != Strategy.EXPORT_IMPORT:
-        name, transfer, shadow = F.col("tbl_name"), working_name("TRANSFER"), working_name("SHADOW")
-        transfers, shadows = F.col("needs_transfer"), F.col("needs_shadow")
-        discover = statements.discover_partitions(shadow)
-        before += [
-            Step("DROP_TRANSFER", LEFT, statements.drop_table(transfer), transfers),
-            Step("CREATE_TRANSFER", LEFT, T.statement(working_definition("TRANSFER")), transfers),
-            *load_steps("LOAD_TRANSFER", LEFT, name, transfer, settings, transfers),
-            Step("DROP_SHADOW", RIGHT, statements.drop_table(shadow), shadows),
-            Step("CREATE_SHADOW", RIGHT, T.statement(working_definition("SHADOW")), shadows),
-            Step("REPAIR_SHADOW", RIGHT, discover, shadows & has_partition_columns()),
-        ]
-        after += [
-            P.create_step(), *load_steps("LOAD_TARGET", RIGHT, shadow, name, settings, shadows)
-        ]
-        cleanup += [
-            Step(
-                "CLEAN_TRANSFER", LEFT, statements.drop_table(transfer), transfers, is_cleanup=True
-            ),
-            Step("CLEAN_SHADOW", RIGHT, statements.drop_table(shadow), shadows, is_cleanup=True),
-        ]
+        working_steps, cleanup = _working_table_steps(settings)
+        shadow, name = working_name("SHADOW"), F.col("tbl_name")
+        prepare += working_steps
+        finish.append(P.create_step())
+        finish += load_steps("LOAD_TARGET", RIGHT, shadow, name, settings, F.col("needs_shadow"))
     drop = P.disown_and_drop_twin(F.col("drops_twin")) if settings.sync else []
-    return [*before, *drop, *after, *P.ownership_steps(settings), *cleanup]
+    return [*prepare, *drop, *finish, *P.ownership_steps(settings), *cleanup]
+
+
+def _working_table_steps(settings: Settings) -> tuple[list[Step], list[Step]]:
+    """The steps that set the transfer and the shadow table up, and those that clean them up."""
+    transfer, shadow = working_name("TRANSFER"), working_name("SHADOW")
+    drop_transfer, drop_shadow = statements.drop_table(transfer), statements.drop_table(shadow)
+    transfers, shadows = F.col("needs_transfer"), F.col("needs_shadow")
+    discover = statements.discover_partitions(shadow)
+    setup = [
+        Step("DROP_TRANSFER", LEFT, drop_transfer, transfers),
+        Step("CREATE_TRANSFER", LEFT, T.statement(working_definition("TRANSFER")), transfers),
+        *load_steps("LOAD_TRANSFER", LEFT, F.col("tbl_name"), transfer, settings, transfers),
+        Step("DROP_SHADOW", RIGHT, drop_shadow, shadows),
+        Step("CREATE_SHADOW", RIGHT, T.statement(working_definition("SHADOW")), shadows),
+        Step("REPAIR_SHADOW", RIGHT, discover, shadows & has_partition_columns()),
+    ]
+    cleanup = [
+        Step("CLEAN_TRANSFER", LEFT, drop_transfer, transfers, is_cleanup=True),
+        Step("CLEAN_SHADOW", RIGHT, drop_shadow, shadows, is_cleanup=True),
+    ]
+    return setup, cleanup
 
 
 def package_steps(settings: Settings, source: Column, env: str, **markers: str) -> list[Step]:
@@ -162,9 +172,11 @@ def package_steps(settings: Settings, source: Column, env: str, **markers: str)
     name, folder = F.col("tbl_name"), F.col("working_dir")
     packaged = F.col("route") == EXPORT_IMPORT
     external = rewriting.arrives_external(settings)
-    marks = properties.of(
-        rewriting.target_markers(settings, external, F.col("sets_purge")) | markers
-    )
+    values = rewriting.target_markers(settings, external, F.col("sets_purge")) | markers
+    if Prop.PURGE in values and not settings.may_own_data:
+        # An import brings the source's properties along, its ownership of the data included.
+        values[Prop.PURGE] = F.when(external, "false")
+    marks = properties.of(values)
     restore = statements.import_table(name, folder, external, F.col("target_location"))
     return [
         Step("EXPORT", LEFT, statements.export_table(source, folder), packaged),

@@ -5,7 +5,9 @@ SELECT db_name, tbl_name,
     if(status = 'READY', location, NULL) AS shadow_location,
     if(status = 'READY', moved_to, NULL) AS target_location,
     'FROM ' || shadow_name || ' INSERT OVERWRITE TABLE ' || tbl_name || if(len(part_cols) = 0,
-        ' SELECT *', ' PARTITION (' || quoted || ') SELECT * DISTRIBUTE BY ' || quoted) AS load_statement,
+        ' SELECT *', ' PARTITION (' || quoted || ') SELECT * DISTRIBUTE BY ' || quoted)
+            AS load_statement,
     'DROP TABLE IF EXISTS ' || shadow_name AS cleanup_statement
-FROM (SELECT *, array_to_string(['`' || c || '`' FOR c IN part_cols], ',') AS quoted FROM candidates)
+FROM (SELECT *, array_to_string(['`' || c || '`' FOR c IN part_cols], ',') AS quoted
+    FROM candidates)
 JOIN mapped_tables USING (tbl_id) WHERE plain

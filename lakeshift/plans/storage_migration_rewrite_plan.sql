@@ -4,7 +4,8 @@ SELECT c.db_name, c.tbl_name,
         WHEN part_count > 500 THEN 'TOO_MANY_PARTITIONS' ELSE 'READY' END AS status,
     prop['migration.storage_migrated'] AS migrated_on,
     if(status = 'READY', prop['translated_to_external'] IS NOT NULL, NULL) AS unset_translated,
-    if(status = 'READY', format('ALTER TABLE {0} RENAME TO {0}_storage_migration', c.tbl_name), NULL)
+    if(status = 'READY', format('ALTER TABLE {0} RENAME TO {0}_storage_migration', c.tbl_name),
+        NULL)
         AS rename_statement,
     if(status = 'READY' AND c.kind <> 'ACID', 'ofs://vault' || new_path, NULL) AS new_location
 FROM candidates c JOIN aligned USING (tbl_id) WHERE part_name IS NULL

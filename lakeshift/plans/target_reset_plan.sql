@@ -1,7 +1,8 @@
 WITH hazardous AS (
     SELECT DISTINCT o.db_name, o.tbl_id
     FROM all_tables o
-    JOIN folders v ON v.location || '/' >= o.location || '/' AND v.location || '/' < o.location || '0'
+    JOIN folders v ON v.location || '/' >= o.location || '/' AND v.location || '/' < o.location
+        || '0'
     WHERE o.env = 'RIGHT' AND v.env = 'LEFT' AND (o.kind IN ('MANAGED', 'ACID') OR o.purging)
 )
 SELECT db_name, count(tbl_id) AS hazardous_tables,

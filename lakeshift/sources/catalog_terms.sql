@@ -57,7 +57,8 @@ clauses AS (
 all_tables AS (
     SELECT *,
         CASE WHEN lines[1] ^@ 'CREATE VIEW' THEN 'VIEW'
-            WHEN lines[1] ^@ 'CREATE EXTERNAL TABLE' THEN if(location IS NULL, 'NON_NATIVE', 'EXTERNAL')
+            WHEN lines[1] ^@ 'CREATE EXTERNAL TABLE'
+                THEN if(location IS NULL, 'NON_NATIVE', 'EXTERNAL')
             WHEN lines[1] ^@ 'CREATE TABLE' THEN if(location IS NULL, 'NON_NATIVE',
                 if(lower(prop['transactional']) = 'true', 'ACID', 'MANAGED'))
             ELSE 'OTHER' END AS kind,
@@ -69,7 +70,8 @@ all_tables AS (
             OR suffix(tbl_name, '_storage_migration') AS remnant,
         coalesce(split_part(bucket_line, ' ', 2)::INT, 0) AS buckets,
         if(len(lines) = 0, NULL, coalesce(array_to_string(
-            head[2:coalesce(list_position(head, 'LOCATION') - 1, len(head))], ''), '')) AS schema_text,
+            head[2:coalesce(list_position(head, 'LOCATION') - 1, len(head))], ''), ''))
+                AS schema_text,
         CASE WHEN serde LIKE '%OrcSerde' AND reader LIKE '%OrcInputFormat' THEN 'ORC'
             WHEN serde LIKE '%parquet.serde.ParquetHiveSerDe'
                 AND reader LIKE '%MapredParquetInputFormat' THEN 'PARQUET'
@@ -78,14 +80,17 @@ all_tables AS (
             WHEN serde LIKE '%LazySimpleSerDe'
                 AND reader LIKE '%SequenceFileInputFormat' THEN 'SEQUENCEFILE'
             WHEN serde LIKE '%JsonSerDe' AND reader LIKE '%TextInputFormat' THEN 'JSONFILE'
-            WHEN serde LIKE '%LazyBinaryColumnarSerDe' AND reader LIKE '%RCFileInputFormat' THEN 'RCFILE'
+            WHEN serde LIKE '%LazyBinaryColumnarSerDe' AND reader LIKE '%RCFileInputFormat'
+                THEN 'RCFILE'
             ELSE 'UNKNOWN' END AS file_format,
-        CASE WHEN serde LIKE '%OrcSerde' THEN 'ORC' WHEN serde LIKE '%ParquetHiveSerDe' THEN 'PARQUET'
+        CASE WHEN serde LIKE '%OrcSerde' THEN 'ORC'
+            WHEN serde LIKE '%ParquetHiveSerDe' THEN 'PARQUET'
             WHEN serde LIKE '%AvroSerDe' THEN 'AVRO' WHEN serde LIKE '%JsonSerDe' THEN 'JSON'
             WHEN serde LIKE '%OpenCSVSerde' THEN 'TEXT'
             WHEN serde LIKE '%LazySimpleSerDe' OR serde LIKE '%LazyBinaryColumnarSerDe' THEN
                 CASE WHEN reader LIKE '%TextInputFormat' THEN 'TEXT'
-                    WHEN reader LIKE '%SequenceFileInputFormat' THEN 'SEQUENCE_FILE' ELSE 'BINARY' END
+                    WHEN reader LIKE '%SequenceFileInputFormat' THEN 'SEQUENCE_FILE'
+                        ELSE 'BINARY' END
             ELSE 'UNKNOWN' END AS serde_type,
         if(serde_type IN ('TEXT', 'UNKNOWN'), 268435456, 134217728)::BIGINT AS target_file_bytes
     FROM clauses
@@ -107,7 +112,8 @@ candidates AS (
 all_partitions AS (
     SELECT p.part_id, p.tbl_id, p.part_name, len(string_split(p.part_name, '/')) AS key_count,
         nullif(nullif(rtrim(trim(s.location_uri, e' \t\r\n'), '/'), ''), 'NOT_SET') AS location,
-        array_to_string(['`' || split_part(x, '=', 1) || '`=''' || x[length(split_part(x, '=', 1)) + 2:]
+        array_to_string(['`' || split_part(x, '=', 1) || '`='''
+            || x[length(split_part(x, '=', 1)) + 2:]
             || '''' FOR x IN string_split(p.part_name, '/')], ',') AS spec
     FROM meta_partitions p SEMI JOIN printed USING (tbl_id) LEFT JOIN meta_sds s USING (sd_id)
 ),
@@ -158,7 +164,8 @@ homes AS (
             WHEN dirs[1] = dirs[2] THEN 'SAME_DIRECTORY' END AS plan_problem,
         if(plan_problem IS NULL, dirs[1], '/warehouse/tablespace/external/hive') AS external_dir,
         if(plan_problem IS NULL, dirs[2], '/warehouse/tablespace/managed/hive') AS managed_dir,
-        [coalesce(nullif(string_split(regexp_replace(nullif(rtrim(trim(u, e' \t\r\n'), '/'), 'NOT_SET'),
+        [coalesce(nullif(string_split(regexp_replace(nullif(rtrim(trim(u, e' \t\r\n'), '/'),
+            'NOT_SET'),
             '^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*', ''), '/')[-1], ''), d.db_name || '.db')
             FOR u IN [location_uri, managed_uri]] AS folder_names,
         external_dir || '/' || folder_names[1] AS external_home,
@@ -177,13 +184,15 @@ aligned AS (
 ),
 base_folders AS (
     SELECT db_name, own_type, tbl_name, part_name, namespace, string_split(path, '/') AS pieces,
-        coalesce(array_to_string(pieces[:greatest(len(pieces) - key_count - 1, 0)], '/'), '') AS base
+        coalesce(array_to_string(pieces[:greatest(len(pieces) - key_count - 1, 0)], '/'), '')
+            AS base
     FROM folders WHERE env = 'LEFT' AND (part_name IS NULL OR NOT in_table)
 ),
 -- The folders that a copy plan accepts: the table folder each is traced to, and that one's parents.
 copy_items AS (
     SELECT db_name, string_split(path, '/') AS old, string_split(moved_to[15:], '/') AS new,
-        concat(namespace, array_to_string(old[:greatest(len(old) - key_count, 0)], '/')) AS source_dir,
+        concat(namespace, array_to_string(old[:greatest(len(old) - key_count, 0)], '/'))
+            AS source_dir,
         concat(namespace, array_to_string(old[:greatest(len(old) - key_count - 1, 0)], '/'))
             AS source_parent,
         concat('hdfs://newlake', array_to_string(new[:greatest(len(new) - key_count - 1, 0)], '/'))
@@ -208,7 +217,8 @@ files_under AS (
         FROM (SELECT DISTINCT dir_path FROM storage_files)) USING (dir_path)
 ),
 table_sizes AS (
-    SELECT tbl_id, regexp_matches(location, '^(hdfs|ofs|s3|s3a|s3n|wasb|adls|gf|viewfs)://') AS measured,
+    SELECT tbl_id, regexp_matches(location, '^(hdfs|ofs|s3|s3a|s3n|wasb|adls|gf|viewfs)://')
+        AS measured,
         count(DISTINCT dir_path) AS dirs, count(file_name) AS files,
         coalesce(sum(size_bytes), 0)::BIGINT AS bytes
     FROM all_tables LEFT JOIN files_under ON folder = location WHERE native GROUP BY ALL
@@ -233,7 +243,8 @@ payloads AS (
 ),
 payload_differences AS (
     SELECT depot, scan_month, sum(s)::BIGINT AS source_rows, sum(t)::BIGINT AS target_rows,
-        sum(greatest(s - t, 0))::BIGINT AS missing_rows, sum(greatest(t - s, 0))::BIGINT AS extra_rows,
+        sum(greatest(s - t, 0))::BIGINT AS missing_rows,
+        sum(greatest(t - s, 0))::BIGINT AS extra_rows,
         (sum(charge * s) FILTER (s > 0))::DECIMAL(17, 2) AS source_charge
     FROM (SELECT * EXCLUDE (is_source), count(*) FILTER (is_source) AS s,
             count(*) FILTER (NOT is_source) AS t

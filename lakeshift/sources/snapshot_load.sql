@@ -8,9 +8,11 @@ WITH judged AS (
 ), tbls AS (
     SELECT *, unnest(map_entries((db.value -> 'tables')::MAP(VARCHAR, JSON))) AS tbl FROM dbs
 ), sides AS (
-    SELECT *, unnest(map_entries((tbl.value -> 'environments')::MAP(VARCHAR, JSON))) AS side FROM tbls
+    SELECT *, unnest(map_entries((tbl.value -> 'environments')::MAP(VARCHAR, JSON))) AS side
+        FROM tbls
 ), entries AS (
-    SELECT *, coalesce(map_values((side.value -> 'partitions')::MAP(VARCHAR, VARCHAR)), []) AS places
+    SELECT *, coalesce(map_values((side.value -> 'partitions')::MAP(VARCHAR, VARCHAR)), [])
+        AS places
     FROM sides
 )
 SELECT snapshot_id, db.key AS db_name, tbl.key AS tbl_name, side.key AS env, false AS rejected,
