@@ -113,6 +113,19 @@ def test_a_legacy_target_gets_no_newer_properties(spark, tmp_path):
     ]
 
 
+def test_iceberg_statements_are_marked_and_not_transactional(spark, tmp_path):
+    warehouse = Warehouse()
+    warehouse.table("t", kind="ACID", properties={"transactional_properties": "default"})
+    warehouse.table("delimited", stored=storage(None, *TEXT_FORMATS, *DELIMITED))
+    jobs.iceberg_definitions(spark, warehouse.write(tmp_path), output_dir=f"{tmp_path}/o")
+    written = spark.read.parquet(f"{tmp_path}/o/definitions").where("tbl_name = 't'").first()
+    assert "'format-version'='2'" in written.create_statement
+    assert "'migration.iceberg_converted'" in written.create_statement
+    assert "transactional" not in written.create_statement
+    stuck = spark.read.parquet(f"{tmp_path}/o/not_rewritten")
+    assert tuples(stuck, "tbl_name", "obstacle") == [("delimited", "NO_SERDE")]
+
+
 def test_the_whole_rewrite_of_a_legacy_table(spark, tmp_path):
     warehouse = Warehouse()
     warehouse.table(

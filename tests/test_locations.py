@@ -34,6 +34,16 @@ def test_a_copy_plan_comes_with_lists_rejections_and_conflicts(spark, tmp_path):
     assert tuples(lost, "source_dir", "target_dir") == [("/w/a", "hdfs://newlake/x")]
 
 
+def test_only_consolidated_jobs_with_several_sources_get_a_list(spark, tmp_path):
+    warehouse = Warehouse()
+    for name, folder in {"a": "hdfs://two/w", "b": "hdfs://one/w", "c": "hdfs://one/x"}.items():
+        warehouse.table(name, location=f"{folder}/{name}")
+    jobs.copy_jobs_consolidated(spark, warehouse.write(tmp_path), output_dir=f"{tmp_path}/o")
+    job_id = spark.read.parquet(f"{tmp_path}/o/jobs").where("source_count > 1").first().job_id
+    lists = {path.name: text_of(path) for path in (tmp_path / "o/source_lists").glob("*/*")}
+    assert lists == {f"job_id={job_id}": "hdfs://one/w\nhdfs://two/w\n"}
+
+
 def test_each_cluster_gets_its_own_two_hop_plan(spark, tmp_path):
     warehouse = Warehouse()
     warehouse.table("t", location="/w/t")

@@ -104,6 +104,13 @@ def test_a_refresh_drops_null_and_quoted_partitions(session, source, target):
     assert_same_rows(session.table(target), remaining)
 
 
+def test_an_unpartitioned_table_is_refreshed_whole(session, source, older, tmp_path):
+    name = f"{catalog_tables.new_database(session, str(tmp_path))}.t"
+    older.write.saveAsTable(name)
+    assert [tuples(refresh_table(source, name)) for _ in range(2)] == [[("REWRITE",)], [("KEEP",)]]
+    assert_same_rows(session.table(name), source)
+
+
 def test_validation_sees_the_slightest_differences(spark):
     schema = "p int, s struct<a: int>, l array<string>, x string, y string"
     same = (None, None, None, None)

@@ -1,6 +1,7 @@
 """Jobs that change existing tables and folders survive a stop at any point."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from lakeshift.errors import CopyMismatch, InvalidSettings, Refused
 from lakeshift.movement import catalog_tables, file_copy, succession
 from lakeshift.movement.resumable import TableCopy, copy_tables
+from lakeshift.plans.run import plan_migration
+from lakeshift.settings import Settings
 from lakeshift.sources.task_files import Stores
-from tests.building import data_files, frame, tuples
+from tests.building import Warehouse, data_files, frame, tuples
 from tests.comparing import assert_same_rows
 
 
@@ -188,6 +191,26 @@ def test_a_rerun_copies_only_missing_and_differing_files(spark, tmp_path):
     } == contents
 
 
+def test_a_plans_moves_bring_each_file_to_its_registered_location(spark, tmp_path):
+    for name in ("t/dt=1/a", "stray/b"):
+        (tmp_path / "old" / name).parent.mkdir(parents=True)
+        (tmp_path / "old" / name).write_text(name)
+    warehouse = Warehouse()
+    table = warehouse.table("t", location=f"file://{tmp_path}/old/t", partitions=["dt=1"])
+    warehouse.partition(table, "dt=2", f"file://{tmp_path}/old/stray")
+    warehouse.mapping(f"{tmp_path}/old", f"{tmp_path}/new")
+    warehouse.mapping(f"{tmp_path}/old/t", f"{tmp_path}/new/renamed")
+    settings = Settings(target_namespace="file://", plan_file_copies=True)
+    plan = plan_migration(warehouse.catalog(spark, tmp_path), settings)
+
+    file_copy.copy_files(file_copy.planned_files(plan.moves))
+    arrived = {
+        part_name: [path.name for path in Path(folder.removeprefix("file://")).iterdir()]
+        for part_name, folder in tuples(plan.partitions, "part_name", "new_location")
+    }
+    assert arrived == {"dt=1": ["a"], "dt=2": ["b"]}
+
+
 def test_colliding_and_vanished_files_fail_alone(spark, tmp_path):
     for name in "abc":
         (tmp_path / name).write_text(name)
