@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators.sizing import is_broadcastable
 
-# At most this many frequent keys are looked for; any other key has under 0.4% of the rows.
-_MOST_FREQUENT_KEYS = 256
+# The fewest keys that a sketch reports, and the most that Spark lets it count.
+_FEWEST_KEYS, _MOST_COUNTERS = 256, 1_000_000
+_COUNTERS_PER_KEY = 40
 
 # Hashing puts some pieces of a key into the same task, which hurts less if the pieces are small.
 _PIECES_PER_TASK = 4
@@ -45,7 +46,7 @@ def lookup(
         return rows.join(F.broadcast(entries), on, how)
 
     key = F.xxhash64(*on)
-    shares = _frequent_keys(rows if keys_like is None else keys_like, key)
+    shares = frequent_keys(rows if keys_like is None else keys_like, key)
     if mostly_misses and how == "inner":
         rows, shares = _without_misses(rows, entries, key, shares)
 
@@ -64,9 +65,14 @@ def lookup(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _frequent_keys(rows: DataFrame, key: Column) -> dict[int, float]:
-    """The most frequent keys with their share of the rows, from a sketch of bounded size."""
-    sketch = F.call_function("approx_top_k", key, F.lit(_MOST_FREQUENT_KEYS))
+def frequent_keys(rows: DataFrame, key: Column) -> dict[int, float]:
+    """The most frequent keys with their share of the rows, from a sketch of bounded size.
+
+    It has room for one key per shuffle task, so no key that would fill a task is left out.
+    """
+    keys = min(max(rows.sparkSession._jconf.numShufflePartitions(), _FEWEST_KEYS), _MOST_COUNTERS)
+    counters = min(keys * _COUNTERS_PER_KEY, _MOST_COUNTERS)
+    sketch = F.call_function("approx_top_k", key, F.lit(keys), F.lit(counters))
     total, counts = rows.agg(F.count("*"), sketch).first()
     return {item: count / total for item, count in counts or []}
 
