@@ -103,7 +103,8 @@ def side_by_side(request, tmp_path_factory) -> dict:
     def value(name: str):
         return request.getfixturevalue(name) if name in SHAREABLE else tmp_path_factory.mktemp("t")
 
-    own = [test for test in request.session.items if test.path.parent == Path(__file__).parent]
+    here = Path(__file__).parent
+    own = [test for test in request.session.items if test.path.is_relative_to(here)]
     calls = {
         test: {name: value(name) for name in _fixtures(test)} for test in filter(_can_share, own)
     }
