@@ -20,7 +20,7 @@ from functools import partial
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.llm.characters import distinct, occurrence_numbers, scramble
@@ -33,13 +33,15 @@ from lakeshift.operators.sizing import on_all_cores
 from lakeshift.workspace import materialize
 
 # A tile holds two blocks, each of about this many nodes or shingles, whichever is reached first.
-_BLOCK_NODES, _BLOCK_SHINGLES = 512, 500_000
+BLOCK_NODES, _BLOCK_SHINGLES = 512, 500_000
 _SHINGLES_PER_PRODUCT = 2048
 
 
-def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """For each row: doc_id, class_id (the doc_id that stays), class_size and kept."""
-    return _classified(docs, method).select(
+    return _classified(docs, method, block_nodes).select(
         id_of(F.col("doc")).alias("doc_id"),
         id_of(F.col("first")).alias("class_id"),
         F.col("size").alias("class_size"),
@@ -47,12 +49,14 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """One row of each class, unchanged."""
-    return keep_marked(docs, _classified(docs, method))
+    return keep_marked(docs, _classified(docs, method, block_nodes))
 
 
-def _classified(docs: DataFrame, method: OrderMinHash) -> DataFrame:
+def _classified(docs: DataFrame, method: OrderMinHash, block_nodes: int) -> DataFrame:
     texts = on_all_cores(docs.select("doc_id", "text"))
     described = per_text(method.describe, SKETCH_TYPE).alias("described")
     rows = materialize(
@@ -66,8 +70,8 @@ def _classified(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     roots = connected_components(_links_to_pivots(members, words, method))
     undecided = _in_mixed_buckets(_rooted(members.where(F.col("node") != F.col("pivot")), roots))
     if not undecided.isEmpty():
-        undecided = _in_mixed_buckets(_with_enough_shared(undecided, words, method))
-        links = _links_in_tiles(undecided, words, method)
+        undecided = _in_mixed_buckets(_with_enough_shared(undecided, words, method, block_nodes))
+        links = _links_in_tiles(undecided, words, method, block_nodes)
         roots = connected_components(roots.toDF("a", "b").union(links))
 
     classed = materialize(_rooted(rows, roots).select("row", "doc", "root"))
@@ -112,34 +116,26 @@ def _links_to_pivots(members: DataFrame, words: DataFrame, method: OrderMinHash)
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, each with its bucket's number of ``blocks``."""
+    """The members of buckets with several classes, each with its bucket's number of ``nodes``."""
     totals = with_group_totals(
         materialize(members.select("bucket", "table", "node", "length", "root")),
         ["bucket"],
         least=F.min("root"),
         greatest=F.max("root"),
         nodes=F.count("*"),
-        shingles=F.sum("length"),
     )
-    return materialize(
-        totals.where(F.col("least") != F.col("greatest")).select(
-            "bucket", "table", "node", "length", "root", _blocks("nodes", "shingles").alias("blocks")
-        )
-    )
-
-
-def _blocks(nodes: str, shingles: str):
-    filled = F.greatest(F.col(nodes) / _BLOCK_NODES, F.col(shingles) / _BLOCK_SHINGLES)
-    return F.least(F.ceil(filled), F.col(nodes)).cast("int")
+    return materialize(totals.where(F.col("least") != F.col("greatest")).drop("least", "greatest"))
 
 
 def _labelled(shingles: np.ndarray) -> np.ndarray:
     return scramble(shingles + occurrence_numbers(shingles))
 
 
-def _with_enough_shared(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+def _with_enough_shared(
+    members: DataFrame, words: DataFrame, method: OrderMinHash, block_nodes: int
+) -> DataFrame:
     """Without the members of large buckets that can't be near any other class in such a bucket."""
-    large = F.col("blocks") > 1
+    large = F.col("nodes") > block_nodes
     nodes = members.where(large).select("node", "root").distinct()
     if nodes.isEmpty():
         return members
@@ -164,8 +160,15 @@ def _with_enough_shared(members: DataFrame, words: DataFrame, method: OrderMinHa
     return members.join(shared, "node", "left").where(~large | enough)
 
 
-def _links_in_tiles(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+def _links_in_tiles(
+    members: DataFrame, words: DataFrame, method: OrderMinHash, block_nodes: int
+) -> DataFrame:
     """Links between classes. The blocks of a bucket's largest class don't meet each other."""
+
+    def blocks(nodes: str, shingles: str) -> Column:
+        filled = F.greatest(F.col(nodes) / block_nodes, F.col(shingles) / _BLOCK_SHINGLES)
+        return F.least(F.ceil(filled), F.col(nodes))
+
     sizes = members.groupBy("bucket", "root").agg(
         F.count("*").alias("nodes"), F.sum("length").alias("shingles")
     )
@@ -175,13 +178,14 @@ def _links_in_tiles(members: DataFrame, words: DataFrame, method: OrderMinHash)
         (F.sum("nodes") - largest["nodes"]).alias("nodes"),
         (F.sum("shingles") - largest["shingles"]).alias("shingles"),
     )
-    mixed, pure = _blocks("nodes", "shingles"), _blocks("largest.nodes", "largest.shingles")
+    mixed, pure = blocks("nodes", "shingles"), blocks("largest.nodes", "largest.shingles")
     in_largest, drawn = F.col("root") == F.col("largest.root"), F.xxhash64("node")
     block = F.when(in_largest, mixed + F.pmod(drawn, pure)).otherwise(F.pmod(drawn, mixed))
     partners = F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + pure) - 1)
     tile = F.array("bucket", "table", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = (
-        members.join(materialize(layout), "bucket")
+        members.drop("nodes")
+        .join(materialize(layout), "bucket")
         .join(words, "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
