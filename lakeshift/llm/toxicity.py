@@ -94,9 +94,9 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    least_evidence: float = 11.0,
+    least_evidence: float = 10.0,
     most_features: int = 20_000,
-    regularisation: float = 10.0,
+    regularisation: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents that have a label; see :func:`documents.labelled_texts`.
 
