@@ -2,13 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from lakeshift import filesystem
 from lakeshift.operators.sizing import tasks_if_small
-from lakeshift.sources.task_files import write_line_groups
 
 
 def write_text_groups(
@@ -17,29 +13,10 @@ def write_text_groups(
     """Write one text per group, in a folder ``key=value/...`` of its own.
 
     The lines are sorted across tasks by range, so a large text is shared by several tasks. Its
-    part files, read in name order, give the whole text.
+    part files, read in name order, give the whole text. Finding the ranges reads ``rows`` once
+    more, so they should be cheap to compute.
     """
-    spark = rows.sparkSession
     keys = [*group, *order]
     tasks = tasks_if_small(rows)
     sliced = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
-    ordered = sliced.sortWithinPartitions(*keys)
-    location = filesystem.qualified(spark, folder)
-    if not location.startswith("file:"):
-        ordered.select(*group, line).write.partitionBy(*group).text(location)
-        return
-
-    # On a mounted file system, Hadoop starts a process for each file and folder that it creates.
-    # With thousands of small texts that is most of the run time, so tasks write them directly.
-    if filesystem.exists(spark, location):
-        raise FileExistsError(folder)
-    root = location.removeprefix("file:")
-
-    def write(batches):
-        records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-        write_line_groups(root, group, f"part-{TaskContext.get().partitionId():05d}.txt", records)
-        return iter(())
-
-    lines = ordered.select(*(F.col(key).cast("string") for key in group), line.alias("_line"))
-    lines.mapInArrow(write, "unused boolean").write.format("noop").mode("append").save()
-    filesystem.publish_text(spark, f"{location}/_SUCCESS", "")
+    sliced.sortWithinPartitions(*keys).select(*group, line).write.partitionBy(*group).text(folder)
