@@ -24,6 +24,11 @@ def qualified(spark: SparkSession, uri: str) -> str:
     return store.makeQualified(path).toString()
 
 
+def working_dir(spark: SparkSession) -> str:
+    """The folder, with its store, against which Spark reads a path without a scheme."""
+    return qualified(spark, ".")
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     store, path = _locate(spark, uri)
     return store.exists(path)
@@ -70,6 +75,14 @@ class OwnFolder:
     def path(self) -> str:
         return self._path
 
+    def hand_over(self, uri: str) -> None:
+        """Give the folder its final name, which must be free. From then on it isn't removed."""
+        store, path = _locate(self._spark, self._path)
+        _, final = _locate(self._spark, uri)
+        store.mkdirs(final.getParent())
+        if store.exists(final) or not store.rename(path, final):
+            raise OSError(f"could not move {self._path} to {uri}")
+
     def remove(self) -> None:
         store, path = _locate(self._spark, self._path)
         store.delete(path, True)

@@ -5,57 +5,97 @@ travel with the tasks that call them, so executors need pyarrow but not this pac
 """
 
 import hashlib
-import itertools
 import os
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyarrow import fs
 from pyspark import cloudpickle
 
-from lakeshift.vocabulary import DEFAULT_PARTITION
-
 _BLOCK_BYTES = 8 * 1024 * 1024
 
-# Hadoop's scheme: Arrow's name for the same store.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+# Hadoop's scheme for each store that tasks can reach: Arrow's name for it.
+SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "wasb": "abfs",
+    "wasbs": "abfss",
+}
 
-# The characters that Hive and Spark escape in the value of a partition folder.
-_SPECIAL_IN_FOLDERS = re.compile(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]")
+_URI = re.compile(r"(?s)(?:([\w+.-]+):(?://([^/]*))?)?(.*)")
 
 
 class Stores:
-    """The file systems that one task has opened."""
+    """The file systems that one task has opened.
+
+    A path without a scheme is read as Spark reads it: on the store of ``working_dir``, and from
+    that folder if it is relative.
+    """
 
-    def __init__(self):
+    def __init__(self, working_dir: str = "file:/"):
+        self._default = _URI.fullmatch(working_dir).groups()
         self._opened = {}
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The store and path of a location. Percent signs are part of the name, as in Hadoop."""
-        scheme, authority, path = re.fullmatch(
-            r"(?s)(?:([\w+.-]+):(?://([^/]*))?)?(.*)", uri
-        ).groups()
-        if scheme in (None, "file"):
+        scheme, authority, path = _URI.fullmatch(uri).groups()
+        if scheme is None:
+            scheme, authority, folder = self._default
+            path = os.path.join(folder, path)
+        if scheme == "file":
             return fs.LocalFileSystem(), path
-        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
+        root = f"{SCHEMES.get(scheme, scheme)}://{authority or ''}/"
         if root not in self._opened:
             self._opened[root] = fs.FileSystem.from_uri(root)
         store, base = self._opened[root]
         return store, base.rstrip("/") + path
 
+    def _info(self, uri: str) -> fs.FileInfo:
+        store, path = self.locate(uri)
+        return store.get_file_info(path)
+
+    def is_folder(self, uri: str) -> bool:
+        return self._info(uri).type == fs.FileType.Directory
+
+    def size(self, uri: str) -> int | None:
+        """A file's length; None if there is no such file."""
+        return self._info(uri).size
+
     def entries(self, folder: str) -> Iterator[tuple[str, bool, int | None, datetime | None]]:
-        """(name, is_folder, size, modified) of what lies directly in a folder, if it exists."""
+        """(name, is_folder, size, modified) of what lies directly in a folder, if it exists.
+
+        A mounted folder is streamed. Arrow's other stores deliver a folder's listing at once.
+        """
+        if not self.is_folder(folder):
+            return
         store, path = self.locate(folder)
-        for info in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if isinstance(store, fs.LocalFileSystem):
+            listed = (store.get_file_info(entry.path) for entry in os.scandir(path))
+        else:
+            listed = store.get_file_info(fs.FileSelector(path))
+        for info in listed:
             modified = info.mtime and info.mtime.astimezone(UTC)
             yield info.base_name, info.type == fs.FileType.Directory, info.size, modified
 
-    def size(self, uri: str) -> int | None:
+    def create_folder(self, uri: str) -> None:
         store, path = self.locate(uri)
-        return store.get_file_info(path).size
+        store.create_dir(path)
+
+    def touch(self, uri: str) -> None:
+        """Leave an empty file."""
+        self.create_folder(uri.rpartition("/")[0])
+        store, path = self.locate(uri)
+        store.open_output_stream(path, compression=None).close()
 
     def _blocks(self, uri: str) -> Iterator[bytes]:
         store, path = self.locate(uri)
@@ -69,20 +109,32 @@ class Stores:
             digest.update(block)
         return digest.hexdigest()
 
-    def compare(self, source: str, target: str) -> str:
-        """MISSING, DIFFERENT or EQUAL. Contents are read only if the lengths agree."""
+    def compare(self, source: str, target: str, known: str | None = None) -> tuple[str, str | None]:
+        """MISSING, DIFFERENT or EQUAL, and the source's checksum if that was needed.
+
+        Contents are read only if the lengths agree, and the source's not if its checksum is known.
+        """
         target_size = self.size(target)
         if target_size is None:
-            return "MISSING"
-        same = target_size == self.size(source) and self.checksum(source) == self.checksum(target)
-        return "EQUAL" if same else "DIFFERENT"
-
-    def copy(self, source: str, target: str) -> None:
-        """Copy to a hidden name, check what arrived, and only then give it the final name."""
+            return "EQUAL" if self.is_folder(target) and self.is_folder(source) else "MISSING", known
+        if target_size != self.size(source):
+            return "DIFFERENT", known
+        checksum = known or self.checksum(source)
+        return "EQUAL" if self.checksum(target) == checksum else "DIFFERENT", checksum
+
+    def copy(self, source: str, target: str) -> str | None:
+        """Copy to a hidden name, check what arrived, and only then give it the final name.
+
+        Returns the checksum. Of a folder, only the folder itself is made.
+        """
+        if self.is_folder(source):
+            return self.create_folder(target)
+        if self.size(source) is None:
+            raise FileNotFoundError(f"{source} doesn't exist")
         folder = target.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}.copying"
         store, draft_path = self.locate(draft)
-        store.create_dir(self.locate(folder)[1])
+        self.create_folder(folder)
         digest = hashlib.sha256()
         stream = store.open_output_stream(draft_path, compression=None)
         try:
@@ -90,31 +142,13 @@ class Stores:
                 for block in self._blocks(source):
                     digest.update(block)
                     stream.write(block)
-            if self.size(draft) != self.size(source) or self.checksum(draft) != digest.hexdigest():
+            if self.compare(source, draft, digest.hexdigest())[0] != "EQUAL":
                 raise OSError(f"the copy of {source} differs from it")
             store.move(draft_path, self.locate(target)[1])
         except OSError:
             store.delete_file(draft_path)
             raise
-
-
-def _partition_folder(key: str, value: str | None) -> str:
-    escaped = _SPECIAL_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value or "")
-    return f"{key}={escaped or DEFAULT_PARTITION}"
-
-
-def write_line_groups(root: str, keys: Sequence[str], file_name: str, records: Iterable[tuple]):
-    """Write each run of (*key values, line) records as one file on a mounted file system.
-
-    A file gets its name only when it is complete, so a repeated task replaces it with its equal.
-    """
-    for values, group in itertools.groupby(records, key=lambda record: record[:-1]):
-        folder = os.path.join(root, *map(_partition_folder, keys, values))
-        os.makedirs(folder, exist_ok=True)
-        draft = f"{folder}/.{uuid.uuid4().hex}.writing"
-        with open(draft, "w", encoding="utf-8", newline="") as stream:
-            stream.writelines(f"{record[-1]}\n" for record in group)
-        os.replace(draft, f"{folder}/{file_name}")
+        return digest.hexdigest()
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -162,6 +162,9 @@ def test_a_rerun_copies_only_missing_and_differing_files(spark, tmp_path):
         "a/k=50%25 x/f.gz": b"not really compressed",
         "a/same": b"1",
         "a/flip": b"12",
+        "a/base_1/_metadata_acid": b"{}",
+        "a/_delta_log/0.json": b"{}",
+        "a/.hidden/part-0": b"3",
     }
     for name, content in contents.items():
         (tmp_path / "old" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -191,6 +194,46 @@ def test_a_rerun_copies_only_missing_and_differing_files(spark, tmp_path):
     } == contents
 
 
+def test_the_record_accounts_for_missing_empty_and_excluded_sources(spark, tmp_path):
+    (tmp_path / "t/empty").mkdir(parents=True)
+    for name in ("t/data", "t/_tmp"):
+        (tmp_path / name).write_text("x")
+    moves = [(f"{tmp_path}/{name}", f"{tmp_path}/new/{name}") for name in ("t", "gone")]
+    plan = frame(spark, moves, "source_dir string, final_dir string")
+    record = file_copy.copy_files(file_copy.planned_files(plan), exclude="/_tmp$")
+
+    assert {Path(row.source_path).name: row.status for row in record.collect()} == {
+        "data": "COPIED", "empty": "COPIED", "_tmp": "EXCLUDED", "gone": "FAILED"
+    }
+    assert sorted(path.name for path in (tmp_path / "new").rglob("*")) == ["data", "empty", "t"]
+    assert tuples(file_copy.failed_moves(plan, record)) == moves[1:]
+    (tmp_path / "new/t/data").write_text("y")
+    checked = file_copy.verify_files(record.dropna(subset="sha256"))
+    assert tuples(checked, "status") == [("DIFFERENT",)]
+
+
+def test_a_store_that_tasks_cannot_open_is_refused_at_once(spark, tmp_path):
+    plan = frame(spark, [(str(tmp_path), "ofs://vault/t")], "source_dir string, final_dir string")
+    with pytest.raises(Refused, match="ofs:"):
+        file_copy.planned_files(plan)
+
+
+def test_bare_paths_lie_on_the_default_store(monkeypatch):
+    stores = Stores("hdfs://lake/user/ann")
+    monkeypatch.setitem(stores._opened, "hdfs://lake/", ("the lake", "/"))
+    assert stores.locate("/data/t") == ("the lake", "/data/t")
+    assert stores.locate("t") == ("the lake", "/user/ann/t")
+
+
+def test_one_huge_folder_is_dealt_out_by_bytes(spark, tmp_path):
+    for number in range(12_000):
+        (tmp_path / str(number)).write_bytes(bytes(100_000 if number < 6 else 1))
+    plan = frame(spark, [(str(tmp_path), "/nowhere")], "source_dir string, final_dir string")
+    checked = file_copy.verify_files(file_copy.planned_files(plan))
+    per_task = checked.groupBy(F.spark_partition_id()).agg(F.sum("size_bytes").alias("size"))
+    assert tuples(per_task, "size") == [(203_998,)] * 3
+
+
 def test_a_plans_moves_bring_each_file_to_its_registered_location(spark, tmp_path):
     for name in ("t/dt=1/a", "stray/b"):
         (tmp_path / "old" / name).parent.mkdir(parents=True)
