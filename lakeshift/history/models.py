@@ -27,6 +27,10 @@ _SPARE_SLOTS = 3
 # No migration takes e**30 ms, some 340 years; the cap keeps a wild extrapolation finite.
 _LONGEST_LOG = 30.0
 
+# A fit ends when no coefficient moves by more than the tolerance. The limit only stops one that
+# diverges, which the quality then shows.
+_TOLERANCE, _ITERATION_LIMIT = 1e-3, 200
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -87,11 +91,19 @@ def _split(records: DataFrame, usable: Column, label: Column, cutoff: datetime):
     return examples.where(is_past), examples.where(~is_past)
 
 
-def _fit_and_reload(training: DataFrame, family: str, model_dir: str):
-    """Predictions come from the saved model, so they are those that its later users get."""
-    estimator = GeneralizedLinearRegression(family=family, regParam=1e-3, maxIter=6)
-    estimator.fit(training).save(model_dir)
-    return GeneralizedLinearRegressionModel.load(model_dir)
+def _predict(
+    training: DataFrame, held_out: DataFrame, family: str, model_dir: str
+) -> tuple[DataFrame, bool]:
+    """The held-out rows with a ``prediction``, and whether the fit reached its tolerance.
+
+    Predictions come from the saved model, so they are those that its later users get.
+    """
+    model = GeneralizedLinearRegression(
+        family=family, regParam=1e-3, tol=_TOLERANCE, maxIter=_ITERATION_LIMIT
+    ).fit(training)
+    model.save(model_dir)
+    scored = GeneralizedLinearRegressionModel.load(model_dir).transform(held_out)
+    return scored, model.summary.numIterations < _ITERATION_LIMIT
 
 
 def forecast_durations(records: DataFrame, cutoff: datetime, model_dir: str) -> Forecast:
@@ -103,9 +115,9 @@ def forecast_durations(records: DataFrame, cutoff: datetime, model_dir: str) ->
     training, held_out = _split(records, finished, F.log1p("stage_ms"), cutoff)
     count, mean = training.agg(F.count("*"), F.avg("label")).first()
     if count:
-        scored = _fit_and_reload(training, "gaussian", model_dir).transform(held_out)
+        scored, converged = _predict(training, held_out, "gaussian", model_dir)
     else:
-        scored = held_out.withColumn("prediction", F.lit(0.0))
+        scored, converged = held_out.withColumn("prediction", F.lit(0.0)), False
     log_ms = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LONGEST_LOG))
 
     def error(guess: Column) -> Column:
@@ -120,6 +132,7 @@ def forecast_durations(records: DataFrame, cutoff: datetime, model_dir: str) ->
             F.count("*").alias("predicted_records"),
             error(log_ms).alias("rmse"),
             error(F.lit(mean or 0.0)).alias("baseline_rmse"),
+            F.lit(converged).alias("converged"),
         ),
     )
 
@@ -134,9 +147,9 @@ def forecast_failures(records: DataFrame, cutoff: datetime, model_dir: str) -> F
     training, held_out = _split(records, ended, failed.cast("double"), cutoff)
     count, failures = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if 0 < failures < count:
-        scored = _fit_and_reload(training, "binomial", model_dir).transform(held_out)
+        scored, converged = _predict(training, held_out, "binomial", model_dir)
     else:
-        scored = held_out.withColumn("prediction", F.lit(0.5))
+        scored, converged = held_out.withColumn("prediction", F.lit(0.5)), False
     area = BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(scored)
     has_both_outcomes = F.min("label") < F.max("label")
     return Forecast(
@@ -147,5 +160,6 @@ def forecast_failures(records: DataFrame, cutoff: datetime, model_dir: str) -> F
             F.lit(count).alias("training_records"),
             F.count("*").alias("scored_records"),
             F.when(has_both_outcomes, area).alias("area_under_roc"),
+            F.lit(converged).alias("converged"),
         ),
     )

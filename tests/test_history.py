@@ -65,7 +65,7 @@ def test_durations_are_predicted_far_better_than_by_the_mean(spark, data_root, t
     errors = [math.log1p(row.predicted_ms) - math.log1p(row.actual_ms) for row in found]
     quality = spark.read.parquet(f"{tmp_path}/quality").first()
     assert quality.rmse == pytest.approx(math.sqrt(sum(error**2 for error in errors) / len(errors)))
-    assert quality.rmse <= 0.5 * quality.baseline_rmse
+    assert quality.converged and quality.rmse <= 0.5 * quality.baseline_rmse
     assert (tmp_path / "model" / "metadata").exists()
 
 
@@ -76,6 +76,7 @@ def test_failures_rank_above_successes(spark, data_root, tmp_path):
     )
     area = sum((f > p) + (f == p) / 2 for f in failed for p in passed) / len(failed) / len(passed)
     assert area >= 0.78 and all(0 <= row.risk <= 1 for row in found)
+    assert spark.read.parquet(f"{tmp_path}/quality").first().converged
     assert spark.read.parquet(f"{tmp_path}/quality").first().area_under_roc == pytest.approx(
         area, abs=0.01
     )
