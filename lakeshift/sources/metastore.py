@@ -112,10 +112,23 @@ class JdbcMetastore:
         if name == "meta_tbls" and self.definition_dump:
             definitions = assemble_definitions(read_dump(spark, self.definition_dump))
             rows = rows.join(definitions, "tbl_id", "left")
+        if name == "meta_dbs":
+            rows = rows.join(self._database_parameters(spark), "db_id", "left")
         parity = 0 if self.env == LEFT else 1
         ids = {column: F.col(column) * 2 + parity for column in known if column.endswith("_id")}
         return as_declared(rows.withColumns(ids), name)
 
+    def _database_parameters(self, spark: SparkSession) -> DataFrame:
+        """(db_id, params_text). That text can't hold a parameter with a comma or equals sign."""
+        stored = self._read_in_ranges(spark, "DATABASE_PARAMS", "DB_ID")
+        pair = F.concat("PARAM_KEY", F.lit("="), "PARAM_VALUE")
+        listed = F.array_join(F.sort_array(F.collect_list(pair)), ", ")
+        return (
+            stored.where(pair.rlike(r"\A[^,=]*=[^,=]*\z"))
+            .groupBy(F.col("DB_ID").alias("db_id"))
+            .agg(F.format_string("{%s}", listed).alias("params_text"))
+        )
+
     def _read_in_ranges(self, spark: SparkSession, table: str, key: str) -> DataFrame:
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         quoted_table, quoted_key = (f"{quote}{text}{quote}" for text in (table, key))

@@ -33,17 +33,19 @@ def parse_documents(saved: DataFrame) -> DataFrame:
     """Add ``databases``: null unless ``doc_text`` is one whole JSON object with such an object.
 
     The JSON reader salvages what it can and ignores text after the first value. So each document
-    is read inside an envelope, whose end is reached only if the document is a single whole value.
+    is read as the middle of a list, between two seals that hold its own checksum. A text that
+    breaks out of the list can't supply them, since it would have to contain its checksum.
     """
-    envelope_type = f"documents array<struct<{DOCUMENT_SCHEMA}>>, ended boolean, flaw string"
+    envelope_type = f"documents array<struct<{DOCUMENT_SCHEMA}, seal string>>, flaw string"
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "flaw"}
-    envelope = fill('{{"documents": [{doc_text}], "ended": true}}')
+    envelope = fill('{{"documents": [{{"seal": "{_seal}"}}, {doc_text}, {{"seal": "{_seal}"}}]}}')
     # A flaw may be a mere field of an unexpected type, which leaves the document whole.
     well_formed = F.col("flaw").isNull() | F.try_parse_json("flaw").isNotNull()
-    whole = F.col("ended") & (F.array_size("documents") == 1) & well_formed
-    saved = on_all_cores(saved, "snapshot_id")
-    opened = saved.select("*", F.inline(F.array(F.from_json(envelope, envelope_type, options))))
-    databases = F.when(whole, F.get("documents", 0)["databases"])
+    before, document, after = (F.get("documents", place) for place in range(3))
+    sealed = (before["seal"] == F.col("_seal")) & (after["seal"] == F.col("_seal"))
+    hashed = on_all_cores(saved, "snapshot_id").withColumn("_seal", F.sha2("doc_text", 256))
+    opened = hashed.select("*", F.inline(F.array(F.from_json(envelope, envelope_type, options))))
+    databases = F.when(sealed & well_formed, document["databases"])
     return opened.select(*saved.columns, databases.alias("databases"))
 
 
@@ -128,11 +130,17 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return flatten(spark.read.schema(DOCUMENT_SCHEMA).option("mode", "FAILFAST").json(folder))
 
 
-def latest_per_database(entries: DataFrame) -> DataFrame:
-    """Each database's entries from the last snapshot that has any. Snapshots are never mixed."""
+def latest_per_database(documents: DataFrame) -> DataFrame:
+    """Each database's entries from the last snapshot that names it, even if it is empty there.
+
+    Snapshots are never mixed.
+    """
+    named = documents.select(
+        "snapshot_id", "saved_at", F.explode(F.map_keys("databases")).alias("db_name")
+    )
     newest = F.max_by("snapshot_id", F.struct("saved_at", "snapshot_id")).alias("snapshot_id")
-    chosen = entries.groupBy("db_name").agg(newest)
-    return lookup(entries, chosen, chosen.columns, spread_by="tbl_name", how="left_semi")
+    chosen = named.groupBy("db_name").agg(newest)
+    return lookup(flatten(documents), chosen, chosen.columns, spread_by="tbl_name", how="left_semi")
 
 
 def as_metastore(entries: DataFrame) -> dict[str, DataFrame]:

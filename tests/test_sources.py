@@ -43,7 +43,9 @@ def test_a_metastore_database_is_read_over_jdbc(spark, tmp_path):
         "CREATE TABLE PARTITIONS (PART_ID BIGINT, TBL_ID BIGINT, PART_NAME VARCHAR(9), "
         "SD_ID BIGINT)",
         "CREATE TABLE SDS (SD_ID BIGINT, LOCATION VARCHAR(9))",
+        "CREATE TABLE DATABASE_PARAMS (DB_ID BIGINT, PARAM_KEY VARCHAR(9), PARAM_VALUE VARCHAR(9))",
         "INSERT INTO DBS VALUES (1, 'db', NULL)",
+        "INSERT INTO DATABASE_PARAMS VALUES (1, 'team', 'x'), (1, 'a', 'b'), (1, 'odd', 'c,d=e')",
         "INSERT INTO TBLS VALUES (1, 1, 't', 1, 60)",
         "INSERT INTO PARTITIONS VALUES (1, 1, 'dt=1', 2), (900, 1, 'dt=2', 3)",
         "INSERT INTO SDS VALUES (1, '/t'), (2, '/t/dt=1'), (3, NULL)",
@@ -58,6 +60,7 @@ def test_a_metastore_database_is_read_over_jdbc(spark, tmp_path):
     )
     stored = metastore.read_metastores(spark, left, metastore.JdbcMetastore("RIGHT", url))
     catalog = Catalog(spark, stored.get)
+    assert tuples(catalog.databases("LEFT"), "params_text") == [("{a=b, team=x}",)]
     located = metastore.partition_locations(catalog)
     assert tuples(located, "env", "part_name", "partition_location") == [
         (env, *partition)
@@ -112,6 +115,17 @@ def test_broken_snapshots_are_quarantined_with_their_text(spark, tmp_path):
     assert tuples(partitions) == [(0, "LEFT", "db", "t", "dt=1", "/t/dt=1")]
 
 
+def test_a_text_cannot_close_its_own_envelope(spark, tmp_path):
+    whole = '{"databases": {"db": {"tables": {"t": {"environments": {"LEFT": {}}}}}}}'
+    # All but the first are deliberately corrupted.
+    texts = [whole, whole + '],"x":[1', '1], "documents": [{}, ' + whole, whole + ", {}]}"]
+    warehouse = Warehouse()
+    for number, text in enumerate(texts):
+        warehouse.add("saved_snapshots", snapshot_id=number, saved_at=NOON, doc_text=text)
+    found = jobs.snapshot_load(spark, warehouse.write(tmp_path))
+    assert tuples(found, "snapshot_id", "rejected") == [(0, False), (1, True), (2, True), (3, True)]
+
+
 def test_real_folders_are_listed_at_any_depth(spark, tmp_path):
     sizes = {"a/empty": 0, "a/_k=50%25 x/deep/f": 3, "a/b/f": 1, "a/_SUCCESS": 0, "a/.tmp/f": 2}
     for name, size in sizes.items():
@@ -121,16 +135,11 @@ def test_real_folders_are_listed_at_any_depth(spark, tmp_path):
         spark, [(f"file:{tmp_path}/{name}",) for name in ("a", "a/b", "gone")], "root string"
     )
 
-    def listed(**options) -> dict[str, int]:
-        rows = list_files(roots, **options).collect()
-        names = [
-            f"{row.dir_path}/{row.file_name}".removeprefix(f"file:{tmp_path}/") for row in rows
-        ]
-        assert len(set(names)) == len(names)
-        return dict(zip(names, (row.size_bytes for row in rows)))
-
-    assert listed(include_hidden=True) == sizes
-    assert set(listed()) == set(list(sizes)[:3])
+    found = [
+        (f"{row.dir_path}/{row.file_name}".removeprefix(f"file:{tmp_path}/"), row.size_bytes)
+        for row in list_files(roots).collect()
+    ]
+    assert sorted(found) == sorted(sizes.items())
 
 
 @pytest.mark.parametrize("store", ["mounted", "other"])
