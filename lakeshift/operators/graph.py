@@ -1,7 +1,13 @@
 """Graph walks without a depth limit. Every pass is written out, and none adds edges."""
 
+from collections import defaultdict
+from functools import reduce
+from itertools import batched, groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeshift.functions.conditions import holds
 from lakeshift.operators.joins import lookup
@@ -10,6 +16,10 @@ from lakeshift.workspace import materialize
 # Distances around a cycle double with every pass. They are discarded, but must not overflow.
 _FARTHEST = 2**40
 
+# A task follows dependencies among this many nodes at a time.
+_NODES_AT_ONCE = 50_000
+_STATE = ["node", "needs", "flawed", "distance", "progress"]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for each node of the undirected edges (a, b) that has a smaller one in reach.
@@ -60,7 +70,9 @@ def dependency_waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     and null if the node lies on a cycle or depends on one. A flaw spreads to all dependants.
 
     An edge says that its node's wave is at least ``distance`` above the wave of what it needs; an
-    edge that needs null states a plain lower bound. A node with no other edges is settled.
+    edge that needs null states a plain lower bound. A node with no other edges is settled. Each
+    pass halves chains, settles any number of levels among neighbouring nodes, and retires the
+    settled nodes that no edge needs any more.
     """
     bounds = nodes.select("node", F.lit(None).alias("needs"), "flawed")
     dependencies = edges.select("node", "needs", F.lit(False).alias("flawed"))
@@ -70,10 +82,50 @@ def dependency_waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
     )
     # Once no edge leads to a settled node, every remaining edge leads into a cycle.
+    retired = []
     while not state.where("progress").isEmpty():
-        state = materialize(_shorten(state))
+        ends = F.explode(F.array("node", "needs")).alias("node")
+        involved = state.dropna(subset="needs").select(ends).distinct()
+        retired.append(state.join(involved, "node", "left_anti"))
+        shortened = _shorten(state.join(involved, "node", "left_semi"))
+        state = materialize(_settle_nearby(shortened, involved.count() // _NODES_AT_ONCE + 1))
+    outlook = _outlook(reduce(DataFrame.unionByName, retired, state))
     wave = F.when(F.col("open") == 0, F.col("bound").cast("int"))
-    return _outlook(state).select("node", wave.alias("wave"), F.col("any_flaw").alias("flawed"))
+    return outlook.select("node", wave.alias("wave"), F.col("any_flaw").alias("flawed"))
+
+
+def _settle_nearby(state: DataFrame, ranges: int) -> DataFrame:
+    """Resolve, in topological order, the edges that stay within one of ``ranges`` of nodes."""
+
+    def settled(edges_of: dict) -> list[dict]:
+        waiting, unresolved = defaultdict(list), defaultdict(int)
+        for edge in (edge for edges in edges_of.values() for edge in edges):
+            if edge["needs"] is not None:
+                waiting[edge["needs"]].append(edge)
+                unresolved[edge["node"]] += 1
+        ready = [node for node in edges_of if not unresolved[node]]
+        while ready:
+            node = ready.pop()
+            wave = max(edge["distance"] for edge in edges_of[node])
+            flawed = any(edge["flawed"] for edge in edges_of[node])
+            for edge in waiting[node]:
+                edge |= {"needs": None, "distance": edge["distance"] + wave, "progress": True}
+                edge["flawed"] |= flawed
+                unresolved[edge["node"]] -= 1
+                if not unresolved[edge["node"]]:
+                    ready.append(edge["node"])
+        return [edge for edges in edges_of.values() for edge in edges]
+
+    def settle(batches):
+        edges = (edge for batch in batches for edge in batch.to_pylist())
+        nodes = ((node, list(own)) for node, own in groupby(edges, lambda edge: edge["node"]))
+        for block in batched(nodes, _NODES_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(settled(dict(block)), arrow_schema)
+
+    ordered = state.select(_STATE).repartitionByRange(ranges, "node").sortWithinPartitions("node")
+    schema = ordered.schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+    return ordered.mapInArrow(settle, schema)
 
 
 def _outlook(state: DataFrame) -> DataFrame:

@@ -68,9 +68,8 @@ def join_longest_prefix(
         )
     else:
         # Only keys and paths are multiplied by their depth; whole rows are shuffled once.
-        keyed = rows.withColumn("_key", F.struct(*key))
-        paths = materialize(keyed.select("_key", path))
-        pairs = _match_ancestors(paths, path, entries, prefix, "_key")
+        keyed = materialize(rows.withColumn("_key", F.struct(*key)))
+        pairs = _match_ancestors(keyed.select("_key", path), path, entries, prefix, "_key")
         longest = pairs.groupBy("_key").agg(F.max_by("_match", F.length(prefix)).alias("_match"))
         matched = keyed.join(longest, "_key", "left")
     return matched.select(*rows.columns, "_match.*")

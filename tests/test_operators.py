@@ -154,3 +154,16 @@ def test_waves_equal_brute_force(either_spark, passes):
     expected = {node: judged(node) for node in sorted(nodes - cyclic, reverse=True)}
     assert {row.node: (row.wave, row.flawed) for row in found if row.wave} == expected
     assert len(passes) <= 14
+
+
+def test_a_deep_graph_with_several_reads_per_node_takes_few_passes(spark):
+    depth = 400
+    nodes = [(node, node == 100) for node in range(depth)] + [(-1, False), (-2, False)]
+    edges = [(node, node - back) for node in range(depth) for back in (1, 2, 3) if back <= node]
+    waves = graph.dependency_waves(
+        frame(spark, nodes, "node bigint, flawed boolean"),
+        frame(spark, [*edges, (-1, -2), (-2, -1), (-1, 5)], "node bigint, needs bigint"),
+    )
+    chain = [(node, node + 1, node >= 100) for node in range(depth)]
+    assert sorted(tuples(waves)) == [(-2, None, False), (-1, None, False), *chain]
+    assert len({path.rpartition("/")[0] for path in waves.inputFiles()}) <= 5
