@@ -32,7 +32,10 @@ _REGISTRY = """db_name string, tbl_name string, part_name string, origin string,
 _QUARANTINE = "part_id bigint, tbl_id bigint, part_name string, reason string"
 _DAILY_TOTALS = """db_name string, tbl_name string, write_day date, file_count bigint,
     data_size bigint, last_write timestamp"""
-_FILE_NAMES = "dir_path string, file_name string"
+_FILE_NAMES = "bucket int, dir_path string, file_name string"
+
+# Counted files are sorted into this many buckets by their folder.
+_FOLDER_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -146,8 +149,9 @@ def count_late_writes(files: DataFrame, catalog: Catalog, freeze: datetime, fold
 
     A file may be listed again at any later time, so ``counted_files`` remembers those since the
     freeze. That is a written table rather than stream state, which would grow in executor memory.
+    It is sorted by bucket, and a batch reads only the buckets of its own folders.
     """
-    spark, name = catalog.spark, ["dir_path", "file_name"]
+    spark, name = catalog.spark, ["bucket", "dir_path", "file_name"]
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*TABLE_NAME, "write_day").agg(
@@ -156,15 +160,20 @@ def count_late_writes(files: DataFrame, catalog: Catalog, freeze: datetime, fold
             F.max("last_write").alias("last_write"),
         )
 
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(name)
+
     totals = UpsertTable(spark, f"{folder}/daily_totals", _DAILY_TOTALS, add_up)
-    counted = UpsertTable(spark, f"{folder}/counted_files", _FILE_NAMES, lambda rows: rows)
+    counted = UpsertTable(spark, f"{folder}/counted_files", _FILE_NAMES, by_bucket)
     tables = materialize(catalog.candidates().select(*TABLE_NAME, "location"))
     utc_day = F.date_from_unix_date(
         F.floor(F.unix_seconds("modified_at") / _SECONDS_PER_DAY).cast("int")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(batch.distinct().join(counted.read(before=batch_id), name, "left_anti"))
+        touched = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
+        known = counted.changes(before=batch_id).where(F.col("bucket").isin(touched))
+        new = materialize(batch.distinct().join(known, name, "left_anti"))
         folders = new.groupBy("dir_path", utc_day.alias("write_day")).agg(
             F.count("*").alias("file_count"),
             F.sum("size_bytes").alias("data_size"),
@@ -176,4 +185,5 @@ def count_late_writes(files: DataFrame, catalog: Catalog, freeze: datetime, fold
         )
 
     late = files.where(F.col("modified_at") >= F.lit(freeze)).drop("crc")
+    late = late.withColumn("bucket", F.pmod(F.hash("dir_path"), F.lit(_FOLDER_BUCKETS)))
     return Stream(_in_batches(late, handle, folder), totals.read)

@@ -22,7 +22,8 @@ class UpsertTable:
     is written instead, which bounds the folders that a reader merges.
 
     A folder counts once it has its commit marker, and only one counts per batch, so a batch that
-    is stopped or delivered again neither loses nor doubles rows.
+    is stopped or delivered again neither loses nor doubles rows. Folders that this object wrote are
+    removed once a finished batch has superseded them; those of an earlier run are left.
     """
 
     def __init__(
@@ -35,6 +36,7 @@ class UpsertTable:
     ):
         self._spark, self._folder, self._schema = spark, folder, schema
         self._merge, self._fold_every = merge, fold_every
+        self._written: dict[str, filesystem.OwnFolder] = {}
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge a batch's changes in, in place of any that the same batch has left before."""
@@ -42,17 +44,24 @@ class UpsertTable:
         folds = len(earlier) >= self._fold_every
         rows = self._stored(earlier).unionByName(changes) if folds else changes
         label = f"{batch_id:012d}-{'whole' if folds else 'changes'}"
-        path = filesystem.unique_child(self._folder, label)
-        self._merge(rows).write.parquet(path)
-        filesystem.publish_text(
-            self._spark, f"{self._folder}/_commits/{path.rpartition('/')[2]}", ""
-        )
+        for superseded in self._written.keys() - {version.name for version in earlier}:
+            if int(superseded.partition("-")[0]) < batch_id:
+                self._written.pop(superseded).remove()
+        folder = filesystem.OwnFolder(self._spark, self._folder, label)
+        name = folder.path.rpartition("/")[2]
+        self._written[name] = folder
+        self._merge(rows).write.parquet(folder.path)
+        filesystem.publish_text(self._spark, f"{self._folder}/_commits/{name}", "")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
         versions = self._current_versions(before)
         return self._merge(self._stored(versions)) if len(versions) > 1 else self._stored(versions)
 
+    def changes(self, before: int) -> DataFrame:
+        """The rows that make up the table before a batch, unmerged, so filters reach the files."""
+        return self._stored(self._current_versions(before))
+
     def _stored(self, versions: list[_Version]) -> DataFrame:
         paths = (f"{self._folder}/{version.name}" for version in versions)
         return self._spark.read.schema(self._schema).parquet(*paths)

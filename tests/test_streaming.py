@@ -73,3 +73,12 @@ def test_upserts_count_once_through_replays_folds_and_torn_writes(spark, tmp_pat
 
     assert tuples(table.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("all", 4)]
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+
+
+def test_many_batches_leave_only_the_versions_in_use(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "n bigint", lambda rows: rows, fold_every=3)
+    for batch_id in range(14):
+        table.upsert(frame(spark, [(batch_id,)], "n bigint"), batch_id)
+        assert len(list(tmp_path.glob("0*"))) <= 4
+    assert sorted(tuples(table.read())) == [(number,) for number in range(14)]
+    assert table.read(before=13).count() == 13
