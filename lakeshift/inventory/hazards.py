@@ -8,7 +8,7 @@ from lakeshift.functions.text import fill
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.prefixes import join_enclosing
 from lakeshift.sources.catalog import Catalog
-from lakeshift.vocabulary import LEFT, NATIVE_KINDS, Kind
+from lakeshift.vocabulary import LEFT, NATIVE_KINDS, RIGHT, Kind
 from lakeshift.workspace import materialize
 
 
@@ -46,6 +46,16 @@ def find_purge_hazards(catalog: Catalog) -> DataFrame:
     )
 
 
+def databases_over_source_data(catalog: Catalog) -> DataFrame:
+    """The ``db_name`` of each target database in whose own folders a source table has data."""
+    own = F.array(*(paths.read_location(F.col(uri)) for uri in ("location_uri", "managed_uri")))
+    owners = catalog.databases(RIGHT).select("db_name", F.explode(own).alias("folder")).dropna()
+    tables = materialize(catalog.tables(LEFT, NATIVE_KINDS).select("tbl_id", "location"))
+    data = catalog.folders_of(tables).select("location")
+    occupied = join_enclosing(data, "location", owners.select("folder").distinct(), "folder")
+    return owners.join(occupied.select("folder").distinct(), "folder").select("db_name").distinct()
+
+
 def _residents(catalog: Catalog, tables: DataFrame, folders: DataFrame) -> DataFrame:
     """Each folder with each table that has data in it."""
     data = catalog.folders_of(tables.select("tbl_id", "env", "label", "location"))

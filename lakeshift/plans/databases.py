@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.comparison.parameters import merge_parameters, upsert_statements
 from lakeshift.functions import paths, statements
-from lakeshift.inventory.hazards import find_purge_hazards
+from lakeshift.inventory.hazards import databases_over_source_data, find_purge_hazards
 from lakeshift.locations.warehouses import resolve_warehouses, target_database, under_target_name
 from lakeshift.settings import ONE_CLUSTER, RELOCATING, Settings, Strategy
 from lakeshift.sources.catalog import Catalog
@@ -65,7 +65,8 @@ def plan_reset(catalog: Catalog, settings: Settings) -> DataFrame:
     """For a fresh start: the ``statement`` that drops each selected database from the target.
 
     It is withheld while the database has ``hazardous_tables``: tables that own a folder in which
-    the source has data, as a linked table may.
+    the source has data, as a linked table may. A drop also removes the database's own folders, so
+    it is withheld too if one of those ``holds_source_data``.
     """
     sources = catalog.narrowed(settings.selection.databases).databases(LEFT)
     names = _matching(sources, settings).select(target_database(settings).alias("db_name"))
@@ -73,12 +74,14 @@ def plan_reset(catalog: Catalog, settings: Settings) -> DataFrame:
         (F.col("env") == RIGHT) & (F.col("other_side_victims") > 0)
     )
     counts = hazards.groupBy("db_name").agg(F.count("*").alias("hazardous_tables"))
-    drop = F.when(F.col("hazardous_tables") == 0, statements.drop_database(F.col("db_name")))
+    holding = databases_over_source_data(catalog).withColumn("holds_source_data", F.lit(True))
+    is_safe = (F.col("hazardous_tables") == 0) & ~F.col("holds_source_data")
     return (
         names.join(catalog.databases(RIGHT), "db_name", "left_semi")
         .join(counts, "db_name", "left")
-        .fillna(0)
-        .withColumn("statement", drop)
+        .join(holding, "db_name", "left")
+        .fillna({"hazardous_tables": 0, "holds_source_data": False})
+        .withColumn("statement", F.when(is_safe, statements.drop_database(F.col("db_name"))))
     )
 
 
