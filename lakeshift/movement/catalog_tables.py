@@ -16,6 +16,7 @@ from lakeshift.errors import Refused
 from lakeshift.filesystem import unique_child
 from lakeshift.movement.file_tables import FileTable, require_same_columns
 from lakeshift.movement.layout import Layout, arrange, columns, quoted
+from lakeshift.movement.registered import read_folders
 
 # A catalog is changed by statements; this many partitions go into one.
 _PARTITIONS_PER_STATEMENT = 500
@@ -97,22 +98,18 @@ def _spec(partition: Row, keys: Sequence[str]) -> str:
 
 
 def attach(spark: SparkSession, name: str, table: FileTable, partitions: DataFrame) -> DataFrame:
-    """Read another cluster's table in place, copying nothing.
+    """Let this session read another cluster's table in place under a name, copying nothing.
 
-    ``partitions`` has the partition columns and each one's ``location``, which may be anywhere and
-    have any name. A folder that it doesn't list is not part of the table.
+    See :func:`~lakeshift.movement.registered.read_folders` for ``partitions``.
     """
-    create_external(spark, name, table)
-    for batch in _partition_batches(partitions):
-        clauses = (
-            f"{_spec(row, table.partition_by)} LOCATION {literal(row.location)}" for row in batch
-        )
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+    read_folders(table, partitions).createTempView(name)
     return spark.table(name)
 
 
 def detach(spark: SparkSession, name: str) -> None:
-    """Forget an attached table. One whose drop would delete files is refused."""
+    """Forget an attached or external table. One whose drop would delete files is refused."""
+    if spark.catalog.dropTempView(name):
+        return
     facts = describe(spark, name)
     purges = facts and facts.properties.get("external.table.purge", "").lower() == "true"
     if facts and (purges or not facts.is_external):

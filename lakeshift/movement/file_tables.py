@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,9 +49,12 @@ class FileTable:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format(self.file_format).options(**{**_STRICT, **self.options})
-        return reader.schema(self.schema).load(self.location).select(columns(self.schema.names))
+        return reader.schema(self.schema)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.reader(spark).load(self.location).select(columns(self.schema.names))
 
     def writer(self, rows: DataFrame, layout: Layout = Layout.BALANCED) -> DataFrameWriter:
         require_same_columns(rows.schema, self.schema, self.location)

@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from lakeshift.movement.layout import Layout, with_partition_values
 from lakeshift.movement.partitions import in_partitions
 from lakeshift.movement.validation import compare_partitions, differing_rows, refresh_table
 from lakeshift.specification import stated_result
+from lakeshift.movement.registered import read_folders
 from tests.awkward import older_copy, payload_rows
 from tests.building import PAYLOAD_SCHEMA, data_files, frame, tuples
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -237,11 +240,11 @@ def test_an_attached_table_is_its_listed_folders_and_owns_none(spark, tmp_path):
     database, before = catalog_tables.new_database(spark, str(tmp_path)), data_files(tmp_path)
 
     rows = catalog_tables.attach(
-        spark, f"{database}.t", table, frame(spark, listed, "k string, location string")
+        spark, "attached", table, frame(spark, listed, "k string, location string")
     )
     assert tuples(rows) == [(0, "a"), (1, "it's\\"), (2, None)]
-    catalog_tables.detach(spark, f"{database}.t")
-    assert not spark.catalog.tableExists(f"{database}.t") and data_files(tmp_path) == before
+    catalog_tables.detach(spark, "attached")
+    assert not spark.catalog.tableExists("attached") and data_files(tmp_path) == before
 
     spark.range(1).write.saveAsTable(f"{database}.managed")
     with pytest.raises(Refused, match="owns its files"):
@@ -347,3 +350,14 @@ def test_ready_made_copies_hold_their_sources_rows(spark, data_root, job, statem
     data_dir = f"{data_root}/sf0.001"
     found = job(spark, data_dir).drop(*open_columns)
     assert_matches_sql(found, stated_result(job, statement), data_dir)
+
+
+def test_thousands_of_partitions_are_attached_in_one_scan(spark, tmp_path):
+    folders = [tmp_path / f"p[{number}]%" for number in range(2000)]
+    folders.append(folders[0] / "nested")
+    for number, folder in enumerate(folders):
+        (folder / "deeper").mkdir(parents=True)
+        pq.write_table(pa.table({"n": [number]}), folder / "deeper" / "rows")
+    listed = frame(spark, list(enumerate(map(str, folders))), "k bigint, location string")
+    table = FileTable(str(tmp_path), frame(spark, [], "n bigint, k bigint").schema, ("k",))
+    assert sorted(tuples(read_folders(table, listed))) == [(n, n) for n in range(len(folders))]
