@@ -18,7 +18,7 @@ from lakeshift.locations.warehouses import with_homes
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.numbering import number_rows
 from lakeshift.operators.prefixes import join_enclosing
-from lakeshift.settings import Settings
+from lakeshift.settings import CopyDirection, Settings
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.sources.text_groups import write_text_groups
 from lakeshift.vocabulary import LEFT, RIGHT
@@ -154,13 +154,7 @@ def two_hop_moves(catalog: Catalog, settings: Settings) -> DataFrame:
     present = catalog.named_tables.where(F.col("env") == RIGHT)
     tables = _selected(catalog, settings).join(present, TABLE_NAME, "left_anti")
     staged = fill("{root}/{db_name}.db/{tbl_name}", root=staging_root(settings))
-
-    def hop(env: str, source: Column, final: Column) -> Column:
-        return F.struct(
-            F.lit(env).alias("env"), source.alias("source_dir"), final.alias("final_dir")
-        )
-
-    hops = F.array(hop(LEFT, F.col("location"), staged), hop(RIGHT, staged, F.col("new_location")))
+    hops = F.array(_hop(LEFT, F.col("location"), staged), _hop(RIGHT, staged, F.col("new_location")))
     moves = translate_relative(tables, catalog, settings).select(*TABLE_NAME, F.inline(hops))
     return moves.withColumn("target_dir", paths.parent(F.col("final_dir")))
 
@@ -169,29 +163,64 @@ def staging_root(settings: Settings) -> str:
     return f"{settings.staging_storage}/working/{settings.run_marker}"
 
 
-def exact_moves(tables: DataFrame, moved_partitions: DataFrame) -> DataFrame:
-    """(db_name, source_dir, final_dir): the copies that put every folder just where it is expected.
+def folder_moves(tables: DataFrame, moved_partitions: DataFrame) -> DataFrame:
+    """(db_name, tbl_name, part_name, part_id, source_dir, final_dir), renames included.
 
-    Unlike a folded plan this one also renames folders. Each table goes to its ``target_location``;
-    a partition needs a copy of its own unless that brings it to its ``new_location``.
+    Each table goes to its ``target_location``. A partition has a row of its own unless its table's
+    move carries it to its ``new_location``.
     """
     location, table_location = F.col("location"), F.col("table_location")
-    carried_to = paths.child(F.col("target_location"), paths.below(location, table_location))
+    carried_to = F.concat("target_location", F.substr(location, F.length(table_location) + 1))
     carried = paths.is_under(location, table_location) & (carried_to == F.col("new_location"))
-    moves = tables.select("db_name", "location", "target_location").union(
-        moved_partitions.where(~carried).select("db_name", "location", "new_location")
+    strays = moved_partitions.where(~holds(carried)).select(
+        *TABLE_NAME, "part_name", "part_id", location, "new_location"
     )
-    moves = moves.toDF("db_name", "source_dir", "final_dir")
-    return moves.where(F.col("source_dir") != F.col("final_dir")).distinct()
+    own = tables.select(*TABLE_NAME, F.lit(None), F.lit(None), location, "target_location")
+    return strays.union(own).toDF(*TABLE_NAME, "part_name", "part_id", "source_dir", "final_dir")
+
+
+def exact_moves(tables: DataFrame, moved_partitions: DataFrame) -> DataFrame:
+    """The :func:`folder_moves` that take a copy."""
+    return folder_moves(tables, moved_partitions).where(F.col("source_dir") != F.col("final_dir"))
+
+
+def staging_dir(settings: Settings) -> Column:
+    """Where a folder move stops over. No such folder lies in another; null without staging."""
+    if not settings.staging_storage:
+        return F.lit(None).cast("string")
+    root = staging_root(settings)
+    of_partition = fill("{root}/partitions/{id}", root=root, id=F.col("part_id").cast("string"))
+    return F.coalesce(of_partition, fill("{root}/{db_name}.db/{tbl_name}", root=root))
 
 
-def aligned_moves(catalog: Catalog, settings: Settings) -> DataFrame:
-    """:func:`exact_moves` for the selected tables, as external tables in their database's home."""
+def as_hops(moves: DataFrame, settings: Settings) -> DataFrame:
+    """The copies that make up moves between clusters, each with the side (``env``) that runs it."""
+    source, final, staged = F.col("source_dir"), F.col("final_dir"), staging_dir(settings)
+    hops = [_hop(LEFT, source, staged), _hop(RIGHT, staged, final)]
+    if not settings.staging_storage:
+        hops = [_hop(LEFT if settings.copy_direction == CopyDirection.PUSH else RIGHT, source, final)]
+    return moves.select(*TABLE_NAME, "part_name", F.inline(F.array(*hops)))
+
+
+def _hop(env: str, source: Column, final: Column) -> Column:
+    return F.struct(F.lit(env).alias("env"), source.alias("source_dir"), final.alias("final_dir"))
+
+
+def aligned_folders(catalog: Catalog, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The selected tables as external ones in their database's home, and all their partitions."""
     tables = with_homes(_selected(catalog, settings), catalog, settings)
     tables = translate_aligned(tables, catalog, settings)
     facts = ["tbl_id", *TABLE_NAME, "table_type", "location", "home"]
     tables = materialize(tables.select(*facts, F.col("new_location").alias("target_location")))
-    return exact_moves(tables, translate_aligned(catalog.partitions_of(tables), catalog, settings))
+    return tables, materialize(translate_aligned(catalog.partitions_of(tables), catalog, settings))
+
+
+def shared_targets(tables: DataFrame, moved_partitions: DataFrame) -> DataFrame:
+    """:func:`find_collisions` among the folders of :func:`folder_moves` and those they carry."""
+    folders = moved_partitions.select("tbl_id", "location", "new_location").union(
+        tables.select("tbl_id", "location", "target_location")
+    )
+    return find_collisions(folders.dropna(subset="new_location"))
 
 
 def find_collisions(folders: DataFrame) -> DataFrame:
@@ -215,6 +244,13 @@ def write_plans(plan: DataFrame, folder: str, per: Sequence[str] = ("db_name",))
     write_text_groups(plan, folder, group=per, order=["job_no", "source_dir"], line=line)
 
 
+def write_hops(hops: DataFrame, folder: str) -> None:
+    """One text per side and database, with a tab-separated line of source and final folder."""
+    pair = ["source_dir", "final_dir"]
+    line = F.concat_ws("\t", *pair)
+    write_text_groups(hops, folder, group=["env", "db_name"], order=pair, line=line)
+
+
 def write_source_lists(plan: DataFrame, folder: str, job: str = "job_no") -> None:
     """A sorted list of each job's sources, as a copy tool reads it."""
     line = F.col("source_dir")

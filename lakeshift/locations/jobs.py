@@ -15,6 +15,7 @@ from lakeshift.sources.schemas import read_table
 from lakeshift.vocabulary import LEFT, NATIVE_KINDS, TRANSFER_PREFIX, Prop
 from lakeshift.workspace import Output, concurrently, materialize
 
+GATHERING = site.preset(gather_strays=True)
 PREFIXED = site.preset(database_prefix="dr_")
 
 
@@ -275,15 +276,32 @@ def copy_plan_aligned(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: Settings = site.DIRECT,
+    settings: Settings = GATHERING,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The folder copies, renames included, that bring plain tables to their aligned locations.
+    """The folder copies that bring plain tables and their stray partitions to aligned locations.
 
-    Writes ``copy_plan``, in the form that :mod:`lakeshift.movement.file_copy` carries out.
+    Every partition is carried by its table's copy, has a copy of its own, or is written to
+    ``unplaced_partitions``. Also writes ``shared_targets``, and ``copy_plan`` in the form that
+    :mod:`lakeshift.movement.file_copy` carries out.
     """
-    moves = copy_plans.aligned_moves(Catalog.from_parquet(spark, data_dir), settings)
-    return Output(spark, "copy_plan_aligned", output_dir).table("copy_plan", moves)
+    tables, placed = copy_plans.aligned_folders(Catalog.from_parquet(spark, data_dir), settings)
+    unplaced = placed.where(F.col("new_location").isNull())
+    written = Output(spark, "copy_plan_aligned", output_dir).tables(
+        {
+            "copy_plan": copy_plans.exact_moves(tables, placed).drop("part_id"),
+            "shared_targets": copy_plans.shared_targets(tables, placed),
+            "unplaced_partitions": unplaced.select(*TABLE_NAME, "part_name", "location", "rule"),
+        }
+    )
+    shared = written["shared_targets"].select("new_location", F.lit(True))
+    return lookup(
+        written["copy_plan"],
+        shared.toDF("final_dir", "shares_target"),
+        ["final_dir"],
+        spread_by="source_dir",
+        how="left",
+    ).select(*written["copy_plan"].columns, F.isnotnull("shares_target").alias("shares_target"))
 
 
 def copy_plan_volumes(

@@ -65,10 +65,12 @@ def translate_aligned(
 
     The rule is MAPPED, ALIGNED, UNKNOWN, or UNMAPPABLE for an unmapped partition outside its
     table's folder, which a copy of that folder wouldn't bring along. The last two get no location.
+    With ``gather_strays`` such a partition is ALIGNED like the others.
     """
     if "part_name" in folders.columns:
         names = [F.col("tbl_name"), F.col("part_name")]
         is_stray = ~paths.is_under(F.col(location), F.col("table_location"))
+        is_stray &= not settings.gather_strays
     else:
         names, is_stray = [F.col("tbl_name")], F.lit(False)
     rule = first_fit(

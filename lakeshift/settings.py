@@ -43,6 +43,22 @@ class LoadStyle(StrEnum):
     PLAIN = "PLAIN"
 
 
+class WarehouseVersion(StrEnum):
+    """The generation of a warehouse, which decides the session settings that it knows."""
+
+    UNKNOWN = "UNKNOWN"
+    LEGACY = "LEGACY"
+    EARLY_3 = "EARLY_3"
+    CURRENT = "CURRENT"
+
+
+class CopyDirection(StrEnum):
+    """Whether the target fetches the folders of a direct copy, or the source delivers them."""
+
+    PULL = "PULL"
+    PUSH = "PUSH"
+
+
 ROW_MOVING = (Strategy.SQL, Strategy.EXPORT_IMPORT, Strategy.HYBRID)
 RELOCATING = (
     Strategy.SCHEMA_ONLY, Strategy.CONVERT_LINKED, Strategy.STORAGE_MIGRATION, *ROW_MOVING
@@ -61,6 +77,9 @@ _SUPPORTED_BY = {
     "downgrade_acid": {Strategy.ACID_IN_PLACE, Strategy.STORAGE_MIGRATION, *ROW_MOVING},
     "to_iceberg": {Strategy.SQL, Strategy.STORAGE_MIGRATION},
     "staging_storage": {Strategy.SCHEMA_ONLY, *ROW_MOVING},
+    "plan_file_copies": {Strategy.SCHEMA_ONLY},
+    "derive_location_map": set(RELOCATING),
+    "register_partitions": {Strategy.LINKED, Strategy.COMMON, Strategy.SQL, Strategy.HYBRID},
     "database_prefix": _TWO_CLUSTERS,
     "database_rename": _TWO_CLUSTERS,
     "legacy_source": {Strategy.DUMP, *_TWO_CLUSTERS},
@@ -128,8 +147,10 @@ class Settings:
     selection: Selection = Selection()
     #: Apply the plan. By default a run only writes it down.
     execute: bool = False
-    #: How many connections to each cluster executing may open.
+    #: How many connections to each cluster executing may open, or tables Spark may move at once.
     connections: int = 10
+    #: The most partitions that one executed or registering statement adds.
+    partitions_per_statement: int = 100
     #: Migrate from RIGHT to LEFT, as when failing back.
     flip: bool = False
     #: In UTC. It is recorded in the marker properties of new tables.
@@ -141,14 +162,23 @@ class Settings:
     target_namespace: str | None = None
     #: Put unmapped tables below their database's warehouse folder instead of keeping their path.
     align_locations: bool = False
+    #: Complete the location map with the mappings that the warehouse plans imply.
+    derive_location_map: bool = False
+    #: When aligning, also bring unmapped partitions from outside their table to standard folders.
+    gather_strays: bool = False
     #: For databases without a valid warehouse plan; the second serves if the first is incomplete.
     warehouse: Warehouse = DEFAULT_WAREHOUSE
     environment_warehouse: Warehouse = Warehouse()
     database_prefix: str = ""
     #: A whole new name for the database, which goes before ``database_prefix``.
     database_rename: str | None = None
-    #: Also plan the folder copies that a schema-only run leaves to a copy tool.
+    #: Also plan the folder copies that a schema-only run leaves to a copy tool. A run with
+    #: staging storage always does.
     plan_file_copies: bool = False
+    copy_direction: CopyDirection = CopyDirection.PULL
+    #: Give linked, handed-over and shadow tables each partition at its real location, instead of
+    #: discovering those in standard folders.
+    register_partitions: bool = False
     #: Carry database parameters over, but for those whose whole key matches one of the patterns.
     copy_database_parameters: bool = False
     skipped_database_keys: tuple[str, ...] = (r"repl\..*",)
@@ -169,7 +199,7 @@ class Settings:
 
     #: Repair clauses that can't be replayed, and replace retired serde classes.
     repair_definitions: bool = True
-    #: Let transactional tables arrive as external ones.
+    #: Let transactional tables arrive as external ones. In place, they else only lose buckets.
     downgrade_acid: bool = False
     #: Transactional tables lose their buckets if they have at most this many.
     bucket_threshold: int = 2
@@ -187,7 +217,10 @@ class Settings:
     #: Measure the tables, and spread the load of large partitions over several writers.
     auto_tune: bool = False
     compress_text: bool = False
-    #: When executing, leave the clean-up scripts to be run by hand.
+    gather_statistics: bool = False
+    #: Once this is known, a load states all its session settings, also those that are off.
+    source_version: WarehouseVersion = WarehouseVersion.UNKNOWN
+    #: When executing, leave the clean-up to be run by hand. Archives are always left to that.
     keep_working_tables: bool = False
     storage_method: StorageMethod = StorageMethod.RELOCATE
     #: Refuse to relocate a table that has any odd folder, instead of warning about it.
@@ -211,6 +244,10 @@ class Settings:
         is_storage_migration = self.strategy == Strategy.STORAGE_MIGRATION
         return is_storage_migration and self.storage_method == StorageMethod.REWRITE
 
+    @property
+    def copies_storage(self) -> bool:
+        return self.strategy == Strategy.STORAGE_MIGRATION and not self.rewrites_storage
+
     @classmethod
     def from_dict(cls, options: Mapping, defaults: "Settings | None" = None) -> "Settings":
         """Settings from parsed JSON, with nested objects for the nested option groups."""
@@ -247,8 +284,9 @@ def _malformed(settings: Settings) -> Iterator[str]:
         yield "database_rename needs exactly one selected database"
     if settings.iceberg_version not in (1, 2):
         yield "iceberg_version must be 1 or 2"
-    if settings.connections < 1:
-        yield "connections must be at least 1"
+    for name in ("connections", "partitions_per_statement"):
+        if getattr(settings, name) < 1:
+            yield f"{name} must be at least 1"
     for pair in (settings.warehouse, settings.environment_warehouse):
         if pair.is_complete and pair.external_dir.strip("/ ") == pair.managed_dir.strip("/ "):
             yield "the external and the managed warehouse directory must differ"

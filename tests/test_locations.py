@@ -113,3 +113,22 @@ def test_base_folders_consolidate_by_level_and_may_be_contested(spark, tmp_path)
     assert tuples(contested, "source_prefix", "db_name") == [
         ("/shared/zone", "a"), ("/shared/zone", "b")
     ]
+
+
+def test_every_partition_is_carried_moved_or_reported(spark, tmp_path):
+    warehouse, home = Warehouse(), "hdfs://newlake/warehouse/tablespace/external/hive/db.db"
+    table = warehouse.table("t", location="/old/t", partitions=["dt=carried"])
+    warehouse.partition(table, "dt=stray", "/far")
+    warehouse.partition(table, "dt=unknown", None)
+    for name in "ab":
+        warehouse.table(name, location=f"/old/{name}")
+        warehouse.mapping(f"/old/{name}", "/both")
+    found = jobs.copy_plan_aligned(spark, warehouse.write(tmp_path), output_dir=f"{tmp_path}/out")
+    assert tuples(found.drop("db_name")) == [
+        ("a", None, "/old/a", "hdfs://newlake/both", True),
+        ("b", None, "/old/b", "hdfs://newlake/both", True),
+        ("t", "dt=stray", "/far", f"{home}/t/dt=stray", False),
+        ("t", None, "/old/t", f"{home}/t", False),
+    ]
+    unplaced = spark.read.parquet(f"{tmp_path}/out/unplaced_partitions")
+    assert tuples(unplaced, "part_name", "rule") == [("dt=unknown", "UNKNOWN")]
