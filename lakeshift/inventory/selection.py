@@ -67,7 +67,7 @@ def select_tables(
 ) -> DataFrame:
     """All source tables, with a ``skip_reason`` that is null for those that take part.
 
-    ``counted`` adds partition counts and ``measured`` the measures from storage. Partitions and
+    ``counted`` adds partition counts and ``measured`` the measures from any store. Partitions and
     files are read only for that, or where the selection has a limit on them.
     """
     check_selection(catalog.spark, selection)
@@ -76,7 +76,7 @@ def select_tables(
         tables = catalog.with_partition_counts(tables)
     if measured or selection.max_size_mib > 0:
         native = catalog.tables(LEFT, NATIVE_KINDS).select("tbl_id", "location")
-        measures = measure_tables(native, catalog.files).select("tbl_id", *MEASURES)
-        tables = tables.join(measures, "tbl_id", "left")
+        measures = measure_tables(native, catalog.files, **({"schemes": None} if measured else {}))
+        tables = tables.join(measures.select("tbl_id", *MEASURES), "tbl_id", "left")
     reason = F.coalesce(skip_reason(selection, F.col("kind")), limit_reason(selection))
     return tables.withColumn("skip_reason", reason)

@@ -21,11 +21,12 @@ MESSAGES = {
     "NOT_VIEW": "Only views are selected.",
     "NOT_NON_NATIVE": "Only tables behind a connector are selected.",
     "TARGET_KIND": "The target's table of this name is of a kind that isn't selected.",
+    "ONLY_ON_TARGET": "Only the target has it, and sync is off.",
     "PARTITIONS": "It has more partitions than the selection allows.",
     "SIZE": "It is larger than the selection allows.",
     "FLAGGED": "An earlier run has moved it to new storage.",
     "ALREADY_THERE": "It lies on the new storage already.",
-    "DONE_BEFORE": "An earlier run has downgraded it.",
+    "DONE_BEFORE": "An earlier run has rebuilt it in place.",
     "ALREADY_ICEBERG": "It is an Iceberg table already.",
     # Why a table is refused.
     "EXISTS": "The target has a table of this name. Drop it, or turn sync on.",
@@ -35,6 +36,7 @@ MESSAGES = {
     "MISSING": "The target has no native table of this name to convert.",
     "INELIGIBLE": "Two clusters can't share the files of a transactional table.",
     "TOO_MANY_PARTITIONS": "It has more partitions than this way of copying is trusted with.",
+    "BUCKETS_INTENDED": "It has too many buckets for them to be artificial.",
     "ACID_ACROSS_VERSIONS": "A transactional export can't be imported by another version.",
     "ACID_FILES": "A new table can't take over the files of a transactional one.",
     "UNKNOWN_LOCATION": "The location of a partition isn't known.",
@@ -46,6 +48,7 @@ MESSAGES = {
     "BAD_FORMAT": "Iceberg can keep only ORC, Parquet and Avro files.",
     "HAS_STORAGE_HANDLER": "A storage handler is in charge of its data already.",
     "NO_SERDE": "Its definition has no serde clause to replace.",
+    "COPY_FAILED": "Not all of its data arrived, so its catalog entries weren't changed.",
     "STATEMENT_FAILED": "The warehouse rejected one of its statements.",
     # What was changed, or needs a look.
     "FORM_FEED": "The form feed separator is now written in octal.",
@@ -62,6 +65,10 @@ MESSAGES = {
     "NOT_CONVERTED_TO_ICEBERG": "Its storage clauses can't be rewritten for Iceberg, and stay.",
     "AS_PRINTED": "The definition is unchanged. What it refers to must exist on the target.",
     "STANDARD_PARTITIONS_ONLY": "Only partitions in standard folders of the table are discovered.",
+    "ODD_PLACES": "Some partitions lie outside their standard folders, and are registered there.",
+    "DELETES_DATA": "The target's table owns its files, so it is disowned before it is dropped.",
+    "OVERWRITES_SOURCE": "The target's table lies in the source's folder, so it isn't reloaded.",
+    "SCHEMA_DIFFERS": "The target's table is reloaded although its structure differs.",
     "TARGET_SHARES_FOLDER": "The target's old or new folder holds the source's. Check it first.",
     "READS_MISSING_TABLE": "It reads a table that the target doesn't have.",
 }

@@ -1,6 +1,4 @@
-"""Changing what a table is on its own cluster: from transactional to external, or to Iceberg."""
-
-from dataclasses import replace
+"""Changing a table on its own cluster: removing buckets, or making it external or Iceberg."""
 
 from pyspark.sql import functions as F
 
@@ -20,25 +18,33 @@ from lakeshift.vocabulary import ARCHIVE_SUFFIX, LEFT, Action, Kind, Prop
 
 
 def plan_acid_in_place(catalog: Catalog, settings: Settings) -> P.Plan:
-    """Set each transactional table aside and fill an external table of its name from it.
+    """Set each transactional table aside and fill a new table of its name from it.
 
-    A table below the export limit goes through a package, which keeps its buckets; any other is
-    reloaded by a query. The clean-up drops the originals.
+    With ``downgrade_acid`` the new table is external. One below the export limit then goes through
+    a package, which keeps its buckets; any other is reloaded by a query. Without that option the
+    table stays transactional and is reloaded to lose its artificial buckets, so one with more
+    buckets than the threshold is refused. The clean-up script drops the originals.
     """
-    settings = replace(settings, downgrade_acid=True)
+    downgrades = settings.downgrade_acid
     limits, count = settings.limits, F.col("partition_count")
-    packaged = (count < limits.export) | (limits.export <= 0)
+    packaged = ((count < limits.export) | (limits.export <= 0)) & downgrades
+    intended = (F.col("buckets") > settings.bucket_threshold) & (not downgrades)
+    translated = properties.value(F.col("ddl"), Prop.TRANSLATED_TO_EXTERNAL).isNotNull()
     by_query = F.col("route") == SQL
     marker = {Prop.ACID_IN_PLACE: settings.run_time}
     default_folder = F.lit(None).cast("string")
-    owns_data = F.lit(settings.may_own_data)
+    owns_data = F.lit(settings.may_own_data and downgrades)
 
     tables = select_tables(catalog, settings.selection, counted=True, measured=settings.auto_tune)
     tables = P.decide(
-        tables.withColumn("route", F.when(packaged, EXPORT_IMPORT).otherwise(SQL)),
+        tables.withColumns(
+            {"route": F.when(packaged, EXPORT_IMPORT).otherwise(SQL), "translated": translated}
+        ),
         settings,
         Action.RECREATE,
-        refusal=F.when(exceeds(count, limits.acid), "TOO_MANY_PARTITIONS"),
+        refusal=first_fit(
+            (intended, "BUCKETS_INTENDED"), (exceeds(count, limits.acid), "TOO_MANY_PARTITIONS")
+        ),
         done_before=F.when(
             ~is_blank(properties.value(F.col("ddl"), Prop.ACID_IN_PLACE)), "DONE_BEFORE"
         ),
@@ -47,7 +53,7 @@ def plan_acid_in_place(catalog: Catalog, settings: Settings) -> P.Plan:
     tables = define_targets(
         repaired(tables.withColumn("ddl", F.when(by_query, F.col("ddl"))), settings),
         settings,
-        external=F.lit(True),
+        external=F.lit(downgrades),
         owns_data=owns_data,
         location=default_folder,
         markers=marker,
@@ -56,6 +62,7 @@ def plan_acid_in_place(catalog: Catalog, settings: Settings) -> P.Plan:
         tables,
         "route",
         "buckets",
+        "translated",
         *load_facts,
         issues=F.when(by_query, F.concat("repairs", "changes")),
         drops_buckets=by_query & F.array_contains("changes", "BUCKETS_REMOVED"),
@@ -67,7 +74,9 @@ def plan_acid_in_place(catalog: Catalog, settings: Settings) -> P.Plan:
     )
 
     name, archive = F.col("tbl_name"), F.col("archive_name")
+    unset = statements.unset_property(name, Prop.TRANSLATED_TO_EXTERNAL)
     steps = [
+        Step("UNSET_TRANSLATED", LEFT, unset, F.col("translated")),
         Step("RENAME", LEFT, statements.rename_table(name, archive)),
         P.create_step(LEFT),
         *load_steps("LOAD_TARGET", LEFT, archive, name, settings, by_query),

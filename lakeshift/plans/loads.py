@@ -7,16 +7,15 @@ from lakeshift.functions import paths, statements
 from lakeshift.functions.text import fill
 from lakeshift.inventory.tuning import tune_writes
 from lakeshift.locations.copy_plans import staging_root
-from lakeshift.settings import LoadStyle, Settings
+from lakeshift.settings import LoadStyle, Settings, WarehouseVersion
 from lakeshift.sources.catalog import has_partition_columns
 from lakeshift.sources.scripts import Step
 
-# Column of the layout advice: the warehouse's session setting that takes it.
-_TUNED_SETTINGS = {
-    "max_split_bytes": "tez.grouping.max-size",
-    "max_partitions": "hive.exec.max.dynamic.partitions",
-    "writers": "hive.exec.reducers.max",
-}
+_TUNING_FACTS = ["ratio", "small_files", "max_split_bytes", "max_partitions", "writers"]
+
+_SORTING = "hive.optimize.sort.dynamic.partition"
+# What a current warehouse takes to always sort rows into partitions, and to never do so.
+_SORTING_THRESHOLDS = {LoadStyle.SORTED: 0, LoadStyle.DISTRIBUTED: -1}
 
 
 def working_folder(settings: Settings) -> Column:
@@ -29,9 +28,10 @@ def working_folder(settings: Settings) -> Column:
 
 def with_load_facts(tables: DataFrame, settings: Settings) -> tuple[DataFrame, list[str]]:
     """The tables with what :func:`load_steps` needs to know, and the names of those columns."""
-    facts = ["partition_columns", *(["serde_type"] if settings.compress_text else [])]
+    compresses = settings.compress_text or settings.source_version != WarehouseVersion.UNKNOWN
+    facts = ["partition_columns", *(["serde_type"] if compresses else [])]
     if settings.auto_tune:
-        return tune_writes(tables), [*facts, "ratio", *_TUNED_SETTINGS]
+        return tune_writes(tables), [*facts, *_TUNING_FACTS]
     return tables, facts
 
 
@@ -49,19 +49,36 @@ def load_statement(source: Column, target: Column, settings: Settings) -> Column
     return statements.load(source, target, columns, spread_by)
 
 
+def session_statements(settings: Settings) -> list[Column]:
+    """The SET statements that may precede a table's load, each null where it doesn't apply.
+
+    Nothing is turned off on a warehouse of unknown version, which may not know the setting.
+    """
+    version, style = settings.source_version, settings.load_style
+    is_known, is_text = version != WarehouseVersion.UNKNOWN, F.col("serde_type") == "TEXT"
+    session = {}
+    if settings.auto_tune:
+        has_files = F.col("file_count") > 0
+        session["tez.grouping.max-size"] = F.when(F.col("small_files"), F.col("max_split_bytes"))
+        session["hive.exec.max.dynamic.partitions"] = F.when(has_files, F.col("max_partitions"))
+        session["hive.exec.reducers.max"] = F.when(has_files, F.col("writers"))
+    if settings.compress_text:
+        session["hive.exec.compress.output"] = is_text
+    elif is_known:
+        session["hive.exec.compress.output"] = F.when(is_text, False)
+    if is_known or settings.gather_statistics:
+        session["hive.stats.autogather"] = F.lit(settings.gather_statistics)
+        session["hive.stats.column.autogather"] = F.lit(settings.gather_statistics)
+    if version != WarehouseVersion.LEGACY and (is_known or style == LoadStyle.SORTED):
+        session[_SORTING] = F.when(has_partition_columns(), style == LoadStyle.SORTED)
+    if version == WarehouseVersion.CURRENT and style in _SORTING_THRESHOLDS:
+        session[f"{_SORTING}.threshold"] = F.when(has_partition_columns(), _SORTING_THRESHOLDS[style])
+    return [fill("SET {key}={to}", key=key, to=to.cast("string")) for key, to in session.items()]
+
+
 def load_steps(
     name: str, env: str, source: Column, target: Column, settings: Settings, when: Column
 ) -> list[Step]:
     """The load statement, after any session settings that it needs."""
-    session = {}
-    if settings.load_style == LoadStyle.SORTED:
-        session["hive.optimize.sort.dynamic.partition"] = has_partition_columns()
-    if settings.compress_text:
-        session["hive.exec.compress.output"] = F.col("serde_type") == "TEXT"
-    if settings.auto_tune:
-        session |= {key: F.col(advice) for advice, key in _TUNED_SETTINGS.items()}
-    steps = [
-        Step("SET", env, fill("SET {key}={value}", key=key, value=value.cast("string")), when)
-        for key, value in session.items()
-    ]
+    steps = [Step("SET", env, statement, when) for statement in session_statements(settings)]
     return [*steps, Step(name, env, load_statement(source, target, settings), when)]

@@ -1,6 +1,7 @@
 """What every planner returns, and the steps of planning that all of them share."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,13 @@ from lakeshift.definitions.rewriting import schema_seal
 from lakeshift.functions import ddl_text as T
 from lakeshift.functions import properties, statements
 from lakeshift.functions.conditions import first_fit, holds
+from lakeshift.inventory.selection import skip_reason
 from lakeshift.locations.warehouses import target_database
+from lakeshift.operators.joins import lookup
 from lakeshift.settings import Settings
+from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.sources.scripts import Step
-from lakeshift.vocabulary import RIGHT, Action, Kind, Phase, Prop
+from lakeshift.vocabulary import LEFT, RIGHT, Action, Kind, Phase, Prop
 from lakeshift.workspace import materialize
 
 # What a plan keeps about each table, as far as its planner has worked it out.
@@ -47,8 +51,41 @@ class Plan:
     statements: DataFrame
     #: The partitions that are registered or repointed, each with its ``new_location``.
     partitions: DataFrame | None = None
-    #: (db_name, source_dir, final_dir): the folders that must be copied beside the statements.
+    #: Each table's copies of a ``source_dir`` to a ``final_dir``, which precede its statements.
     moves: DataFrame | None = None
+    #: Further findings by name, to be written with the reports.
+    findings: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def ending(self, names: DataFrame, phase: Phase, reason: str | None = None) -> "Plan":
+        """The plan in which the named ready tables have ended, and nothing is left to do for them.
+
+        ``names`` has db_name, tbl_name and perhaps an ``error``.
+        """
+        error = F.max("error") if "error" in names.columns else F.lit(None).cast("string")
+        marks = names.groupBy(*TABLE_NAME).agg(F.struct(error.alias("error")).alias("_end"))
+        ends = is_ready() & F.col("_end").isNotNull()
+        earlier = F.col("error") if "error" in self.tables.columns else None
+        outcome = {
+            "phase": F.when(ends, phase).otherwise(F.col("phase")),
+            "reason": F.when(ends, reason).otherwise(F.col("reason")),
+            "error": F.when(ends, F.col("_end.error")).otherwise(earlier),
+        }
+        marked = self.tables.join(marks, TABLE_NAME, "left")
+        tables = materialize(marked.withColumns(outcome).drop("_end"))
+        over = tables.where(~is_ready())
+
+        def rest(rows: DataFrame | None, key: list[str]) -> DataFrame | None:
+            if rows is None:
+                return None
+            return lookup(rows, over.select(key), key, spread_by="part_name", how="left_anti")
+
+        return replace(
+            self,
+            tables=tables,
+            statements=rest(self.statements, TABLE_NAME),
+            partitions=rest(self.partitions, ["tbl_id"]),
+            moves=rest(self.moves, TABLE_NAME),
+        )
 
 
 @cache
@@ -68,6 +105,20 @@ def twin_is_alike() -> Column:
     return holds((own == other) | (F.col("twin_seal") == schema_seal(own, other)))
 
 
+def pair_for_sync(tables: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
+    """Also take in the tables that only the target has. Both of a pair must be selected."""
+    paired = catalog.with_twins(tables, "full")
+    databases = catalog.databases(LEFT).select("db_name")
+    paired = lookup(paired, databases, ["db_name"], spread_by="tbl_name", how="left_semi")
+    twin_reason = skip_reason(settings.selection, F.col("twin_kind"))
+    reason = first_fit(
+        (F.col("tbl_id").isNull(), twin_reason),
+        (F.col("skip_reason").isNotNull(), F.col("skip_reason")),
+        (twin_reason.isNotNull(), "TARGET_KIND"),
+    )
+    return paired.withColumn("skip_reason", reason)
+
+
 def decide(
     tables: DataFrame,
     settings: Settings,

@@ -19,34 +19,80 @@ from lakeshift.functions.conditions import first_fit, holds, notes
 from lakeshift.functions.numbers import exceeds
 from lakeshift.inventory.selection import select_tables
 from lakeshift.locations.translation import place_tables
+from lakeshift.operators.joins import lookup
 from lakeshift.plans import plan as P
+from lakeshift.plans import registration
 from lakeshift.plans.loads import load_steps, with_load_facts, working_folder
 from lakeshift.settings import Settings, Strategy
-from lakeshift.sources.catalog import Catalog, has_partition_columns
-from lakeshift.sources.scripts import Step, statements_for
+from lakeshift.sources.catalog import TABLE_NAME, Catalog, has_partition_columns
+from lakeshift.sources.scripts import AFTER_PARTITIONS, Step, statements_for
 from lakeshift.vocabulary import LEFT, RIGHT, Action, Kind, Prop
 
 EXPORT_IMPORT, SQL, ACID = "EXPORT_IMPORT", "SQL", "ACID"
 
 
 def plan_row_moves(catalog: Catalog, settings: Settings) -> P.Plan:
-    """Plan the strategies SQL, EXPORT_IMPORT, and HYBRID, which picks a route for each table."""
-    tables = select_tables(catalog, settings.selection, counted=True, measured=settings.auto_tune)
-    tables = catalog.with_twins(place_tables(tables, catalog, settings))
-    tables = tables.withColumn("route", _route(settings))
+    """Plan the strategies SQL, EXPORT_IMPORT, and HYBRID, which picks a route for each table.
 
-    replaces = _replaces_twin(settings)
-    blocked = P.has_twin() & ~replaces & (not (settings.sync and settings.create_if_not_exists))
-    action = first_fit((replaces, Action.REPLACE), (blocked, Action.LEAVE), otherwise=Action.CREATE)
-    tables = _define(P.decide(tables, settings, action, _refusal(settings)), settings)
-    return P.Plan(tables, statements_for(tables.where(P.is_ready()), _steps(settings)))
+    A sync by direct SQL also drops the tables that only the target has, without their files.
+    """
+    selected = select_tables(catalog, settings.selection, counted=True, measured=settings.auto_tune)
+    tables = place_tables(selected, catalog, settings)
+    is_direct = settings.strategy == Strategy.SQL and not settings.staging_storage
+    if is_direct and (settings.sync or settings.create_if_not_exists):
+        tables = P.pair_for_sync(tables, catalog, settings)
+    else:
+        tables = catalog.with_twins(tables)
+    placed = registration.placed_partitions(selected, catalog) if settings.register_partitions else None
+    tables = registration.with_placement_findings(tables, placed).withColumn("route", _route(settings))
+
+    left_alone = F.when(F.col("tbl_id").isNull() & (not settings.sync), "ONLY_ON_TARGET")
+    tables = P.decide(tables, settings, _action(settings), _refusal(settings), left_alone)
+    tables = _define(tables, settings)
+    ready, (prepare, load) = tables.where(P.is_ready()), _steps(settings)
+    if placed is None:
+        return P.Plan(tables, statements_for(ready, [*prepare, *load]))
+    partitions = registration.partitions_to_register(placed, ready.where(_reads_in_place(settings)))
+    script = (
+        statements_for(ready, prepare)
+        .union(registration.registrations(partitions, working_name("SHADOW"), settings))
+        .union(statements_for(ready, load, AFTER_PARTITIONS))
+    )
+    return P.Plan(tables, script, findings={"partition_placements": placed})
+
+
+def leftover_partitions(plan: P.Plan, catalog: Catalog) -> DataFrame:
+    """The partitions that a reloaded twin has and its source lacks. A reload leaves them."""
+    reloaded = plan.tables.where(P.is_ready() & P.has_twin() & (F.col("action") == Action.CREATE))
+
+    def partitions_of(owner: str) -> DataFrame:
+        owners = reloaded.select(F.col(owner).alias("tbl_id"), *TABLE_NAME)
+        named = lookup(catalog.partition_names, owners, ["tbl_id"], spread_by="part_id")
+        return named.select(*TABLE_NAME, "part_name")
+
+    return partitions_of("twin_id").subtract(partitions_of("tbl_id"))
+
+
+def _action(settings: Settings) -> Column:
+    reloads = settings.sync and settings.create_if_not_exists
+    return first_fit(
+        (F.col("tbl_id").isNull(), Action.DROP),
+        (_replaces_twin(settings), Action.REPLACE),
+        (P.has_twin() & (not reloads), Action.LEAVE),
+        otherwise=Action.CREATE,
+    )
+
+
+def _reads_in_place(settings: Settings) -> Column:
+    """Whether the shadow lies over the source's own folders, and not over a transfer copy."""
+    return (F.col("route") == SQL) & (not settings.staging_storage)
 
 
 def _route(settings: Settings) -> Column:
     is_acid = F.col("kind") == Kind.ACID
     by_query = F.when(is_acid, ACID).otherwise(SQL)
     if settings.strategy == Strategy.SQL:
-        return by_query
+        return F.when(F.col("tbl_id").isNotNull(), by_query)
     if settings.strategy == Strategy.EXPORT_IMPORT:
         return F.lit(EXPORT_IMPORT)
     too_many = exceeds(F.col("partition_count"), settings.limits.export)
@@ -81,12 +127,13 @@ def _refusal(settings: Settings) -> Column:
         ((F.col("action") == Action.CREATE) & _holds_source("twin_location"), "TARGET_IS_LINKED"),
         (exported & is_acid & _versions_differ(settings), "ACID_ACROSS_VERSIONS"),
         (too_many, "TOO_MANY_PARTITIONS"),
+        (_reads_in_place(settings) & (F.col("unknown_partitions") > 0), "UNKNOWN_LOCATION"),
     )
 
 
 def _define(tables: DataFrame, settings: Settings) -> DataFrame:
-    route, drops_twin = F.col("route"), F.col("action") == Action.REPLACE
-    needs_shadow = P.is_ready() & (route != EXPORT_IMPORT)
+    route, drops_twin = F.col("route"), F.col("action").isin(Action.REPLACE, Action.DROP)
+    needs_shadow = P.is_ready() & holds(route != EXPORT_IMPORT)
     needs_transfer = needs_shadow & ((route == ACID) | bool(settings.staging_storage))
     external = rewriting.arrives_external(settings)
     tables, load_facts = with_load_facts(tables, settings)
@@ -94,14 +141,17 @@ def _define(tables: DataFrame, settings: Settings) -> DataFrame:
         {
             "needs_shadow": needs_shadow,
             "needs_transfer": needs_transfer,
+            "twin_alike": P.twin_is_alike() & settings.create_if_not_exists,
             "working_dir": working_folder(settings),
             "sets_purge": external & rewriting.source_owns_data() & settings.may_own_data,
             "ddl": F.when(needs_shadow, F.col("ddl")),
         }
     )
-    reads_in_place = F.col("needs_shadow") & ~F.col("needs_transfer")
+    reads_in_place, discovers = _reads_in_place(settings), not settings.register_partitions
     issues = notes(
-        STANDARD_PARTITIONS_ONLY=reads_in_place & F.col("is_partitioned"),
+        STANDARD_PARTITIONS_ONLY=reads_in_place & F.col("is_partitioned") & discovers,
+        ODD_PLACES=reads_in_place & (F.col("odd_partitions") > 0),
+        SCHEMA_DIFFERS=P.has_twin() & ~drops_twin & ~F.col("twin_alike"),
         TARGET_SHARES_FOLDER=_holds_source("twin_location") | _holds_source("target_location"),
         OUTSIDE_HOME=F.col("outside_home") if settings.align_locations else F.lit(False),
     )
@@ -122,12 +172,13 @@ def _define(tables: DataFrame, settings: Settings) -> DataFrame:
         names = ("definition", "shadow_location", "working_head", "working_properties")
         planned |= {name: F.col(name) for name in names}
 
-    always = ["route", "needs_transfer", "needs_shadow", *load_facts]
+    always = ["route", "needs_transfer", "needs_shadow", "odd_partitions", *load_facts]
+    always += ["twin_location", "twin_alike"]
     return P.record(tables, *always, issues=issues, drops_twin=drops_twin, **planned)
 
 
-def _steps(settings: Settings) -> list[Step]:
-    """The steps of all routes that the strategy can take; a table gets those of its own.
+def _steps(settings: Settings) -> tuple[list[Step], list[Step]]:
+    """The steps that make the rows readable, and those that load them; a table gets its route's.
 
     A twin is dropped only when the rows that replace it are ready to be read.
     """
@@ -143,7 +194,8 @@ def _steps(settings: Settings) -> list[Step]:
         finish.append(P.create_step())
         finish += load_steps("LOAD_TARGET", RIGHT, shadow, name, settings, F.col("needs_shadow"))
     drop = P.disown_and_drop_twin(F.col("drops_twin")) if settings.sync else []
-    return [*prepare, *drop, *finish, *P.ownership_steps(settings), *cleanup]
+    owner = P.ownership_steps(settings, when=F.col("tbl_id").isNotNull())
+    return prepare, [*drop, *finish, *owner, *cleanup]
 
 
 def _working_table_steps(settings: Settings) -> tuple[list[Step], list[Step]]:
@@ -152,13 +204,14 @@ def _working_table_steps(settings: Settings) -> tuple[list[Step], list[Step]]:
     drop_transfer, drop_shadow = statements.drop_table(transfer), statements.drop_table(shadow)
     transfers, shadows = F.col("needs_transfer"), F.col("needs_shadow")
     discover = statements.discover_partitions(shadow)
+    discovers = has_partition_columns() & (transfers | (not settings.register_partitions))
     setup = [
         Step("DROP_TRANSFER", LEFT, drop_transfer, transfers),
         Step("CREATE_TRANSFER", LEFT, T.statement(working_definition("TRANSFER")), transfers),
         *load_steps("LOAD_TRANSFER", LEFT, F.col("tbl_name"), transfer, settings, transfers),
         Step("DROP_SHADOW", RIGHT, drop_shadow, shadows),
         Step("CREATE_SHADOW", RIGHT, T.statement(working_definition("SHADOW")), shadows),
-        Step("REPAIR_SHADOW", RIGHT, discover, shadows & has_partition_columns()),
+        Step("REPAIR_SHADOW", RIGHT, discover, shadows & discovers),
     ]
     cleanup = [
         Step("CLEAN_TRANSFER", LEFT, drop_transfer, transfers, is_cleanup=True),

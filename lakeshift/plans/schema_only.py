@@ -4,17 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.definitions.rewriting import define_targets, repaired
-from lakeshift.functions import statements
-from lakeshift.functions.conditions import first_fit, notes
-from lakeshift.inventory.selection import select_tables, skip_reason
-from lakeshift.locations.copy_plans import exact_moves
+from lakeshift.functions import paths, statements
+from lakeshift.functions.conditions import first_fit, holds, notes
+from lakeshift.inventory.selection import select_tables
+from lakeshift.locations.copy_plans import as_hops, exact_moves, shared_targets
 from lakeshift.locations.translation import as_external, place_tables, translate
-from lakeshift.operators.joins import lookup
 from lakeshift.plans import plan as P
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import TABLE_NAME, Catalog, has_partition_columns
-from lakeshift.sources.scripts import Step, statements_for
-from lakeshift.vocabulary import LEFT, NATIVE_KINDS, PLAIN_KINDS, RIGHT, Action, Kind
+from lakeshift.sources.scripts import ADD_PARTITION, Step, statements_for
+from lakeshift.vocabulary import NATIVE_KINDS, PLAIN_KINDS, RIGHT, Action, Kind
 from lakeshift.workspace import materialize
 
 
@@ -24,10 +23,11 @@ def plan_schema_only(catalog: Catalog, settings: Settings) -> P.Plan:
     A managed table becomes an external one that owns its data. A sync keeps a standby in step:
     its tables never own data, and it drops tables without their files.
     """
+    catalog = catalog.with_stored_partitions()
     tables = place_tables(select_tables(catalog, settings.selection), catalog, settings)
     tables = _with_partition_facts(tables, catalog, settings)
     if settings.sync:
-        tables = _pair_for_sync(tables, catalog, settings)
+        tables = P.pair_for_sync(tables, catalog, settings)
     else:
         tables = catalog.with_twins(tables)
     tables = _define(P.decide(tables, settings, _action(settings), _refusal(settings)), settings)
@@ -41,10 +41,13 @@ def plan_schema_only(catalog: Catalog, settings: Settings) -> P.Plan:
         *P.ownership_steps(settings, when=F.col("definition").isNotNull()),
     ]
     script = statements_for(ready, table_steps).union(
-        statements_for(partitions, [Step("ADD_PARTITION", RIGHT, add)])
+        statements_for(partitions, [Step(ADD_PARTITION, RIGHT, add)])
     )
-    moves = exact_moves(ready, partitions) if settings.plan_file_copies else None
-    return P.Plan(tables, script, partitions, moves)
+    if not (settings.plan_file_copies or settings.staging_storage):
+        return P.Plan(tables, script, partitions)
+    hops = as_hops(exact_moves(ready, partitions), settings)
+    findings = {"shared_targets": shared_targets(ready, partitions)}
+    return P.Plan(tables, script, partitions, hops, findings)
 
 
 def _with_partition_facts(tables: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
@@ -61,20 +64,6 @@ def _with_partition_facts(tables: DataFrame, catalog: Catalog, settings: Setting
     return tables.drop("partition_count").join(facts, "tbl_id", "left").fillna(0, "partition_count")
 
 
-def _pair_for_sync(tables: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
-    """Also take in the tables that only the target has. Both of a pair must be selected."""
-    paired = catalog.with_twins(tables, "full")
-    databases = catalog.databases(LEFT).select("db_name")
-    paired = lookup(paired, databases, ["db_name"], spread_by="tbl_name", how="left_semi")
-    twin_reason = skip_reason(settings.selection, F.col("twin_kind"))
-    reason = first_fit(
-        (F.col("tbl_id").isNull(), twin_reason),
-        (F.col("skip_reason").isNotNull(), F.col("skip_reason")),
-        (twin_reason.isNotNull(), "TARGET_KIND"),
-    )
-    return paired.withColumn("skip_reason", reason)
-
-
 def _action(settings: Settings) -> Column:
     if not settings.sync:
         stays = P.has_twin() & (not settings.create_if_not_exists)
@@ -96,9 +85,12 @@ def _refusal(settings: Settings) -> Column:
     why_left = "EXISTS"
     if settings.sync:
         why_left = F.when(P.twin_is_alike(), "UP_TO_DATE").otherwise("TARGET_PURGES")
+    # A derived mapping keeps a folder's name, so only a well-named table lands where it belongs.
+    misnamed = ~holds(paths.last_segment(F.col("location")) == F.col("tbl_name"))
+    fault = F.when(misnamed & settings.derive_location_map, "NAME_MISMATCH")
     return first_fit(
         (F.col("action") == Action.LEAVE, why_left),
-        (F.col("kind").isin(*PLAIN_KINDS), F.col("partition_fault")),
+        (F.col("kind").isin(*PLAIN_KINDS), fault.otherwise(F.col("partition_fault"))),
     )
 
 
@@ -143,4 +135,4 @@ def _partitions_to_add(ready: DataFrame, catalog: Catalog, settings: Settings) -
         is_there = same_table & (F.col("part_name") == F.col("held"))
         partitions = partitions.join(present, is_there, "left_anti")
     placed = translate(partitions, catalog, settings)
-    return placed.select(*facts, "table_location", "part_name", "new_location")
+    return placed.select(*facts, "table_location", "part_id", "part_name", "new_location")

@@ -8,6 +8,7 @@ from lakeshift.functions.conditions import first_fit, holds, notes
 from lakeshift.inventory.selection import select_tables
 from lakeshift.locations.translation import place_tables
 from lakeshift.plans import plan as P
+from lakeshift.plans import registration
 from lakeshift.settings import Settings, Strategy
 from lakeshift.sources.catalog import Catalog, has_partition_columns
 from lakeshift.sources.scripts import Step, statements_for
@@ -23,10 +24,14 @@ def plan_shared_storage(catalog: Catalog, settings: Settings) -> P.Plan:
     """Define external tables on the target at the source's locations; no file moves.
 
     LINKED tables never own the data, so they can be dropped after a trial. COMMON ones take it
-    over, unless ``read_only`` or ``no_purge`` is set.
+    over, unless ``read_only`` or ``no_purge`` is set. Their partitions are discovered, or with
+    ``register_partitions`` added where they really lie.
     """
     linked = settings.strategy == Strategy.LINKED
     tables = catalog.with_twins(select_tables(catalog, settings.selection, counted=linked))
+    registers = settings.register_partitions
+    placed = registration.placed_partitions(tables, catalog) if registers else None
+    tables = registration.with_placement_findings(tables, placed)
     is_acid, alike = F.col("kind") == Kind.ACID, P.twin_is_alike()
     replaceable = ~alike & ~F.col("twin_purging") & settings.sync
     action = first_fit(
@@ -36,20 +41,25 @@ def plan_shared_storage(catalog: Catalog, settings: Settings) -> P.Plan:
         otherwise=Action.LEAVE,
     )
     why_left = F.when(~alike, "TARGET_PURGES") if settings.sync else "EXISTS"
-    refusal = first_fit((is_acid, "INELIGIBLE"), (F.col("action") == Action.LEAVE, why_left))
+    refusal = first_fit(
+        (is_acid, "INELIGIBLE"),
+        (F.col("action") == Action.LEAVE, why_left),
+        (F.col("unknown_partitions") > 0, "UNKNOWN_LOCATION"),
+    )
     tables = P.decide(tables, settings, action, refusal)
 
     creates = F.col("action").isin(Action.CREATE, Action.REPLACE)
     owns_data = F.lit(settings.may_own_data and not linked)
-    discovers = F.col("is_partitioned") if linked else has_partition_columns()
+    discovers = (F.col("is_partitioned") if linked else has_partition_columns()) & (not registers)
     tables = repaired(tables.withColumn("ddl", F.when(creates, F.col("ddl"))), settings)
     tables = define_targets(
         tables, settings, external=F.lit(True), owns_data=owns_data, sealed=True
     )
-    issues = F.concat("repairs", "changes", notes(STANDARD_PARTITIONS_ONLY=discovers))
+    warnings = notes(STANDARD_PARTITIONS_ONLY=discovers, ODD_PLACES=F.col("odd_partitions") > 0)
     tables = P.record(
         tables,
-        issues=F.when(creates, issues),
+        "odd_partitions",
+        issues=F.when(creates, F.concat("repairs", "changes", warnings)),
         target_location=F.when(creates, F.col("location")),
         sets_purge=F.when(creates, owns_data),
         discovers_partitions=F.when(creates, discovers),
@@ -62,7 +72,13 @@ def plan_shared_storage(catalog: Catalog, settings: Settings) -> P.Plan:
         *P.ownership_steps(settings, when=creates),
         _discovery_step(),
     ]
-    return P.Plan(tables, statements_for(tables.where(P.is_ready()), steps))
+    ready = tables.where(P.is_ready())
+    script = statements_for(ready, steps)
+    if not registers:
+        return P.Plan(tables, script)
+    partitions = registration.partitions_to_register(placed, ready.where(creates))
+    adds = registration.registrations(partitions, F.col("tbl_name"), settings)
+    return P.Plan(tables, script.union(adds), partitions, findings={"partition_placements": placed})
 
 
 def plan_convert_linked(catalog: Catalog, settings: Settings) -> P.Plan:

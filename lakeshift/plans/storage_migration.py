@@ -21,7 +21,7 @@ from lakeshift.plans import plan as P
 from lakeshift.plans.loads import load_steps, with_load_facts
 from lakeshift.settings import Settings, StorageMethod
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
-from lakeshift.sources.scripts import Step, statements_for
+from lakeshift.sources.scripts import ADD_PARTITION, Step, statements_for
 from lakeshift.vocabulary import EXTERNAL_TABLE, LEFT, MOVED_SUFFIX, Action, Kind, Prop
 from lakeshift.workspace import materialize
 
@@ -84,9 +84,8 @@ def _placed_folders(
     facts = ["tbl_id", *TABLE_NAME, "location", "target_location"]
     partitions = catalog.partitions_of(wanted.select(*facts, "table_type", "home"))
     partitions = translate_aligned(partitions, catalog, settings)
-    partitions = materialize(
-        partitions.select(*facts, "table_location", "part_name", "new_location", "outside_home")
-    )
+    own = ["table_location", "part_id", "part_name", "new_location", "outside_home"]
+    partitions = materialize(partitions.select(*facts, *own))
     is_odd = ~paths.ends_in(F.col("location"), F.col("tbl_name"), F.col("part_name"))
     counts = {
         "partition_count": F.count("*"),
@@ -110,9 +109,8 @@ def _file_copy_plan(
     tables: DataFrame, partitions: DataFrame, table_steps: list[Step], partition_step: Step
 ) -> P.Plan:
     ready = tables.where(P.is_ready())
-    accepted = lookup(
-        partitions, ready.select("tbl_id", "target_db"), ["tbl_id"], spread_by="part_name"
-    )
+    owners = ready.select("tbl_id", "target_db")
+    accepted = materialize(lookup(partitions, owners, ["tbl_id"], spread_by="part_name"))
     script = statements_for(ready, table_steps).union(statements_for(accepted, [partition_step]))
     return P.Plan(tables, script, accepted, exact_moves(ready, accepted))
 
@@ -164,7 +162,7 @@ def _plan_archiving(catalog: Catalog, settings: Settings) -> P.Plan:
         Step("PIN_FOLDER", LEFT, statements.set_properties(name, pin)), *_succession_steps(settings)
     ]
     add = statements.add_partition(name, F.col("part_name"), F.col("new_location"))
-    return _file_copy_plan(tables, partitions, steps, Step("ADD_PARTITION", LEFT, add))
+    return _file_copy_plan(tables, partitions, steps, Step(ADD_PARTITION, LEFT, add))
 
 
 def _plan_rewrite(catalog: Catalog, settings: Settings) -> P.Plan:

@@ -23,6 +23,7 @@ from lakeshift.vocabulary import (
     Kind,
     Prop,
 )
+from lakeshift.workspace import materialize
 
 TABLE_NAME = ["db_name", "tbl_name"]
 METASTORE_TABLES = ("meta_dbs", "meta_tbls", "meta_partitions", "meta_sds")
@@ -161,6 +162,12 @@ class Catalog:
         location = paths.read_location(F.col("location_uri"))
         return located.select("part_id", "tbl_id", "part_name", location.alias("location"))
 
+    def with_stored_partitions(self) -> "Catalog":
+        """The same catalog, whose partitions are joined to their descriptors once for all uses."""
+        catalog = self.replacing()
+        catalog.partitions = materialize(self.partitions)
+        return catalog
+
     def partitions_of(self, tables: DataFrame) -> DataFrame:
         """The partitions of some tables, with their columns; ``location`` as ``table_location``."""
         return self._with_owners(on_all_cores(self.partitions, "part_id"), tables)

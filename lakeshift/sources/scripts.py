@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.statements import use
 from lakeshift.functions.text import fill
+from lakeshift.operators.numbering import number_rows
 from lakeshift.sources.text_groups import write_text_groups
 from lakeshift.vocabulary import LEFT
+from lakeshift.workspace import materialize
+
+ADD_PARTITION = "ADD_PARTITION"
+
+# Where ``seq`` starts for a table's partitions, and for its own statements that need those.
+_PARTITIONS, AFTER_PARTITIONS = 1000, 2000
 
 
 @dataclass(frozen=True)
@@ -36,6 +43,8 @@ def statements_for(objects: DataFrame, steps: Sequence[Step], first_seq: int = 1
     texts = F.array(*(s.sql if s.when is None else F.when(s.when, s.sql) for s in steps))
     names = ["db_name", "tbl_name", "part_name"]
     given = [name for name in names if name in objects.columns]
+    if "part_name" in given:
+        first_seq += _PARTITIONS
     rows = objects.select(*given, "target_db", F.posexplode(texts)).where("col IS NOT NULL")
 
     def of_step(values: Iterable[str]) -> str:
@@ -53,6 +62,29 @@ def statements_for(objects: DataFrame, steps: Sequence[Step], first_seq: int = 1
     )
 
 
+def batch_additions(statements: DataFrame, limit: int) -> DataFrame:
+    """Merge the statements that add one partition into ones that add up to ``limit``, in order.
+
+    A merged statement has the ``part_name`` of its first partition.
+    """
+    adds, name = F.col("step") == ADD_PARTITION, ["db_name", "tbl_name"]
+    shared = [column for column in statements.columns if column not in ("part_name", "sql_text")]
+    opening = F.substring_index("sql_text", " PARTITION (", 1)
+    clause = F.substr("sql_text", F.length(opening) + 2).alias("clause")
+    batch = F.floor((F.col("number") - 1) / limit)
+    batches = (
+        number_rows(statements.where(adds), name, ["part_name", "sql_text"], "number")
+        .groupBy(*shared, opening.alias("opening"), batch)
+        .agg(F.sort_array(F.collect_list(F.struct("number", "part_name", clause))).alias("parts"))
+    )
+    merged = {
+        "step": F.lit("ADD_PARTITIONS"),
+        "part_name": F.get("parts.part_name", 0),
+        "sql_text": F.concat_ws("\n", "opening", "parts.clause"),
+    }
+    return statements.where(~adds).union(batches.withColumns(merged).select(statements.columns))
+
+
 def seq_without_gaps() -> Column:
     """A statement's number among the few of its own database, table or partition."""
     return F.row_number().over(
@@ -67,12 +99,12 @@ def script_kind() -> Column:
 def write_scripts(statements: DataFrame, folder: str) -> None:
     """Write ``script=execute|cleanup/env=<side>/db_name=<database>``.
 
-    A script has the database's own statements, then USE, then the tables by name, each before its
+    A script has the database's own statements, then USE, then the tables by name, each with its
     partitions. Statements with a ``wave`` column have their tables ordered by that first.
     """
     group = ["script", "env", "db_name"]
     on_tables = F.col("tbl_name").isNotNull()
-    rows = statements.withColumns(
+    rows = materialize(statements).withColumns(
         {"script": script_kind(), "section": F.when(on_tables, 2).otherwise(0)}
     )
     openers = rows.where(on_tables).select(*group, "use_db").distinct()
@@ -82,6 +114,6 @@ def write_scripts(statements: DataFrame, folder: str) -> None:
         rows.unionByName(openers, allowMissingColumns=True),
         folder,
         group=group,
-        order=["section", *waves, "tbl_name", "part_name", "seq"],
+        order=["section", *waves, "tbl_name", "seq", "part_name"],
         line=fill("{sql_text};"),
     )
