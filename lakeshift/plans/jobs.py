@@ -4,6 +4,8 @@ Each writes ``scripts`` and the reports ``tables``, ``skipped`` and ``refused``,
 decisions that matter for its strategy. None changes a catalog.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +14,34 @@ from lakeshift.definitions.rewriting import arrives_external, working_name
 from lakeshift.functions import ddl_text as T
 from lakeshift.functions import statements
 from lakeshift.functions.conditions import first_fit, holds
-from lakeshift.locations.warehouses import unusable_plans
+from lakeshift.functions.numbers import exceeds
+from lakeshift.inventory.selection import select_tables
+from lakeshift.locations import copy_plans
+from lakeshift.locations.translation import as_external, translate_aligned
+from lakeshift.locations.warehouses import target_database, unusable_plans
+from lakeshift.messages import explain
+from lakeshift.operators.joins import lookup
 from lakeshift.operators.numbering import number_rows
 from lakeshift.plans.databases import database_statements, plan_reset
-from lakeshift.plans.loads import load_statement
+from lakeshift.plans.execution import Connect
+from lakeshift.plans.loads import load_statement, load_steps, session_statements, with_load_facts
 from lakeshift.plans.merging import write_merged_catalog
-from lakeshift.plans.plan import Plan, is_ready
+from lakeshift.plans.plan import Plan, has_twin, is_ready
 from lakeshift.plans.reports import write_plan
-from lakeshift.plans.run import in_scope, plan_migration, run_migration
-from lakeshift.settings import Selection, Settings, StorageMethod, Strategy
+from lakeshift.plans.row_moves import leftover_partitions
+from lakeshift.plans.run import in_scope, plan_migration, resume_migration, run_migration
+from lakeshift.settings import (
+    LoadStyle,
+    Selection,
+    Settings,
+    StorageMethod,
+    Strategy,
+    WarehouseVersion,
+)
 from lakeshift.sources import snapshots
-from lakeshift.sources.catalog import TABLE_NAME, Catalog
-from lakeshift.sources.scripts import seq_without_gaps, write_scripts
-from lakeshift.vocabulary import NATIVE_KINDS, Action, Kind
+from lakeshift.sources.catalog import TABLE_NAME, Catalog, has_partition_columns
+from lakeshift.sources.scripts import seq_without_gaps, statements_for, write_scripts
+from lakeshift.vocabulary import NATIVE_KINDS, RIGHT, Action, Kind
 from lakeshift.workspace import Output, concurrently, materialize
 
 
@@ -33,14 +50,19 @@ def _for_native_tables(strategy: Strategy, **options) -> Settings:
 
 
 SCHEMA_ONLY = site.preset(legacy_source=True)
+STAGED_SCHEMA = replace(SCHEMA_ONLY, plan_file_copies=True, staging_storage=site.STAGING_STORAGE)
+ALIGNED_SCHEMA = site.preset(align_locations=True, derive_location_map=True, plan_file_copies=True)
 STANDBY_SYNC = site.preset(sync=True, read_only=True)
 VIEWS = site.preset(strategy=Strategy.VIEWS, selection=Selection(kinds=(Kind.VIEW,)))
 DATABASES = site.preset(align_locations=True, transfer_ownership=True)
 DUMP = site.preset(strategy=Strategy.DUMP, selection=Selection(kinds=(*NATIVE_KINDS, Kind.VIEW)))
 LINKED = _for_native_tables(Strategy.LINKED, sync=True)
 COMMON = _for_native_tables(Strategy.COMMON)
+REGISTERED = site.preset(strategy=Strategy.COMMON, register_partitions=True)
 CONVERT_LINKED = _for_native_tables(Strategy.CONVERT_LINKED)
 BY_QUERY = site.preset(strategy=Strategy.SQL)
+SYNC_BY_QUERY = replace(BY_QUERY, sync=True, create_if_not_exists=True)
+TUNED = _for_native_tables(Strategy.SQL, auto_tune=True, source_version=WarehouseVersion.CURRENT)
 STAGED = _for_native_tables(Strategy.SQL, sync=True, staging_storage=site.STAGING_STORAGE)
 BY_PACKAGE = _for_native_tables(Strategy.EXPORT_IMPORT)
 HYBRID = _for_native_tables(Strategy.HYBRID, legacy_source=True)
@@ -55,9 +77,10 @@ ARCHIVE = site.preset(
     target_namespace=site.NEW_STORAGE,
     storage_method=StorageMethod.ARCHIVE,
 )
-ACID_IN_PLACE = site.preset(
+BUCKET_REMOVAL = site.preset(
     strategy=Strategy.ACID_IN_PLACE, selection=Selection(kinds=(Kind.ACID,))
 )
+ACID_IN_PLACE = replace(BUCKET_REMOVAL, downgrade_acid=True)
 TO_ICEBERG = _for_native_tables(Strategy.ICEBERG_CONVERSION)
 FULL_MOVE = _for_native_tables(
     Strategy.HYBRID,
@@ -117,12 +140,72 @@ def snapshot_replay(
     """Rehearse a schema-only migration offline, from each database's latest saved snapshot."""
     catalog = Catalog.from_parquet(spark, data_dir)
     documents = snapshots.parse_documents(catalog.raw("saved_snapshots")).drop("doc_text")
-    entries = snapshots.latest_per_database(materialize(snapshots.flatten(documents)))
+    entries = snapshots.latest_per_database(materialize(documents))
     plan = plan_migration(catalog.replacing(**snapshots.as_metastore(entries)), settings)
     write_plan(plan, Output(spark, "snapshot_replay", output_dir))
     return _schema_only_outcome(plan)
 
 
+def staged_schema_migration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = STAGED_SCHEMA,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Recreate tables whose folders, stray partitions included, travel through staging storage.
+
+    Returns each folder that travels, with the number of partitions that it brings along. Also
+    writes ``copy_plan``, its texts per side in ``copy_lists``, and ``shared_targets``.
+    """
+    plan = plan_migration(Catalog.from_parquet(spark, data_dir), settings)
+    output = Output(spark, "staged_schema_migration", output_dir)
+    write_plan(plan, output, lambda: copy_plans.write_hops(plan.moves, output.path("copy_lists")))
+    ready = plan.tables.where(is_ready())
+    moves = copy_plans.folder_moves(ready, plan.partitions)
+    strays, tables = moves.dropna(subset="part_name"), moves.where(F.isnull("part_name"))
+    counts = ready.select(*TABLE_NAME, "partition_count").union(strays.select(*TABLE_NAME, F.lit(-1)))
+    carried = counts.groupBy(*TABLE_NAME).agg(F.sum("partition_count").alias("partitions_served"))
+    served = tables.join(carried, TABLE_NAME).union(strays.select("*", F.lit(1)))
+    staged = copy_plans.staging_dir(settings).alias("staging_dir")
+    return served.select(
+        *TABLE_NAME, "part_name", "source_dir", staged, "final_dir", "partitions_served"
+    )
+
+
+def aligned_schema_migration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = ALIGNED_SCHEMA,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Recreate tables by the warehouse plans, with a location map that the run derives itself.
+
+    Returns the new location of each missing table and each of its partitions, and whose mapping or
+    which rule gave it. Also writes ``location_map``, ``copy_plan``, ``shared_targets`` and
+    ``outside_home``.
+    """
+    catalog = Catalog.from_parquet(spark, data_dir)
+    plan, output = plan_migration(catalog, settings), Output(spark, "aligned_schema", output_dir)
+    location_map = plan.findings["location_map"]
+    catalog = catalog.replacing(location_map=location_map)
+    tables = plan.tables.where(F.col("action") == Action.CREATE).select(
+        "tbl_id", *TABLE_NAME, "location", "home", _status().alias("status")
+    )
+    folders = translate_aligned(catalog.folders_of(as_external(tables)), catalog, settings)
+    origins = location_map.select(F.col("source_prefix").alias("matched_prefix"), "origin").distinct()
+    spread = F.struct("tbl_id", "part_id")
+    rule = F.when(F.col("rule") == "MAPPED", F.col("origin")).otherwise(F.col("rule"))
+    placed = materialize(
+        lookup(folders, origins, ["matched_prefix"], spread_by=spread, how="left").select(
+            *TABLE_NAME, "part_name", rule.alias("rule"), "new_location", "outside_home", "status"
+        )
+    )
+    write_plan(plan, output, lambda: output.table("outside_home", placed.where("outside_home")))
+    return placed
+
+
 def schema_only_sync(
     spark: SparkSession,
     data_dir: str,
@@ -191,6 +274,33 @@ def common_storage_migration(
     )
 
 
+def shared_partition_registration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = REGISTERED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give tables over the source's own folders every partition, wherever it lies.
+
+    Returns the partitions of the tables that the target lacks. Also writes ``partition_placements``.
+    """
+    plan = _dry_run(spark, data_dir, settings, output_dir)
+    tables = plan.tables.where(F.col("action") == Action.CREATE)
+    outcomes = tables.select("tbl_id", "phase", "odd_partitions")
+    clause = statements.partition_clause(F.col("part_name"), F.col("location"))
+    placed = plan.findings["partition_placements"]
+    return lookup(placed, outcomes, ["tbl_id"], spread_by="part_name").select(
+        *TABLE_NAME,
+        "part_name",
+        F.col("location").alias("partition_location"),
+        "placement",
+        "phase",
+        _if_ready(clause).alias("clause"),
+        "odd_partitions",
+    )
+
+
 def convert_linked_tables(
     spark: SparkSession,
     data_dir: str,
@@ -312,6 +422,89 @@ def sql_migration_plan(
     )
 
 
+def sql_sync_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = SYNC_BY_QUERY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Keep a target's rows in step by query: create, reload or drop each of its tables.
+
+    A hazard says what the statement alone would do. The scripts guard against it: they disown a
+    table before they drop it, and never reload into the source's own folder. Also writes
+    ``hazards``, and ``leftover_partitions``, which only a reloaded twin has.
+    """
+    catalog = Catalog.from_parquet(spark, data_dir)
+    plan, output = plan_migration(catalog, settings), Output(spark, "sql_sync_plan", output_dir)
+    name, twin_location = F.col("tbl_name"), F.col("twin_location")
+    action = first_fit(
+        (F.col("action").isin(Action.SKIP, Action.LEAVE), Action.LEAVE),
+        (F.col("action") == Action.DROP, Action.DROP),
+        (exceeds(F.col("partition_count"), settings.limits.sql), "TOO_MANY_PARTITIONS"),
+        (has_twin(), "RELOAD"),
+        otherwise=Action.CREATE,
+    )
+    drops, reloads, creates = (action == kind for kind in (Action.DROP, "RELOAD", Action.CREATE))
+    load = load_statement(working_name("SHADOW"), name, settings)
+    twin_owns_data = (F.col("twin_kind") != Kind.EXTERNAL) | F.col("twin_purging")
+    synced = _selected(
+        plan,
+        action=action,
+        statement=first_fit((drops, statements.drop_table(name)), (creates | reloads, load)),
+        target_location=first_fit((creates, F.col("target_location")), (drops | reloads, twin_location)),
+        hazard=first_fit(
+            (drops & twin_owns_data, "DELETES_DATA"),
+            (reloads & (twin_location == F.col("location")), "OVERWRITES_SOURCE"),
+            (reloads & ~F.col("twin_alike"), "SCHEMA_DIFFERS"),
+        ),
+    )
+    hazards = synced.dropna(subset="hazard").withColumn("message", explain(F.col("hazard")))
+    findings = {"hazards": hazards, "leftover_partitions": leftover_partitions(plan, catalog)}
+    write_plan(plan, output, lambda: output.tables(findings))
+    return synced
+
+
+def load_session_settings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = TUNED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Each partitioned table's session settings and load, for every style and warehouse version.
+
+    Writes ``scripts`` for the style and version in the settings.
+    """
+    catalog = in_scope(Catalog.from_parquet(spark, data_dir), settings)
+    tables = select_tables(catalog, settings.selection, counted=True, measured=True)
+    tables, facts = with_load_facts(tables.where(F.isnull("skip_reason")), settings)
+    tables = materialize(
+        tables.where(has_partition_columns()).select(
+            *TABLE_NAME,
+            *dict.fromkeys([*facts, "serde_type", "file_count"]),
+            target_database(settings).alias("target_db"),
+        )
+    )
+    shadow, name = working_name("SHADOW"), F.col("tbl_name")
+    steps = load_steps("LOAD_TARGET", RIGHT, shadow, name, settings, F.lit(True))
+    output = Output(spark, "load_session_settings", output_dir)
+    write_scripts(statements_for(tables, steps), output.path("scripts"))
+
+    def variant(style: LoadStyle, version: WarehouseVersion) -> Column:
+        chosen = replace(settings, load_style=style, source_version=version)
+        return F.struct(
+            F.lit(style).alias("load_style"),
+            F.lit(version).alias("source_version"),
+            F.concat_ws("\n", *session_statements(chosen)).alias("settings_text"),
+            load_statement(shadow, name, replace(chosen, auto_tune=False)).alias("load_statement"),
+        )
+
+    versions = [version for version in WarehouseVersion if version != WarehouseVersion.UNKNOWN]
+    variants = (variant(style, version) for style in LoadStyle for version in versions)
+    return tables.select(*TABLE_NAME, F.inline(F.array(*variants)))
+
+
 def staged_migration_plan(
     spark: SparkSession,
     data_dir: str,
@@ -456,6 +649,26 @@ def acid_in_place_plan(
     )
 
 
+def acid_bucket_removal_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = BUCKET_REMOVAL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild transactional tables on their own cluster without their artificial buckets."""
+    name, archive = F.col("tbl_name"), F.col("archive_name")
+    return _selected(
+        _dry_run(spark, data_dir, settings, output_dir),
+        buckets_before=F.col("buckets"),
+        status=_status(),
+        rename_statement=statements.rename_table(name, archive),
+        create_statement=T.statement(F.col("definition")),
+        load_statement=load_statement(archive, name, settings),
+        cleanup_statement=statements.drop_table(archive),
+    )
+
+
 def iceberg_conversion_plan(
     spark: SparkSession,
     data_dir: str,
@@ -474,12 +687,16 @@ def configured_migration_run(
     *,
     settings: Settings = FULL_MOVE,
     output_dir: str | None = None,
+    connect: Connect | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Any strategy with any options, through :func:`~lakeshift.plans.run.run_migration`.
 
-    Returns each table's outcome, and in ``run_passed`` whether no table was refused or failed.
+    With ``resume`` it finishes the executed run in ``output_dir`` instead. Returns each table's
+    outcome, and in ``run_passed`` whether no table was refused or failed.
     """
-    result = run_migration(Catalog.from_parquet(spark, data_dir), settings, output_dir)
+    run = resume_migration if resume else run_migration
+    result = run(Catalog.from_parquet(spark, data_dir), settings, output_dir, connect)
     return result.tables.withColumns(
         {"issues": F.array_join("issues", ","), "run_passed": F.lit(result.passed)}
     )

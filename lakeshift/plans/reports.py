@@ -1,6 +1,7 @@
 """What a run leaves for people to read."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from lakeshift.sources.scripts import write_scripts
 from lakeshift.vocabulary import LEFT, RIGHT, Action, Phase
 from lakeshift.workspace import Output, concurrently
 
-_DETAILS = ("route", "target_location", "partition_count", "file_count", "data_size")
+_DETAILS = ("route", "target_location", "partition_count", "file_count", "data_size", "error")
 _FINDING_TYPE = "struct<env: string, severity: string, message: string>"
 
 
@@ -47,7 +48,7 @@ def database_report(tables: DataFrame) -> DataFrame:
 
 def progress_records(report: DataFrame, settings: Settings) -> DataFrame:
     """A table report as rows of the progress log, which :mod:`lakeshift.history` reads."""
-    run = F.lit(settings.run_marker)
+    run, now = F.lit(settings.run_marker), F.lit(datetime.now(UTC))
     env = LEFT if settings.strategy in ONE_CLUSTER else RIGHT
 
     def finding(severity: str, message: Column) -> Column:
@@ -59,9 +60,9 @@ def progress_records(report: DataFrame, settings: Settings) -> DataFrame:
     known = (F.col(name) if name in report.columns else F.lit(None) for name in statistics)
     records = report.withColumns(
         {
-            "record_id": F.xxhash64(run, *TABLE_NAME, "phase"),
+            "record_id": F.xxhash64(run, now, *TABLE_NAME, "phase"),
             "run_id": F.xxhash64(run),
-            "recorded_at": F.lit(settings.started_at),
+            "recorded_at": now,
             "strategy": F.lit(settings.strategy),
             "phase_state": F.coalesce("phase", F.lit(Phase.INIT)),
             "remove_reason": F.when(F.col("action") == Action.SKIP, F.col("reason")),
@@ -73,21 +74,24 @@ def progress_records(report: DataFrame, settings: Settings) -> DataFrame:
 
 
 def write_plan(plan: Plan, output: Output, *further: Callable[[], object]) -> None:
-    """Write ``scripts``, ``tables``, ``skipped``, ``refused`` and any ``copy_plan``.
+    """Write ``scripts``, ``tables``, ``skipped``, ``refused``, and any ``copy_plan`` and findings.
 
     The ``further`` writes run alongside.
     """
-    report = table_report(plan.tables)
-    reasons = [*TABLE_NAME, "reason", "message"]
-    tables = {
-        "tables": report,
-        "skipped": report.where(F.col("action") == Action.SKIP).select(reasons),
-        "refused": report.where(F.col("phase") == Phase.ERROR).select(reasons),
-    }
-    if plan.moves is not None:
-        tables["copy_plan"] = plan.moves
+
+    def write_reports() -> None:
+        report = output.table("tables", table_report(plan.tables))
+        reasons = [*TABLE_NAME, "reason", "message"]
+        excerpts = {
+            "skipped": report.where(F.col("action") == Action.SKIP).select(reasons),
+            "refused": report.where(F.col("phase") == Phase.ERROR).select(reasons),
+        }
+        output.tables(excerpts)
+
+    copies = {} if plan.moves is None else {"copy_plan": plan.moves}
     writes = [
         lambda: write_scripts(plan.statements, output.path("scripts")),
-        lambda: output.tables(tables),
+        write_reports,
+        lambda: output.tables({**copies, **plan.findings}),
     ]
     concurrently(output.spark, [*writes, *further])

@@ -5,9 +5,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.errors import InvalidSettings
+from lakeshift import filesystem
+from lakeshift.errors import InvalidSettings, Refused
+from lakeshift.history.records import worklist
 from lakeshift.inventory.selection import check_selection
-from lakeshift.operators.joins import lookup
+from lakeshift.locations.map_building import merge_mappings, propose_mappings
+from lakeshift.movement import file_copy
 from lakeshift.plans.databases import database_statements
 from lakeshift.plans.dump import plan_dump
 from lakeshift.plans.execution import Connect, execute_statements
@@ -15,13 +18,15 @@ from lakeshift.plans.in_place import plan_acid_in_place, plan_iceberg_conversion
 from lakeshift.plans.merging import METADATA_ONLY, write_merged_catalog
 from lakeshift.plans.plan import Plan, is_ready
 from lakeshift.plans.reports import database_report, progress_records, table_report, write_plan
+from lakeshift.plans.row_copies import copy_rows
 from lakeshift.plans.row_moves import plan_row_moves
 from lakeshift.plans.schema_only import plan_schema_only
 from lakeshift.plans.shared_storage import plan_convert_linked, plan_shared_storage
 from lakeshift.plans.storage_migration import plan_storage_migration
 from lakeshift.plans.views import plan_views
-from lakeshift.settings import Settings, Strategy
+from lakeshift.settings import ROW_MOVING, Settings, Strategy
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
+from lakeshift.sources.schemas import read_table, table_path
 from lakeshift.vocabulary import LEFT, RIGHT, Phase
 from lakeshift.workspace import Output, concurrently, materialize
 
@@ -40,6 +45,9 @@ PLANNERS = {
     Strategy.DUMP: plan_dump,
 }
 
+_SAVED_PARTS = ("tables", "statements", "partitions", "moves")
+_DONE_BEFORE = ("FLAGGED", "ALREADY_THERE", "DONE_BEFORE", "ALREADY_ICEBERG")
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -48,6 +56,8 @@ class RunResult:
     output_dir: str
     #: Tables that were refused or failed. One that a sync found up to date doesn't count.
     failed_tables: int
+    #: The changed copy of the catalog, after executing without connections.
+    catalog: Catalog | None = None
 
     @property
     def passed(self) -> bool:
@@ -82,6 +92,11 @@ def plan_migration(catalog: Catalog, settings: Settings) -> Plan:
     """Decide about every table, and prepare the statements for databases, tables and partitions."""
     catalog = in_scope(catalog, settings)
     check_selection(catalog.spark, settings.selection)
+    findings = {}
+    if settings.derive_location_map:
+        merged = merge_mappings(catalog.raw("location_map"), propose_mappings(catalog, settings))
+        findings["location_map"] = materialize(merged)
+        catalog = catalog.replacing(**findings)
     plan, databases = concurrently(
         catalog.spark,
         [
@@ -92,7 +107,7 @@ def plan_migration(catalog: Catalog, settings: Settings) -> Plan:
     script = databases.unionByName(plan.statements, allowMissingColumns=True)
     if settings.flip:
         script = script.withColumn("env", F.when(F.col("env") == LEFT, RIGHT).otherwise(LEFT))
-    return replace(plan, statements=script)
+    return replace(plan, statements=script, findings={**plan.findings, **findings})
 
 
 def run_migration(
@@ -103,54 +118,112 @@ def run_migration(
 ) -> RunResult:
     """Plan, write scripts and reports, and apply the plan if ``settings.execute`` is set.
 
-    With ``connect``, executing sends the statements to the clusters. Without it, a strategy that
-    changes only metadata is applied to a copy of the catalog in the output folder.
+    A storage migration by file copy first copies and verifies each table's files, and changes only
+    the tables whose files have all arrived. With ``connect``, the statements then go to the
+    clusters. Without it, Spark moves any rows itself and changes a copy of the catalog.
+
+    Before anything is changed, the plan and the phase APPLYING_SQL are on record in the output
+    folder, from which :func:`resume_migration` finishes a run that was stopped.
     """
-    if settings.execute and connect is None and settings.strategy not in METADATA_ONLY:
-        raise InvalidSettings(f"executing {settings.strategy} needs connections to the clusters")
+    _require_means(settings, connect)
     output = Output(catalog.spark, "migration", output_dir)
     plan = plan_migration(catalog, settings)
-    # The plan is on record before anything is changed.
+    if settings.execute:
+        parts = {name: rows for name in _SAVED_PARTS if (rows := getattr(plan, name)) is not None}
+        saved = output.tables({f"plan/{name}": rows for name, rows in parts.items()})
+        plan = replace(plan, **dict(zip(parts, saved.values())))
     write_plan(plan, output)
-
-    report = table_report(plan.tables)
     if settings.execute:
-        ended = _execute(catalog, plan, settings, output, connect)
-        report = output.table("results", table_report(ended))
-    summaries = {
-        "databases": database_report(report),
-        "run_records.parquet": progress_records(report, settings),
-    }
-    output.tables(summaries)
-    failed = report.where((F.col("phase") == Phase.ERROR) & (F.col("reason") != "UP_TO_DATE"))
-    return RunResult(report, output.folder, failed.count())
+        return _execute(catalog, plan, settings, output, output, connect)
+    return _conclude(table_report(plan.tables), settings, output, output)
+
+
+def resume_migration(
+    catalog: Catalog, settings: Settings, output_dir: str, connect: Connect | None = None
+) -> RunResult:
+    """Finish the tables that an executed run, with these settings and this folder, hasn't finished.
+
+    Its saved plan is used, since a half-changed catalog would give another. Without ``connect``,
+    ``catalog`` is the last that the run wrote, or else the one it began with. The reports go to a
+    new folder in ``output_dir``.
+    """
+    settings, spark = replace(settings, execute=True), catalog.spark
+    _require_means(settings, connect)
+    run = Output(spark, "migration", output_dir)
+    saved = filesystem.children(spark, run.path("plan"))
+    if not (saved and filesystem.exists(spark, table_path(output_dir, "run_records"))):
+        raise Refused(f"no run has begun to execute in {output_dir}")
+    plan = Plan(**{name: spark.read.parquet(run.path(f"plan/{name}")) for name in saved})
+    work = worklist(plan.tables.select(TABLE_NAME), read_table(spark, output_dir, "run_records"))
+    plan = plan.ending(work.where(F.col("next_action") == "DONE"), Phase.RETRY_SKIPPED_PAST_SUCCESS)
+    attempt = Output(spark, "migration", filesystem.unique_child(output_dir, "resumed"))
+    return _execute(catalog, plan, settings, run, attempt, connect)
+
+
+def _require_means(settings: Settings, connect: Connect | None) -> None:
+    moves_plain_rows = settings.strategy in ROW_MOVING and not settings.to_iceberg
+    without_warehouse = settings.strategy in METADATA_ONLY or settings.copies_storage
+    if settings.execute and not (connect or without_warehouse or moves_plain_rows):
+        raise InvalidSettings(f"executing {settings.strategy} needs connections to the clusters")
 
 
 def _execute(
-    catalog: Catalog, plan: Plan, settings: Settings, output: Output, connect: Connect | None
-) -> DataFrame:
-    """Apply the plan, and return its tables with the phase in which each has ended."""
-    tables = plan.tables
-    if connect is None:
-        write_merged_catalog(catalog, plan, settings, output)
+    catalog: Catalog,
+    plan: Plan,
+    settings: Settings,
+    run: Output,
+    attempt: Output,
+    connect: Connect | None,
+) -> RunResult:
+    """Apply the plan. Records and receipts belong to the run, reports to this attempt."""
+    _record(table_report(_with_phase(plan.tables, Phase.APPLYING_SQL)), settings, run)
+    if settings.copies_storage:
+        record = file_copy.copy_files(file_copy.planned_files(plan.moves))
+        failed = file_copy.failed_moves(plan.moves, attempt.table("copied_files", record))
+        plan = plan.ending(failed, Phase.ERROR, "COPY_FAILED")
+
+    changed = None
+    if connect:
+        failures = execute_statements(plan.statements, connect, settings, run.path("receipts"))
+        failed = _failed_tables(plan.tables, attempt.table("failed_statements", failures))
+        plan = plan.ending(failed, Phase.ERROR, "STATEMENT_FAILED")
     else:
-        clean_up = not settings.keep_working_tables
-        failures = execute_statements(plan.statements, connect, settings.connections, clean_up)
-        tables = _with_failures(tables, output.table("failed_statements", failures))
-    return tables.withColumn("phase", F.when(is_ready(), Phase.PROCESSED).otherwise(F.col("phase")))
-
-
-def _with_failures(tables: DataFrame, failures: DataFrame) -> DataFrame:
-    """Mark the ready tables of which a statement, or one of their database, has failed."""
-    in_database = failures.where(F.col("tbl_name").isNull()).select("db_name").distinct()
-    in_table = failures.select(*TABLE_NAME).distinct()
-    for mark, failed in (("_database_failed", in_database), ("_table_failed", in_table)):
-        marked = failed.withColumn(mark, F.lit(True))
-        tables = lookup(tables, marked, failed.columns, spread_by="tbl_name", how="left")
-    failed = is_ready() & F.coalesce("_database_failed", "_table_failed")
-    return tables.withColumns(
-        {
-            "phase": F.when(failed, Phase.ERROR).otherwise(F.col("phase")),
-            "reason": F.when(failed, "STATEMENT_FAILED").otherwise(F.col("reason")),
-        }
+        if settings.strategy in ROW_MOVING:
+            source = in_scope(catalog, settings)
+            plan, failed = copy_rows(source, plan, settings, run.path("receipts"))
+            plan = plan.ending(failed, Phase.ERROR, "COPY_FAILED")
+        changed = write_merged_catalog(catalog, plan, settings, attempt)
+
+    report = attempt.table("results", table_report(_with_phase(plan.tables, Phase.PROCESSED)))
+    return replace(_conclude(report, settings, run, attempt), catalog=changed)
+
+
+def _with_phase(tables: DataFrame, of_ready: Phase) -> DataFrame:
+    phase = (
+        F.when(is_ready(), of_ready)
+        .when(F.col("reason").isin(*_DONE_BEFORE), Phase.RETRY_SKIPPED_PAST_SUCCESS)
+        .otherwise(F.col("phase"))
     )
+    return tables.withColumn("phase", phase)
+
+
+def _failed_tables(tables: DataFrame, failures: DataFrame) -> DataFrame:
+    """The tables of which a statement, or one of their database, has failed, with the error."""
+    of_database = F.col("tbl_name").isNull()
+    in_database = tables.select(TABLE_NAME).join(failures.where(of_database).drop("tbl_name"), "db_name")
+    return in_database.unionByName(failures.where(~of_database))
+
+
+def _record(report: DataFrame, settings: Settings, run: Output) -> None:
+    records = progress_records(report, settings)
+    records.write.mode("append").parquet(table_path(run.folder, "run_records"))
+
+
+def _conclude(report: DataFrame, settings: Settings, run: Output, attempt: Output) -> RunResult:
+    failed = report.where((F.col("phase") == Phase.ERROR) & (F.col("reason") != "UP_TO_DATE"))
+    writes = [
+        lambda: _record(report, settings, run),
+        lambda: attempt.table("databases", database_report(report)),
+    ]
+    failed_tables, *_ = concurrently(run.spark, [failed.count, *writes])
+    return RunResult(report, attempt.folder, failed_tables)

@@ -121,7 +121,7 @@ def test_a_failing_database_stops_its_tables(spark, tmp_path):
     assert tuples(result.tables, "db_name", "reason") == [
         ("bad", "STATEMENT_FAILED"), ("good", None)
     ]
-    assert "bad" not in log.read_text() and log.read_text().count("ADD IF NOT EXISTS") == 2
+    assert "bad" not in log.read_text() and log.read_text().count("ADD IF NOT EXISTS") == 1
 
 
 def test_a_failed_run_can_be_resumed_from_its_own_records(spark, tmp_path):
@@ -165,6 +165,8 @@ def test_a_replay_takes_each_databases_latest_whole_snapshot(spark, tmp_path):
         document("a", "old"),
         document("b", "t", True),
         document("a", "new"),
+        document("c", "dropped"),
+        json.dumps({"databases": {"c": {"tables": {}}}}),
         document("a", "x")[:-1],
     ]
     for day, text in enumerate(texts):
@@ -206,9 +208,10 @@ def test_all_options_that_a_strategy_accepts_work_together(spark, awkward_dir, t
     assert tables.where("reason IS NOT NULL AND message IS NULL").isEmpty()
 
 
-def test_rows_cannot_be_moved_without_connections(spark):
+def test_transactional_tables_cannot_be_rebuilt_without_connections(spark):
+    settings = replace(jobs.ACID_IN_PLACE, execute=True)
     with pytest.raises(InvalidSettings, match="needs connections"):
-        run_migration(Catalog.from_parquet(spark, "/nowhere"), replace(jobs.HYBRID, execute=True))
+        run_migration(Catalog.from_parquet(spark, "/nowhere"), settings)
 
 
 def test_the_configured_run_decides_like_its_strategy_and_signals_failures(
