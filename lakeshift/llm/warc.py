@@ -6,9 +6,10 @@ An archive is a folder. ``records`` has standard ``.warc.gz`` files with one gzi
 is never referred to.
 
 Of pages with equal payloads of some size, the one with the largest page_id is a response and the
-others revisit it. A null id ranks lowest, and of rows that tie exactly one is the response. Null
-html is an empty payload, and a null URL is written as ``about:blank`` and read back as null. Every
-row gets a record, repeated ones too. An empty table gives an empty archive.
+others revisit it. A null id ranks lowest, the URL breaks a tie, and a row that repeats the response
+in all three is a response too. Null html is an empty payload, and a null URL is written as
+``about:blank`` and read back as null. Every row gets a record. An empty table gives an empty
+archive.
 """
 
 from collections.abc import Iterator
@@ -26,12 +27,13 @@ from lakeshift.llm.documents import beside_texts, whole_text
 from lakeshift.llm.members import MemberReader, MemberWriter
 from lakeshift.llm.tasks import map_rows
 from lakeshift.llm.warc_records import capture_record, info_record, labelled_digest, parse_record
+from lakeshift.operators.joins import lookup
 from lakeshift.vocabulary import MIB
 from lakeshift.workspace import Output, materialize
 
 REVISIT_BYTES = 1000
 
-_PAGE = "struct<page_id: bigint, url: string, row: bigint>"
+_PAGE = "struct<page_id: bigint, url: string, content: string>"
 _PLACE = "struct<file: string, offset: bigint, length: bigint>"
 _CAPTURE = f"page {_PAGE}, original {_PAGE}, place {_PLACE}"
 _RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload binary"
@@ -42,7 +44,7 @@ def _page_prefix(url: Column, page_id: Column) -> Column:
 
 
 def _capture_key(page: Column) -> Column:
-    return F.concat(_page_prefix(page["url"], page["page_id"]), page["row"].cast("string"), F.lit(" "))
+    return F.concat(_page_prefix(page["url"], page["page_id"]), page["content"])
 
 
 class Archive:
@@ -82,8 +84,8 @@ class Archive:
         """Add the place of each revisit's response, which the index knows too."""
         asking = revisits.withColumn("prefix", _capture_key(F.col("original")))
         responses = search_index(asking, self._index, _CAPTURE)
-        bodies = materialize(responses.select("prefix", F.col("entry.place").alias("body")))
-        return asking.join(bodies, "prefix", "left").drop("prefix")
+        bodies = materialize(responses.groupBy("prefix").agg(F.min("entry.place").alias("body")))
+        return lookup(asking, bodies, ["prefix"], spread_by="place", how="left").drop("prefix")
 
 
 def write_archive(
@@ -106,36 +108,33 @@ def write_archive(
     write = partial(_write_records, archive.folder, date, file_bytes)
     written = map_rows(_with_originals(pages, revisit_bytes), write, _CAPTURE)
     captures = Output(spark, "archive", archive.folder).table("captures", written)
-    entries = captures.select(_capture_key(F.col("page")).alias("key"), F.struct("*").alias("entry"))
+    entries = captures.select(_capture_key(F.col("page")), F.struct("*")).toDF("key", "entry")
     write_index(entries, f"{archive.folder}/index", block_lines)
     return archive
 
 
 def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
-    """(page, payload, original): the last is the page that a revisit refers to, else null.
-
-    The rows are numbered and written out first, so that each has one identity in every attempt.
-    """
+    """(page, payload, original): the last is the page that a revisit refers to, else null."""
     page = F.struct(
         F.col("page_id").cast("bigint").alias("page_id"),
         F.col("url").cast("string").alias("url"),
-        F.monotonically_increasing_id().alias("row"),
+        F.sha2(whole_text("html"), 256).alias("content"),
     )
-    digest = F.when(F.length("payload") >= revisit_bytes, F.unhex(F.sha2("payload", 256)))
-    payloads = pages.select(page.alias("page"), whole_text("html").cast("binary").alias("payload"))
-    rows = materialize(payloads.withColumn("digest", digest))
+    rows = pages.select(page.alias("page"), whole_text("html").cast("binary").alias("payload"))
     originals = materialize(
-        rows.where(F.col("digest").isNotNull())
-        .groupBy("digest")
+        rows.where(F.length("payload") >= revisit_bytes)
+        .groupBy("page.content")
         .agg(F.max("page").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    original = F.when(F.col("original.row") != F.col("page.row"), F.col("original"))
-    joined = rows.join(beside_texts(originals), "digest", "left")
+    joined = rows.join(beside_texts(originals), F.col("page.content") == F.col("content"), "left")
+    original = F.when(F.col("original") != F.col("page"), F.col("original"))
     return joined.select("page", "payload", original.alias("original"))
 
 
-def _write_records(folder: str, date: str, file_bytes: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _write_records(
+    folder: str, date: str, file_bytes: int, rows: Iterator[tuple]
+) -> Iterator[tuple]:
     for first in rows:
         with MemberWriter(f"{folder}/records", ".warc.gz") as file:
             file.append(info_record(date))

@@ -23,10 +23,6 @@ def _target(url: str | None) -> str:
     return quote(url, safe=string.punctuation) if url else "about:blank"
 
 
-def _record_id(number: int, date: str, archive: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{date}#{number}').urn}>"
-
-
 def _record(fields: Mapping[str, object], block: bytes) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
@@ -46,10 +42,17 @@ def info_record(date: str) -> bytes:
 def capture_record(
     archive: str, date: str, page: Mapping, payload: bytes, original: Mapping | None
 ) -> bytes:
-    """A response, or a revisit of ``original``. Pages have a page_id, a url and a unique row."""
+    """A response, or a revisit of ``original``. Pages have a page_id, a url and a content digest.
+
+    A record's id follows from those, so a revisit can name a response that another task writes.
+    """
+
+    def record_id(of: Mapping) -> str:
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{tuple(of.values())}').urn}>"
+
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
-        "WARC-Record-ID": _record_id(page["row"], date, archive),
+        "WARC-Record-ID": record_id(page),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": labelled_digest(payload),
@@ -59,7 +62,7 @@ def capture_record(
     if original:
         fields |= {
             "WARC-Profile": _IDENTICAL_PAYLOAD,
-            "WARC-Refers-To": _record_id(original["row"], date, archive),
+            "WARC-Refers-To": record_id(original),
             "WARC-Refers-To-Target-URI": _target(original["url"]),
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],

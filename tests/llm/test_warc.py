@@ -28,7 +28,8 @@ def test_odd_pages_come_back_whole(either_spark, tmp_path):
     # Made up to look like the end of a record and like a header.
     tricky, injected = "\r\n\r\nWARC/1.1\r\n", "http://a.org/ü b\r\nWARC-Type: revisit"
     expected = [
-        (1, "http://a.org/", big, 3), (3, "http://b.org/", big, None), (3, "http://b.org/", big, 3),
+        (1, "http://a.org/", big, 3), (3, "http://b.org/", big, None), (3, "http://a.org/", big, 3),
+        (1, "http://a.org/", big, 3), (3, "http://b.org/", big, None),
         (None, None, big, 3), (4, "http://a.org/", small, None), (5, "", small, None),
         (6, None, None, None), (7, injected, tricky, None), (8, f"http://a.org/{long}", long, None),
     ]
@@ -39,10 +40,11 @@ def test_odd_pages_come_back_whole(either_spark, tmp_path):
         for page_id, url, html, refers in expected
     )
 
-    records = {fields["warc-record-id"]: (fields, body) for fields, body in records_in(tmp_path)}
-    kinds = Counter(fields["warc-type"] for fields, _ in records.values())
-    assert (kinds["response"], kinds["revisit"]) == (6, 3) and kinds["warcinfo"] > 2
-    for fields, body in records.values():
+    written = records_in(tmp_path)
+    records = {fields["warc-record-id"]: (fields, body) for fields, body in written}
+    kinds = Counter(fields["warc-type"] for fields, _ in written)
+    assert (kinds["response"], kinds["revisit"]) == (7, 4) and kinds["warcinfo"] > 2
+    for fields, body in written:
         if fields["warc-type"] == "revisit":
             assert (body, records[fields["warc-refers-to"]][1]) == (b"", big.encode())
 
