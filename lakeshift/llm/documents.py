@@ -106,17 +106,24 @@ def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     return untouched.union(once.drop(name))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: str, most_ids: int | None = None
+) -> DataFrame:
     """(text, label) for each row whose doc_id has a 0 or 1 in the column ``label`` of ``labels``.
 
-    Several labels of one id count by their majority, and a tie counts as 1.
+    Several labels of one id count by their majority, and a tie counts as 1. With ``most_ids``, only
+    a sample of that many ids is taken, by their hashes.
     """
     votes = labels.select("doc_id", F.col(label).cast("int").alias("vote"))
-    agreed = materialize(
+    agreed = (
         votes.where(F.col("vote").isin(0, 1))
         .groupBy("doc_id")
         .agg((F.avg("vote") >= 0.5).cast("int").alias("label"))
     )
+    if most_ids is not None:
+        present = agreed.join(docs.select("doc_id").distinct(), "doc_id")
+        agreed = present.orderBy(F.xxhash64("doc_id")).limit(most_ids)
+    agreed = materialize(agreed)
     texts = docs.select("doc_id", whole_text().alias("text"))
     return texts.join(beside_texts(agreed), "doc_id").select("text", "label")
 

@@ -26,6 +26,7 @@ from lakeshift.llm.characters import (
 )
 from lakeshift.llm.documents import labelled_texts, per_text, with_fields
 from lakeshift.operators.sizing import on_all_cores
+from lakeshift.workspace import materialize
 
 PASSAGE_CHARACTERS = 400
 
@@ -95,10 +96,11 @@ def train_quality(
 ) -> QualityModel:
     """Learn from a sample of the documents that have a label; see :func:`documents.labelled_texts`.
 
-    Whole texts are drawn in the order of their hashes, until there are ``most_documents`` or
-    ``most_passages`` (344 bytes each). Only their features are collected.
+    The sample has at most ``most_documents``. They are taken whole, in the order of their hashes,
+    until there are ``most_passages`` (344 bytes each). Only their features are collected.
     """
-    examples = labelled_texts(docs, labels, label).withColumn("draw", F.xxhash64("text"))
+    sampled = labelled_texts(docs, labels, label, most_documents)
+    examples = materialize(sampled.withColumn("draw", F.xxhash64("text")))
     passages = F.floor(F.length("text") / PASSAGE_CHARACTERS) + 1
     draws = (
         examples.groupBy("draw")
@@ -114,7 +116,7 @@ def train_quality(
 
     packed = per_text(lambda text: passage_features(text).tobytes(), "binary").alias("packed")
     sample = examples.where(F.col("draw") <= max(good)).dropDuplicates(["draw"])
-    rows = sorted(sample.select("draw", packed).collect(), key=lambda row: row.draw)
+    rows = sorted(on_all_cores(sample).select("draw", packed).collect())
     bags = [np.frombuffer(row.packed, np.float32).reshape(-1, _FEATURES) for row in rows]
     means = np.array([bag.mean(axis=0) for bag in bags])
     centre, spread = means.mean(axis=0), np.maximum(means.std(axis=0), _LEAST_SPREAD)
