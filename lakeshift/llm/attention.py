@@ -30,7 +30,9 @@ class GatedAttention:
             "attention": (_ATTENDING,),
             "output": (_ENCODED,),
         }
-        drawn = {name: generator.normal(0, 0.5 / size[0] ** 0.5, size) for name, size in shapes.items()}
+        drawn = {
+            name: generator.normal(0, 0.5 / size[0] ** 0.5, size) for name, size in shapes.items()
+        }
         return cls(drawn | {"encoder_bias": np.zeros(_ENCODED), "output_bias": np.zeros(1)})
 
     def _forward(self, instances: np.ndarray, sizes: np.ndarray):
@@ -59,7 +61,8 @@ class GatedAttention:
         d_salience = d_share * ((encoded - pooled.repeat(sizes, axis=0)) @ w["output"])
         d_gated = np.outer(d_salience, w["attention"])
         d_content, d_gate = d_gated * gate * (1 - content**2), d_gated * content * gate * (1 - gate)
-        d_encoded = np.outer(d_share, w["output"]) + d_content @ w["content"].T + d_gate @ w["gate"].T
+        d_encoded = np.outer(d_share, w["output"])
+        d_encoded += d_content @ w["content"].T + d_gate @ w["gate"].T
         d_linear = d_encoded * (1 - encoded**2)
         return {
             "encoder": instances.T @ d_linear,

@@ -87,7 +87,8 @@ class StreamEncoder:
         emitted = []
         for start in range(0, len(text), _CHUNK_BYTES):
             last = start + _CHUNK_BYTES >= len(text)
-            emitted.append(self.feed(self._utf8.decode(text[start : start + _CHUNK_BYTES], last), last))
+            chunk = self._utf8.decode(text[start : start + _CHUNK_BYTES], last)
+            emitted.append(self.feed(chunk, last))
         return b"".join(emitted)
 
     def feed(self, chunk: str, last: bool = False) -> bytes:

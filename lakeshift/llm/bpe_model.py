@@ -53,7 +53,7 @@ def _word_pattern(description: dict) -> str:
     known = [_NFC, _LOWERCASE] + [_SQUEEZE] * (pattern == _DROPPING_SPACES)
     if any(step not in known for step in _steps(description["normalizer"], "normalizers")):
         raise ValueError("the tokenizer normalises in a way that can't be streamed")
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     options += [
         token[name]
         for token in description["added_tokens"]

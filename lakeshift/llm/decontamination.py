@@ -1,4 +1,4 @@
-"""Finding benchmark items inside documents, in DataFrame operations only.
+"""Finding benchmark items (item_id, text) inside documents, in DataFrame operations only.
 
 The *containment* of an item in a document is the share of the item's distinct word shingles that
 the document has too. Case and punctuation don't count. A short item in a long document has almost
@@ -46,7 +46,7 @@ _WORD = f"[{WORD_CHARACTERS}&&[^{UNSPACED_CHARACTERS}]]+|[{UNSPACED_CHARACTERS}]
 def find_items(
     docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """(doc_id, item_id, containment) for each document and item (item_id, text) that it contains."""
+    """(doc_id, item_id, containment) for each document and each item that it contains."""
     found = _matches(docs, items, threshold, width)
     return found.select(id_of(F.col("doc")).alias("doc_id"), "item_id", "containment")
 
@@ -161,7 +161,9 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _containments(texts: DataFrame, candidates: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+def _containments(
+    texts: DataFrame, candidates: DataFrame, sets: DataFrame, width: int
+) -> DataFrame:
     """(doc, item, containment). A document is shingled once, however many items it may hold."""
     asked = lookup(candidates, sets, ["item"], spread_by="doc").select(
         "doc", "item", F.explode("shingles").alias("shingle")

@@ -82,7 +82,8 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, by a model that hasn't seen the held-out quarter."""
-    docs, in_fold = read_table(spark, data_dir, "documents", "doc_id", "text", "lang"), _in_fold(2, 4)
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    in_fold = _in_fold(2, 4)
     model = language.learn_languages(docs.where(~in_fold))
     return language.identify_languages(docs.drop("lang"), model).select(
         "doc_id", _held_out(in_fold), "lang_pred", "score", "languages"

@@ -66,7 +66,9 @@ def drop_copied_text(
     """
     changed = spare_name(docs, "_changed")
     cleaned = annotate(
-        docs, _deletions(docs, rules), lambda fact: {"text": _cleaned(fact), changed: fact.isNotNull()}
+        docs,
+        _deletions(docs, rules),
+        lambda fact: {"text": _cleaned(fact), changed: fact.isNotNull()},
     )
     if length_column:
         length = F.when(F.col(changed), F.length("text")).otherwise(F.col(length_column))
@@ -118,8 +120,8 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
     """
 
     def described(line: Column, number: Column) -> Column:
-        digest = F.unhex(F.md5(line))
-        return F.struct(number.alias("number"), digest.alias("digest"), F.length(line).alias("chars"))
+        digest, chars = F.unhex(F.md5(line)), F.length(line)
+        return F.struct(number.alias("number"), digest.alias("digest"), chars.alias("chars"))
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_OUTER_SPACE)))
     filled = F.filter(F.transform(trimmed, described), lambda line: line.chars > 0)
@@ -161,6 +163,7 @@ def _aligned_blocks(rules: BlockRules, pairs: Iterator[tuple]) -> Iterator[tuple
         ]
         for _, run in groupby(matched, key=lambda match: match[0]):
             block = [line for _, line in run]
-            enough = rules.block_chars if any(line["rare"] for line in block) else rules.passage_chars
+            has_rare_line = any(line["rare"] for line in block)
+            enough = rules.block_chars if has_rare_line else rules.passage_chars
             if sum(line["chars"] for line in block) >= enough or len(block) == n_lines:
                 yield doc, source, block[0]["number"], block[-1]["number"]

@@ -34,7 +34,6 @@ def _batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
 def map_rows(
     rows: DataFrame, generate: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
 ) -> DataFrame:
-    """Give each partition's rows, in order, to ``generate``; it yields rows of the DDL ``returns``."""
-    schema = StructType.fromDDL(returns)
-    arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda given: _batches_of(generate(_rows_of(given)), arrow_schema), schema)
+    """Give each partition's rows, in order, to ``generate``. ``returns`` is its schema in DDL."""
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+    return rows.mapInArrow(lambda given: _batches_of(generate(_rows_of(given)), schema), returns)

@@ -113,7 +113,8 @@ def train_toxicity(
         buckets = np.sort(strongest[evidence[strongest] >= least_evidence])
         telling[buckets], ratios = True, ratios[buckets]
     if not len(buckets):
-        return ToxicityModel(telling, buckets, ratios, np.log((n_toxic + 0.5) / (n_clean + 1)), True)
+        log_odds = np.log((n_toxic + 0.5) / (n_clean + 1))
+        return ToxicityModel(telling, buckets, ratios, log_odds, converged=True)
 
     @F.udf(VectorUDT(), useArrow=False)
     def scaled(text: bytes) -> SparseVector:

@@ -49,7 +49,8 @@ def edited(text: str, seed: object, edits: int) -> str:
     """The text with some words replaced, inserted or deleted."""
     generator, words = random.Random(str(seed)), text.split()
     for edit in range(edits):
-        at, (removed, added) = generator.randrange(len(words)), generator.choice([(1, 1), (0, 1), (1, 0)])
+        at = generator.randrange(len(words))
+        removed, added = generator.choice([(1, 1), (0, 1), (1, 0)])
         words[at : at + removed] = prose((seed, edit), added).split()
     return " ".join(words)
 

@@ -33,7 +33,8 @@ def test_token_digests(compiling_spark, data_root):
 
 def test_leaks_are_the_documents_that_quote_an_item(compiling_spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    quoting = "SELECT doc_id FROM documents d, benchmark b WHERE contains(lower(d.text), lower(b.text))"
+    quoting = """SELECT doc_id FROM documents d, benchmark b
+        WHERE contains(lower(d.text), lower(b.text))"""
     found = jobs.benchmark_decontamination(compiling_spark, data_dir).where("contaminated")
     assert {row[:1] for row in found.collect()} == set(fetched(data_dir, quoting))
 
@@ -48,8 +49,10 @@ def test_leaks_are_the_documents_that_quote_an_item(compiling_spark, data_root):
 )
 def test_held_out_accuracy(compiling_spark, data_root, job, column, truth, fold, least):
     data_dir = f"{data_root}/sf0.01"
-    known, rows = dict(fetched(data_dir, f"SELECT doc_id, {truth}")), job(compiling_spark, data_dir).collect()
+    known = dict(fetched(data_dir, f"SELECT doc_id, {truth}"))
+    rows = job(compiling_spark, data_dir).collect()
     assert len(rows) == 1000 and all(0 <= row.score <= 1 for row in rows)
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % fold[1] == fold[0]) for row in rows)
-    right = [row[column] == known[row.doc_id] for row in rows if row.held_out and row.doc_id in known]
+    held_out = [row for row in rows if zlib.crc32(b"%d" % row.doc_id) % fold[1] == fold[0]]
+    assert held_out == [row for row in rows if row.held_out]
+    right = [row[column] == known[row.doc_id] for row in held_out if row.doc_id in known]
     assert sum(right) / len(right) >= least

@@ -41,7 +41,8 @@ def test_frequent_passages_and_copies_go_but_a_stock_line_stays(shuffling_spark)
     passage = lines(A, B, C, D)
     rows = [(number, lines(E, f"own {number}", passage)) for number in range(300)]
     rows += [(number, "Not found") for number in range(300, 900)]
-    expected = [rows[0], *((number, lines(E, f"own {number}")) for number in range(1, 300)), rows[300]]
+    expected = [(number, lines(E, f"own {number}")) for number in range(1, 300)]
+    expected += [rows[0], rows[300]]
     assert bag(drop_copied_text(table(shuffling_spark, rows))) == Counter(expected)
 
 
@@ -61,7 +62,8 @@ def test_odd_rows(spark):
     found = drop_copied_text(docs, length_column="n_chars")
     kept = found.collect()
     unchanged = [(*row, -1) for row in (*rows[:7], rows[9])]
-    assert Counter(row[:3] for row in kept) == Counter([*unchanged, (None, "no id", 5), (7, "x", 1)])
+    changed = [(None, "no id", 5), (7, "x", 1)]
+    assert Counter(row[:3] for row in kept) == Counter(unchanged + changed)
     assert found.dtypes == docs.dtypes
     assert_clashing_columns_intact(kept)
 

@@ -46,7 +46,8 @@ def borderline_corpus() -> list[str]:
 @pytest.mark.parametrize("block_nodes", [4, 512])
 def test_classes_are_those_of_aligning_all_pairs(shuffling_spark, block_nodes):
     texts = borderline_corpus()
-    found = near_duplicate_classes(table(shuffling_spark, enumerate(texts)), block_nodes=block_nodes)
+    docs = table(shuffling_spark, enumerate(texts))
+    found = near_duplicate_classes(docs, block_nodes=block_nodes)
     expected = classed_plainly(texts)
     assert 50 < len({class_id for _, class_id in expected}) < 160
     assert bag(found, "doc_id", "class_id") == expected
@@ -57,7 +58,8 @@ def test_large_groups_and_long_texts(compiling_spark):
     texts = [edited(base, number, 1) for number in range(1000)] + [base] * 1000
     texts += [long, edited(long, 1, 500), f"{long[:300_000]} {prose('other', 50_000)}"]
     found = near_duplicate_classes(table(compiling_spark, enumerate(texts)))
-    assert bag(found.where("kept"), "class_id", "class_size") == {(0, 2000): 1, (2000, 2): 1, (2002, 1): 1}
+    sizes = bag(found.where("kept"), "class_id", "class_size")
+    assert sizes == Counter([(0, 2000), (2000, 2), (2002, 1)])
 
 
 def test_order_counts_in_sketches_and_in_alignment():
@@ -77,7 +79,8 @@ def test_repeats_count_in_sketches():
 def test_odd_rows(spark):
     text = prose(1, 60)
     rows = [(1, None), (2, ""), (3, " "), (4, "!!!"), (5, "???"), (6, "a b"), (7, "A, b!")]
-    rows += [(8, "b a"), (9, text), (9, text), (9, "same id"), (None, f"{text} more"), (None, "no id")]
+    rows += [(8, "b a"), (9, text), (9, text), (9, "same id")]
+    rows += [(None, f"{text} more"), (None, "no id")]
     docs = with_clashing_columns(table(spark, rows))
     kept = drop_near_duplicates(docs).collect()
     assert Counter(row.doc_id for row in kept) == Counter([1, 4, 5, 6, 8, 9, 9, None])

@@ -23,7 +23,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         (9, f"{prose(9, 50)} {ITEM}"),
     ]
     rows = [(doc_id, text, "aa" if doc_id else None, None, None) for doc_id, text in texts]
-    docs, folder = with_clashing_columns(table(spark, rows, COLUMNS)), with_benchmark(spark, tmp_path)
+    docs = with_clashing_columns(table(spark, rows, COLUMNS))
+    folder = with_benchmark(spark, tmp_path)
     columns, remaining = docs.dtypes, Counter(doc_id for doc_id, _ in texts)
     for (_, stage), gone in zip(corpus_pipeline.STAGES, [[3, 4, 5], [6], [2, 8], [9], []]):
         assert docs.dtypes == columns

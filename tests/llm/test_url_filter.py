@@ -49,7 +49,8 @@ def test_odd_urls_and_rules(spark):
     rules += [("", "", "block"), ("example.net", "", None)]
     pages = table(spark, [(url, "mine") for url in expected] * 2, "url string, Rule string")
     rows = judge_urls(with_clashing_columns(pages), table(spark, rules, RULES)).collect()
-    assert Counter((r.url, (r.host, r.path, r.rule)) for r in rows) == Counter([*expected.items()] * 2)
+    found = Counter((row.url, (row.host, row.path, row.rule)) for row in rows)
+    assert found == dict.fromkeys(expected.items(), 2)
     assert_clashing_columns_intact(rows)
 
 
