@@ -154,7 +154,8 @@ def two_hop_moves(catalog: Catalog, settings: Settings) -> DataFrame:
     present = catalog.named_tables.where(F.col("env") == RIGHT)
     tables = _selected(catalog, settings).join(present, TABLE_NAME, "left_anti")
     staged = fill("{root}/{db_name}.db/{tbl_name}", root=staging_root(settings))
-    hops = F.array(_hop(LEFT, F.col("location"), staged), _hop(RIGHT, staged, F.col("new_location")))
+    source, final = F.col("location"), F.col("new_location")
+    hops = F.array(_hop(LEFT, source, staged), _hop(RIGHT, staged, final))
     moves = translate_relative(tables, catalog, settings).select(*TABLE_NAME, F.inline(hops))
     return moves.withColumn("target_dir", paths.parent(F.col("final_dir")))
 
@@ -198,7 +199,8 @@ def as_hops(moves: DataFrame, settings: Settings) -> DataFrame:
     source, final, staged = F.col("source_dir"), F.col("final_dir"), staging_dir(settings)
     hops = [_hop(LEFT, source, staged), _hop(RIGHT, staged, final)]
     if not settings.staging_storage:
-        hops = [_hop(LEFT if settings.copy_direction == CopyDirection.PUSH else RIGHT, source, final)]
+        copier = LEFT if settings.copy_direction == CopyDirection.PUSH else RIGHT
+        hops = [_hop(copier, source, final)]
     return moves.select(*TABLE_NAME, "part_name", F.inline(F.array(*hops)))
 
 

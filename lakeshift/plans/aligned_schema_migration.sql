@@ -1,11 +1,14 @@
 WITH derived AS (
     SELECT base AS source_prefix, min(external_home) AS target_prefix, 'AUTO' AS origin
     FROM base_folders JOIN homes USING (db_name)
-    WHERE plan_problem IS NULL AND base <> '' AND base NOT IN (SELECT source_prefix FROM location_map)
-        AND NOT (base || '/') ^@ (if(own_type = 'EXTERNAL_TABLE', external_home, managed_home) || '/')
+    WHERE plan_problem IS NULL AND base <> ''
+        AND base NOT IN (SELECT source_prefix FROM location_map)
+        AND NOT (base || '/')
+            ^@ (if(own_type = 'EXTERNAL_TABLE', external_home, managed_home) || '/')
     GROUP BY base
 ), merged AS (
-    SELECT source_prefix, max(target_prefix) FILTER (table_type = 'EXTERNAL_TABLE') AS target_prefix,
+    SELECT source_prefix,
+        max(target_prefix) FILTER (table_type = 'EXTERNAL_TABLE') AS target_prefix,
         'USER' AS origin
     FROM location_map GROUP BY source_prefix
     UNION ALL FROM derived

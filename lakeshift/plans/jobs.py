@@ -164,7 +164,8 @@ def staged_schema_migration(
     ready = plan.tables.where(is_ready())
     moves = copy_plans.folder_moves(ready, plan.partitions)
     strays, tables = moves.dropna(subset="part_name"), moves.where(F.isnull("part_name"))
-    counts = ready.select(*TABLE_NAME, "partition_count").union(strays.select(*TABLE_NAME, F.lit(-1)))
+    on_their_own = strays.select(*TABLE_NAME, F.lit(-1))
+    counts = ready.select(*TABLE_NAME, "partition_count").union(on_their_own)
     carried = counts.groupBy(*TABLE_NAME).agg(F.sum("partition_count").alias("partitions_served"))
     served = tables.join(carried, TABLE_NAME).union(strays.select("*", F.lit(1)))
     staged = copy_plans.staging_dir(settings).alias("staging_dir")
@@ -194,7 +195,8 @@ def aligned_schema_migration(
         "tbl_id", *TABLE_NAME, "location", "home", _status().alias("status")
     )
     folders = translate_aligned(catalog.folders_of(as_external(tables)), catalog, settings)
-    origins = location_map.select(F.col("source_prefix").alias("matched_prefix"), "origin").distinct()
+    prefix = F.col("source_prefix").alias("matched_prefix")
+    origins = location_map.select(prefix, "origin").distinct()
     spread = F.struct("tbl_id", "part_id")
     rule = F.when(F.col("rule") == "MAPPED", F.col("origin")).otherwise(F.col("rule"))
     placed = materialize(
@@ -283,7 +285,7 @@ def shared_partition_registration(
 ) -> DataFrame:
     """Give tables over the source's own folders every partition, wherever it lies.
 
-    Returns the partitions of the tables that the target lacks. Also writes ``partition_placements``.
+    Returns the partitions of the target's new tables. Also writes ``partition_placements``.
     """
     plan = _dry_run(spark, data_dir, settings, output_dir)
     tables = plan.tables.where(F.col("action") == Action.CREATE)
@@ -452,7 +454,7 @@ def sql_sync_plan(
         plan,
         action=action,
         statement=first_fit((drops, statements.drop_table(name)), (creates | reloads, load)),
-        target_location=first_fit((creates, F.col("target_location")), (drops | reloads, twin_location)),
+        target_location=F.when(drops | reloads, twin_location).otherwise(F.col("target_location")),
         hazard=first_fit(
             (drops & twin_owns_data, "DELETES_DATA"),
             (reloads & (twin_location == F.col("location")), "OVERWRITES_SOURCE"),

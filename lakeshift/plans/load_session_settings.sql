@@ -18,7 +18,8 @@ SELECT db_name, tbl_name, load_style, source_version,
         if(source_version = 'CURRENT', 'SET hive.optimize.sort.dynamic.partition.threshold='
             || CASE load_style WHEN 'SORTED' THEN 0 WHEN 'DISTRIBUTED' THEN -1 END, NULL)
     ) AS settings_text,
-    format('FROM mig_shadow_{0} INSERT OVERWRITE TABLE {0} PARTITION ({1}) SELECT *', tbl_name, quoted)
+    format('FROM mig_shadow_{0} INSERT OVERWRITE TABLE {0} PARTITION ({1}) SELECT *',
+        tbl_name, quoted)
         || if(load_style = 'DISTRIBUTED', ' DISTRIBUTE BY ' || quoted, '') AS load_statement
 FROM tuned, (VALUES ('PLAIN'), ('SORTED'), ('DISTRIBUTED')) styles (load_style),
     (VALUES ('LEGACY'), ('EARLY_3'), ('CURRENT')) versions (source_version)

@@ -72,7 +72,8 @@ def session_statements(settings: Settings) -> list[Column]:
     if version != WarehouseVersion.LEGACY and (is_known or style == LoadStyle.SORTED):
         session[_SORTING] = F.when(has_partition_columns(), style == LoadStyle.SORTED)
     if version == WarehouseVersion.CURRENT and style in _SORTING_THRESHOLDS:
-        session[f"{_SORTING}.threshold"] = F.when(has_partition_columns(), _SORTING_THRESHOLDS[style])
+        threshold = _SORTING_THRESHOLDS[style]
+        session[f"{_SORTING}.threshold"] = F.when(has_partition_columns(), threshold)
     return [fill("SET {key}={to}", key=key, to=to.cast("string")) for key, to in session.items()]
 
 

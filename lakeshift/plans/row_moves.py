@@ -43,8 +43,10 @@ def plan_row_moves(catalog: Catalog, settings: Settings) -> P.Plan:
         tables = P.pair_for_sync(tables, catalog, settings)
     else:
         tables = catalog.with_twins(tables)
-    placed = registration.placed_partitions(selected, catalog) if settings.register_partitions else None
-    tables = registration.with_placement_findings(tables, placed).withColumn("route", _route(settings))
+    registers = settings.register_partitions
+    placed = registration.placed_partitions(selected, catalog) if registers else None
+    tables = registration.with_placement_findings(tables, placed)
+    tables = tables.withColumn("route", _route(settings))
 
     left_alone = F.when(F.col("tbl_id").isNull() & (not settings.sync), "ONLY_ON_TARGET")
     tables = P.decide(tables, settings, _action(settings), _refusal(settings), left_alone)

@@ -11,6 +11,7 @@ from lakeshift.history.records import worklist
 from lakeshift.inventory.selection import check_selection
 from lakeshift.locations.map_building import merge_mappings, propose_mappings
 from lakeshift.movement import file_copy
+from lakeshift.operators.joins import lookup
 from lakeshift.plans.databases import database_statements
 from lakeshift.plans.dump import plan_dump
 from lakeshift.plans.execution import Connect, execute_statements
@@ -210,7 +211,8 @@ def _with_phase(tables: DataFrame, of_ready: Phase) -> DataFrame:
 def _failed_tables(tables: DataFrame, failures: DataFrame) -> DataFrame:
     """The tables of which a statement, or one of their database, has failed, with the error."""
     of_database = F.col("tbl_name").isNull()
-    in_database = tables.select(TABLE_NAME).join(failures.where(of_database).drop("tbl_name"), "db_name")
+    databases = failures.where(of_database).drop("tbl_name")
+    in_database = lookup(tables.select(TABLE_NAME), databases, ["db_name"], spread_by="tbl_name")
     return in_database.unionByName(failures.where(~of_database))
 
 

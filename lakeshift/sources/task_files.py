@@ -116,7 +116,8 @@ class Stores:
         """
         target_size = self.size(target)
         if target_size is None:
-            return "EQUAL" if self.is_folder(target) and self.is_folder(source) else "MISSING", known
+            both_folders = self.is_folder(target) and self.is_folder(source)
+            return "EQUAL" if both_folders else "MISSING", known
         if target_size != self.size(source):
             return "DIFFERENT", known
         checksum = known or self.checksum(source)

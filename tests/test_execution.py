@@ -89,9 +89,9 @@ def test_files_arrive_before_the_first_statement(spark, tmp_path, preset):
 
 @pytest.mark.parametrize("preset", [jobs.ARCHIVE, jobs.RELOCATE], ids=["archive", "relocate"])
 def test_a_storage_migration_switches_the_catalog(shuffling_spark, tmp_path, preset):
-    catalog, settings = one_good_and_one_lost(shuffling_spark, tmp_path), executing(preset, tmp_path)
+    catalog = one_good_and_one_lost(shuffling_spark, tmp_path)
     before = data_files(tmp_path / "old")
-    after = run_migration(catalog, settings).catalog
+    after = run_migration(catalog, executing(preset, tmp_path)).catalog
 
     moved = read_table_in_place(after, LEFT, "db", "good", path_as="path").collect()
     assert sorted(row[:3] for row in moved) == ROWS and all(HOME in row.path for row in moved)
@@ -142,7 +142,8 @@ def test_spark_moves_each_route_with_all_its_partitions(spark, tmp_path):
     warehouse.mapping(f"{tmp_path}/old", "/data")
     options = {"limits": PartitionLimits(export=4), "export_prefix": f"{tmp_path}/working/"}
     before = data_files(tmp_path / "old")
-    result = run_migration(warehouse.catalog(spark, tmp_path), executing(jobs.HYBRID, tmp_path, **options))
+    settings = executing(jobs.HYBRID, tmp_path, **options)
+    result = run_migration(warehouse.catalog(spark, tmp_path), settings)
 
     assert tuples(result.tables, "tbl_name", "route", "phase") == [
         ("acid", "ACID", "PROCESSED"),
