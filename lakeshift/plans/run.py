@@ -179,9 +179,7 @@ def _execute(
     """Apply the plan. Records and receipts belong to the run, reports to this attempt."""
     _record(table_report(_with_phase(plan.tables, Phase.APPLYING_SQL)), settings, run)
     if settings.copies_storage:
-        record = file_copy.copy_files(file_copy.planned_files(plan.moves))
-        failed = file_copy.failed_moves(plan.moves, attempt.table("copied_files", record))
-        plan = plan.ending(failed, Phase.ERROR, "COPY_FAILED")
+        plan = _with_files_copied(plan, attempt)
 
     changed = None
     if connect:
@@ -199,6 +197,17 @@ def _execute(
     return replace(_conclude(report, settings, run, attempt), catalog=changed)
 
 
+def _with_files_copied(plan: Plan, output: Output) -> Plan:
+    """Carry out the moves. Only tables whose new folders hold exactly their files stay ready."""
+    files = file_copy.planned_files(plan.moves)
+    occupied = file_copy.occupied_moves(plan.moves, files)
+    if not occupied.isEmpty():
+        plan = plan.ending(occupied, Phase.ERROR, "TARGET_OCCUPIED")
+        files = file_copy.planned_files(plan.moves)
+    record = output.table("copied_files", file_copy.copy_files(files))
+    return plan.ending(file_copy.failed_moves(plan.moves, record), Phase.ERROR, "COPY_FAILED")
+
+
 def _with_phase(tables: DataFrame, of_ready: Phase) -> DataFrame:
     phase = (
         F.when(is_ready(), of_ready)

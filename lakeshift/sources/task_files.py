@@ -17,6 +17,9 @@ from pyspark import cloudpickle
 
 _BLOCK_BYTES = 8 * 1024 * 1024
 
+#: How the name of a copy ends until it has been checked.
+DRAFT = ".copying"
+
 # Hadoop's scheme for each store that tasks can reach: Arrow's name for it.
 SCHEMES = {
     "file": "file",
@@ -133,7 +136,7 @@ class Stores:
         if self.size(source) is None:
             raise FileNotFoundError(f"{source} doesn't exist")
         folder = target.rpartition("/")[0]
-        draft = f"{folder}/.{uuid.uuid4().hex}.copying"
+        draft = f"{folder}/.{uuid.uuid4().hex}{DRAFT}"
         store, draft_path = self.locate(draft)
         self.create_folder(folder)
         digest = hashlib.sha256()

@@ -103,6 +103,18 @@ def test_a_storage_migration_switches_the_catalog(shuffling_spark, tmp_path, pre
     assert data_files(tmp_path / "old") == before
 
 
+def test_no_table_moves_into_a_folder_with_other_files(spark, tmp_path):
+    warehouse = Warehouse()
+    for name, target in {"a": "/both", "b": "/both", "c": "/taken"}.items():
+        warehouse.table(name, location=store_rows(tmp_path / "old" / name, 1))
+        warehouse.mapping(f"{tmp_path}/old/{name}", target)
+    store_rows(tmp_path / "new/taken/theirs", 2)
+    before = data_files(tmp_path / "new")
+    result = run_migration(warehouse.catalog(spark, tmp_path), executing(jobs.RELOCATE, tmp_path))
+    assert tuples(result.tables, "reason") == [("TARGET_OCCUPIED",)] * 3
+    assert data_files(tmp_path / "new") == before
+
+
 def test_a_dry_run_moves_nothing_and_cannot_be_resumed(spark, tmp_path):
     catalog = one_good_and_one_lost(spark, tmp_path)
     settings = replace(executing(jobs.ARCHIVE, tmp_path), execute=False)
