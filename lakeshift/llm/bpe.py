@@ -13,14 +13,14 @@ tokens decode to the empty text. Special tokens in a text are recognised, and no
 import codecs
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.llm.bpe_model import SPLIT_LOOKAHEAD, BpeModel
-from lakeshift.llm.documents import per_value, whole_text
+from lakeshift.llm.documents import per_value, whole_text, with_fields
 
 _CHUNK_BYTES = 2048
 _CHUNK_TOKENS = 8192
@@ -32,8 +32,7 @@ _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 340_000, 32
 def encode_texts(docs: DataFrame, model: BpeModel) -> DataFrame:
     """Add token_ids, as little-endian unsigned 32-bit integers in one binary, and n_tokens."""
     ids = per_value(whole_text().cast("binary"), lambda: StreamEncoder(model).encode, "binary")
-    count = F.shiftright(F.length("token_ids"), 2).cast("bigint")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", count)
+    return _counted(docs.withColumn("token_ids", ids))
 
 
 def decode_tokens(rows: DataFrame, model: BpeModel, readable: bool = False) -> DataFrame:
@@ -45,6 +44,22 @@ def decode_tokens(rows: DataFrame, model: BpeModel, readable: bool = False) -> D
     return rows.withColumn("decoded", text)
 
 
+def encode_and_decode(docs: DataFrame, model: BpeModel) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, in one Python worker per task."""
+    spellings, separator = model.spellings(readable=False)
+
+    def start() -> Callable[[bytes], tuple[bytes, str]]:
+        encoder, decoder = StreamEncoder(model), StreamDecoder(spellings, separator)
+        return lambda text: (tokens := encoder.encode(text), decoder.decode(tokens))
+
+    both = per_value(whole_text().cast("binary"), start, "token_ids binary, decoded string")
+    return _counted(with_fields(docs, both))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("n_tokens", F.shiftright(F.length("token_ids"), 2).cast("bigint"))
+
+
 def _packed(tokens: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(tokens)}I", *tokens)
 
