@@ -37,9 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, token_ids, decoded_sha256), the last a digest of the decoded tokens."""
-    model = load_tokenizer()
-    encoded = bpe.encode_texts(on_all_cores(docs.select("doc_id", "text")), model)
-    return bpe.decode_tokens(encoded, model).select(
+    texts = on_all_cores(docs.select("doc_id", "text"))
+    return bpe.encode_and_decode(texts, load_tokenizer()).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
