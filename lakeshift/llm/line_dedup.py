@@ -4,7 +4,8 @@
 2. A document that shares a rare line is paired with the first document that has it. So is one with
    a passage's worth of frequent lines, or nothing else: what is copied very often isn't spared.
    Each line names one partner, so pairs grow with the lines and not with their square.
-3. Each pair is aligned by patience diff.
+3. The lines that a pair has in common, looked up from its shorter side, are aligned by patience
+   diff. So a long document with many partners is never repeated for each.
 4. A run of lines that is unbroken in both is deleted from the later document if it is a passage,
    the whole document, or a shorter block with a rare line. A stock phrase alone, such as a licence
    notice, is no sign of copying and stays.
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,12 +92,9 @@ def _deletions(docs: DataFrame, rules: BlockRules) -> DataFrame:
 
 def _common_blocks(docs: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """(doc, source, first_line, last_line) for each block to delete. Blocks may overlap."""
-    outlines = materialize(_outlines(_shared_lines(docs), rules))
-    pairs = outlines.select("doc", "n_lines", "outline", F.explode("sources").alias("source"))
-    earlier = outlines.select(F.col("doc").alias("source"), F.col("outline").alias("original"))
-    paired = lookup(pairs, earlier, ["source"], spread_by="doc")
+    shared = materialize(_shared_lines(docs, rules))
     return map_rows(
-        paired.select("doc", "source", "n_lines", "outline", "original"),
+        _common_lines(materialize(_pairs(shared, rules)), shared),
         partial(_aligned_blocks, rules),
         f"doc {KEY_TYPE}, source {KEY_TYPE}, first_line int, last_line int",
     )
@@ -112,11 +111,11 @@ def _cleaned(deletion: Column) -> Column:
     return F.when(deletion.isNull(), F.col("text")).otherwise(rest)
 
 
-def _shared_lines(docs: DataFrame) -> DataFrame:
-    """(doc, n_lines, digest, chars, at, first, holders) for the lines of several documents.
+def _shared_lines(docs: DataFrame, rules: BlockRules) -> DataFrame:
+    """(doc, n_lines, digest, chars, at, first, rare) for the lines of several documents.
 
     ``at`` lists the line's occurrences in the document: each has its number, and its place among
-    the ``n_lines`` lines that aren't blank.
+    the ``n_lines`` lines that aren't blank. ``first`` is the first holder's (doc, n_lines).
     """
 
     def described(line: Column, number: Column) -> Column:
@@ -132,38 +131,69 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
         .groupBy("doc", "n_lines", "line.digest", "line.chars")
         .agg(F.collect_set(F.struct("place", "line.number")).alias("at"))
     )
-    counted = with_group_totals(lines, ["digest"], first=F.min("doc"), holders=F.count("*"))
-    return counted.where(F.col("holders") > 1)
+    first = F.min(F.struct("doc", "n_lines"))
+    counted = with_group_totals(lines, ["digest"], first=first, holders=F.count("*"))
+    rare = F.col("holders") <= rules.rare_documents
+    return counted.where(F.col("holders") > 1).withColumn("rare", rare).drop("holders")
 
 
-def _outlines(shared: DataFrame, rules: BlockRules) -> DataFrame:
-    """(doc, n_lines, outline, sources): its shared lines in order, and its earlier partners."""
-    rare, copied = F.col("holders") <= rules.rare_documents, F.col("first") < F.col("doc")
-    line = F.struct("place", "number", "digest", "chars", rare.alias("rare"))
-    substantial = (F.sum(F.when(copied, F.col("chars"))) >= rules.passage_chars) | (
-        F.count_if(copied) == F.col("n_lines")
-    )
-    sources = F.when(substantial, F.collect_set(F.when(copied, F.col("first")))).otherwise(
-        F.collect_set(F.when(copied & rare, F.col("first")))
+def _pairs(shared: DataFrame, rules: BlockRules) -> DataFrame:
+    """(shorter, longer): each document with each of its earlier partners, by number of lines."""
+    substantial = (F.sum(F.size("at") * F.col("chars").cast("bigint")) >= rules.passage_chars) | (
+        F.sum(F.size("at")) == F.col("n_lines")
     )
+    by_rare_lines = F.collect_set(F.when(F.col("rare"), F.col("first")))
+    partners = F.when(substantial, F.collect_set("first")).otherwise(by_rare_lines)
+    sides = F.struct("n_lines", "doc"), F.struct("partner.n_lines", "partner.doc")
     return (
-        shared.select("doc", "n_lines", "digest", "chars", "first", "holders", F.inline("at"))
+        shared.where(F.col("first.doc") < F.col("doc"))
         .groupBy("doc", "n_lines")
-        .agg(F.sort_array(F.collect_list(line)).alias("outline"), sources.alias("sources"))
+        .agg(partners.alias("partners"))
+        .withColumn("partner", F.explode("partners"))
+        .select(F.least(*sides)["doc"].alias("shorter"), F.greatest(*sides)["doc"].alias("longer"))
+    )
+
+
+def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """(doc, source, n_lines, lines) for each pair. A line has its occurrences in both."""
+
+    def lines_of(side: str, *facts: str) -> DataFrame:
+        occurrences = F.struct("doc", "n_lines", "at").alias(f"in_{side}")
+        return shared.select(F.col("doc").alias(side), "digest", occurrences, *facts)
+
+    offered = lookup(pairs, lines_of("shorter", "chars", "rare"), ["shorter"], spread_by="longer")
+    common = lookup(
+        materialize(offered), lines_of("longer"), ["longer", "digest"], spread_by="shorter"
     )
+    earlier, later = F.least("in_shorter", "in_longer"), F.greatest("in_shorter", "in_longer")
+    line = F.struct("chars", "rare", later["at"].alias("copy"), earlier["at"].alias("original"))
+    by_pair = common.groupBy(later["doc"], earlier["doc"], later["n_lines"])
+    return by_pair.agg(F.collect_list(line)).toDF("doc", "source", "n_lines", "lines")
+
+
+class _Occurrence(NamedTuple):
+    place: int
+    number: int
+    line: int
+
+
+def _in_order(lines: list[dict], side: str) -> list[_Occurrence]:
+    found = ((line, at) for line, described in enumerate(lines) for at in described[side])
+    return sorted(_Occurrence(at["place"], at["number"], line) for line, at in found)
 
 
 def _aligned_blocks(rules: BlockRules, pairs: Iterator[tuple]) -> Iterator[tuple]:
-    for doc, source, n_lines, outline, original in pairs:
-        digests = ([line["digest"] for line in lines] for lines in (outline, original))
+    for doc, source, n_lines, lines in pairs:
+        copy, original = _in_order(lines, "copy"), _in_order(lines, "original")
+        matches = patience_matches([at.line for at in copy], [at.line for at in original])
         # Along an unbroken run, both places rise in step with the count of matches.
         matched = [
-            ((outline[i]["place"] - count, original[j]["place"] - count), outline[i])
-            for count, (i, j) in enumerate(patience_matches(*digests))
+            ((copy[i].place - count, original[j].place - count), copy[i])
+            for count, (i, j) in enumerate(matches)
         ]
         for _, run in groupby(matched, key=lambda match: match[0]):
-            block = [line for _, line in run]
-            has_rare_line = any(line["rare"] for line in block)
+            block = [at for _, at in run]
+            has_rare_line = any(lines[at.line]["rare"] for at in block)
             enough = rules.block_chars if has_rare_line else rules.passage_chars
-            if sum(line["chars"] for line in block) >= enough or len(block) == n_lines:
-                yield doc, source, block[0]["number"], block[-1]["number"]
+            if sum(lines[at.line]["chars"] for at in block) >= enough or len(block) == n_lines:
+                yield doc, source, block[0].number, block[-1].number

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from lakeshift.llm.line_dedup import BlockRules, delete_common_blocks, drop_copied_text
 from tests.llm.building import (
     assert_clashing_columns_intact,
@@ -54,6 +56,14 @@ def test_very_long_texts(compiling_spark):
     assert bag(found) == Counter([rows[0], (2, "own"), rows[2], (4, "own too\nend")])
 
 
+@pytest.mark.parametrize("compiled_id", [-1, 10_000])
+def test_a_compilation_of_many_documents(compiling_spark, compiled_id):
+    parts = [(number, prose(number, 15)) for number in range(10_000)]
+    compilation = (compiled_id, lines(*(text for _, text in parts)))
+    found = drop_copied_text(table(compiling_spark, [*parts, compilation]))
+    assert bag(found) == Counter([compilation] if compiled_id < 0 else parts)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, None), (3, ""), (4, "\n \n"), (5, "\n \n"), (6, A), (6, A)]
     rows += [(None, lines(A, "no id")), (7, lines(A, "x")), (7, "same id"), (8, A)]
