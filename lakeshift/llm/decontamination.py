@@ -7,6 +7,7 @@ therefore partitioned by size:
 
 1. Items are partitioned by their number of shingles, in powers of two. Each partition has its own
    length of bottom-k sketch: a little more than the shingles that its largest item may lack.
+   Shingles that several items share, such as a common prompt, rank last.
 2. A document's sketch is its minimum hashes, up to the greatest that any partition small enough to
    fit into it has sketched. So it grows with the document.
 3. Sketches meet in an equi-join. A pair is a candidate unless more of the item's sketch is missing
@@ -18,7 +19,7 @@ consist of it; a stray word in a benchmark can't empty the corpus. Null texts an
 words match nothing, and neither does anything in an empty benchmark. Repeated items count once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshift.errors import InvalidSettings
@@ -30,6 +31,7 @@ from lakeshift.llm.documents import (
     select_documents,
     whole_text,
 )
+from lakeshift.llm.grouping import with_group_totals
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.sizing import on_all_cores
 from lakeshift.workspace import materialize
@@ -125,17 +127,22 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
 
 def _item_sketches(sets: DataFrame, threshold: float) -> DataFrame:
     """(item, partition, least_shared, least_hits, hash), a row for each value of each sketch."""
-    size = F.size("shingles")
+    shingles = sets.select("item", F.size("shingles").alias("size"), F.explode("shingles"))
+    hashed = shingles.select("item", "size", F.xxhash64(F.split("col", " ")).alias("hash"))
+    counted = with_group_totals(materialize(hashed), ["hash"], holders=F.count("*"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("holders", "hash"))
+    size = F.col("size")
     partition = F.ceil(F.log2(size))
     length = F.least(size, _may_lack(F.pow(2, partition), threshold) + _LEAST_HITS)
-    hashes = F.sort_array(F.transform("shingles", lambda text: F.xxhash64(F.split(text, " "))))
     return materialize(
-        sets.select(
+        counted.withColumn("rank", rank)
+        .where(F.col("rank") <= length)
+        .select(
             "item",
             partition.alias("partition"),
             (size - _may_lack(size, threshold)).alias("least_shared"),
             (length - _may_lack(size, threshold)).alias("least_hits"),
-            F.explode(F.slice(hashes, 1, length)).alias("hash"),
+            "hash",
         )
     )
 
