@@ -7,7 +7,7 @@ from lakeshift.inventory.selection import select_tables
 from lakeshift.plans import plan as P
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
-from lakeshift.sources.scripts import Step, statements_for
+from lakeshift.sources.scripts import ADD_PARTITION, Step, statements_for
 from lakeshift.vocabulary import LEFT, NATIVE_KINDS, PLAIN_KINDS, Action, Kind
 from lakeshift.workspace import materialize
 
@@ -28,6 +28,6 @@ def plan_dump(catalog: Catalog, settings: Settings) -> P.Plan:
     partitions = materialize(partitions)
     add = statements.add_partition(name, F.col("part_name"), F.col("new_location"))
     script = statements_for(ready, [P.create_step(LEFT)]).union(
-        statements_for(partitions, [Step("ADD_PARTITION", LEFT, add)])
+        statements_for(partitions, [Step(ADD_PARTITION, LEFT, add)])
     )
     return P.Plan(tables, script, partitions)

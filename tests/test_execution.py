@@ -185,3 +185,7 @@ def test_a_restart_does_not_move_a_finished_table_again(spark, tmp_path, monkeyp
     result = resume_migration(catalog, settings, output)
     assert tuples(read_table_in_place(result.catalog, RIGHT, "db", "t")) == [(1, "a")]
     assert result.passed and data_files(tmp_path / "new") == moved
+
+    again = resume_migration(result.catalog, settings, output)
+    assert tuples(again.tables, "phase") == [("RETRY_SKIPPED_PAST_SUCCESS",)]
+    assert tuples(again.catalog.databases(), "env") == tuples(again.catalog.tables(), "env")
