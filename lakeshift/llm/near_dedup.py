@@ -4,8 +4,9 @@ Documents with the same words are one *node*, and nodes that agree on a value of
 share a *bucket*. A class is a connected component of the near copies that share a bucket. No bucket
 is capped, yet its pairs are never listed:
 
-1. Each node is aligned with the first node of its buckets. That settles a tight group of any size.
-2. In the buckets that still hold several classes, a node is set aside if too few of its shingles
+1. Each node is aligned with the most central node of its buckets, their *pivot*. That settles any
+   number of copies of one text, even if they are too far apart to be near each other.
+2. In large buckets that still hold several classes, a node is set aside if too few of its shingles
    occur in any other class. That settles documents which merely share a passage.
 3. What is left is cut into tiles of a fixed size. One matrix product bounds the overlap of all a
    tile's pairs, and those that pass and aren't connected yet are aligned.
@@ -17,24 +18,25 @@ texts shorter than a shingle only if their words are equal. An empty table gives
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.llm.characters import distinct, occurrence_numbers, scramble
 from lakeshift.llm.documents import document_key, id_of, keep_marked, per_text, select_documents
 from lakeshift.llm.grouping import with_first_of_group, with_group_totals
-from lakeshift.llm.order_minhash import SKETCH_TYPE, OrderMinHash
+from lakeshift.llm.order_minhash import SKETCH_TYPE, OrderMinHash, labelled
 from lakeshift.llm.tasks import map_rows
+from lakeshift.llm.tiles import tile_links, with_centralities
 from lakeshift.operators.graph import connected_components
+from lakeshift.operators.joins import lookup
 from lakeshift.operators.sizing import on_all_cores
 from lakeshift.workspace import materialize
 
 # A tile holds two blocks, each of about this many nodes or shingles, whichever is reached first.
 BLOCK_NODES, _BLOCK_SHINGLES = 512, 500_000
-_SHINGLES_PER_PRODUCT = 2048
+
+_LINK = "a binary, b binary"
 
 
 def near_duplicate_classes(
@@ -64,47 +66,75 @@ def _classified(docs: DataFrame, method: OrderMinHash, block_nodes: int) -> Data
             F.monotonically_increasing_id().alias("row"), "doc", "described.*"
         )
     )
-    members = _bucket_members(rows)
-    words = _words_of(texts, rows.join(members, "node", "left_semi"), method)
+    nodes = materialize(rows.groupBy("node", "length", "sketch").agg(F.min("doc").alias("doc")))
+    members = _bucket_members(nodes, block_nodes)
+    words = _words_of(texts, nodes, members, method)
+    others = _with_pivots(members, words).where(F.col("node") != F.col("pivot"))
 
-    roots = connected_components(_links_to_pivots(members, words, method))
-    undecided = _in_mixed_buckets(_rooted(members.where(F.col("node") != F.col("pivot")), roots))
+    roots = connected_components(_links_to_pivots(others, words, method))
+    undecided = _in_mixed_buckets(_rooted(others, roots, "bucket"))
     if not undecided.isEmpty():
-        undecided = _in_mixed_buckets(_with_enough_shared(undecided, words, method, block_nodes))
+        undecided = _with_enough_shared(undecided, words, method, block_nodes)
         links = _links_in_tiles(undecided, words, method, block_nodes)
         roots = connected_components(roots.toDF("a", "b").union(links))
 
-    classed = materialize(_rooted(rows, roots).select("row", "doc", "root"))
+    classed = materialize(_rooted(rows, roots, "row").select("row", "doc", "root"))
     return with_first_of_group(classed, ["root"])
 
 
-def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _rooted(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
+    joined = lookup(rows, roots, ["node"], spread_by=spread_by, how="left")
+    return joined.withColumn("root", F.coalesce("root", "node"))
 
 
-def _bucket_members(rows: DataFrame) -> DataFrame:
-    """(bucket, table, node, length, pivot) for the buckets with several nodes."""
-    nodes = rows.select("node", "length", "sketch").distinct()
-    entries = materialize(
-        nodes.select("node", "length", F.posexplode("sketch").alias("table", "bucket"))
-    )
-    counted = with_group_totals(entries, ["bucket"], pivot=F.min("node"), size=F.count("*"))
-    return materialize(counted.where(F.col("size") > 1).drop("size"))
+def _blocks(nodes: str, shingles: str, block_nodes: int) -> Column:
+    """How many blocks it takes to hold so many nodes with so many shingles."""
+    filled = F.greatest(F.col(nodes) / block_nodes, F.col(shingles) / _BLOCK_SHINGLES)
+    return F.least(F.ceil(filled), F.col(nodes))
+
 
+def _bucket_members(nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """(bucket, table, node, length, nodes, blocks) for the buckets with several nodes."""
+    entries = nodes.select("node", "length", F.posexplode("sketch").alias("table", "bucket"))
+    counted = with_group_totals(entries, ["bucket"], nodes=F.count("*"), shingles=F.sum("length"))
+    sized = counted.withColumn("blocks", _blocks("nodes", "shingles", block_nodes))
+    return materialize(sized.where(F.col("nodes") > 1).drop("shingles"))
 
-def _words_of(texts: DataFrame, rows: DataFrame, method: OrderMinHash) -> DataFrame:
-    """(node, sketch, words), read from one document of each node. They are never broadcast."""
-    nodes = materialize(rows.groupBy("node", "sketch").agg(F.min("doc").alias("doc")))
-    read = select_documents(texts, nodes).select(
+
+def _words_of(
+    texts: DataFrame, nodes: DataFrame, members: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """(node, sketch, words, centrality) of the members, each read from one of its documents.
+
+    The centrality is a node's mean overlap with one block of its largest bucket.
+    """
+    block = F.array("bucket", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    homes = members.groupBy("node").agg(F.max(F.struct("nodes", block))["block"].alias("block"))
+    wanted = materialize(nodes.join(homes, "node"))
+    read = select_documents(texts, wanted).select(
         document_key().alias("doc"), per_text(method.words, "binary").alias("words")
     )
-    return materialize(read.distinct().join(nodes.hint("merge"), "doc").drop("doc")).hint("merge")
+    blocks = (
+        read.distinct()
+        .join(wanted.hint("merge"), "doc")
+        .select("block", "node", "sketch", "words")
+        .repartition("block")
+        .sortWithinPartitions("block")
+    )
+    returns = "node binary, sketch array<bigint>, words binary, centrality double"
+    return materialize(map_rows(blocks, partial(with_centralities, method), returns))
 
 
-def _links_to_pivots(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+def _with_pivots(members: DataFrame, words: DataFrame) -> DataFrame:
+    rated = materialize(members.join(words.select("node", "centrality"), "node"))
+    led = with_group_totals(rated, ["bucket"], best=F.max(F.struct("centrality", "node")))
+    return materialize(led.select(*members.columns, F.col("best.node").alias("pivot")))
+
+
+def _links_to_pivots(others: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     pivots = words.select(F.col("node").alias("pivot"), F.col("words").alias("pivot_words"))
-    pairs = members.select("node", "pivot").where(F.col("node") != F.col("pivot")).distinct()
-    loaded = pairs.join(words, "node").join(pivots, "pivot")
+    pairs = others.select("node", "pivot").distinct().join(words.hint("merge"), "node")
+    loaded = lookup(pairs, pivots, ["pivot"], spread_by="node", keys_like=others)
 
     def verified(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, pivot, *both in rows:
@@ -112,25 +142,22 @@ def _links_to_pivots(members: DataFrame, words: DataFrame, method: OrderMinHash)
                 yield node, pivot
 
     aligned = loaded.select("node", "pivot", "words", "pivot_words")
-    return materialize(map_rows(aligned, verified, "a binary, b binary"))
+    return map_rows(aligned, verified, _LINK)
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, each with its bucket's number of ``nodes``."""
+    """The members of buckets of several classes, with their ``nodes`` and ``shortest`` length."""
     totals = with_group_totals(
         materialize(members.select("bucket", "table", "node", "length", "root")),
         ["bucket"],
         least=F.min("root"),
         greatest=F.max("root"),
         nodes=F.count("*"),
+        shortest=F.min("length"),
     )
     return materialize(totals.where(F.col("least") != F.col("greatest")).drop("least", "greatest"))
 
 
-def _labelled(shingles: np.ndarray) -> np.ndarray:
-    return scramble(shingles + occurrence_numbers(shingles))
-
-
 def _with_enough_shared(
     members: DataFrame, words: DataFrame, method: OrderMinHash, block_nodes: int
 ) -> DataFrame:
@@ -142,7 +169,7 @@ def _with_enough_shared(
 
     def listed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, root, packed in rows:
-            yield node, root, _labelled(method.shingles(packed)).view(np.int64)
+            yield node, root, labelled(method.shingles(packed)).view(np.int64)
 
     lists = map_rows(
         nodes.join(words, "node").select("node", "root", "words"),
@@ -156,19 +183,16 @@ def _with_enough_shared(
         .groupBy("node")
         .agg(F.count("*").alias("shared"))
     )
-    enough = F.col("shared") >= F.col("length") * method.threshold - 1e-6
-    return members.join(shared, "node", "left").where(~large | enough)
+    # At best all shared shingles align with a partner that has no others, or as few as any has.
+    union = F.col("length") + F.greatest(F.col("shortest") - F.col("shared"), F.lit(0))
+    enough = F.col("shared") >= union * method.threshold - 1e-6
+    return _in_mixed_buckets(members.join(shared, "node", "left").where(~large | enough))
 
 
 def _links_in_tiles(
     members: DataFrame, words: DataFrame, method: OrderMinHash, block_nodes: int
 ) -> DataFrame:
     """Links between classes. The blocks of a bucket's largest class don't meet each other."""
-
-    def blocks(nodes: str, shingles: str) -> Column:
-        filled = F.greatest(F.col(nodes) / block_nodes, F.col(shingles) / _BLOCK_SHINGLES)
-        return F.least(F.ceil(filled), F.col(nodes))
-
     sizes = members.groupBy("bucket", "root").agg(
         F.count("*").alias("nodes"), F.sum("length").alias("shingles")
     )
@@ -178,66 +202,19 @@ def _links_in_tiles(
         (F.sum("nodes") - largest["nodes"]).alias("nodes"),
         (F.sum("shingles") - largest["shingles"]).alias("shingles"),
     )
-    mixed, pure = blocks("nodes", "shingles"), blocks("largest.nodes", "largest.shingles")
+    mixed = _blocks("nodes", "shingles", block_nodes)
+    pure = _blocks("largest.nodes", "largest.shingles", block_nodes)
     in_largest, drawn = F.col("root") == F.col("largest.root"), F.xxhash64("node")
     block = F.when(in_largest, mixed + F.pmod(drawn, pure)).otherwise(F.pmod(drawn, mixed))
     partners = F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + pure) - 1)
     tile = F.array("bucket", "table", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = (
-        members.drop("nodes")
-        .join(materialize(layout), "bucket")
-        .join(words, "node")
+        lookup(members.drop("nodes"), materialize(layout), ["bucket"], spread_by="node")
+        .join(words.hint("merge"), "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .select(tile.alias("tile"), "block", "root", "sketch", "words")
         .repartition("tile")
         .sortWithinPartitions("tile")
     )
-    return materialize(map_rows(tiles, partial(_tile_links, method), "a binary, b binary"))
-
-
-def _tile_links(method: OrderMinHash, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for (_, table, low, high), tile in groupby(rows, key=lambda row: row[0]):
-        _, blocks, roots, sketches, words = zip(*tile)
-        left, right = (np.flatnonzero(np.array(blocks) == block) for block in (low, high))
-        classes = np.unique(np.array(roots, object), return_inverse=True)[1]
-        unsettled = classes[left, None] != classes[right]
-        if low == high:
-            unsettled &= left[:, None] < right
-        # A pair that shares several buckets belongs to the first of them.
-        for values in np.array(sketches).T[:table]:
-            unsettled &= values[left, None] != values[right]
-        if not unsettled.any():
-            continue
-        shingles = [method.shingles(packed) for packed in words]
-        lengths = np.array([len(sequence) for sequence in shingles])
-        overlaps = _overlaps(*([_labelled(shingles[at]) for at in side] for side in (left, right)))
-        unsettled &= overlaps >= method.needed(lengths[left, None] + lengths[right])
-        for a, partners in zip(left, unsettled):
-            for b in right[partners & (classes[right] != classes[a])]:
-                if classes[a] != classes[b] and method.are_near(shingles[a], shingles[b]):
-                    classes[classes == classes[b]] = classes[a]
-                    yield roots[a], roots[b]
-
-
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many values each set on the left has in common with each on the right."""
-    values = [np.concatenate(side) for side in (left, right)]
-    common = np.intersect1d(*map(distinct, values), assume_unique=True)
-    overlaps = np.zeros((len(left), len(right)))
-
-    def slabs(sets: list[np.ndarray], held: np.ndarray) -> Iterator[np.ndarray]:
-        order = np.argsort(held)
-        order = order[np.isin(held[order], common)]
-        owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order]
-        columns = np.searchsorted(common, held[order])
-        for start in range(0, len(common), _SHINGLES_PER_PRODUCT):
-            width = min(_SHINGLES_PER_PRODUCT, len(common) - start)
-            part = slice(*np.searchsorted(columns, [start, start + width]))
-            slab = np.zeros((len(sets), width), np.float32)
-            slab[owners[part], columns[part] - start] = 1
-            yield slab
-
-    for a, b in zip(slabs(left, values[0]), slabs(right, values[1])):
-        overlaps += a @ b.T
-    return overlaps
+    return map_rows(tiles, partial(tile_links, method), _LINK)

@@ -25,6 +25,11 @@ SKETCH_TYPE = "node binary, length int, sketch array<bigint>"
 _SHINGLES_AT_ONCE = 1 << 15
 
 
+def labelled(shingles: np.ndarray) -> np.ndarray:
+    """The shingles, with the repeats of each told apart by the number of their occurrence."""
+    return scramble(shingles + occurrence_numbers(shingles))
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """Two texts are near copies if ``aligned / (shingles of both - aligned) >= threshold``.
@@ -61,18 +66,15 @@ class OrderMinHash:
         return hashlib.blake2b(words, digest_size=16).digest(), len(shingles), self.sketch(shingles)
 
     def sketch(self, shingles: np.ndarray) -> list[int]:
-        """For each table, a hash of the shingles that it ranks lowest, taken in text order.
-
-        Repeats of a shingle are told apart by the number of their occurrence.
-        """
-        labelled = scramble(shingles + occurrence_numbers(shingles))
+        """For each table, a hash of the shingles that it ranks lowest, taken in text order."""
+        labels = labelled(shingles)
         values = scramble(np.arange(1, self.tables + 1, dtype=np.uint64))
         multipliers = (values | 1)[:, None]
         places = np.empty((self.tables, 0), np.int64)
-        for start in range(0, len(labelled), _SHINGLES_AT_ONCE):
-            fresh = self._lowest(labelled[start : start + _SHINGLES_AT_ONCE] * multipliers)
+        for start in range(0, len(labels), _SHINGLES_AT_ONCE):
+            fresh = self._lowest(labels[start : start + _SHINGLES_AT_ONCE] * multipliers)
             places = np.hstack([places, start + fresh])
-        places = np.take_along_axis(places, self._lowest(labelled[places] * multipliers), axis=1)
+        places = np.take_along_axis(places, self._lowest(labels[places] * multipliers), axis=1)
         for chosen in shingles[np.sort(places, axis=1)].T:
             values = scramble(values + chosen)
         return values.view(np.int64).tolist()

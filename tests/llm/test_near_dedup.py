@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from lakeshift.llm import near_dedup
 from lakeshift.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from lakeshift.llm.order_minhash import OrderMinHash
 from tests.llm.building import (
@@ -89,3 +90,16 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_classes(table(spark, [])).isEmpty()
+
+
+def test_copies_that_are_near_only_their_original_need_no_tiles(spark, monkeypatch):
+    original = prose("original", 200).split()
+
+    def copy(number: int) -> str:
+        changed = {(number + step) % 190 + 5 for step in (0, 47, 95, 142)}
+        return " ".join(word + str(number) * (at in changed) for at, word in enumerate(original))
+
+    monkeypatch.delattr(near_dedup, "_links_in_tiles")
+    texts = [*map(copy, range(300)), " ".join(original)]
+    found = near_duplicate_classes(table(spark, enumerate(texts)), block_nodes=64)
+    assert bag(found, "class_id", "class_size") == {(0, 301): 301}
