@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links), nodes_like=links))
     return links
 
 
@@ -49,9 +49,9 @@ def _large_star(links: DataFrame) -> DataFrame:
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes_like: DataFrame) -> DataFrame:
     """Keep each node's link to its smallest root, and tie its other roots to that one."""
-    paired = lookup(links, _smallest_roots(links), ["node"], spread_by="root")
+    paired = lookup(links, _smallest_roots(links), ["node"], spread_by="root", keys_like=nodes_like)
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return paired.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 
