@@ -60,7 +60,7 @@ def judge_urls(
         "rule": winner["expression"],
         "verdict": F.coalesce(winner["verdict"], F.lit(default)),
     }
-    return located.join(winners, same_url, "left").withColumns(decision).drop(name)
+    return located.join(winners.hint("merge"), same_url, "left").withColumns(decision).drop(name)
 
 
 def _hashed(rows: DataFrame, prefix_bytes: int) -> DataFrame:
