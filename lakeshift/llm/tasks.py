@@ -32,8 +32,10 @@ def _batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordB
 
 
 def map_rows(
-    rows: DataFrame, generate: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
+    rows: DataFrame,
+    generate: Callable[[Iterator[tuple]], Iterable[tuple]],
+    returns: StructType | str,
 ) -> DataFrame:
-    """Give each partition's rows, in order, to ``generate``. ``returns`` is its schema in DDL."""
-    schema = to_arrow_schema(StructType.fromDDL(returns))
+    """Give each partition's rows, in order, to ``generate``, whose schema is ``returns``."""
+    schema = to_arrow_schema(StructType.fromDDL(returns) if isinstance(returns, str) else returns)
     return rows.mapInArrow(lambda given: _batches_of(generate(_rows_of(given)), schema), returns)

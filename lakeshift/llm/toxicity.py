@@ -18,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshift.llm.characters import (
     WORD_CHARACTERS,
@@ -29,11 +30,16 @@ from lakeshift.llm.characters import (
 )
 from lakeshift.llm.counting import count_buckets
 from lakeshift.llm.documents import labelled_texts, per_text
+from lakeshift.llm.tasks import map_rows
 from lakeshift.operators.sizing import on_all_cores
 from lakeshift.workspace import materialize
 
 _ORDERS, _BITS = range(3, 9), 21
 _IN_WORD = character_table(WORD_CHARACTERS).astype(bool)
+_VECTOR = VectorUDT()
+
+# A feature is at least twice as common in one class as in the other.
+_LEAST_RATIO = np.log(2)
 
 # The fit ends on its tolerance. The iteration limit only stops one that has gone wrong.
 _TOLERANCE, _ITERATION_LIMIT = 1e-5, 1000
@@ -109,6 +115,7 @@ def train_toxicity(
     if n_toxic and n_clean:
         counts = count_buckets(examples, F.col("label"), lambda text: [_present(text)], _BITS)
         ratios, evidence = log_count_ratios(counts["1"], counts["0"], n_toxic, n_clean)
+        evidence[np.abs(ratios) < _LEAST_RATIO] = 0
         strongest = np.argsort(-evidence, kind="stable")[:most_features]
         buckets = np.sort(strongest[evidence[strongest] >= least_evidence])
         telling[buckets], ratios = True, ratios[buckets]
@@ -116,18 +123,19 @@ def train_toxicity(
         log_odds = np.log((n_toxic + 0.5) / (n_clean + 1))
         return ToxicityModel(telling, buckets, ratios, log_odds, converged=True)
 
-    @F.udf(VectorUDT(), useArrow=False)
-    def scaled(text: bytes) -> SparseVector:
-        features = np.searchsorted(buckets, _present(text.decode(errors="replace"), telling))
-        return SparseVector(len(buckets), features, ratios[features])
+    def scaled(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for text, mark in rows:
+            features = np.searchsorted(buckets, _present(text.decode(errors="replace"), telling))
+            yield _VECTOR.serialize(SparseVector(len(buckets), features, ratios[features])), mark
 
-    features = scaled(F.col("text").cast("binary")).alias("features")
+    texts = on_all_cores(examples).select(F.col("text").cast("binary"), "label")
+    vectors = map_rows(texts, scaled, StructType().add("features", _VECTOR).add("label", "integer"))
     fit = LogisticRegression(
         regParam=regularisation / (n_toxic + n_clean),
         standardization=False,
         tol=_TOLERANCE,
         maxIter=_ITERATION_LIMIT,
-    ).fit(materialize(on_all_cores(examples).select(features, "label")))
+    ).fit(materialize(vectors.hint("rebalance")))
     converged = fit.summary.totalIterations < _ITERATION_LIMIT
     weights = fit.coefficients.toArray() * ratios
     return ToxicityModel(telling, buckets, weights, fit.intercept, converged)
