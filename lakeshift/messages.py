@@ -48,6 +48,7 @@ MESSAGES = {
     "BAD_FORMAT": "Iceberg can keep only ORC, Parquet and Avro files.",
     "HAS_STORAGE_HANDLER": "A storage handler is in charge of its data already.",
     "NO_SERDE": "Its definition has no serde clause to replace.",
+    "ARCHIVE_EXISTS": "Another table has the name that its archive would take.",
     "TARGET_OCCUPIED": "One of its new folders has, or would get, files that aren't its own.",
     "COPY_FAILED": "Not all of its data arrived, so its catalog entries weren't changed.",
     "STATEMENT_FAILED": "The warehouse rejected one of its statements.",

@@ -178,6 +178,9 @@ def _execute(
 ) -> RunResult:
     """Apply the plan. Records and receipts belong to the run, reports to this attempt."""
     _record(table_report(_with_phase(plan.tables, Phase.APPLYING_SQL)), settings, run)
+    if "archive_name" in plan.tables.columns and not connect:
+        clashing = _with_taken_archive_name(plan.tables, in_scope(catalog, settings))
+        plan = plan.ending(clashing, Phase.ERROR, "ARCHIVE_EXISTS")
     if settings.copies_storage:
         plan = _with_files_copied(plan, attempt)
 
@@ -197,6 +200,13 @@ def _execute(
     return replace(_conclude(report, settings, run, attempt), catalog=changed)
 
 
+def _with_taken_archive_name(tables: DataFrame, catalog: Catalog) -> DataFrame:
+    """The tables whose rename a warehouse would reject, and a copy of the catalog must too."""
+    names = catalog.named_tables.where(F.col("env") == LEFT).select(TABLE_NAME)
+    taken = names.toDF("db_name", "archive_name")
+    return tables.join(taken, taken.columns, "left_semi").select(TABLE_NAME)
+
+
 def _with_files_copied(plan: Plan, output: Output) -> Plan:
     """Carry out the moves. Only tables whose new folders hold exactly their files stay ready."""
     files = file_copy.planned_files(plan.moves)

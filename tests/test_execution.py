@@ -103,15 +103,18 @@ def test_a_storage_migration_switches_the_catalog(shuffling_spark, tmp_path, pre
     assert data_files(tmp_path / "old") == before
 
 
-def test_no_table_moves_into_a_folder_with_other_files(spark, tmp_path):
+def test_no_table_takes_a_folder_or_name_that_is_in_use(spark, tmp_path):
     warehouse = Warehouse()
     for name, target in {"a": "/both", "b": "/both", "c": "/taken"}.items():
         warehouse.table(name, location=store_rows(tmp_path / "old" / name, 1))
         warehouse.mapping(f"{tmp_path}/old/{name}", target)
+    for name in ("d", "d_storage_migration"):
+        warehouse.table(name, location=store_rows(tmp_path / "old" / name, 1))
     store_rows(tmp_path / "new/taken/theirs", 2)
     before = data_files(tmp_path / "new")
-    result = run_migration(warehouse.catalog(spark, tmp_path), executing(jobs.RELOCATE, tmp_path))
-    assert tuples(result.tables, "reason") == [("TARGET_OCCUPIED",)] * 3
+    result = run_migration(warehouse.catalog(spark, tmp_path), executing(jobs.ARCHIVE, tmp_path))
+    reasons = [reason for _, reason in tuples(result.tables, "tbl_name", "reason")]
+    assert reasons == [*["TARGET_OCCUPIED"] * 3, "ARCHIVE_EXISTS", "REMNANT"]
     assert data_files(tmp_path / "new") == before
 
 
