@@ -36,7 +36,8 @@ from lakeshift.workspace import materialize
 # A tile holds two blocks, each of about this many nodes or shingles, whichever is reached first.
 BLOCK_NODES, _BLOCK_SHINGLES = 512, 500_000
 
-_LINK = "a binary, b binary"
+# A node's centrality is judged among about this many others.
+_PEERS = 128
 
 
 def near_duplicate_classes(
@@ -67,24 +68,27 @@ def _classified(docs: DataFrame, method: OrderMinHash, block_nodes: int) -> Data
         )
     )
     nodes = materialize(rows.groupBy("node", "length", "sketch").agg(F.min("doc").alias("doc")))
-    members = _bucket_members(nodes, block_nodes)
+    members = _bucket_members(nodes)
     words = _words_of(texts, nodes, members, method)
     others = _with_pivots(members, words).where(F.col("node") != F.col("pivot"))
 
-    roots = connected_components(_links_to_pivots(others, words, method))
-    undecided = _in_mixed_buckets(_rooted(others, roots, "bucket"))
+    to_pivots = materialize(_links_to_pivots(others, words, method))
+    # Until all links are known, the nodes around one pivot count as a class.
+    stars = to_pivots.groupBy("node").agg(F.max(F.struct("centrality", "pivot")).alias("best"))
+    stars = stars.select("node", F.col("best.pivot").alias("root"))
+    undecided = _in_mixed_buckets(_with_own_root(others.join(stars, "node", "left")))
+    links = to_pivots.select("node", "pivot")
     if not undecided.isEmpty():
         undecided = _with_enough_shared(undecided, words, method, block_nodes)
-        links = _links_in_tiles(undecided, words, method, block_nodes)
-        roots = connected_components(roots.toDF("a", "b").union(links))
+        links = links.union(_links_in_tiles(undecided, words, method, block_nodes))
 
-    classed = materialize(_rooted(rows, roots, "row").select("row", "doc", "root"))
-    return with_first_of_group(classed, ["root"])
+    roots = connected_components(links.toDF("a", "b"))
+    classed = _with_own_root(lookup(rows, roots, ["node"], spread_by="row", how="left"))
+    return with_first_of_group(materialize(classed.select("row", "doc", "root")), ["root"])
 
 
-def _rooted(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
-    joined = lookup(rows, roots, ["node"], spread_by=spread_by, how="left")
-    return joined.withColumn("root", F.coalesce("root", "node"))
+def _with_own_root(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("root", F.coalesce("root", "node"))
 
 
 def _blocks(nodes: str, shingles: str, block_nodes: int) -> Column:
@@ -93,11 +97,11 @@ def _blocks(nodes: str, shingles: str, block_nodes: int) -> Column:
     return F.least(F.ceil(filled), F.col(nodes))
 
 
-def _bucket_members(nodes: DataFrame, block_nodes: int) -> DataFrame:
+def _bucket_members(nodes: DataFrame) -> DataFrame:
     """(bucket, table, node, length, nodes, blocks) for the buckets with several nodes."""
     entries = nodes.select("node", "length", F.posexplode("sketch").alias("table", "bucket"))
     counted = with_group_totals(entries, ["bucket"], nodes=F.count("*"), shingles=F.sum("length"))
-    sized = counted.withColumn("blocks", _blocks("nodes", "shingles", block_nodes))
+    sized = counted.withColumn("blocks", _blocks("nodes", "shingles", _PEERS))
     return materialize(sized.where(F.col("nodes") > 1).drop("shingles"))
 
 
@@ -132,17 +136,19 @@ def _with_pivots(members: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _links_to_pivots(others: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    pivots = words.select(F.col("node").alias("pivot"), F.col("words").alias("pivot_words"))
-    pairs = others.select("node", "pivot").distinct().join(words.hint("merge"), "node")
+    """(node, pivot, centrality) for each node and each pivot that it is near."""
+    pivots = words.select("node", "centrality", "words").toDF("pivot", "centrality", "pivot_words")
+    own_words = words.select("node", "words").hint("merge")
+    pairs = others.select("node", "pivot").distinct().join(own_words, "node")
     loaded = lookup(pairs, pivots, ["pivot"], spread_by="node", keys_like=others)
 
     def verified(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for node, pivot, *both in rows:
+        for node, pivot, centrality, *both in rows:
             if method.are_near(*map(method.shingles, both)):
-                yield node, pivot
+                yield node, pivot, centrality
 
-    aligned = loaded.select("node", "pivot", "words", "pivot_words")
-    return map_rows(aligned, verified, _LINK)
+    aligned = loaded.select("node", "pivot", "centrality", "words", "pivot_words")
+    return map_rows(aligned, verified, "node binary, pivot binary, centrality double")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -217,4 +223,4 @@ def _links_in_tiles(
         .repartition("tile")
         .sortWithinPartitions("tile")
     )
-    return map_rows(tiles, partial(tile_links, method), _LINK)
+    return map_rows(tiles, partial(tile_links, method), "a binary, b binary")

@@ -101,5 +101,5 @@ def test_copies_that_are_near_only_their_original_need_no_tiles(spark, monkeypat
 
     monkeypatch.delattr(near_dedup, "_links_in_tiles")
     texts = [*map(copy, range(300)), " ".join(original)]
-    found = near_duplicate_classes(table(spark, enumerate(texts)), block_nodes=64)
+    found = near_duplicate_classes(table(spark, enumerate(texts)))
     assert bag(found, "class_id", "class_size") == {(0, 301): 301}
