@@ -65,9 +65,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of the tokens and of their decoded text."""
-    model = load_tokenizer(tokenizer)
-    encoded = bpe.encode_texts(on_all_cores(_texts(spark, data_dir)), model)
-    return bpe.decode_tokens(encoded, model).select(
+    texts = on_all_cores(_texts(spark, data_dir))
+    return bpe.encode_and_decode(texts, load_tokenizer(tokenizer)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

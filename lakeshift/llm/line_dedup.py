@@ -90,7 +90,7 @@ def _deletions(docs: DataFrame, rules: BlockRules) -> DataFrame:
     )
 
 
-def _common_blocks(docs: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
+def _common_blocks(docs: DataFrame, rules: BlockRules) -> DataFrame:
     """(doc, source, first_line, last_line) for each block to delete. Blocks may overlap."""
     shared = materialize(_shared_lines(docs, rules))
     return map_rows(
