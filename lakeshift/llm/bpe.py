@@ -25,8 +25,8 @@ from lakeshift.llm.documents import per_value, whole_text, with_fields
 _CHUNK_BYTES = 2048
 _CHUNK_TOKENS = 8192
 
-# A task remembers the tokens of this many short words, in about 50 MB.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 340_000, 32
+# A task remembers the tokens of this many short words, in about 25 MB.
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 170_000, 32
 
 
 def encode_texts(docs: DataFrame, model: BpeModel) -> DataFrame:

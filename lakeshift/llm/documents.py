@@ -9,11 +9,12 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from lakeshift.llm.tasks import bound_arrow_batches, release_earlier_tasks
 from lakeshift.operators.sizing import input_bytes
 from lakeshift.vocabulary import MIB
 from lakeshift.workspace import materialize
@@ -26,7 +27,7 @@ _BROADCAST_ROWS = 1_000_000
 _BROADCAST_BYTES = 32 * MIB
 
 # Results go back to the JVM after this much input.
-_SLICE_BYTES = 2 * MIB
+_SLICE_BYTES = MIB // 4
 
 
 def whole_text(column: str = "text") -> Column:
@@ -133,11 +134,13 @@ def per_value(values: Column, start: Callable[[], Callable[[bytes], Any]], retur
 
     ``start`` makes the function, once in each task. ``returns`` is its type in DDL.
     """
+    bound_arrow_batches(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_earlier_tasks()
         compute = start()
         for batch in batches:
             results, size = [], 0

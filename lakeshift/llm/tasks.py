@@ -1,9 +1,10 @@
 """Running a generator over the rows of each partition, a bounded number of bytes at a time."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -11,9 +12,27 @@ from lakeshift.vocabulary import MIB
 
 _BATCH_ROWS = 1024
 _BATCH_BYTES = 4 * MIB
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python in small batches, unless the session has chosen a size itself.
+
+    A batch is held several times outside the heap, which at Spark's default size costs an executor
+    hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_earlier_tasks() -> None:
+    """Give back what earlier tasks have left in this worker: their models and Arrow buffers."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    release_earlier_tasks()
     for batch in batches:
         for start in range(0, len(batch), _BATCH_ROWS):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, _BATCH_ROWS)))
@@ -37,5 +56,6 @@ def map_rows(
     returns: StructType | str,
 ) -> DataFrame:
     """Give each partition's rows, in order, to ``generate``, whose schema is ``returns``."""
+    bound_arrow_batches(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns) if isinstance(returns, str) else returns)
     return rows.mapInArrow(lambda given: _batches_of(generate(_rows_of(given)), schema), returns)
