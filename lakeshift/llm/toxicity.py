@@ -1,10 +1,11 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by naive Bayes.
 
-A text's features are the n-grams of its words that are present, each with the logarithm of how
-much more of the toxic than of the other texts have it (Wang and Manning, "Baselines and Bigrams",
-2012). Features that naive Bayes finds telling are thus cheap for the regression to use. N-grams
-whose counts could be chance are left out, or they would add up in every long text. Counting and
-fitting both cover all labelled rows.
+A text's features are the n-grams of its words, each scaled by the logarithm of how much more of
+the toxic than of the other texts have it (Wang and Manning, "Baselines and Bigrams", 2012).
+Features that naive Bayes finds telling are thus cheap for the regression to use. Repeats of an
+n-gram strengthen it less and less, which tells a stem that recurs from one that is there by
+accident. N-grams whose counts could be chance are left out, or they would add up in every long
+text. Counting and fitting both cover all labelled rows.
 
 A null or empty text has no features and gets the score of the intercept. If the labels hold only
 one class or none, or no n-gram is telling, every text gets the smoothed share of toxic labels.
@@ -41,6 +42,9 @@ _VECTOR = VectorUDT()
 # A feature is at least twice as common in one class as in the other.
 _LEAST_RATIO = np.log(2)
 
+# An n-gram that occurs n times counts n (k + 1) / (n + k) times, as in BM25. This is k.
+_SATURATION = 4
+
 # The fit ends on its tolerance. The iteration limit only stops one that has gone wrong.
 _TOLERANCE, _ITERATION_LIMIT = 1e-5, 1000
 
@@ -56,14 +60,23 @@ def _ngrams(text: str) -> Iterator[np.ndarray]:
         yield buckets[:, :-1][longest >= np.array(_ORDERS)[:, None]]
 
 
-def _present(text: str, among: np.ndarray | None = None) -> np.ndarray:
-    """The text's distinct buckets; only those marked in ``among``, if given."""
+def _present(text: str) -> np.ndarray:
+    """The text's distinct buckets."""
     found = np.empty(0, np.uint32)
     for buckets in _ngrams(text):
-        found = distinct(np.append(found, buckets if among is None else buckets[among[buckets]]))
+        found = distinct(np.append(found, buckets))
     return found
 
 
+def _features(text: str, telling: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``buckets`` of the features that the text has, and their saturated counts."""
+    counts = np.zeros(len(buckets), np.int32)
+    for found in _ngrams(text):
+        np.add.at(counts, np.searchsorted(buckets, found[telling[found]]), np.int32(1))
+    places = np.flatnonzero(counts > 0)
+    return places, (_SATURATION + 1) / (1 + _SATURATION / counts[places])
+
+
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
     # For each bucket, whether it is a feature.
@@ -75,8 +88,8 @@ class ToxicityModel:
     converged: bool
 
     def score(self, text: str) -> float:
-        features = np.searchsorted(self.buckets, _present(text, self.telling))
-        return float(np.exp(-np.logaddexp(0, -self.intercept - self.weights[features].sum())))
+        places, counts = _features(text, self.telling, self.buckets)
+        return float(np.exp(-np.logaddexp(0, -self.intercept - self.weights[places] @ counts)))
 
 
 def log_count_ratios(
@@ -125,8 +138,9 @@ def train_toxicity(
 
     def scaled(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, mark in rows:
-            features = np.searchsorted(buckets, _present(text.decode(errors="replace"), telling))
-            yield _VECTOR.serialize(SparseVector(len(buckets), features, ratios[features])), mark
+            places, counts = _features(text.decode(errors="replace"), telling, buckets)
+            vector = SparseVector(len(buckets), places, ratios[places] * counts)
+            yield _VECTOR.serialize(vector), mark
 
     texts = on_all_cores(examples).select(F.col("text").cast("binary"), "label")
     vectors = map_rows(texts, scaled, StructType().add("features", _VECTOR).add("label", "integer"))

@@ -52,6 +52,17 @@ def test_toxicity_of_unseen_texts(spark):
     assert_scores_odd_rows(spark, score_toxicity, model, 0.5)
 
 
+def test_a_word_that_offends_only_when_it_recurs(spark):
+    def text(seed: object, mentions: int) -> str:
+        return " ".join([prose(seed, 50), *[INSULT] * mentions])
+
+    mentions = [(0, 0, 0, 0, 1, 4)[number % 6] for number in range(240)]
+    docs = table(spark, [(number, text(number, times)) for number, times in enumerate(mentions)])
+    marks = [(number, int(times > 1)) for number, times in enumerate(mentions)]
+    model = train_toxicity(docs, table(spark, marks, LABELS), "mark")
+    assert model.score(text("unseen", 1)) < 0.2 and model.score(text("unseen", 5)) > 0.8
+
+
 def test_ratios_have_the_sign_of_the_association():
     ratios, evidence = log_count_ratios(np.array([9, 1, 0]), np.array([0, 9, 60]), 10, 90)
     assert list(np.sign(ratios.round(9))) == [1, 0, -1]
