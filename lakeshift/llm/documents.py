@@ -23,7 +23,7 @@ KEY_TYPE = "struct<id: bigint, content: bigint>"
 _NO_ID = 2**63 - 1
 
 # Facts about documents are broadcast up to these sizes, which saves a shuffle of all texts.
-_BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 1_000_000
 _BROADCAST_BYTES = 32 * MIB
 
 # Results go back to the JVM after this much input.
@@ -68,7 +68,7 @@ def beside_texts(facts: DataFrame) -> DataFrame:
     A session that forbids broadcasts gets none. Adaptive execution splits a merge's hot keys.
     """
     allowed = facts.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
-    small = allowed and input_bytes(facts) <= _BROADCAST_BYTES and facts.count() <= _BROADCAST_ROWS
+    small = allowed and input_bytes(facts) <= _BROADCAST_BYTES and facts.count() <= BROADCAST_ROWS
     return F.broadcast(facts) if small else facts.hint("merge")
 
 
@@ -108,12 +108,13 @@ def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label: str, most_ids: int | None = None
+    docs: DataFrame, labels: DataFrame, label: str, most_ids: int = BROADCAST_ROWS
 ) -> DataFrame:
     """(text, label) for each row whose doc_id has a 0 or 1 in the column ``label`` of ``labels``.
 
-    Several labels of one id count by their majority, and a tie counts as 1. With ``most_ids``, only
-    a sample of that many ids is taken, by their hashes.
+    Several labels of one id count by their majority, and a tie counts as 1. Of more than
+    ``most_ids`` such ids a sample of that many is taken, by their hashes. The default is small
+    enough to be broadcast, so the corpus isn't shuffled to find the labelled texts.
     """
     votes = labels.select("doc_id", F.col(label).cast("int").alias("vote"))
     agreed = (
@@ -121,12 +122,22 @@ def labelled_texts(
         .groupBy("doc_id")
         .agg((F.avg("vote") >= 0.5).cast("int").alias("label"))
     )
-    if most_ids is not None:
-        present = agreed.join(docs.select("doc_id").distinct(), "doc_id")
-        agreed = present.orderBy(F.xxhash64("doc_id")).limit(most_ids)
-    agreed = materialize(agreed)
+    present = materialize(agreed.join(docs.select("doc_id").distinct().hint("merge"), "doc_id"))
+    sample = _lowest(present, F.xxhash64("doc_id"), most_ids)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(beside_texts(agreed), "doc_id").select("text", "label")
+    return texts.join(beside_texts(sample), "doc_id").select("text", "label")
+
+
+def _lowest(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """The ``size`` rows of a written table with the lowest ``draw``, a uniform 64-bit number.
+
+    However large the table is, only about twice as many reach the task that picks them.
+    """
+    total = rows.count()
+    if total <= size:
+        return rows
+    ceiling = min(2 * size + 100, total) * (2**64 - 1) // total - 2**63
+    return materialize(rows.where(draw <= ceiling).orderBy(draw).limit(size))
 
 
 def per_value(values: Column, start: Callable[[], Callable[[bytes], Any]], returns: str) -> Column:

@@ -5,7 +5,7 @@ the toxic than of the other texts have it (Wang and Manning, "Baselines and Bigr
 Features that naive Bayes finds telling are thus cheap for the regression to use. Repeats of an
 n-gram strengthen it less and less, which tells a stem that recurs from one that is there by
 accident. N-grams whose counts could be chance are left out, or they would add up in every long
-text. Counting and fitting both cover all labelled rows.
+text. Counting and fitting are distributed, over a bounded number of labelled documents.
 
 A null or empty text has no features and gets the score of the intercept. If the labels hold only
 one class or none, or no n-gram is telling, every text gets the smoothed share of toxic labels.
@@ -30,7 +30,7 @@ from lakeshift.llm.characters import (
     windows,
 )
 from lakeshift.llm.counting import count_buckets
-from lakeshift.llm.documents import labelled_texts, per_text
+from lakeshift.llm.documents import BROADCAST_ROWS, labelled_texts, per_text
 from lakeshift.llm.tasks import map_rows
 from lakeshift.operators.sizing import on_all_cores
 from lakeshift.workspace import materialize
@@ -116,13 +116,15 @@ def train_toxicity(
     least_evidence: float = 10.0,
     most_features: int = 20_000,
     regularisation: float = 1.0,
+    most_documents: int = BROADCAST_ROWS,
 ) -> ToxicityModel:
     """Learn from the documents that have a label; see :func:`documents.labelled_texts`.
 
+    Beyond ``most_documents`` labelled ids, a million by default, a sample of that many is used.
     The features are the ``most_features`` n-grams with the greatest G statistic, if that reaches
     ``least_evidence``. ``regularisation`` weighs the squared coefficients against the summed loss.
     """
-    examples = materialize(labelled_texts(docs, labels, label))
+    examples = materialize(labelled_texts(docs, labels, label, most_documents))
     n_toxic, n_clean = examples.agg(*(F.count_if(F.col("label") == c) for c in (1, 0))).first()
     telling, buckets, ratios = np.zeros(1 << _BITS, bool), np.empty(0, np.int64), np.empty(0)
     if n_toxic and n_clean:

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshift.llm.attention import GatedAttention
 from lakeshift.llm.documents import labelled_texts
@@ -83,6 +84,15 @@ def test_the_training_sample_is_bounded(spark):
     docs, labels = marked_corpus(spark, JUNK, good_mark=1)
     assert train_quality(docs, labels, "mark", most_documents=1).network is None
     assert train_quality(docs, labels, "mark", most_passages=1).network is None
+    assert not train_toxicity(docs, labels, "mark", most_documents=1).telling.any()
+
+
+@pytest.mark.parametrize("size", [1, 40, 2999, 3000, 5000])
+def test_the_sample_is_the_labelled_ids_with_the_lowest_hashes(spark, size):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = spark.range(1000, 9000).selectExpr("id AS doc_id", "1 AS mark")
+    expected = docs.where("doc_id >= 1000").orderBy(F.xxhash64("doc_id")).limit(size)
+    assert bag(labelled_texts(docs, labels, "mark", size), "text") == bag(expected, "text")
 
 
 def test_gradients_match_finite_differences():
