@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeshift.operators.sizing import tasks_if_small
 
+# Slices of equally many lines differ in their number of files. Several per core even that out.
+_SLICES_PER_CORE = 3
+
 
 def write_text_groups(
     rows: DataFrame, folder: str, *, group: Sequence[str], order: Sequence[str], line: Column
@@ -13,10 +17,11 @@ def write_text_groups(
     """Write one text per group, in a folder ``key=value/...`` of its own.
 
     The lines are sorted across tasks by range, so a large text is shared by several tasks. Its
-    part files, read in name order, give the whole text. Finding the ranges reads ``rows`` once
-    more, so they should be cheap to compute.
+    part files, read in name order, give the whole text. Texts follow each other by their hashes,
+    or one task would open the files of all the short texts with neighbouring names. Finding the
+    ranges reads ``rows`` once more, so they should be cheap to compute.
     """
     keys = [*group, *order]
-    tasks = tasks_if_small(rows)
-    sliced = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
+    slices = [cores * _SLICES_PER_CORE] if (cores := tasks_if_small(rows)) else []
+    sliced = rows.repartitionByRange(*slices, F.xxhash64(*group), *keys)
     sliced.sortWithinPartitions(*keys).select(*group, line).write.partitionBy(*group).text(folder)

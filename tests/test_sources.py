@@ -1,6 +1,7 @@
 """Metastore reads, dumps, snapshots, listings and grouped texts."""
 
 import json
+from collections import Counter
 from contextlib import closing
 from random import Random
 
@@ -159,3 +160,13 @@ def test_a_large_text_is_written_by_several_tasks_in_order(spark, tmp_path, stor
     assert text_of(hot) == "".join(f"{n}\n" for n in range(9000))
     read_back = spark.read.schema("value string, name string").text(f"{tmp_path}/out")
     assert tuples(read_back.where("name != 'hot'")) == [("1", "a/b=c%"), ("2", "007")]
+
+
+def test_short_texts_with_neighbouring_names_are_shared_among_tasks(spark, tmp_path):
+    rows = [(f"a{text}", 0) for text in range(60)]
+    rows += [(f"b{text}", n) for text in range(30) for n in range(100)]
+    lines = frame(spark, rows, "name string, n int")
+    line = F.col("n").cast("string")
+    write_text_groups(lines, f"{tmp_path}/out", group=["name"], order=["n"], line=line)
+    per_task = Counter(path.name.split("-")[1] for path in tmp_path.glob("out/name=a*/part-*"))
+    assert per_task.total() == 60 and max(per_task.values()) < 50
