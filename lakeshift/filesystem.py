@@ -4,6 +4,8 @@ Data never passes through here; it is read and written by Spark tasks.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -86,3 +88,14 @@ class OwnFolder:
     def remove(self) -> None:
         store, path = _locate(self._spark, self._path)
         store.delete(path, True)
+
+
+@contextmanager
+def drafted(spark: SparkSession, folder: str) -> Iterator[OwnFolder]:
+    """A draft beside ``folder``, which takes that name if the block ends well and else goes."""
+    draft = OwnFolder(spark, folder.rpartition("/")[0], "loading")
+    try:
+        yield draft
+        draft.hand_over(folder)
+    finally:
+        draft.remove()

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 _ENTRY_SCHEMA = "table_name string, entry_no int, phase string, row_count bigint, error string"
 _PROGRESS = "migration-progress"
 
+# Marks a copy whose rows were counted. Readers pass over names that start like this.
+_VERIFIED = "_VERIFIED"
+
 
 @dataclass(frozen=True)
 class TableCopy:
@@ -62,17 +65,28 @@ def copy_tables(
     *,
     execute: bool = False,
     tables_at_once: int = 4,
-    before_copy: Callable[[TableCopy], None] | None = None,
+    before_copy: Callable[[TableCopy, str], None] | None = None,
 ) -> DataFrame:
     """Copy each table that isn't finished yet into a folder of its name; see :func:`read_progress`.
 
-    Without ``execute``, only the sources' schemas are read. A table counts as finished once its
-    row count agrees with the source's. One that fails is recorded, and the others go on.
-    ``before_copy`` is called when a table has begun, for example to pause its writers.
+    Without ``execute``, only the sources' schemas are read. A table is written to a draft folder,
+    which gets its final name once its row count agrees with the source's, so no table is ever half
+    there and no existing folder is replaced. One that fails is recorded, and the others go on.
+    A run removes its own unfinished drafts; only a killed process leaves one, as ``loading-*``.
+    ``before_copy`` gets a table that has begun and its draft folder, for example to pause writers.
     """
     if not tables or len({table.name for table in tables}) != len(tables):
         raise InvalidSettings("give at least one table, and each name only once")
 
+    def load(table: TableCopy, rows: DataFrame, target: FileTable) -> int:
+        with filesystem.drafted(spark, target.location) as draft:
+            if before_copy:
+                before_copy(table, draft.path)
+            loaded = replace(target, location=draft.path).create(rows, table.layout)
+            row_count = require_same_count(rows, loaded, table.name)
+            filesystem.publish_text(spark, f"{draft.path}/{_VERIFIED}", str(row_count))
+        return row_count
+
     def migrate(table: TableCopy) -> None:
         progress = _Progress(spark, target_dir, table.name)
         if Phase.PROCESSED in progress.phases:
@@ -81,18 +95,19 @@ def copy_tables(
         try:
             rows = table.read()
             target = table.target(target_dir, rows)
-            # Only a folder that this migration has begun to write may be replaced.
+            # A run may have stopped between naming its copy and recording that.
             begun = Phase.APPLYING_SQL in progress.phases
-            if not begun and filesystem.exists(spark, target.location):
+            arrived = begun and filesystem.exists(spark, f"{target.location}/{_VERIFIED}")
+            if not arrived and filesystem.exists(spark, target.location):
                 raise Refused(f"{target.location} exists, and isn't this migration's")
             if not execute:
                 progress.enter(Phase.CALCULATED_SQL)
                 return
             progress.enter(Phase.APPLYING_SQL)
-            if before_copy:
-                before_copy(table)
-            target.writer(rows, table.layout).mode("overwrite" if begun else "error").save()
-            row_count = require_same_count(rows, target.read(spark), table.name)
+            if arrived:
+                row_count = require_same_count(rows, target.read(spark), table.name)
+            else:
+                row_count = load(table, rows, target)
             progress.enter(Phase.PROCESSED, row_count=row_count)
         except Exception as error:
             log.exception("copying %s failed", table.name)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.errors import CopyMismatch, InvalidSettings, Refused
+from lakeshift.filesystem import publish_text
 from lakeshift.movement import catalog_tables, file_copy, succession
 from lakeshift.movement.resumable import TableCopy, copy_tables
 from lakeshift.plans.run import plan_migration
@@ -117,18 +118,17 @@ def test_a_stopped_migration_goes_on_without_copying_finished_tables(spark, rows
         progress = copy_tables(spark, tables, str(tmp_path), tables_at_once=1, **options)
         return dict(tuples(progress, "table_name", "phase"))
 
-    def stop(table: TableCopy) -> None:
+    def stop(table: TableCopy, draft_dir: str) -> None:
         if table.name == "begun":
             # Half a file, made up for the test.
-            (tmp_path / "begun" / "k=torn").mkdir(parents=True)
-            (tmp_path / "begun" / "k=torn" / "part-0.parquet").write_text("PAR1")
+            publish_text(spark, f"{draft_dir}/k=torn/part-0.parquet", "PAR1")
             raise Stopped
 
     assert set(migrate().values()) == {"CALCULATED_SQL"} and not data_files(tmp_path, "*.parquet")
     with pytest.raises(Stopped):
         migrate(execute=True, before_copy=stop)
     finished = data_files(tmp_path / "done")
-    assert finished and not (tmp_path / "waiting").exists()
+    assert finished and {path.name for path in tmp_path.iterdir()} == {"done", "migration-progress"}
 
     phases = migrate(execute=True)
     assert phases == {
@@ -139,6 +139,20 @@ def test_a_stopped_migration_goes_on_without_copying_finished_tables(spark, rows
         assert_same_rows(table.target(str(tmp_path), rows).read(spark), rows)
 
 
+def test_a_restart_keeps_a_named_copy_and_removes_no_folder(spark, rows, tmp_path):
+    tables = [TableCopy(name, lambda: rows) for name in ("named", "taken")]
+    copy_tables(spark, tables, str(tmp_path), execute=True)
+    # The first was named but not yet recorded. Someone else has made the second's folder since.
+    for entry in tmp_path.glob("migration-progress/*/*.PROCESSED.json"):
+        entry.unlink()
+    (tmp_path / "taken" / "_VERIFIED").unlink()
+    files = data_files(tmp_path, "*.parquet")
+
+    progress = copy_tables(spark, tables, str(tmp_path), execute=True)
+    assert tuples(progress, "table_name", "phase") == [("named", "PROCESSED"), ("taken", "ERROR")]
+    assert data_files(tmp_path, "*.parquet") == files
+
+
 def test_one_tables_failure_does_not_stop_the_others(spark, rows, tmp_path):
     (tmp_path / "foreign").mkdir()
     (tmp_path / "foreign" / "precious").write_text("not ours")
