@@ -1,14 +1,13 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
 1. Lines are hashed, and each is counted over the whole corpus.
-2. A document that shares a rare line is paired with the first document that has it. So is one with
-   a passage's worth of frequent lines, or nothing else: what is copied very often isn't spared.
+2. A document whose shared lines add up to a block, or that has no others, is paired with the first
+   holder of each, however many documents have it.
    Each line names one partner, so pairs grow with the lines and not with their square.
 3. The lines that a pair has in common, looked up from its shorter side, are aligned by patience
    diff. So a long document with many partners is never repeated for each.
-4. A run of lines that is unbroken in both is deleted from the later document if it is a passage,
-   the whole document, or a shorter block with a rare line. A stock phrase alone, such as a licence
-   notice, is no sign of copying and stays.
+4. A run of lines that is unbroken in both is deleted from the later document if it is long enough
+   for a block, or the whole document.
 
 The first document with a line always keeps it. Lines end at LF and are compared without outer
 white space. Blank lines neither match nor break a block, and go only from inside one. Repeats
@@ -36,11 +35,8 @@ _OUTER_SPACE = " \t\r\f\v"
 
 @dataclass(frozen=True)
 class BlockRules:
-    # A line is rare if no more documents than this have it.
-    rare_documents: int = 32
-    # The characters that a block with a rare line needs, and those that any other needs.
+    # The characters that a block needs, however many documents have it.
     block_chars: int = 40
-    passage_chars: int = 200
 
 
 def delete_common_blocks(docs: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -92,7 +88,7 @@ def _deletions(docs: DataFrame, rules: BlockRules) -> DataFrame:
 
 def _common_blocks(docs: DataFrame, rules: BlockRules) -> DataFrame:
     """(doc, source, first_line, last_line) for each block to delete. Blocks may overlap."""
-    shared = materialize(_shared_lines(docs, rules))
+    shared = materialize(_shared_lines(docs))
     return map_rows(
         _common_lines(materialize(_pairs(shared, rules)), shared),
         partial(_aligned_blocks, rules),
@@ -111,8 +107,8 @@ def _cleaned(deletion: Column) -> Column:
     return F.when(deletion.isNull(), F.col("text")).otherwise(rest)
 
 
-def _shared_lines(docs: DataFrame, rules: BlockRules) -> DataFrame:
-    """(doc, n_lines, digest, chars, at, first, rare) for the lines of several documents.
+def _shared_lines(docs: DataFrame) -> DataFrame:
+    """(doc, n_lines, digest, chars, at, first) for the lines of several documents.
 
     ``at`` lists the line's occurrences in the document: each has its number, and its place among
     the ``n_lines`` lines that aren't blank. ``first`` is the first holder's (doc, n_lines).
@@ -133,17 +129,15 @@ def _shared_lines(docs: DataFrame, rules: BlockRules) -> DataFrame:
     )
     first = F.min(F.struct("doc", "n_lines"))
     counted = with_group_totals(lines, ["digest"], first=first, holders=F.count("*"))
-    rare = F.col("holders") <= rules.rare_documents
-    return counted.where(F.col("holders") > 1).withColumn("rare", rare).drop("holders")
+    return counted.where(F.col("holders") > 1).drop("holders")
 
 
 def _pairs(shared: DataFrame, rules: BlockRules) -> DataFrame:
     """(shorter, longer): each document with each of its earlier partners, by number of lines."""
-    substantial = (F.sum(F.size("at") * F.col("chars").cast("bigint")) >= rules.passage_chars) | (
+    substantial = (F.sum(F.size("at") * F.col("chars").cast("bigint")) >= rules.block_chars) | (
         F.sum(F.size("at")) == F.col("n_lines")
     )
-    by_rare_lines = F.collect_set(F.when(F.col("rare"), F.col("first")))
-    partners = F.when(substantial, F.collect_set("first")).otherwise(by_rare_lines)
+    partners = F.when(substantial, F.collect_set("first"))
     sides = F.struct("n_lines", "doc"), F.struct("partner.n_lines", "partner.doc")
     return (
         shared.where(F.col("first.doc") < F.col("doc"))
@@ -161,12 +155,12 @@ def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
         occurrences = F.struct("doc", "n_lines", "at").alias(f"in_{side}")
         return shared.select(F.col("doc").alias(side), "digest", occurrences, *facts)
 
-    offered = lookup(pairs, lines_of("shorter", "chars", "rare"), ["shorter"], spread_by="longer")
+    offered = lookup(pairs, lines_of("shorter", "chars"), ["shorter"], spread_by="longer")
     common = lookup(
         materialize(offered), lines_of("longer"), ["longer", "digest"], spread_by="shorter"
     )
     earlier, later = F.least("in_shorter", "in_longer"), F.greatest("in_shorter", "in_longer")
-    line = F.struct("chars", "rare", later["at"].alias("copy"), earlier["at"].alias("original"))
+    line = F.struct("chars", later["at"].alias("copy"), earlier["at"].alias("original"))
     by_pair = common.groupBy(later["doc"], earlier["doc"], later["n_lines"])
     return by_pair.agg(F.collect_list(line)).toDF("doc", "source", "n_lines", "lines")
 
@@ -193,7 +187,6 @@ def _aligned_blocks(rules: BlockRules, pairs: Iterator[tuple]) -> Iterator[tuple
         ]
         for _, run in groupby(matched, key=lambda match: match[0]):
             block = [at for _, at in run]
-            has_rare_line = any(lines[at.line]["rare"] for at in block)
-            enough = rules.block_chars if has_rare_line else rules.passage_chars
-            if sum(lines[at.line]["chars"] for at in block) >= enough or len(block) == n_lines:
+            chars = sum(lines[at.line]["chars"] for at in block)
+            if chars >= rules.block_chars or len(block) == n_lines:
                 yield doc, source, block[0].number, block[-1].number

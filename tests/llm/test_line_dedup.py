@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from lakeshift.llm.line_dedup import BlockRules, delete_common_blocks, drop_copied_text
+from lakeshift.llm.line_dedup import delete_common_blocks, drop_copied_text
 from tests.llm.building import (
     assert_clashing_columns_intact,
     bag,
@@ -39,20 +39,29 @@ def test_a_line_that_moved_across_a_block_is_not_aligned(spark):
     assert bag(delete_common_blocks(docs), "text") == {(lines(A, B, C),): 1, (C,): 1}
 
 
-def test_frequent_passages_and_copies_go_but_a_stock_line_stays(shuffling_spark):
+def test_frequent_blocks_and_copies_go_but_a_short_stock_line_stays(shuffling_spark):
     passage = lines(A, B, C, D)
     rows = [(number, lines(E, f"own {number}", passage)) for number in range(300)]
     rows += [(number, "Not found") for number in range(300, 900)]
-    expected = [(number, lines(E, f"own {number}")) for number in range(1, 300)]
-    expected += [rows[0], rows[300]]
+    rows += [(number, lines("Not found", f"own {number}")) for number in range(900, 1000)]
+    expected = [(number, f"own {number}") for number in range(1, 300)]
+    expected += [rows[0], rows[300], *rows[900:]]
     assert bag(drop_copied_text(table(shuffling_spark, rows))) == Counter(expected)
 
 
+@pytest.mark.parametrize("holders", [32, 33])
+def test_the_length_of_a_block_counts_and_not_its_frequency(spark, holders):
+    enough, short, halves = "e" * 40, "s" * 39, lines("a" * 20, "b" * 20)
+    rows = [(n, lines(enough, f"own {n}", short, f"more {n}", halves)) for n in range(holders)]
+    expected = [(n, lines(f"own {n}", short, f"more {n}")) for n in range(1, holders)]
+    assert bag(drop_copied_text(table(spark, rows))) == Counter([rows[0], *expected])
+
+
 def test_very_long_texts(compiling_spark):
     numbered = [f"line {number}" for number in range(30_000)]
     rows = [(1, lines(*numbered)), (2, lines(*numbered[:9000], "own", *numbered[9000:]))]
     rows += [(3, lines(*["again"] * 30_000)), (4, lines("own too", *["again"] * 30_000, "end"))]
-    found = drop_copied_text(table(compiling_spark, rows), BlockRules(rare_documents=2))
+    found = drop_copied_text(table(compiling_spark, rows))
     assert bag(found) == Counter([rows[0], (2, "own"), rows[2], (4, "own too\nend")])
 
 
