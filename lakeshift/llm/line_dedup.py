@@ -1,20 +1,26 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-1. Lines are hashed, and each is counted over the whole corpus.
-2. A document whose shared lines add up to a block, or that has no others, is paired with the first
-   holder of each, however many documents have it.
-   Each line names one partner, so pairs grow with the lines and not with their square.
+A *block* is an unbroken run of lines that has enough characters, or is a whole document. Each one
+that any earlier document has goes, wherever it stands there and however many documents have it.
+
+1. Lines are hashed, and those that only one document has are set aside.
+2. Every block is covered by *seeds*: blocks that are too short without their first line, or without
+   their last. A document is paired with the first holder of each of its seeds. So no block lacks
+   a partner, and pairs grow with the lines and not with their square.
 3. The lines that a pair has in common, looked up from its shorter side, are aligned by patience
    diff. So a long document with many partners is never repeated for each.
-4. A run of lines that is unbroken in both is deleted from the later document if it is long enough
-   for a block, or the whole document.
+4. A diff keeps to one order and uses a line once. The seeds that it leaves over, because they were
+   moved or repeated, are then aligned each on its own.
+5. The aligned blocks are deleted from the later document.
 
 The first document with a line always keeps it. Lines end at LF and are compared without outer
 white space. Blank lines neither match nor break a block, and go only from inside one. Repeats
-within a document stay. A null text stays null, and repeated rows all get the same result.
+within a document stay, unless an earlier one has the block. A null text stays null, and repeated
+rows all get the same result.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -108,10 +114,10 @@ def _cleaned(deletion: Column) -> Column:
 
 
 def _shared_lines(docs: DataFrame) -> DataFrame:
-    """(doc, n_lines, digest, chars, at, first) for the lines of several documents.
+    """(doc, n_lines, digest, chars, at) for the lines of several documents.
 
     ``at`` lists the line's occurrences in the document: each has its number, and its place among
-    the ``n_lines`` lines that aren't blank. ``first`` is the first holder's (doc, n_lines).
+    the ``n_lines`` lines that aren't blank.
     """
 
     def described(line: Column, number: Column) -> Column:
@@ -127,24 +133,25 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
         .groupBy("doc", "n_lines", "line.digest", "line.chars")
         .agg(F.collect_set(F.struct("place", "line.number")).alias("at"))
     )
-    first = F.min(F.struct("doc", "n_lines"))
-    counted = with_group_totals(lines, ["digest"], first=first, holders=F.count("*"))
+    counted = with_group_totals(lines, ["digest"], holders=F.count("*"))
     return counted.where(F.col("holders") > 1).drop("holders")
 
 
 def _pairs(shared: DataFrame, rules: BlockRules) -> DataFrame:
     """(shorter, longer): each document with each of its earlier partners, by number of lines."""
-    substantial = (F.sum(F.size("at") * F.col("chars").cast("bigint")) >= rules.block_chars) | (
-        F.sum(F.size("at")) == F.col("n_lines")
+    lines = F.collect_list(F.struct("digest", "chars", "at"))
+    runs = map_rows(
+        shared.groupBy("doc", "n_lines").agg(lines.alias("lines")),
+        partial(_hashed_runs, rules),
+        f"doc {KEY_TYPE}, n_lines int, digest binary, is_seed boolean",
     )
-    partners = F.when(substantial, F.collect_set("first"))
-    sides = F.struct("n_lines", "doc"), F.struct("partner.n_lines", "partner.doc")
+    first = F.min(F.struct("doc", "n_lines"))
+    sides = F.struct("n_lines", "doc"), F.struct("first.n_lines", "first.doc")
     return (
-        shared.where(F.col("first.doc") < F.col("doc"))
-        .groupBy("doc", "n_lines")
-        .agg(partners.alias("partners"))
-        .withColumn("partner", F.explode("partners"))
+        with_group_totals(materialize(runs), ["digest"], first=first)
+        .where(F.col("is_seed") & (F.col("first.doc") < F.col("doc")))
         .select(F.least(*sides)["doc"].alias("shorter"), F.greatest(*sides)["doc"].alias("longer"))
+        .distinct()
     )
 
 
@@ -160,7 +167,7 @@ def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
         materialize(offered), lines_of("longer"), ["longer", "digest"], spread_by="shorter"
     )
     earlier, later = F.least("in_shorter", "in_longer"), F.greatest("in_shorter", "in_longer")
-    line = F.struct("chars", later["at"].alias("copy"), earlier["at"].alias("original"))
+    line = F.struct("digest", "chars", later["at"].alias("copy"), earlier["at"].alias("original"))
     by_pair = common.groupBy(later["doc"], earlier["doc"], later["n_lines"])
     return by_pair.agg(F.collect_list(line)).toDF("doc", "source", "n_lines", "lines")
 
@@ -168,25 +175,68 @@ def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
 class _Occurrence(NamedTuple):
     place: int
     number: int
-    line: int
+    digest: bytes
+    chars: int
 
 
 def _in_order(lines: list[dict], side: str) -> list[_Occurrence]:
-    found = ((line, at) for line, described in enumerate(lines) for at in described[side])
-    return sorted(_Occurrence(at["place"], at["number"], line) for line, at in found)
+    return sorted(
+        _Occurrence(at["place"], at["number"], line["digest"], line["chars"])
+        for line in lines
+        for at in line[side]
+    )
+
+
+def _digest(run: list[_Occurrence]) -> bytes:
+    return hashlib.md5(b"".join(at.digest for at in run), usedforsecurity=False).digest()
+
+
+def _is_block(rules: BlockRules, n_lines: int, run: list[_Occurrence]) -> bool:
+    return sum(at.chars for at in run) >= rules.block_chars or len(run) == n_lines
+
+
+def _short_runs(rules: BlockRules, lines: list[_Occurrence]) -> Iterator[list[_Occurrence]]:
+    """The seeds, and all shorter runs: any of those may be the whole of a later document."""
+    for start, head in enumerate(lines):
+        yield [head]
+        chars = head.chars
+        for end in range(start + 1, len(lines)):
+            tail = lines[end]
+            chars += tail.chars
+            broken = tail.place - head.place != end - start
+            if broken or chars - max(head.chars, tail.chars) >= rules.block_chars:
+                break
+            yield lines[start : end + 1]
+
+
+def _hashed_runs(rules: BlockRules, docs: Iterator[tuple]) -> Iterator[tuple]:
+    for doc, n_lines, lines in docs:
+        runs = _short_runs(rules, _in_order(lines, "at"))
+        distinct = {_digest(run): _is_block(rules, n_lines, run) for run in runs}
+        for digest, is_seed in distinct.items():
+            yield doc, n_lines, digest, is_seed
+
+
+def _unbroken(matches: Iterable[tuple[_Occurrence, _Occurrence]]) -> Iterator[list[_Occurrence]]:
+    """The runs of the copy's lines whose matches follow each other in the original too."""
+    shifted = sorted({(at.place - other.place, at) for at, other in matches})
+    # Along an unbroken run the shift stays the same, and the place rises with the count of matches.
+    keyed = [((shift, at.place - count), at) for count, (shift, at) in enumerate(shifted)]
+    for _, run in groupby(keyed, key=lambda match: match[0]):
+        yield [at for _, at in run]
 
 
 def _aligned_blocks(rules: BlockRules, pairs: Iterator[tuple]) -> Iterator[tuple]:
     for doc, source, n_lines, lines in pairs:
         copy, original = _in_order(lines, "copy"), _in_order(lines, "original")
-        matches = patience_matches([at.line for at in copy], [at.line for at in original])
-        # Along an unbroken run, both places rise in step with the count of matches.
-        matched = [
-            ((copy[i].place - count, original[j].place - count), copy[i])
-            for count, (i, j) in enumerate(matches)
-        ]
-        for _, run in groupby(matched, key=lambda match: match[0]):
-            block = [at for _, at in run]
-            chars = sum(lines[at.line]["chars"] for at in block)
-            if chars >= rules.block_chars or len(block) == n_lines:
-                yield doc, source, block[0].number, block[-1].number
+        is_block = partial(_is_block, rules, n_lines)
+        places = patience_matches([at.digest for at in copy], [at.digest for at in original])
+        matches = {(copy[i], original[j]) for i, j in places}
+        left_over = set(copy).difference(*filter(is_block, _unbroken(matches)))
+        if left_over:
+            offered = {_digest(run): run for run in _short_runs(rules, original)}
+            for seed in filter(is_block, _short_runs(rules, copy)):
+                if not left_over.isdisjoint(seed):
+                    matches.update(zip(seed, offered.get(_digest(seed), ())))
+        for block in filter(is_block, _unbroken(matches)):
+            yield doc, source, block[0].number, block[-1].number

@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -34,9 +36,47 @@ def test_aligned_blocks_go_from_the_later_document(either_spark):
     assert [found[doc_id].lines_deleted for doc_id in (1, 2, 3, 4)] == [0, 5, 0, 2]
 
 
-def test_a_line_that_moved_across_a_block_is_not_aligned(spark):
+def test_a_line_that_moved_across_a_block_goes_too(spark):
     docs = table(spark, [(1, lines(A, B, C)), (2, lines(C, A, B))])
-    assert bag(delete_common_blocks(docs), "text") == {(lines(A, B, C),): 1, (C,): 1}
+    first, second = delete_common_blocks(docs).orderBy("doc_id").collect()
+    assert (first.text, second.text) == (lines(A, B, C), "")
+    assert list(map(tuple, second.deleted_blocks)) == [(0, 0, 1), (1, 2, 1)]
+
+
+def test_a_stock_line_that_crosses_a_block_does_not_save_it(spark):
+    rows = [(0, lines("ok", A))] + [(n, lines(A, f"own {n}", "ok")) for n in range(1, 20)]
+    expected = [(n, lines(f"own {n}", "ok")) for n in range(1, 20)]
+    assert bag(drop_copied_text(table(spark, rows))) == Counter([rows[0], *expected])
+
+
+def test_a_block_that_neither_the_first_nor_the_nearest_holder_of_its_lines_has(spark):
+    a, b = "a" * 25, "b" * 25
+    rows = [(1, lines(a, "x", b)), (2, lines(a, b, "y")), (3, lines(b, "z", a))]
+    found = drop_copied_text(table(spark, [*rows, (4, lines("own", a, b))]))
+    assert bag(found) == Counter([*rows, (4, "own")])
+
+
+def test_deletes_what_comparing_all_runs_deletes(shuffling_spark):
+    generator = random.Random(5)
+    stock = [letter * size for letter, size in zip("abcdefghi", (1, 2, 5, 9, 14, 20, 20, 39, 40))]
+    texts = [generator.choices(stock, k=generator.randint(1, 12)) for _ in range(400)]
+    expected, earlier = [], set()
+    for text in texts:
+        runs = {(i, j): tuple(text[i:j]) for i, j in combinations(range(len(text) + 1), 2)}
+        gone = set()
+        for span, run in runs.items():
+            if run in earlier and (len("".join(run)) >= 40 or len(run) == len(text)):
+                gone.update(range(*span))
+        expected.append(lines(*(line for at, line in enumerate(text) if at not in gone)))
+        earlier.update(runs.values())
+    docs = table(shuffling_spark, enumerate(lines(*text) for text in texts))
+    assert bag(delete_common_blocks(docs), "doc_id", "text") == Counter(enumerate(expected))
+
+
+def test_a_long_text_in_reverse_order(compiling_spark):
+    parts = [prose(number, 15) for number in range(10_000)]
+    rows = [(1, lines(*parts)), (2, lines("own", *reversed(parts)))]
+    assert bag(drop_copied_text(table(compiling_spark, rows))) == Counter([rows[0], (2, "own")])
 
 
 def test_frequent_blocks_and_copies_go_but_a_short_stock_line_stays(shuffling_spark):
