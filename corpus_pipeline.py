@@ -5,6 +5,7 @@ result is written to the shared folder and read again, so no stage recomputes an
 last return the columns that they were given; the operators define what becomes of odd rows.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +31,19 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark``."""
+    """Drop the documents that contain an item of the folder's ``benchmark``, or the rest of one.
+
+    Deleting copied lines can cut an item apart, so the uncut texts in the folder's ``documents``
+    count too. Without that table, the given texts are taken to be uncut.
+    """
     items = read_table(spark, sf_dir, "benchmark", "item_id", "text")
-    return decontamination.drop_contaminated(docs, items)
+    try:
+        originals = read_table(spark, sf_dir, "documents", "doc_id", "text")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return decontamination.drop_contaminated(docs, items)
+    return decontamination.drop_contaminated_after_edits(docs, originals, items)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from lakeshift.errors import InvalidSettings
 from lakeshift.llm.characters import UNSPACED_CHARACTERS, WORD_CHARACTERS
 from lakeshift.llm.documents import (
     annotate,
+    beside_texts,
     document_key,
     id_of,
     select_documents,
@@ -86,6 +87,43 @@ def drop_contaminated(
     return select_documents(docs, found.select("doc").distinct(), "left_anti")
 
 
+def drop_contaminated_after_edits(
+    docs: DataFrame,
+    originals: DataFrame,
+    items: DataFrame,
+    threshold: float = THRESHOLD,
+    width: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """The rows that contain no item, and no shingle of an item that their original contained.
+
+    An edit can leave too little of an item to reach the threshold. A row that ``originals`` lacks
+    counts as edited, and stems from the rows there that have its id.
+    """
+    suspects = materialize(_sharing_a_shingle(docs.select("doc_id", "text"), items, width))
+    key = document_key()
+    ids = beside_texts(materialize(suspects.select(key["id"].alias("id")).distinct()))
+    earlier = materialize(
+        originals.select("doc_id", "text").join(ids, key["id"] == F.col("id"), "left_semi")
+    )
+    found = _matches(suspects.union(earlier), items, threshold, width)
+    edited = suspects.select(key.alias("doc")).subtract(earlier.select(key))
+    contained = found.select(F.col("doc.id").alias("id"), "item").distinct()
+    inherited = edited.join(contained, F.col("doc.id") == F.col("id")).select("doc", "item")
+    sets = _named_items(items, width).select("item", "shingles").dropDuplicates(["item"])
+    remains = _containments(suspects, materialize(inherited), sets, width).where("containment > 0")
+    leaks = found.select("doc").union(remains.select("doc")).distinct()
+    return select_documents(docs, leaks, "left_anti")
+
+
+def _sharing_a_shingle(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """The rows that have a shingle of any item. No other row can hold an item or a part of one."""
+    hashes = F.explode(F.transform(_shingles(width), lambda s: F.xxhash64(s))).alias("hash")
+    known = materialize(_with_words(items, "item_id").select(hashes).distinct())
+    held = _with_words(on_all_cores(texts), document_key().alias("doc")).select("doc", hashes)
+    hits = lookup(held, known, ["hash"], spread_by="doc", mostly_misses=True)
+    return select_documents(texts, hits.select("doc").distinct())
+
+
 def _with_words(rows: DataFrame, key: Column | str) -> DataFrame:
     """(key, words). Coming from a generator, the words can't be inlined into every shingle."""
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
@@ -109,7 +147,17 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
     if not 0 < threshold <= 1 or width < 1:
         raise InvalidSettings("the threshold must lie in (0, 1], and a shingle needs a word")
     texts = docs.select("doc_id", "text")
-    named = materialize(
+    named = _named_items(items, width)
+    sets = named.select("item", "shingles").dropDuplicates(["item"])
+    candidates = materialize(_candidates(texts, _item_sketches(sets, threshold), width))
+    verified = _containments(texts, candidates, sets, width)
+    found = materialize(verified.where(F.col("containment") >= threshold))
+    return found.join(named.select("item", "item_id"), "item")
+
+
+def _named_items(items: DataFrame, width: int) -> DataFrame:
+    """(item_id, item, shingles), where ``item`` is a digest of the words."""
+    return materialize(
         _with_words(items, "item_id")
         .select(
             "item_id",
@@ -118,11 +166,6 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
         )
         .dropDuplicates(["item_id", "item"])
     )
-    sets = named.select("item", "shingles").dropDuplicates(["item"])
-    candidates = materialize(_candidates(texts, _item_sketches(sets, threshold), width))
-    verified = _containments(texts, candidates, sets, width)
-    found = materialize(verified.where(F.col("containment") >= threshold))
-    return found.join(named.select("item", "item_id"), "item")
 
 
 def _item_sketches(sets: DataFrame, threshold: float) -> DataFrame:

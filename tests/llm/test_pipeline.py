@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from lakeshift.workspace import materialize
-from tests.llm.building import edited, prose, table, with_clashing_columns
+from tests.llm.building import bag, edited, prose, table, with_clashing_columns
 from tests.llm.test_bpe import WORDS, expected
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -36,6 +36,28 @@ def test_each_stage_takes_effect(spark, tmp_path):
     }
 
 
+def test_the_rest_of_an_item_that_lost_copied_lines_is_a_leak(spark, tmp_path):
+    head, middle, tail = prose("head", 6), prose("middle", 40), prose("tail", 6)
+    item = f"{head}\n{middle}\n{tail}"
+    texts = [
+        (1, f"{prose(1, 50)}\n{item}"),
+        (2, f"{prose(2, 50)} {item} end"),
+        (3, f"{prose(3, 50)}\n{item}"),
+        (4, f"{prose(4, 50)} {head}\n{middle}"),
+        (5, f"{prose(5, 50)} {head}\n{prose(1, 50)}"),
+        (None, f"{prose(6, 50)} {item} last"),
+        (None, f"{prose(7, 50)} {head}"),
+    ]
+    rows = [(doc_id, text, "aa", None, None) for doc_id, text in texts]
+    table(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    items = table(spark, [(1, item)], "item_id bigint, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    cut = materialize(corpus_pipeline.delete_copied_lines(spark, table(spark, rows, COLUMNS), ""))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, cut, str(tmp_path))
+    clean = [(3, prose(3, 50)), (5, f"{prose(5, 50)} {head}"), texts[-1]]
+    assert bag(kept, "doc_id", "text") == Counter(clean)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, with_benchmark(spark, tmp_path)).isEmpty()
