@@ -1,7 +1,8 @@
 """Each corpus operator on the whole tables of a data folder, with a compact row per input row.
 
 The folder holds ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
+role, text), each as ``<name>.parquet``.
 """
 
 import os
@@ -12,13 +13,18 @@ from pyspark.sql import functions as F
 from lakeshift.llm import bpe, decontamination, language, quality, toxicity, url_filter
 from lakeshift.llm.bpe_model import BpeModel
 from lakeshift.llm.exact_dedup import exact_groups
+from lakeshift.llm.jaccard_join import jaccard_components
 from lakeshift.llm.line_dedup import delete_common_blocks
 from lakeshift.llm.near_dedup import near_duplicate_classes
+from lakeshift.llm.prefix_trie import build_trie, with_end_digests
+from lakeshift.llm.token_alignment import align_tokenizers
+from lakeshift.llm.token_links import TokenizerPair
 from lakeshift.llm.warc import write_archive
 from lakeshift.operators.sizing import on_all_cores
 from lakeshift.workspace import Output
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # (host, path, verdict)
 URL_RULES = (
@@ -39,6 +45,13 @@ def load_tokenizer(path: str | None = None) -> BpeModel:
     return BpeModel(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def load_tokenizer_pair(folder: str | None = None) -> TokenizerPair:
+    """The two tokenizers to align, from ``folder`` or the one that TOKENIZER_DIR names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ALIGNED_TOKENIZER_FILES)
+    return TokenizerPair.from_files(*files)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", "doc_id", "text")
 
@@ -130,3 +143,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages", "page_id", "url")
     judged = url_filter.judge_urls(pages, url_filter.rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual those pairs are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    pair = load_tokenizer_pair(tokenizers)
+    aligned = align_tokenizers(_texts(spark, data_dir), pair, keep_groups_as=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct beginning of a conversation, and what sharing it and all after it saves."""
+    return describe_trie(read_table(spark, data_dir, "conversations"))
+
+
+def describe_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`conversation_trie` for any turns, and any conversations without turns."""
+    return with_end_digests(build_trie(turns, conv_ids)).drop("node", "entered_at", "left_at")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those whose three-word shingles are 90% alike."""
+    return jaccard_components(_texts(spark, data_dir))

@@ -16,7 +16,16 @@ def fetched(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-@pytest.mark.parametrize("job", [jobs.exact_dedup, jobs.warc_round_trip, jobs.url_verdicts])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.exact_dedup,
+        jobs.warc_round_trip,
+        jobs.url_verdicts,
+        jobs.conversation_trie,
+        jobs.jaccard_join,
+    ],
+)
 def test_against_sql(compiling_spark, data_root, job):
     data_dir = f"{data_root}/sf0.01"
     assert_matches_sql(job(compiling_spark, data_dir), stated_result(job), data_dir)
