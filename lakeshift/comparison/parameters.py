@@ -17,23 +17,21 @@ from lakeshift.vocabulary import LEFT, RIGHT
 BUILT_IN_KEYS = ("LOCATION", "MANAGEDLOCATION", "COMMENT", "DB_NAME", "OWNER_NAME", "OWNER_TYPE")
 
 
-def read_parameters(databases: DataFrame) -> DataFrame:
-    """(env, db_name, position, prop_key, prop_value) from a ``params_text`` like ``{a=b, c=d}``.
+def parameters_of_database() -> Column:
+    """A database's (prop_key, prop_value) in order: the ``exact_params`` of an extract.
 
-    That form has no escapes, so a value with a comma or an equals sign can't be recovered.
+    Otherwise they are read from a ``params_text`` like ``{a=b, c=d}``. That form has no escapes, so
+    a value with a comma or an equals sign can't be recovered from it.
     """
-    inner = F.regexp_extract(trimmed(F.col("params_text")), r"(?s)\A\{(.*)\}\z", 1)
-    pieces = databases.select("env", "db_name", F.posexplode(F.split(inner, ",")))
 
-    def half(index: int) -> Column:
-        return F.btrim(trimmed(F.get(F.split("col", "="), index)), F.lit("'\""))
+    def pair(piece: Column) -> Column:
+        halves = F.split(piece, "=")
+        key, value = (F.btrim(trimmed(F.get(halves, at)), F.lit("'\"")) for at in (0, 1))
+        is_whole = (F.size(halves) == 2) & (key != "") & (value != "")
+        return F.when(is_whole, F.struct(key.alias("prop_key"), value.alias("prop_value")))
 
-    return (
-        pieces.where(F.size(F.split("col", "=")) == 2)
-        .select("env", "db_name", "pos", half(0), half(1))
-        .toDF("env", "db_name", "position", "prop_key", "prop_value")
-        .where((F.col("prop_key") != "") & (F.col("prop_value") != ""))
-    )
+    inner = F.regexp_extract(trimmed(F.col("params_text")), r"(?s)\A\{(.*)\}\z", 1)
+    return F.coalesce("exact_params", F.array_compact(F.transform(F.split(inner, ","), pair)))
 
 
 def merge_parameters(catalog: Catalog, settings: Settings) -> DataFrame:
@@ -58,13 +56,16 @@ def merge_parameters(catalog: Catalog, settings: Settings) -> DataFrame:
         (old == carried, "SAME"),
         otherwise="UPDATE",
     )
+    listed = parameters_of_database()
     sources = catalog.databases(LEFT).select(
-        "db_name", target_database(settings).alias("target_db"), F.col("params_text").alias(LEFT)
+        "db_name", target_database(settings).alias("target_db"), listed.alias(LEFT)
     )
-    targets = catalog.databases(RIGHT).select("db_name", "params_text").toDF("target_db", RIGHT)
-    paired = sources.join(targets, "target_db", "left")
+    targets = catalog.databases(RIGHT).select("db_name", listed).toDF("target_db", RIGHT)
     return (
-        read_parameters(paired.unpivot("db_name", [LEFT, RIGHT], "env", "params_text"))
+        sources.join(targets, "target_db", "left")
+        .unpivot("db_name", [LEFT, RIGHT], "env", "listed")
+        .select("env", "db_name", F.posexplode("listed").alias("position", "pair"))
+        .select("env", "db_name", "position", "pair.*")
         .where((F.col("env") == RIGHT) | ~stays_behind)
         .groupBy("db_name", "prop_key")
         .agg(last_on(RIGHT).alias("old_value"), last_on(LEFT).alias("carried"))

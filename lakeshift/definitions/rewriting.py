@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.definitions.repairs import ALL_REPAIRS, apply_repairs
-from lakeshift.functions import ddl, edits, formats, properties
+from lakeshift.functions import ddl, edits, formats, paths, properties
 from lakeshift.functions import ddl_text as T
 from lakeshift.functions.conditions import first_fit, notes
 from lakeshift.settings import Settings
@@ -123,6 +123,10 @@ def define_targets(
         head = edits.store_by_iceberg(head, convertible)
         new_values |= {key: F.when(convertible, v) for key, v in _iceberg_markers(settings).items()}
         changes["NOT_CONVERTED_TO_ICEBERG"] = ~convertible
+    if settings.copy_avro_schemas:
+        url = ddl.avro_schema_url(text)
+        copied_to = paths.replace_namespace(url, settings.target_namespace)
+        new_values[Prop.AVRO_SCHEMA_URL] = F.when(paths.namespace(url).isNotNull(), copied_to)
     if sealed:
         before = F.col("fingerprint")
         new_values[Prop.SCHEMA_SEAL] = schema_seal(before, ddl.fingerprint(F.col("head")))

@@ -3,6 +3,7 @@
 Data never passes through here; it is read and written by Spark tasks.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,11 @@ def unique_child(parent: str, label: str) -> str:
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:16]}"
 
 
+def not_a_pattern(path: str) -> str:
+    """The path as Spark's readers must be given it, which take some characters for wildcards."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, uri: str) -> str:
     """The one spelling of a path, with scheme and authority and without dot segments."""
     store, path = _locate(spark, uri)

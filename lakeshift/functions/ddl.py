@@ -100,5 +100,10 @@ def buckets(text: Column) -> Column:
     return F.coalesce(T.find(text, BUCKET_LINE).try_cast("int"), F.lit(0))
 
 
+def avro_schema_url(text: Column) -> Column:
+    """Where the table keeps its Avro schema; null if not in a file."""
+    return read_location(properties.value(text, Prop.AVRO_SCHEMA_URL))
+
+
 def serde_path(text: Column) -> Column:
     return T.unescaped(T.find(text, rf"{BEFORE_SERDE_PATH}.*?'(.*)'"))

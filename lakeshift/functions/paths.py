@@ -4,6 +4,8 @@ A location is a *namespace* (``scheme://authority``, absent for a bare path) and
 are compared by whole segments, so ``/data`` never matches ``/database``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,15 @@ def replace_namespace(location: Column, new_namespace: str) -> Column:
     return on_namespace(with_leading_slash(path(location)), new_namespace)
 
 
+def through_mounts(location: Column, mounts: Mapping[str, str]) -> Column:
+    """The location with its namespace replaced by where that is mounted, if it is anywhere."""
+    if not mounts:
+        return location
+    roots = F.map_from_arrays(F.lit(list(mounts)), F.lit(list(mounts.values())))
+    mounted = F.concat(F.try_element_at(roots, namespace_or_empty(location)), path(location))
+    return F.coalesce(mounted, location)
+
+
 def child(folder: Column, *names: Column) -> Column:
     """A folder below ``folder``. Null names are left out; a null folder gives null."""
     return F.concat(folder, F.concat_ws("/", F.lit(""), *names))

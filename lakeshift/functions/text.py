@@ -4,6 +4,7 @@ from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, TimestampType
 
 
 def trimmed(text: Column) -> Column:
@@ -33,3 +34,22 @@ def fill(template: str, **values: Column | str) -> Column:
         if name:
             parts.append(F.lit(values[name]) if name in values else name)
     return F.concat(*parts)
+
+
+def as_text(value: Column, data_type: DataType) -> Column:
+    """A plain value as a text table holds it: instants in UTC, and bytes in base 64 on one line."""
+    if isinstance(data_type, BinaryType):
+        return F.translate(F.base64(value), "\r\n", "")
+    if isinstance(data_type, TimestampType):
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
+    return value.cast("string")
+
+
+def from_text(text: Column, data_type: DataType) -> Column:
+    """The reverse of :func:`as_text`; null for a text that is no such value."""
+    if isinstance(data_type, BinaryType):
+        return F.try_to_binary(text, F.lit("base64"))
+    if isinstance(data_type, TimestampType):
+        text = F.concat(text, F.lit("Z"))
+    return text.try_cast(data_type)

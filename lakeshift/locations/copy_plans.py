@@ -1,6 +1,7 @@
 """Folding table and partition moves into folder copies.
 
-A *job* copies one or more source folders, each under its own name, into one target folder.
+A *job* copies one or more source folders into one target folder. There each becomes its *final*
+folder, which has its own name unless the location map renames it.
 """
 
 from collections.abc import Sequence
@@ -25,6 +26,7 @@ from lakeshift.vocabulary import LEFT, RIGHT
 from lakeshift.workspace import materialize, materialize_all
 
 JOB = ["db_name", "target_dir"]
+_MOVE = [*JOB, "source_dir", "final_dir"]
 
 
 def _selected(catalog: Catalog, settings: Settings) -> DataFrame:
@@ -41,7 +43,7 @@ def moving_folders(catalog: Catalog, settings: Settings) -> DataFrame:
 
 
 def fold_moves(folders: DataFrame, consolidate: bool = False) -> DataFrame:
-    """Add ``source_dir`` and ``target_dir``, or a ``rejection`` for a partition that has none.
+    """Add source_dir, target_dir and final_dir, or a ``rejection`` for a partition without any.
 
     A partition is traced up to the table folder that it lies in, so standard partitions fold into
     their table's copy. Consolidating goes one further, to the folder that holds the table.
@@ -55,31 +57,36 @@ def fold_moves(folders: DataFrame, consolidate: bool = False) -> DataFrame:
         (is_stray & F.col("mapped_path").isNull(), "UNMAPPED_OUTSIDE_TABLE"),
     )
     keys = F.coalesce(partitions.key_count(part_name), F.lit(0))
+    above = keys + 1 if consolidate else keys
     return folders.withColumns(
         {
             "rejection": rejection,
-            "source_dir": paths.reduced_by(location, keys + 1 if consolidate else keys),
+            "source_dir": paths.reduced_by(location, above),
+            "final_dir": paths.reduced_by(F.col("new_location"), above),
             "target_dir": paths.reduced_by(F.col("new_location"), keys + 1),
         }
     )
 
 
 def distinct_moves(folded: DataFrame) -> DataFrame:
-    return folded.where(F.col("rejection").isNull()).select(*JOB, "source_dir").distinct()
+    return folded.where(F.col("rejection").isNull()).select(_MOVE).distinct()
 
 
 def moves_and_rejections(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct moves and the rejected partitions, from a single pass over the folders."""
     rejected = F.isnotnull("rejection")
     names = (F.when(rejected, F.col(c)).alias(c) for c in ("tbl_name", "part_name", "location"))
-    both = materialize(folded.select(*JOB, "source_dir", *names, "rejection").distinct())
-    return distinct_moves(both), both.where(rejected).drop("source_dir", "target_dir")
+    both = materialize(folded.select(*_MOVE, *names, "rejection").distinct())
+    return distinct_moves(both), both.where(rejected).drop(*_MOVE[1:])
 
 
 def settle_conflicts(moves: DataFrame) -> DataFrame:
     """One target per source folder: the smallest of its ``target_count`` targets."""
-    return moves.groupBy("db_name", "source_dir").agg(
-        F.min("target_dir").alias("target_dir"), F.count("*").alias("target_count")
+    targets = moves.groupBy(*JOB, "source_dir").agg(F.min("final_dir").alias("final_dir"))
+    return (
+        targets.groupBy("db_name", "source_dir")
+        .agg(F.min(F.struct("target_dir", "final_dir")).alias("won"), F.count("*").alias("n"))
+        .select("db_name", "source_dir", "won.*", F.col("n").alias("target_count"))
     )
 
 
@@ -241,8 +248,8 @@ def find_collisions(folders: DataFrame) -> DataFrame:
 
 
 def write_plans(plan: DataFrame, folder: str, per: Sequence[str] = ("db_name",)) -> None:
-    """One text per database, with a tab-separated line of job, target and source for each copy."""
-    line = F.concat_ws("\t", "job_no", "target_dir", "source_dir")
+    """One text per database, with a tab-separated line of job, target, source and final folder."""
+    line = F.concat_ws("\t", "job_no", "target_dir", "source_dir", "final_dir")
     write_text_groups(plan, folder, group=per, order=["job_no", "source_dir"], line=line)
 
 

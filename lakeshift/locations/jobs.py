@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from lakeshift import site
 from lakeshift.errors import InvalidSettings
-from lakeshift.functions import partitions, paths, properties
+from lakeshift.functions import ddl, partitions, paths
 from lakeshift.locations import copy_plans, map_building, translation, warehouses
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.sizing import on_all_cores
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.sources.schemas import read_table
-from lakeshift.vocabulary import LEFT, NATIVE_KINDS, TRANSFER_PREFIX, Prop
+from lakeshift.vocabulary import LEFT, NATIVE_KINDS, TRANSFER_PREFIX
 from lakeshift.workspace import Output, concurrently, materialize
 
 GATHERING = site.preset(gather_strays=True)
@@ -58,9 +58,9 @@ def avro_schema_relocation(
 ) -> DataFrame:
     """Tables that keep their Avro schema in a file, and where the target needs that file.
 
-    :func:`~lakeshift.movement.file_copy.copy_files` can copy the distinct pairs of URLs.
+    A run with the setting ``copy_avro_schemas`` copies them.
     """
-    url = paths.read_location(properties.value(F.col("ddl"), Prop.AVRO_SCHEMA_URL))
+    url = ddl.avro_schema_url(F.col("ddl"))
     catalog = Catalog.from_parquet(spark, data_dir)
     tables = catalog.candidates(kinds=()).withColumn("source_url", url)
     source = F.col("source_url")
@@ -206,10 +206,10 @@ def copy_plan(
     settings: Settings = site.DIRECT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The fewest folder copies that move all tables: which source goes into which target folder.
+    """The fewest folder copies that move all tables: which source goes where, under what name.
 
-    Writes the texts ``plans`` and ``source_lists``, and the tables ``rejected_partitions`` and
-    ``lost_targets``.
+    Writes the texts ``plans``, whose lines end in the folder that a source becomes, and
+    ``source_lists``, and the tables ``rejected_partitions`` and ``lost_targets``.
     """
     folders = copy_plans.moving_folders(Catalog.from_parquet(spark, data_dir), settings)
     moves, rejections = copy_plans.moves_and_rejections(copy_plans.fold_moves(folders))
@@ -226,7 +226,7 @@ def copy_plan(
             lambda: output.table("lost_targets", copy_plans.lost_targets(moves, plan)),
         ],
     )
-    return plan.select("db_name", "source_dir", "target_dir", "target_count", "job_no")
+    return plan.select("db_name", "source_dir", "target_dir", "target_count", "job_no", "final_dir")
 
 
 def copy_jobs_consolidated(

@@ -33,6 +33,12 @@ MESSAGES = {
     "UP_TO_DATE": "The target's table has the same structure, and there are no partitions to add.",
     "TARGET_PURGES": "The target's table differs but owns its data, so it isn't replaced.",
     "TARGET_IS_LINKED": "Loading the target's table would overwrite the source's own files.",
+    "LOSSY_TARGET": "The target's table can't hold all values of the source, so it isn't reloaded.",
+    "NO_DATABASE_FOLDER": "Replication hasn't brought its database's folder to the standby.",
+    "NO_TABLE_FOLDER": "Replication hasn't brought its folder to the standby.",
+    "PARTITIONS_MISSING": "Replication hasn't brought all its partitions' folders to the standby.",
+    "SCHEMA_FILE_CONTESTED": "Another table's different schema file would take the same place.",
+    "SCHEMA_FILE_MISSING": "Its Avro schema file couldn't be copied, so it wasn't created.",
     "MISSING": "The target has no native table of this name to convert.",
     "INELIGIBLE": "Two clusters can't share the files of a transactional table.",
     "TOO_MANY_PARTITIONS": "It has more partitions than this way of copying is trusted with.",
@@ -51,7 +57,10 @@ MESSAGES = {
     "ARCHIVE_EXISTS": "Another table has the name that its archive would take.",
     "TARGET_OCCUPIED": "One of its new folders has, or would get, files that aren't its own.",
     "COPY_FAILED": "Not all of its data arrived, so its catalog entries weren't changed.",
+    "NOT_AT_REST": "It was still being written to after the last copy, so it wasn't switched.",
+    "TABLE_CHANGED": "It was dropped, moved or redefined during its copy. Plan it again.",
     "STATEMENT_FAILED": "The warehouse rejected one of its statements.",
+    "UNDO_FAILED": "It is half switched: a statement was rejected, and so was undoing the others.",
     # What was changed, or needs a look.
     "FORM_FEED": "The form feed separator is now written in octal.",
     "ORC": "A delimited row format was removed from an ORC table.",
@@ -72,6 +81,7 @@ MESSAGES = {
     "OVERWRITES_SOURCE": "The target's table lies in the source's folder, so it isn't reloaded.",
     "SCHEMA_DIFFERS": "The target's table is reloaded although its structure differs.",
     "TARGET_SHARES_FOLDER": "The target's old or new folder holds the source's. Check it first.",
+    "RELATIVE_SCHEMA_URL": "Its schema URL names no storage, and is taken to mean the default one.",
     "READS_MISSING_TABLE": "It reads a table that the target doesn't have.",
 }
 

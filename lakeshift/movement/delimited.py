@@ -10,10 +10,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StructType, TimestampType
+from pyspark.sql.types import AtomicType, StructType
 
 from lakeshift.errors import InvalidSettings
-from lakeshift.functions.text import fill
+from lakeshift.functions.text import as_text, fill, from_text
 from lakeshift.movement.layout import columns
 
 NULL_MARKER = r"\N"
@@ -25,21 +25,6 @@ def _replace_all(text: Column, *replacements: tuple[str, str]) -> Column:
     return text
 
 
-def _as_text(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, TimestampType):
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
-    return F.base64(value) if isinstance(data_type, BinaryType) else value.cast("string")
-
-
-def _from_text(text: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, BinaryType):
-        return F.try_to_binary(text, F.lit("base64"))
-    if isinstance(data_type, TimestampType):
-        text = F.concat(text, F.lit("Z"))
-    return text.try_cast(data_type)
-
-
 @dataclass(frozen=True)
 class TextTable:
     location: str
@@ -60,7 +45,7 @@ class TextTable:
             ("\\", r"\\"), (self.separator, f"\\{self.separator}"), ("\n", r"\n"), ("\r", r"\r")
         ]
         fields = [
-            F.coalesce(_replace_all(_as_text(value, field.dataType), *escapes), F.lit(NULL_MARKER))
+            F.coalesce(_replace_all(as_text(value, field.dataType), *escapes), F.lit(NULL_MARKER))
             for value, field in zip(columns(self.schema.names), self.schema)
         ]
         lines = rows.select(F.concat_ws(self.separator, *fields))
@@ -78,7 +63,7 @@ class TextTable:
         values, fits = [], F.size("fields") == len(self.schema)
         for index, field in enumerate(self.schema):
             text = F.get("fields", index)
-            value = _from_text(_replace_all(text, *restore), field.dataType)
+            value = from_text(_replace_all(text, *restore), field.dataType)
             values.append(F.when(text != NULL_MARKER, value).alias(field.name))
             fits &= (text == NULL_MARKER) | F.col("row")[field.name].isNotNull()
         parsed = lines.withColumn("row", F.explode(F.array(F.struct(*values))))

@@ -15,7 +15,7 @@ from lakeshift.operators.sizing import is_broadcastable
 from lakeshift.workspace import materialize
 
 
-def _with_ancestors(rows: DataFrame, path: str, ancestor: str) -> DataFrame:
+def with_ancestors(rows: DataFrame, path: str, ancestor: str) -> DataFrame:
     """One row for the path itself and one for each folder above it."""
     text = F.col(path)
     deep = rows.select("*", F.explode(F.sequence(F.lit(1), piece_count(text))).alias("_depth"))
@@ -26,7 +26,7 @@ def _match_ancestors(
     rows: DataFrame, path: str, folders: DataFrame, folder: str, spread_by: str
 ) -> DataFrame:
     # Most ancestors are the few top folders that all paths share, and those are rarely wanted.
-    ancestors = _with_ancestors(rows, path, folder)
+    ancestors = with_ancestors(rows, path, folder)
     return lookup(ancestors, folders, [folder], spread_by=spread_by, mostly_misses=True)
 
 

@@ -58,7 +58,7 @@ def database_statements(catalog: Catalog, settings: Settings) -> DataFrame:
     if settings.copy_database_parameters and env == RIGHT:
         merged = merge_parameters(catalog, settings)
         script = script.union(upsert_statements(merged, settings, first_seq=len(steps) + 1))
-    return _matching(script, settings)
+    return matching_databases(script, settings)
 
 
 def plan_reset(catalog: Catalog, settings: Settings) -> DataFrame:
@@ -69,7 +69,7 @@ def plan_reset(catalog: Catalog, settings: Settings) -> DataFrame:
     it is withheld too if one of those ``holds_source_data``.
     """
     sources = catalog.narrowed(settings.selection.databases).databases(LEFT)
-    names = _matching(sources, settings).select(target_database(settings).alias("db_name"))
+    names = matching_databases(sources, settings).select(target_database(settings)).toDF("db_name")
     hazards = find_purge_hazards(catalog).where(
         (F.col("env") == RIGHT) & (F.col("other_side_victims") > 0)
     )
@@ -85,6 +85,6 @@ def plan_reset(catalog: Catalog, settings: Settings) -> DataFrame:
     )
 
 
-def _matching(rows: DataFrame, settings: Settings) -> DataFrame:
+def matching_databases(rows: DataFrame, settings: Settings) -> DataFrame:
     pattern = settings.selection.database_pattern
     return rows.where(F.col("db_name").rlike(pattern)) if pattern else rows

@@ -22,14 +22,15 @@ from lakeshift.locations.warehouses import target_database, unusable_plans
 from lakeshift.messages import explain
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.numbering import number_rows
+from lakeshift.plans import standby
 from lakeshift.plans.databases import database_statements, plan_reset
-from lakeshift.plans.execution import Connect
 from lakeshift.plans.loads import load_statement, load_steps, session_statements, with_load_facts
 from lakeshift.plans.merging import write_merged_catalog
 from lakeshift.plans.plan import Plan, has_twin, is_ready
 from lakeshift.plans.reports import write_plan
 from lakeshift.plans.row_moves import leftover_partitions
 from lakeshift.plans.run import in_scope, plan_migration, resume_migration, run_migration
+from lakeshift.plans.sending import Connect
 from lakeshift.settings import (
     LoadStyle,
     Selection,
@@ -424,6 +425,24 @@ def sql_migration_plan(
     )
 
 
+def standby_readiness(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = STANDBY_SYNC,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Whether a read-only standby has the folder of each database, table and partition yet.
+
+    Writes only ``missing_folders``. A run applies the same check with the setting ``folder_check``.
+    """
+    catalog = in_scope(Catalog.from_parquet(spark, data_dir), settings)
+    needed = standby.needed_folders(catalog, copy_plans.moving_folders(catalog, settings), settings)
+    output = Output(spark, "standby_readiness", output_dir)
+    output.table("missing_folders", standby.missing_folders(needed))
+    return standby.readiness(needed)
+
+
 def sql_sync_plan(
     spark: SparkSession,
     data_dir: str,

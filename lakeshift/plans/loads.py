@@ -77,9 +77,16 @@ def session_statements(settings: Settings) -> list[Column]:
     return [fill("SET {key}={to}", key=key, to=to.cast("string")) for key, to in session.items()]
 
 
+def override_steps(env: str, settings: Settings, when: Column) -> list[Step]:
+    """The user's own session settings for one side."""
+    given = settings.session.of(env).items()
+    return [Step("SET", env, F.lit(f"SET {key}={value}"), when) for key, value in given]
+
+
 def load_steps(
     name: str, env: str, source: Column, target: Column, settings: Settings, when: Column
 ) -> list[Step]:
-    """The load statement, after any session settings that it needs."""
+    """The load statement, after the session settings that it needs and then the user's own."""
     steps = [Step("SET", env, statement, when) for statement in session_statements(settings)]
+    steps += override_steps(env, settings, when)
     return [*steps, Step(name, env, load_statement(source, target, settings), when)]

@@ -53,21 +53,25 @@ class Plan:
     partitions: DataFrame | None = None
     #: Each table's copies of a ``source_dir`` to a ``final_dir``, which precede its statements.
     moves: DataFrame | None = None
+    #: Each table's copy of its Avro ``schema_file`` to a ``target_url``, which precedes them too.
+    schema_files: DataFrame | None = None
     #: Further findings by name, to be written with the reports.
     findings: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def ending(self, names: DataFrame, phase: Phase, reason: str | None = None) -> "Plan":
         """The plan in which the named ready tables have ended, and nothing is left to do for them.
 
-        ``names`` has db_name, tbl_name and perhaps an ``error``.
+        ``names`` has db_name, tbl_name, and perhaps an ``error`` and a ``reason`` of its own.
         """
-        error = F.max("error") if "error" in names.columns else F.lit(None).cast("string")
-        marks = names.groupBy(*TABLE_NAME).agg(F.struct(error.alias("error")).alias("_end"))
+        defaults = {"reason": reason, "error": None}
+        missing = {n: F.lit(defaults[n]).cast("string") for n in defaults.keys() - names.columns}
+        end = F.max(F.struct(*defaults)).alias("_end")
+        marks = names.withColumns(missing).groupBy(*TABLE_NAME).agg(end)
         ends = is_ready() & F.col("_end").isNotNull()
         earlier = F.col("error") if "error" in self.tables.columns else None
         outcome = {
             "phase": F.when(ends, phase).otherwise(F.col("phase")),
-            "reason": F.when(ends, reason).otherwise(F.col("reason")),
+            "reason": F.when(ends, F.col("_end.reason")).otherwise(F.col("reason")),
             "error": F.when(ends, F.col("_end.error")).otherwise(earlier),
         }
         marked = self.tables.join(marks, TABLE_NAME, "left")

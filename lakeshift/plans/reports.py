@@ -74,7 +74,7 @@ def progress_records(report: DataFrame, settings: Settings) -> DataFrame:
 
 
 def write_plan(plan: Plan, output: Output, *further: Callable[[], object]) -> None:
-    """Write ``scripts``, ``tables``, ``skipped``, ``refused``, and any ``copy_plan`` and findings.
+    """Write ``scripts``, ``tables``, ``skipped``, ``refused``, any plans of copies, and findings.
 
     The ``further`` writes run alongside.
     """
@@ -88,7 +88,8 @@ def write_plan(plan: Plan, output: Output, *further: Callable[[], object]) -> No
         }
         output.tables(excerpts)
 
-    copies = {} if plan.moves is None else {"copy_plan": plan.moves}
+    planned = {"copy_plan": plan.moves, "schema_files": plan.schema_files}
+    copies = {name: rows for name, rows in planned.items() if rows is not None}
     writes = [
         lambda: write_scripts(plan.statements, output.path("scripts")),
         write_reports,

@@ -22,7 +22,7 @@ from lakeshift.locations.translation import place_tables
 from lakeshift.operators.joins import lookup
 from lakeshift.plans import plan as P
 from lakeshift.plans import registration
-from lakeshift.plans.loads import load_steps, with_load_facts, working_folder
+from lakeshift.plans.loads import load_steps, override_steps, with_load_facts, working_folder
 from lakeshift.settings import Settings, Strategy
 from lakeshift.sources.catalog import TABLE_NAME, Catalog, has_partition_columns
 from lakeshift.sources.scripts import AFTER_PARTITIONS, Step, statements_for
@@ -43,7 +43,7 @@ def plan_row_moves(catalog: Catalog, settings: Settings) -> P.Plan:
         tables = P.pair_for_sync(tables, catalog, settings)
     else:
         tables = catalog.with_twins(tables)
-    registers = settings.register_partitions
+    registers = settings.registers_partitions
     placed = registration.placed_partitions(selected, catalog) if registers else None
     tables = registration.with_placement_findings(tables, placed)
     tables = tables.withColumn("route", _route(settings))
@@ -63,9 +63,14 @@ def plan_row_moves(catalog: Catalog, settings: Settings) -> P.Plan:
     return P.Plan(tables, script, findings={"partition_placements": placed})
 
 
+def is_reloaded() -> Column:
+    """Whether a table's rows go into the twin that it has, which stays."""
+    return P.has_twin() & (F.col("action") == Action.CREATE)
+
+
 def leftover_partitions(plan: P.Plan, catalog: Catalog) -> DataFrame:
     """The partitions that a reloaded twin has and its source lacks. A reload leaves them."""
-    reloaded = plan.tables.where(P.is_ready() & P.has_twin() & (F.col("action") == Action.CREATE))
+    reloaded = plan.tables.where(P.is_ready() & is_reloaded())
 
     def partitions_of(owner: str) -> DataFrame:
         owners = reloaded.select(F.col(owner).alias("tbl_id"), *TABLE_NAME)
@@ -149,7 +154,7 @@ def _define(tables: DataFrame, settings: Settings) -> DataFrame:
             "ddl": F.when(needs_shadow, F.col("ddl")),
         }
     )
-    reads_in_place, discovers = _reads_in_place(settings), not settings.register_partitions
+    reads_in_place, discovers = _reads_in_place(settings), not settings.registers_partitions
     issues = notes(
         STANDARD_PARTITIONS_ONLY=reads_in_place & F.col("is_partitioned") & discovers,
         ODD_PLACES=reads_in_place & (F.col("odd_partitions") > 0),
@@ -187,8 +192,8 @@ def _steps(settings: Settings) -> tuple[list[Step], list[Step]]:
     prepare, finish, cleanup = [], [], []
     if settings.strategy != Strategy.SQL:
         export, *imports = package_steps(settings, F.col("tbl_name"), RIGHT)
-        prepare.append(export)
-        finish += imports
+        prepare += [*override_steps(LEFT, settings, export.when), export]
+        finish += [*override_steps(RIGHT, settings, export.when), *imports]
     if settings.strategy != Strategy.EXPORT_IMPORT:
         working_steps, cleanup = _working_table_steps(settings)
         shadow, name = working_name("SHADOW"), F.col("tbl_name")
@@ -206,7 +211,7 @@ def _working_table_steps(settings: Settings) -> tuple[list[Step], list[Step]]:
     drop_transfer, drop_shadow = statements.drop_table(transfer), statements.drop_table(shadow)
     transfers, shadows = F.col("needs_transfer"), F.col("needs_shadow")
     discover = statements.discover_partitions(shadow)
-    discovers = has_partition_columns() & (transfers | (not settings.register_partitions))
+    discovers = has_partition_columns() & (transfers | (not settings.registers_partitions))
     setup = [
         Step("DROP_TRANSFER", LEFT, drop_transfer, transfers),
         Step("CREATE_TRANSFER", LEFT, T.statement(working_definition("TRANSFER")), transfers),

@@ -10,26 +10,31 @@ from lakeshift.errors import InvalidSettings, Refused
 from lakeshift.history.records import worklist
 from lakeshift.inventory.selection import check_selection
 from lakeshift.locations.map_building import merge_mappings, propose_mappings
-from lakeshift.movement import file_copy
-from lakeshift.operators.joins import lookup
+from lakeshift.plans import row_copies
+from lakeshift.plans.archiving import CatalogRules, switch_in_catalog
+from lakeshift.plans.cutover import copy_until_at_rest
 from lakeshift.plans.databases import database_statements
 from lakeshift.plans.dump import plan_dump
-from lakeshift.plans.execution import Connect, execute_statements
+from lakeshift.plans.execution import Warehouses, failed_tables
 from lakeshift.plans.in_place import plan_acid_in_place, plan_iceberg_conversion
-from lakeshift.plans.merging import METADATA_ONLY, write_merged_catalog
+from lakeshift.plans.merging import METADATA_ONLY, merged_catalog, write_catalog
 from lakeshift.plans.plan import Plan, is_ready
+from lakeshift.plans.reloads import with_reloads_checked
 from lakeshift.plans.reports import database_report, progress_records, table_report, write_plan
-from lakeshift.plans.row_copies import copy_rows
 from lakeshift.plans.row_moves import plan_row_moves
+from lakeshift.plans.schema_files import copy_schema_files, with_schema_files
 from lakeshift.plans.schema_only import plan_schema_only
+from lakeshift.plans.sending import Connect
 from lakeshift.plans.shared_storage import plan_convert_linked, plan_shared_storage
+from lakeshift.plans.standby import with_folders_checked
 from lakeshift.plans.storage_migration import plan_storage_migration
+from lakeshift.plans.undo import switch_in_warehouse
 from lakeshift.plans.views import plan_views
-from lakeshift.settings import ROW_MOVING, Settings, Strategy
-from lakeshift.sources.catalog import TABLE_NAME, Catalog
+from lakeshift.settings import ROW_MOVING, FolderCheck, Settings, StorageMethod, Strategy
+from lakeshift.sources.catalog import METASTORE_TABLES, TABLE_NAME, Catalog
 from lakeshift.sources.schemas import read_table, table_path
 from lakeshift.vocabulary import LEFT, RIGHT, Phase
-from lakeshift.workspace import Output, concurrently, materialize
+from lakeshift.workspace import Output, concurrently, materialize, materialize_all
 
 PLANNERS = {
     Strategy.SCHEMA_ONLY: plan_schema_only,
@@ -46,7 +51,7 @@ PLANNERS = {
     Strategy.DUMP: plan_dump,
 }
 
-_SAVED_PARTS = ("tables", "statements", "partitions", "moves")
+_SAVED_PARTS = ("tables", "statements", "partitions", "moves", "schema_files")
 _DONE_BEFORE = ("FLAGGED", "ALREADY_THERE", "DONE_BEFORE", "ALREADY_ICEBERG")
 
 
@@ -59,10 +64,12 @@ class RunResult:
     failed_tables: int
     #: The changed copy of the catalog, after executing without connections.
     catalog: Catalog | None = None
+    #: Databases that the folder check refused, with or without tables.
+    failed_databases: int = 0
 
     @property
     def passed(self) -> bool:
-        return self.failed_tables == 0
+        return self.failed_tables == self.failed_databases == 0
 
 
 def in_scope(catalog: Catalog, settings: Settings) -> Catalog:
@@ -108,7 +115,10 @@ def plan_migration(catalog: Catalog, settings: Settings) -> Plan:
     script = databases.unionByName(plan.statements, allowMissingColumns=True)
     if settings.flip:
         script = script.withColumn("env", F.when(F.col("env") == LEFT, RIGHT).otherwise(LEFT))
-    return replace(plan, statements=script, findings={**plan.findings, **findings})
+    plan = replace(plan, statements=script, findings={**plan.findings, **findings})
+    if settings.folder_check != FolderCheck.NONE:
+        plan = with_folders_checked(catalog, plan, settings)
+    return with_schema_files(catalog, plan, settings) if settings.copy_avro_schemas else plan
 
 
 def run_migration(
@@ -116,12 +126,13 @@ def run_migration(
     settings: Settings,
     output_dir: str | None = None,
     connect: Connect | None = None,
+    rules: CatalogRules | None = None,
 ) -> RunResult:
     """Plan, write scripts and reports, and apply the plan if ``settings.execute`` is set.
 
-    A storage migration by file copy first copies and verifies each table's files, and changes only
-    the tables whose files have all arrived. With ``connect``, the statements then go to the
-    clusters. Without it, Spark moves any rows itself and changes a copy of the catalog.
+    Data arrives first, and only the tables whose data has all arrived are changed. With
+    ``connect``, the statements go to the clusters. Without it, Spark moves any rows itself and
+    changes a copy of the catalog, which may have ``rules`` about the archives it accepts.
 
     Before anything is changed, the plan and the phase APPLYING_SQL are on record in the output
     folder, from which :func:`resume_migration` finishes a run that was stopped.
@@ -129,18 +140,28 @@ def run_migration(
     _require_means(settings, connect)
     output = Output(catalog.spark, "migration", output_dir)
     plan = plan_migration(catalog, settings)
+    if settings.strategy in ROW_MOVING and settings.sync and settings.create_if_not_exists:
+        paired = _under_source_names(in_scope(catalog, settings), settings)
+        plan = with_reloads_checked(paired, plan, by_spark=settings.execute and not connect)
     if settings.execute:
         parts = {name: rows for name in _SAVED_PARTS if (rows := getattr(plan, name)) is not None}
         saved = output.tables({f"plan/{name}": rows for name, rows in parts.items()})
         plan = replace(plan, **dict(zip(parts, saved.values())))
     write_plan(plan, output)
     if settings.execute:
-        return _execute(catalog, plan, settings, output, output, connect)
-    return _conclude(table_report(plan.tables), settings, output, output)
+        result = _Attempt(settings, output, output, connect, rules or {}).execute(catalog, plan)
+    else:
+        result = _conclude(table_report(plan.tables), settings, output, output)
+    refused = plan.findings.get("refused_databases")
+    return result if refused is None else replace(result, failed_databases=refused.count())
 
 
 def resume_migration(
-    catalog: Catalog, settings: Settings, output_dir: str, connect: Connect | None = None
+    catalog: Catalog,
+    settings: Settings,
+    output_dir: str,
+    connect: Connect | None = None,
+    rules: CatalogRules | None = None,
 ) -> RunResult:
     """Finish the tables that an executed run, with these settings and this folder, hasn't finished.
 
@@ -157,8 +178,8 @@ def resume_migration(
     plan = Plan(**{name: spark.read.parquet(run.path(f"plan/{name}")) for name in saved})
     work = worklist(plan.tables.select(TABLE_NAME), read_table(spark, output_dir, "run_records"))
     plan = plan.ending(work.where(F.col("next_action") == "DONE"), Phase.RETRY_SKIPPED_PAST_SUCCESS)
-    attempt = Output(spark, "migration", filesystem.unique_child(output_dir, "resumed"))
-    return _execute(catalog, plan, settings, run, attempt, connect)
+    output = Output(spark, "migration", filesystem.unique_child(output_dir, "resumed"))
+    return _Attempt(settings, run, output, connect, rules or {}).execute(catalog, plan)
 
 
 def _require_means(settings: Settings, connect: Connect | None) -> None:
@@ -168,56 +189,78 @@ def _require_means(settings: Settings, connect: Connect | None) -> None:
         raise InvalidSettings(f"executing {settings.strategy} needs connections to the clusters")
 
 
-def _execute(
-    catalog: Catalog,
-    plan: Plan,
-    settings: Settings,
-    run: Output,
-    attempt: Output,
-    connect: Connect | None,
-) -> RunResult:
-    """Apply the plan. Records and receipts belong to the run, reports to this attempt."""
-    _record(table_report(_with_phase(plan.tables, Phase.APPLYING_SQL)), settings, run)
-    if "archive_name" in plan.tables.columns and not connect:
-        clashing = _with_taken_archive_name(plan.tables, in_scope(catalog, settings))
-        plan = plan.ending(clashing, Phase.ERROR, "ARCHIVE_EXISTS")
-    if settings.copies_storage:
-        plan = _with_files_copied(plan, attempt)
-
-    changed = None
-    if connect:
-        failures = execute_statements(plan.statements, connect, settings, run.path("receipts"))
-        failed = _failed_tables(plan.tables, attempt.table("failed_statements", failures))
-        plan = plan.ending(failed, Phase.ERROR, "STATEMENT_FAILED")
-    else:
+@dataclass(frozen=True)
+class _Attempt:
+    """One go at applying a plan. Records and receipts belong to the run, reports to ``output``."""
+
+    settings: Settings
+    run: Output
+    output: Output
+    connect: Connect | None
+    rules: CatalogRules
+
+    def execute(self, catalog: Catalog, plan: Plan) -> RunResult:
+        settings, output = self.settings, self.output
+        _record(table_report(_with_phase(plan.tables, Phase.APPLYING_SQL)), settings, self.run)
+        if settings.copy_avro_schemas:
+            plan = copy_schema_files(plan, settings, output)
+
+        changed, oriented = None, catalog.flipped() if settings.flip else catalog
+        if settings.derive_location_map:
+            derived = catalog.spark.read.parquet(self.run.path("location_map"))
+            oriented = oriented.replacing(location_map=derived)
+        if self.connect:
+            plan = self._in_warehouses(oriented, plan)
+        else:
+            oriented, plan = self._in_catalog(oriented, plan)
+            changed = catalog.replacing(**write_catalog(oriented, settings, output))
+        report = output.table("results", table_report(_with_phase(plan.tables, Phase.PROCESSED)))
+        return replace(_conclude(report, settings, self.run, output), catalog=changed)
+
+    def _in_warehouses(self, catalog: Catalog, plan: Plan) -> Plan:
+        warehouses = Warehouses(self.connect, self.settings, self.run.path("receipts"))
+        if self.settings.strategy == Strategy.STORAGE_MIGRATION:
+            return switch_in_warehouse(catalog, plan, warehouses, self.run, self.output)
+        failures = self.output.table("failed_statements", warehouses.execute(plan.statements))
+        return plan.ending(failed_tables(plan.tables, failures), Phase.ERROR, "STATEMENT_FAILED")
+
+    def _in_catalog(self, catalog: Catalog, plan: Plan) -> tuple[Catalog, Plan]:
+        settings = self.settings
         if settings.strategy in ROW_MOVING:
-            source = in_scope(catalog, settings)
-            plan, failed = copy_rows(source, plan, settings, run.path("receipts"))
-            plan = plan.ending(failed, Phase.ERROR, "COPY_FAILED")
-        changed = write_merged_catalog(catalog, plan, settings, attempt)
-
-    report = attempt.table("results", table_report(_with_phase(plan.tables, Phase.PROCESSED)))
-    return replace(_conclude(report, settings, run, attempt), catalog=changed)
+            return self._with_rows_moved(catalog, plan)
+        archives = settings.copies_storage and settings.storage_method == StorageMethod.ARCHIVE
+        if settings.copies_files:
+            if archives:
+                clashing = _with_taken_archive_name(plan.tables, catalog)
+                plan = plan.ending(clashing, Phase.ERROR, "ARCHIVE_EXISTS")
+            catalog, plan = copy_until_at_rest(catalog, plan, settings, self.output)
+        if archives:
+            return switch_in_catalog(catalog, plan, settings, self.output, self.rules)
+        return merged_catalog(catalog, plan, settings), plan
+
+    def _with_rows_moved(self, catalog: Catalog, plan: Plan) -> tuple[Catalog, Plan]:
+        """A table whose rows can't be counted through the changed catalog stays as it was."""
+        settings = self.settings
+        plan = row_copies.copy_rows(catalog, plan, settings, self.run.path("receipts"))
+        merged = merged_catalog(catalog, plan, settings)
+        stored = materialize_all(*map(merged.raw, METASTORE_TABLES))
+        changed = catalog.replacing(**dict(zip(METASTORE_TABLES, stored)))
+        miscounted = materialize(row_copies.miscounted_tables(changed, plan, settings))
+        if not miscounted.isEmpty():
+            plan = plan.ending(miscounted, Phase.ERROR, "COPY_FAILED")
+            changed = merged_catalog(catalog, plan, settings)
+        if settings.sync:
+            self.output.table("superseded_folders", row_copies.superseded_folders(catalog, plan))
+        return changed, plan
 
 
 def _with_taken_archive_name(tables: DataFrame, catalog: Catalog) -> DataFrame:
-    """The tables whose rename a warehouse would reject, and a copy of the catalog must too."""
+    """The tables whose rename will be rejected, so that their files aren't worth copying."""
     names = catalog.named_tables.where(F.col("env") == LEFT).select(TABLE_NAME)
     taken = names.toDF("db_name", "archive_name")
     return tables.join(taken, taken.columns, "left_semi").select(TABLE_NAME)
 
 
-def _with_files_copied(plan: Plan, output: Output) -> Plan:
-    """Carry out the moves. Only tables whose new folders hold exactly their files stay ready."""
-    files = file_copy.planned_files(plan.moves)
-    occupied = file_copy.occupied_moves(plan.moves, files)
-    if not occupied.isEmpty():
-        plan = plan.ending(occupied, Phase.ERROR, "TARGET_OCCUPIED")
-        files = file_copy.planned_files(plan.moves)
-    record = output.table("copied_files", file_copy.copy_files(files))
-    return plan.ending(file_copy.failed_moves(plan.moves, record), Phase.ERROR, "COPY_FAILED")
-
-
 def _with_phase(tables: DataFrame, of_ready: Phase) -> DataFrame:
     phase = (
         F.when(is_ready(), of_ready)
@@ -227,14 +270,6 @@ def _with_phase(tables: DataFrame, of_ready: Phase) -> DataFrame:
     return tables.withColumn("phase", phase)
 
 
-def _failed_tables(tables: DataFrame, failures: DataFrame) -> DataFrame:
-    """The tables of which a statement, or one of their database, has failed, with the error."""
-    of_database = F.col("tbl_name").isNull()
-    databases = failures.where(of_database).drop("tbl_name")
-    in_database = lookup(tables.select(TABLE_NAME), databases, ["db_name"], spread_by="tbl_name")
-    return in_database.unionByName(failures.where(~of_database))
-
-
 def _record(report: DataFrame, settings: Settings, run: Output) -> None:
     records = progress_records(report, settings)
     records.write.mode("append").parquet(table_path(run.folder, "run_records"))
@@ -246,5 +281,5 @@ def _conclude(report: DataFrame, settings: Settings, run: Output, attempt: Outpu
         lambda: _record(report, settings, run),
         lambda: attempt.table("databases", database_report(report)),
     ]
-    failed_tables, *_ = concurrently(run.spark, [failed.count, *writes])
-    return RunResult(report, attempt.folder, failed_tables)
+    failures, *_ = concurrently(run.spark, [failed.count, *writes])
+    return RunResult(report, attempt.folder, failures)

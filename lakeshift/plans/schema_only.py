@@ -47,7 +47,7 @@ def plan_schema_only(catalog: Catalog, settings: Settings) -> P.Plan:
         return P.Plan(tables, script, partitions)
     hops = as_hops(exact_moves(ready, partitions), settings)
     findings = {"shared_targets": shared_targets(ready, partitions)}
-    return P.Plan(tables, script, partitions, hops, findings)
+    return P.Plan(tables, script, partitions, hops, findings=findings)
 
 
 def _with_partition_facts(tables: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:

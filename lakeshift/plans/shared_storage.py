@@ -29,7 +29,7 @@ def plan_shared_storage(catalog: Catalog, settings: Settings) -> P.Plan:
     """
     linked = settings.strategy == Strategy.LINKED
     tables = catalog.with_twins(select_tables(catalog, settings.selection, counted=linked))
-    registers = settings.register_partitions
+    registers = settings.registers_partitions
     placed = registration.placed_partitions(tables, catalog) if registers else None
     tables = registration.with_placement_findings(tables, placed)
     is_acid, alike = F.col("kind") == Kind.ACID, P.twin_is_alike()

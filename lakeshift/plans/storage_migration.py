@@ -5,6 +5,8 @@ ARCHIVE   Files are copied; the old table is kept under another name, and a new
 REWRITE   The old table is set aside, and a new one is loaded from it by a query.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,17 @@ from lakeshift.plans.loads import load_steps, with_load_facts
 from lakeshift.settings import Settings, StorageMethod
 from lakeshift.sources.catalog import TABLE_NAME, Catalog
 from lakeshift.sources.scripts import ADD_PARTITION, Step, statements_for
-from lakeshift.vocabulary import EXTERNAL_TABLE, LEFT, MOVED_SUFFIX, Action, Kind, Prop
+from lakeshift.vocabulary import (
+    EXTERNAL_TABLE,
+    LEFT,
+    MANAGED_TABLE,
+    MOVED_SUFFIX,
+    RIGHT,
+    Action,
+    Kind,
+    Phase,
+    Prop,
+)
 from lakeshift.workspace import materialize
 
 # What planning a file copy needs to know about a table.
@@ -81,11 +93,18 @@ def _placed_folders(
     """The tables with what their partitions say about a file copy, and those partitions."""
     tables = materialize(_placed_tables(catalog, settings).select(*_COPY_FACTS, *details))
     wanted = tables.where(F.col("skip_reason").isNull() & F.col("migrated_on").isNull())
+    partitions = _placed_partitions(wanted, catalog, settings)
+    return _with_partition_findings(tables, partitions), partitions
+
+
+def _placed_partitions(tables: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
     facts = ["tbl_id", *TABLE_NAME, "location", "target_location"]
-    partitions = catalog.partitions_of(wanted.select(*facts, "table_type", "home"))
-    partitions = translate_aligned(partitions, catalog, settings)
+    partitions = catalog.partitions_of(tables.select(*facts, "table_type", "home"))
     own = ["table_location", "part_id", "part_name", "new_location", "outside_home"]
-    partitions = materialize(partitions.select(*facts, *own))
+    return materialize(translate_aligned(partitions, catalog, settings).select(*facts, *own))
+
+
+def _with_partition_findings(tables: DataFrame, partitions: DataFrame) -> DataFrame:
     is_odd = ~paths.ends_in(F.col("location"), F.col("tbl_name"), F.col("part_name"))
     counts = {
         "partition_count": F.count("*"),
@@ -94,7 +113,41 @@ def _placed_folders(
         "partitions_outside": F.count_if("outside_home"),
     }
     findings = partitions.groupBy("tbl_id").agg(*(v.alias(name) for name, v in counts.items()))
-    return tables.join(findings, "tbl_id", "left").fillna(0, list(counts)), partitions
+    return tables.join(findings, "tbl_id", "left").fillna(0, list(counts))
+
+
+def _oddities() -> Column:
+    return notes(
+        ODD_PARTITIONS=F.col("odd_partitions") > 0,
+        OUTSIDE_HOME=F.col("outside_home") | (F.col("partitions_outside") > 0),
+    )
+
+
+def _folder_refusal(settings: Settings) -> Column:
+    is_strict = settings.strict and settings.storage_method == StorageMethod.RELOCATE
+    return first_fit(
+        (F.col("untranslatable") > 0, "UNTRANSLATABLE"), (F.lit(is_strict), F.get(_oddities(), 0))
+    )
+
+
+def with_current_partitions(plan: P.Plan, catalog: Catalog, settings: Settings) -> P.Plan:
+    """The plan of a file copy for the partitions that its ready tables have in a later catalog.
+
+    A table is refused for a new partition just as it would have been for an old one.
+    """
+    table_type = F.when(_is_external(settings), EXTERNAL_TABLE).otherwise(MANAGED_TABLE)
+    ready = plan.tables.where(P.is_ready()).withColumn("table_type", table_type)
+    partitions = _placed_partitions(ready, catalog, settings)
+    named = ready.select("tbl_id", *TABLE_NAME, F.lit(False).alias("outside_home"))
+    judged = _with_partition_findings(named, partitions)
+    refused = judged.withColumn("reason", _folder_refusal(settings)).dropna(subset="reason")
+    plan = plan.ending(refused, Phase.ERROR)
+
+    current = _file_copy_plan(plan.tables, partitions, settings)
+    side = RIGHT if settings.flip else LEFT
+    others = plan.statements.where(F.isnull("part_name"))
+    statements = others.unionByName(current.statements.withColumn("env", F.lit(side)))
+    return replace(plan, statements=statements, partitions=current.partitions, moves=current.moves)
 
 
 def _moved_before(settings: Settings, by_location: bool = True) -> Column:
@@ -106,38 +159,29 @@ def _moved_before(settings: Settings, by_location: bool = True) -> Column:
 
 
 def _file_copy_plan(
-    tables: DataFrame, partitions: DataFrame, table_steps: list[Step], partition_step: Step
+    tables: DataFrame, partitions: DataFrame, settings: Settings, *table_steps: Step
 ) -> P.Plan:
     ready = tables.where(P.is_ready())
-    owners = ready.select("tbl_id", "target_db")
-    accepted = materialize(lookup(partitions, owners, ["tbl_id"], spread_by="part_name"))
-    script = statements_for(ready, table_steps).union(statements_for(accepted, [partition_step]))
+    accepted = lookup(
+        partitions, ready.select("tbl_id", "target_db"), ["tbl_id"], spread_by="part_name"
+    )
+    name, part_name, folder = map(F.col, ("tbl_name", "part_name", "new_location"))
+    step = Step("SET_LOCATION", LEFT, statements.set_location(name, folder, part_name))
+    if settings.storage_method == StorageMethod.ARCHIVE:
+        step = Step(ADD_PARTITION, LEFT, statements.add_partition(name, part_name, folder))
+    script = statements_for(accepted, [step])
+    if table_steps:
+        script = statements_for(ready, table_steps).union(script)
     return P.Plan(tables, script, accepted, exact_moves(ready, accepted))
 
 
 def _plan_relocation(catalog: Catalog, settings: Settings) -> P.Plan:
     tables, partitions = _placed_folders(catalog, settings)
-    oddities = notes(
-        ODD_PARTITIONS=F.col("odd_partitions") > 0,
-        OUTSIDE_HOME=F.col("outside_home") | (F.col("partitions_outside") > 0),
-    )
-    refusal = first_fit(
-        (F.col("untranslatable") > 0, "UNTRANSLATABLE"),
-        (F.lit(settings.strict), F.get(oddities, 0)),
-    )
-    done_before = _moved_before(settings, by_location=False)
+    refusal, done_before = _folder_refusal(settings), _moved_before(settings, by_location=False)
     tables = P.decide(tables, settings, Action.ALTER_LOCATION, refusal, done_before)
-    tables = P.record(tables, issues=oddities, target_location=F.col("target_location"))
-
-    name = F.col("tbl_name")
-    repoint_table = statements.set_location(name, F.col("target_location"))
-    repoint_partition = statements.set_location(name, F.col("new_location"), F.col("part_name"))
-    return _file_copy_plan(
-        tables,
-        partitions,
-        [Step("SET_LOCATION", LEFT, repoint_table)],
-        Step("SET_LOCATION", LEFT, repoint_partition),
-    )
+    tables = P.record(tables, issues=_oddities(), target_location=F.col("target_location"))
+    repoint = statements.set_location(F.col("tbl_name"), F.col("target_location"))
+    return _file_copy_plan(tables, partitions, settings, Step("SET_LOCATION", LEFT, repoint))
 
 
 def _plan_archiving(catalog: Catalog, settings: Settings) -> P.Plan:
@@ -146,7 +190,7 @@ def _plan_archiving(catalog: Catalog, settings: Settings) -> P.Plan:
     refusal = first_fit(
         (F.col("kind") == Kind.ACID, "ACID_FILES"),
         (~holds(paths.last_segment(F.col("location")) == F.col("tbl_name")), "NAME_MISMATCH"),
-        (F.col("untranslatable") > 0, "UNTRANSLATABLE"),
+        otherwise=_folder_refusal(settings),
     )
     tables = P.decide(tables, settings, Action.RECREATE, refusal, _moved_before(settings))
     odd = F.col("odd_partitions")
@@ -161,8 +205,7 @@ def _plan_archiving(catalog: Catalog, settings: Settings) -> P.Plan:
     steps = [
         Step("PIN_FOLDER", LEFT, statements.set_properties(name, pin)), *_succession_steps(settings)
     ]
-    add = statements.add_partition(name, F.col("part_name"), F.col("new_location"))
-    return _file_copy_plan(tables, partitions, steps, Step(ADD_PARTITION, LEFT, add))
+    return _file_copy_plan(tables, partitions, settings, *steps)
 
 
 def _plan_rewrite(catalog: Catalog, settings: Settings) -> P.Plan:

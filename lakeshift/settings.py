@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from enum import EnumType, StrEnum
 
 from lakeshift.errors import InvalidSettings
-from lakeshift.vocabulary import NATIVE_KINDS, PLAIN_KINDS, Kind
+from lakeshift.vocabulary import LEFT, NATIVE_KINDS, PLAIN_KINDS, RIGHT, Kind
 
 
 class Strategy(StrEnum):
@@ -59,6 +59,14 @@ class CopyDirection(StrEnum):
     PUSH = "PUSH"
 
 
+class FolderCheck(StrEnum):
+    """Which folders must be on a read-only standby's storage before a statement may name them."""
+
+    NONE = "NONE"
+    DATABASES = "DATABASES"
+    ALL = "ALL"
+
+
 ROW_MOVING = (Strategy.SQL, Strategy.EXPORT_IMPORT, Strategy.HYBRID)
 RELOCATING = (
     Strategy.SCHEMA_ONLY, Strategy.CONVERT_LINKED, Strategy.STORAGE_MIGRATION, *ROW_MOVING
@@ -78,6 +86,7 @@ _SUPPORTED_BY = {
     "to_iceberg": {Strategy.SQL, Strategy.STORAGE_MIGRATION},
     "staging_storage": {Strategy.SCHEMA_ONLY, *ROW_MOVING},
     "plan_file_copies": {Strategy.SCHEMA_ONLY},
+    "copy_avro_schemas": {Strategy.SCHEMA_ONLY, *ROW_MOVING},
     "derive_location_map": set(RELOCATING),
     "register_partitions": {Strategy.LINKED, Strategy.COMMON, Strategy.SQL, Strategy.HYBRID},
     "database_prefix": _TWO_CLUSTERS,
@@ -137,6 +146,22 @@ class PartitionLimits:
     acid: int = 500
 
 
+@dataclass(frozen=True)
+class SessionSettings:
+    """The user's own settings for the sessions that load rows, such as a queue's name.
+
+    They go to the warehouse as SET statements, or to Spark where that does the loading.
+    """
+
+    both: Mapping[str, str] = field(default_factory=dict)
+    #: For the source's and for the target's side. Each overrides ``both``.
+    left: Mapping[str, str] = field(default_factory=dict)
+    right: Mapping[str, str] = field(default_factory=dict)
+
+    def of(self, env: str) -> dict[str, str]:
+        return {**self.both, **(self.left if env == LEFT else self.right)}
+
+
 def _now(layout: str) -> str:
     return datetime.now(UTC).strftime(layout)
 
@@ -147,8 +172,11 @@ class Settings:
     selection: Selection = Selection()
     #: Apply the plan. By default a run only writes it down.
     execute: bool = False
-    #: How many connections to each cluster executing may open, or tables Spark may move at once.
+    #: How many connections to each cluster executing may open, or loads Spark may run at once.
     connections: int = 10
+    #: The most tables and partitions that Spark loads with one scan and one write.
+    folders_per_load: int = 5000
+    session: SessionSettings = field(default_factory=SessionSettings)
     #: The most partitions that one executed or registering statement adds.
     partitions_per_statement: int = 100
     #: Migrate from RIGHT to LEFT, as when failing back.
@@ -160,6 +188,12 @@ class Settings:
 
     #: The storage that data moves to, such as ``hdfs://newlake``.
     target_namespace: str | None = None
+    #: The source's default storage, on which a path without a namespace lies.
+    source_namespace: str | None = None
+    #: Where tasks that copy files reach a namespace, if not at its own address: a mount, say.
+    mounts: Mapping[str, str] = field(default_factory=dict)
+    #: Copy each table's Avro schema file to the target, and create the table only if it arrives.
+    copy_avro_schemas: bool = False
     #: Put unmapped tables below their database's warehouse folder instead of keeping their path.
     align_locations: bool = False
     #: Complete the location map with the mappings that the warehouse plans imply.
@@ -177,7 +211,7 @@ class Settings:
     plan_file_copies: bool = False
     copy_direction: CopyDirection = CopyDirection.PULL
     #: Give linked, handed-over and shadow tables each partition at its real location, instead of
-    #: discovering those in standard folders.
+    #: discovering those in standard folders. An executed run always does.
     register_partitions: bool = False
     #: Carry database parameters over, but for those whose whole key matches one of the patterns.
     copy_database_parameters: bool = False
@@ -190,6 +224,8 @@ class Settings:
     #: Either of these keeps new tables from owning their data, so that a drop deletes no files.
     read_only: bool = False
     no_purge: bool = False
+    #: In a read-only run, refuse what replication hasn't brought a folder for yet.
+    folder_check: FolderCheck = FolderCheck.NONE
     transfer_ownership: bool = False
     #: Create each view after the views that it reads, instead of in name order.
     order_views: bool = False
@@ -223,6 +259,10 @@ class Settings:
     #: When executing, leave the clean-up to be run by hand. Archives are always left to that.
     keep_working_tables: bool = False
     storage_method: StorageMethod = StorageMethod.RELOCATE
+    #: How often a file copy catches up with a table that is still written to, before giving up.
+    copy_passes: int = 3
+    #: Another tool has carried out the copy plan, so executing only changes the catalog.
+    files_copied: bool = False
     #: Refuse to relocate a table that has any odd folder, instead of warning about it.
     strict: bool = True
 
@@ -239,6 +279,12 @@ class Settings:
     def may_own_data(self) -> bool:
         return not (self.read_only or self.no_purge or self.legacy_target)
 
+    @property
+    def registers_partitions(self) -> bool:
+        """Discovery would silently leave out a partition in an odd folder, and so its rows."""
+        executes = self.execute and self.strategy in _SUPPORTED_BY["register_partitions"]
+        return self.register_partitions or executes
+
     @property
     def rewrites_storage(self) -> bool:
         is_storage_migration = self.strategy == Strategy.STORAGE_MIGRATION
@@ -248,6 +294,10 @@ class Settings:
     def copies_storage(self) -> bool:
         return self.strategy == Strategy.STORAGE_MIGRATION and not self.rewrites_storage
 
+    @property
+    def copies_files(self) -> bool:
+        return self.copies_storage and not self.files_copied
+
     @classmethod
     def from_dict(cls, options: Mapping, defaults: "Settings | None" = None) -> "Settings":
         """Settings from parsed JSON, with nested objects for the nested option groups."""
@@ -264,13 +314,18 @@ def _unfit_for_strategy(settings: Settings) -> Iterator[str]:
     changes_files = settings.downgrade_acid or settings.to_iceberg
     if strategy == Strategy.STORAGE_MIGRATION and changes_files and not settings.rewrites_storage:
         yield "a file copy can't downgrade or convert tables; use storage_method REWRITE"
+    if settings.files_copied and not settings.copies_storage:
+        yield "files_copied applies only to a storage migration by file copy"
+    checks_folders = settings.folder_check != FolderCheck.NONE
+    if checks_folders and not (strategy == Strategy.SCHEMA_ONLY and settings.read_only):
+        yield "folder_check applies only to a read_only run of SCHEMA_ONLY"
     handled = _HANDLED_KINDS.get(strategy, set(NATIVE_KINDS))
     if not kinds or not kinds <= handled:
         yield f"{strategy} takes some of the kinds {', '.join(sorted(handled))}"
 
 
 def _malformed(settings: Settings) -> Iterator[str]:
-    for name in ("target_namespace", "staging_storage"):
+    for name in ("target_namespace", "source_namespace", "staging_storage"):
         uri = getattr(settings, name)
         if uri and not re.fullmatch(r"[A-Za-z][\w+.-]*://(\S*[^\s/])?", uri):
             yield f"{name} must read scheme://authority, without a closing slash"
@@ -282,9 +337,14 @@ def _malformed(settings: Settings) -> Iterator[str]:
         yield "tables can't move from a current cluster to a legacy one"
     if settings.database_rename and len(settings.selection.databases) != 1:
         yield "database_rename needs exactly one selected database"
+    if settings.copy_avro_schemas and not settings.source_namespace:
+        yield "copy_avro_schemas needs a source_namespace, for the schema URLs that have none"
+    for key, value in (*settings.session.of(LEFT).items(), *settings.session.of(RIGHT).items()):
+        if not re.fullmatch(r"[\w.:-]+=[^;\r\n]*", f"{key}={value}"):
+            yield f"{key}={value} can't be sent as one SET statement"
     if settings.iceberg_version not in (1, 2):
         yield "iceberg_version must be 1 or 2"
-    for name in ("connections", "partitions_per_statement"):
+    for name in ("connections", "partitions_per_statement", "folders_per_load", "copy_passes"):
         if getattr(settings, name) < 1:
             yield f"{name} must be at least 1"
     for pair in (settings.warehouse, settings.environment_warehouse):

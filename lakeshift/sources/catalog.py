@@ -83,12 +83,19 @@ class Catalog:
     """Databases, tables, partitions and files of both sides, and the user's location choices.
 
     ``load`` returns an input table of :mod:`lakeshift.sources.schemas` by name. It is called only
-    for the tables that a job needs.
+    for the tables that a job needs. ``reload`` returns the catalog as it is by then, for jobs that
+    outlast its changes; by default the tables are just loaded again.
     """
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        reload: Callable[[], "Catalog"] | None = None,
+    ):
         self.spark = spark
         self.raw = cache(load)
+        self.reloaded = reload or (lambda: Catalog(spark, load))
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "Catalog":
@@ -96,7 +103,11 @@ class Catalog:
 
     def replacing(self, **tables: DataFrame) -> "Catalog":
         """The same catalog with other contents for some input tables."""
-        return Catalog(self.spark, lambda name: tables[name] if name in tables else self.raw(name))
+        return Catalog(
+            self.spark,
+            lambda name: tables[name] if name in tables else self.raw(name),
+            lambda: self.reloaded().replacing(**tables),
+        )
 
     def narrowed(self, databases: Sequence[str]) -> "Catalog":
         """Only the named databases; all of them for an empty list."""

@@ -196,13 +196,16 @@ copy_items AS (
         concat(namespace, array_to_string(old[:greatest(len(old) - key_count - 1, 0)], '/'))
             AS source_parent,
         concat('hdfs://newlake', array_to_string(new[:greatest(len(new) - key_count - 1, 0)], '/'))
-            AS target
+            AS target,
+        concat('hdfs://newlake', array_to_string(new[:greatest(len(new) - key_count, 0)], '/'))
+            AS final
     FROM mapped
     WHERE candidate AND plain AND (part_name IS NULL
         OR suffix(location, '/' || part_name) AND (in_table OR external_path IS NOT NULL))
 ),
 planned_copies AS (
-    SELECT db_name, source_dir, min(target) AS target_dir, count(DISTINCT target) AS target_count
+    SELECT db_name, source_dir, min(target) AS target_dir, count(DISTINCT target) AS target_count,
+        min([target, final])[2] AS final_dir
     FROM copy_items GROUP BY ALL
 ),
 files AS (

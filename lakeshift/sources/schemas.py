@@ -1,15 +1,16 @@
 """The declared schemas of the input tables. A data folder holds each as ``<name>.parquet``."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from lakeshift.filesystem import not_a_pattern
+
 SCHEMAS = {
     "meta_dbs": """
         db_id bigint, env string, db_name string, location_uri string, managed_uri string,
-        owner_name string, owner_type string, db_comment string, params_text string""",
+        owner_name string, owner_type string, db_comment string, params_text string,
+        exact_params array<struct<prop_key: string, prop_value: string>>""",
     "meta_tbls": """
         tbl_id bigint, db_id bigint, tbl_name string, tbl_type string, sd_id bigint,
         owner_name string, created_at timestamp, ddl_lines array<string>""",
@@ -59,6 +60,5 @@ def stream_table(
     """The same table as a stream of the files that arrive in it."""
     schema = SCHEMAS.get(name) or read_table(spark, data_dir, name).schema
     # The file source takes a folder or a pattern. A pattern serves a single file just as well.
-    folder = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", data_dir)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(table_path(not_a_pattern(data_dir), f"{{{name}}}"))

@@ -9,7 +9,8 @@ import os
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyarrow import fs
@@ -38,6 +39,10 @@ SCHEMES = {
 _URI = re.compile(r"(?s)(?:([\w+.-]+):(?://([^/]*))?)?(.*)")
 
 
+def _size_and_time(info: fs.FileInfo) -> tuple[int | None, datetime | None]:
+    return info.size, info.mtime and info.mtime.astimezone(UTC)
+
+
 class Stores:
     """The file systems that one task has opened.
 
@@ -67,6 +72,13 @@ class Stores:
         store, path = self.locate(uri)
         return store.get_file_info(path)
 
+    def exists(self, uri: str) -> bool:
+        return self._info(uri).type != fs.FileType.NotFound
+
+    def is_vacant(self, uri: str) -> bool:
+        """Whether there is nothing of this name, or only an empty folder."""
+        return not any(self.entries(uri)) if self.is_folder(uri) else not self.exists(uri)
+
     def is_folder(self, uri: str) -> bool:
         return self._info(uri).type == fs.FileType.Directory
 
@@ -74,31 +86,70 @@ class Stores:
         """A file's length; None if there is no such file."""
         return self._info(uri).size
 
+    def measure(self, uri: str) -> tuple[int | None, datetime | None]:
+        return _size_and_time(self._info(uri))
+
     def entries(self, folder: str) -> Iterator[tuple[str, bool, int | None, datetime | None]]:
         """(name, is_folder, size, modified) of what lies directly in a folder, if it exists.
 
-        A mounted folder is streamed. Arrow's other stores deliver a folder's listing at once.
+        A mounted folder's names are streamed, without sizes and times, each of which would take a
+        request of its own. Arrow's other stores deliver a folder's whole listing at once.
         """
         if not self.is_folder(folder):
             return
         store, path = self.locate(folder)
         if isinstance(store, fs.LocalFileSystem):
-            listed = (store.get_file_info(entry.path) for entry in os.scandir(path))
-        else:
-            listed = store.get_file_info(fs.FileSelector(path))
-        for info in listed:
-            modified = info.mtime and info.mtime.astimezone(UTC)
-            yield info.base_name, info.type == fs.FileType.Directory, info.size, modified
+            with os.scandir(os.fsencode(path)) as listed:
+                yield from ((entry.name.decode(), entry.is_dir(), None, None) for entry in listed)
+            return
+        for info in store.get_file_info(fs.FileSelector(path)):
+            yield info.base_name, info.type == fs.FileType.Directory, *_size_and_time(info)
 
     def create_folder(self, uri: str) -> None:
         store, path = self.locate(uri)
         store.create_dir(path)
 
-    def touch(self, uri: str) -> None:
-        """Leave an empty file."""
+    def write(self, uri: str, content: Iterable[bytes] = ()) -> None:
+        """Write a file, and any folders above it."""
         self.create_folder(uri.rpartition("/")[0])
         store, path = self.locate(uri)
-        store.open_output_stream(path, compression=None).close()
+        with store.open_output_stream(path, compression=None, buffer_size=1 << 16) as stream:
+            for part in content:
+                stream.write(part)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder of this run's own. If that has been done, nothing happens."""
+        if self.exists(source) or not self.exists(target):
+            self.create_folder(target.rpartition("/")[0])
+            store, path = self.locate(source)
+            store.move(path, self.locate(target)[1])
+
+    def publish_folder(self, draft: str | None, folder: str) -> None:
+        """Give a flat draft its final name, which must be vacant. No draft gives an empty folder.
+
+        Where a store can't rename it, as an object store can't, its files are copied.
+        """
+        if draft is None:
+            return self.create_folder(folder)
+        if self.exists(draft) and not self.is_vacant(folder):
+            raise FileExistsError(f"{folder} is in use")
+        try:
+            self.move(draft, folder)
+        except (OSError, NotImplementedError):
+            if not self.exists(draft):
+                raise
+            for name, *_ in self.entries(draft):
+                self.copy(f"{draft}/{name}", f"{folder}/{name}")
+
+    def withdraw(self, uri: str) -> None:
+        """Remove a file that this run has made, or such a folder if no file is left in it."""
+        store, path = self.locate(uri)
+        with suppress(FileNotFoundError):
+            if not self.is_folder(uri):
+                return store.delete_file(path)
+            inside = store.get_file_info(fs.FileSelector(path, recursive=True))
+            if not any(info.is_file for info in inside):
+                store.delete_dir(path)
 
     def _blocks(self, uri: str) -> Iterator[bytes]:
         store, path = self.locate(uri)
@@ -120,7 +171,7 @@ class Stores:
         target_size = self.size(target)
         if target_size is None:
             both_folders = self.is_folder(target) and self.is_folder(source)
-            return "EQUAL" if both_folders else "MISSING", known
+            return "EQUAL" if both_folders and self.is_vacant(source) else "MISSING", known
         if target_size != self.size(source):
             return "DIFFERENT", known
         checksum = known or self.checksum(source)
@@ -129,9 +180,11 @@ class Stores:
     def copy(self, source: str, target: str) -> str | None:
         """Copy to a hidden name, check what arrived, and only then give it the final name.
 
-        Returns the checksum. Of a folder, only the folder itself is made.
+        Returns the checksum. A folder must be empty, and readable so as to be sure of that.
         """
         if self.is_folder(source):
+            if not self.is_vacant(source):
+                raise IsADirectoryError(f"{source} has files that weren't listed")
             return self.create_folder(target)
         if self.size(source) is None:
             raise FileNotFoundError(f"{source} doesn't exist")
@@ -154,5 +207,52 @@ class Stores:
             raise
         return digest.hexdigest()
 
+    def _range_blocks(self, uri: str, offset: int, length: int) -> Iterator[bytes]:
+        """As much of a range as the file has."""
+        store, path = self.locate(uri)
+        with store.open_input_file(path) as file:
+            end = min(offset + length, file.size())
+            for start in range(offset, end, _BLOCK_BYTES):
+                yield file.read_at(min(_BLOCK_BYTES, end - start), start)
+
+    def range_digest(self, uri: str, offset: int, length: int) -> tuple[str | None, int]:
+        """The SHA-256 and the length of what a file has of a range; no digest without the file."""
+        if not self.exists(uri):
+            return None, 0
+        digest, found = hashlib.sha256(), 0
+        for block in self._range_blocks(uri, offset, length):
+            digest.update(block)
+            found += len(block)
+        return digest.hexdigest(), found
+
+    def compare_range(self, source: str, target: str, offset: int, length: int) -> tuple:
+        """Both digests of a range, and whether the target's is EQUAL, DAMAGED or INCOMPLETE."""
+        expected, available = self.range_digest(source, offset, length)
+        if available < length:
+            raise OSError(f"{source} has shrunk")
+        digest, found = self.range_digest(target, offset, length)
+        state = "EQUAL" if digest == expected else "DAMAGED"
+        return expected, digest, "INCOMPLETE" if found < length else state
+
+    def begin_repair(self, source: str, target: str) -> bool:
+        """Get a copy ready to take ranges, and say so; else copy the whole file again.
+
+        A short copy stays short, so that its length doesn't pass for that of a whole one.
+        """
+        store, path = self.locate(target)
+        if not isinstance(store, fs.LocalFileSystem):
+            self.copy(source, target)
+            return False
+        if not self.exists(target):
+            self.write(target)
+        if (size := self.size(source)) is not None and os.path.getsize(path) > size:
+            os.truncate(path, size)
+        return True
+
+    def copy_range(self, source: str, target: str, offset: int, length: int) -> None:
+        with open(self.locate(target)[1], "r+b") as file:
+            file.seek(offset)
+            file.writelines(self._range_blocks(source, offset, length))
+
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

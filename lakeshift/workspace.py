@@ -4,8 +4,9 @@ Both lie on storage that all executors share, so losing an executor loses neithe
 """
 
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache, partial
 from threading import Event
 
@@ -60,6 +61,24 @@ def discard_intermediates(spark: SparkSession) -> None:
     _scratch(spark, shared_folder(spark)).remove()
 
 
+@contextmanager
+def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[SparkSession]:
+    """A copy of the session with some settings changed, which no other work gets to see.
+
+    Its intermediate tables last only as long as the block.
+    """
+    if not overrides:
+        yield spark
+        return
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in overrides.items():
+        session.conf.set(key, value)
+    try:
+        yield session
+    finally:
+        discard_intermediates(session)
+
+
 def concurrently[T](
     spark: SparkSession, actions: Sequence[Callable[[], T]], threads: int = 8
 ) -> list[T]:

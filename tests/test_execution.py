@@ -182,7 +182,7 @@ def test_a_restart_does_not_move_a_finished_table_again(spark, tmp_path, monkeyp
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(run, "write_merged_catalog", stop)
+        patch.setattr(run, "write_catalog", stop)
         run_migration(catalog, settings, output)
     moved = data_files(tmp_path / "new")
     result = resume_migration(catalog, settings, output)

@@ -19,11 +19,14 @@ def test_a_copy_plan_comes_with_lists_rejections_and_conflicts(spark, tmp_path):
     for name, location in {"dt=3": None, "dt=4": "/w/a/odd", "dt=5": "/else/a/dt=5"}.items():
         warehouse.partition(table, name, location)
     warehouse.mapping("/w/a/dt=2", "/x/a/dt=2")
+    warehouse.mapping("/w/b", "/w/renamed")
     out = tmp_path / "out"
     jobs.copy_plan(spark, warehouse.write(tmp_path), output_dir=str(out))
 
-    outcome = text_of(out / "plans/db_name=db")
-    assert outcome == "1\thdfs://newlake/w\t/w/a\n1\thdfs://newlake/w\t/w/b\n"
+    assert text_of(out / "plans/db_name=db").splitlines() == [
+        "1\thdfs://newlake/w\t/w/a\thdfs://newlake/w/a",
+        "1\thdfs://newlake/w\t/w/b\thdfs://newlake/w/renamed",
+    ]
     assert text_of(out / "source_lists/db_name=db/job_no=1") == "/w/a\n/w/b\n"
     assert tuples(spark.read.parquet(f"{out}/rejected_partitions"), "part_name", "rejection") == [
         ("dt=3", "UNKNOWN_LOCATION"),

@@ -8,10 +8,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshift.sources import jobs, metastore, snapshots
+from lakeshift.sources import extracts, jobs, metastore, snapshots
 from lakeshift.sources.catalog import Catalog
 from lakeshift.sources.definition_dump import assemble_definitions, read_dump
-from lakeshift.sources.listing import list_files
+from lakeshift.sources.listing import list_storage
 from lakeshift.sources.text_groups import write_text_groups
 from tests.building import NOON, Warehouse, frame, text_of, tuples
 
@@ -56,10 +56,10 @@ def test_a_metastore_database_is_read_over_jdbc(spark, tmp_path):
             database.createStatement().execute(statement)
 
     (tmp_path / "dump.json").write_text('{"tbl_id": 1, "position": 0, "line": "CREATE VIEW t"}')
-    left = metastore.JdbcMetastore(
+    left = extracts.JdbcMetastore(
         "LEFT", url, connections=3, definition_dump=f"{tmp_path}/dump.json"
     )
-    stored = metastore.read_metastores(spark, left, metastore.JdbcMetastore("RIGHT", url))
+    stored = extracts.read_metastores(spark, left, extracts.JdbcMetastore("RIGHT", url))
     catalog = Catalog(spark, stored.get)
     assert tuples(catalog.databases("LEFT"), "params_text") == [("{a=b, team=x}",)]
     located = metastore.partition_locations(catalog)
@@ -138,7 +138,7 @@ def test_real_folders_are_listed_at_any_depth(spark, tmp_path):
 
     found = [
         (f"{row.dir_path}/{row.file_name}".removeprefix(f"file:{tmp_path}/"), row.size_bytes)
-        for row in list_files(roots).collect()
+        for row in list_storage(roots).files.collect()
     ]
     assert sorted(found) == sorted(sizes.items())
 
