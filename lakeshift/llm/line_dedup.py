@@ -7,23 +7,24 @@ that any earlier document has goes, wherever it stands there and however many do
 2. Every block is covered by *seeds*: blocks that are too short without their first line, or without
    their last. A document is paired with the first holder of each of its seeds. So no block lacks
    a partner, and pairs grow with the lines and not with their square.
-3. The lines that a pair has in common, looked up from its shorter side, are aligned by patience
-   diff. So a long document with many partners is never repeated for each.
-4. A diff keeps to one order and uses a line once. The seeds that it leaves over, because they were
-   moved or repeated, are then aligned each on its own.
-5. The aligned blocks are deleted from the later document.
+3. A pair is given only the stretches of both documents that its own seeds cover, so the rows that
+   travel grow with the lines too, however many partners a document has.
+4. These stretches are aligned by patience diff. A diff keeps to one order and uses a line once, so
+   it is run again on the stretches that it leaves over, in narrower parts if it leaves many.
+5. The blocks that a diff has aligned, and no others, are deleted from the later document.
 
 The first document with a line always keeps it. Lines end at LF and are compared without outer
 white space. Blank lines neither match nor break a block, and go only from inside one. Repeats
 within a document stay, unless an earlier one has the block. A null text stays null, and repeated
-rows all get the same result.
+rows all get the same result. Very long texts are aligned whole, and an empty table stays empty.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,6 @@ from lakeshift.llm.alignment import patience_matches
 from lakeshift.llm.documents import KEY_TYPE, annotate, document_key, id_of, spare_name
 from lakeshift.llm.grouping import with_group_totals
 from lakeshift.llm.tasks import map_rows
-from lakeshift.operators.joins import lookup
 from lakeshift.workspace import materialize
 
 _OUTER_SPACE = " \t\r\f\v"
@@ -94,9 +94,10 @@ def _deletions(docs: DataFrame, rules: BlockRules) -> DataFrame:
 
 def _common_blocks(docs: DataFrame, rules: BlockRules) -> DataFrame:
     """(doc, source, first_line, last_line) for each block to delete. Blocks may overlap."""
-    shared = materialize(_shared_lines(docs))
+    lines = F.collect_list(F.struct("digest", "chars", "at")).alias("lines")
+    shared = materialize(_shared_lines(docs).groupBy("doc", "n_lines").agg(lines))
     return map_rows(
-        _common_lines(materialize(_pairs(shared, rules)), shared),
+        shared.join(_partners(shared, rules).hint("merge"), "doc"),
         partial(_aligned_blocks, rules),
         f"doc {KEY_TYPE}, source {KEY_TYPE}, first_line int, last_line int",
     )
@@ -137,39 +138,20 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
     return counted.where(F.col("holders") > 1).drop("holders")
 
 
-def _pairs(shared: DataFrame, rules: BlockRules) -> DataFrame:
-    """(shorter, longer): each document with each of its earlier partners, by number of lines."""
-    lines = F.collect_list(F.struct("digest", "chars", "at"))
+def _partners(shared: DataFrame, rules: BlockRules) -> DataFrame:
+    """(doc, seeds): each seed that an earlier document has, with the ``first`` place that does."""
     runs = map_rows(
-        shared.groupBy("doc", "n_lines").agg(lines.alias("lines")),
+        shared,
         partial(_hashed_runs, rules),
-        f"doc {KEY_TYPE}, n_lines int, digest binary, is_seed boolean",
+        f"doc {KEY_TYPE}, digest binary, length int, starts array<int>, is_seed boolean",
     )
-    first = F.min(F.struct("doc", "n_lines"))
-    sides = F.struct("n_lines", "doc"), F.struct("first.n_lines", "first.doc")
+    first = F.min(F.struct("doc", F.col("starts")[0].alias("start")))
     return (
         with_group_totals(materialize(runs), ["digest"], first=first)
         .where(F.col("is_seed") & (F.col("first.doc") < F.col("doc")))
-        .select(F.least(*sides)["doc"].alias("shorter"), F.greatest(*sides)["doc"].alias("longer"))
-        .distinct()
-    )
-
-
-def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
-    """(doc, source, n_lines, lines) for each pair. A line has its occurrences in both."""
-
-    def lines_of(side: str, *facts: str) -> DataFrame:
-        occurrences = F.struct("doc", "n_lines", "at").alias(f"in_{side}")
-        return shared.select(F.col("doc").alias(side), "digest", occurrences, *facts)
-
-    offered = lookup(pairs, lines_of("shorter", "chars"), ["shorter"], spread_by="longer")
-    common = lookup(
-        materialize(offered), lines_of("longer"), ["longer", "digest"], spread_by="shorter"
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("first", "length", "starts")).alias("seeds"))
     )
-    earlier, later = F.least("in_shorter", "in_longer"), F.greatest("in_shorter", "in_longer")
-    line = F.struct("digest", "chars", later["at"].alias("copy"), earlier["at"].alias("original"))
-    by_pair = common.groupBy(later["doc"], earlier["doc"], later["n_lines"])
-    return by_pair.agg(F.collect_list(line)).toDF("doc", "source", "n_lines", "lines")
 
 
 class _Occurrence(NamedTuple):
@@ -179,11 +161,18 @@ class _Occurrence(NamedTuple):
     chars: int
 
 
-def _in_order(lines: list[dict], side: str) -> list[_Occurrence]:
+class _Seed(NamedTuple):
+    """A run of the later document's lines, and the place at which it starts in the earlier one."""
+
+    lines: list[_Occurrence]
+    source_place: int
+
+
+def _in_order(lines: list[dict]) -> list[_Occurrence]:
     return sorted(
         _Occurrence(at["place"], at["number"], line["digest"], line["chars"])
         for line in lines
-        for at in line[side]
+        for at in line["at"]
     )
 
 
@@ -211,32 +200,52 @@ def _short_runs(rules: BlockRules, lines: list[_Occurrence]) -> Iterator[list[_O
 
 def _hashed_runs(rules: BlockRules, docs: Iterator[tuple]) -> Iterator[tuple]:
     for doc, n_lines, lines in docs:
-        runs = _short_runs(rules, _in_order(lines, "at"))
-        distinct = {_digest(run): _is_block(rules, n_lines, run) for run in runs}
-        for digest, is_seed in distinct.items():
-            yield doc, n_lines, digest, is_seed
-
-
-def _unbroken(matches: Iterable[tuple[_Occurrence, _Occurrence]]) -> Iterator[list[_Occurrence]]:
-    """The runs of the copy's lines whose matches follow each other in the original too."""
-    shifted = sorted({(at.place - other.place, at) for at, other in matches})
-    # Along an unbroken run the shift stays the same, and the place rises with the count of matches.
-    keyed = [((shift, at.place - count), at) for count, (shift, at) in enumerate(shifted)]
+        alike = defaultdict(list)
+        for run in _short_runs(rules, _in_order(lines)):
+            alike[_digest(run), len(run), _is_block(rules, n_lines, run)].append(run[0].place)
+        for (digest, length, is_seed), starts in alike.items():
+            yield doc, digest, length, starts, is_seed
+
+
+def _diffed_runs(seeds: list[_Seed]) -> Iterator[list[_Occurrence]]:
+    """The runs of lines that patience diff aligns, unbroken on both sides, in what seeds cover."""
+    copy = sorted({at for seed in seeds for at in seed.lines})
+    original = sorted(
+        {(place, at.digest) for lines, start in seeds for place, at in enumerate(lines, start)}
+    )
+    matches = patience_matches([at.digest for at in copy], [digest for _, digest in original])
+    # Along an unbroken run, both places rise with the count of matches.
+    keyed = [
+        ((copy[i].place - count, original[j][0] - count), copy[i])
+        for count, (i, j) in enumerate(matches)
+    ]
     for _, run in groupby(keyed, key=lambda match: match[0]):
         yield [at for _, at in run]
 
 
-def _aligned_blocks(rules: BlockRules, pairs: Iterator[tuple]) -> Iterator[tuple]:
-    for doc, source, n_lines, lines in pairs:
-        copy, original = _in_order(lines, "copy"), _in_order(lines, "original")
-        is_block = partial(_is_block, rules, n_lines)
-        places = patience_matches([at.digest for at in copy], [at.digest for at in original])
-        matches = {(copy[i], original[j]) for i, j in places}
-        left_over = set(copy).difference(*filter(is_block, _unbroken(matches)))
-        if left_over:
-            offered = {_digest(run): run for run in _short_runs(rules, original)}
-            for seed in filter(is_block, _short_runs(rules, copy)):
-                if not left_over.isdisjoint(seed):
-                    matches.update(zip(seed, offered.get(_digest(seed), ())))
-        for block in filter(is_block, _unbroken(matches)):
-            yield doc, source, block[0].number, block[-1].number
+def _blocks_of_pair(
+    is_block: Callable[[list[_Occurrence]], bool], seeds: list[_Seed]
+) -> Iterator[list[_Occurrence]]:
+    """Halving what a diff leaves over keeps the work near linear even for a shuffled text."""
+    aligned, waiting = set(), [sorted(seeds)]
+    while waiting:
+        tried = [seed for seed in waiting.pop() if not aligned.issuperset(seed.lines)]
+        for block in filter(is_block, _diffed_runs(tried)):
+            aligned.update(block)
+            yield block
+        left_over = [seed for seed in tried if not aligned.issuperset(seed.lines)]
+        if len(tried) > 1:
+            waiting += reversed(list(batched(left_over, (len(tried) + 1) // 2)))
+
+
+def _aligned_blocks(rules: BlockRules, docs: Iterator[tuple]) -> Iterator[tuple]:
+    for doc, n_lines, lines, seeds in docs:
+        by_place, by_source = {at.place: at for at in _in_order(lines)}, defaultdict(list)
+        for seed in seeds:
+            source, source_place = seed["first"].values()
+            for start in seed["starts"]:
+                run = [by_place[place] for place in range(start, start + seed["length"])]
+                by_source[tuple(source.values())].append(_Seed(run, source_place))
+        for source, own in by_source.items():
+            for block in _blocks_of_pair(partial(_is_block, rules, n_lines), own):
+                yield doc, source, block[0].number, block[-1].number

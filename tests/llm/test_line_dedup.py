@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from lakeshift.llm import line_dedup
 from lakeshift.llm.line_dedup import delete_common_blocks, drop_copied_text
 from tests.llm.building import (
     assert_clashing_columns_intact,
@@ -73,6 +74,26 @@ def test_deletes_what_comparing_all_runs_deletes(shuffling_spark):
     assert bag(delete_common_blocks(docs), "doc_id", "text") == Counter(enumerate(expected))
 
 
+def test_nothing_goes_that_the_diff_has_not_aligned(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "patience_matches", lambda *_: [])
+    rows = [(1, lines(A, B, C)), (2, lines(C, A, B)), (3, A)]
+    assert bag(drop_copied_text(table(spark, rows))) == Counter(rows)
+
+
+def test_rows_grow_with_the_lines_where_every_line_has_another_partner(spark, monkeypatch):
+    sizes, write = [], line_dedup.materialize
+
+    def counting(rows):
+        sizes.append((written := write(rows)).count())
+        return written
+
+    monkeypatch.setattr(line_dedup, "materialize", counting)
+    texts = [[prose(sorted((a, b)), 12) for b in range(40)] for a in range(40)]
+    found = drop_copied_text(table(spark, enumerate(lines(*text) for text in texts)))
+    assert bag(found) == Counter((a, lines(*text[a:])) for a, text in enumerate(texts))
+    assert max(sizes) <= 40 * 40
+
+
 def test_a_long_text_in_reverse_order(compiling_spark):
     parts = [prose(number, 15) for number in range(10_000)]
     rows = [(1, lines(*parts)), (2, lines("own", *reversed(parts)))]
