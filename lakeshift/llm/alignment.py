@@ -6,6 +6,9 @@ from collections.abc import Hashable, Sequence
 
 import numpy as np
 
+# How many items of the shorter side the first band lets go unmatched.
+_FIRST_SPARE = 256
+
 
 def patience_matches(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
     """The places (i, j), ascending in both, at which patience diff aligns ``a[i]`` with ``b[j]``.
@@ -69,19 +72,25 @@ def aligns(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
     """Whether ``needed`` items of ``a`` and ``b`` can be matched in order.
 
     Items that the other side lacks, and equal ends, are set aside first. That never changes the
-    answer, and leaves little of two near copies to the band.
+    answer, and leaves little of two near copies to the band, which starts narrow and is widened
+    only while that fails.
     """
-    a, b = a[_among(a, b)], b[_among(b, a)]
+    a, b = a[among(a, b)], b[among(b, a)]
     if min(len(a), len(b)) < needed:
         return False
     for _ in ("start", "end"):
         shorter = min(len(a), len(b))
         equal = np.append(a[:shorter] != b[:shorter], True).argmax()
         a, b, needed = a[equal:][::-1], b[equal:][::-1], needed - equal
+    shorter, spare = min(len(a), len(b)), _FIRST_SPARE
+    while needed > 0 and shorter - spare > needed:
+        if _aligns_in_band(a, b, shorter - spare):
+            return True
+        spare *= 4
     return needed <= 0 or _aligns_in_band(a, b, needed)
 
 
-def _among(items: np.ndarray, others: np.ndarray) -> np.ndarray:
+def among(items: np.ndarray, others: np.ndarray) -> np.ndarray:
     ordered = np.sort(others)
     return np.searchsorted(ordered, items, "right") > np.searchsorted(ordered, items, "left")
 

@@ -6,26 +6,35 @@ is capped, yet its pairs are never listed:
 
 1. Each node is aligned with the most central node of its buckets, their *pivot*. That settles any
    number of copies of one text, even if they are too far apart to be near each other.
-2. In large buckets that still hold several classes, a node is set aside if too few of its shingles
-   occur in any other class. That settles documents which merely share a passage.
+2. In large buckets that still hold several classes, a node is set aside if the shingles that any
+   other class has cover too few of its words. That settles documents which merely share a passage.
 3. What is left is cut into tiles of a fixed size. One matrix product bounds the overlap of all a
    tile's pairs, and those that pass and aren't connected yet are aligned.
 
 The row with the smallest doc_id stays, and of rows that tie exactly one. Null, empty and blank
 texts form one class. Other texts without words are copies only if equal but for white space, and
-texts shorter than a shingle only if their words are equal. An empty table gives an empty result.
+texts shorter than a shingle only if their words are equal. Very long texts are sketched and aligned
+whole. An empty table gives an empty result.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshift.llm.documents import document_key, id_of, keep_marked, per_text, select_documents
+from lakeshift.llm.documents import (
+    beside_texts,
+    document_key,
+    id_of,
+    keep_marked,
+    per_text,
+    select_documents,
+    spare_name,
+)
 from lakeshift.llm.grouping import with_first_of_group, with_group_totals
-from lakeshift.llm.order_minhash import SKETCH_TYPE, OrderMinHash, labelled
+from lakeshift.llm.order_minhash import SKETCH_TYPE, OrderMinHash
 from lakeshift.llm.tasks import map_rows
 from lakeshift.llm.tiles import tile_links, with_centralities
 from lakeshift.operators.graph import connected_components
@@ -59,6 +68,30 @@ def drop_near_duplicates(
     return keep_marked(docs, _classified(docs, method, block_nodes))
 
 
+def drop_near_duplicates_after_edits(
+    docs: DataFrame,
+    originals: DataFrame,
+    method: OrderMinHash = OrderMinHash(),
+    block_nodes: int = BLOCK_NODES,
+) -> DataFrame:
+    """One row of each class, by the texts as they were and then by the texts as they are.
+
+    What is left of a copy that has lost the lines it shared no longer resembles its source. So a
+    row goes first if all ``originals`` with its id are near the original of an earlier row.
+    """
+    name, doc_id = spare_name(docs, "_id"), document_key()["id"]
+
+    def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.join(beside_texts(materialize(ids.toDF(name))), doc_id == F.col(name), "anti")
+
+    uncut = originals.select("doc_id", "text")
+    uncut = without(uncut, uncut.select(doc_id).subtract(docs.select(doc_id).hint("merge")))
+    is_copy = F.bool_and(F.col("first.id") < F.col("doc.id")).alias("is_copy")
+    judged = _classified(uncut, method, block_nodes).groupBy("doc.id").agg(is_copy)
+    others = without(docs, judged.where("is_copy").select("id"))
+    return drop_near_duplicates(others, method, block_nodes)
+
+
 def _classified(docs: DataFrame, method: OrderMinHash, block_nodes: int) -> DataFrame:
     texts = on_all_cores(docs.select("doc_id", "text"))
     described = per_text(method.describe, SKETCH_TYPE).alias("described")
@@ -144,7 +177,7 @@ def _links_to_pivots(others: DataFrame, words: DataFrame, method: OrderMinHash)
 
     def verified(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, pivot, centrality, *both in rows:
-            if method.are_near(*map(method.shingles, both)):
+            if method.are_near(*both):
                 yield node, pivot, centrality
 
     aligned = loaded.select("node", "pivot", "centrality", "words", "pivot_words")
@@ -175,21 +208,24 @@ def _with_enough_shared(
 
     def listed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, root, packed in rows:
-            yield node, root, labelled(method.shingles(packed)).view(np.int64)
+            yield node, root, method.shingles(packed).view(np.int64)
 
     lists = map_rows(
         nodes.join(words, "node").select("node", "root", "words"),
         listed,
         "node binary, root binary, shingles array<bigint>",
     )
-    shingles = materialize(lists.select("node", "root", F.explode("shingles").alias("shingle")))
+    placed = F.posexplode("shingles").alias("place", "shingle")
+    shingles = materialize(lists.select("node", "root", placed))
+    step = F.col("place") - F.lag("place").over(Window.partitionBy("node").orderBy("place"))
     shared = (
         with_group_totals(shingles, ["shingle"], least=F.min("root"), greatest=F.max("root"))
         .where(F.col("least") != F.col("greatest"))
+        .withColumn("new_words", F.least(step, F.lit(method.shingle_words)))
         .groupBy("node")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("new_words").alias("shared"))
     )
-    # At best all shared shingles align with a partner that has no others, or as few as any has.
+    # At best all covered words align with a partner that has no others, or as few as any has.
     union = F.col("length") + F.greatest(F.col("shortest") - F.col("shared"), F.lit(0))
     enough = F.col("shared") >= union * method.threshold - 1e-6
     return _in_mixed_buckets(members.join(shared, "node", "left").where(~large | enough))

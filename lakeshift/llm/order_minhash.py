@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lakeshift.llm.alignment import aligns
+from lakeshift.llm.alignment import aligns, among
 from lakeshift.llm.characters import (
     code_points,
     hashed_shingles,
@@ -25,26 +25,32 @@ SKETCH_TYPE = "node binary, length int, sketch array<bigint>"
 _SHINGLES_AT_ONCE = 1 << 15
 
 
-def labelled(shingles: np.ndarray) -> np.ndarray:
-    """The shingles, with the repeats of each told apart by the number of their occurrence."""
-    return scramble(shingles + occurrence_numbers(shingles))
+def unpacked(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, "<u4")
+
+
+def labelled(hashes: np.ndarray) -> np.ndarray:
+    """Shingles or words, with the repeats of each told apart by the number of their occurrence."""
+    return scramble(hashes + (occurrence_numbers(hashes) << 32))
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Two texts are near copies if ``aligned / (shingles of both - aligned) >= threshold``.
+    """Two texts are near copies if ``aligned / (words of both - aligned) >= threshold``.
 
-    ``aligned`` is the most shingles that they have in common *in the same order*, so this is their
-    Jaccard similarity unless parts were moved or repeated. Case and punctuation don't count.
+    ``aligned`` is the most words that an edit of one into the other can keep. Only words within a
+    shingle that both have count, since single words meet by chance. So a changed word costs one
+    word and not five shingles, and moving parts costs them all. Case and punctuation don't count.
 
-    A sketch has one value per table. Texts of similarity s agree on a value with a probability of
-    about ``s ** minima``; the defaults miss a pair at the threshold once in 100,000 times.
+    A sketch has one value per table. Texts that share a part s of their shingles, in order, agree
+    on a value with a probability of about ``s ** minima``. If every twentieth word differs, s is
+    0.6 and the defaults miss 4 pairs in 10,000; if every fourteenth does, they miss 3 in 100.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     minima: int = 3
-    tables: int = 16
+    tables: int = 32
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.minima, self.tables) < 1:
@@ -57,13 +63,13 @@ class OrderMinHash:
         return packed or hashlib.blake2b("".join(text.split()).encode(), digest_size=16).digest()
 
     def shingles(self, words: bytes) -> np.ndarray:
-        return hashed_shingles(np.frombuffer(words, "<u4"), self.shingle_words)
+        return hashed_shingles(unpacked(words), self.shingle_words)
 
     def describe(self, text: str) -> tuple[bytes, int, list[int]]:
-        """A digest of the text's words, its number of shingles, and its sketch."""
+        """A digest of the text's words, their number, and its sketch."""
         words = self.words(text)
-        shingles = self.shingles(words)
-        return hashlib.blake2b(words, digest_size=16).digest(), len(shingles), self.sketch(shingles)
+        digest = hashlib.blake2b(words, digest_size=16).digest()
+        return digest, len(unpacked(words)), self.sketch(self.shingles(words))
 
     def sketch(self, shingles: np.ndarray) -> list[int]:
         """For each table, a hash of the shingles that it ranks lowest, taken in text order."""
@@ -84,9 +90,16 @@ class OrderMinHash:
         return np.argpartition(ranks, count - 1, axis=1)[:, :count]
 
     def needed(self, total_length):
-        """How many shingles of two texts must align, given how many they have together."""
+        """How many words of two texts must align, given how many they have together."""
         return np.ceil(total_length * self.threshold / (1 + self.threshold) - 1e-6)
 
-    def are_near(self, a: np.ndarray, b: np.ndarray) -> bool:
-        """Whether the shingles ``a`` and ``b`` reach the threshold, by banded alignment."""
-        return aligns(a, b, int(self.needed(len(a) + len(b))))
+    def are_near(self, a: bytes, b: bytes) -> bool:
+        """Whether the words ``a`` and ``b`` reach the threshold, by banded alignment."""
+        words, shingles = (unpacked(a), unpacked(b)), (self.shingles(a), self.shingles(b))
+
+        def in_shared_shingles(side: int) -> np.ndarray:
+            span = np.ones(len(words[side]) - len(shingles[side]) + 1, bool)
+            return words[side][np.convolve(among(shingles[side], shingles[1 - side]), span)]
+
+        needed = int(self.needed(len(words[0]) + len(words[1])))
+        return aligns(in_shared_shingles(0), in_shared_shingles(1), needed)

@@ -6,9 +6,9 @@ from itertools import groupby
 import numpy as np
 
 from lakeshift.llm.characters import distinct
-from lakeshift.llm.order_minhash import OrderMinHash, labelled
+from lakeshift.llm.order_minhash import OrderMinHash, labelled, unpacked
 
-_SHINGLES_PER_PRODUCT = 2048
+_WORDS_PER_PRODUCT = 2048
 
 
 def with_centralities(method: OrderMinHash, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -40,13 +40,13 @@ def tile_links(method: OrderMinHash, rows: Iterator[tuple]) -> Iterator[tuple]:
             unsettled &= values[left, None] != values[right]
         if not unsettled.any():
             continue
-        shingles = [method.shingles(packed) for packed in words]
-        lengths = np.array([len(sequence) for sequence in shingles])
-        overlaps = _overlaps(*([labelled(shingles[at]) for at in side] for side in (left, right)))
+        sets = [labelled(unpacked(packed)) for packed in words]
+        lengths = np.array([len(members) for members in sets])
+        overlaps = _overlaps(*([sets[at] for at in side] for side in (left, right)))
         unsettled &= overlaps >= method.needed(lengths[left, None] + lengths[right])
         for a, partners in zip(left, unsettled):
             for b in right[partners & (classes[right] != classes[a])]:
-                if classes[a] != classes[b] and method.are_near(shingles[a], shingles[b]):
+                if classes[a] != classes[b] and method.are_near(words[a], words[b]):
                     classes[classes == classes[b]] = classes[a]
                     yield roots[a], roots[b]
 
@@ -62,8 +62,8 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         order = order[np.isin(held[order], common)]
         owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order]
         columns = np.searchsorted(common, held[order])
-        for start in range(0, len(common), _SHINGLES_PER_PRODUCT):
-            width = min(_SHINGLES_PER_PRODUCT, len(common) - start)
+        for start in range(0, len(common), _WORDS_PER_PRODUCT):
+            width = min(_WORDS_PER_PRODUCT, len(common) - start)
             part = slice(*np.searchsorted(columns, [start, start + width]))
             slab = np.zeros((len(sets), width), np.float32)
             slab[owners[part], columns[part] - start] = 1

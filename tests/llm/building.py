@@ -16,7 +16,7 @@ PAGES = "page_id bigint, url string, html string"
 # Names that the operators use for their own working columns.
 CLASHING = (
     "doc", "row", "node", "root", "first", "size", "place", "words", "hash", "item", "label",
-    "digest", "prefix", "page", "lines", "_fact", "_key", "_result", "_changed", "_winner",
+    "digest", "prefix", "page", "lines", "_fact", "_key", "_result", "_changed", "_winner", "_id",
 )
 
 

@@ -1,10 +1,11 @@
+import random
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from lakeshift.llm import near_dedup
+from lakeshift.llm import alignment, near_dedup
 from lakeshift.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from lakeshift.llm.order_minhash import OrderMinHash
 from tests.llm.building import (
@@ -19,14 +20,20 @@ from tests.llm.building import (
 
 
 def classed_plainly(texts: list[str]) -> Counter:
-    """(doc_id, class_id) by aligning every pair whose shingles overlap enough."""
-    shingles = [list(zip(*(text.split()[at:] for at in range(5)))) for text in texts]
-    counts, classes = list(map(Counter, shingles)), list(range(len(texts)))
+    """(doc_id, class_id) by aligning, for every pair, the words in the shingles that both have."""
+    words, classes = [text.split() for text in texts], list(range(len(texts)))
+    shingles = [list(zip(*(own[at:] for at in range(5)))) for own in words]
+    sets = list(map(set, shingles))
+
+    def covered(a: int, b: int) -> list[str]:
+        starts = (at for at, shingle in enumerate(shingles[a]) if shingle in sets[b])
+        return [words[a][at] for at in sorted({at + step for at in starts for step in range(5)})]
+
     for a, b in combinations(range(len(texts)), 2):
-        total = len(shingles[a]) + len(shingles[b])
-        if classes[a] == classes[b] or 9 * (counts[a] & counts[b]).total() < 4 * total:
+        total, sides = len(words[a]) + len(words[b]), (covered(a, b), covered(b, a))
+        if classes[a] == classes[b] or 9 * min(map(len, sides)) < 4 * total:
             continue
-        if 9 * common_length(shingles[a], shingles[b]) >= 4 * total:
+        if 9 * common_length(*sides) >= 4 * total:
             low, high = sorted((classes[a], classes[b]))
             classes = [low if found == high else found for found in classes]
     return Counter(enumerate(classes))
@@ -39,7 +46,7 @@ def borderline_corpus() -> list[str]:
     for family in range(4):
         members = [prose(("family", family), 100)]
         for number in range(40):
-            members.append(edited(members[number // 2], (family, number), 1 + number % 4))
+            members.append(edited(members[number // 2], (family, number), 2 + number % 4 * 4))
         texts += members
     return texts
 
@@ -65,10 +72,29 @@ def test_large_groups_and_long_texts(compiling_spark):
 
 def test_order_counts_in_sketches_and_in_alignment():
     method, parts = OrderMinHash(tables=200), [prose(part, 300) for part in range(8)]
-    a, b = (method.shingles(method.words(" ".join(order))) for order in (parts, parts[::-1]))
+    words = [method.words(" ".join(order)) for order in (parts, parts[::-1])]
+    a, b = map(method.shingles, words)
     assert len(np.intersect1d(a, b)) > 0.98 * len(a)
     assert np.equal(method.sketch(a), method.sketch(b)).mean() < 0.1
-    assert not method.are_near(a, b)
+    assert not method.are_near(*words)
+
+
+def test_copies_with_one_word_in_twenty_changed_are_caught(spark):
+    originals = [prose(number, 60 + 5 * number) for number in range(100)]
+    copies = [edited(text, text, len(text.split()) // 20) for text in originals]
+    kept = bag(drop_near_duplicates(table(spark, enumerate(originals + copies))), "doc_id")
+    assert all((number,) in kept for number in range(100)) and len(kept) <= 102
+
+
+def test_small_swaps_in_a_long_text_need_only_a_narrow_band(monkeypatch):
+    widths, fill = [], alignment._aligns_in_band
+    monkeypatch.setattr(
+        alignment, "_aligns_in_band", lambda a, b, n: widths.append(len(a) - n) or fill(a, b, n)
+    )
+    method, parts = OrderMinHash(), [prose(part, 20) for part in range(2500)]
+    swapped = [parts[1], parts[0], *parts[2:-2], parts[-1], parts[-2]]
+    assert method.are_near(*(method.words(" ".join(order)) for order in (parts, swapped)))
+    assert widths == [256]
 
 
 def test_repeats_count_in_sketches():
@@ -96,7 +122,7 @@ def test_copies_that_are_near_only_their_original_need_no_tiles(spark, monkeypat
     original = prose("original", 200).split()
 
     def copy(number: int) -> str:
-        changed = {(number + step) % 190 + 5 for step in (0, 47, 95, 142)}
+        changed = random.Random(number).sample(range(5, 195, 6), 11)
         return " ".join(word + str(number) * (at in changed) for at, word in enumerate(original))
 
     monkeypatch.delattr(near_dedup, "_links_in_tiles")
