@@ -14,24 +14,23 @@ therefore partitioned by size:
    than the threshold allows of the whole item. No pair that reaches the threshold is lost.
 4. Only the candidates' texts are read again, and their shingles compared as text.
 
-A text with fewer words than a shingle is one shingle, so such an item matches only documents that
-consist of it; a stray word in a benchmark can't empty the corpus. Null texts and texts without
-words match nothing, and neither does anything in an empty benchmark. Repeated items count once.
+An item with fewer words than a shingle is one shingle of its own length, and is found wherever its
+words stand in a row. So a stray common word in a benchmark matches most of a corpus; those who
+want a minimum length can set such items aside with :func:`split_short_items`.
+
+Null texts and texts without words match nothing, and neither does anything in an empty benchmark.
+Repeated items count once, and repeated documents all get the same result. Very long texts are
+searched whole. An empty table of documents gives an empty result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshift.errors import InvalidSettings
 from lakeshift.llm.characters import UNSPACED_CHARACTERS, WORD_CHARACTERS
-from lakeshift.llm.documents import (
-    annotate,
-    beside_texts,
-    document_key,
-    id_of,
-    select_documents,
-    whole_text,
-)
+from lakeshift.llm.documents import annotate, document_key, id_of, select_documents, whole_text
 from lakeshift.llm.grouping import with_group_totals
 from lakeshift.operators.joins import lookup
 from lakeshift.operators.sizing import on_all_cores
@@ -46,6 +45,12 @@ _LEAST_HITS = 2
 _WORD = f"[{WORD_CHARACTERS}&&[^{UNSPACED_CHARACTERS}]]+|[{UNSPACED_CHARACTERS}]"
 
 
+def split_short_items(items: DataFrame, least_words: int) -> tuple[DataFrame, DataFrame]:
+    """The items that have at least so many words, and the others."""
+    is_long = F.size(_words()) >= least_words
+    return items.where(is_long), items.where(~is_long)
+
+
 def find_items(
     docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -99,40 +104,35 @@ def drop_contaminated_after_edits(
     An edit can leave too little of an item to reach the threshold. A row that ``originals`` lacks
     counts as edited, and stems from the rows there that have its id.
     """
-    suspects = materialize(_sharing_a_shingle(docs.select("doc_id", "text"), items, width))
-    key = document_key()
-    ids = beside_texts(materialize(suspects.select(key["id"].alias("id")).distinct()))
-    earlier = materialize(
-        originals.select("doc_id", "text").join(ids, key["id"] == F.col("id"), "left_semi")
-    )
-    found = _matches(suspects.union(earlier), items, threshold, width)
-    edited = suspects.select(key.alias("doc")).subtract(earlier.select(key))
+    texts, uncut = (rows.select("doc_id", "text") for rows in (docs, originals))
+    key = document_key().alias("doc")
+    edited = materialize(texts.select(key).subtract(uncut.select(key).hint("merge")))
+    found = _matches(uncut.union(select_documents(texts, edited)), items, threshold, width)
     contained = found.select(F.col("doc.id").alias("id"), "item").distinct()
-    inherited = edited.join(contained, F.col("doc.id") == F.col("id")).select("doc", "item")
-    sets = _named_items(items, width).select("item", "shingles").dropDuplicates(["item"])
-    remains = _containments(suspects, materialize(inherited), sets, width).where("containment > 0")
-    leaks = found.select("doc").union(remains.select("doc")).distinct()
+    inherited = edited.join(contained.hint("merge"), F.col("doc.id") == F.col("id"))
+    sets, widths = _item_sets(_named_items(items, width))
+    remains = _containments(texts, materialize(inherited.select("doc", "item")), sets, widths)
+    leaks = found.select("doc").union(remains.where("containment > 0").select("doc")).distinct()
     return select_documents(docs, leaks, "left_anti")
 
 
-def _sharing_a_shingle(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The rows that have a shingle of any item. No other row can hold an item or a part of one."""
-    hashes = F.explode(F.transform(_shingles(width), lambda s: F.xxhash64(s))).alias("hash")
-    known = materialize(_with_words(items, "item_id").select(hashes).distinct())
-    held = _with_words(on_all_cores(texts), document_key().alias("doc")).select("doc", hashes)
-    hits = lookup(held, known, ["hash"], spread_by="doc", mostly_misses=True)
-    return select_documents(texts, hits.select("doc").distinct())
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
 
 
 def _with_words(rows: DataFrame, key: Column | str) -> DataFrame:
     """(key, words). Coming from a generator, the words can't be inlined into every shingle."""
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
-    return rows.select(key, F.explode(F.array(words)).alias("words")).where(F.size("words") > 0)
+    return rows.select(key, F.explode(F.array(_words())).alias("words")).where(F.size("words") > 0)
 
 
-def _shingles(width: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.slice("words", start, width))
+def _shingles(widths: Sequence[int]) -> Column:
+    """The runs of words of each width. Fewer words than that are one run."""
+
+    def runs(width: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.slice("words", start, width))
+
+    return runs(widths[0]) if len(widths) == 1 else F.concat(*map(runs, widths))
 
 
 def _spelled(shingles: Column) -> Column:
@@ -148,26 +148,33 @@ def _matches(docs: DataFrame, items: DataFrame, threshold: float, width: int) ->
         raise InvalidSettings("the threshold must lie in (0, 1], and a shingle needs a word")
     texts = docs.select("doc_id", "text")
     named = _named_items(items, width)
-    sets = named.select("item", "shingles").dropDuplicates(["item"])
-    candidates = materialize(_candidates(texts, _item_sketches(sets, threshold), width))
-    verified = _containments(texts, candidates, sets, width)
+    sets, widths = _item_sets(named)
+    candidates = materialize(_candidates(texts, _item_sketches(sets, threshold), widths))
+    verified = _containments(texts, candidates, sets, widths)
     found = materialize(verified.where(F.col("containment") >= threshold))
     return found.join(named.select("item", "item_id"), "item")
 
 
 def _named_items(items: DataFrame, width: int) -> DataFrame:
-    """(item_id, item, shingles), where ``item`` is a digest of the words."""
+    """(item_id, item, shingles, width), where ``item`` is a digest of the words."""
     return materialize(
         _with_words(items, "item_id")
         .select(
             "item_id",
             F.unhex(F.sha2(F.concat_ws(" ", "words"), 256)).alias("item"),
-            F.array_distinct(_spelled(_shingles(width))).alias("shingles"),
+            F.array_distinct(_spelled(_shingles([width]))).alias("shingles"),
+            F.least(F.size("words"), F.lit(width)).alias("width"),
         )
         .dropDuplicates(["item_id", "item"])
     )
 
 
+def _item_sets(named: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The distinct (item, shingles), and the few widths at which documents must be shingled."""
+    widths = sorted(width for (width,) in named.select("width").distinct().collect())
+    return named.select("item", "shingles").dropDuplicates(["item"]), widths or [1]
+
+
 def _item_sketches(sets: DataFrame, threshold: float) -> DataFrame:
     """(item, partition, least_shared, least_hits, hash), a row for each value of each sketch."""
     shingles = sets.select("item", F.size("shingles").alias("size"), F.explode("shingles"))
@@ -190,15 +197,15 @@ def _item_sketches(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The (doc, item) whose sketches agree enough. Sizes are integers, so 32 partitions at most."""
     partitions = sketches.groupBy("partition").agg(F.min("least_shared"), F.max("hash")).collect()
-    size = F.greatest(F.size("words") - width + 1, F.lit(1))
+    size = F.greatest(F.size("words") - max(widths) + 1, F.lit(1))
     ceilings = [F.when(size >= smallest, F.lit(ceiling)) for _, smallest, ceiling in partitions]
     minima = (
         _with_words(on_all_cores(texts), document_key().alias("doc"))
         .withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<bigint>")))
-        .withColumn("hash", F.explode(F.transform(_shingles(width), lambda s: F.xxhash64(s))))
+        .withColumn("hash", F.explode(F.transform(_shingles(widths), lambda s: F.xxhash64(s))))
         .where(F.col("hash") <= F.col("ceiling"))
         .select("doc", "hash")
     )
@@ -212,7 +219,7 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
 
 
 def _containments(
-    texts: DataFrame, candidates: DataFrame, sets: DataFrame, width: int
+    texts: DataFrame, candidates: DataFrame, sets: DataFrame, widths: Sequence[int]
 ) -> DataFrame:
     """(doc, item, containment). A document is shingled once, however many items it may hold."""
     asked = lookup(candidates, sets, ["item"], spread_by="doc").select(
@@ -224,7 +231,7 @@ def _containments(
         .select(document_key().alias("doc"), "text")
         .dropDuplicates(["doc"])
     )
-    shared = F.array_intersect(_spelled(_shingles(width)), "wanted")
+    shared = F.array_intersect(_spelled(_shingles(widths)), "wanted")
     present = (
         _with_words(suspects, "doc")
         .join(wanted.hint("merge"), "doc")
