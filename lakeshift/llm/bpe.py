@@ -8,6 +8,7 @@ machine, so a character may span tokens. Both give what the tokenizers library g
 
 Rows are independent and nothing is shuffled. Null and empty texts have no tokens, and null or no
 tokens decode to the empty text. Special tokens in a text are recognised, and none is added.
+Very long texts are encoded whole, and an empty table stays empty.
 """
 
 import codecs

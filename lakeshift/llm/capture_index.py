@@ -25,7 +25,7 @@ BLOCK_LINES = 1000
 
 # The list of shards is sent to every task. With keys of bounded length, this bounds its size.
 _MOST_SHARDS = 4096
-_LONGEST_KEY = 400
+_LONGEST_PATH = 400
 
 
 class Extent(NamedTuple):
@@ -41,21 +41,25 @@ class Extent(NamedTuple):
 _EXTENT = "first_key string, last_key string, file string, offset bigint, length bigint"
 
 
+def _visible(text: Column) -> Column:
+    return F.regexp_replace(text, r"[\x00-\x20]", "+")
+
+
 def site_key(host: Column) -> Column:
     """What the keys of a host and all its subdomains start with: ``org,example,``."""
-    return F.concat(F.concat_ws(",", F.reverse(F.split(host, r"\."))), F.lit(","))
+    return F.concat(F.concat_ws(",", F.reverse(F.split(_visible(host), r"\."))), F.lit(","))
 
 
 def url_key(url: Column) -> Column:
     """``org,example,www,)/path?query`` and a space. Scheme and fragment don't count.
 
-    White space and control characters read as ``+``, and a very long key ends in its digest. Null
-    and malformed URLs share one key.
+    White space and control characters read as ``+``, and a very long path ends in its digest. The
+    host is never shortened, so any site can be looked up. Null and malformed URLs share one key.
     """
-    spelled = F.concat(site_key(host_of(url)), F.lit(")"), path_of(url), query_of(url))
-    key = F.regexp_replace(spelled, r"[\x00-\x20]", "+")
-    shortened = F.concat(F.left(key, F.lit(_LONGEST_KEY)), F.sha2(key, 256))
-    return F.concat(F.when(F.length(key) > _LONGEST_KEY, shortened).otherwise(key), F.lit(" "))
+    rest = _visible(F.concat(path_of(url), query_of(url)))
+    shortened = F.concat(F.left(rest, F.lit(_LONGEST_PATH)), F.sha2(rest, 256))
+    rest = F.when(F.length(rest) > _LONGEST_PATH, shortened).otherwise(rest)
+    return F.concat(site_key(host_of(url)), F.lit(")"), rest, F.lit(" "))
 
 
 def write_index(entries: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> None:

@@ -24,20 +24,23 @@ def count_buckets(
 ) -> dict[str, np.ndarray]:
     """For each label, as text, how often its documents give each of ``2 ** bits`` buckets.
 
-    The caller bounds the number of labels. One whose documents give no bucket is left out.
+    A label is left out if ``buckets_of`` gives no array for any of its documents.
     """
 
     def counted(rows: Iterator[tuple]) -> Iterator[tuple]:
-        totals = defaultdict(lambda: np.zeros(1 << bits, np.int64))
-        for name, text in rows:
-            for buckets in buckets_of(text.decode(errors="replace")):
-                np.add.at(totals[name], buckets.ravel(), 1)
-        for name, counts in totals.items():
+        for name, texts in groupby(rows, key=lambda row: row[0]):
+            counts, is_seen = np.zeros(1 << bits, np.int64), False
+            for _, text in texts:
+                for buckets in buckets_of(text.decode(errors="replace")):
+                    np.add.at(counts, buckets.ravel(), 1)
+                    is_seen = True
             for stripe, part in enumerate(counts.reshape(-1, _STRIPE)):
-                yield name, stripe, part.tobytes()
+                if part.any() or (is_seen and stripe == 0):
+                    yield name, stripe, part.tobytes()
 
-    texts = on_all_cores(docs.select(label.cast("string"), whole_text().cast("binary")))
-    stripes = map_rows(texts, counted, _STRIPES)
+    texts = docs.select(label.cast("string").alias("label"), whole_text().cast("binary"))
+    # With its texts in order of label, a task holds the counts of only one at a time.
+    stripes = map_rows(on_all_cores(texts).sortWithinPartitions("label"), counted, _STRIPES)
     for group in (F.floor(F.spark_partition_id() / _TASKS_PER_GROUP), F.lit(0)):
         keys = ["group", "label", "stripe"]
         gathered = stripes.select(group.alias("group"), "*").repartition(*keys)

@@ -9,7 +9,8 @@ uniform distribution stands for all that was never learned, such as another scri
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
 learned. Training rows without a language or without letters are ignored; repeated ones count
-again. Of languages that tie, the first by name leads.
+again. Of languages that tie, the first by name leads. Very long texts are read whole, and an empty
+table stays empty.
 """
 
 from collections.abc import Iterator
@@ -27,8 +28,6 @@ from lakeshift.operators.sizing import on_all_cores
 
 UNDETERMINED = "und"
 
-# The model has a row per language and a column per bucket, so this many take 128 MB.
-MOST_LANGUAGES = 256
 _ORDERS, _BITS = range(1, 5), 17
 _SMOOTHING = 0.1
 
@@ -118,16 +117,20 @@ class LanguageModel:
         return np.add.reduceat(places, range(0, len(places), _SPAN_CHARACTERS)) / len(buckets)
 
 
-def learn_languages(docs: DataFrame) -> LanguageModel:
-    """Count the n-grams of all texts by their column ``lang``. Only the counts are shuffled."""
+def learn_languages(docs: DataFrame, most_languages: int | None = None) -> LanguageModel:
+    """Count the n-grams of all texts by their column ``lang``. Only the counts are shuffled.
+
+    Every task holds the model, which takes half a megabyte for each language. To guard against a
+    column that holds something else, ``most_languages`` refuses more than that many.
+    """
     examples = docs.where(F.col("lang").isNotNull())
-    if examples.select("lang").distinct().count() > MOST_LANGUAGES:
-        raise InvalidSettings(f"a model holds at most {MOST_LANGUAGES} languages")
+    if most_languages is not None and examples.select("lang").distinct().count() > most_languages:
+        raise InvalidSettings(f"there are more than {most_languages} languages")
     counts = count_buckets(examples, F.col("lang"), _buckets, _BITS)
     languages = sorted(counts)
-    table = np.stack([*(counts[name] for name in languages), np.zeros(1 << _BITS)], axis=1)
-    table += _SMOOTHING
-    return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
+    smoothed = (found + _SMOOTHING for found in (*map(counts.get, languages), np.zeros(1 << _BITS)))
+    columns = [np.log(column / column.sum()).astype(np.float32) for column in smoothed]
+    return LanguageModel(languages, np.stack(columns, axis=1))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -9,6 +9,7 @@ text. Counting and fitting are distributed, over a bounded number of labelled do
 
 A null or empty text has no features and gets the score of the intercept. If the labels hold only
 one class or none, or no n-gram is telling, every text gets the smoothed share of toxic labels.
+Repeated training rows count again. Very long texts are scored whole; an empty table stays empty.
 """
 
 from collections.abc import Iterator
@@ -70,11 +71,9 @@ def _present(text: str) -> np.ndarray:
 
 def _features(text: str, telling: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in ``buckets`` of the features that the text has, and their saturated counts."""
-    counts = np.zeros(len(buckets), np.int32)
-    for found in _ngrams(text):
-        np.add.at(counts, np.searchsorted(buckets, found[telling[found]]), np.int32(1))
-    places = np.flatnonzero(counts > 0)
-    return places, (_SATURATION + 1) / (1 + _SATURATION / counts[places])
+    hits = [np.empty(0, np.uint32), *(found[telling[found]] for found in _ngrams(text))]
+    present, counts = np.unique(np.concatenate(hits), return_counts=True)
+    return np.searchsorted(buckets, present), (_SATURATION + 1) / (1 + _SATURATION / counts)
 
 
 @dataclass(frozen=True, eq=False)
@@ -114,15 +113,14 @@ def train_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     least_evidence: float = 10.0,
-    most_features: int = 20_000,
     regularisation: float = 1.0,
     most_documents: int = BROADCAST_ROWS,
 ) -> ToxicityModel:
     """Learn from the documents that have a label; see :func:`documents.labelled_texts`.
 
     Beyond ``most_documents`` labelled ids, a million by default, a sample of that many is used.
-    The features are the ``most_features`` n-grams with the greatest G statistic, if that reaches
-    ``least_evidence``. ``regularisation`` weighs the squared coefficients against the summed loss.
+    The features are all n-grams whose G statistic reaches ``least_evidence``; the buckets bound
+    their number. ``regularisation`` weighs the squared coefficients against the summed loss.
     """
     examples = materialize(labelled_texts(docs, labels, label, most_documents))
     n_toxic, n_clean = examples.agg(*(F.count_if(F.col("label") == c) for c in (1, 0))).first()
@@ -130,10 +128,8 @@ def train_toxicity(
     if n_toxic and n_clean:
         counts = count_buckets(examples, F.col("label"), lambda text: [_present(text)], _BITS)
         ratios, evidence = log_count_ratios(counts["1"], counts["0"], n_toxic, n_clean)
-        evidence[np.abs(ratios) < _LEAST_RATIO] = 0
-        strongest = np.argsort(-evidence, kind="stable")[:most_features]
-        buckets = np.sort(strongest[evidence[strongest] >= least_evidence])
-        telling[buckets], ratios = True, ratios[buckets]
+        telling = (np.abs(ratios) >= _LEAST_RATIO) & (evidence >= least_evidence)
+        buckets, ratios = np.flatnonzero(telling), ratios[telling]
     if not len(buckets):
         log_odds = np.log((n_toxic + 0.5) / (n_clean + 1))
         return ToxicityModel(telling, buckets, ratios, log_odds, converged=True)

@@ -7,6 +7,7 @@ their SHA-256, and the whole digest confirms a hit.
 
 The longest rule wins; then the one with the longer host; then a block. A port or user name is part
 of the host. Rules without a host or with an unknown verdict are ignored, and a null path fits all.
+Very long URLs are judged whole, repeated ones alike, and an empty table stays empty.
 """
 
 import string

@@ -9,7 +9,7 @@ Of pages with equal payloads of some size, the one with the largest page_id is a
 others revisit it. A null id ranks lowest, the URL breaks a tie, and a row that repeats the response
 in all three is a response too. Null html is an empty payload, and a null URL is written as
 ``about:blank`` and read back as null. Every row gets a record. An empty table gives an empty
-archive.
+archive. A very long page is stored and read back whole.
 """
 
 from collections.abc import Iterator

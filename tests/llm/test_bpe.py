@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakeshift.llm.bpe import StreamDecoder, StreamEncoder, decode_tokens, encode_texts
+from lakeshift.llm.bpe import (
+    StreamDecoder,
+    StreamEncoder,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+)
 from lakeshift.llm.bpe_model import BpeModel, sufficient_lookahead
 from tests.llm.building import assert_clashing_columns_intact, prose, table, with_clashing_columns
 
@@ -83,15 +89,20 @@ def test_readable_decoding_restores_words():
     assert decoder.decode(expected(WORDS, "Größe,  中文!")[0]) == "größe , 中文 ! "
 
 
-def test_odd_rows(spark):
+def in_two_steps(docs, model):
+    return decode_tokens(encode_texts(docs, model), model)
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, encode_and_decode])
+def test_odd_rows(spark, round_trip):
     model = loaded(WORDS)[0]
     rows = [(1, None), (2, ""), (3, " "), (4, "Twice"), (4, "Twice"), (None, "é " * 700_000)]
     rows += [(5, prose(1, 1000))]
     docs = with_clashing_columns(table(spark, rows))
-    found = decode_tokens(encode_texts(docs, model), model).collect()
+    found = round_trip(docs, model).collect()
     assert Counter((row.doc_id, row.token_ids, row.decoded) for row in found) == Counter(
         (doc_id, *expected(WORDS, text or "")) for doc_id, text in rows
     )
     assert all(row.n_tokens * 4 == len(row.token_ids) for row in found)
     assert_clashing_columns_intact(found)
-    assert encode_texts(docs.limit(0), model).isEmpty()
+    assert round_trip(docs.limit(0), model).isEmpty()

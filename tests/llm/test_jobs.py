@@ -65,3 +65,11 @@ def test_held_out_accuracy(compiling_spark, data_root, job, column, truth, fold,
     assert held_out == [row for row in rows if row.held_out]
     right = [row[column] == known[row.doc_id] for row in held_out if row.doc_id in known]
     assert sum(right) / len(right) >= least
+
+
+def test_most_held_out_toxic_texts_are_found(compiling_spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    known = dict(fetched(data_dir, "SELECT doc_id, toxic FROM labels"))
+    held_out = jobs.toxicity_scores(compiling_spark, data_dir).where("held_out").collect()
+    toxic, clean = ([row.predicted for row in held_out if known.get(row[0]) == c] for c in (1, 0))
+    assert len(toxic) > 90 and sum(toxic) >= 0.9 * len(toxic) and sum(clean) <= 0.01 * len(clean)

@@ -1,6 +1,9 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from lakeshift.errors import InvalidSettings
 from lakeshift.llm.language import (
     drop_unidentified,
     identify_languages,
@@ -61,3 +64,32 @@ def test_nothing_to_learn_from(spark):
     assert {row.lang_pred for row in identify_languages(docs, model).collect()} == {"und"}
     assert [row.doc_id for row in drop_unidentified(docs, model).collect()] == [1]
     assert identify_languages(docs.limit(0), model).isEmpty()
+
+
+def test_proportions_are_those_of_a_search_over_spelled_out_ngrams(spark):
+    def ngrams(text: str) -> list[list[str]]:
+        padded = f" {text}    "
+        return [[padded[at : at + order] for order in range(1, 5)] for at in range(len(text) + 1)]
+
+    text, likelihoods = f"{spoken('aa', 140)} {spoken('bb', 60)}", []
+    for name in ("aa", "bb"):
+        texts = (spoken(name, 300, seed) for seed in range(20))
+        counts = Counter(gram for own in texts for place in ngrams(own) for gram in place)
+        found = np.array([[counts[gram] + 0.1 for gram in place] for place in ngrams(text)])
+        places = np.log(found / (counts.total() + 0.1 * 2**17)).mean(axis=1)
+        likelihoods.append(np.exp(np.add.reduceat(places, range(0, len(places), 24))))
+    best = max(
+        np.linspace(0.001, 0.999, 999),
+        key=lambda share: np.log(np.dot([share, 1 - share], likelihoods)).sum(),
+    )
+    mixture = dict(trained(spark).identify(text)[2])
+    assert mixture == pytest.approx({"aa": best, "bb": 1 - best}, abs=0.005)
+
+
+def test_hundreds_of_languages(spark):
+    alphabets = ["".join(chr(0xAC00 + 5 * number + at) for at in range(5)) for number in range(300)]
+    rows = [(n, prose(n, 100, letters), f"l{n}") for n, letters in enumerate(alphabets)]
+    docs = table(spark, rows, LABELLED)
+    assert learn_languages(docs).identify(prose("unseen", 30, alphabets[299]))[0] == "l299"
+    with pytest.raises(InvalidSettings):
+        learn_languages(docs, most_languages=299)

@@ -81,3 +81,12 @@ def test_damage_is_noticed_and_archives_are_not_overwritten(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     archive = write_archive(table(spark, [], PAGES), str(tmp_path))
     assert archive.read_urls(table(spark, [("http://a.org/",)], "url string")).isEmpty()
+
+
+def test_a_very_long_host_is_found_by_site_and_by_url(spark, tmp_path):
+    host = ".".join(["sub"] * 125)
+    rows = [(1, f"http://{host}/{'p' * 900}", "x"), (2, f"http://other.{host[4:]}/", "y")]
+    archive = write_archive(table(spark, rows, PAGES), str(tmp_path))
+    by_site = archive.read_sites(table(spark, [(host,)], "host string"))
+    by_url = archive.read_urls(table(spark, [rows[0][1:2]], "url string"))
+    assert [row.page_id for row in (*by_site.collect(), *by_url.collect())] == [1, 1]
