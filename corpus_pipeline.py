@@ -2,52 +2,77 @@
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. Its
 result is written to the shared folder and read again, so no stage recomputes another. All but the
-last return the columns that they were given; the operators define what becomes of odd rows.
+last return the columns that they were given, whatever their names. Every stage reads whole texts of
+any length, and gives an empty table for an empty one.
 """
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshift.filesystem import OwnFolder
 from lakeshift.llm import bpe, decontamination, language, line_dedup, near_dedup
 from lakeshift.llm.jobs import load_tokenizer, read_table
+from lakeshift.llm.tasks import bound_arrow_batches
 from lakeshift.operators.sizing import on_all_cores
-from lakeshift.workspace import materialize
+from lakeshift.workspace import own_session, shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts without letters or a leading language."""
+    """Learn the languages from ``lang``, and drop texts without letters or a leading language.
+
+    So null and empty texts go. A row without ``lang`` is judged like any other.
+    """
     return language.drop_unidentified(docs, language.learn_languages(docs))
 
 
 def delete_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks that an earlier document has. A document with nothing left goes."""
+    """Delete blocks that an earlier document has. A document with nothing left goes.
+
+    Null and empty texts stay as they are, and repeated rows are all treated alike.
+    """
     return line_dedup.drop_copied_text(docs, length_column="n_chars")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each class of near copies, cut or uncut.
+
+    Null and empty texts are one class. Of repeated rows one stays, and a null id comes last.
+    """
+    if (originals := _uncut_texts(spark, sf_dir)) is None:
+        return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates_after_edits(docs, originals)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's ``benchmark``, or the rest of one.
 
-    Deleting copied lines can cut an item apart, so the uncut texts in the folder's ``documents``
-    count too. Without that table, the given texts are taken to be uncut.
+    Null and empty texts are clean, and repeated rows stay or go together.
     """
     items = read_table(spark, sf_dir, "benchmark", "item_id", "text")
+    if (originals := _uncut_texts(spark, sf_dir)) is None:
+        return decontamination.drop_contaminated(docs, items)
+    return decontamination.drop_contaminated_after_edits(docs, originals, items)
+
+
+def _uncut_texts(spark: SparkSession, sf_dir: str) -> DataFrame | None:
+    """The folder's ``documents``, if it has that table.
+
+    Deleting copied lines cuts near copies and benchmark items apart, so later stages consult these.
+    """
     try:
-        originals = read_table(spark, sf_dir, "documents", "doc_id", "text")
+        return read_table(spark, sf_dir, "documents", "doc_id", "text")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return decontamination.drop_contaminated(docs, items)
-    return decontamination.drop_contaminated_after_edits(docs, originals, items)
+        return None
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, token_ids, decoded_sha256), the last a digest of the decoded tokens."""
+    """(doc_id, n_tokens, token_ids, decoded_sha256), the last a digest of the decoded tokens.
+
+    Every row gives one, and a null or empty text has no tokens.
+    """
     texts = on_all_cores(docs.select("doc_id", "text"))
     return bpe.encode_and_decode(texts, load_tokenizer()).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
@@ -64,8 +89,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    A stage's intermediate tables and its input are removed as soon as its result is written.
+    """
+    bound_arrow_batches(spark)
+    source, previous = f"{sf_dir}/documents.parquet", None
+    for name, stage in STAGES:
+        result = OwnFolder(spark, shared_folder(spark), name)
+        with own_session(spark) as session:
+            stage(session, session.read.parquet(source), sf_dir).write.parquet(result.path)
+        if previous:
+            previous.remove()
+        source, previous = result.path, result
+    return spark.read.parquet(source)

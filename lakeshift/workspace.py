@@ -62,16 +62,15 @@ def discard_intermediates(spark: SparkSession) -> None:
 
 
 @contextmanager
-def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[SparkSession]:
-    """A copy of the session with some settings changed, which no other work gets to see.
+def own_session(
+    spark: SparkSession, overrides: Mapping[str, str] | None = None
+) -> Iterator[SparkSession]:
+    """A copy of the session, whose changed settings no other work gets to see.
 
     Its intermediate tables last only as long as the block.
     """
-    if not overrides:
-        yield spark
-        return
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in overrides.items():
+    for key, value in (overrides or {}).items():
         session.conf.set(key, value)
     try:
         yield session
