@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from lakeshift.workspace import materialize
 from tests.llm.building import bag, edited, prose, table, with_clashing_columns
@@ -58,6 +60,32 @@ def test_the_rest_of_an_item_that_lost_copied_lines_is_a_leak(spark, tmp_path):
     assert bag(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_what_line_dedup_leaves_of_a_near_copy_goes_too(spark, tmp_path):
+    lines = [prose(number, 20) for number in range(10)]
+    copy = [edited(line, number, number % 2) for number, line in enumerate(lines)]
+    quoting = [lines[0], prose("own", 100)]
+    rows = [(n, "\n".join(text), "aa", None, None) for n, text in enumerate([lines, copy, quoting])]
+    table(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    cut = materialize(corpus_pipeline.delete_copied_lines(spark, table(spark, rows, COLUMNS), ""))
+    kept = corpus_pipeline.keep_one_near_copy(spark, cut, str(tmp_path))
+    assert cut.count() == 3 and sorted(bag(kept, "doc_id")) == [(0,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ["number", "gone"], [(0, [1, 2]), (1, []), (2, [2, 3]), (3, [4]), (4, [])]
+)
+def test_each_stage_on_odd_rows(spark, tmp_path, number, gone):
+    texts = [(1, None), (2, ""), (3, prose(3, 30)), (3, prose(3, 30)), (None, prose(5, 30))]
+    texts += [(4, f"{prose(4, 40_000)} {ITEM}")]
+    rows = [(doc_id, text, "aa" if doc_id else None, None, None) for doc_id, text in texts]
+    docs = with_clashing_columns(table(spark, rows, COLUMNS))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.STAGES[number][1](spark, docs, with_benchmark(spark, tmp_path))
+    staying = Counter(doc_id for doc_id, _ in texts) - Counter(gone)
+    assert Counter(row.doc_id for row in found.collect()) == staying
+    assert found.dtypes == docs.dtypes or number == 4
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, with_benchmark(spark, tmp_path)).isEmpty()
