@@ -42,6 +42,16 @@ def closed(lines: list[str]) -> list[str]:
     return [f"{line}," for line in lines[:-1]] + [f"{line})" for line in lines[-1:]]
 
 
+def delimited(options: dict[str, str], in_sequence_files: bool = False) -> list[str]:
+    pairs = closed([f"'{key}'='{value}'" for key, value in options.items()])
+    formats = ("SequenceFileInputFormat", "Output") if in_sequence_files else TEXT_FORMATS
+    return storage("LazySimpleSerDe", *formats, *(pairs and ["WITH SERDEPROPERTIES (", *pairs]))
+
+
+CSV = storage("OpenCSVSerde", *TEXT_FORMATS, "WITH SERDEPROPERTIES (", r"'separatorChar'='\;')")
+JSON = storage("JsonSerDe", *TEXT_FORMATS)
+
+
 def definition(
     name: str,
     location: str | None,
