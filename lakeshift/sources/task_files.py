@@ -39,6 +39,13 @@ SCHEMES = {
 _URI = re.compile(r"(?s)(?:([\w+.-]+):(?://([^/]*))?)?(.*)")
 
 
+def _as_text(name: bytes) -> str:
+    try:
+        return name.decode()
+    except UnicodeDecodeError as error:
+        raise OSError(f"the name {name} is no UTF-8") from error
+
+
 def _size_and_time(info: fs.FileInfo) -> tuple[int | None, datetime | None]:
     return info.size, info.mtime and info.mtime.astimezone(UTC)
 
@@ -100,7 +107,7 @@ class Stores:
         store, path = self.locate(folder)
         if isinstance(store, fs.LocalFileSystem):
             with os.scandir(os.fsencode(path)) as listed:
-                yield from ((entry.name.decode(), entry.is_dir(), None, None) for entry in listed)
+                yield from ((_as_text(entry.name), entry.is_dir(), None, None) for entry in listed)
             return
         for info in store.get_file_info(fs.FileSelector(path)):
             yield info.base_name, info.type == fs.FileType.Directory, *_size_and_time(info)
