@@ -1,13 +1,17 @@
 """A quality classifier that reads every passage and learns from document labels which ones decide.
 
-A document is a bag of passages. Each is described by the shape of its text and by how much it
-repeats, which doesn't depend on the language, and :mod:`lakeshift.llm.attention` scores the bag. So
-one bad passage can condemn a long document if the labels say that it should.
-
-A null or empty text is one empty passage. Equal training texts count once, by their majority label.
-If the labels hold only one class or none, every text gets the smoothed share of good labels.
+A document is a bag of passages. Each is described by the shape of its text, by how much it repeats,
+and by what a :mod:`~lakeshift.llm.lexicon` has learned about its words and character trigrams.
+:mod:`lakeshift.llm.attention` scores the bag. So one bad passage can condemn a long document if the
+labels say that it should. Each half of the training texts is described by the lexicon of the other,
+or the network would learn to trust words that it will never see again.
+
+A null or empty text is one empty passage, and a very long one is scored whole. Equal training texts
+count once, by their majority label. If the labels hold only one class or none, every text gets the
+smoothed share of good labels. An empty table stays empty.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -15,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.llm import lexicon
 from lakeshift.llm.attention import GatedAttention, fit_attention
 from lakeshift.llm.characters import (
     character_table,
@@ -24,7 +29,10 @@ from lakeshift.llm.characters import (
     occurrence_numbers,
     windows,
 )
+from lakeshift.llm.counting import count_buckets
 from lakeshift.llm.documents import labelled_texts, per_text, with_fields
+from lakeshift.llm.lexicon import Lexicon
+from lakeshift.llm.tasks import map_rows
 from lakeshift.operators.sizing import on_all_cores
 from lakeshift.workspace import materialize
 
@@ -34,20 +42,21 @@ PASSAGE_CHARACTERS = 400
 _CLASSES = (r"\p{L}\p{M}", r"\p{Lu}", r"\p{N}", r"\p{P}", r"\s", r"\n", r".,;:。，", r"!?！？")
 _KINDS, _KIND_COUNT = character_table(*_CLASSES), len(_CLASSES) + 1
 _WORD_FEATURES = 5
-_FEATURES = _KIND_COUNT**2 + _WORD_FEATURES
+_FEATURES = _KIND_COUNT**2 + _WORD_FEATURES + lexicon.FEATURES
+_LETTER_KINDS = (1, 2)
 
 # A feature that hardly varied in training isn't magnified beyond this.
 _LEAST_SPREAD = 0.05
 
 
-def passage_features(text: str) -> np.ndarray:
-    """A row of numbers from 0 to 1 for each passage of the whole text."""
-    described = [_describe(window) for window in windows(text)] or [np.zeros((1, _FEATURES))]
-    return np.concatenate(described, dtype=np.float32)
+def passage_features(text: str, known: Lexicon) -> np.ndarray:
+    """A row of numbers for each passage of the whole text."""
+    described = [_describe(window, known) for window in windows(text)]
+    return np.concatenate(described or [np.zeros((1, _FEATURES))], dtype=np.float32)
 
 
-def _describe(window: str) -> np.ndarray:
-    """The square roots of each passage's shares: of pairs of kinds, and of repeated words."""
+def _describe(window: str, known: Lexicon) -> np.ndarray:
+    """The roots of each passage's shares of pairs of kinds and of repeats, then its wording."""
     points = code_points(window)
     count = -(-len(points) // PASSAGE_CHARACTERS)
     passage_at = np.arange(len(points)) * count // len(points)
@@ -67,20 +76,31 @@ def _describe(window: str) -> np.ndarray:
     length = len(points) / count
     shares = [np.bincount(found, minlength=count) / np.maximum(n_words, 1) for found in repeats]
     shares += [n_words / length, np.full(count, length / PASSAGE_CHARACTERS)]
-    return np.sqrt(np.column_stack([shapes / length, *shares]))
+    wording = known.describe(points, words, (passages, passage_at), count)
+    return np.column_stack([np.sqrt(np.column_stack([shapes / length, *shares])), wording])
+
+
+def _garbled(text: str, seed: int) -> str:
+    """The text with each letter replaced by any of its letters of the same case."""
+    points, generator = code_points(text).copy(), np.random.default_rng(seed % 2**64)
+    for is_letter in (_KINDS.take(points) == kind for kind in _LETTER_KINDS):
+        if is_letter.any():
+            points[is_letter] = generator.choice(np.unique(points[is_letter]), is_letter.sum())
+    return points.tobytes().decode("utf-32-le")
 
 
 @dataclass(frozen=True, eq=False)
 class QualityModel:
     # The score of every text if there is no network.
     prior: float
+    lexicon: Lexicon
     network: GatedAttention | None = None
     centre: np.ndarray | None = None
     spread: np.ndarray | None = None
 
     def assess(self, text: str) -> tuple[float, int, int]:
         """The score, the number of passages, and the passage (from 0) with the most attention."""
-        passages = passage_features(text)
+        passages = passage_features(text, self.lexicon)
         if self.network is None:
             return self.prior, len(passages), 0
         score, attention = self.network.score((passages - self.centre) / self.spread)
@@ -93,11 +113,15 @@ def train_quality(
     label: str = "quality",
     most_documents: int = 20_000,
     most_passages: int = 120_000,
+    garbled_share: float = 0.1,
 ) -> QualityModel:
     """Learn from a sample of the documents that have a label; see :func:`documents.labelled_texts`.
 
     The sample has at most ``most_documents``. They are taken whole, in the order of their hashes,
-    until there are ``most_passages`` (344 bytes each). Only their features are collected.
+    until there are ``most_passages`` (376 bytes each). Only their features are collected.
+
+    Labelled corpora rarely hold nonsense that is shaped like prose. So ``garbled_share`` of the
+    good texts serve once more as bad ones, with their letters drawn at random.
     """
     sampled = labelled_texts(docs, labels, label, most_documents)
     examples = materialize(sampled.withColumn("draw", F.xxhash64("text")))
@@ -111,18 +135,37 @@ def train_quality(
     earlier = accumulate((row.passages for row in draws), initial=0)
     good = {row.draw: row.good for row, taken in zip(draws, earlier) if taken < most_passages}
     prior = (sum(good.values()) + 1) / (len(good) + 2)
+    uncounted = np.zeros(1 << lexicon.BITS)
     if len(set(good.values())) < 2:
-        return QualityModel(prior)
+        return QualityModel(prior, Lexicon.counted(uncounted, uncounted))
 
-    packed = per_text(lambda text: passage_features(text).tobytes(), "binary").alias("packed")
-    sample = examples.where(F.col("draw") <= max(good)).dropDuplicates(["draw"])
-    rows = sorted(on_all_cores(sample).select("draw", packed).collect())
+    sample = materialize(
+        examples.where(F.col("draw") <= max(good))
+        .groupBy("draw")
+        .agg(F.first("text").alias("text"), (F.avg("label") >= 0.5).alias("good"))
+    )
+    group = F.concat_ws(" ", F.pmod("draw", F.lit(2)), "good")
+    counts = count_buckets(sample, group, lexicon.present_buckets, lexicon.BITS)
+    halves = [
+        Lexicon.counted(*(counts.get(f"{half} {mark}", uncounted) for mark in ("true", "false")))
+        for half in range(2)
+    ]
+
+    def described(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for draw, encoded, is_good in rows:
+            text, other_half = encoded.decode(errors="replace"), halves[1 - draw % 2]
+            yield draw, is_good, passage_features(text, other_half).tobytes()
+            if is_good and draw // 2 % 1000 < 1000 * garbled_share:
+                yield draw, False, passage_features(_garbled(text, draw), other_half).tobytes()
+
+    texts = on_all_cores(sample).withColumn("text", F.col("text").cast("binary"))
+    rows = sorted(map_rows(texts, described, "draw bigint, good boolean, packed binary").collect())
     bags = [np.frombuffer(row.packed, np.float32).reshape(-1, _FEATURES) for row in rows]
     means = np.array([bag.mean(axis=0) for bag in bags])
     centre, spread = means.mean(axis=0), np.maximum(means.std(axis=0), _LEAST_SPREAD)
-    marks = np.array([good[row.draw] for row in rows], float)
+    marks = np.array([row.good for row in rows], float)
     network = fit_attention([(bag - centre) / spread for bag in bags], marks)
-    return QualityModel(prior, network, centre, spread)
+    return QualityModel(prior, Lexicon.mean(halves), network, centre, spread)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:

@@ -1,9 +1,15 @@
+import random
+import re
+from collections import Counter
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.llm.attention import GatedAttention
 from lakeshift.llm.documents import labelled_texts
+from lakeshift.llm.jobs import read_table
 from lakeshift.llm.quality import score_quality, train_quality
 from lakeshift.llm.toxicity import log_count_ratios, score_toxicity, train_toxicity
 from tests.llm.building import (
@@ -15,6 +21,7 @@ from tests.llm.building import (
 )
 
 LABELS = "doc_id bigint, mark int"
+TRAINING_TABLES = ("documents", "labels")
 
 # A made-up insult, and made-up junk.
 INSULT = "blorgface"
@@ -80,6 +87,83 @@ def test_attention_finds_the_one_bad_passage(shuffling_spark):
     assert_scores_odd_rows(shuffling_spark, score_quality, model, 0.7)
 
 
+def test_quality_that_depends_only_on_which_words_occur(spark):
+    def text(number: int) -> str:
+        """Every fourth has a made-up spam phrase, which is shaped like all the other words."""
+        phrase = prose(("harmless", number) if number % 4 else "spam", 3)
+        return f"{prose(number, 10 + number % 240)} {phrase} {prose(('end', number), 200)}"
+
+    docs = table(spark, [(number, text(number)) for number in range(400)])
+    marks = table(spark, [(number, int(number % 4 > 0)) for number in range(400)], LABELS)
+    # These words are random letters already, so garbling them would teach nothing.
+    model = train_quality(docs, marks, "mark", garbled_share=0)
+    right = [(model.assess(text(n))[0] >= 0.7) == (n % 4 > 0) for n in range(400, 600)]
+    assert np.mean(right) >= 0.97
+
+
+def test_prose_with_random_letters_is_not_good(compiling_spark, data_root):
+    docs, labels = (read_table(compiling_spark, f"{data_root}/sf0.01", n) for n in TRAINING_TABLES)
+    model, generator = train_quality(docs.where("doc_id % 4 > 0"), labels), random.Random(9)
+    unseen = docs.join(labels, "doc_id").where("doc_id % 4 = 0 AND quality = 1").collect()
+
+    def good_share(change) -> float:
+        return np.mean([model.assess(change(row.text))[0] >= 0.7 for row in unseen])
+
+    garble = partial(re.sub, r"[^\W\dA-Z]", lambda _: generator.choice("bcdfghklmnprstvw"))
+    assert good_share(str) > 0.97 and good_share(garble) < 0.05
+
+
+def test_attention_scores_like_its_formula():
+    generator = np.random.default_rng(2)
+    network, instances = GatedAttention.random(3, generator), generator.normal(size=(5, 3)) * 3
+    w, weights, values = network.weights, [], []
+    for instance in instances:
+        encoded = np.tanh(instance @ w["encoder"] + w["encoder_bias"])
+        gated = np.tanh(encoded @ w["content"]) / (1 + np.exp(-encoded @ w["gate"]))
+        weights.append(np.exp(gated @ w["attention"]))
+        values.append(encoded @ w["output"])
+    logit = np.average(values, weights=weights) + w["output_bias"][0]
+    assert network.score(instances)[0] == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_toxicity_matches_a_regression_on_spelled_out_ngrams(spark):
+    generator = random.Random(6)
+    marks = np.array([generator.random() < 0.3 for _ in range(300)])
+    words, odds = [INSULT, "grum", "nice", "plain"], {True: [3, 2, 1, 20], False: [0.2, 0.3, 5, 20]}
+    texts = [generator.choices(words, odds[mark], k=8) for mark in marks]
+    counts = [
+        Counter(
+            f" {word} "[start : start + order]
+            for word in text
+            for order in range(3, 9)
+            for start in range(len(word) + 3 - order)
+        )
+        for text in texts
+    ]
+    grams = sorted(set().union(*counts))
+    found = np.array([[own[gram] for gram in grams] for own in counts])
+    holders = ((found[side] > 0).sum(axis=0) for side in (marks, ~marks))
+    ratios, evidence = log_count_ratios(*holders, marks.sum(), (~marks).sum())
+    features = (5 * found / (found + 4) * ratios)[:, (evidence >= 10) & (abs(ratios) >= np.log(2))]
+    features = np.column_stack([features, np.ones(len(marks))])
+    weights, ridge = np.zeros(features.shape[1]), np.diag([1] * (features.shape[1] - 1) + [0])
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-features @ weights))
+        curvature = features.T * scores * (1 - scores) @ features + ridge
+        weights -= np.linalg.solve(curvature, features.T @ (scores - marks) + ridge @ weights)
+
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    model = train_toxicity(docs, table(spark, enumerate(map(int, marks)), LABELS), "mark")
+    assert [model.score(" ".join(text)) for text in texts] == pytest.approx(scores, abs=0.01)
+
+
+def test_every_telling_ngram_is_a_feature(spark):
+    jargon = prose("jargon", 2000)
+    docs = table(spark, [(number, jargon if number % 2 else "plain") for number in range(24)])
+    marks = table(spark, [(number, number % 2) for number in range(24)], LABELS)
+    assert len(train_toxicity(docs, marks, "mark").buckets) > 20_000
+
+
 def test_the_training_sample_is_bounded(spark):
     docs, labels = marked_corpus(spark, JUNK, good_mark=1)
     assert train_quality(docs, labels, "mark", most_documents=1).network is None
