@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit migration jobs. The jobs run on any other too."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,10 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+#: A JVM option for local runs. Without its native library, Hadoop starts ``chmod`` for every file
+#: and folder that it makes on a mounted store, and Java would start a helper for each of those.
+CHEAP_SUBPROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName("lakeshift")

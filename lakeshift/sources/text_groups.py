@@ -10,6 +10,13 @@ from lakeshift.operators.sizing import tasks_if_small
 # Slices of equally many lines differ in their number of files. Several per core even that out.
 _SLICES_PER_CORE = 3
 
+# On a mounted store Hadoop hides a checksum file beside each file, and refuses to read the file
+# once it has changed. These texts are meant to be edited. No other store is affected.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def write_text_groups(
     rows: DataFrame, folder: str, *, group: Sequence[str], order: Sequence[str], line: Column
@@ -24,4 +31,5 @@ def write_text_groups(
     keys = [*group, *order]
     slices = [cores * _SLICES_PER_CORE] if (cores := tasks_if_small(rows)) else []
     sliced = rows.repartitionByRange(*slices, F.xxhash64(*group), *keys)
-    sliced.sortWithinPartitions(*keys).select(*group, line).write.partitionBy(*group).text(folder)
+    writer = sliced.sortWithinPartitions(*keys).select(*group, line).write
+    writer.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*group).text(folder)

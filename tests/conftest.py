@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lakeshift.session import build_session
+from lakeshift.session import CHEAP_SUBPROCESSES, build_session
 from tests.awkward import awkward_warehouse
 
 LOCAL = {
@@ -15,7 +15,9 @@ LOCAL = {
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {CHEAP_SUBPROCESSES}"
+    ),
 }
 
 # On a handful of rows, compiling and re-planning cost more than they save.
