@@ -7,8 +7,10 @@ from random import Random
 
 from pyarrow import fs
 
+from lakeshift import cli
 from lakeshift.movement import file_copy, file_ranges
 from lakeshift.sources import listing
+from lakeshift.sources.schemas import read_table
 from lakeshift.sources.task_files import Stores
 from lakeshift.workspace import Output
 from tests.building import frame, tuples
@@ -107,3 +109,17 @@ def test_what_cannot_be_listed_is_reported_and_never_copied_as_empty(spark, tmp_
     move = f"{tmp_path}/odd", f"{tmp_path}/copy"
     plan = frame(spark, [move], "source_dir string, final_dir string")
     assert tuples(file_copy.copy_files(file_copy.planned_files(plan)), "status") == [("FAILED",)]
+
+
+def test_the_command_line_lists_and_repairs(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    pairs_of(spark, tmp_path / "in", {"bad": CONTENT[:7]})
+
+    def command(name: str, *paths: str) -> int:
+        return cli.main([name, *(f"{tmp_path}/{path}" for path in paths)], spark.newSession())
+
+    assert command("repair", "in/source", "in/bad", "repair") == cli.PASSED
+    assert command("list", "in", "gone", "data") == cli.TABLES_FAILED
+    assert tuples(read_table(spark, f"{tmp_path}/data", "storage_files"), "size_bytes") == [
+        (len(CONTENT),)
+    ] * 2
