@@ -119,3 +119,20 @@ def load(source: Column, target: Column, partition_by: Column, distribute_by: Co
         partition=_optional(" PARTITION ({columns})", columns=partition_by),
         distribute=_optional(" DISTRIBUTE BY {columns}", columns=distribute_by),
     )
+
+
+def require_same_counts(source: Column, target: Column, partition_by: Column) -> Column:
+    """A query that fails unless the target has as many rows as the source.
+
+    With partition columns, that goes for each partition that the source has rows in.
+    """
+    return fill(
+        "SELECT ASSERT_TRUE(COUNT(*) = 0) FROM (SELECT SUM(mig_side) AS lacking, MAX(mig_side) AS "
+        "loaded FROM (SELECT {keys}1 AS mig_side FROM {source} UNION ALL SELECT {keys}-1 AS "
+        "mig_side FROM {target}) sides{grouped}) compared WHERE lacking <> 0{only_loaded}",
+        source=source,
+        target=target,
+        keys=_optional("{columns}, ", columns=partition_by),
+        grouped=_optional(" GROUP BY {columns}", columns=partition_by),
+        only_loaded=F.when(partition_by.isNull(), "").otherwise(" AND loaded = 1"),
+    )

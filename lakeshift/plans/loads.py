@@ -86,7 +86,12 @@ def override_steps(env: str, settings: Settings, when: Column) -> list[Step]:
 def load_steps(
     name: str, env: str, source: Column, target: Column, settings: Settings, when: Column
 ) -> list[Step]:
-    """The load statement, after the session settings that it needs and then the user's own."""
+    """The settings that a load needs, the user's own, the load, and any check of its result."""
     steps = [Step("SET", env, statement, when) for statement in session_statements(settings)]
     steps += override_steps(env, settings, when)
-    return [*steps, Step(name, env, load_statement(source, target, settings), when)]
+    steps.append(Step(name, env, load_statement(source, target, settings), when))
+    if settings.verify_loads:
+        keys = statements.column_list(F.col("partition_columns"))
+        check = statements.require_same_counts(source, target, keys)
+        steps.append(Step(f"VERIFY_{name}", env, check, when))
+    return steps

@@ -252,6 +252,9 @@ class Settings:
     load_style: LoadStyle = LoadStyle.DISTRIBUTED
     #: Measure the tables, and spread the load of large partitions over several writers.
     auto_tune: bool = False
+    #: Follow each load statement by one that fails unless all rows have arrived. Spark's own loads
+    #: are always counted.
+    verify_loads: bool = False
     compress_text: bool = False
     gather_statistics: bool = False
     #: Once this is known, a load states all its session settings, also those that are off.

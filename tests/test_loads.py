@@ -1,19 +1,21 @@
 """Runs in which Spark loads the rows: syncs, many tables at once, text tables and buckets."""
 
+from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.orc
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lakeshift.movement import batch_loads
 from lakeshift.movement.registered import read_table_in_place, read_tables
 from lakeshift.plans import jobs, row_copies
-from lakeshift.plans.run import resume_migration, run_migration
+from lakeshift.plans.run import plan_migration, resume_migration, run_migration
 from lakeshift.settings import SessionSettings
 from lakeshift.vocabulary import RIGHT
-from tests.building import Warehouse, data_files, delimited, script, tuples
+from tests.building import Warehouse, data_files, delimited, frame, script, tuples
 from tests.test_execution import Stopped, executing, store_rows
 
 
@@ -194,3 +196,23 @@ def test_scripts_load_a_reordered_twin_by_name(spark, tmp_path):
         "FROM mig_shadow_reordered INSERT OVERWRITE TABLE reordered PARTITION (`dt`) "
         "SELECT `pair`, NULL, `id`, `dt` DISTRIBUTE BY `dt`",
     ]
+
+
+def test_a_warehouse_can_be_made_to_count_what_it_has_loaded(spark, tmp_path):
+    warehouse, session = Warehouse(), spark.newSession()
+    warehouse.table("flat")
+    warehouse.table("parts", partition_by=["dt"])
+    settings = replace(jobs.BY_QUERY, verify_loads=True)
+    statements = plan_migration(warehouse.catalog(spark, tmp_path), settings).statements
+    checks = dict(tuples(statements.where("step = 'VERIFY_LOAD_TARGET'"), "tbl_name", "sql_text"))
+
+    def passes(name: str, source: list, target: list) -> bool:
+        for view, values in ((f"mig_shadow_{name}", source), (name, target)):
+            frame(session, zip(values), "dt string").createOrReplaceTempView(view)
+        with suppress(SparkRuntimeException):
+            return bool(session.sql(checks[name]).collect())
+        return False
+
+    assert passes("parts", ["1", None], [None, "1", "only here"])
+    assert not passes("parts", ["1", None], ["1", "1"])
+    assert passes("flat", ["1"], ["2"]) and not passes("flat", [], ["stale"])
