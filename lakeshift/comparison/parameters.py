@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.conditions import first_fit
 from lakeshift.functions.statements import set_database_property
-from lakeshift.functions.text import fill, matches_whole, trimmed
+from lakeshift.functions.text import matches_whole, trimmed
 from lakeshift.inventory.selection import check_patterns
 from lakeshift.locations.warehouses import target_database
 from lakeshift.settings import Settings
 from lakeshift.sources.catalog import Catalog
+from lakeshift.sources.schemas import gathered_parameters
 from lakeshift.sources.scripts import Step, statements_for
 from lakeshift.vocabulary import LEFT, RIGHT
 
@@ -75,10 +76,9 @@ def merge_parameters(catalog: Catalog, settings: Settings) -> DataFrame:
     )
 
 
-def as_params_text(merged: DataFrame) -> DataFrame:
-    """(db_name, params_text) of merged parameters. A group is what two single values held."""
-    pairs = F.array_join(F.sort_array(F.collect_list(fill("{prop_key}={new_value}"))), ", ")
-    return merged.groupBy("db_name").agg(fill("{{{pairs}}}", pairs=pairs).alias("params_text"))
+def as_stored(merged: DataFrame) -> DataFrame:
+    """(db_name, exact_params, params_text). A group is what two single values held."""
+    return merged.groupBy("db_name").agg(*gathered_parameters("prop_key", "new_value"))
 
 
 def upsert_statements(merged: DataFrame, settings: Settings, first_seq: int = 1) -> DataFrame:

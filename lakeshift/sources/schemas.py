@@ -44,6 +44,15 @@ def as_declared(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*map(declared, StructType.fromDDL(SCHEMAS[name])))
 
 
+def gathered_parameters(key: str, value: str) -> list[Column]:
+    """A database's exact_params and params_text, as aggregates. The text has what it can spell."""
+    exact = F.collect_list(F.struct(F.col(key).alias("prop_key"), F.col(value).alias("prop_value")))
+    pair = F.concat(key, F.lit("="), value)
+    spelled = F.sort_array(F.collect_list(F.when(pair.rlike(r"\A[^,=]*=[^,=]*\z"), pair)))
+    text = F.format_string("{%s}", F.array_join(spelled, ", "))
+    return [F.sort_array(exact).alias("exact_params"), text.alias("params_text")]
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

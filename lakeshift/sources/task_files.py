@@ -132,21 +132,25 @@ class Stores:
             store.move(path, self.locate(target)[1])
 
     def publish_folder(self, draft: str | None, folder: str) -> None:
-        """Give a flat draft its final name, which must be vacant. No draft gives an empty folder.
+        """Give a flat draft its final name. No draft gives an empty folder.
 
-        Where a store can't rename it, as an object store can't, its files are copied.
+        If the store can't rename it, as an object store can't, or if the folder is there already,
+        the files are copied. The folder must then have no others.
         """
         if draft is None:
             return self.create_folder(folder)
-        if self.exists(draft) and not self.is_vacant(folder):
-            raise FileExistsError(f"{folder} is in use")
-        try:
-            self.move(draft, folder)
-        except (OSError, NotImplementedError):
-            if not self.exists(draft):
-                raise
-            for name, *_ in self.entries(draft):
-                self.copy(f"{draft}/{name}", f"{folder}/{name}")
+        if not self.exists(draft):
+            return self.move(draft, folder)
+        if not self.exists(folder):
+            with suppress(OSError, NotImplementedError):
+                return self.move(draft, folder)
+        names = {name for name, *_ in self.entries(draft)}
+        for name in {name for name, *_ in self.entries(folder) if not name.endswith(DRAFT)}:
+            if self.compare(f"{draft}/{name}", f"{folder}/{name}")[0] != "EQUAL":
+                raise FileExistsError(f"{folder} is in use")
+            names.remove(name)
+        for name in names:
+            self.copy(f"{draft}/{name}", f"{folder}/{name}")
 
     def withdraw(self, uri: str) -> None:
         """Remove a file that this run has made, or such a folder if no file is left in it."""

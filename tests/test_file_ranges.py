@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+from functools import partial
 from pathlib import Path
 from random import Random
 
+import pytest
 from pyarrow import fs
 
 from lakeshift import cli
@@ -74,6 +76,19 @@ def test_a_store_without_partial_writes_gets_the_whole_file_again(tmp_path, monk
     assert (tmp_path / "in/copy").read_bytes() == CONTENT
 
 
+def test_a_draft_is_published_once_and_over_no_other_file(tmp_path):
+    for name in ("draft/a", "draft/b", "half/a", "taken/a"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("theirs" if name == "taken/a" else "ours")
+    publish = partial(Stores().publish_folder, f"{tmp_path}/draft")
+    with pytest.raises(FileExistsError):
+        publish(f"{tmp_path}/taken")
+    for name in ("half", "deep/new", "deep/new"):
+        publish(f"{tmp_path}/{name}")
+        assert sorted(path.name for path in (tmp_path / name).iterdir()) == ["a", "b"]
+    assert (tmp_path / "taken/a").read_text() == "theirs"
+
+
 def test_a_bulk_copy_shares_huge_files_among_tasks(spark, tmp_path):
     files = pairs_of(spark, tmp_path, {"same": CONTENT, "bad": flipped(CONTENT, 555), "new": None})
     assert by_name(file_copy.verify_files(files, range_bytes=50), "status", "error") == {

@@ -55,8 +55,8 @@ def test_each_cluster_gets_its_own_two_hop_plan(spark, tmp_path):
         spark, warehouse.write(tmp_path), settings=settings, output_dir=f"{tmp_path}/o"
     )
     push, pull = (text_of(tmp_path / f"o/plans/env={env}/db_name=db") for env in ("LEFT", "RIGHT"))
-    assert push == "1\tgs://s/working/r9/db.db\t/w/t\n"
-    assert pull == "1\thdfs://newlake/w\tgs://s/working/r9/db.db/t\n"
+    assert push == "1\tgs://s/working/r9/db.db\t/w/t\tgs://s/working/r9/db.db/t\n"
+    assert pull == "1\thdfs://newlake/w\tgs://s/working/r9/db.db/t\thdfs://newlake/w/t\n"
 
 
 def test_the_environments_directories_serve_when_the_global_ones_are_incomplete(spark, tmp_path):
