@@ -14,12 +14,9 @@ from lakeshift.sources.catalog import has_partition_columns
 from lakeshift.vocabulary import SHADOW_PREFIX, TRANSFER_PREFIX, Kind, Prop
 
 # Statistics and bookkeeping that describe the source table and would be wrong on a new one.
+STATISTICS_KEYS = ("COLUMN_STATS_ACCURATE", "numFiles", "numRows", "rawDataSize", "totalSize")
 STALE_KEYS = (
-    "COLUMN_STATS_ACCURATE",
-    "numFiles",
-    "numRows",
-    "rawDataSize",
-    "totalSize",
+    *STATISTICS_KEYS,
     "discover.partitions",
     "transient_lastDdlTime",
     "external",

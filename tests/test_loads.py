@@ -49,7 +49,8 @@ def test_a_sync_reloads_twins_wherever_they_lie(spark, tmp_path):
     add_stored(warehouse, old / "flat", {"": 3})
     for folder in (new / "mapped", tmp_path / "attic/elsewhere", new / "retired"):
         add_stored(warehouse, folder, {"dt=2": 8, "dt=9": 9}, RIGHT)
-    add_stored(warehouse, new / "flat", {"": 8}, RIGHT, columns=("`note` string", "`id` bigint"))
+    own = {"columns": ("`note` string", "`id` bigint"), "properties": {"numRows": 1, "team": "x"}}
+    add_stored(warehouse, new / "flat", {"": 8}, RIGHT, **own)
     short = ("`id` bigint", "`note` varchar(1)")
     add_stored(warehouse, new / "narrowed", {"dt=2": 8}, RIGHT, columns=short)
     half_linked = add_stored(warehouse, new / "half_linked", {"dt=2": 8}, RIGHT)
@@ -80,6 +81,7 @@ def test_a_sync_reloads_twins_wherever_they_lie(spark, tmp_path):
     (flat,) = second.tables(RIGHT).where("tbl_name = 'flat'").collect()
     assert Path(flat.location).parent == Path(f"file://{new}/flat/_versions")
     assert flat.ddl.index("`note`") < flat.ddl.index("`id`")
+    assert flat.ddl.endswith("TBLPROPERTIES (\n'team'='x')")
 
 
 def test_a_twin_stays_whole_wherever_its_reload_stops_or_goes_wrong(spark, tmp_path, monkeypatch):
