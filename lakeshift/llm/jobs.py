@@ -18,7 +18,7 @@ from lakeshift.llm.line_dedup import delete_common_blocks
 from lakeshift.llm.near_dedup import near_duplicate_classes
 from lakeshift.llm.prefix_trie import build_trie, with_end_digests
 from lakeshift.llm.token_alignment import align_tokenizers
-from lakeshift.llm.token_links import TokenizerPair
+from lakeshift.llm.token_links import TokenizerPair, read_tokenizers
 from lakeshift.llm.warc import write_archive
 from lakeshift.operators.sizing import on_all_cores
 from lakeshift.workspace import Output
@@ -49,7 +49,7 @@ def load_tokenizer_pair(folder: str | None = None) -> TokenizerPair:
     """The two tokenizers to align, from ``folder`` or the one that TOKENIZER_DIR names."""
     folder = folder or os.environ["TOKENIZER_DIR"]
     files = (os.path.join(folder, name) for name in ALIGNED_TOKENIZER_FILES)
-    return TokenizerPair.from_files(*files)
+    return read_tokenizers(*files)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

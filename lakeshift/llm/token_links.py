@@ -33,20 +33,21 @@ class TokenizerPair:
     byte_level: str
     pieces: bytes
 
-    @classmethod
-    def from_files(cls, byte_level: str, pieces: str) -> "TokenizerPair":
-        pair = cls(Path(byte_level).read_text("utf-8"), Path(pieces).read_bytes())
-        described = json.loads(pair.byte_level)
-        splitting = described["pre_tokenizer"] or {}
-        by_words = splitting.get("type") == "ByteLevel" and splitting.get("use_regex", True)
-        if described["normalizer"] or not by_words:
-            raise InvalidSettings(f"{byte_level} is no byte-level tokenizer that splits at words")
-        spellings = Aligner(pair).spellings
-        if any(re.search(rb"[^ ] ", piece) for piece in spellings[1].to_pylist()):
-            raise InvalidSettings(f"{pieces} has pieces that span several words")
-        if max(map(len, spellings)) > 1 << ID_BITS:
-            raise InvalidSettings(f"a vocabulary may have at most {1 << ID_BITS} tokens")
-        return pair
+
+def read_tokenizers(byte_level: str, pieces: str) -> TokenizerPair:
+    """The pair in two files. Tokenizers that can't be applied word by word are refused."""
+    pair = TokenizerPair(Path(byte_level).read_text("utf-8"), Path(pieces).read_bytes())
+    described = json.loads(pair.byte_level)
+    splitting = described["pre_tokenizer"] or {}
+    by_words = splitting.get("type") == "ByteLevel" and splitting.get("use_regex", True)
+    if described["normalizer"] or not by_words:
+        raise InvalidSettings(f"{byte_level} is no byte-level tokenizer that splits at words")
+    spellings = Aligner(pair).spellings
+    if any(re.search(rb"[^ ] ", piece) for piece in spellings[1].to_pylist()):
+        raise InvalidSettings(f"{pieces} has pieces that span several words")
+    if max(map(len, spellings)) > 1 << ID_BITS:
+        raise InvalidSettings(f"a vocabulary may have at most {1 << ID_BITS} tokens")
+    return pair
 
 
 class AlignedBatch(NamedTuple):

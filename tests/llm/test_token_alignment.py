@@ -1,25 +1,28 @@
 import hashlib
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
 from functools import cache
 from itertools import accumulate
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lakeshift.errors import InvalidSettings
-from lakeshift.llm import jobs
+from lakeshift.llm import jobs, token_alignment
 from lakeshift.llm.token_alignment import SpillLimits, align_tokenizers
-from lakeshift.llm.token_links import TokenizerPair
+from lakeshift.llm.token_links import read_tokenizers
 from tests.comparing import connect
 from tests.conftest import session_like
 from tests.llm.building import bag, prose, table, with_clashing_columns
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in jobs.ALIGNED_TOKENIZER_FILES]
-PAIR = TokenizerPair.from_files(*FILES)
+PAIR = read_tokenizers(*FILES)
 NO_TOKENS = (0, 0, 0, 0, 0, 0, "")
 
 
@@ -128,7 +131,13 @@ def test_empty_table(spark):
 def test_a_tokenizer_that_changes_its_text_is_refused():
     with pytest.raises(InvalidSettings, match="no byte-level tokenizer"):
         words = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
-        TokenizerPair.from_files(words, FILES[1])
+        read_tokenizers(words, FILES[1])
+
+
+def test_tasks_need_no_installed_library(tmp_path):
+    task = cloudpickle.dumps((token_alignment._spill, PAIR, SpillLimits()))
+    load = "import pickle, sys; sys.modules['lakeshift'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
 
 
 def test_the_job_on_the_sample_data(compiling_spark, data_root):
