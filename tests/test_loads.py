@@ -1,5 +1,6 @@
 """Runs in which Spark loads the rows: syncs, many tables at once, text tables and buckets."""
 
+import gzip
 from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
@@ -157,7 +158,10 @@ def test_text_and_bucketed_tables_arrive_or_are_refused_with_their_reasons(spark
     # A record with a stray separator, made up for the test.
     add("shifted", stored=commas).write_text("1,a\n2,b,c\n")
     add("avro", stored=["STORED AS AVRO"])
-    add("by_double", buckets=4, columns=["`id` double"])
+    add("by_double", buckets=4, columns=["`id` double"], properties={"bucketing_version": 2})
+    old_export = {"serialization.encoding": "windows-1252", "skip.footer.line.count": 1}
+    priced = {"columns": ["`id` varchar(3)", "`price` decimal(7,2)"], "buckets": 2}
+    add("export", stored=commas, properties=old_export, **priced).write_bytes(b"\x80,1.5\na,2\nend")
     rows = pa.table({"id": ids, "note": ["a"] * len(ids)})
     pyarrow.orc.write_table(rows, add("bucketed", buckets=4))
     warehouse.mapping(f"{tmp_path}/old", "/data")
@@ -172,6 +176,10 @@ def test_text_and_bucketed_tables_arrive_or_are_refused_with_their_reasons(spark
     assert "a double, can't be reproduced" in errors["by_double"]
     assert tuples(read_table_in_place(result.catalog, RIGHT, "db", "text")) == [(1, "a"), (2, None)]
     assert list(tmp_path.glob("new/data/text/*.gz"))
+    exported = tmp_path.glob("new/data/export/0*")
+    assert {path.name: gzip.decompress(path.read_bytes()) for path in exported} == {
+        "000000_0.gz": b"a,2.00\nid,price\n", "000001_0.gz": b"\x80,1.50\nid,price\n"
+    }
     assert {
         path.name: pyarrow.orc.read_table(path)["id"].to_pylist()
         for path in (tmp_path / "new/data/bucketed").iterdir()
