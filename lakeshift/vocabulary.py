@@ -20,6 +20,9 @@ SHADOW_PREFIX = "mig_shadow_"
 MOVED_SUFFIX = "_storage_migration"
 ARCHIVE_SUFFIX = "_archive"
 
+# The hidden folder of a table in which each reload makes a folder of its own.
+VERSIONS = "_versions"
+
 MIB = 1024 * 1024
 TARGET_FILE_BYTES = 128 * MIB
 
