@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshift.operators.sizing import is_broadcastable
 from lakeshift.workspace import materialize
 
 
@@ -13,10 +14,14 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1, in ascending order with nulls first.
 
-    A window would sort a whole group in one task. Here the sorted rows are cut into slices of
-    equal size wherever the groups end, and only the slices' row counts go through a window. Group
-    columns must not be null.
+    A window sorts a whole group in one task, so it numbers only rows of a checked size. Others are
+    sorted and cut into slices of equal size wherever the groups end, and only the slices' row
+    counts go through a window. Group columns must not be null.
     """
+    if is_broadcastable(rows):
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn(into, number.cast("bigint"))
+
     keys = [*group, *order]
     sliced = materialize(
         rows.repartitionByRange(*keys)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lakeshift.functions.statements import use
 from lakeshift.functions.text import fill
 from lakeshift.operators.numbering import number_rows
-from lakeshift.sources.text_groups import write_text_groups
+from lakeshift.operators.sizing import is_broadcastable
+from lakeshift.sources.text_groups import write_short_texts, write_text_groups
 from lakeshift.vocabulary import LEFT
 from lakeshift.workspace import materialize
 
@@ -101,19 +102,22 @@ def write_scripts(statements: DataFrame, folder: str) -> None:
 
     A script has the database's own statements, then USE, then the tables by name, each with its
     partitions. Statements with a ``wave`` column have their tables ordered by that first.
+
+    Statements from inputs of a checked size take one pass and one shuffle. Others are written down
+    first, so that a large script can be shared among tasks by range.
     """
     group = ["script", "env", "db_name"]
-    on_tables = F.col("tbl_name").isNotNull()
-    rows = materialize(statements).withColumns(
-        {"script": script_kind(), "section": F.when(on_tables, 2).otherwise(0)}
-    )
-    openers = rows.where(on_tables).select(*group, "use_db").distinct()
-    openers = openers.withColumns({"section": F.lit(1), "sql_text": use(F.col("use_db"))})
     waves = ["wave"] if "wave" in statements.columns else []
-    write_text_groups(
-        rows.unionByName(openers, allowMissingColumns=True),
-        folder,
-        group=group,
-        order=["section", *waves, "tbl_name", "seq", "part_name"],
-        line=fill("{sql_text};"),
-    )
+    order = ["section", *waves, "tbl_name", "seq", "part_name"]
+    on_tables, opener, line = F.isnotnull("tbl_name"), use(F.col("use_db")), fill("{sql_text};")
+    places = {"script": script_kind(), "section": F.when(on_tables, 2).otherwise(0)}
+    if is_broadcastable(statements):
+        previous = F.lag("tbl_name").over(Window.partitionBy(*group).orderBy(*order))
+        line = F.concat_ws(";\n", F.when(on_tables & previous.isNull(), opener), line)
+        rows, write = statements.withColumns(places), write_short_texts
+    else:
+        rows = materialize(statements).withColumns(places)
+        openers = rows.where(on_tables).select(*group, "use_db").distinct()
+        openers = openers.withColumns({"section": F.lit(1), "sql_text": opener})
+        rows, write = rows.unionByName(openers, allowMissingColumns=True), write_text_groups
+    write(rows, folder, group=group, order=order, line=line)

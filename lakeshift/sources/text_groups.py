@@ -28,8 +28,29 @@ def write_text_groups(
     or one task would open the files of all the short texts with neighbouring names. Finding the
     ranges reads ``rows`` once more, so they should be cheap to compute.
     """
-    keys = [*group, *order]
-    slices = [cores * _SLICES_PER_CORE] if (cores := tasks_if_small(rows)) else []
-    sliced = rows.repartitionByRange(*slices, F.xxhash64(*group), *keys)
-    writer = sliced.sortWithinPartitions(*keys).select(*group, line).write
+    sliced = rows.repartitionByRange(*_slices(rows), F.xxhash64(*group), *group, *order)
+    _write_sorted(sliced, folder, group, order, line)
+
+
+def write_short_texts(
+    rows: DataFrame, folder: str, *, group: Sequence[str], order: Sequence[str], line: Column
+) -> None:
+    """As :func:`write_text_groups`, for rows whose size the caller has checked.
+
+    The rows are read once, and each text is written by one task. ``line`` may use a window over the
+    group, which takes no further shuffle.
+    """
+    dealt = rows.repartition(*_slices(rows), *group).withColumn("_line", line)
+    _write_sorted(dealt, folder, group, order, F.col("_line"))
+
+
+def _slices(rows: DataFrame) -> list[int]:
+    """The number of slices, unless there are enough rows for Spark to choose it."""
+    return [cores * _SLICES_PER_CORE] if (cores := tasks_if_small(rows)) else []
+
+
+def _write_sorted(
+    slices: DataFrame, folder: str, group: Sequence[str], order: Sequence[str], line: Column
+) -> None:
+    writer = slices.sortWithinPartitions(*group, *order).select(*group, line).write
     writer.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*group).text(folder)

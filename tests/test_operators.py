@@ -108,6 +108,15 @@ def test_rows_are_numbered_across_slices(unmerged_spark):
     assert tuples(numbered) == sorted(expected, key=repr)
 
 
+def test_few_rows_are_numbered_as_many_are(spark, unmerged_spark):
+    rows = [("a", "x"), ("a", None), ("b", "y"), ("a", "x")]
+    few, many = (
+        number_rows(frame(session, rows, "g string, o string"), ["g"], ["o"], "n")
+        for session in (spark, unmerged_spark)
+    )
+    assert few.dtypes == many.dtypes and tuples(few) == tuples(many)
+
+
 @pytest.fixture
 def passes(monkeypatch):
     """Counts how often a graph walk writes its state."""

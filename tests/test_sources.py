@@ -12,8 +12,9 @@ from lakeshift.sources import extracts, jobs, metastore, snapshots
 from lakeshift.sources.catalog import Catalog
 from lakeshift.sources.definition_dump import assemble_definitions, read_dump
 from lakeshift.sources.listing import list_storage
+from lakeshift.sources.scripts import write_scripts
 from lakeshift.sources.text_groups import write_text_groups
-from tests.building import NOON, Warehouse, frame, text_of, tuples
+from tests.building import NOON, Warehouse, frame, script, text_of, tuples
 
 
 def test_a_database_list_narrows_the_read(spark, tmp_path):
@@ -170,3 +171,20 @@ def test_short_texts_with_neighbouring_names_are_shared_among_tasks(spark, tmp_p
     write_text_groups(lines, f"{tmp_path}/out", group=["name"], order=["n"], line=line)
     per_task = Counter(path.name.split("-")[1] for path in tmp_path.glob("out/name=a*/part-*"))
     assert per_task.total() == 60 and max(per_task.values()) < 50
+
+
+def test_scripts_have_the_same_order_at_any_size(either_spark, tmp_path):
+    in_order = [(None, None, None, seq) for seq in (1, 2)]
+    for wave, table in ((1, "z"), (2, "a"), (2, "b")):
+        in_order += [(wave, table, None, 1), *((wave, table, f"dt={n}", 1001) for n in range(9))]
+    rows = [("db", *row, f"S{at}") for at, row in enumerate(in_order)]
+    rows += [("empty", *in_order[0], "CREATE"), *[("bare", *in_order[2], "TWICE")] * 2]
+    Random(1).shuffle(rows)
+    schema = "db_name string, wave int, tbl_name string, part_name string, seq int, sql_text string"
+    constants = {"env": F.lit("RIGHT"), "is_cleanup": F.lit(False), "use_db": F.lit("new")}
+    write_scripts(frame(either_spark, rows, schema).withColumns(constants), f"{tmp_path}/scripts")
+
+    texts = [f"S{at}" for at in range(len(in_order))]
+    assert script(tmp_path, "RIGHT") == [*texts[:2], "USE new", *texts[2:]]
+    assert script(tmp_path, "RIGHT", "empty") == ["CREATE"]
+    assert script(tmp_path, "RIGHT", "bare") == ["USE new", "TWICE", "TWICE"]
