@@ -6,6 +6,7 @@ from contextlib import closing
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeshift.sources import extracts, jobs, metastore, snapshots
@@ -13,7 +14,7 @@ from lakeshift.sources.catalog import Catalog
 from lakeshift.sources.definition_dump import assemble_definitions, read_dump
 from lakeshift.sources.listing import list_storage
 from lakeshift.sources.scripts import write_scripts
-from lakeshift.sources.text_groups import write_text_groups
+from lakeshift.sources.text_groups import write_short_texts, write_text_groups
 from tests.building import NOON, Warehouse, frame, script, text_of, tuples
 
 
@@ -173,6 +174,43 @@ def test_short_texts_with_neighbouring_names_are_shared_among_tasks(spark, tmp_p
     assert per_task.total() == 60 and max(per_task.values()) < 50
 
 
+def test_many_short_texts_of_a_large_input_are_shared_among_tasks(compiling_spark, tmp_path):
+    lines = compiling_spark.range(3_000_000).where("id % 150 = 0")
+    line = F.col("id").cast("string")
+    write_text_groups(lines, f"{tmp_path}/out", group=["id"], order=[], line=line.alias("line"))
+    per_task = Counter(path.name.split("-")[1] for path in tmp_path.glob("out/id=*/part-*"))
+    assert per_task.total() == 20_000 and max(per_task.values()) < 3_000
+
+
+def test_texts_lie_where_sparks_writer_puts_them(spark, tmp_path):
+    names = [None, "", "..", *(f"a{chr(code)}b" for code in range(1, 128))]
+    rows = [(name, n % 2, n, f"{n}\r\né" if n % 5 else None) for n, name in enumerate(names * 3)]
+    lines, group = frame(spark, rows, "name string, job int, n int, line string"), ["name", "job"]
+    write_text_groups(lines, f"{tmp_path}/ours", group=group, order=["n"], line=F.col("line"))
+    lines.drop("n").write.partitionBy(*group).text(f"{tmp_path}/sparks")
+
+    def texts(root) -> dict:
+        return {p.relative_to(root): sorted(text_of(p).split("\n")) for p in root.glob("*/job=*")}
+
+    assert texts(tmp_path / "ours") == texts(tmp_path / "sparks") != {}
+    assert {path.name for path in tmp_path.iterdir()} == {"ours", "sparks"}
+    assert [path.name for path in (tmp_path / "ours").rglob("[._]*")] == ["_SUCCESS"]
+
+
+def test_texts_appear_whole_and_are_never_overwritten(spark, tmp_path):
+    def write(line: str) -> None:
+        lines = spark.range(0, 3, 1, 1).selectExpr("'a' AS name", "id")
+        write_short_texts(lines, f"{tmp_path}/out", group=["name"], order=["id"], line=F.expr(line))
+
+    with pytest.raises(Exception, match="stopped"):
+        write("if(id = 2, raise_error('stopped'), 'early')")
+    assert not (tmp_path / "out").exists()
+    write("string(id)")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write("'again'")
+    assert text_of(tmp_path / "out" / "name=a") == "0\n1\n2\n"
+
+
 def test_scripts_have_the_same_order_at_any_size(either_spark, tmp_path):
     in_order = [(None, None, None, seq) for seq in (1, 2)]
     for wave, table in ((1, "z"), (2, "a"), (2, "b")):
