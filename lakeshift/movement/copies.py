@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.movement.file_tables import FileTable
-from lakeshift.movement.layout import Layout, columns, deal, with_partition_values
+from lakeshift.movement.layout import Layout, deal, with_partition_values
 from lakeshift.movement.partitions import in_partitions, partition_key
 from lakeshift.vocabulary import TARGET_FILE_BYTES
 from lakeshift.workspace import materialize
 
-# Empty tasks cost little, and with enough of them hashing seldom gives one task two large files.
+# Empty tasks cost little, and with enough of them every large file has one of its own.
 _TASKS_PER_FILE = 3
 _FEWEST_TASKS = 47
 
@@ -27,8 +27,8 @@ def _group_sizes(rows: DataFrame, group: Column) -> tuple[DataFrame, int]:
     return sizes, sizes.agg(F.sum("count")).first()[0] or 0
 
 
-def _pieces(sizes: DataFrame, count: Column) -> DataFrame:
-    return sizes.select("group", count.alias("pieces")).where(F.col("pieces") > 1)
+def _pieces(sizes: DataFrame, count: Column, size: str = "count") -> DataFrame:
+    return sizes.select("group", F.col(size).alias("size"), count.alias("pieces"))
 
 
 def copy_in_few_files(
@@ -45,7 +45,7 @@ def copy_in_few_files(
     files = source_bytes / file_bytes
     tasks = _task_count(files)
     if files < 2:
-        target.create(deal(rows, partition, 1, tasks), Layout.AS_READ)
+        target.create(deal(rows, partition, None, tasks), Layout.AS_READ)
         return
 
     sizes, total = _group_sizes(rows, partition)
@@ -56,7 +56,8 @@ def copy_in_few_files(
     too_small = (count > 1) & (size * 2 <= count * file_bytes)
     scattered = materialize(target.files(spark).where(too_small))
     if not scattered.isEmpty():
-        measured = _pieces(scattered.withColumn("group", partition), F.floor(size / file_bytes))
+        groups = scattered.withColumn("group", partition)
+        measured = _pieces(groups, F.floor(size / file_bytes), "byte_count")
         again = in_partitions(rows, scattered, target.partition_by)
         writer = target.writer(deal(again, partition, measured, tasks), Layout.AS_READ)
         # This replaces only folders that were written a moment ago.
@@ -73,11 +74,12 @@ def copy_spread(
     """
     rows = with_partition_values(rows, target.partition_by)
     partition = partition_key(target.partition_by)
-    partitions = max(rows.select(columns(target.partition_by)).distinct().count(), 1)
+    sizes, _ = _group_sizes(rows, partition)
+    partitions = max(sizes.count(), 1)
     ratio = source_bytes // partitions // file_bytes - 1
     pieces = max(ratio, 1)
     tasks = _task_count(partitions * pieces)
-    target.create(deal(rows, partition, pieces, tasks), Layout.AS_READ)
+    target.create(deal(rows, partition, _pieces(sizes, F.lit(pieces)), tasks), Layout.AS_READ)
     return ratio
 
 

@@ -284,6 +284,21 @@ def test_partitions_are_spread_by_their_ratio(
     assert tuples(target.files(spark), "file_count") == [(files,)] * 3
 
 
+@pytest.mark.parametrize("copy", ["spread", "spread_whole", "few_files", "clustered"])
+def test_no_task_writes_two_large_files(either_spark, tmp_path, copy):
+    rows = either_spark.range(0, 6000, 1, 2).selectExpr("id", "string(nullif(id % 15, 0)) AS k")
+    target = FileTable(f"{tmp_path}/t", rows.schema, () if copy == "clustered" else ("k",))
+    if copy == "clustered":
+        copies.copy_clustered(rows, target, F.col("k"), rows_per_file=200)
+    elif copy == "few_files":
+        copies.copy_in_few_files(rows, target, source_bytes=3100, file_bytes=100)
+    else:
+        copies.copy_spread(rows, target, 4500 if copy == "spread" else 1500, file_bytes=100)
+    tasks = [path.name.split("-")[1] for path in (tmp_path / "t").rglob("part-*")]
+    assert len(set(tasks)) == len(tasks) == (15 if copy == "spread_whole" else 30)
+    assert_same_rows(target.read(either_spark), rows)
+
+
 def test_only_a_large_cluster_is_split(spark, lopsided, tmp_path):
     target = FileTable(f"{tmp_path}/t", lopsided.schema)
     copies.copy_clustered(lopsided, target, F.col("k"), rows_per_file=5000)
