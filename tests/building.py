@@ -96,6 +96,12 @@ def evaluate(spark: SparkSession, column: Column, values, data_type: str = "stri
     return rows.select(column).toArrow().column(0).to_pylist()
 
 
+def as_large(rows: DataFrame) -> DataFrame:
+    """The same rows, as if a filter had left them of an input of 160 MB."""
+    nothing = rows.sparkSession.range(20_000_000).where("false")
+    return rows.union(nothing.selectExpr(*(f"NULL AS {name}" for name in rows.columns)))
+
+
 def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return sorted(map(tuple, (rows.select(*names) if names else rows).collect()), key=repr)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeshift import site
 from lakeshift.definitions import jobs
 from lakeshift.definitions.repairs import apply_repairs
+from lakeshift.definitions.rewriting import repaired
 from lakeshift.functions import ddl, ddl_text, edits, properties
 from lakeshift.sources.catalog import Catalog, parse_definitions
 from lakeshift.vocabulary import LEFT, NATIVE_KINDS
@@ -17,6 +18,7 @@ from tests.building import (
     ORC_FORMATS,
     TEXT_FORMATS,
     Warehouse,
+    as_large,
     definition,
     evaluate,
     storage,
@@ -67,6 +69,14 @@ def test_repairing_twice_changes_nothing(spark, tmp_path):
     assert apply_repairs(once.select("ddl")).select(F.explode("repairs")).collect() == []
 
 
+def test_the_definitions_of_a_large_catalog_are_rewritten_in_short_tasks(compiling_spark):
+    columns = ["'db' AS db_name", "string(id) AS tbl_name", "string(id) AS ddl"]
+    tables = as_large(compiling_spark.range(400).selectExpr(*columns)).distinct()
+    per_task = repaired(tables, site.DIRECT).groupBy(F.spark_partition_id()).count()
+    counts = [count for (count,) in tuples(per_task, "count")]
+    assert sum(counts) == 400 and max(counts) < 50
+
+
 def test_each_repair_is_recorded_as_an_issue(spark, tmp_path):
     warehouse = Warehouse()
     warehouse.table("t", stored=storage(None, *TEXT_FORMATS, *DELIMITED, *SERDE_PATH))
