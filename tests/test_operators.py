@@ -13,7 +13,7 @@ from lakeshift.operators.numbering import number_rows
 from lakeshift.operators.prefixes import join_enclosing, join_longest_prefix
 from lakeshift.operators.sizing import is_broadcastable
 from lakeshift.workspace import materialize
-from tests.building import frame, tuples
+from tests.building import as_large, frame, tuples
 from tests.comparing import assert_same_rows
 
 
@@ -91,6 +91,31 @@ def test_prefix_joins_equal_brute_force(either_spark, prefix_count):
     assert tuples(longest, "id", "prefix", "size") == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize(("prefix_count", "nested"), [(0, 0), (12, 0), (60, 9), (12, 30)])
+def test_the_longest_prefixes_of_a_large_input_equal_brute_force(spark, prefix_count, nested):
+    random = Random(prefix_count)
+    paths = list(enumerate([None, "", "/", "/n" * 5, "/n" * 40, *random_paths(random, 300)]))
+    prefixes = {*random_paths(random, prefix_count), *("/n" * depth for depth in range(nested))}
+    rows = as_large(frame(spark, paths, "id bigint, path string"))
+    folders = frame(spark, [(p,) for p in (None, *prefixes)], "prefix string")
+
+    def best(path: str | None) -> str | None:
+        above = [p for p in prefixes if path is not None and f"{path}/".startswith(f"{p}/")]
+        return max(above, key=len, default=None)
+
+    longest = join_longest_prefix(rows, "path", folders, "prefix", key=["id"])
+    assert tuples(longest, "id", "prefix") == sorted(((i, best(p)) for i, p in paths), key=repr)
+
+
+def test_a_large_input_meets_few_prefixes_without_a_shuffle(spark):
+    columns = ["string(id)", "concat('/a/', id % 2, '/c')", "spark_partition_id()"]
+    rows = as_large(spark.range(0, 70, 1, 7).selectExpr(*columns).toDF("id", "path", "task"))
+    folders = frame(spark, [("/a",), ("/a/1",)], "prefix string")
+    longest = join_longest_prefix(rows, "path", folders, "prefix", key=["id"])
+    stayed = longest.select("prefix", F.col("task") == F.spark_partition_id())
+    assert Counter(tuples(stayed)) == {("/a", True): 35, ("/a/1", True): 35}
+
+
 def test_rows_are_numbered_across_slices(unmerged_spark):
     random = Random(1)
     rows = [
