@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from lakeshift.movement.registered import read_table_in_place
 from lakeshift.plans import jobs
-from lakeshift.plans.archiving import CREATE
+from lakeshift.plans.archiving import CREATE, RENAME
 from lakeshift.plans.run import resume_migration, run_migration
 from lakeshift.settings import SessionSettings
 from lakeshift.sources.catalog import METASTORE_TABLES, Catalog
 from lakeshift.sources.scripts import ADD_PARTITION
 from lakeshift.vocabulary import LEFT
-from tests.building import Warehouse, tuples
+from tests.building import Warehouse, as_large, tuples
 from tests.test_execution import executing, store_rows
 from tests.test_loads import add_stored
 
@@ -190,6 +190,21 @@ def test_a_stopped_undo_is_finished_and_the_table_then_starts_afresh(spark, tmp_
     assert accepted(tmp_path, "twice")[:-1] == forward + back + forward
 
 
+def test_the_archives_of_a_large_catalog_are_made_in_short_tasks(spark, tmp_path):
+    warehouse = Warehouse()
+    for number in range(12):
+        warehouse.table(f"t{number}")
+    catalog = warehouse.catalog(spark, tmp_path)
+    catalog = catalog.replacing(meta_tbls=as_large(catalog.raw("meta_tbls")))
+    # Each archive is rejected with the number of the task that made it.
+    rules = {RENAME: F.spark_partition_id().cast("string")}
+    run_migration(catalog, without_files(jobs.ARCHIVE), f"{tmp_path}/out", rules=rules)
+
+    per_task = spark.read.parquet(f"{tmp_path}/out/failed_statements").groupBy("error").count()
+    counts = [tables for (tables,) in tuples(per_task, "count")]
+    assert sum(counts) == 12 and max(counts) < 6
+
+
 def test_a_copy_of_the_catalog_has_its_rejected_tables_as_they_were(shuffling_spark, tmp_path):
     warehouse = Warehouse()
     for name in ("fine", "taken", "taken_storage_migration", "unwanted", "late"):
