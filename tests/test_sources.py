@@ -15,7 +15,7 @@ from lakeshift.sources.definition_dump import assemble_definitions, read_dump
 from lakeshift.sources.listing import list_storage
 from lakeshift.sources.scripts import write_scripts
 from lakeshift.sources.text_groups import write_short_texts, write_text_groups
-from tests.building import NOON, Warehouse, frame, script, text_of, tuples
+from tests.building import NOON, Warehouse, as_large, frame, script, text_of, tuples
 
 
 def test_a_database_list_narrows_the_read(spark, tmp_path):
@@ -26,6 +26,19 @@ def test_a_database_list_narrows_the_read(spark, tmp_path):
     assert tuples(found, "db_name", "part_name") == [("b", "dt=1")]
 
 
+def test_the_definitions_of_a_large_catalog_are_parsed_in_short_tasks(compiling_spark, tmp_path):
+    warehouse = Warehouse()
+    for number in range(100):
+        warehouse.table(f"t{number}", kind="MANAGED" if number % 2 else "EXTERNAL")
+    small = warehouse.catalog(compiling_spark, tmp_path)
+    large = small.replacing(meta_tbls=as_large(small.raw("meta_tbls")))
+
+    parsed = large.tables().withColumn("task", F.spark_partition_id())
+    per_task = Counter(task for task, _ in tuples(parsed, "task", "kind"))
+    assert per_task.total() == 100 and max(per_task.values()) < 20
+    assert tuples(large.tables()) == tuples(small.tables())
+
+
 def test_names_only_needs_no_descriptors(spark, tmp_path):
     warehouse = Warehouse()
     warehouse.table("t", env="RIGHT", partitions=["dt=1"])
