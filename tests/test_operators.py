@@ -133,6 +133,14 @@ def test_rows_are_numbered_across_slices(unmerged_spark):
     assert tuples(numbered) == sorted(expected, key=repr)
 
 
+def test_a_large_input_is_numbered_in_short_slices(compiling_spark):
+    rows = as_large(compiling_spark.range(1000).selectExpr("id % 2 AS g", "id"))
+    numbered = number_rows(rows, ["g"], ["id"], "n")
+    per_slice = [compiling_spark.read.parquet(file).count() for file in numbered.inputFiles()]
+    assert sum(per_slice) == 1000 and max(per_slice) < 100
+    assert set(tuples(numbered)) == {(i % 2, i, i // 2 + 1) for i in range(1000)}
+
+
 def test_few_rows_are_numbered_as_many_are(spark, unmerged_spark):
     rows = [("a", "x"), ("a", None), ("b", "y"), ("a", "x")]
     few, many = (
