@@ -195,6 +195,13 @@ def test_many_short_texts_of_a_large_input_are_shared_among_tasks(compiling_spar
     assert per_task.total() == 20_000 and max(per_task.values()) < 3_000
 
 
+def test_many_lines_in_few_bytes_are_shared_among_tasks(compiling_spark, tmp_path):
+    lines = compiling_spark.range(1_900_000).withColumn("name", F.lit("a"))
+    write_text_groups(lines, f"{tmp_path}/out", group=["name"], order=["id"], line=F.col("name"))
+    parts = list(tmp_path.glob("out/name=a/part-*"))
+    assert len(parts) == 10 and sum(len(part.read_text().split()) for part in parts) == 1_900_000
+
+
 def test_texts_lie_where_sparks_writer_puts_them(spark, tmp_path):
     names = [None, "", "..", *(f"a{chr(code)}b" for code in range(1, 128))]
     rows = [(name, n % 2, n, f"{n}\r\né" if n % 5 else None) for n, name in enumerate(names * 3)]
