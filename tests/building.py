@@ -106,6 +106,10 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return sorted(map(tuple, (rows.select(*names) if names else rows).collect()), key=repr)
 
 
+def has_join(rows: DataFrame) -> bool:
+    return "Join " in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def data_files(folder: Path, pattern: str = "part-*") -> dict[str, int]:
     """The visible files at any depth that match, with the time at which each was written."""
     paths = (path for path in folder.rglob(pattern) if not path.name.startswith("."))

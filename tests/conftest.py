@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeshift.operators import joins
 from lakeshift.session import CHEAP_SUBPROCESSES, build_session
 from tests.awkward import awkward_warehouse
 
@@ -72,6 +73,19 @@ def either_spark(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def probed(monkeypatch) -> list:
+    """The frames that are searched for hot keys during the test, each by a pass of its own."""
+    frames, frequent_keys = [], joins.frequent_keys
+
+    def recording(rows, key):
+        frames.append(rows)
+        return frequent_keys(rows, key)
+
+    monkeypatch.setattr(joins, "frequent_keys", recording)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample data at the scales sf0.001, sf0.01 and sf0.1."""
